@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.operators.checks import not_null, relationships, run_checks, unique
-from wikiloom.operators.documents import DOCUMENT_COLUMNS, chunk_documents, rechunk
+from wikiloom.operators.documents import DOCUMENT_COLUMNS, as_documents, chunk_documents, rechunk
 from wikiloom.plans import tables
 from wikiloom.plans.ingest import Crawl, ingest
 from wikiloom.settings import DEFAULTS, Settings
@@ -58,7 +58,7 @@ def publish_layers(store: Store, settings: Settings = DEFAULTS) -> list[Relation
     catalog.publish_view(spark, str(int_documents), definition)
 
     with store.update() as update:
-        documents = update.replace(tables.DOCUMENTS, spark.table(str(int_documents)))
+        documents = update.replace(tables.DOCUMENTS, as_documents(store.read(tables.PAGES)))
         chunks = chunk_documents(documents, settings.chunking)
         update.replace(tables.CHUNKS, chunks.withColumn("built_at", F.current_timestamp()))
     written = [Relation(marts, t, "table", "document_id") for t in (tables.DOCUMENTS, tables.CHUNKS)]

@@ -28,6 +28,9 @@ class Feed:
         table.withColumn("delivery", delivery).write.parquet(str(self._waiting), None, "delivery")
         self._inbox.make_folder()
         self._deliveries = [name for name in self._waiting.names() if name.startswith("delivery=")]
+        if not self._deliveries:
+            # One empty batch, so that the job still creates its tables.
+            table.limit(0).write.parquet(str(self._inbox / "nothing"))
         self.size = self._waiting.size()
         files = min(((self._waiting / name).file_count() for name in self._deliveries), default=1)
         reader = spark.readStream.options(maxFilesPerTrigger=files, recursiveFileLookup=True)
