@@ -11,6 +11,8 @@ _ISO_8601 = (
     r"\A(\d{4})-?(\d\d)-?(\d\d)"
     r"(?:[Tt ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
+# The usual form, which Spark reads as it is.
+_COMPLETE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def parse_instant(text: Column) -> Column:
@@ -21,7 +23,8 @@ def parse_instant(text: Column) -> Column:
     spelled_out = F.regexp_replace(text, _ISO_8601, "$1-$2-$3T$4:$5:$6.$7$8")
     filled = F.regexp_replace(spelled_out, r"([T:.])(?!\d)", r"$1\00")
     zoned = F.regexp_replace(filled, r"(\.\d+)\z", "$1Z")
-    return F.when(text.rlike(_ISO_8601), zoned.try_cast("timestamp"))
+    readable = F.when(text.rlike(_COMPLETE), text).when(text.rlike(_ISO_8601), zoned)
+    return readable.try_cast("timestamp")
 
 
 def time_slot(instant: Column | str, seconds: int) -> Column:

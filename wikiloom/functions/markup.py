@@ -13,6 +13,10 @@ from wikiloom.functions.text import SPACE, or_empty, strip
 _BLOCK_TAGS = "p|div|h[1-6]|li|tr|td|th|table|blockquote"
 _BULLET = "- "
 
+# Anchored at the end of the last match, so that a text full of unclosed "<" is scanned only once.
+_UP_TO_NEXT_TAG = r"\G((?:[^<]++|<>)*+)<[^>]++>"
+# Two or more white space characters, or a lone tab, line feed or no-break space.
+_COLLAPSED_SPACE = rf"{SPACE}(?:{SPACE}++|(?<=[\t\n\xA0]))"
 _SECTION_START = f"(?i)(?=<h[1-6](?:>|{SPACE}))"
 _THROUGH_HEADING_END = r"(?is)\A.*?</h[1-6]>"
 _PAGE_LINK = 'href="/wiki/pages/([0-9]+)'
@@ -26,9 +30,9 @@ def html_to_text(markup: Column) -> Column:
     """
     text = F.regexp_replace(or_empty(markup), f"(?i)<(?:br{SPACE}*+/?|/(?:{_BLOCK_TAGS}))>", " ")
     text = F.regexp_replace(text, "(?i)<li[^>]*+>", _BULLET)
-    text = F.regexp_replace(text, "<[^>]++>", " ")
+    text = F.regexp_replace(text, _UP_TO_NEXT_TAG, "$1 ")
     text = F.arrow_udf(_decode_entities, StringType())(text)
-    return strip(F.regexp_replace(text, rf"{SPACE}{{2,}}|[\t\n\xA0]", " "))
+    return strip(F.regexp_replace(text, _COLLAPSED_SPACE, " "))
 
 
 def sections(markup: Column) -> Column:

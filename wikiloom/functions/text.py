@@ -51,9 +51,22 @@ def question_form(question: Column) -> Column:
     return F.array_join(words(F.lower(question)), " ")
 
 
-def search_terms(text: Column) -> Column:
-    """The runs of letters, marks and numbers, in lower case; none for null."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+def term_text(text: Column) -> Column:
+    """The search terms of a text, which are its runs of letters, marks and numbers in lower case.
+
+    They are joined by single blanks, since one string is far cheaper to store and move than a list.
+    """
+    return F.trim(F.regexp_replace(F.lower(or_empty(text)), r"[^\p{L}\p{M}\p{N}]++", " "))
+
+
+def split_terms(terms: Column | str) -> Column:
+    """The result of ``term_text`` as an array."""
+    return F.when(F.octet_length(terms) > 0, F.split(terms, " ")).otherwise(F.array())
+
+
+def distinct_terms(terms: Column | str) -> Column:
+    """The different terms in a result of ``term_text``."""
+    return F.array_except(F.split(terms, " "), F.array(F.lit("")))
 
 
 def titled_text(title: Column | str = "title", text: Column | str = "chunk_text") -> Column:

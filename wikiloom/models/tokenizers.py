@@ -4,7 +4,7 @@ import functools
 import os
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, ClassVar
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -17,6 +17,10 @@ _ARROW_CUT = pa.struct({"text": pa.string(), "full_tokens": pa.int64(), "kept_to
 
 
 class Tokenizer(ABC):
+    # The room to leave for tokens that split anew where a text is set into a template. It is 0 if
+    # the counts of texts joined by white space simply add up.
+    joint_tokens: ClassVar[int] = 4
+
     @abstractmethod
     def count(self, text: Column) -> Column:
         """The number of tokens in ``text``."""
@@ -30,6 +34,8 @@ class Tokenizer(ABC):
 class WhitespaceTokenizer(Tokenizer):
     """Every word is one token. Runs in the JVM and needs no vocabulary."""
 
+    joint_tokens: ClassVar[int] = 0
+
     def count(self, text: Column) -> Column:
         return word_count(text)
 

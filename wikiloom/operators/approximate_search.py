@@ -20,7 +20,8 @@ from wikiloom.operators.vector_search import nearest
 from wikiloom.sources.scratch import stage, stage_and_count
 
 # All centres go to every task, so their number is capped.
-MAX_CELLS = 16_384
+_MAX_CELLS = 16_384
+_MIN_CELLS = 32
 _TRIAL_QUESTIONS = 256
 
 
@@ -38,8 +39,12 @@ class CellIndex:
 
 
 def cell_count(vectors: int) -> int:
-    """The square root balances the cost of choosing cells against that of searching them."""
-    return min(max(math.isqrt(vectors), 1), MAX_CELLS)
+    """Cells grow with the square root of the corpus, as the cost of choosing and searching them does.
+
+    Sending a question to a cell costs as much as thousands of scores, so cells are kept large.
+    """
+    root = max(math.isqrt(vectors), 1)
+    return min(root, max(root // 4, _MIN_CELLS), _MAX_CELLS)
 
 
 def approximate_nearest(
@@ -92,7 +97,7 @@ def _cells_to_search(centres: np.ndarray, sizes: np.ndarray, probes: int, k: int
         vectors = to_matrix(embeddings)
         cells, counts = [], []
         for block in row_blocks(len(vectors), max(len(centres), 1)):
-            order = np.argsort(-(vectors[block] @ centres.T), axis=1, kind="stable")
+            order = np.argsort(-(vectors[block] @ centres.T), axis=1)
             members = sizes[order]
             wanted = (np.arange(len(centres)) < probes) | (members.cumsum(axis=1) - members < k)
             cells.append(order[wanted])

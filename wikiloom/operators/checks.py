@@ -1,13 +1,18 @@
 """Declared data tests. Any number of them cost one scan of each table and one shared shuffle."""
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wikiloom.sources.inputs import local_table
+
+_NAMES = "array<struct<table_name: string, column_name: string, check_name: string>>"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -45,7 +50,7 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     Each check becomes a count of rows per value, summed within tasks before the shuffle. Nothing
     is joined, so a value that fills most of a column costs no more than any other.
     """
-    names = F.array(*map(_names, checks))
+    names = F.from_json(F.lit(json.dumps([_names(check) for check in checks])), _NAMES)
     kind, rows, known = F.get(names, "check")["check_name"], F.col("rows"), F.isnotnull("value")
     unlisted = known & ~F.col("listed")
     failures = (
@@ -68,29 +73,29 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
 
 def _occurrences(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """For each ``check``, every ``value`` that is ``tested`` and every one that is allowed."""
-    by_table: dict[str, list[Column]] = defaultdict(list)
+    by_table: dict[str, list[str]] = defaultdict(list)
     constants = []
     for number, check in enumerate(checks):
         table, column = check.column.rsplit(".", 1)
-        value = F.when(F.isnotnull(column), "") if check.kind == "not_null" else F.col(column)
+        value = f"nvl2(`{column}`, '', NULL)" if check.kind == "not_null" else f"`{column}`"
         by_table[table].append(_occurrence(number, value, tested=True))
         if check.listed_in:
             table, column = check.listed_in.rsplit(".", 1)
-            by_table[table].append(_occurrence(number, F.col(column), tested=False))
+            by_table[table].append(_occurrence(number, f"`{column}`", tested=False))
         # The null changes no count, and gives the check a row even when its table is empty.
-        constants += [_occurrence(number, F.lit(v), tested=False) for v in (None, *check.values)]
-    scans = [tables[name].select(F.inline(F.array(*found))) for name, found in by_table.items()]
-    declared = scans[0].sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*constants)))
+        constants += [{"check": number, "value": v, "tested": False} for v in (None, *check.values)]
+    scans = [
+        tables[name].selectExpr(f"inline(array({', '.join(found)}))")
+        for name, found in by_table.items()
+    ]
+    declared = local_table(scans[0].sparkSession, constants, scans[0].schema)
     return reduce(DataFrame.unionByName, scans, declared)
 
 
-def _occurrence(number: int, value: Column, tested: bool) -> Column:
-    return F.struct(F.lit(number), value, F.lit(tested)).cast(
-        "struct<check: int, value: string, tested: boolean>"
-    )
+def _occurrence(number: int, value: str, tested: bool) -> str:
+    return f"named_struct('check', {number}, 'value', string({value}), 'tested', {tested})"
 
 
-def _names(check: Check) -> Column:
-    return F.struct(*map(F.lit, (*check.column.rsplit(".", 1), check.kind))).cast(
-        "struct<table_name: string, column_name: string, check_name: string>"
-    )
+def _names(check: Check) -> dict[str, str]:
+    table, column = check.column.rsplit(".", 1)
+    return {"table_name": table, "column_name": column, "check_name": check.kind}

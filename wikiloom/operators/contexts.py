@@ -12,7 +12,7 @@ from wikiloom.functions.prompts import PASSAGE_SEPARATOR, extract_answer, passag
 from wikiloom.functions.text import or_empty
 from wikiloom.models.generators import Generator
 from wikiloom.models.tokenizers import Tokenizer
-from wikiloom.operators.relational import lookup, with_computed
+from wikiloom.operators.relational import lookup, spread_by, with_computed
 
 
 def with_chunks(hits: DataFrame, chunks: DataFrame, *columns: str) -> DataFrame:
@@ -27,21 +27,20 @@ def with_pages(rows: DataFrame, pages: DataFrame, *columns: str, how: str = "inn
 
 
 def with_context(questions: DataFrame, hits: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Add every question's ``context`` and the array of its ``hits``, both best first.
+    """Every ``question_id`` and ``question`` with its ``context`` and its ``hits``, best first.
 
     A hit in that array has the columns that it came with and its ``document_id``.
     """
     details = [column for column in hits.columns if column not in ("question_id", "rank")]
-    text = passage("title", "chunk_text").alias("passage")
-    in_order = F.sort_array(F.collect_list(F.struct("rank", *details, "document_id", text)))
-    found = (
-        with_chunks(hits, chunks, "document_id", "title", "chunk_text")
-        .groupBy("question_id")
-        .agg(in_order.alias("hits"))
-    )
+    hit = F.struct("rank", *details, "document_id", passage("title", "chunk_text").alias("passage"))
+    found = with_chunks(hits, chunks, "document_id", "title", "chunk_text")
+    asked = questions.select("question_id", or_empty("question").alias("question"))
+    both = asked.unionByName(found.select("question_id", hit.alias("hit")), True)
     return (
-        questions.join(found, "question_id", "left")
-        .withColumn("hits", F.coalesce("hits", F.array()))
+        spread_by(both, "question_id")
+        .groupBy("question_id")
+        .agg(F.max("question").alias("question"), F.sort_array(F.collect_list("hit")).alias("hits"))
+        .where(F.isnotnull("question"))
         .withColumn("context", F.array_join("hits.passage", PASSAGE_SEPARATOR))
     )
 
@@ -49,7 +48,7 @@ def with_context(questions: DataFrame, hits: DataFrame, chunks: DataFrame) -> Da
 def with_cut_prompt(contexts: DataFrame, tokenizer: Tokenizer, limit: int) -> DataFrame:
     """Add the ``prompt``, cut after ``limit`` tokens even if that loses the question."""
     cut = tokenizer.cut(F.col("_whole"), F.lit(limit).cast("long"))
-    whole = with_computed(contexts, _whole=prompt("context", "question"))
+    whole = contexts.withColumn("_whole", prompt("context", "question"))
     return with_computed(whole, _cut=cut).select(
         *contexts.columns,
         F.col("_cut.text").alias("prompt"),
@@ -64,14 +63,21 @@ def with_fitted_prompt(contexts: DataFrame, tokenizer: Tokenizer, limit: int) ->
 
     It ``fits`` within ``limit`` tokens unless the question alone is too long.
     """
-    budget = F.greatest(limit - tokenizer.count(prompt(F.lit(""), "question")), F.lit(0))
-    shortened = with_computed(contexts, _cut=tokenizer.cut(F.col("context"), budget)).select(
-        *contexts.columns,
-        prompt("_cut.text", "question").alias("prompt"),
-        (F.col("_cut.full_tokens") - F.col("_cut.kept_tokens")).alias("dropped_tokens"),
-    )
-    return shortened.withColumn("tokens", tokenizer.count(F.col("prompt"))).withColumns(
-        {"fits": F.col("tokens") <= limit, "truncated": F.col("dropped_tokens") > 0}
+    framed = contexts.withColumn("_frame", tokenizer.count(prompt(F.lit(""), "question")))
+    budget = F.greatest(limit - tokenizer.joint_tokens - F.col("_frame"), F.lit(0))
+    fitted = prompt("_cut.text", "question")
+    tokens = F.col("_frame") + F.col("_cut.kept_tokens")
+    if tokenizer.joint_tokens:
+        tokens = tokenizer.count(fitted)
+    return (
+        with_computed(framed, _cut=tokenizer.cut(F.col("context"), budget))
+        .select(
+            *contexts.columns,
+            fitted.alias("prompt"),
+            tokens.alias("tokens"),
+            (F.col("_cut.full_tokens") - F.col("_cut.kept_tokens")).alias("dropped_tokens"),
+        )
+        .withColumns({"fits": F.col("tokens") <= limit, "truncated": F.col("dropped_tokens") > 0})
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wikiloom.functions.text import search_terms, titled_text
+from wikiloom.functions.text import distinct_terms, split_terms, term_text, titled_text
 from wikiloom.operators import tiles
 from wikiloom.operators.relational import lookup, top_n
 from wikiloom.sources.scratch import stage
@@ -36,8 +36,9 @@ def bm25(questions: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
     corpus = stage(
         chunks.select("chunk_id", titled_text().alias("text"))
         .distinct()
-        .select("chunk_id", search_terms(F.col("text")).alias("terms"))
-        .observe(corpus_size, F.count("*").alias("chunks"), F.avg(F.size("terms")).alias("length"))
+        .select("chunk_id", term_text(F.col("text")).alias("terms"))
+        .withColumn("length", F.size(split_terms("terms")))
+        .observe(corpus_size, F.count("*").alias("chunks"), F.avg("length").alias("length"))
     )
     weighted_terms = _weighted_terms(questions, corpus, corpus_size.get["chunks"])
     kernel = partial(_best_matches, k=k, mean_length=corpus_size.get["length"])
@@ -72,10 +73,10 @@ def fuse_rankings(rankings: Mapping[str, DataFrame], k: int) -> DataFrame:
 
 def _weighted_terms(questions: DataFrame, corpus: DataFrame, chunk_count: int) -> DataFrame:
     """Every question's distinct terms that occur in the corpus, weighted by their rarity."""
-    terms = F.explode(F.array_distinct(search_terms(F.col("question"))))
+    terms = F.explode(distinct_terms(term_text(F.col("question"))))
     found_in = F.count("*")
     weights = (
-        corpus.select(F.explode(F.array_distinct("terms")).alias("term"))
+        corpus.select(F.explode(distinct_terms("terms")).alias("term"))
         .groupBy("term")
         .agg(F.log(1 + (chunk_count - found_in + 0.5) / (found_in + 0.5)).alias("weight"))
     )
@@ -86,7 +87,7 @@ def _best_matches(asked: pa.Table, corpus: pa.Table, k: int, mean_length: float)
     # A fixed order of terms makes every sum the same whichever tile computes it.
     asked, starts = tiles.sort_into_runs(asked.sort_by("term"), "question_id")
     terms = asked["term"].combine_chunks().dictionary_encode()
-    postings = _postings(corpus["terms"].combine_chunks(), terms.dictionary, mean_length)
+    postings = _postings(corpus, terms.dictionary, mean_length)
     term_lists = np.split(terms.indices.to_numpy(), starts[1:])
     weight_lists = np.split(asked["weight"].to_numpy(), starts[1:])
 
@@ -107,16 +108,17 @@ def _best_matches(asked: pa.Table, corpus: pa.Table, k: int, mean_length: float)
 
 
 def _postings(
-    chunk_terms: pa.Array, vocabulary: pa.Array, mean_length: float
+    corpus: pa.Table, vocabulary: pa.Array, mean_length: float
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """For every term of the vocabulary, the rows that hold it and how strongly each does."""
-    width = len(chunk_terms)
+    width = corpus.num_rows
+    chunk_terms = pc.ascii_split_whitespace(corpus["terms"].combine_chunks())
     found = pc.index_in(pc.list_flatten(chunk_terms), vocabulary)
     owners = pc.list_parent_indices(chunk_terms).filter(found.is_valid()).to_numpy()
     occurrences = found.drop_null().to_numpy().astype(np.int64) * width + owners
     pairs, repeats = np.unique(occurrences, return_counts=True)
     terms, rows = np.divmod(pairs, width)
-    length = pc.list_value_length(chunk_terms).to_numpy()[rows] / mean_length
+    length = corpus["length"].to_numpy()[rows] / mean_length
     damper = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * length)
     strengths = (_SATURATION + 1) * repeats / (repeats + damper)
     bounds = np.searchsorted(terms, np.arange(1, len(vocabulary)))

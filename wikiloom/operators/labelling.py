@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikiloom.functions.text import search_terms, titled_text
-from wikiloom.operators.relational import lookup, with_computed
+from wikiloom.functions.text import distinct_terms, split_terms, term_text, titled_text
+from wikiloom.operators.relational import lookup
 
 # A page's classes are the bits of one long.
 MAX_CLASSES = 63
@@ -49,24 +49,22 @@ def examples(pages: DataFrame, labels: list[str]) -> DataFrame:
 
     Give no labels for pages that the model has not learnt from.
     """
-    carried = F.array_intersect("labels", F.lit(labels)) if labels else F.array()
-
-    def add_bit(bits, label):
-        place = F.array_position(F.lit(labels).cast("array<string>"), label.cast("string")) - 1
-        return bits + F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
-
-    return pages.select(
-        "id",
-        F.array_distinct(search_terms(titled_text("title", "content"))).alias("terms"),
-        F.zeroifnull(F.aggregate(carried, F.lit(0).cast("long"), add_bit)).alias("classes"),
-    )
+    terms = F.array_join(distinct_terms(term_text(titled_text("title", "content"))), " ")
+    classes = F.lit(0).cast("long")
+    if labels:
+        bits = F.expr(f"transform(sequence(0, {len(labels) - 1}), place -> shiftleft(1L, place))")
+        bit_of = F.map_from_arrays(F.lit(labels), bits)
+        classes = F.aggregate(
+            "labels", classes, lambda found, label: found.bitwiseOR(F.zeroifnull(bit_of[label]))
+        )
+    return pages.select("id", terms.alias("terms"), classes.alias("classes"))
 
 
 def count_terms(training: DataFrame, class_count: int) -> DataFrame:
     """The ``terms`` table of a model, from ``examples``."""
     by_class = ", ".join(f"sum(bit_get(classes, {bit}))" for bit in range(class_count))
     return (
-        training.select(F.explode("terms").alias("term"), "classes")
+        training.select(F.explode(split_terms("terms")).alias("term"), "classes")
         .groupBy("term")
         .agg(
             F.count("*").alias("pages"),
@@ -93,22 +91,24 @@ def suggest(pages: DataFrame, model: LabelModel) -> DataFrame:
     classes = sorted(model.classes.take(MAX_CLASSES), key=lambda row: row.class_id)
     labelled = (F.col("classes") != 0).alias("labelled")
     if not classes:
-        nothing = {"suggestion": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return pages.select("id", labelled).withColumns(nothing)
+        nothing = ("string(NULL) AS suggestion", "double(NULL) AS confidence")
+        return pages.select("id", labelled, *map(F.expr, nothing))
 
-    uses = pages.select(
-        "id", "classes", F.size("terms").alias("length"), F.explode_outer("terms").alias("term")
+    uses = (
+        pages.withColumn("terms", split_terms("terms"))
+        .withColumn("length", F.size("terms"))
+        .select("id", "classes", "length", F.explode_outer("terms").alias("term"))
     )
     scores = F.expr(f"array({', '.join(_log_score(**row.asDict()) for row in classes)})")
     scored = (
         lookup(uses, model.terms, "term", "left")
         .groupBy("id", "classes", "length")
-        .agg(scores.alias("_scores"))
+        .agg(scores.alias("scores"))
     )
-    ranked = with_computed(scored, scores=F.col("_scores"), best=F.array_max("_scores"))
-    place = F.array_position("scores", F.col("best")).cast("int")
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.col("best")))
-    return ranked.select(
+    best = F.col("best")
+    place = F.array_position("scores", best).cast("int")
+    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
+    return scored.withColumn("best", F.array_max("scores")).select(
         "id",
         labelled,
         F.element_at(F.lit([row.label for row in classes]), place).alias("suggestion"),

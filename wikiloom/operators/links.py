@@ -76,7 +76,10 @@ def _weighted_links(pages: DataFrame, damping: float) -> DataFrame:
 
 def _flows(pages: DataFrame, links: DataFrame, iterations: int) -> DataFrame:
     """The ``weight`` that reaches each page in 0 to ``iterations`` ``steps``."""
-    flow = pages.select("id", F.lit(1.0).alias("weight"))
+    # A flow feeds both the output and the next step. Spark computes it once only if both read the
+    # same plan, so the null filter that the next step's join implies is stated for all.
+    links = links.where("target_id IS NOT NULL")
+    flow = pages.selectExpr("id", "1D AS weight")
     written, pending = [flow.withColumn("steps", F.lit(0))], []
     passed_on = F.sum(F.col("weight") * F.col("fraction")).alias("weight")
     for steps in range(1, iterations + 1):

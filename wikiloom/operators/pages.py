@@ -21,8 +21,9 @@ RECENCY = ("load_id", "version", "record_id")
 
 def with_derived_columns(records: DataFrame) -> DataFrame:
     """Add ``parent_id`` and ``created``. The wiki dates only the current version of a page."""
-    last_ancestor = F.try_element_at("ancestors", F.lit(-1))
-    return records.withColumns({"parent_id": last_ancestor["id"], "created": F.col("updated")})
+    return records.selectExpr(
+        "*", "try_element_at(ancestors, -1).id AS parent_id", "updated AS created"
+    )
 
 
 def landed_records(landed: DataFrame) -> DataFrame:
@@ -109,29 +110,24 @@ def _list_rows(pages: DataFrame, column: str) -> DataFrame:
 
 def _identified(landed: DataFrame) -> DataFrame:
     """Flat columns, so that a query reads and shuffles only the leaves that it uses."""
-    return landed.where(F.isnotnull("id")).select(
-        "record_id",
-        "load_id",
-        "fetched_at",
-        "space_key",
-        "id",
-        "title",
-        F.col("body.storage.value").alias("markup"),
-        F.col("ancestors").alias("listed_ancestors"),
-        or_empty("space.name").alias("space_name"),
-        F.col("metadata.labels.results.name").alias("listed_labels"),
-        F.coalesce("version.number", F.lit(0)).alias("version"),
-        F.col("version.when").alias("version_time"),
+    return landed.where("id IS NOT NULL").selectExpr(
+        *("record_id", "load_id", "fetched_at", "space_key", "id", "title"),
+        "body.storage.value AS markup",
+        "ancestors AS listed_ancestors",
+        "coalesce(space.name, '') AS space_name",
+        "metadata.labels.results.name AS listed_labels",
+        "coalesce(version.number, 0) AS version",
+        "version.`when` AS version_time",
     )
 
 
 def _as_records(flat: DataFrame) -> DataFrame:
-    ancestors = F.coalesce("listed_ancestors", F.array())
-    fields = {
-        "content_html": or_empty("markup"),
-        "ancestors": F.filter(ancestors, lambda each: (each["id"] != "") & (each["title"] != "")),
-        "path": F.transform(ancestors["id"], lambda id_: F.when(id_ != "", id_)),
-        "labels": F.filter(F.coalesce("listed_labels", F.array()), lambda name: name != ""),
-        "updated": parse_instant(F.col("version_time")),
-    }
-    return with_derived_columns(flat.withColumns(fields))
+    with_lists = flat.selectExpr(
+        "*",
+        "coalesce(markup, '') AS content_html",
+        "filter(nvl(listed_ancestors, array()), a -> a.id != '' AND a.title != '') AS ancestors",
+        "transform(nvl(listed_ancestors.id, array()), step -> if(step = '', NULL, step)) AS path",
+        "filter(nvl(listed_labels, array()), name -> name != '') AS labels",
+    )
+    updated = parse_instant(F.col("version_time"))
+    return with_derived_columns(with_lists.withColumn("updated", updated))

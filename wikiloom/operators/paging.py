@@ -37,7 +37,8 @@ def request_log(spaces: DataFrame, responses: DataFrame, page_size: int) -> Data
 
 def responses_read(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """The answers that lie before their space's stop, given the ``request_log``."""
-    answers = requests.where("is_read").select("response_id")
+    # With the size of the ids known, bodies are shuffled only if the ids are too many to broadcast.
+    answers = stage(requests.where("is_read").select("response_id"))
     return responses.join(answers, "response_id", "left_semi")
 
 

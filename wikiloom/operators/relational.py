@@ -6,24 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikiloom.functions.instants import time_slot
+from wikiloom.sources.scratch import stage
 
 
-def top_n(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank: str = "rank"
-) -> DataFrame:
+def top_n(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of every key in ``order``, numbered from 1 in the column ``rank``.
 
     For ``n`` up to 1000, Spark cuts each key to ``n`` rows in every task before it shuffles (a
     partial ``WindowGroupLimit``), so a hot key is never gathered in one place.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    kept = rows.withColumn(rank, place).where(F.col(rank) <= n)
-    return kept.withColumn(rank, F.col(rank).cast("long"))
+    kept = _first_n(rows, keys, order, n)
+    return kept.withColumn("rank", F.expr("bigint(_place)")).drop("_place")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row for every key: the first in ``order``."""
-    return top_n(rows, keys, order, 1, "_place").drop("_place")
+    return _first_n(rows, keys, order, 1).drop("_place")
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,58 +40,78 @@ def lookup(
 
     Adaptive execution broadcasts the table if it proves small, and otherwise splits every
     oversized partition of ``rows`` over many tasks. It only splits when both sides come straight
-    from a shuffle, which a table just grouped by the key does not. Handing the key through
-    ``with_computed`` hides that grouping, so the split is always available.
+    from a shuffle, which a table just grouped by the key does not. So that grouping is hidden from
+    the optimizer here, and the split is always available.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    regrouped = with_computed(table, _key=F.col(keys[0])).drop(keys[0])
-    return rows.join(regrouped.withColumnRenamed("_key", keys[0]), keys, how)
+    return rows.join(_hide_origin(table, *keys), keys, how)
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are evaluated once per row, however they are used afterwards.
 
-    The optimizer copies a column's expression into every filter on it, which repeats costly work
-    such as parsing. It does not look through a generator, here one of exactly one row.
+    The optimizer otherwise copies a column's expression into every filter on it, which repeats
+    costly work such as parsing.
     """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(computed)))
+    return _hide_origin(rows.withColumns(columns), *columns)
 
 
 def as_of_join(
-    rows: DataFrame, events: DataFrame, key: str, time: str, slot_seconds: int = 3600
+    rows: DataFrame, events: DataFrame, key: str, time: str, value: str, slot_seconds: int = 3600
 ) -> DataFrame:
-    """Add to every row the last ``event`` of its key at or before its ``time``, null if none.
+    """Add to every row the last ``event`` of its key at or before its time, null if there is none.
 
-    ``events`` has the key and a struct ``event`` whose first field is its time; its other fields
-    settle ties, the greatest winning. Rows are never paired with events. Each key's timeline is
-    cut into slots that are scanned in parallel, and one value per slot carries over to the next.
+    Both sides have the columns ``key`` and ``time``. An event is a struct of its time and its
+    ``value``, which is not null; of events at one time, the one with the greatest value counts.
+
+    Rows are never paired with events. Each key's timeline is cut into slots that are scanned in
+    parallel, and only one event per slot is carried over to the later ones.
     """
-    event_time = events.schema["event"].dataType.names[0]
-    timeline = (
-        events.select(key, F.col("event")[event_time].alias(time), "event")
+    timeline = stage(
+        events.select(key, time, value)
         .unionByName(rows.select(key, time), allowMissingColumns=True)
         .dropna(subset=[key, time])
         .groupBy(key, time)
-        .agg(F.max("event").alias("event"))
-        .withColumn("slot", time_slot(time, slot_seconds))
-    )
+        .agg(F.max(value).alias(value))
+    ).withColumn("slot", time_slot(time, slot_seconds))
+    last_event = F.max(F.when(F.isnotnull(value), F.struct(time, value)))
     start = Window.unboundedPreceding
     earlier_slots = Window.partitionBy(key).orderBy("slot").rowsBetween(start, -1)
     slot_so_far = Window.partitionBy(key, "slot").orderBy(time).rowsBetween(start, 0)
     carried = (
         timeline.groupBy(key, "slot")
-        .agg(F.max("event").alias("last"))
+        .agg(last_event.alias("last"))
         .select(key, "slot", F.max("last").over(earlier_slots).alias("carried"))
     )
     in_force = timeline.join(carried, [key, "slot"]).select(
-        key, time, F.coalesce(F.max("event").over(slot_so_far), "carried").alias("event")
+        key, time, F.coalesce(last_event.over(slot_so_far), "carried").alias("event")
     )
     return lookup(rows, in_force, [key, time], "left")
 
 
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle by ``key`` onto all cores, ahead of work that is heavy for the size of its rows.
+
+    Adaptive execution would otherwise merge the partitions by their bytes.
+    """
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), key)
+
+
 def draw(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:
     """About ``size`` of ``total`` rows, never more than twice that, the same on every run."""
     if total > size:
         rows = rows.where(F.xxhash64(key) < size * 2**64 // total - 2**63)
     return rows.orderBy(key).limit(2 * size)
+
+
+def _first_n(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(f"_place <= {n}")
+
+
+def _hide_origin(rows: DataFrame, *names: str) -> DataFrame:
+    """Pass columns through a generator of one row, which the optimizer does not look through."""
+    listed = ", ".join(f"`{name}`" for name in names)
+    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")

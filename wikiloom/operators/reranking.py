@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wikiloom.functions.text import search_terms, titled_text
+from wikiloom.functions.text import distinct_terms, term_text, titled_text
 from wikiloom.functions.vectors import is_usable, norm
 from wikiloom.operators.embeddings import searchable_vectors
 from wikiloom.operators.relational import lookup
@@ -39,14 +39,14 @@ def hit_features(
     question_vector = F.when(is_usable(embedding, dimension), embedding)
     questions = asks.dropDuplicates(["ask_id"]).select(
         "ask_id",
-        _distinct_terms(F.col("question")).alias("question_terms"),
+        distinct_terms(term_text(F.col("question"))).alias("question_terms"),
         question_vector.alias("question_vector"),
         norm(question_vector).alias("question_norm"),
     )
     texts = chunks.dropDuplicates(["chunk_id"]).select(
         "chunk_id",
-        _distinct_terms(titled_text()).alias("text_terms"),
-        _distinct_terms(F.col("title")).alias("title_terms"),
+        _between_blanks(term_text(titled_text())).alias("text_terms"),
+        _between_blanks(term_text(F.col("title"))).alias("title_terms"),
     )
     directions = searchable_vectors(vectors, dimension).withColumn("chunk_norm", norm(embedding))
     shown = lookup(hits.dropDuplicates(["ask_id", "hit_rank"]), questions, "ask_id", "left")
@@ -107,10 +107,10 @@ def reorder(features: DataFrame, chance: Column) -> DataFrame:
     return scored.withColumn("new_rank", F.row_number().over(by_chance).cast("long"))
 
 
-def _distinct_terms(text: Column) -> Column:
-    return F.array_distinct(search_terms(text))
+def _between_blanks(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
 
 
 def _share_of_question_in(terms: str) -> Column:
-    shared = F.array_intersect(terms, "question_terms")
+    shared = F.filter("question_terms", lambda term: F.contains(terms, _between_blanks(term)))
     return F.try_divide(F.array_size(shared), F.array_size("question_terms"))

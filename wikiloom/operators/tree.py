@@ -130,5 +130,6 @@ def _extend(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
 
 def _stage_walks(walks: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     counts = Observation()
-    observed = walks.observe(counts, F.count("*").alias("walks"), F.count("state").alias("ended"))
-    return stage(observed), counts.get
+    figures = (F.count("*").alias("walks"), F.count("state").alias("ended"))
+    # Few walks are left after the first passes, and they should not be strewn over many files.
+    return stage(walks.hint("rebalance").observe(counts, *figures)), counts.get

@@ -103,17 +103,16 @@ def outdated_hits(
     shown = with_chunks(
         hits.select("ask_id", "hit_rank", "chunk_id").distinct(), chunks, "document_id", "built_at"
     )
-    dated = stage(lookup(shown, asks.select("ask_id", "asked_at").distinct(), "ask_id"))
-    edits = with_computed(landed_records(landed), event=F.struct("updated", "version")).select(
-        F.col("id").alias("document_id"), "event"
-    )
-    lag = micros_between("event.updated", "asked_at")
+    times = asks.select("ask_id", F.col("asked_at").alias("time")).distinct()
+    dated = stage(lookup(shown, times, "ask_id"))
+    edits = with_computed(landed_records(landed), document_id=F.col("id"), time=F.col("updated"))
+    lag = micros_between("event.time", "time")
     return (
-        as_of_join(dated, edits, "document_id", "asked_at")
-        .where(F.col("event.updated") > F.col("built_at"))
+        as_of_join(dated, edits, "document_id", "time", "version")
+        .where(F.col("event.time") > F.col("built_at"))
         .select(
             *("ask_id", "hit_rank", "chunk_id", "document_id", "event.version"),
-            F.col("event.updated").alias("edited_at"),
+            F.col("event.time").alias("edited_at"),
             F.call_function("div", lag, F.lit(MICROS_PER_SECOND)).alias("lag_seconds"),
         )
     )

@@ -9,20 +9,15 @@ from pyspark.sql import functions as F
 from wikiloom.operators.pages import latest_edges, latest_records, page_rows
 from wikiloom.plans import tables
 from wikiloom.plans.loading import merge, write_child_tables
+from wikiloom.sources.inputs import local_table
 from wikiloom.sources.store import Store, Update
 
 logger = logging.getLogger(__name__)
 
-LOAD_REPORT = (
-    "load_id",
-    "records",
-    "rejected",
-    "pages_inserted",
-    "pages_replaced",
-    "edges_inserted",
-    "pages_after",
-    "edges_after",
-)
+_LOAD_REPORT = """
+    load_id long, records long, rejected long, pages_inserted long, pages_replaced long,
+    edges_inserted long, pages_after long, edges_after long
+"""
 _LAST_FINISHED = "backlog.last_finished"
 _PENDING = "backlog.pending"
 
@@ -64,7 +59,7 @@ def finished_loads(store: Store) -> DataFrame:
     """What each finished load brought and did."""
     if tables.FINISHED_LOADS in store:
         return store.read(tables.FINISHED_LOADS)
-    return _report_row(store, dict.fromkeys(LOAD_REPORT)).limit(0)
+    return local_table(store.spark, [], _LOAD_REPORT)
 
 
 def _waiting_loads(store: Store, landed: DataFrame) -> DataFrame:
@@ -101,11 +96,6 @@ def _finish_with_edges(store: Store, rows: DataFrame) -> None:
             "edges_inserted": update.count(tables.HIERARCHY) - store.count(tables.HIERARCHY),
             "edges_after": update.count(tables.HIERARCHY),
         }
-        update.append(tables.FINISHED_LOADS, _report_row(store, report))
+        update.append(tables.FINISHED_LOADS, local_table(store.spark, [report], _LOAD_REPORT))
         update.save_progress(_LAST_FINISHED, report["load_id"])
         update.save_progress(_PENDING, None)
-
-
-def _report_row(store: Store, report: dict[str, int | None]) -> DataFrame:
-    figures = (F.lit(report[name]).cast("long").alias(name) for name in LOAD_REPORT)
-    return store.spark.range(0, 1, 1, 1).select(*figures)

@@ -1,11 +1,11 @@
 """Training the label and reranking models, saving them, and using the saved ones on new rows."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wikiloom.operators import labelling, reranking
 from wikiloom.plans import tables
 from wikiloom.session import concurrently
+from wikiloom.sources.inputs import local_table
 from wikiloom.sources.scratch import stage
 from wikiloom.sources.store import Store
 
@@ -33,8 +33,9 @@ def train_reranker(store: Store, features: DataFrame) -> DataFrame:
         lambda: reranking.fit(features),
         lambda: reranking.held_out_probability(features),
     )
-    saved = pa.table({"feature": list(weights), "weight": list(weights.values())})
-    store.replace(tables.RERANKER_WEIGHTS, store.spark.createDataFrame(saved).coalesce(1))
+    rows = [{"feature": feature, "weight": weight} for feature, weight in weights.items()]
+    saved = local_table(store.spark, rows, "feature string, weight double")
+    store.replace(tables.RERANKER_WEIGHTS, saved)
     return reranking.reorder(features, held_out)
 
 

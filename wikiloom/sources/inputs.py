@@ -1,6 +1,9 @@
 """Reading the input tables from a folder that holds each as ``NAME.parquet``."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wikiloom.session import prepare
 from wikiloom.sources import schemas
@@ -32,3 +35,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def local_table(spark: SparkSession, rows: list[dict], schema: StructType | str) -> DataFrame:
+    """A few rows of settings or figures as one partition that needs no Python worker to be read."""
+    struct = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+    table = pa.Table.from_pylist(rows, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)

@@ -65,7 +65,7 @@ def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 def with_row_count(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """``rows``, and a function that gives their number once they have been written."""
     written = Observation()
-    return rows.observe(written, F.count("*").alias("rows")), lambda: written.get["rows"]
+    return rows.observe(written, F.expr("count(*) AS rows")), lambda: written.get["rows"]
 
 
 def _shared_folder(spark: SparkSession) -> str:
