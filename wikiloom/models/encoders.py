@@ -43,7 +43,8 @@ class HashingEncoder(Encoder):
     dimension: int = DEFAULT_DIMENSION
 
     def encode_batch(self, texts: list[str]) -> np.ndarray:
-        lower_case = pa.array([text.lower() for text in texts], pa.large_string())
+        # Arrow's splitter is unreliable on an array that ends in white space, hence the strip.
+        lower_case = pa.array([text.lower().strip() for text in texts], pa.large_string())
         words_by_text = pc.utf8_split_whitespace(lower_case)
         words = pc.list_flatten(words_by_text).dictionary_encode()
         slots, signs = self._hash(words.dictionary)
@@ -57,7 +58,7 @@ class HashingEncoder(Encoder):
         encoded = vocabulary.cast(pa.large_binary()).to_pylist()
         digests = b"".join(hashlib.md5(w, usedforsecurity=False).digest()[:4] for w in encoded)
         high, slots = np.divmod(np.frombuffer(digests, ">u4").astype(np.int64), self.dimension)
-        # Splitting leaves an empty piece where a text starts or ends in white space.
+        # Splitting an empty text leaves an empty piece.
         is_word = pc.binary_length(vocabulary).to_numpy() > 0
         return slots, (1 - 2 * (high % 2)) * is_word
 

@@ -16,8 +16,8 @@ from wikiloom.operators.relational import lookup
 MAX_CLASSES = 63
 # The weight of a class's own term frequencies against those of the whole wiki.
 _CLASS_WEIGHT = 0.3
-# Terms are far from independent. Dividing their evidence by this power of their number keeps the
-# confidence close to the accuracy.
+# Terms are far from independent. Dividing all scores by this power of their number keeps the
+# confidence close to the accuracy, and does not change the suggestion.
 _DAMPING_POWER = 0.25
 _PRIOR_PAGES = 0.01
 
@@ -117,10 +117,10 @@ def suggest(pages: DataFrame, model: LabelModel) -> DataFrame:
 
 
 def _log_score(class_id: int, label: str, pages: int, terms: int, all_terms: int) -> str:
-    """SQL aggregate over a page's terms: the class's log prior plus their damped evidence."""
+    """SQL aggregate over a page's terms: the class's log prior plus their evidence, damped."""
     own = f"bit_get(classes, {class_id})"
     in_class = f"(class_pages[{class_id}] - {own}) / greatest({terms}L - {own} * length, 1)"
     lift = f"{in_class} / (pages / {max(all_terms, 1)}D)"
     evidence = f"zeroifnull(sum(ln({_CLASS_WEIGHT}D * {lift} + {1 - _CLASS_WEIGHT}D)))"
     prior = f"ln({pages}L - {own} + {_PRIOR_PAGES}D)"
-    return f"{prior} + {evidence} / pow(greatest(length, 1), {_DAMPING_POWER}D)"
+    return f"({prior} + {evidence}) / pow(greatest(length, 1), {_DAMPING_POWER}D)"

@@ -27,6 +27,8 @@ _NEW_SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs that loop over loads or batches repeat more plans than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _prepared_sessions: weakref.WeakSet = weakref.WeakSet()

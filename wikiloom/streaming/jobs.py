@@ -1,5 +1,6 @@
 """Running a stream into a store so that every batch takes effect exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class StreamJob:
             .option("checkpointLocation", str(self.checkpoint(store)))
             .trigger(**trigger)
         )
-        with _session_settings(self.rows.sparkSession, _STATE_SETTINGS | shuffle):
+        with _starting, _session_settings(self.rows.sparkSession, _STATE_SETTINGS | shuffle):
             return writer.start()
 
     def checkpoint(self, store: Store) -> SharedPath:
