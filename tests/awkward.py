@@ -18,11 +18,11 @@ BLANKS = [" ", " ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\N{E
 WORDS = ["the", "The", "TK-7", "é", "e\N{COMBINING ACUTE ACCENT}", "🚧", "ｅ", "Жар", "$1", "\\"]
 WORDS += ["a\N{ZERO WIDTH SPACE}b", "Answer:", "Content:", "<|endoftext|>"]
 MARKUP = [
-    *("<p>", "</P>", "<br\N{EM SPACE}/>", "<li class='x'>", "<link rel=x>", "<>", "<", ">", "</td>"),
+    *("<p>", "</P>", "<br\N{EM SPACE}/>", "<li class='x'>", "<link rel=x>", "<>", "<", ">"),
     *("<h1>", "<H2 id=x>", "<h3\xa0>", "<h7>", "</h1>", "</H6>", "<![CDATA[a > b]]>", "<li"),
     *("&amp;lt;", "&lt;b&gt;", "&copy", "&notit;", "&#150;", "&#x1F6A7", "&#0;", "&nbsp;", "&am"),
     *(f'<a href="/wiki/pages/{id_}#top">' for id_ in [*IDS, "404"]),
-    '<a HREF="/wiki/pages/1">',
+    *('<a HREF="/wiki/pages/1">', "</td>"),
 ]
 TIMES = [None, "", "unknown", "2024", "10:00", "2024-02-30T00:00:00Z", "2024-06-03"]
 TIMES += ["2024-06-03T00:30:00", "2024-06-03T01:30:00.000+01:00", "2024-06-02T23:59:59.5-05:30"]
@@ -39,7 +39,8 @@ class _Maker(random.Random):
     def tables(self) -> dict[str, list[dict]]:
         self.directions = [[self.gauss() for _ in range(64)] for _ in range(24)]
         self.bodies = [None, "", *(self.markup() for _ in range(12))]
-        self.questions = [None, "", "\xa0", "the TK-7", " THE\ttk-7 ", self.text(1030), self.text(4)]
+        self.questions = [None, "", "\xa0", "the TK-7", " THE\ttk-7 "]
+        self.questions += [self.text(1030), self.text(4)]
         chunk_ids = [f"c{n}" for n in range(36)] + ["C1", "c1 ", "ｅ", "🚧"]
         self.known_or_not = [*chunk_ids, "lost", ""]
         ranks = [(ask, rank) for ask in range(3, 44) for rank in self.sample(range(8), 5)]
@@ -156,6 +157,7 @@ class _Maker(random.Random):
     def landed_page(self, number):
         labels = self.some(lambda: self.usually({"name": self.choice(LABELS)}))
         body = self.usually(self.choice(self.bodies), self.bodies[2])
+        version = {"number": self.one(None, 0, 1, 2), "when": self.choice(TIMES)}
         return {
             "record_id": number,
             "load_id": self.one(-1, 2, 7),
@@ -167,7 +169,7 @@ class _Maker(random.Random):
             "ancestors": self.usually(self.ancestors()),
             "space": self.usually({"name": self.choice(TITLES)}),
             "metadata": self.usually({"labels": self.usually({"results": self.usually(labels)})}),
-            "version": self.usually({"number": self.one(None, 0, 1, 2), "when": self.choice(TIMES)}),
+            "version": self.usually(version),
         }
 
     def stored_page(self, id_):

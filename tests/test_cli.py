@@ -3,11 +3,13 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import write_rows
+from tests.support import tuples, write_rows
 from wikiloom.cli import main
 from wikiloom.models.tokenizers import SubwordTokenizer
+from wikiloom.plans import tables
 from wikiloom.queries import all_queries
 from wikiloom.settings import Chunking, Settings
+from wikiloom.sources.store import Store
 
 
 def test_settings_come_from_a_file_and_credentials_from_the_environment(tmp_path, monkeypatch):
@@ -34,23 +36,51 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_each_stage_starts_from_the_tables_of_the_one_before(spark, tmp_path):
-    texts = {"1": ("Leave", "<p>Ask your lead for leave</p>"), "2": (None, "Printers are upstairs")}
-    results = [
-        {"id": id_, "title": title, "body": {"storage": {"value": markup}}}
-        for id_, (title, markup) in texts.items()
-    ]
-    response = {"response_id": 1, "space_key": "A", "start_offset": 0, "http_status": 200}
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a command on one store, with a wiki of the given pages if it crawls."""
     responses, config = tmp_path / "responses.parquet", tmp_path / "settings.toml"
-    write_rows(responses, "api_responses", [response | {"body": json.dumps({"results": results})}])
     config.write_text('source.space_keys = ["A"]\nanswering.hits = 1')
 
-    def run(command, *arguments):
-        return main([f"--config={config}", command, f"--store={tmp_path / 'store'}", *arguments])
+    def command(name, *arguments, wiki=None):
+        if wiki:
+            rows = [
+                {"response_id": n, "space_key": "A", "start_offset": 100 * n, "http_status": 200}
+                | {"body": json.dumps({"results": results})}
+                for n, results in enumerate([wiki, []])
+            ]
+            write_rows(responses, "api_responses", rows)
+            arguments += (f"--responses={responses}",)
+        return main([f"--config={config}", name, f"--store={tmp_path / 'store'}", *arguments])
 
-    assert run("ingest", f"--responses={responses}") == 0
+    return command
+
+
+def page(id_, title, markup):
+    return {"id": id_, "title": title, "body": {"storage": {"value": markup}}}
+
+
+def test_each_stage_starts_from_the_tables_of_the_one_before(spark, run, tmp_path):
+    def answer(folder):
+        run("ask", "--question=who grants leave", f"--result={tmp_path / folder}")
+        (row,) = pq.read_table(tmp_path / folder).to_pylist()
+        return row["answer"], row["sources"]
+
+    untitled, doomed = page("2", None, "Printers are upstairs"), page("3", "Old", "Outdated")
+    assert run("ingest", wiki=[page("1", "Leave", "<p>Leads grant leave"), untitled, doomed]) == 0
     assert run("curate", "--strict") == 1
     assert run("embed") == 0
-    assert run("ask", "--question=who grants leave", f"--result={tmp_path / 'answers'}") == 0
-    (row,) = pq.read_table(tmp_path / "answers").to_pylist()
-    assert (row["answer"], row["sources"]) == ("Ask your lead for leave", "1")
+    assert answer("first") == ("Leads grant leave", "1")
+
+    assert run("refresh", wiki=[page("1", "Leave", "Nobody grants leave"), untitled]) == 0
+    vectors = Store(spark, tmp_path / "store").read(tables.VECTORS)
+    assert tuples(vectors, "chunk_id", "action") == [("1-0", "refreshed"), ("2-0", "kept")]
+    assert answer("second") == ("Nobody grants leave", "1")
+
+
+def test_a_strict_ingest_loads_nothing_if_a_page_lacks_its_title(spark, run, tmp_path):
+    with pytest.raises(ValueError, match="lack an id or a title"):
+        run("ingest", "--strict", wiki=[page("1", "Fine", ""), {"id": "2"}])
+    store = Store(spark, tmp_path / "store")
+    assert tables.PAGES not in store
+    assert tuples(store.read(tables.REJECTED_ITEMS), "payload") == [('{"id":"2"}',)]

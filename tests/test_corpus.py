@@ -71,7 +71,8 @@ def test_publishing_again_replaces_the_relations(spark):
     settings = Settings(layers=Layers("own_default", " own_staging ", None, "own_marts"))
     store = store_with_pages(spark, {"id": "1"}, {"id": "2", "title": "Kept", "parent_id": "1"})
     curate.publish_layers(store, settings)
-    store.replace(tables.PAGES, store.read(tables.PAGES).where("id = '2'").selectExpr("*", "1 AS n"))
+    fewer_but_wider = store.read(tables.PAGES).where("id = '2'").selectExpr("*", "1 AS n")
+    store.replace(tables.PAGES, fewer_but_wider)
     relations = curate.publish_layers(store, settings)
 
     schemas = ["own_staging", "own_staging", "own_default", "own_marts", "own_marts"]

@@ -107,8 +107,8 @@ def test_credentials_in_the_address_are_refused():
 
 
 def test_a_crawl_passes_short_answers_and_stops_at_a_gap(spark):
-    server = saved(spark, ("A", 0, "xy"), ("A", 0, "1"), ("A", 2, "23"), ("A", 6, "9"), ("B", 0, ""))
-    crawl = Crawl(SOURCE, server, spaces(spark, "A", "B", "C"))
+    answers = [("A", 0, "xy"), ("A", 0, "1"), ("A", 2, "23"), ("A", 6, "9"), ("B", 0, "")]
+    crawl = Crawl(SOURCE, saved(spark, *answers), spaces(spark, "A", "B", "C"))
     assert tuples(crawl.elements(), "start_offset", "page_id") == [(0, "1"), (2, "2"), (2, "3")]
     assert tuples(crawl.audit()) == [
         ("A", "broken", 4, 4, 0, 3, 1, 1),

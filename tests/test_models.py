@@ -62,11 +62,14 @@ def test_configured_models_embed_and_answer_on_the_executors(spark, tmp_path):
     )
     configured, store = Settings(models=models, answering=Answering(hits=1)), Store(spark)
     schema = "chunk_id string, document_id string, title string, chunk_text string"
-    store.replace(tables.CHUNKS, frame(spark, schema, [("a", "1", "x", "xx"), ("b", "2", "x", "y")]))
+    chunks = frame(spark, schema, [("a", "1", "x", "xx"), ("b", "2", "x", "y")])
+    store.replace(tables.CHUNKS, chunks)
     vectors = embed_all(store, configured)
     assert tuples(vectors, "chunk_id", "embedding") == [("a", [3, 0]), ("b", [1, 1])]
-    answers = ask(store, frame(spark, "question_id long, question string", [(1, "why")]), configured)
-    assert tuples(answers, "chunk_ids", "answer") == [("b", "echo 12")]
+    questions = frame(spark, "question_id long, question string", [(1, "why")])
+    assert tuples(ask(store, questions, configured), "chunk_ids", "answer") == [("b", "echo 12")]
+    with pytest.raises(Exception, match="has dimension 3, not 64"):
+        embed_all(store, Settings(models=Models.named("sentence-transformers:xyz")))
 
 
 @pytest.mark.parametrize("role", ["encoder", "tokenizer", "generator"])

@@ -15,7 +15,7 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(spark, set_conf
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     set_conf("spark.sql.shuffle.partitions", 32)
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(hex(id))")
     table = spark.range(120_000).selectExpr("id % 60000 AS key").distinct()
     joined = lookup(rows, table, "key")
     assert joined.toArrow().num_rows == 60_000 and "skew=true" in plan_of(joined)

@@ -10,6 +10,7 @@ from wikiloom.settings import Answering, Models, Settings
 
 QUESTIONS = "question_id long, question string, embedding array<float>"
 CORPUS = "chunk_id string, embedding array<float>"
+CHUNKS = "chunk_id string, document_id string, title string, chunk_text string"
 
 
 def test_hits_are_ranked_by_cosine_then_by_id(spark):
@@ -34,7 +35,8 @@ def test_ties_among_masses_of_copies_go_to_the_lowest_ids(spark, partitions):
 
 
 @pytest.mark.parametrize(
-    "name", ["cosine_scores", "filtered_search", "top_k_documents", "diverse_top_k", "hybrid_search"]
+    "name",
+    ["cosine_scores", "filtered_search", "top_k_documents", "diverse_top_k", "hybrid_search"],
 )
 def test_too_many_questions_to_broadcast_give_the_same_result(spark, tmp_path, set_conf, name):
     set_conf(TILE_BYTES_SETTING, 4000)
@@ -57,7 +59,7 @@ def test_settings_shape_the_prompt(spark, answering, prompt):
     questions = frame(spark, QUESTIONS, [(1, "Why?", [1, 0])])
     corpus = frame(spark, CORPUS, [("b", [1, 1]), ("a", [1, 0])])
     texts = [("a", "1", "A", "x y"), ("b", "1", None, "z")]
-    chunks = frame(spark, "chunk_id string, document_id string, title string, chunk_text string", texts)
+    chunks = frame(spark, CHUNKS, texts)
     settings = Settings(models=Models(dimension=2), answering=answering)
     (row,) = dicts(answer(questions, corpus, chunks, settings))
     assert row["prompt"] == f"{prompt}Question: Why?\nAnswer:"

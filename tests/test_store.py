@@ -75,6 +75,15 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, monkeypatch):
         store.read("a")
 
 
+def test_many_small_appends_are_gathered(spark, monkeypatch):
+    monkeypatch.setattr(store_module, "MANY_FOLDERS", 2)
+    store = Store(spark)
+    with store.update() as update:
+        for _ in range(3):
+            update.append("a", counts(spark, ("x", 1)))
+    assert tuples(store.read("a")) == [("x", 1)] * 3 and len(store.locations("a")) == 1
+
+
 def test_only_folders_written_in_this_run_are_ever_removed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "KEPT_VERSIONS", 0)
     rows = counts(spark, ("x", 1))

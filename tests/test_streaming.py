@@ -48,7 +48,8 @@ def landed(record_id, load_id, id_, text=""):
 
 
 def ask(ask_id, minutes):
-    return {"ask_id": ask_id, "user_id": 7, "asked_at": at(minutes=minutes), "question": f"{ask_id}?"}
+    asked_at = at(minutes=minutes)
+    return {"ask_id": ask_id, "user_id": 7, "asked_at": asked_at, "question": f"{ask_id}?"}
 
 
 def test_a_late_page_never_undoes_a_newer_one(spark, tmp_path, run):

@@ -57,10 +57,11 @@ def test_a_chunk_with_a_good_vector_never_reaches_the_encoder(spark):
 
 
 @pytest.mark.parametrize("rare_directions", [2, 15, 40])
-def test_rare_directions_get_their_clusters_among_masses_of_copies(spark, tmp_path, rare_directions):
+def test_rare_directions_get_clusters_among_masses_of_copies(spark, tmp_path, rare_directions):
     directions = np.random.default_rng(0).normal(size=(rare_directions + 1, 64))
     matrix = np.vstack([directions, np.tile(2 * directions[0], (6000, 1))])
-    folder, output = write_inputs(tmp_path, chunk_embeddings=vector_rows(matrix)), tmp_path / "store"
+    folder = write_inputs(tmp_path, chunk_embeddings=vector_rows(matrix))
+    output = tmp_path / "store"
     rows = dicts(vectors.cluster_chunk_vectors(spark, folder, output=output))
     guarantees.cluster_chunk_vectors(folder, rows)
     assert Store(spark, output).count(tables.TOPIC_CENTRES) == min(rare_directions + 1, 16)

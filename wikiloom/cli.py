@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wikiloom.plans import answer, curate, embed, ingest, purge
+from wikiloom.plans import answer, curate, embed, ingest, purge, refresh
 from wikiloom.queries import all_queries
 from wikiloom.session import build_session, prepare
 from wikiloom.settings import Settings
@@ -40,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _ingest(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
     """Crawl the wiki and merge it into the page and hierarchy tables."""
     store, crawl = Store(spark, options.store), _crawl(spark, options, settings)
-    ingest.ingest(crawl, store, options.drop_existing, options.reload_on_conflict)
+    ingest.ingest(crawl, store, options.drop_existing, options.reload_on_conflict, options.strict)
 
 
 def _curate(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> int:
@@ -68,6 +68,11 @@ def _build(spark: SparkSession, options: argparse.Namespace, settings: Settings)
     return status
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+    """Bring a built store up to date, cutting and encoding only what has changed."""
+    refresh.refresh(_crawl(spark, options, settings), Store(spark, options.store), settings)
+
+
 def _purge(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
     """Delete the pages that the wiki no longer lists, with all that was derived from them."""
     _emit(purge.purge(Store(spark, options.store), _crawl(spark, options, settings)), options)
@@ -103,8 +108,8 @@ def _crawl(spark: SparkSession, options: argparse.Namespace, settings: Settings)
     else:
         raise SystemExit("name the spaces with --spaces or with space_keys in the configuration")
     crawl = ingest.Crawl(source, server, spaces)
-    if unfinished := crawl.audit().where("outcome != 'complete'").count():
-        logger.warning("%d spaces could not be read to their end", unfinished)
+    if doubtful := crawl.audit().where("outcome != 'complete' OR short_responses > 0").count():
+        logger.warning("The crawl may have missed pages in %d spaces", doubtful)
     return crawl
 
 
@@ -134,10 +139,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     ingesting, curating, embedding = command(_ingest), command(_curate), command(_embed)
-    building, purging, asking = command(_build), command(_purge), command(_ask)
-    querying = command(_query, store_required=False)
+    building, refreshing, purging = command(_build), command(_refresh), command(_purge)
+    asking, querying = command(_ask), command(_query, store_required=False)
 
-    for each in (ingesting, building, purging):
+    for each in (ingesting, building, refreshing, purging):
         each.add_argument("--spaces", help="Parquet table with a space_key column")
         each.add_argument("--responses", help="saved responses to use instead of the network")
         each.add_argument("--connections", type=int, default=8, help="requests made at a time")
@@ -146,8 +151,8 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument(
             "--reload-on-conflict", action="store_true", help="do so only if the schemas conflict"
         )
-    for each in (curating, building):
-        each.add_argument("--strict", action="store_true", help="fail if a data test fails")
+    for each in (ingesting, curating, building):
+        each.add_argument("--strict", action="store_true", help="fail on faulty pages or tests")
     for each in (purging, asking, querying):
         each.add_argument("--result", help="new Parquet folder for the rows, instead of printing")
 

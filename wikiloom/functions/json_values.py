@@ -44,7 +44,7 @@ def json_elements(text: Column, key: str | None = None) -> Column:
 
 
 def member(value: Column, key: str) -> Column:
-    """An object's value under ``key``: SQL null if there is no such key, JSON null if it is null."""
+    """An object's value under ``key``: SQL null if it is missing, JSON null if it is null."""
     return F.try_variant_get(value, f"$.{key}", "variant")
 
 

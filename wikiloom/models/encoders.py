@@ -68,11 +68,16 @@ class SentenceModelEncoder(Encoder):
     """A pretrained model, by name or folder. Executors need ``sentence-transformers``."""
 
     model: str
+    dimension: int
     batch_size: int = 64
 
     def encode_batch(self, texts: list[str]) -> np.ndarray:
         model = _load_sentence_model(self.model)
-        return model.encode(texts, batch_size=self.batch_size, show_progress_bar=False)
+        vectors = model.encode(texts, batch_size=self.batch_size, show_progress_bar=False)
+        # Search would silently pass over vectors of any other length.
+        if len(vectors[0]) != self.dimension:
+            raise ValueError(f"{self.model} has dimension {len(vectors[0])}, not {self.dimension}")
+        return vectors
 
 
 def encoder_named(name: str, dimension: int = DEFAULT_DIMENSION) -> Encoder:
@@ -81,7 +86,7 @@ def encoder_named(name: str, dimension: int = DEFAULT_DIMENSION) -> Encoder:
     if name == "hashing":
         return HashingEncoder(dimension)
     if kind == "sentence-transformers" and model:
-        return SentenceModelEncoder(model)
+        return SentenceModelEncoder(model, dimension)
     raise ValueError(f"unknown encoder {name!r}")
 
 

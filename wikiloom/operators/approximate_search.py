@@ -39,7 +39,7 @@ class CellIndex:
 
 
 def cell_count(vectors: int) -> int:
-    """Cells grow with the square root of the corpus, as the cost of choosing and searching them does.
+    """Growing by the square root balances the cost of choosing cells and of searching them.
 
     Sending a question to a cell costs as much as thousands of scores, so cells are kept large.
     """
@@ -91,7 +91,7 @@ def _probes_needed(trial: DataFrame, index: CellIndex, k: int, recall: float) ->
 
 
 def _cells_to_search(centres: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> Column:
-    """The ``probes`` cells nearest to each ``embedding``, and more until they hold ``k`` vectors."""
+    """The ``probes`` cells nearest to each ``embedding``, and more until they hold ``k``."""
 
     def choose(embeddings: pa.Array) -> pa.Array:
         vectors = to_matrix(embeddings)

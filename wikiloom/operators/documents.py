@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.functions.markup import heading_markup, html_to_text, sections
-from wikiloom.functions.text import word_count_sql, words
+from wikiloom.functions.text import word_count, word_count_sql, words
 from wikiloom.operators.relational import lookup, with_computed
 from wikiloom.settings import Chunking
 from wikiloom.sources.scratch import stage
@@ -85,27 +85,37 @@ class Rechunked(NamedTuple):
     removed_ids: DataFrame
 
 
-def rechunk(pages: DataFrame, chunks: DataFrame, chunking: Chunking) -> Rechunked:
-    """Cut again only the pages that have no chunks or were edited after one of them was built.
+def rechunk(
+    documents: DataFrame, chunks: DataFrame, chunking: Chunking, cut_from: DataFrame | None = None
+) -> Rechunked:
+    """Cut again only the documents that have no chunks or were edited after one was built.
+
+    An edit can be loaded long after it was made. Given the documents that the chunks were
+    ``cut_from``, any whose title or text has changed is therefore cut again whatever its date.
 
     The resulting chunks are marked ``kept`` or ``rebuilt`` in ``action``. The removed ids are those
     of all other earlier chunks; their vectors are void even where a rebuilt chunk has the same id.
     """
     built = chunks.groupBy("document_id").agg(F.min("built_at").alias("first_built"))
-    current = stage(
-        as_documents(pages)
-        .join(built, "document_id")
-        .where(F.isnull("updated") | (F.col("updated") <= F.col("first_built")))
-        .select("document_id")
-    )
+    not_edited = F.isnull("updated") | (F.col("updated") <= F.col("first_built"))
+    current = documents.join(built, "document_id").where(not_edited).select("document_id")
+    if cut_from is not None:
+        unchanged = _digests(documents).join(_digests(cut_from), ["document_id", "digest"])
+        current = current.join(unchanged, "document_id", "left_semi")
+    current = stage(current)
     kept = (
         lookup(chunks.select(*CHUNK_COLUMNS, "built_at"), current, "document_id", "left_semi")
         .distinct()
-        .withColumns({"word_count": F.expr(word_count_sql("chunk_text")), "action": F.lit("kept")})
+        .withColumns({"word_count": word_count(F.col("chunk_text")), "action": F.lit("kept")})
     )
-    due = as_documents(pages).join(current, "document_id", "left_anti")
+    due = documents.join(current, "document_id", "left_anti")
     rebuilt = chunk_documents(due, chunking).withColumns(
         {"built_at": F.current_timestamp(), "action": F.lit("rebuilt")}
     )
     removed = lookup(chunks, current, "document_id", "left_anti").select("chunk_id").distinct()
     return Rechunked(rebuilt.unionByName(kept), removed)
+
+
+def _digests(documents: DataFrame) -> DataFrame:
+    digest = F.sha2(F.to_json(F.array("title", "content")), 256)
+    return documents.select("document_id", digest.alias("digest"))

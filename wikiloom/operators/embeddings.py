@@ -98,7 +98,7 @@ def refresh_vectors(
     dated = chunks.select("chunk_id", "built_at").distinct()
     judged = with_vector_status(dated, vectors, dimension).withColumn("action", _action())
     due = judged.where(~ready).select("chunk_id", "action")
-    texts = lookup(chunks, due, "chunk_id").select("chunk_id", "action", titled_text().alias("text"))
+    texts = lookup(chunks.select("chunk_id", titled_text().alias("text")), due, "chunk_id")
     encoded = texts.distinct().select(
         "chunk_id",
         "action",

@@ -62,7 +62,7 @@ def space_inventory(pages: DataFrame, spaces: DataFrame) -> DataFrame:
 def index_coverage(
     pages: DataFrame, chunks: DataFrame, vectors: DataFrame, dimension: int
 ) -> DataFrame:
-    """For every space, its chunks by the status of their vector, and the share of pages in reach."""
+    """Every space's chunks by the status of their vector, and its share of searchable pages."""
     dated = chunks.select("chunk_id", "document_id", "built_at").distinct()
     by_page = (
         with_vector_status(dated, vectors, dimension)

@@ -54,10 +54,10 @@ def bm25(questions: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
 def fuse_rankings(rankings: Mapping[str, DataFrame], k: int) -> DataFrame:
     """Merge named lists of hits by reciprocal rank. ``NAME_rank`` is a hit's rank in each list."""
     tagged = [
-        hits.select("question_id", "chunk_id", F.col("rank").alias("place"), F.lit(name).alias("by"))
+        hits.select("question_id", "chunk_id", "rank", F.lit(name).alias("by"))
         for name, hits in rankings.items()
     ]
-    place = F.col("place")
+    place = F.col("rank")
     places = {f"{name}_rank": F.max(F.when(F.col("by") == name, place)) for name in rankings}
     fused = (
         reduce(DataFrame.unionByName, tagged)

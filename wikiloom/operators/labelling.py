@@ -27,8 +27,8 @@ class LabelModel:
     """What was learnt, as two tables.
 
     ``classes`` has each ``label`` with its ``class_id``, its number of ``pages``, their number of
-    ``terms``, and ``all_terms``, that of the whole wiki. ``terms`` has each ``term`` with the number
-    of ``pages`` that use it, overall and in ``class_pages`` by class.
+    ``terms``, and ``all_terms``, that of the whole wiki. ``terms`` has each ``term`` with the
+    number of ``pages`` that use it, overall and in ``class_pages`` by class.
     """
 
     classes: DataFrame

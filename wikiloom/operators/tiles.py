@@ -14,7 +14,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +33,7 @@ SCORE_SCALE = 1e9
 
 # Takes questions and corpus rows, at least one of each, and gives the columns of its summary.
 Kernel = Callable[[pa.Table, pa.Table], dict[str, Any]]
+_TileScorer = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
 
 def score_in_tiles(
@@ -61,9 +62,10 @@ def score_in_tiles(
             summary = kernel(asked, candidates.slice(start, _KERNEL_ROWS))
             yield from pa.table(summary, arrow_schema).to_batches()
 
-    at_most_one_too_many = questions.limit(question_rows + 1).toArrow()
-    if at_most_one_too_many.num_rows <= question_rows:
-        return _scan_with_broadcast(at_most_one_too_many, corpus, score_tile, schema)
+    # Fetching one row more than a tile holds shows whether these are all the questions.
+    fetched = questions.limit(question_rows + 1).toArrow()
+    if fetched.num_rows <= question_rows and fetched.nbytes <= tile_bytes:
+        return _scan_with_broadcast(fetched, corpus, score_tile, schema)
     return _shuffle_into_tiles(questions, corpus, score_tile, schema, question_rows, corpus_rows)
 
 
@@ -127,9 +129,6 @@ def sort_into_runs(table: pa.Table, column: str) -> tuple[pa.Table, np.ndarray]:
     return table.take(order), np.flatnonzero(np.diff(codes[order], prepend=-1))
 
 
-_TileScorer = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
-
-
 def _scan_with_broadcast(
     questions: pa.Table, corpus: DataFrame, score_tile: _TileScorer, schema: StructType
 ) -> DataFrame:
@@ -165,7 +164,8 @@ def _shuffle_into_tiles(
     tasks = min(tiles, max(4 * corpus.sparkSession.sparkContext.defaultParallelism, tiles // 64))
     tile = ("scope", "question_block", "corpus_block")
 
-    def deal(side: DataFrame, key: str, own: str, other: str) -> Any:
+    def deal(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        """Put each row into one of its side's blocks, and copy it to every block of the other."""
         return (
             lookup(side, grid, "scope")
             .withColumn(own, F.pmod(F.xxhash64(key), f"{own}s"))

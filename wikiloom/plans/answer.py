@@ -39,10 +39,14 @@ def retrieve(
 def answer(
     questions: DataFrame, corpus: DataFrame, chunks: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """``retrieve``, then add the ``prompt``, whether it was ``truncated``, and the ``answer``."""
+    """``retrieve``, then ``generate``."""
+    return generate(retrieve(questions, corpus, chunks, settings), settings)
+
+
+def generate(retrieved: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add to each question and context its ``prompt``, if that is ``truncated``, and ``answer``."""
     models, answering = settings.models, settings.answering
     shorten = contexts.with_fitted_prompt if answering.keep_question else contexts.with_cut_prompt
-    retrieved = retrieve(questions, corpus, chunks, settings)
     prompts = shorten(retrieved, models.tokenizer, answering.max_prompt_tokens)
     return contexts.with_answer(prompts, models.generator)
 

@@ -35,7 +35,9 @@ def merge_landed_edges(update: Update, landed: DataFrame) -> DataFrame:
     return merge(update, tables.HIERARCHY, latest_edges(landed))
 
 
-def work_off(store: Store, landed: DataFrame, should_stop: Callable[[], bool] = bool) -> bool:
+def work_off(
+    store: Store, landed: DataFrame, should_stop: Callable[[], bool] = lambda: False
+) -> bool:
     """Apply the loads after the last finished one, in order; return whether all are done.
 
     A load is two steps, pages and then edges, and each is saved together with the note that it was

@@ -61,7 +61,9 @@ def publish_layers(store: Store, settings: Settings = DEFAULTS) -> list[Relation
         documents = update.replace(tables.DOCUMENTS, as_documents(store.read(tables.PAGES)))
         chunks = chunk_documents(documents, settings.chunking)
         update.replace(tables.CHUNKS, chunks.withColumn("built_at", F.current_timestamp()))
-    written = [Relation(marts, t, "table", "document_id") for t in (tables.DOCUMENTS, tables.CHUNKS)]
+    written = [
+        Relation(marts, name, "table", "document_id") for name in (tables.DOCUMENTS, tables.CHUNKS)
+    ]
     for mart in written:
         catalog.publish_table(store, mart.name, str(mart))
     return [stg_pages, stg_hierarchy, int_documents, *written]
@@ -84,8 +86,16 @@ def build_corpus(
 
 
 def refresh_chunks(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
-    """Cut only new and edited pages again, list the removed chunk ids, return the chunk table."""
-    result = rechunk(store.read(tables.PAGES), store.read(tables.CHUNKS), settings.chunking)
+    """Cut only new and edited pages again, list the removed chunk ids, return the chunk table.
+
+    If the store has a document table, it is brought up to date in the same step.
+    """
+    documents = as_documents(store.read(tables.PAGES))
+    cut_from = store.read(tables.DOCUMENTS) if tables.DOCUMENTS in store else None
+    result = rechunk(documents, store.read(tables.CHUNKS), settings.chunking, cut_from)
+    written = {tables.CHUNKS: result.chunks, tables.REMOVED_CHUNKS: result.removed_ids}
+    if cut_from is not None:
+        written[tables.DOCUMENTS] = documents
     with store.update() as update:
-        update.replace_all({tables.CHUNKS: result.chunks, tables.REMOVED_CHUNKS: result.removed_ids})
+        update.replace_all(written)
     return store.read(tables.CHUNKS)

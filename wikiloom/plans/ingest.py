@@ -22,7 +22,7 @@ ITEM_ORIGIN = ("response_id", "space_key", "start_offset", "position")
 
 
 class Crawl:
-    """One pass over ``spaces``, made when this is built, however many tables are derived from it."""
+    """One pass over ``spaces``. It is made at once, and not again for each table that uses it."""
 
     def __init__(self, source: WikiSource, server: WikiServer, spaces: DataFrame):
         if source.space_keys:
@@ -59,18 +59,25 @@ def rejected_items(items: DataFrame) -> DataFrame:
 
 
 def ingest(
-    crawl: Crawl, store: Store, drop_existing: bool = False, reload_on_conflict: bool = False
+    crawl: Crawl,
+    store: Store,
+    drop_existing: bool = False,
+    reload_on_conflict: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Land a crawl and load its pages and edges; return the ``id`` of every page that it loaded.
 
     Of a page that is listed twice the highest version counts, then the last listed. Items without
-    a loadable page are set aside with their reason. The options are those of ``load``.
+    a loadable page are set aside with their reason. With ``strict``, a page among them that lacks
+    its id or title stops the load. The other options are those of ``load``.
     """
     items = parse_items(land(store, crawl))
     accepted = records.accepted(items)
     newest_first = [F.desc(column) for column in ("version", "response_id", "position")]
     pages = page_rows(first_per_key(accepted, ["id"], newest_first))
-    store.replace(tables.REJECTED_ITEMS, rejected_items(items))
+    rejects = store.replace(tables.REJECTED_ITEMS, rejected_items(items))
+    if strict and not rejects.where("reason IN ('null_id', 'no_title')").isEmpty():
+        raise ValueError(f"some pages lack an id or a title; see the table {tables.REJECTED_ITEMS}")
     load(store, pages, lowest_edges(edges(accepted)), None, drop_existing, reload_on_conflict)
     logger.info("Loaded pages and hierarchy into %s", store.root)
     return accepted.select("id").distinct()

@@ -89,6 +89,7 @@ def write_child_tables(update: Update, pages: DataFrame) -> None:
 
 
 def _refuse_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.withColumns(
-        {name: F.coalesce(name, F.raise_error(f"required column {name} is null")) for name in columns}
-    )
+    for name in columns:
+        refusal = F.raise_error(f"required column {name} is null")
+        rows = rows.withColumn(name, F.coalesce(name, refusal))
+    return rows

@@ -10,7 +10,7 @@ from wikiloom.operators import contexts
 from wikiloom.operators.documents import chunk_documents
 from wikiloom.operators.embeddings import embed_questions, searchable_vectors
 from wikiloom.operators.usage import logged_contexts, logged_hits
-from wikiloom.plans.answer import answer, ask, retrieve
+from wikiloom.plans.answer import answer, ask, generate, retrieve
 from wikiloom.plans.curate import build_corpus
 from wikiloom.plans.embed import embed_all
 from wikiloom.queries.inputs import saved_crawl, stored_corpus
@@ -120,5 +120,18 @@ def extract_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def regenerate_answers(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Answer the logged questions again from their hits, to see what a new model would change."""
+    logged = extract_answers(spark, data_dir).select("ask_id", F.col("answer").alias("old_answer"))
+    return (
+        generate(_logged_contexts(spark, data_dir), settings)
+        .select("ask_id", "answer")
+        .join(logged, "ask_id")
+        .withColumn("changed", ~F.equal_null("answer", "old_answer"))
+    )
+
+
 def _logged_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged_contexts(*read_tables(spark, data_dir, "ask_log", "ask_hits", "wiki_chunks"))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from wikiloom.operators import documents, inventory
 from wikiloom.operators.checks import accepted_values, not_null, relationships, run_checks, unique
+from wikiloom.operators.contexts import with_pages
 from wikiloom.operators.pages import latest_records
 from wikiloom.operators.relational import lookup
 from wikiloom.plans import curate, tables
+from wikiloom.plans.refresh import refresh
 from wikiloom.queries.inputs import filled_store, saved_crawl
 from wikiloom.settings import DEFAULTS, Layers, Settings
 from wikiloom.sources.inputs import read_table, read_tables
@@ -104,6 +106,28 @@ def build_corpus(
     return _summary_by_space(store, curate.build_corpus(crawl, store, settings, drop_existing))
 
 
+def refresh_corpus(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Carry a crawl through to the vectors, redoing only what changed; count that work by space."""
+    names = (tables.PAGES, tables.HIERARCHY, tables.CHUNKS, tables.VECTORS)
+    store = filled_store(spark, data_dir, output, *names)
+    if tables.DOCUMENTS not in store:
+        store.replace(tables.DOCUMENTS, documents.as_documents(store.read(tables.PAGES)))
+    refresh(saved_crawl(spark, data_dir, settings), store, settings)
+    outcomes = store.read(tables.VECTORS).select("chunk_id", F.col("action").alias("vector"))
+    chunks = store.read(tables.CHUNKS).join(outcomes, "chunk_id")
+    return (
+        with_pages(chunks, store.read(tables.PAGES), "space_key")
+        .groupBy("space_key")
+        .agg(
+            F.count("*").alias("chunks"),
+            F.count_if(F.col("action") == "rebuilt").alias("rebuilt_chunks"),
+            F.count_if(F.col("vector") != "kept").alias("encoded_chunks"),
+        )
+    )
+
+
 def space_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size the wiki by space, by type of space and in all, to plan crawling and embedding."""
     pages = read_table(spark, data_dir, "stored_pages", spread=True)

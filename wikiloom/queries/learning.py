@@ -12,7 +12,7 @@ from wikiloom.sources.store import Store
 def suggest_page_labels(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Learn from labelled pages to suggest a label for each page, so that filters reach them all."""
+    """Learn from labelled pages to suggest a label for each page, so that filters reach all."""
     pages = read_table(spark, data_dir, "stored_pages", spread=True)
     return train_labeller(Store(spark, output), pages)
 

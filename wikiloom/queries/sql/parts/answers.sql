@@ -12,8 +12,5 @@ WITH found AS (
 ), prompts AS (
     SELECT *, len({{words: {{prompt: context}}}}) > 1024 AS truncated, {{cut_prompt}} AS prompt
     FROM contexts
-), outputs AS (
-    SELECT *, prompt || ' ' || regexp_extract(prompt, '\nContent: ([^\n]*)', 1)[:200] AS output
-    FROM prompts
 )
-SELECT *, {{stripped: string_split(output, 'Answer:')[-1]}} AS answer FROM outputs
+SELECT *, {{generated_answer}} AS answer FROM prompts

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed from the input tables in several batches. Each returns its final table."""
+"""The streaming jobs, fed from the input tables in batches. Each returns its final table."""
 
 from functools import partial
 
@@ -89,7 +89,7 @@ def stream_ask_sessions(
 def stream_rating_join(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Join ratings given within an hour to their questions as both arrive, for the pages' owners."""
+    """Join ratings given within an hour to their questions as both arrive, for page owners."""
     store = Store(spark, output)
     log, hits = read_tables(spark, data_dir, "ask_log", "ask_hits")
     questions = log.select("ask_id", "asked_at", "question")

@@ -3,7 +3,7 @@
 import contextvars
 import tempfile
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -58,14 +58,9 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """``stage``, also giving the number of rows without a second job."""
-    counted, count = with_row_count(rows)
-    return stage(counted), count()
-
-
-def with_row_count(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """``rows``, and a function that gives their number once they have been written."""
     written = Observation()
-    return rows.observe(written, F.expr("count(*) AS rows")), lambda: written.get["rows"]
+    staged = stage(rows.observe(written, F.count("*").alias("rows")))
+    return staged, written.get["rows"]
 
 
 def _shared_folder(spark: SparkSession) -> str:

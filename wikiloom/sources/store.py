@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from wikiloom.session import concurrently, prepare
 from wikiloom.sources.paths import OwnFolder, SharedPath
-from wikiloom.sources.scratch import scratch_folder, with_row_count
+from wikiloom.sources.scratch import scratch_folder
 
 # Reduces rows that compete for a key to those that count. Resolving some of the rows beforehand
 # must not change the result.
@@ -31,6 +31,7 @@ Resolver = Callable[[DataFrame], DataFrame]
 KEPT_VERSIONS = 20
 # Folders up to this size are cheap enough to rewrite on every merge.
 SMALL_FOLDER_BYTES = 64 * 1024 * 1024
+MANY_FOLDERS = 64
 
 
 class _Tables:
@@ -64,8 +65,10 @@ class _Tables:
         """The number of rows in a table; 0 if there is no such table."""
         if name not in self:
             return 0
-        known = self._table(name)["rows"]
-        return self.read(name).count() if known is None else known
+        table = self._table(name)
+        if "rows" not in table:
+            table["rows"] = self.read(name).count()
+        return table["rows"]
 
     def progress(self, job: str, default: Any = None) -> Any:
         """What ``job`` last saved with ``Update.save_progress``."""
@@ -133,9 +136,7 @@ class Update(_Tables):
 
     def replace(self, name: str, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
         """Replace or create a table, declared as ``schema`` if given, and return it as written."""
-        counted, count = with_row_count(rows)
-        folder = self._write(name, counted)
-        self._set(name, schema or rows.schema.toNullable(), [folder], rows=count())
+        self._set(name, schema or rows.schema.toNullable(), [self._write(name, rows)])
         return self.read(name)
 
     def replace_all(self, tables: dict[str, DataFrame]) -> None:
@@ -143,25 +144,20 @@ class Update(_Tables):
         concurrently(self.spark, *(partial(self.replace, *table) for table in tables.items()))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._set(name, rows.schema.toNullable(), [*self._folders(name), self._write(name, rows)])
+        """Add rows to a table. Once it has many folders, the small ones are gathered into one."""
+        folders = self._folders(name)
+        if len(folders) >= MANY_FOLDERS:
+            folders, rows = self._absorb_newest(name, rows)
+            rows = rows.hint("rebalance")
+        self._set(name, rows.schema.toNullable(), [*folders, self._write(name, rows)])
 
     def merge(self, name: str, rows: DataFrame, resolve: Resolver) -> None:
         """Merge a batch into a table at a cost that follows the batch, not the table.
 
-        The newest folders are rewritten together with the batch as long as each is small or no
-        larger than those after it. Larger ones wait, and are resolved on reading until then. A
-        row is thus rewritten a logarithmic number of times, and a table has as many folders.
+        Folders that are too large to rewrite with this batch wait for a later one, and are resolved
+        against it on reading until then.
         """
-        folders = self._folders(name)
-        rewritten_bytes = 0
-        while folders:
-            newest = self.root / folders[-1]
-            if newest.size() > max(rewritten_bytes, SMALL_FOLDER_BYTES):
-                break
-            earlier = self.spark.read.schema(self.schema(name)).parquet(str(newest))
-            rows = rows.unionByName(earlier, allowMissingColumns=True)
-            rewritten_bytes += newest.size()
-            folders.pop()
+        folders, rows = self._absorb_newest(name, rows)
         merged = resolve(rows)
         written = self._write(name, merged)
         self._set(name, merged.schema.toNullable(), [*folders, written], resolved=not folders)
@@ -177,6 +173,24 @@ class Update(_Tables):
     def _folders(self, name: str) -> list[str]:
         return list(self._table(name)["folders"]) if name in self else []
 
+    def _absorb_newest(self, name: str, rows: DataFrame) -> tuple[list[str], DataFrame]:
+        """The folders to leave alone, and ``rows`` with those of the folders to rewrite.
+
+        Going back from the newest, a folder is rewritten if it is small or no larger than those
+        after it. So a row is rewritten a logarithmic number of times, and as many folders remain.
+        """
+        folders, absorbed_bytes = self._folders(name), 0
+        while folders:
+            newest = self.root / folders[-1]
+            size = newest.size()
+            if size > max(absorbed_bytes, SMALL_FOLDER_BYTES):
+                break
+            earlier = self.spark.read.schema(self.schema(name)).parquet(str(newest))
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+            absorbed_bytes += size
+            folders.pop()
+        return folders, rows
+
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = (self.root / name).new_folder(f"{self._state['version'] + 1:012d}")
         relative = str(folder).removeprefix(f"{self.root}/")
@@ -184,6 +198,6 @@ class Update(_Tables):
         rows.write.parquet(str(folder))
         return relative
 
-    def _set(self, name: str, schema: StructType, folders: list[str], **known: Any) -> None:
-        table = {"schema": schema.jsonValue(), "folders": folders, "resolved": True, "rows": None}
-        self._state["tables"][name] = table | known
+    def _set(self, name: str, schema: StructType, folders: list, resolved: bool = True) -> None:
+        table = {"schema": schema.jsonValue(), "folders": folders, "resolved": resolved}
+        self._state["tables"][name] = table

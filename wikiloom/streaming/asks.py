@@ -8,7 +8,7 @@ from wikiloom.operators.sessions import join_sessions, single_ask_sessions
 from wikiloom.plans.answer import answer
 from wikiloom.settings import DEFAULTS, Settings
 from wikiloom.sources.store import Store, Update
-from wikiloom.streaming.jobs import StreamJob
+from wikiloom.streaming.jobs import StreamJob, without_copies
 
 ANSWER_LOG = "answer_log"
 ASK_SESSIONS = "ask_sessions"
@@ -32,7 +32,7 @@ def track_sessions(asks: DataFrame) -> StreamJob:
 
     Spark's session windows would need a watermark to emit anything, and lose what comes after it.
     """
-    distinct = single_ask_sessions(asks).dropDuplicates(["last_ask_id"])
+    distinct = without_copies(single_ask_sessions(asks), "last_ask_id")
 
     def apply(update: Update, batch: DataFrame) -> None:
         update.merge(ASK_SESSIONS, batch, join_sessions)
@@ -45,13 +45,10 @@ def sessions(store: Store) -> DataFrame:
 
 
 def match_ratings(asks: DataFrame, hits: DataFrame, within_seconds: int = 3600) -> StreamJob:
-    """Append to ``TIMELY_RATINGS`` each rating given soon after its ask, whichever arrives first."""
-    questions = asks.select("ask_id", "asked_at", "question").dropDuplicates(["ask_id"])
-    ratings = (
-        hits.select("ask_id", "hit_rank", "chunk_id", "helpful", "rated_at")
-        .dropna(subset=["helpful", "rated_at"])
-        .dropDuplicates(["ask_id", "hit_rank"])
-    )
+    """Append to ``TIMELY_RATINGS`` each rating given soon after its ask, whichever comes first."""
+    questions = without_copies(asks.select("ask_id", "asked_at", "question"), "ask_id")
+    rated = hits.select("ask_id", "hit_rank", "chunk_id", "helpful", "rated_at")
+    ratings = without_copies(rated.dropna(subset=["helpful", "rated_at"]), "ask_id", "hit_rank")
     delay = micros_between("asked_at", "rated_at")
     delay_ms = F.call_function("div", delay, F.lit(1000)).alias("delay_ms")
     matches = (

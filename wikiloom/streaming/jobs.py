@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -69,6 +71,22 @@ class StreamJob:
             update.save_progress(progress, batch_id)
 
 
+def without_copies(stream: DataFrame, *keys: str) -> DataFrame:
+    """The first row of each key that a stream ever brings.
+
+    A stream does not aggregate before it shuffles, so all copies of a row would meet in one task.
+    They are thinned out within each input batch first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they can be put back at once."""

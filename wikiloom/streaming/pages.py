@@ -29,7 +29,7 @@ from wikiloom.session import concurrently
 from wikiloom.settings import DEFAULTS, Settings
 from wikiloom.sources.scratch import stage
 from wikiloom.sources.store import Resolver, Store, Update
-from wikiloom.streaming.jobs import StreamJob
+from wikiloom.streaming.jobs import StreamJob, without_copies
 
 INDEXED_RECORDS = "indexed_records"
 DAILY_EDITS = "daily_edits"
@@ -122,7 +122,7 @@ def count_edits(landed: DataFrame) -> StreamJob:
         "space_key", "day", "id", F.explode(F.array("version", F.lit(None))).alias("version")
     )
     counts = (
-        seen.dropDuplicates()
+        without_copies(seen, *seen.columns)
         .groupBy("space_key", "day")
         .agg(
             F.count("version").alias("edits"),

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikiloom.sources.scratch import scratch_folder
+from wikiloom.sources.scratch import scratch_folder, scratch_scope
 from wikiloom.sources.store import Store
 from wikiloom.streaming.jobs import StreamJob
 
@@ -54,15 +54,16 @@ def replay(
 
     With ``stop_once`` the stream ends after the first batch and is resumed from its checkpoint.
     """
-    feeds = [Feed(table, batches, seed) for seed, table in enumerate(tables)]
-    job = build_job(*(feed.stream for feed in feeds))
-    if job.checkpoint(store).exists():
-        raise ValueError(f"{job.name} has run on this store before; a replay would count rows twice")
-    partitions = _partitions_for(store, sum(feed.size for feed in feeds))
-    for deliveries in (1, batches - 1) if stop_once else (batches,):
-        for feed in feeds:
-            feed.deliver(deliveries)
-        job.start(store, partitions=partitions).awaitTermination()
+    with scratch_scope(store.spark):
+        feeds = [Feed(table, batches, seed) for seed, table in enumerate(tables)]
+        job = build_job(*(feed.stream for feed in feeds))
+        if job.checkpoint(store).exists():
+            raise ValueError(f"{job.name} has run on this store before; rows would count twice")
+        partitions = _partitions_for(store, sum(feed.size for feed in feeds))
+        for deliveries in (1, batches - 1) if stop_once else (batches,):
+            for feed in feeds:
+                feed.deliver(deliveries)
+            job.start(store, partitions=partitions).awaitTermination()
 
 
 def _partitions_for(store: Store, input_bytes: int) -> int:
