@@ -74,14 +74,14 @@ def test_a_backlog_goes_on_where_it_died(spark, monkeypatch):
     def recorded(step):
         def run(update, load_rows):
             merged = step(update, load_rows)
-            steps.append(step.__name__.removeprefix("merge_landed_"))
+            steps.append(step.__name__.removeprefix("merge_"))
             if len(steps) == 4:
                 raise OSError("lost the machine")
             return merged
 
         return run
 
-    for name in ("merge_landed_pages", "merge_landed_edges"):
+    for name in ("merge_pages", "merge_edges"):
         monkeypatch.setattr(backlog, name, recorded(getattr(backlog, name)))
     with pytest.raises(OSError):
         backlog.work_off(store, landed)

@@ -31,7 +31,7 @@ class Inbox:
 @pytest.fixture
 def run(spark, tmp_path):
     def until_idle(job):
-        job.start(Store(spark, tmp_path / "store"), partitions=1).awaitTermination()
+        job.start(Store(spark, tmp_path / "store"), state_partitions=1).awaitTermination()
         return Store(spark, tmp_path / "store")
 
     return until_idle

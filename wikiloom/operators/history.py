@@ -7,8 +7,7 @@ loads, however often the page was delivered.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wikiloom.operators.pages import landed_records, latest_records
-from wikiloom.operators.relational import first_per_key
+from wikiloom.operators.pages import landed_records, latest_records, one_per_load
 
 
 def change_feed(stored: DataFrame, landed: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def version_history(landed: DataFrame) -> DataFrame:
     # Bodies are compared by digest, so that they stay out of the shuffle.
     state = F.struct("version", "title", F.sha2("markup", 256).alias("body_digest"))
     by_load = Window.partitionBy("id").orderBy("load_id")
-    seen = _one_per_load(landed_records(landed).withColumn("state", state)).select(
+    seen = one_per_load(landed_records(landed).withColumn("state", state)).select(
         "id",
         "load_id",
         "fetched_at",
@@ -82,7 +81,7 @@ def moves(landed: DataFrame) -> DataFrame:
     place = F.struct("space_key", path.alias("path"), parent.alias("parent"))
     by_load = Window.partitionBy("id").orderBy("load_id")
     steps = (
-        _one_per_load(records)
+        one_per_load(records)
         .select("id", "load_id", place.alias("new"))
         .withColumn("old", F.lag("new").over(by_load))
     )
@@ -100,7 +99,3 @@ def moves(landed: DataFrame) -> DataFrame:
         F.col("old.space_key").alias("old_space"),
         F.col("new.space_key").alias("new_space"),
     )
-
-
-def _one_per_load(records: DataFrame) -> DataFrame:
-    return first_per_key(records, ["id", "load_id"], [F.desc("version"), F.desc("record_id")])

@@ -4,7 +4,7 @@ One space can hold much of a wiki. Every figure here is therefore an aggregate t
 up in part, and no task receives all rows of a space.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wikiloom.functions.text import titled_text, word_count
@@ -22,7 +22,7 @@ def space_inventory(pages: DataFrame, spaces: DataFrame) -> DataFrame:
     The median is exact. It is taken from the number of pages of each length, not from the pages.
     """
 
-    def at_every_grain(rows: DataFrame):
+    def at_every_grain(rows: DataFrame) -> GroupedData:
         typed = lookup(rows, spaces.select("space_key", "space_type"), "space_key", "left")
         return typed.fillna({"space_type": "unknown"}).rollup("space_type", "space_key")
 

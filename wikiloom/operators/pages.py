@@ -5,12 +5,11 @@ added only once the losing records are gone. It also has ``path``: the ids of al
 from the root down, null where one has none.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.functions.instants import parse_instant
 from wikiloom.functions.markup import html_to_text
-from wikiloom.functions.text import or_empty
 from wikiloom.operators.relational import first_per_key, lookup
 from wikiloom.sources import schemas
 
@@ -41,6 +40,11 @@ def keep_latest(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["id"], [F.desc(column) for column in RECENCY])
 
 
+def one_per_load(records: DataFrame) -> DataFrame:
+    """The latest record of each page within each load."""
+    return first_per_key(records, ["id", "load_id"], [F.desc("version"), F.desc("record_id")])
+
+
 def page_rows(records: DataFrame, *extra: str) -> DataFrame:
     """The page table's row for every record, followed by the ``extra`` columns."""
     with_content = records.withColumn("content", html_to_text(F.col("content_html")))
@@ -57,8 +61,9 @@ def edges(records: DataFrame, *extra: str) -> DataFrame:
 
 
 def lowest_edges(all_edges: DataFrame) -> DataFrame:
-    """One edge for every page and ancestor, at the lowest level at which it is listed."""
-    return all_edges.groupBy(*EDGE_KEY).agg(F.min("level").alias("level"))
+    """Of edges that differ in nothing but their level, the lowest."""
+    others = [column for column in all_edges.columns if column != "level"]
+    return all_edges.groupBy(*others).agg(F.min("level").alias("level")).select(*all_edges.columns)
 
 
 def latest_edges(landed: DataFrame) -> DataFrame:

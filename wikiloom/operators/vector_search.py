@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wikiloom.functions.vectors import is_usable, row_norms, to_matrix, unit_rows
@@ -108,6 +109,9 @@ def diverse_nearest(
     A pick's ``gain`` weighs its score by ``relevance`` against its greatest likeness to an earlier
     pick (Carbonell and Goldstein, 1998).
     """
+    shortlists = nearest(questions, corpus, max(candidates, k), dimension, carry=["embedding"])
+    schema = shortlists.drop("embedding").schema.toNullable().add("gain", "double")
+    arrow_schema = to_arrow_schema(schema)
 
     def pick(shortlist: pa.Table) -> pa.Table:
         shortlist = shortlist.sort_by("chunk_id")
@@ -119,12 +123,9 @@ def diverse_nearest(
             gain = relevance * scores - (1 - relevance) * overlap
             picks.append(left.pop(tiles.comparable(gain[left]).argmax()))
             gains.append(gain[picks[-1]])
-        picked = shortlist.select(["question_id", "chunk_id", "score"]).take(picks)
-        turns = np.arange(1, len(picks) + 1)
-        return picked.add_column(1, "rank", [turns]).append_column("gain", [gains])
+        picked = shortlist.select(["question_id", "chunk_id", "score"]).take(picks).to_pydict()
+        return pa.table(picked | {"rank": range(1, len(picks) + 1), "gain": gains}, arrow_schema)
 
-    shortlists = nearest(questions, corpus, max(candidates, k), dimension, carry=["embedding"])
-    schema = shortlists.drop("embedding").withColumn("gain", F.col("score")).schema.toNullable()
     return shortlists.groupBy("question_id").applyInArrow(pick, schema)
 
 

@@ -6,11 +6,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wikiloom.operators.pages import latest_edges, latest_records, page_rows
+from wikiloom.operators.pages import edges, landed_records, lowest_edges, one_per_load, page_rows
 from wikiloom.plans import tables
-from wikiloom.plans.loading import merge, write_child_tables
+from wikiloom.plans.loading import merge_edges, merge_pages
+from wikiloom.session import concurrently
 from wikiloom.sources.inputs import local_table
-from wikiloom.sources.store import Store, Update
+from wikiloom.sources.scratch import scratch_scope, stage
+from wikiloom.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
@@ -22,38 +24,34 @@ _LAST_FINISHED = "backlog.last_finished"
 _PENDING = "backlog.pending"
 
 
-def merge_landed_pages(update: Update, landed: DataFrame) -> DataFrame:
-    """Merge the latest landed row of each page, noting its ``load_id``; return the page table."""
-    pages = merge(update, tables.PAGES, page_rows(latest_records(landed), "load_id"))
-    if tables.PAGE_ANCESTORS in update:
-        write_child_tables(update, pages)
-    return pages
-
-
-def merge_landed_edges(update: Update, landed: DataFrame) -> DataFrame:
-    """Merge every landed edge, noting its ``load_id``; return the hierarchy table."""
-    return merge(update, tables.HIERARCHY, latest_edges(landed))
-
-
 def work_off(
-    store: Store, landed: DataFrame, should_stop: Callable[[], bool] = lambda: False
+    store: Store, landed: DataFrame, should_stop: Callable[[int], bool] = lambda load_id: False
 ) -> bool:
     """Apply the loads after the last finished one, in order; return whether all are done.
 
     A load is two steps, pages and then edges, and each is saved together with the note that it was
-    made. ``should_stop`` is asked after every step. Whether a run is stopped or dies, the next one
+    made. ``should_stop`` is asked between the two. Whether a run is stopped or dies, the next one
     repeats no step and leaves out none.
     """
-    for load in _waiting_loads(store, landed).toLocalIterator():
-        rows = landed.where(F.col("load_id") == load.load_id)
-        if (store.progress(_PENDING) or {}).get("load_id") != load.load_id:
-            _begin_with_pages(store, rows, load)
-            if should_stop():
-                return False
-        _finish_with_edges(store, rows)
-        logger.info("Finished load %d", load.load_id)
-        if should_stop():
-            return False
+    last_finished = store.progress(_LAST_FINISHED)
+    waiting = landed if last_finished is None else landed.where(F.col("load_id") > last_finished)
+    records = landed_records(waiting)
+    with scratch_scope(store.spark):
+        # Sorting the backlog into its loads once saves scanning all of it for each of them.
+        all_pages, all_edges, loads = concurrently(
+            store.spark,
+            lambda: stage(page_rows(one_per_load(records), "load_id"), partition_by="load_id"),
+            lambda: stage(lowest_edges(edges(records, "load_id")), partition_by="load_id"),
+            lambda: _count_by_load(waiting),
+        )
+        for load in loads:
+            of_this_load = F.col("load_id") == load.load_id
+            if store.progress(_PENDING, {}).get("load_id") != load.load_id:
+                _begin_with_pages(store, all_pages.where(of_this_load), load)
+                if should_stop(load.load_id):
+                    return False
+            _finish_with_edges(store, all_edges.where(of_this_load))
+            logger.info("Finished load %d", load.load_id)
     return True
 
 
@@ -64,24 +62,18 @@ def finished_loads(store: Store) -> DataFrame:
     return local_table(store.spark, [], _LOAD_REPORT)
 
 
-def _waiting_loads(store: Store, landed: DataFrame) -> DataFrame:
-    last_finished = store.progress(_LAST_FINISHED)
-    if last_finished is not None:
-        landed = landed.where(F.col("load_id") > last_finished)
-    return (
-        landed.groupBy("load_id")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(F.isnull("id")).alias("rejected"),
-            F.count_distinct("id").alias("pages"),
-        )
-        .orderBy("load_id")
+def _count_by_load(landed: DataFrame) -> list[Row]:
+    counts = landed.groupBy("load_id").agg(
+        F.count("*").alias("records"),
+        F.count_if(F.isnull("id")).alias("rejected"),
+        F.count_distinct("id").alias("pages"),
     )
+    return sorted(counts.collect())
 
 
-def _begin_with_pages(store: Store, rows: DataFrame, load: Row) -> None:
+def _begin_with_pages(store: Store, pages: DataFrame, load: Row) -> None:
     with store.update() as update:
-        merge_landed_pages(update, rows)
+        merge_pages(update, pages)
         inserted = update.count(tables.PAGES) - store.count(tables.PAGES)
         outcome = {
             "pages_inserted": inserted,
@@ -91,13 +83,13 @@ def _begin_with_pages(store: Store, rows: DataFrame, load: Row) -> None:
         update.save_progress(_PENDING, load.asDict() | outcome)
 
 
-def _finish_with_edges(store: Store, rows: DataFrame) -> None:
+def _finish_with_edges(store: Store, load_edges: DataFrame) -> None:
     with store.update() as update:
-        merge_landed_edges(update, rows)
+        merge_edges(update, load_edges)
         report = store.progress(_PENDING) | {
             "edges_inserted": update.count(tables.HIERARCHY) - store.count(tables.HIERARCHY),
             "edges_after": update.count(tables.HIERARCHY),
         }
         update.append(tables.FINISHED_LOADS, local_table(store.spark, [report], _LOAD_REPORT))
         update.save_progress(_LAST_FINISHED, report["load_id"])
-        update.save_progress(_PENDING, None)
+        update.save_progress(_PENDING, {})

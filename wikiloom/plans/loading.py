@@ -15,8 +15,6 @@ from wikiloom.sources.store import Store, Update
 
 logger = logging.getLogger(__name__)
 
-_MERGE_KEYS = {tables.PAGES: ("id",), tables.HIERARCHY: EDGE_KEY}
-
 
 class SchemaConflict(Exception):
     """A load's schema cannot be reached from the stored one by adding nullable columns."""
@@ -57,8 +55,8 @@ def load(
                 update.drop(tables.HIERARCHY)
             concurrently(
                 store.spark,
-                lambda: write_child_tables(update, merge(update, tables.PAGES, pages, page_schema)),
-                lambda: merge(update, tables.HIERARCHY, edges),
+                lambda: merge_pages(update, pages, page_schema, child_tables=True),
+                lambda: merge_edges(update, edges),
             )
     except SchemaConflict as conflict:
         if not reload_on_conflict:
@@ -67,19 +65,23 @@ def load(
         load(store, pages, edges, page_schema, drop_existing=True)
 
 
-def merge(
-    update: Update, table: str, incoming: DataFrame, declared: StructType | None = None
+def merge_pages(
+    update: Update, pages: DataFrame, declared: StructType | None = None, child_tables: bool = False
 ) -> DataFrame:
-    """Merge rows into the page or hierarchy table, and return it as written.
+    """Merge pages by id, and return the table as written.
 
-    An incoming row replaces the stored one with its key whatever their versions; the rest stay.
+    A page replaces the stored one whatever their versions; the rest stay. The child tables are
+    rebuilt if they exist or are asked for.
     """
-    schema, merged = declared or incoming.schema.toNullable(), incoming
-    if table in update:
-        schema = evolve(update.schema(table), schema)
-        merged = upsert(update.read(table), incoming, _MERGE_KEYS[table])
-    required = [field.name for field in schema if not field.nullable]
-    return update.replace(table, _refuse_nulls(merged, required).select(*schema.names), schema)
+    merged = _merge(update, tables.PAGES, pages, ["id"], declared)
+    if child_tables or tables.PAGE_ANCESTORS in update:
+        write_child_tables(update, merged)
+    return merged
+
+
+def merge_edges(update: Update, edges: DataFrame) -> DataFrame:
+    """Merge edges by page and ancestor, deleting none, and return the table as written."""
+    return _merge(update, tables.HIERARCHY, edges, EDGE_KEY)
 
 
 def write_child_tables(update: Update, pages: DataFrame) -> None:
@@ -88,6 +90,21 @@ def write_child_tables(update: Update, pages: DataFrame) -> None:
     )
 
 
+def _merge(
+    update: Update,
+    table: str,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    declared: StructType | None = None,
+) -> DataFrame:
+    schema, merged = declared or incoming.schema.toNullable(), incoming
+    if table in update:
+        schema = evolve(update.schema(table), schema)
+        merged = upsert(update.read(table), incoming, keys)
+    required = [field.name for field in schema if not field.nullable]
+    return update.replace(table, _refuse_nulls(merged, required).select(*schema.names), schema)
+
+
 def _refuse_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     for name in columns:
         refusal = F.raise_error(f"required column {name} is null")

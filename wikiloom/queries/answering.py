@@ -61,10 +61,12 @@ def search_plain_documents(
 def hit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every logged hit the title, text, page and space of its chunk."""
     hits, chunks, pages = read_tables(spark, data_dir, "ask_hits", "wiki_chunks", "stored_pages")
-    columns = ("document_id", "space_key", "title", "chunk_text")
-    placed = contexts.with_pages(chunks, pages, "space_key", how="left")
-    return contexts.with_chunks(logged_hits(hits), placed, *columns).select(
-        F.col("question_id").alias("ask_id"), F.col("rank").alias("hit_rank"), "chunk_id", *columns
+    traced = contexts.with_chunks(logged_hits(hits), chunks, "document_id")
+    placed = contexts.with_pages(traced, pages, "space_key", how="left")
+    # The text comes last, so that no shuffle carries a copy of it for every hit.
+    return contexts.with_chunks(placed, chunks, "title", "chunk_text").selectExpr(
+        *("question_id AS ask_id", "rank AS hit_rank", "chunk_id"),
+        *("document_id", "space_key", "title", "chunk_text"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from wikiloom.operators import history, pages
 from wikiloom.plans import backlog, tables
-from wikiloom.plans.loading import load
+from wikiloom.plans.loading import load, merge_edges, merge_pages
 from wikiloom.queries.inputs import filled_store
 from wikiloom.session import concurrently
 from wikiloom.sources import schemas
@@ -20,8 +20,9 @@ from wikiloom.sources.store import Store
 def pages_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge all landed loads into the page table by id, the latest load winning."""
     store = filled_store(spark, data_dir, output, tables.PAGES, copy=True)
+    latest = pages.latest_records(read_table(spark, data_dir, "landed_pages"))
     with store.update() as update:
-        merged = backlog.merge_landed_pages(update, read_table(spark, data_dir, "landed_pages"))
+        merged = merge_pages(update, pages.page_rows(latest, "load_id"))
     return merged.select(
         *("id", "title", "content", "parent_id", "space_key", "space_name"),
         *("labels", "version", "updated", "load_id"),
@@ -32,7 +33,7 @@ def hierarchy_upsert(spark: SparkSession, data_dir: str, *, output: str | None =
     """Merge all landed edges into the hierarchy. A page that has moved keeps its old ones."""
     store = filled_store(spark, data_dir, output, tables.HIERARCHY, copy=True)
     with store.update() as update:
-        return backlog.merge_landed_edges(update, read_table(spark, data_dir, "landed_pages"))
+        return merge_edges(update, pages.latest_edges(read_table(spark, data_dir, "landed_pages")))
 
 
 def hierarchy_replace_edges(
@@ -82,10 +83,11 @@ def ingest_schema_recovery(
 def ingest_backlog_restart(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Apply the landed loads in order, with a stop and restart in the first; report on each."""
+    """Apply the landed loads in order, stopping and restarting within the last; report on each."""
     landed = read_table(spark, data_dir, "landed_pages")
     store = filled_store(spark, data_dir, output, tables.PAGES, tables.HIERARCHY)
-    backlog.work_off(store, landed, should_stop=lambda: True)
+    last_load = landed.agg(F.max("load_id")).first()[0]
+    backlog.work_off(store, landed, should_stop=lambda load_id: load_id == last_load)
     reopened = Store(spark, str(store.root))
     backlog.work_off(reopened, landed)
     return backlog.finished_loads(reopened)

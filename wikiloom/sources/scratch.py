@@ -44,15 +44,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to scratch and read them back.
 
     This computes them once for several readers, cuts their lineage, and tells the optimizer
-    their true size, so that it broadcasts them exactly when they are small.
+    their true size, so that it broadcasts them exactly when they are small. A filter on the
+    column ``partition_by`` reads only the matching files.
     """
     spark = rows.sparkSession
     path = str(scratch_folder(spark, "stage"))
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -37,7 +37,7 @@ def track_sessions(asks: DataFrame) -> StreamJob:
     def apply(update: Update, batch: DataFrame) -> None:
         update.merge(ASK_SESSIONS, batch, join_sessions)
 
-    return StreamJob("track_sessions", distinct, apply)
+    return StreamJob("track_sessions", distinct, apply, stateful=True)
 
 
 def sessions(store: Store) -> DataFrame:
@@ -60,4 +60,4 @@ def match_ratings(asks: DataFrame, hits: DataFrame, within_seconds: int = 3600)
     def apply(update: Update, batch: DataFrame) -> None:
         update.append(TIMELY_RATINGS, batch)
 
-    return StreamJob("match_ratings", matches, apply)
+    return StreamJob("match_ratings", matches, apply, stateful=True)

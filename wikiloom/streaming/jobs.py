@@ -36,25 +36,28 @@ class StreamJob:
     name: str
     rows: DataFrame
     apply: Callable[[Update, DataFrame], None]
+    stateful: bool = False
     output_mode: str = "append"
 
     def start(
-        self, store: Store, every: str | None = None, partitions: int | None = None
+        self, store: Store, every: str | None = None, state_partitions: int | None = None
     ) -> StreamingQuery:
         """Look for new input ``every`` so often, or else work off what is there and stop.
 
-        ``partitions`` replaces the session's number of shuffle partitions, which for a stream with
-        state is fixed by its first start.
+        A ``stateful`` job keeps the number of partitions of its first start for good. That is
+        ``state_partitions``, or else the session's number of shuffle partitions.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        shuffle = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        settings = dict(_STATE_SETTINGS)
+        if self.stateful and state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .foreachBatch(partial(self.commit, store))
             .option("checkpointLocation", str(self.checkpoint(store)))
             .trigger(**trigger)
         )
-        with _starting, _session_settings(self.rows.sparkSession, _STATE_SETTINGS | shuffle):
+        with _starting, _session_settings(self.rows.sparkSession, settings):
             return writer.start()
 
     def checkpoint(self, store: Store) -> SharedPath:

@@ -134,7 +134,7 @@ def count_edits(landed: DataFrame) -> StreamJob:
     def apply(update: Update, changed: DataFrame) -> None:
         update.merge(DAILY_EDITS, changed, _highest_counts)
 
-    return StreamJob("count_edits", counts, apply, output_mode="update")
+    return StreamJob("count_edits", counts, apply, stateful=True, output_mode="update")
 
 
 def daily_edits(store: Store) -> DataFrame:

@@ -63,7 +63,7 @@ def replay(
         for deliveries in (1, batches - 1) if stop_once else (batches,):
             for feed in feeds:
                 feed.deliver(deliveries)
-            job.start(store, partitions=partitions).awaitTermination()
+            job.start(store, state_partitions=partitions).awaitTermination()
 
 
 def _partitions_for(store: Store, input_bytes: int) -> int:
