@@ -35,7 +35,7 @@ def word_count_sql(column: str) -> str:
 def first_words(text: Column, count: Column) -> Column:
     """``text`` through the end of word number ``count``, which it must have, spacing unchanged."""
     pattern = F.format_string(rf"\A(?:{SPACE}*+{NON_SPACE}++){{%d}}+", count)
-    return or_empty(F.regexp_substr(text, pattern))
+    return F.call_function("regexp_extract", text, pattern, F.lit(0))
 
 
 def strip(text: Column) -> Column:

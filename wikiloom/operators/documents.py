@@ -69,10 +69,11 @@ def chunk_sections(records: DataFrame, chunking: Chunking) -> DataFrame:
     pieces = records.select(
         F.col("id").alias("page_id"),
         F.posexplode(sections(F.col("content_html"))).alias("section", "piece"),
-    ).withColumn("opening", F.when(F.col("section") > 0, heading_markup(F.col("piece"))))
+    ).withColumn("opening", heading_markup(F.col("piece")))
+    has_heading = (F.col("section") > 0) & F.isnotnull("opening")
     texts = with_computed(
         pieces,
-        heading=F.when(F.isnotnull("opening"), html_to_text(F.col("opening"))),
+        heading=F.when(has_heading, html_to_text(F.col("opening"))),
         text=html_to_text(F.col("piece")),
     ).select("page_id", F.col("section").cast("long"), "heading", "text")
     return word_windows(texts, "text", chunking).select(

@@ -47,7 +47,8 @@ def searchable_vectors(vectors: DataFrame, dimension: int) -> DataFrame:
 
 def with_documents(vectors: DataFrame, chunks: DataFrame, *extra: str) -> DataFrame:
     """The vectors of existing chunks, with the chunk's ``document_id`` and ``extra`` columns."""
-    return vectors.join(chunks.select("chunk_id", "document_id", *extra).distinct(), "chunk_id")
+    owners = chunks.select("chunk_id", "document_id", *extra).dropDuplicates(["chunk_id"])
+    return vectors.join(owners, "chunk_id")
 
 
 def compact(vectors: DataFrame, dimension: int) -> DataFrame:
@@ -72,7 +73,7 @@ def orphans(vectors: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def with_vector_status(chunks: DataFrame, vectors: DataFrame, dimension: int) -> DataFrame:
-    """Add to distinct chunks their stored vector and its ``status``.
+    """Every distinct chunk with its stored vector and that vector's ``status``.
 
     That is ``missing``, ``faulty``, ``outdated`` (older than the chunk) or ``ready``.
     """
@@ -84,7 +85,8 @@ def with_vector_status(chunks: DataFrame, vectors: DataFrame, dimension: int) ->
         .when(F.col("embedded_at") < F.col("built_at"), "outdated")
         .otherwise("ready")
     )
-    return chunks.join(stored, "chunk_id", "left").withColumn("status", status).drop("usable")
+    paired = chunks.dropDuplicates(["chunk_id"]).join(stored, "chunk_id", "left")
+    return paired.withColumn("status", status).drop("usable")
 
 
 def refresh_vectors(
@@ -95,8 +97,7 @@ def refresh_vectors(
     ``action`` says whether the vector was ``kept``, ``added``, ``repaired`` or ``refreshed``.
     """
     ready = F.col("status") == "ready"
-    dated = chunks.select("chunk_id", "built_at").distinct()
-    judged = with_vector_status(dated, vectors, dimension).withColumn("action", _action())
+    judged = with_vector_status(chunks, vectors, dimension).withColumn("action", _action())
     due = judged.where(~ready).select("chunk_id", "action")
     texts = lookup(chunks.select("chunk_id", titled_text().alias("text")), due, "chunk_id")
     encoded = texts.distinct().select(

@@ -63,9 +63,8 @@ def index_coverage(
     pages: DataFrame, chunks: DataFrame, vectors: DataFrame, dimension: int
 ) -> DataFrame:
     """Every space's chunks by the status of their vector, and its share of searchable pages."""
-    dated = chunks.select("chunk_id", "document_id", "built_at").distinct()
     by_page = (
-        with_vector_status(dated, vectors, dimension)
+        with_vector_status(chunks, vectors, dimension)
         .groupBy(F.col("document_id").alias("id"))
         .agg(
             F.count("*").alias("chunks"),

@@ -6,7 +6,7 @@ Both logs may hold copies of a row, and every report counts them once.
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.functions.instants import MICROS_PER_SECOND, micros_between, utc_day, utc_week
@@ -22,9 +22,7 @@ _SKETCH_BITS = 14
 
 def logged_hits(hits: DataFrame) -> DataFrame:
     """The hit log in the shape of search results, each ask being a question."""
-    return hits.select("ask_id", "hit_rank", "chunk_id").distinct().toDF(
-        "question_id", "rank", "chunk_id"
-    )
+    return hits.selectExpr("ask_id AS question_id", "hit_rank AS rank", "chunk_id").distinct()
 
 
 def logged_contexts(asks: DataFrame, hits: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -55,7 +53,7 @@ def daily_quality(asks: DataFrame, hits: DataFrame, depth: int = 5) -> DataFrame
     measures = ("success", "mrr", "ndcg")
     return (
         asks.select("ask_id", utc_day("asked_at").alias("day"))
-        .distinct()
+        .dropDuplicates(["ask_id"])
         .join(by_ask, "ask_id", "left")
         .groupBy("day")
         .agg(
@@ -164,8 +162,8 @@ def search_reach(asks: DataFrame, hits: DataFrame, chunks: DataFrame) -> DataFra
     )
 
 
-def _asks_by_form(asks: DataFrame, *columns: str | Column) -> DataFrame:
+def _asks_by_form(asks: DataFrame, *columns: str) -> DataFrame:
     """The distinct asks that have a question, with its ``question_form``."""
     formed = with_computed(asks, question_form=question_form(F.col("question")))
     with_question = formed.where(F.col("question_form") != "")
-    return with_question.select("ask_id", "question_form", *columns).distinct()
+    return with_question.select("ask_id", "question_form", *columns).dropDuplicates(["ask_id"])

@@ -55,11 +55,16 @@ def nearest(
 
 
 def nearest_in_space_and_label(
-    questions: DataFrame, corpus: DataFrame, pages: DataFrame, k: int, dimension: int
+    questions: DataFrame,
+    corpus: DataFrame,
+    chunks: DataFrame,
+    pages: DataFrame,
+    k: int,
+    dimension: int,
 ) -> DataFrame:
     """``nearest`` among the pages with the question's ``space_key`` and ``label_name``.
 
-    A null filter passes every page. The corpus needs a ``document_id``.
+    A null filter passes every page.
     """
     any_value = F.lit(None).cast("string")
     passed = (
@@ -68,7 +73,7 @@ def nearest_in_space_and_label(
         .select(F.col("id").alias("document_id"), _scope("space_key", "label_name"))
     )
     asked = questions.select("*", _scope("space_key", "label_name"))
-    return _nearest_in_scopes(asked, corpus, passed, k, dimension)
+    return nearest(asked, _by_scope(corpus, chunks, passed, asked), k, dimension, ["document_id"])
 
 
 def nearest_in_subtree(
@@ -81,7 +86,7 @@ def nearest_in_subtree(
 ) -> DataFrame:
     """``nearest`` within the question's ``root_page_id`` and the pages with an edge to it.
 
-    A null root admits every page. The corpus needs a ``document_id``.
+    A null root admits every page.
     """
     itself_or_any = F.explode(F.array("document_id", F.lit(None))).alias("root_page_id")
     edges = hierarchy.where(F.col("page_id") != F.col("ancestor_id"))
@@ -93,7 +98,7 @@ def nearest_in_subtree(
         .select("document_id", _scope("root_page_id"))
     )
     asked = questions.select("*", _scope("root_page_id"))
-    return _nearest_in_scopes(asked, corpus, passed, k, dimension)
+    return nearest(asked, _by_scope(corpus, chunks, passed, asked), k, dimension, ["document_id"])
 
 
 def diverse_nearest(
@@ -202,13 +207,17 @@ def _cosines(questions: pa.Table, corpus: pa.Table) -> Iterator[np.ndarray]:
 
 def _scope(*filters: str) -> Column:
     """A combination of filter values as one text, in which null differs from every value."""
-    return F.to_json(F.array(*filters)).alias("scope")
+    parts = (F.concat_ws(":", F.length(name), name) for name in filters)
+    return F.concat_ws("|", *parts).alias("scope")
 
 
-def _nearest_in_scopes(
-    questions: DataFrame, corpus: DataFrame, passed: DataFrame, k: int, dimension: int
+def _by_scope(
+    corpus: DataFrame, chunks: DataFrame, passed: DataFrame, questions: DataFrame
 ) -> DataFrame:
-    """Filter before scoring: a vector is filed under each asked scope that its page ``passed``."""
+    """Every vector once for each scope that a question has and that the vector's page ``passed``.
+
+    This is worked out on ids alone, and the vectors are joined on last.
+    """
     asked_for = lookup(passed, questions.select("scope").distinct(), "scope", "left_semi")
-    filed = lookup(corpus, asked_for, "document_id")
-    return nearest(questions, filed, k, dimension, carry=["document_id"])
+    owners = chunks.select("chunk_id", "document_id").distinct()
+    return corpus.join(lookup(owners, asked_for, "document_id"), "chunk_id")

@@ -37,9 +37,9 @@ def filtered_search(
     questions, chunks, pages = read_tables(
         spark, data_dir, "questions", "wiki_chunks", "stored_pages"
     )
-    corpus = with_documents(stored_corpus(spark, data_dir, settings), chunks)
+    corpus = stored_corpus(spark, data_dir, settings)
     return vector_search.nearest_in_space_and_label(
-        questions, corpus, pages, *_hits_and_dimension(settings)
+        questions, corpus, chunks, pages, *_hits_and_dimension(settings)
     )
 
 
@@ -50,7 +50,7 @@ def subtree_search(
     questions, chunks, hierarchy = read_tables(
         spark, data_dir, "questions", "wiki_chunks", "stored_hierarchy"
     )
-    corpus = with_documents(stored_corpus(spark, data_dir, settings), chunks)
+    corpus = stored_corpus(spark, data_dir, settings)
     return vector_search.nearest_in_subtree(
         questions, corpus, chunks, hierarchy, *_hits_and_dimension(settings)
     )
