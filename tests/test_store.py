@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
-from wikiloom.sources import scratch
+from wikiloom.operators.merge_rules import MERGE_RULES
+from wikiloom.sources import catalog, scratch
 from wikiloom.sources import store as store_module
 from wikiloom.sources.store import Store
 
@@ -63,16 +64,17 @@ def test_a_writer_that_missed_a_version_is_refused(spark, tmp_path):
 
 def test_small_batches_do_not_rewrite_a_large_table(spark, monkeypatch):
     monkeypatch.setattr(store_module, "SMALL_FOLDER_BYTES", 5_000)
+    monkeypatch.setitem(MERGE_RULES, "added_up", added_up)
     store = Store(spark)
     store.replace("a", spark.range(20_000).selectExpr("string(id) AS key", "1L AS n"))
     (large,) = store.locations("a")
     for _ in range(3):
         with store.update() as update:
-            update.merge("a", counts(spark, ("7", 1), ("new", 1)), added_up)
+            update.merge("a", counts(spark, ("7", 1), ("new", 1)), "added_up")
     assert store.locations("a")[0] == large and len(store.locations("a")) == 2
-    assert tuples(store.read("a", added_up).where("n > 1")) == [("7", 4), ("new", 3)]
-    with pytest.raises(ValueError, match="pending merges"):
-        store.read("a")
+    assert tuples(Store(spark, store.root).read("a").where("n > 1")) == [("7", 4), ("new", 3)]
+    catalog.publish_table(store, "a", "added_up")
+    assert tuples(spark.table("added_up").where("n > 1")) == [("7", 4), ("new", 3)]
 
 
 def test_many_small_appends_are_gathered(spark, monkeypatch):

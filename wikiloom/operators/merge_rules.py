@@ -1,0 +1,53 @@
+"""The rules by which the rows of many batches become one table.
+
+Each rule depends on the rows alone, never on their order of arrival, and applying it to some of the
+rows beforehand does not change its result. So no row is ever too late, batches can be cut anywhere,
+and a merge can be put off until the table is read.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wikiloom.operators.pages import RECENCY, keep_latest, lowest_edges
+from wikiloom.operators.relational import first_per_key, lookup
+from wikiloom.operators.sessions import join_sessions
+
+
+def last_listed(pages: DataFrame) -> DataFrame:
+    """Every page as the last response lists it."""
+    return first_per_key(pages, ["id"], [F.desc("response_id"), F.desc("position")])
+
+
+def latest_delivery(pages: DataFrame) -> DataFrame:
+    """The latest row of every page, with the ``deliveries`` of all its rows."""
+    others = [column for column in pages.columns if column not in ("id", "deliveries")]
+    latest = F.max_by(F.struct(*others), F.struct(*RECENCY)).alias("latest")
+    deliveries = F.zeroifnull(F.sum("deliveries")).alias("deliveries")
+    return pages.groupBy("id").agg(latest, deliveries).select("id", "latest.*", "deliveries")
+
+
+def of_current_records(rows: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows whose ``record_id`` is still among the ``current`` records."""
+    kept = lookup(rows, current.select("record_id"), "record_id", "left_semi")
+    return kept.select(*rows.columns)
+
+
+def highest_daily_counts(counts: DataFrame) -> DataFrame:
+    """Running counts by space and day. They only grow, so the highest are the newest."""
+    keys = ("space_key", "day")
+    figures = (F.max(column).alias(column) for column in counts.columns if column not in keys)
+    return counts.groupBy(*keys).agg(*figures)
+
+
+# Stores record these names, so they must not change.
+MERGE_RULES: dict[str, Callable[..., DataFrame]] = {
+    "highest_daily_counts": highest_daily_counts,
+    "joined_sessions": join_sessions,
+    "last_listed": last_listed,
+    "latest_delivery": latest_delivery,
+    "latest_record": keep_latest,
+    "lowest_edges": lowest_edges,
+    "of_current_records": of_current_records,
+}

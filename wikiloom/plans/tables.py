@@ -31,3 +31,10 @@ DOCUMENT_INDEX = "document_index"
 LABEL_CLASSES = "label_classes"
 LABEL_TERMS = "label_terms"
 RERANKER_WEIGHTS = "reranker_weights"
+
+# Kept by streams.
+INDEXED_RECORDS = "indexed_records"
+DAILY_EDITS = "daily_edits"
+ANSWER_LOG = "answer_log"
+ASK_SESSIONS = "ask_sessions"
+TIMELY_RATINGS = "timely_ratings"

@@ -21,9 +21,9 @@ def stream_ingest_responses(
     """Load responses into the page and hierarchy tables as they arrive, setting bad input aside."""
     store = Store(spark, output)
     replay(store, pages.ingest_responses, read_table(spark, data_dir, "api_responses", spread=True))
-    edges = pages.ingested_edges(store).groupBy(F.col("page_id").alias("id"))
+    edges = store.read(tables.HIERARCHY).groupBy(F.col("page_id").alias("id"))
     return (
-        pages.ingested_pages(store)
+        store.read(tables.PAGES)
         .select("id", "title", "content", "parent_id", "space_key", "version", "response_id")
         .join(edges.agg(F.count("*").alias("edge_count")), "id", "left")
         .fillna({"edge_count": 0})
@@ -36,7 +36,7 @@ def stream_pages_upsert(
     """Keep the page table current from landed pages, never letting a late row undo a newer load."""
     store = filled_store(spark, data_dir, output, tables.PAGES)
     replay(store, pages.upsert_pages, read_table(spark, data_dir, "landed_pages"))
-    return pages.upserted_pages(store).select(
+    return store.read(tables.PAGES).select(
         "id", "title", "space_key", "version", "load_id", "record_id", "deliveries"
     )
 
@@ -49,9 +49,9 @@ def stream_index_refresh(
     job = partial(pages.refresh_index, settings=settings)
     replay(store, job, read_table(spark, data_dir, "landed_pages"))
     return (
-        pages.indexed_chunks(store)
+        store.read(tables.CHUNKS)
         .select("chunk_id", "document_id", "record_id", "title", "chunk_text")
-        .join(pages.indexed_vectors(store).select("chunk_id", "embedding"), "chunk_id")
+        .join(store.read(tables.VECTORS).select("chunk_id", "embedding"), "chunk_id")
     )
 
 
@@ -61,7 +61,7 @@ def stream_daily_edits(
     """Count edits by space and day as pages land, to see how fast the index ages."""
     store = Store(spark, output)
     replay(store, pages.count_edits, read_table(spark, data_dir, "landed_pages"), stop_once=False)
-    return pages.daily_edits(store)
+    return store.read(tables.DAILY_EDITS)
 
 
 def stream_answer_questions(
@@ -73,7 +73,7 @@ def stream_answer_questions(
     corpus = stage(stored_corpus(spark, data_dir, settings))
     job = partial(asks.answer_questions, corpus=corpus, chunks=chunks, settings=settings)
     replay(store, job, questions)
-    return store.read(asks.ANSWER_LOG)
+    return store.read(tables.ANSWER_LOG)
 
 
 def stream_ask_sessions(
@@ -83,7 +83,7 @@ def stream_ask_sessions(
     store = Store(spark, output)
     log = read_table(spark, data_dir, "ask_log").select("ask_id", "asked_at", "user_id", "question")
     replay(store, asks.track_sessions, log)
-    return asks.sessions(store).drop("last_ask_id")
+    return store.read(tables.ASK_SESSIONS).drop("last_ask_id")
 
 
 def stream_rating_join(
@@ -94,4 +94,4 @@ def stream_rating_join(
     log, hits = read_tables(spark, data_dir, "ask_log", "ask_hits")
     questions = log.select("ask_id", "asked_at", "question")
     replay(store, asks.match_ratings, questions, hits, stop_once=False)
-    return store.read(asks.TIMELY_RATINGS)
+    return store.read(tables.TIMELY_RATINGS)

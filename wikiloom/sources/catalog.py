@@ -23,20 +23,20 @@ def publish_view(spark: SparkSession, relation: str, query: str) -> None:
 def publish_table(store: Store, table: str, relation: str) -> None:
     """Point the external catalog table ``relation`` at the current files of a store table.
 
-    Only catalog entries change. A managed table of that name is refused, because replacing it
-    would delete its data.
+    A table that lies in several folders is first gathered into one. A managed table of that name
+    is refused, because replacing it would delete its data.
     """
-    spark, schema, locations = store.spark, store.schema(table), store.locations(table)
-    if len(locations) != 1:
-        raise ValueError(f"table {table!r} lies in several folders; replace it before publishing")
+    if len(store.locations(table)) > 1:
+        store.replace(table, store.read(table))
+    spark, schema, (location,) = store.spark, store.schema(table), store.locations(table)
     if spark.catalog.tableExists(relation):
         if spark.catalog.getTable(relation).tableType != "EXTERNAL":
             raise ValueError(f"{relation} exists and is not an external table")
         if spark.table(relation).schema.simpleString() == schema.simpleString():
-            spark.sql(f"ALTER TABLE {relation} SET LOCATION {_literal(locations[0])}")
+            spark.sql(f"ALTER TABLE {relation} SET LOCATION {_literal(location)}")
             return
         spark.sql(f"DROP TABLE {relation}")
-    spark.catalog.createTable(relation, path=locations[0], source="parquet", schema=schema)
+    spark.catalog.createTable(relation, path=location, source="parquet", schema=schema)
 
 
 def _quoted(identifier: str) -> str:

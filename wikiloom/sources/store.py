@@ -11,7 +11,7 @@ from __future__ import annotations
 import copy
 import json
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -19,14 +19,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wikiloom.operators.merge_rules import MERGE_RULES
 from wikiloom.session import concurrently, prepare
 from wikiloom.sources.paths import OwnFolder, SharedPath
 from wikiloom.sources.scratch import scratch_folder
 
-# Reduces rows that compete for a key to those that count. Resolving some of the rows beforehand
-# must not change the result.
-Resolver = Callable[[DataFrame], DataFrame]
-
 # Replaced folders stay for this many further versions, for readers that are still at work.
 KEPT_VERSIONS = 20
 # Folders up to this size are cheap enough to rewrite on every merge.
@@ -52,14 +49,11 @@ class _Tables:
         """The Parquet folders that hold a table, oldest first."""
         return [str(self.root / folder) for folder in self._table(name)["folders"]]
 
-    def read(self, name: str, resolve: Resolver | None = None) -> DataFrame:
-        """A table's rows. One that is written by ``Update.merge`` needs the same ``resolve``."""
+    def read(self, name: str) -> DataFrame:
+        """A table's rows, with any merge applied that has been put off."""
         rows = self.spark.read.schema(self.schema(name)).parquet(*self.locations(name))
-        if self._table(name)["resolved"]:
-            return rows
-        if resolve is None:
-            raise ValueError(f"table {name!r} holds pending merges; read it with its resolver")
-        return resolve(rows)
+        pending = self._table(name)["pending_merge"]
+        return self._merged(rows, *pending) if pending else rows
 
     def count(self, name: str) -> int:
         """The number of rows in a table; 0 if there is no such table."""
@@ -74,6 +68,9 @@ class _Tables:
         """What ``job`` last saved with ``Update.save_progress``."""
         return self._state["progress"].get(job, default)
 
+    def _merged(self, rows: DataFrame, rule: str, *consulted: str) -> DataFrame:
+        return MERGE_RULES[rule](rows, *map(self.read, consulted))
+
     def _table(self, name: str) -> dict[str, Any]:
         if name not in self:
             raise LookupError(f"the store at {self.root} has no table {name!r}")
@@ -151,16 +148,16 @@ class Update(_Tables):
             rows = rows.hint("rebalance")
         self._set(name, rows.schema.toNullable(), [*folders, self._write(name, rows)])
 
-    def merge(self, name: str, rows: DataFrame, resolve: Resolver) -> None:
-        """Merge a batch into a table at a cost that follows the batch, not the table.
+    def merge(self, name: str, rows: DataFrame, rule: str, *consulted: str) -> None:
+        """Merge a batch into a table by one of ``MERGE_RULES``, which may consult other tables.
 
-        Folders that are too large to rewrite with this batch wait for a later one, and are resolved
-        against it on reading until then.
+        The cost follows the batch, not the table: folders that are too large to rewrite now wait
+        for a later batch, and the rule is applied to them on reading until then.
         """
         folders, rows = self._absorb_newest(name, rows)
-        merged = resolve(rows)
-        written = self._write(name, merged)
-        self._set(name, merged.schema.toNullable(), [*folders, written], resolved=not folders)
+        merged = self._merged(rows, rule, *consulted)
+        pending = (rule, *consulted) if folders else ()
+        self._set(name, merged.schema.toNullable(), [*folders, self._write(name, merged)], pending)
 
     def drop(self, name: str) -> None:
         """Forget a table, if it exists."""
@@ -198,6 +195,8 @@ class Update(_Tables):
         rows.write.parquet(str(folder))
         return relative
 
-    def _set(self, name: str, schema: StructType, folders: list, resolved: bool = True) -> None:
-        table = {"schema": schema.jsonValue(), "folders": folders, "resolved": resolved}
+    def _set(
+        self, name: str, schema: StructType, folders: list[str], pending_merge: Sequence[str] = ()
+    ) -> None:
+        table = {"schema": schema.jsonValue(), "folders": folders, "pending_merge": pending_merge}
         self._state["tables"][name] = table

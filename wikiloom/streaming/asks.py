@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.functions.instants import MICROS_PER_SECOND, micros_between
-from wikiloom.operators.sessions import join_sessions, single_ask_sessions
+from wikiloom.operators.sessions import single_ask_sessions
+from wikiloom.plans import tables
 from wikiloom.plans.answer import answer
 from wikiloom.settings import DEFAULTS, Settings
-from wikiloom.sources.store import Store, Update
+from wikiloom.sources.store import Update
 from wikiloom.streaming.jobs import StreamJob, without_copies
 
-ANSWER_LOG = "answer_log"
-ASK_SESSIONS = "ask_sessions"
-TIMELY_RATINGS = "timely_ratings"
-
 
 def answer_questions(
     questions: DataFrame, corpus: DataFrame, chunks: DataFrame, settings: Settings = DEFAULTS
@@ -22,7 +19,8 @@ def answer_questions(
 
     def apply(update: Update, batch: DataFrame) -> None:
         answers = answer(batch, corpus, chunks, settings)
-        update.append(ANSWER_LOG, answers.select("question_id", "sources", "top_score", "answer"))
+        logged = answers.select("question_id", "sources", "top_score", "answer")
+        update.append(tables.ANSWER_LOG, logged)
 
     return StreamJob("answer_questions", questions, apply)
 
@@ -35,15 +33,11 @@ def track_sessions(asks: DataFrame) -> StreamJob:
     distinct = without_copies(single_ask_sessions(asks), "last_ask_id")
 
     def apply(update: Update, batch: DataFrame) -> None:
-        update.merge(ASK_SESSIONS, batch, join_sessions)
+        update.merge(tables.ASK_SESSIONS, batch, "joined_sessions")
 
     return StreamJob("track_sessions", distinct, apply, stateful=True)
 
 
-def sessions(store: Store) -> DataFrame:
-    return store.read(ASK_SESSIONS, join_sessions)
-
-
 def match_ratings(asks: DataFrame, hits: DataFrame, within_seconds: int = 3600) -> StreamJob:
     """Append to ``TIMELY_RATINGS`` each rating given soon after its ask, whichever comes first."""
     questions = without_copies(asks.select("ask_id", "asked_at", "question"), "ask_id")
@@ -58,6 +52,6 @@ def match_ratings(asks: DataFrame, hits: DataFrame, within_seconds: int = 3600)
     )
 
     def apply(update: Update, batch: DataFrame) -> None:
-        update.append(TIMELY_RATINGS, batch)
+        update.append(tables.TIMELY_RATINGS, batch)
 
     return StreamJob("match_ratings", matches, apply, stateful=True)

@@ -1,9 +1,4 @@
-"""Streams of responses and of landed pages.
-
-Which row of a page counts is decided by the rows alone, never by their order of arrival. So no row
-is too late, and the tables do not depend on how the input was cut into batches. Read them through
-the functions here, which also resolve merges that are still pending.
-"""
+"""Streams of responses and of landed pages. No row is dropped for being late."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,41 +6,30 @@ from pyspark.sql import functions as F
 from wikiloom.functions.instants import utc_day
 from wikiloom.functions.text import titled_text
 from wikiloom.operators.documents import chunk_documents
-from wikiloom.operators.pages import (
-    RECENCY,
-    edges,
-    keep_latest,
-    landed_records,
-    latest_records,
-    lowest_edges,
-    page_rows,
-)
+from wikiloom.operators.merge_rules import last_listed
+from wikiloom.operators.pages import RECENCY, edges, landed_records, latest_records, page_rows
 from wikiloom.operators.records import accepted
-from wikiloom.operators.relational import first_per_key, lookup, with_computed
+from wikiloom.operators.relational import with_computed
 from wikiloom.operators.responses import bad_responses, explode_results
 from wikiloom.plans import tables
 from wikiloom.plans.ingest import parse_items, rejected_items
 from wikiloom.session import concurrently
 from wikiloom.settings import DEFAULTS, Settings
 from wikiloom.sources.scratch import stage
-from wikiloom.sources.store import Resolver, Store, Update
+from wikiloom.sources.store import Update
 from wikiloom.streaming.jobs import StreamJob, without_copies
 
-INDEXED_RECORDS = "indexed_records"
-DAILY_EDITS = "daily_edits"
-_EDIT_COUNTS = ("edits", "pages", "new_pages")
-
 
 def ingest_responses(responses: DataFrame) -> StreamJob:
     """Merge the pages and edges of every good response; of a page, the last listing counts."""
 
     def apply(update: Update, batch: DataFrame) -> None:
         items = parse_items(explode_results(batch))
-        pages = page_rows(_last_listed(accepted(items)), "response_id", "position")
+        pages = page_rows(last_listed(accepted(items)), "response_id", "position")
         concurrently(
             update.spark,
-            lambda: update.merge(tables.PAGES, pages, _last_listed),
-            lambda: update.merge(tables.HIERARCHY, edges(accepted(items)), lowest_edges),
+            lambda: update.merge(tables.PAGES, pages, "last_listed"),
+            lambda: update.merge(tables.HIERARCHY, edges(accepted(items)), "lowest_edges"),
             lambda: update.append(tables.REJECTED_ITEMS, rejected_items(items)),
             lambda: update.append(tables.REJECTED_RESPONSES, bad_responses(batch)),
         )
@@ -53,14 +37,6 @@ def ingest_responses(responses: DataFrame) -> StreamJob:
     return StreamJob("ingest_responses", responses, apply)
 
 
-def ingested_pages(store: Store) -> DataFrame:
-    return store.read(tables.PAGES, _last_listed)
-
-
-def ingested_edges(store: Store) -> DataFrame:
-    return store.read(tables.HIERARCHY, lowest_edges)
-
-
 def upsert_pages(landed: DataFrame) -> StreamJob:
     """Merge landed pages into the page table, counting in ``deliveries`` how often each came."""
 
@@ -68,15 +44,11 @@ def upsert_pages(landed: DataFrame) -> StreamJob:
         deliveries = batch.groupBy("id").agg(F.count("*").alias("deliveries"))
         latest = latest_records(batch).join(deliveries, "id")
         pages = page_rows(latest, "load_id", "record_id", "deliveries")
-        update.merge(tables.PAGES, pages, _latest_delivery)
+        update.merge(tables.PAGES, pages, "latest_delivery")
 
     return StreamJob("upsert_pages", landed, apply)
 
 
-def upserted_pages(store: Store) -> DataFrame:
-    return store.read(tables.PAGES, _latest_delivery)
-
-
 def refresh_index(landed: DataFrame, settings: Settings = DEFAULTS) -> StreamJob:
     """Replace the chunks and vectors of every page of which a later record arrives.
 
@@ -85,35 +57,31 @@ def refresh_index(landed: DataFrame, settings: Settings = DEFAULTS) -> StreamJob
     """
 
     def apply(update: Update, batch: DataFrame) -> None:
+        for name in (tables.CHUNKS, tables.VECTORS):
+            if name in update and "record_id" not in update.schema(name).names:
+                raise ValueError(f"{name} was not written by this stream, which would discard it")
         later = _later_than_indexed(update, latest_records(batch))
+        recency = later.select("id", *RECENCY)
         documents = page_rows(later, "record_id").withColumnRenamed("id", "document_id")
         chunks = chunk_documents(documents, settings.chunking, "record_id")
         vector = settings.models.encoder.encode(titled_text())
         embedded, _ = concurrently(
             update.spark,
             lambda: stage(chunks.withColumns({"built_at": F.now(), "embedding": vector})),
-            lambda: update.merge(INDEXED_RECORDS, later.select("id", *RECENCY), keep_latest),
+            lambda: update.merge(tables.INDEXED_RECORDS, recency, "latest_record"),
         )
         made_at = F.col("built_at").alias("embedded_at")
         vectors = embedded.select("chunk_id", "record_id", "embedding", made_at)
-        current = _of_indexed_records(update)
+        rule = ("of_current_records", tables.INDEXED_RECORDS)
         concurrently(
             update.spark,
-            lambda: update.merge(tables.CHUNKS, embedded.drop("embedding"), current),
-            lambda: update.merge(tables.VECTORS, vectors, current),
+            lambda: update.merge(tables.CHUNKS, embedded.drop("embedding"), *rule),
+            lambda: update.merge(tables.VECTORS, vectors, *rule),
         )
 
     return StreamJob("refresh_index", landed, apply)
 
 
-def indexed_chunks(store: Store) -> DataFrame:
-    return store.read(tables.CHUNKS, _of_indexed_records(store))
-
-
-def indexed_vectors(store: Store) -> DataFrame:
-    return store.read(tables.VECTORS, _of_indexed_records(store))
-
-
 def count_edits(landed: DataFrame) -> StreamJob:
     """Count the distinct versions and pages of every space by the day on which they were made."""
     dated = with_computed(landed_records(landed), day=utc_day("updated")).dropna(subset="day")
@@ -132,42 +100,16 @@ def count_edits(landed: DataFrame) -> StreamJob:
     )
 
     def apply(update: Update, changed: DataFrame) -> None:
-        update.merge(DAILY_EDITS, changed, _highest_counts)
+        update.merge(tables.DAILY_EDITS, changed, "highest_daily_counts")
 
     return StreamJob("count_edits", counts, apply, stateful=True, output_mode="update")
 
 
-def daily_edits(store: Store) -> DataFrame:
-    return store.read(DAILY_EDITS, _highest_counts)
-
-
-def _last_listed(pages: DataFrame) -> DataFrame:
-    return first_per_key(pages, ["id"], [F.desc("response_id"), F.desc("position")])
-
-
-def _latest_delivery(pages: DataFrame) -> DataFrame:
-    others = [column for column in pages.columns if column not in ("id", "deliveries")]
-    latest = F.max_by(F.struct(*others), F.struct(*RECENCY)).alias("latest")
-    deliveries = F.zeroifnull(F.sum("deliveries")).alias("deliveries")
-    return pages.groupBy("id").agg(latest, deliveries).select("id", "latest.*", "deliveries")
-
-
 def _later_than_indexed(update: Update, records: DataFrame) -> DataFrame:
-    if INDEXED_RECORDS not in update:
+    if tables.INDEXED_RECORDS not in update:
         return records
-    # Superseded rows cannot change the outcome, so they need not be resolved first.
-    indexed = update.read(INDEXED_RECORDS, resolve=lambda rows: rows).select(
+    indexed = update.read(tables.INDEXED_RECORDS).select(
         F.col("id").alias("indexed_id"), F.struct(*RECENCY).alias("indexed")
     )
     no_news = (F.col("id") == F.col("indexed_id")) & (F.struct(*RECENCY) <= F.col("indexed"))
     return records.join(indexed, no_news, "left_anti")
-
-
-def _of_indexed_records(store: Store | Update) -> Resolver:
-    latest = store.read(INDEXED_RECORDS, keep_latest).select("record_id")
-    return lambda rows: lookup(rows, latest, "record_id", "left_semi").select(*rows.columns)
-
-
-def _highest_counts(counts: DataFrame) -> DataFrame:
-    """Counts only grow, so the highest are the newest."""
-    return counts.groupBy("space_key", "day").agg(*(F.max(c).alias(c) for c in _EDIT_COUNTS))
