@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from tests.awkward import awkward_wiki
@@ -34,6 +35,27 @@ def test_ties_among_masses_of_copies_go_to_the_lowest_ids(spark, partitions):
     assert tuples(hits, "rank", "chunk_id") == [(1, "1"), (2, "10"), (3, "100")]
 
 
+@pytest.mark.parametrize("one_per", [None, "document_id"])
+def test_differences_too_fine_for_single_precision_decide(spark, one_per):
+    random = np.random.default_rng(0)
+    vectors = (random.normal(size=64) + 1e-6 * random.normal(size=(3000, 64))).astype("f4")
+    asked = random.normal(size=(3, 64)).astype("f4")
+    corpus = [(f"{n:04}", vector, str(n % 70)) for n, vector in enumerate(vectors.tolist())]
+    hits = nearest(
+        frame(spark, QUESTIONS, [(n, None, vector) for n, vector in enumerate(asked.tolist())]),
+        frame(spark, f"{CORPUS}, document_id string", corpus).coalesce(1),
+        *(5, 64, ["document_id"], one_per),
+    )
+    expected = []
+    for number, question in enumerate(asked.astype("f8")):
+        scores = [question @ v / np.linalg.norm(question) / np.linalg.norm(v) for _, v, _ in corpus]
+        best_of = {}
+        for row in np.argsort(-np.round(scores, 9), kind="stable"):
+            best_of.setdefault(corpus[row][2] if one_per else row, corpus[row][0])
+        expected += [(number, rank, id_) for rank, id_ in enumerate(best_of.values(), 1)][:5]
+    assert tuples(hits, "question_id", "rank", "chunk_id") == expected
+
+
 @pytest.mark.parametrize(
     "name",
     ["cosine_scores", "filtered_search", "top_k_documents", "diverse_top_k", "hybrid_search"],

@@ -54,6 +54,13 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosine of every row of ``left`` with every row of ``right``."""
+    products = left @ right.T
+    products /= np.outer(row_norms(left), row_norms(right))
+    return products
+
+
 def row_norms(matrix: np.ndarray) -> np.ndarray:
     return np.sqrt(row_dots(matrix, matrix))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wikiloom.functions.vectors import from_matrix, row_dots, to_matrix, unit_rows, vector_sum
 from wikiloom.operators.relational import draw
-from wikiloom.operators.tiles import row_blocks
+from wikiloom.operators.tiles import row_blocks, run_starts
 
 _SEED_ROWS_PER_CLUSTER = 128
 _MAX_SEED_VALUES = 8_000_000
@@ -76,8 +76,7 @@ def seed_centres(vectors: DataFrame, count: int, clusters: int, dimension: int)
     for _ in range(_SEED_ITERATIONS):
         nearest = nearest_rows(units, centres)
         order = np.argsort(nearest, kind="stable")
-        starts = np.flatnonzero(np.diff(nearest[order], prepend=-1))
-        centres = unit_rows(np.add.reduceat(units[order], starts))
+        centres = unit_rows(np.add.reduceat(units[order], run_starts(nearest[order])))
     return centres
 
 

@@ -99,9 +99,10 @@ def _best_matches(asked: pa.Table, corpus: pa.Table, k: int, mean_length: float)
         # Even the faintest match must rank above a chunk that shares no term.
         return np.where(scores > 0, scores, -1.0)
 
-    def score_blocks() -> Iterator[np.ndarray]:
+    def score_blocks() -> Iterator[tiles.ScoreBlock]:
         for block in tiles.row_blocks(len(starts), corpus.num_rows):
-            yield np.array([scores_of(question) for question in range(block.start, block.stop)])
+            scores = np.array([scores_of(question) for question in range(block.start, block.stop)])
+            yield tiles.ScoreBlock(np.arange(corpus.num_rows), scores)
 
     question_ids = asked["question_id"].take(starts)
     return tiles.best_hits(question_ids, corpus.select(["chunk_id"]), score_blocks(), k)

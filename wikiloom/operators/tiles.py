@@ -9,7 +9,7 @@ size, both sides are dealt into blocks and shuffled so that every two blocks mee
 """
 
 from collections.abc import Callable, Iterator
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,13 @@ Kernel = Callable[[pa.Table, pa.Table], dict[str, Any]]
 _TileScorer = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
 
+class ScoreBlock(NamedTuple):
+    """The ``scores`` of some questions against the rising corpus ``rows`` that hold their best."""
+
+    rows: np.ndarray
+    scores: np.ndarray
+
+
 def score_in_tiles(
     questions: DataFrame,
     corpus: DataFrame,
@@ -90,35 +97,36 @@ def row_blocks(rows: int, columns: int) -> Iterator[slice]:
 def best_hits(
     question_ids: pa.Array | pa.ChunkedArray,
     corpus: pa.Table,
-    score_blocks: Iterator[np.ndarray],
+    score_blocks: Iterator[ScoreBlock],
     k: int,
     group_starts: np.ndarray | None = None,
 ) -> dict[str, Any]:
     """For kernels: each question's ``k`` best corpus rows by ``best_first``, with their score.
 
-    ``score_blocks`` gives the score matrix from top to bottom. With ``group_starts``, each run of
-    corpus rows that begins at one of them is represented by its best row alone.
+    ``score_blocks`` covers the questions in order. With ``group_starts``, each run of corpus rows
+    that begins at one of them is represented by its best row alone.
     """
     width = corpus.num_rows
-    by_falling_id = pc.sort_indices(corpus, [("chunk_id", "descending")]).to_numpy()
+    by_falling_id = pc.sort_indices(corpus, [("chunk_id", "descending")]).to_numpy().astype(int)
     tie_bonus = np.argsort(by_falling_id)
-    columns, scores = [], []
-    for block in score_blocks:
+    best_rows, best_scores = [], []
+    for rows, scores in score_blocks:
         # One number holds score and id, so that masses of ties cost nothing extra.
-        keys = comparable(block)
+        keys = comparable(scores)
         keys *= width
-        keys += tie_bonus
+        keys += tie_bonus[rows]
         if group_starts is not None:
-            keys = np.maximum.reduceat(keys, group_starts, axis=1)
+            groups = np.searchsorted(group_starts, rows, side="right")
+            keys = np.maximum.reduceat(keys, run_starts(groups), axis=1)
         if keys.shape[1] > k:
             keys.partition(-k, axis=1)
-        columns.append(by_falling_id[keys[:, -k:] % width])
-        scores.append(np.take_along_axis(block, columns[-1], axis=1))
-    chosen = np.concatenate(columns)
+        best_rows.append(by_falling_id[keys[:, -k:] % width])
+        best_scores.append(np.take_along_axis(scores, np.searchsorted(rows, best_rows[-1]), axis=1))
+    chosen = np.concatenate(best_rows)
     hits = corpus.take(chosen.ravel())
     return dict(zip(hits.column_names, hits.columns, strict=True)) | {
         "question_id": question_ids.take(np.arange(len(chosen)).repeat(chosen.shape[1])),
-        "score": np.concatenate(scores).ravel(),
+        "score": np.concatenate(best_scores).ravel(),
     }
 
 
@@ -126,7 +134,12 @@ def sort_into_runs(table: pa.Table, column: str) -> tuple[pa.Table, np.ndarray]:
     """``table`` with equal values of ``column`` side by side, and the row where each run starts."""
     codes = table[column].combine_chunks().dictionary_encode().indices.to_numpy()
     order = np.argsort(codes, kind="stable")
-    return table.take(order), np.flatnonzero(np.diff(codes[order], prepend=-1))
+    return table.take(order), run_starts(codes[order])
+
+
+def run_starts(codes: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers begins. None of them is negative."""
+    return np.flatnonzero(np.diff(codes, prepend=-1))
 
 
 def _scan_with_broadcast(

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wikiloom.functions.vectors import is_usable, row_norms, to_matrix, unit_rows
+from wikiloom.functions.vectors import cosines, is_usable, to_matrix, unit_rows
 from wikiloom.operators import tiles
 from wikiloom.operators.relational import first_per_key, lookup, top_n
 
 _BANDS_PER_UNIT = 10
+_STRETCHES_PER_HIT = 3
+_QUESTIONS_AT_ONCE = 96
 
 
 def nearest(
@@ -42,8 +44,9 @@ def nearest(
         starts = None
         if one_per:
             candidates, starts = tiles.sort_into_runs(candidates, one_per)
+        blocks = _contenders(asked, candidates, k, starts)
         shown = candidates.select(["chunk_id", *carry])
-        return tiles.best_hits(asked["question_id"], shown, _cosines(asked, candidates), k, starts)
+        return tiles.best_hits(asked["question_id"], shown, blocks, k, starts)
 
     fields = [questions.schema["question_id"], *corpus.select("chunk_id", *carry).schema]
     schema = StructType(fields).add("score", "double").toNullable()
@@ -143,15 +146,15 @@ def score_bands(questions: DataFrame, corpus: DataFrame, dimension: int) -> Data
         size = asked.num_rows * band_count
         chunks = np.zeros(size, np.int64)
         lowest, highest = np.full(size, np.inf), np.full(size, -np.inf)
-        first_row = 0
-        for scores in _cosines(asked, candidates):
-            rows = np.arange(first_row, first_row + len(scores))[:, None]
+        directions, vectors = to_matrix(asked["embedding"]), to_matrix(candidates["embedding"])
+        for block in tiles.row_blocks(len(directions), len(vectors)):
+            scores = cosines(directions[block], vectors)
+            rows = np.arange(block.start, block.stop)[:, None]
             bands = tiles.comparable(scores) // band_width + _BANDS_PER_UNIT
             cells = (rows * band_count + bands.clip(0, band_count - 1)).ravel()
             np.add.at(chunks, cells, 1)
             np.minimum.at(lowest, cells, scores.ravel())
             np.maximum.at(highest, cells, scores.ravel())
-            first_row += len(scores)
         filled = np.flatnonzero(chunks)
         return {
             "question_id": asked["question_id"].take(filled // band_count),
@@ -195,14 +198,27 @@ def _score(
     )
 
 
-def _cosines(questions: pa.Table, corpus: pa.Table) -> Iterator[np.ndarray]:
-    """The cosine of every question with every corpus row, a block of questions at a time."""
+def _contenders(
+    questions: pa.Table, corpus: pa.Table, k: int, group_starts: np.ndarray | None
+) -> Iterator[tiles.ScoreBlock]:
+    """Exact cosines, but only with the corpus rows that can be among a question's ``k`` best.
+
+    A pass in single precision, several times cheaper, finds those. It takes the peaks of many
+    stretches of whole groups. The ``k`` highest peaks are ``k`` hits, so a row that is below them
+    all by more than the rounding error is out.
+    """
     asked, vectors = to_matrix(questions["embedding"]), to_matrix(corpus["embedding"])
-    asked_norms, vector_norms = row_norms(asked), row_norms(vectors)
-    for block in tiles.row_blocks(len(asked), len(vectors)):
-        scores = asked[block] @ vectors.T
-        scores /= np.outer(asked_norms[block], vector_norms)
-        yield scores
+    rough_asked, rough_vectors = (unit_rows(side).astype(np.float32) for side in (asked, vectors))
+    error = 2 * (asked.shape[1] + 2) * np.finfo(np.float32).eps
+    starts = np.arange(len(vectors)) if group_starts is None else group_starts
+    stretches = starts[:: max(len(starts) // (_STRETCHES_PER_HIT * k), 1)]
+    for first in range(0, len(asked), _QUESTIONS_AT_ONCE):
+        block = slice(first, first + _QUESTIONS_AT_ONCE)
+        rough = rough_asked[block] @ rough_vectors.T
+        peaks = np.sort(np.maximum.reduceat(rough, stretches, axis=1), axis=1)
+        bar = peaks[:, -k:].min(axis=1, keepdims=True) - error
+        rows = np.flatnonzero((rough >= bar).any(axis=0))
+        yield tiles.ScoreBlock(rows, cosines(asked[block], vectors[rows]))
 
 
 def _scope(*filters: str) -> Column:
