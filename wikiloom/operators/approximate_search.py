@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.functions.vectors import is_usable, to_matrix
-from wikiloom.operators.relational import draw, lookup, top_n
+from wikiloom.operators.relational import draw, first_per_key, lookup, top_n
 from wikiloom.operators.tiles import SCORE_SCALE, best_first, row_blocks
 from wikiloom.operators.vector_search import nearest
 from wikiloom.sources.scratch import stage, stage_and_count
@@ -23,6 +23,8 @@ from wikiloom.sources.scratch import stage, stage_and_count
 _MAX_CELLS = 16_384
 _MIN_CELLS = 32
 _TRIAL_QUESTIONS = 256
+# 128 bits tell vectors apart, and are far cheaper to group and join by than the vectors are.
+_DIGEST = "struct(xxhash64(1, embedding), xxhash64(2, embedding)) AS digest"
 
 
 @dataclass(frozen=True)
@@ -55,15 +57,16 @@ def approximate_nearest(
     Equal questions are searched once.
     """
     usable = questions.where(is_usable(F.col("embedding"), index.dimension))
-    asked, count = stage_and_count(usable.select("question_id", "embedding"))
+    asked, count = stage_and_count(usable.selectExpr("question_id", "embedding", _DIGEST))
     probes = _probes_needed(draw(asked, "question_id", _TRIAL_QUESTIONS, count), index, k, recall)
-    distinct = stage(asked.groupBy("embedding").agg(F.min("question_id").alias("searched_as")))
-    cells = _cells_to_search(index.centres, index.sizes, probes, k)
-    searches = distinct.select(
-        F.col("searched_as").alias("question_id"), "embedding", F.explode(cells).alias("scope")
+    distinct = stage(
+        first_per_key(asked, ["digest"], [F.asc("question_id")]).withColumn(
+            "cells", _cells_to_search(index.centres, index.sizes, probes, k)
+        )
     )
+    searches = distinct.withColumn("scope", F.explode("cells"))
     hits = nearest(searches, index.vectors.withColumnRenamed("cell", "scope"), k, index.dimension)
-    origins = lookup(asked, distinct, "embedding").drop("embedding")
+    origins = lookup(asked, distinct.selectExpr("digest", "question_id AS searched_as"), "digest")
     found = lookup(origins, hits.withColumnRenamed("question_id", "searched_as"), "searched_as")
     # Scores are reported at the precision at which they were ranked.
     score = F.floor(F.col("score") * SCORE_SCALE + 0.5) / SCORE_SCALE

@@ -55,6 +55,7 @@ def score_in_tiles(
 
     All rows with one ``question_id`` stay together, and corpus rows are told apart by ``chunk_id``.
     If both sides have a ``scope`` column, which is never null, only rows of equal scope meet.
+    Many questions are read more than once, so stage them first if they come from a model.
     """
     spark = corpus.sparkSession
     tile_bytes = int(spark.conf.get(TILE_BYTES_SETTING, str(_DEFAULT_TILE_BYTES)))
@@ -166,7 +167,6 @@ def _shuffle_into_tiles(
     corpus_rows: int,
 ) -> DataFrame:
     """Every scope gets as many blocks as its size calls for, so a hot scope is many tiles."""
-    questions, corpus = stage(questions), stage(corpus)
     grid = stage(
         _block_counts(questions, question_rows, "question_blocks").join(
             _block_counts(corpus, corpus_rows, "corpus_blocks"), "scope"

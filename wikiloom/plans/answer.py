@@ -54,5 +54,6 @@ def generate(retrieved: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def ask(store: Store, questions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """``answer`` from a store's tables, encoding the questions as its chunks were encoded."""
     corpus = searchable_vectors(store.read(tables.VECTORS), settings.models.dimension)
-    encoded = embed_questions(questions, settings.models.encoder)
+    bare = questions.select("question_id", "question")
+    encoded = stage(embed_questions(bare, settings.models.encoder))
     return answer(encoded, corpus, store.read(tables.CHUNKS), settings)

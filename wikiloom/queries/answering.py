@@ -54,7 +54,7 @@ def search_plain_documents(
     chunks = stage(chunk_documents(documents, settings.chunking).withColumn("embedding", vector))
     questions = read_table(spark, data_dir, "benchmark").toDF("question_id", "question")
     corpus = searchable_vectors(chunks, models.dimension)
-    found = retrieve(embed_questions(questions, models.encoder), corpus, chunks, settings)
+    found = retrieve(stage(embed_questions(questions, models.encoder)), corpus, chunks, settings)
     return found.select("question_id", "chunk_ids", "top_score", "context")
 
 
