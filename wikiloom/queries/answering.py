@@ -23,7 +23,11 @@ from wikiloom.sources.store import Store
 def answer_questions(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Answer the embedded questions from the stored vectors and chunks."""
+    """Answer the embedded questions from the stored vectors and chunks.
+
+    Every question has a row, even one that found nothing, with the chunks that the answer rests on
+    and whether its prompt had to be cut.
+    """
     questions, chunks = read_tables(spark, data_dir, "questions", "wiki_chunks")
     answers = answer(questions, stored_corpus(spark, data_dir, settings), chunks, settings)
     return answers.select("question_id", "chunk_ids", "truncated", "answer")
@@ -32,7 +36,11 @@ def answer_questions(
 def crawl_to_answers(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Start from nothing: crawl, load, curate, test and embed, then answer the questions."""
+    """Start from nothing: crawl, load, curate, test and embed, then answer the questions.
+
+    Each stage reads only the tables that the one before wrote. The questions are encoded here, by
+    the encoder that the chunks went through.
+    """
     store = Store(spark, output)
     build_corpus(saved_crawl(spark, data_dir, settings), store, settings, drop_existing=True)
     embed_all(store, settings)
@@ -43,7 +51,11 @@ def crawl_to_answers(
 def search_plain_documents(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Chunk, embed and search a table of plain texts; give each benchmark question its context."""
+    """Chunk, embed and search a table of plain texts; give each benchmark question its context.
+
+    This tries retrieval on texts that are not from a wiki. A document's source serves as its title,
+    and no table is kept.
+    """
     documents = read_table(spark, data_dir, "documents", spread=True).select(
         F.col("doc_id").cast("string").alias("document_id"),
         F.col("source").alias("title"),
@@ -59,7 +71,10 @@ def search_plain_documents(
 
 
 def hit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every logged hit the title, text, page and space of its chunk."""
+    """Give every logged hit the title, text, page and space of its chunk.
+
+    A hit whose chunk no longer exists is left out, and the others keep their ranks.
+    """
     hits, chunks, pages = read_tables(spark, data_dir, "ask_hits", "wiki_chunks", "stored_pages")
     traced = contexts.with_chunks(logged_hits(hits), chunks, "document_id")
     placed = contexts.with_pages(traced, pages, "space_key", how="left")
@@ -71,14 +86,22 @@ def hit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_hit_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widen the logged hits by their neighbouring chunks, joining those that touch."""
+    """Widen the logged hits by their neighbouring chunks, joining those that touch.
+
+    An answer often runs over the edge of a chunk. Each unbroken passage of a page has one row per
+    ask, with the number and best rank of the hits in it.
+    """
     hits, chunks = read_tables(spark, data_dir, "ask_hits", "wiki_chunks")
     passages = contexts.widen_to_passages(logged_hits(hits), chunks)
     return passages.withColumnRenamed("question_id", "ask_id")
 
 
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the context and the whole prompt of every logged question from its hits."""
+    """Rebuild the context and the whole prompt of every logged question from its hits.
+
+    Every ask has a row, with an empty context if none of its hits still exists. Nothing is
+    shortened.
+    """
     return _logged_contexts(spark, data_dir).select(
         "ask_id",
         F.size("hits").cast("long").alias("hit_count"),
@@ -90,7 +113,11 @@ def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def truncate_prompts(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Cut the end off every logged prompt that is longer than the model allows."""
+    """Cut the end off every logged prompt that is longer than the model allows.
+
+    The end is where the question stands, so ``truncated`` marks the asks that lost it.
+    ``fit_context_to_budget`` avoids that.
+    """
     tokenizer, limit = settings.models.tokenizer, settings.answering.max_prompt_tokens
     prompts = contexts.with_cut_prompt(_logged_contexts(spark, data_dir), tokenizer, limit)
     return prompts.select("ask_id", "prompt", "full_tokens", "kept_tokens", "truncated")
@@ -99,7 +126,11 @@ def truncate_prompts(
 def truncate_prompts_subword(
     spark: SparkSession, data_dir: str, *, vocabulary: str = "byte_bpe_50k.json"
 ) -> DataFrame:
-    """Cut logged prompts by the subword tokens of a model's ``vocabulary`` instead of by words."""
+    """Cut logged prompts by the subword tokens of a model's ``vocabulary`` instead of by words.
+
+    The vocabulary is a ``tokenizer.json`` file, absolute or within ``TOKENIZER_DIR``. The columns
+    are those of ``truncate_prompts``.
+    """
     settings = Settings(models=Models(tokenizer=SubwordTokenizer(vocabulary)))
     return truncate_prompts(spark, data_dir, settings=settings)
 
@@ -107,14 +138,22 @@ def truncate_prompts_subword(
 def fit_context_to_budget(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Bring every logged prompt within the limit by shortening its context, never its question."""
+    """Bring every logged prompt within the limit by shortening its context, never its question.
+
+    The context loses its end, where the worst hits are. A prompt fails to fit only if its question
+    alone is too long.
+    """
     tokenizer, limit = settings.models.tokenizer, settings.answering.max_prompt_tokens
     prompts = contexts.with_fitted_prompt(_logged_contexts(spark, data_dir), tokenizer, limit)
     return prompts.select("ask_id", "prompt", "tokens", "dropped_tokens", "fits")
 
 
 def extract_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the answer out of the raw model output of every logged question."""
+    """Take the answer out of the raw model output of every logged question.
+
+    A model repeats its prompt, so the answer is what follows the last marker. ``markers`` is 0
+    where there was none and the whole output had to stand as the answer.
+    """
     outputs = read_table(spark, data_dir, "ask_log").select("ask_id", "model_output").distinct()
     output = F.col("model_output")
     return outputs.select(
@@ -125,7 +164,11 @@ def extract_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def regenerate_answers(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Answer the logged questions again from their hits, to see what a new model would change."""
+    """Answer the logged questions again from their hits, to see what a new model would change.
+
+    Every ask has a row with both answers. Retrieval is not repeated, so only the generator and the
+    prompt settings are on trial.
+    """
     logged = extract_answers(spark, data_dir).select("ask_id", F.col("answer").alias("old_answer"))
     return (
         generate(_logged_contexts(spark, data_dir), settings)

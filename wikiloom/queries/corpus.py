@@ -40,21 +40,32 @@ _LAYERED = Settings(layers=Layers(staging=" stg_wiki ", intermediate="int_wiki",
 
 
 def documents_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make a document of every stored page, with its depth and its numbers of labels and words."""
+    """Make a document of every stored page, with its depth and its numbers of labels and words.
+
+    Pages without text or title stay, so that documents and pages always correspond.
+    """
     return documents.as_documents(read_table(spark, data_dir, "stored_pages", spread=True))
 
 
 def document_chunks(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Cut every document into overlapping windows of words, each carrying the title."""
+    """Cut every document into overlapping windows of words, each carrying the title.
+
+    The overlap keeps a sentence that falls on a boundary whole in one chunk. A chunk's id is that
+    of its document with its number, and a blank document has no chunks.
+    """
     return documents.chunk_documents(documents_dim(spark, data_dir), settings.chunking)
 
 
 def section_chunks(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Cut the latest landed pages section by section, each chunk carrying its heading."""
+    """Cut the latest landed pages section by section, each chunk carrying its heading.
+
+    No chunk then mixes two subjects. Section 0 is whatever precedes the first heading, and a long
+    section is cut into overlapping windows like a document.
+    """
     latest = latest_records(read_table(spark, data_dir, "landed_pages"))
     return documents.chunk_sections(latest, settings.chunking)
 
@@ -62,7 +73,11 @@ def section_chunks(
 def rechunk_changed_pages(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Update the chunk table, cutting only the pages that are new or edited since it was built."""
+    """Update the chunk table, cutting only the pages that are new or edited since it was built.
+
+    The result is the new table, each chunk ``kept`` or ``rebuilt``. Chunks of pages that are gone
+    are dropped, and all dropped ids are written to a table of their own.
+    """
     store = filled_store(spark, data_dir, output, tables.PAGES, tables.CHUNKS)
     chunks = curate.refresh_chunks(store, settings)
     return chunks.select("document_id", "chunk_id", "chunk_index", "title", "chunk_text", "action")
@@ -71,7 +86,11 @@ def rechunk_changed_pages(
 def publish_curated_layers(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = _LAYERED
 ) -> DataFrame:
-    """Publish the staging, intermediate and mart layers in the catalog; count what each holds."""
+    """Publish the staging, intermediate and mart layers in the catalog; count what each holds.
+
+    The first two layers are views and the marts are tables. Each of the five relations has a row
+    with its numbers of rows and of pages.
+    """
     store = filled_store(spark, data_dir, output, tables.PAGES, tables.HIERARCHY)
     counts = [
         spark.table(str(relation)).agg(
@@ -87,7 +106,10 @@ def publish_curated_layers(
 
 
 def check_curated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the data tests on the tables that retrieval relies on, and count the failures of each."""
+    """Run the data tests on the tables that retrieval relies on, and count the failures of each.
+
+    Each of the ``RETRIEVAL_CHECKS`` has a row, whether it passes or not.
+    """
     names = ("stored_pages", "stored_hierarchy", "wiki_chunks", "chunk_embeddings", "wiki_spaces")
     return run_checks({name: read_table(spark, data_dir, name) for name in names}, RETRIEVAL_CHECKS)
 
@@ -100,7 +122,11 @@ def build_corpus(
     settings: Settings = DEFAULTS,
     drop_existing: bool = False,
 ) -> DataFrame:
-    """Go from the crawl to tested document and chunk tables; sum up the result by space."""
+    """Go from the crawl to tested document and chunk tables; sum up the result by space.
+
+    This is the job to schedule for a full rebuild. Besides sizes, the summary shows two of the
+    tests: documents without a title, and those whose parent does not exist.
+    """
     store = filled_store(spark, data_dir, output, tables.PAGES, tables.HIERARCHY)
     crawl = saved_crawl(spark, data_dir, settings)
     return _summary_by_space(store, curate.build_corpus(crawl, store, settings, drop_existing))
@@ -109,7 +135,11 @@ def build_corpus(
 def refresh_corpus(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Carry a crawl through to the vectors, redoing only what changed; count that work by space."""
+    """Carry a crawl through to the vectors, redoing only what changed; count that work by space.
+
+    This is the job to schedule once a wiki is too large to encode anew for every crawl. Each space
+    with chunks has a row that says how many of them had to be cut and encoded.
+    """
     names = (tables.PAGES, tables.HIERARCHY, tables.CHUNKS, tables.VECTORS)
     store = filled_store(spark, data_dir, output, *names)
     if tables.DOCUMENTS not in store:
@@ -129,13 +159,21 @@ def refresh_corpus(
 
 
 def space_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size the wiki by space, by type of space and in all, to plan crawling and embedding."""
+    """Size the wiki by space, by type of space and in all, to plan crawling and embedding.
+
+    A space that has no type, or is no longer configured, has the type ``unknown``. All figures are
+    exact.
+    """
     pages = read_table(spark, data_dir, "stored_pages", spread=True)
     return inventory.space_inventory(pages, read_table(spark, data_dir, "wiki_spaces"))
 
 
 def approx_chunk_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long the encoder's inputs are in each space, to choose a fitting chunk size."""
+    """Estimate how long the encoder's inputs are in each space, to choose a fitting chunk size.
+
+    Lengths are in words and include the title. Count and maximum are exact, and the quantiles are
+    off by at most 0.05% in rank. The row without a space covers all of them.
+    """
     chunks = read_table(spark, data_dir, "wiki_chunks", spread=True)
     return inventory.chunk_length_quantiles(chunks, read_table(spark, data_dir, "stored_pages"))
 

@@ -15,20 +15,33 @@ from wikiloom.sources.store import Store
 def crawl_spaces(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Crawl every configured space and replace the raw page table; list the elements read."""
+    """Crawl every configured space and replace the raw page table; list the elements read.
+
+    Requests are answered from the saved responses. A space is paged through until an offset has no
+    good answer or an empty one. Every element read before that gives a row, even if it is no page.
+    """
     raw = land(Store(spark, output), saved_crawl(spark, data_dir, settings))
     return raw.select("space_key", "start_offset", "position", "response_id", "page_id")
 
 
 def crawl_audit(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Say for each space whether its crawl came to the end, and where it may have missed pages."""
+    """Say for each space whether its crawl came to the end, and where it may have missed pages.
+
+    A ``broken`` crawl met an offset without a good answer. Short answers in the middle suggest a
+    server that caps the page size, and filled offsets past the stop hold pages that were not read.
+    """
     return saved_crawl(spark, data_dir, settings).audit()
 
 
 def ingest_crawl(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Merge one crawl into the page and hierarchy tables; show each page and what befell it."""
+    """Merge one crawl into the page and hierarchy tables; show each page and what befell it.
+
+    Each page of the merged table is marked ``inserted``, ``replaced`` or ``kept``, and has the
+    number and the summed levels of its edges. Nothing is deleted, so the run can be repeated
+    safely.
+    """
     store = filled_store(spark, data_dir, output, tables.PAGES, tables.HIERARCHY)
     stored = store.read(tables.PAGES).select("id", F.lit(True).alias("was_stored"))
     loaded = ingest(saved_crawl(spark, data_dir, settings), store)
@@ -52,7 +65,11 @@ def ingest_crawl(
 def ingest_full_refresh(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Discard the stored pages and edges and load the crawl alone; list pages with their edges."""
+    """Discard the stored pages and edges and load the crawl alone; list pages with their edges.
+
+    This is the way to be rid of stale rows, at the price of losing spaces whose crawl failed. A
+    page without edges has one row with no ancestor.
+    """
     store = filled_store(spark, data_dir, output, tables.PAGES, tables.HIERARCHY)
     ingest(saved_crawl(spark, data_dir, settings), store, drop_existing=True)
     pages = store.read(tables.PAGES).withColumnRenamed("id", "page_id")
@@ -65,7 +82,12 @@ def ingest_full_refresh(
 def purge_deleted_pages(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Delete the pages that a complete crawl no longer lists, so that answers stop citing them."""
+    """Delete the pages that a complete crawl no longer lists, so that answers stop citing them.
+
+    Their edges, chunks and vectors go with them, and are counted in one row per deleted page. A
+    space whose crawl is in any doubt loses nothing, and neither does a page that moved to another
+    space.
+    """
     names = (tables.PAGES, tables.HIERARCHY, tables.CHUNKS, tables.VECTORS)
     store = filled_store(spark, data_dir, output, *names)
     return purge(store, saved_crawl(spark, data_dir, settings))

@@ -12,7 +12,11 @@ from wikiloom.sources.store import Store
 def suggest_page_labels(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Learn from labelled pages to suggest a label for each page, so that filters reach all."""
+    """Learn from labelled pages to suggest a label for each page, so that filters reach all.
+
+    The 30 commonest labels can be suggested. No page's own labels shape its suggestion, so the
+    labelled rows measure accuracy fairly. The model is saved for ``label_new_pages``.
+    """
     pages = read_table(spark, data_dir, "stored_pages", spread=True)
     return train_labeller(Store(spark, output), pages)
 
@@ -20,6 +24,10 @@ def suggest_page_labels(
 def rerank_hits(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Learn from ratings to reorder the hits of each question, the likeliest to help first."""
+    """Learn from ratings to reorder the hits of each question, the likeliest to help first.
+
+    Every logged hit has a row, scored by a model that saw no rating of its ask. A model learnt from
+    all ratings is saved for ``rerank_new_hits``.
+    """
     inputs = read_tables(spark, data_dir, "ask_hits", "ask_log", "wiki_chunks", "chunk_embeddings")
     return train_reranker(Store(spark, output), hit_features(*inputs, settings.models.dimension))

@@ -18,7 +18,11 @@ from wikiloom.sources.store import Store
 
 
 def pages_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Merge all landed loads into the page table by id, the latest load winning."""
+    """Merge all landed loads into the page table by id, the latest load winning.
+
+    The result is the merged table. A loaded page replaces the stored one even if its version is
+    lower, and pages that no load brought stay with a null ``load_id``.
+    """
     store = filled_store(spark, data_dir, output, tables.PAGES, copy=True)
     latest = pages.latest_records(read_table(spark, data_dir, "landed_pages"))
     with store.update() as update:
@@ -30,7 +34,11 @@ def pages_upsert(spark: SparkSession, data_dir: str, *, output: str | None = Non
 
 
 def hierarchy_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Merge all landed edges into the hierarchy. A page that has moved keeps its old ones."""
+    """Merge all landed edges into the hierarchy. A page that has moved keeps its old ones.
+
+    The result is the merged table, with the load that last brought each edge.
+    ``hierarchy_replace_edges`` is the variant that also deletes.
+    """
     store = filled_store(spark, data_dir, output, tables.HIERARCHY, copy=True)
     with store.update() as update:
         return merge_edges(update, pages.latest_edges(read_table(spark, data_dir, "landed_pages")))
@@ -39,7 +47,11 @@ def hierarchy_upsert(spark: SparkSession, data_dir: str, *, output: str | None =
 def hierarchy_replace_edges(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Leave every landed page just the edges of its latest record; list the edges that change."""
+    """Leave every landed page just the edges of its latest record; list the edges that change.
+
+    Without this, a moved page would still be found under its former ancestors. Each change is
+    ``added``, ``removed`` or ``shifted`` to another level.
+    """
     store = filled_store(spark, data_dir, output, tables.HIERARCHY)
     hierarchy = store.read(tables.HIERARCHY)
     latest = pages.latest_records(read_table(spark, data_dir, "landed_pages"))
@@ -83,7 +95,11 @@ def ingest_schema_recovery(
 def ingest_backlog_restart(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Apply the landed loads in order, stopping and restarting within the last; report on each."""
+    """Apply the landed loads in order, stopping and restarting within the last; report on each.
+
+    The stop falls between the writes of pages and of edges, and the second run knows only what the
+    store has saved. The report, one row per load, is that of an uninterrupted run.
+    """
     landed = read_table(spark, data_dir, "landed_pages")
     store = filled_store(spark, data_dir, output, tables.PAGES, tables.HIERARCHY)
     last_load = landed.agg(F.max("load_id")).first()[0]
@@ -94,15 +110,26 @@ def ingest_backlog_restart(
 
 
 def page_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the merge: which pages are new, edited, renamed, moved or about to be set back."""
+    """Preview the merge: which pages are new, edited, renamed, moved or about to be set back.
+
+    Every stored or landed page has a row. It is ``new``, ``unseen`` by the loads, or ``newer``,
+    ``older`` or the ``same`` by version. Nothing is written.
+    """
     return history.change_feed(*read_tables(spark, data_dir, "stored_pages", "landed_pages"))
 
 
 def page_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every state that a page has had, with the loads during which it held."""
+    """List every state that a page has had, with the loads during which it held.
+
+    A state is a version, title and body. It lasts from the load that first showed it until the one
+    that showed the next; loads that skip the page do not end it.
+    """
     return history.version_history(read_table(spark, data_dir, "landed_pages"))
 
 
 def page_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pages that changed their space, parent or a higher ancestor between two loads."""
+    """List the pages that changed their space, parent or a higher ancestor between two loads.
+
+    Each move has a row under the load that revealed it, named after the largest thing that changed.
+    """
     return history.moves(read_table(spark, data_dir, "landed_pages"))

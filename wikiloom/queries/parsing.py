@@ -17,32 +17,52 @@ _ITEM = ("raw_id", "position")
 
 
 def response_explode(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """List every element of the good responses; the others are set aside with a reason."""
+    """List every element of the good responses; the others are set aside with a reason.
+
+    Unlike a crawl, this takes every good response, repeated requests included. Elements are neither
+    unwrapped nor cleaned.
+    """
     responses = read_table(spark, data_dir, "api_responses", spread=True)
     Store(spark, output).replace(tables.REJECTED_RESPONSES, bad_responses(responses))
     return explode_results(responses)
 
 
 def payload_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the page in every raw record, envelope and batch, and name the rule that found it."""
+    """Find the page in every raw record, envelope and batch, and name the rule that found it.
+
+    Connectors hand pages over in many shapes. There is one row for each item that holds a page,
+    identified by its record and its position in that record.
+    """
     found = _raw_items(spark, data_dir).where(F.isnotnull("found_by"))
     return found.select(*_ITEM, "found_by", F.col("id").alias("page_id"), "title")
 
 
 def record_rejects(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Quarantine, with payload and reason, the raw items from which no page can be loaded."""
+    """Quarantine, with payload and reason, the raw items from which no page can be loaded.
+
+    Together with ``page_records`` this accounts for every item exactly once, so nothing is lost
+    unseen.
+    """
     rejects = records.rejected(_raw_items(spark, data_dir))
     evidence = rejects.select(*_ITEM, "space_key", "reason", "payload")
     return Store(spark, output).replace(tables.REJECTED_RECORDS, evidence).drop("payload")
 
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every loadable raw item its row of the page table, with plain text and defaults."""
+    """Give every loadable raw item its row of the page table, with plain text and defaults.
+
+    Nothing is merged yet, so a page that was handed over twice has two rows. Only ancestors with
+    both an id and a title are listed, and the last of them is the parent.
+    """
     return page_rows(_raw_records(spark, data_dir), *_ITEM).select(*_ITEM, *schemas.PAGES.names)
 
 
 def page_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every loadable raw item one edge for each ancestor, with that ancestor's level."""
+    """Give every loadable raw item one edge for each ancestor, with that ancestor's level.
+
+    An ancestor needs only an id here. The root has level 1, and an entry without an id leaves a
+    gap.
+    """
     all_edges = edges(_raw_records(spark, data_dir), *_ITEM)
     return all_edges.select(*_ITEM, "level", "page_id", "ancestor_id")
 
@@ -50,7 +70,11 @@ def page_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_child_tables(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Write the ancestors and labels of the latest landed pages as ordered tables; list both."""
+    """Write the ancestors and labels of the latest landed pages as ordered tables; list both.
+
+    The two tables let SQL users join on what the page table holds as lists. ``child_table`` says
+    which of them a row is from.
+    """
     store = Store(spark, output)
     with store.update() as update:
         write_child_tables(update, latest_records(read_table(spark, data_dir, "landed_pages")))
@@ -62,7 +86,11 @@ def page_child_tables(
 
 
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the body of every landed page to one line of plain text."""
+    """Convert the body of every landed page to one line of plain text.
+
+    This is the text that is chunked and embedded. Every landed record has a row, with an empty text
+    if it has no body.
+    """
     content = markup.html_to_text(F.col("body.storage.value")).alias("content")
     return read_table(spark, data_dir, "landed_pages", spread=True).select("record_id", content)
 

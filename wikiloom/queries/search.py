@@ -17,14 +17,22 @@ from wikiloom.sources.store import Store
 def cosine_scores(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Show how each question's cosines with all chunks are spread, for choosing a cut-off."""
+    """Show how each question's cosines with all chunks are spread, for choosing a cut-off.
+
+    There is one row for each question and tenth of the range from -1 to 1 in which it has scores,
+    with their number and extremes.
+    """
     questions = read_table(spark, data_dir, "questions")
     corpus = stored_corpus(spark, data_dir, settings)
     return vector_search.score_bands(questions, corpus, settings.models.dimension)
 
 
 def top_k_chunks(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find the chunks nearest to each question by exact cosine search."""
+    """Find the chunks nearest to each question by exact cosine search.
+
+    Hits are ranked from 1, and equal scores by chunk id. There is no threshold, so every question
+    with a usable vector gets its full number.
+    """
     questions = read_table(spark, data_dir, "questions")
     corpus = stored_corpus(spark, data_dir, settings)
     return vector_search.nearest(questions, corpus, *_hits_and_dimension(settings))
@@ -33,7 +41,11 @@ def top_k_chunks(spark: SparkSession, data_dir: str, *, settings: Settings = DEF
 def filtered_search(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find each question's nearest chunks in the pages of the space and label that it names."""
+    """Find each question's nearest chunks in the pages of the space and label that it names.
+
+    Filters apply before the best are chosen, so a narrow filter still fills the list if it can. A
+    filter that is null admits everything.
+    """
     questions, chunks, pages = read_tables(
         spark, data_dir, "questions", "wiki_chunks", "stored_pages"
     )
@@ -46,7 +58,11 @@ def filtered_search(
 def subtree_search(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find each question's nearest chunks in the branch of the page tree that it names."""
+    """Find each question's nearest chunks in the branch of the page tree that it names.
+
+    The branch is the named page and all that the hierarchy puts under it. A question that names
+    none searches the whole wiki.
+    """
     questions, chunks, hierarchy = read_tables(
         spark, data_dir, "questions", "wiki_chunks", "stored_hierarchy"
     )
@@ -59,7 +75,10 @@ def subtree_search(
 def top_k_documents(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find each question's nearest pages by their best chunk, so no long page fills the list."""
+    """Find each question's nearest pages by their best chunk, so no long page fills the list.
+
+    A page occurs at most once for a question, with the id, title and score of that chunk.
+    """
     questions, chunks = read_tables(spark, data_dir, "questions", "wiki_chunks")
     corpus = with_documents(stored_corpus(spark, data_dir, settings), chunks, "title")
     hits = vector_search.nearest(
@@ -75,7 +94,11 @@ def top_k_documents(
 def diverse_top_k(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Pick chunks near each question but unlike one another, so that a context does not repeat."""
+    """Pick chunks near each question but unlike one another, so that a context does not repeat.
+
+    The picks are made one after another from the 20 nearest chunks, and ``rank`` is the order of
+    picking.
+    """
     questions = read_table(spark, data_dir, "questions")
     corpus = stored_corpus(spark, data_dir, settings)
     return vector_search.diverse_nearest(questions, corpus, *_hits_and_dimension(settings))
@@ -84,7 +107,11 @@ def diverse_top_k(
 def keyword_search(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find each question's best chunks by BM25, which sees exact names and ticket numbers."""
+    """Find each question's best chunks by BM25, which sees exact names and ticket numbers.
+
+    Title and text are searched without regard to case, and with no stemming. A chunk must share a
+    term with the question.
+    """
     chunks = read_table(spark, data_dir, "wiki_chunks")
     return bm25(read_table(spark, data_dir, "questions"), chunks, settings.answering.hits)
 
@@ -92,7 +119,11 @@ def keyword_search(
 def hybrid_search(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, depth: int = 50
 ) -> DataFrame:
-    """Fuse the first ``depth`` hits of vector search and of keyword search by reciprocal rank."""
+    """Fuse the first ``depth`` hits of vector search and of keyword search by reciprocal rank.
+
+    Each hit shows its rank in both lists. A question that only one of the two can serve still gets
+    hits.
+    """
     questions, chunks = read_tables(spark, data_dir, "questions", "wiki_chunks")
     corpus = with_documents(stored_corpus(spark, data_dir, settings), chunks)
     rankings = {
@@ -105,7 +136,11 @@ def hybrid_search(
 def approx_top_k(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write a reusable index of the chunks, and search it for every question ever logged."""
+    """Write a reusable index of the chunks, and search it for every question ever logged.
+
+    Scores are true cosines, but about 3% of the hits stand in for a better one that was missed.
+    ``open_index`` opens the index for later questions.
+    """
     hits, dimension = _hits_and_dimension(settings)
     corpus = stored_corpus(spark, data_dir, settings)
     index = build_index(Store(spark, output), tables.CHUNK_INDEX, corpus, dimension)
@@ -117,7 +152,11 @@ def approx_top_k(
 def approx_related_pages(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find for every page the others most like it, by the mean of their chunks' vectors."""
+    """Find for every page the others most like it, by the mean of their chunks' vectors.
+
+    The search is approximate, like that of ``approx_top_k``. A page without a searchable chunk
+    takes no part.
+    """
     hits, dimension = _hits_and_dimension(settings)
     chunks = read_table(spark, data_dir, "wiki_chunks")
     corpus = with_documents(stored_corpus(spark, data_dir, settings), chunks)

@@ -18,7 +18,11 @@ from wikiloom.streaming.replay import replay
 def stream_ingest_responses(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Load responses into the page and hierarchy tables as they arrive, setting bad input aside."""
+    """Load responses into the page and hierarchy tables as they arrive, setting bad input aside.
+
+    The result has each page as the last response listed it, with its number of edges. The stream is
+    stopped and resumed once.
+    """
     store = Store(spark, output)
     replay(store, pages.ingest_responses, read_table(spark, data_dir, "api_responses", spread=True))
     edges = store.read(tables.HIERARCHY).groupBy(F.col("page_id").alias("id"))
@@ -33,7 +37,11 @@ def stream_ingest_responses(
 def stream_pages_upsert(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Keep the page table current from landed pages, never letting a late row undo a newer load."""
+    """Keep the page table current from landed pages, never letting a late row undo a newer load.
+
+    The result has every stored or landed page, with the number of times that it was delivered. The
+    stream is stopped and resumed once.
+    """
     store = filled_store(spark, data_dir, output, tables.PAGES)
     replay(store, pages.upsert_pages, read_table(spark, data_dir, "landed_pages"))
     return store.read(tables.PAGES).select(
@@ -44,7 +52,11 @@ def stream_pages_upsert(
 def stream_index_refresh(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Chunk and embed pages as they land, so that edits can be found without a rebuild."""
+    """Chunk and embed pages as they land, so that edits can be found without a rebuild.
+
+    The result has the chunks and vectors of each page's latest record and of no other. The stream
+    is stopped and resumed once.
+    """
     store = Store(spark, output)
     job = partial(pages.refresh_index, settings=settings)
     replay(store, job, read_table(spark, data_dir, "landed_pages"))
@@ -58,7 +70,11 @@ def stream_index_refresh(
 def stream_daily_edits(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Count edits by space and day as pages land, to see how fast the index ages."""
+    """Count edits by space and day as pages land, to see how fast the index ages.
+
+    A version counts once on the UTC day that it was made, however many loads repeat it and however
+    late they come.
+    """
     store = Store(spark, output)
     replay(store, pages.count_edits, read_table(spark, data_dir, "landed_pages"), stop_once=False)
     return store.read(tables.DAILY_EDITS)
@@ -67,7 +83,10 @@ def stream_daily_edits(
 def stream_answer_questions(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Answer questions from the stored index as they arrive, and log each answer's sources."""
+    """Answer questions from the stored index as they arrive, and log each answer's sources.
+
+    The result is the log, with one row per question. The stream is stopped and resumed once.
+    """
     store = Store(spark, output)
     questions, chunks = read_tables(spark, data_dir, "questions", "wiki_chunks")
     corpus = stage(stored_corpus(spark, data_dir, settings))
@@ -79,7 +98,11 @@ def stream_answer_questions(
 def stream_ask_sessions(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Group each user's questions into sessions as they arrive, to see how many tries they need."""
+    """Group each user's questions into sessions as they arrive, to see how many tries they need.
+
+    A pause of over 30 minutes ends a session, and anonymous asks belong to none. The stream is
+    stopped and resumed once.
+    """
     store = Store(spark, output)
     log = read_table(spark, data_dir, "ask_log").select("ask_id", "asked_at", "user_id", "question")
     replay(store, asks.track_sessions, log)
@@ -89,7 +112,10 @@ def stream_ask_sessions(
 def stream_rating_join(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Join ratings given within an hour to their questions as both arrive, for page owners."""
+    """Join ratings given within an hour to their questions as both arrive, for page owners.
+
+    Each such rating has one row, with the milliseconds that passed between question and rating.
+    """
     store = Store(spark, output)
     log, hits = read_tables(spark, data_dir, "ask_log", "ask_hits")
     questions = log.select("ask_id", "asked_at", "question")

@@ -7,34 +7,57 @@ from wikiloom.sources.inputs import read_table, read_tables
 
 
 def page_breadcrumbs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell out every page's path from the root with current titles, for citing it."""
+    """Spell out every page's path from the root with current titles, for citing it.
+
+    An ancestor that is not stored, or has no title now, keeps the one that the page lists for it.
+    The former are counted in ``missing_ancestors``.
+    """
     return tree.breadcrumbs(read_table(spark, data_dir, "stored_pages"))
 
 
 def subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the pages and chunks under every page, and date the oldest and newest edit there."""
+    """Count the pages and chunks under every page, and date the oldest and newest edit there.
+
+    A subtree is the page itself and the stored pages with an edge to it, stale edges included.
+    ``children`` goes by ``parent_id`` instead.
+    """
     inputs = read_tables(spark, data_dir, "stored_pages", "stored_hierarchy", "wiki_chunks")
     return tree.subtree_totals(*inputs)
 
 
 def inherited_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand labels down the tree, so that labelling a section labels the pages in it."""
+    """Hand labels down the tree, so that labelling a section labels the pages in it.
+
+    There is one row for each page and label, with the nearest page that carries the label and its
+    distance, which is 0 for the page's own.
+    """
     return tree.inherited_labels(read_table(spark, data_dir, "stored_pages"))
 
 
 def resolve_page_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the top of every page's chain of parents, exposing broken chains and cycles."""
+    """Find the top of every page's chain of parents, exposing broken chains and cycles.
+
+    Every page is ``rooted``, ``dangling`` from a parent that is not stored, or caught in a
+    ``cycle``. The last has no top and no depth.
+    """
     return tree.resolve_roots(read_table(spark, data_dir, "stored_pages"))
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the links between pages, and flag those to a page that is neither landed nor stored."""
+    """Count the links between pages, and flag those to a page that is neither landed nor stored.
+
+    Links are read from the markup of each page's latest record. There is one row for each source
+    and target.
+    """
     landed, stored = read_tables(spark, data_dir, "landed_pages", "stored_pages")
     known = landed.select("id").union(stored.select("id"))
     return links.count_links(links.link_lists(landed), known)
 
 
 def page_link_rank(spark: SparkSession, data_dir: str, *, iterations: int = 20) -> DataFrame:
-    """Rate every page's authority by PageRank, as a prior for ordering search results."""
+    """Rate every page's authority by PageRank, as a prior for ordering search results.
+
+    Every landed page has a row, and the authorities add up to 1.
+    """
     lists = links.link_lists(read_table(spark, data_dir, "landed_pages"))
     return links.page_rank(lists, iterations)

@@ -7,32 +7,55 @@ from wikiloom.sources.inputs import read_table, read_tables
 
 
 def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure from the ratings, day by day, how well the chunks that were shown helped."""
+    """Measure from the ratings, day by day, how well the chunks that were shown helped.
+
+    Days are those of UTC, and the first five hits count. The measures are averages over the asks
+    with a rating, in which an unrated hit counts as unhelpful.
+    """
     return usage.daily_quality(*read_tables(spark, data_dir, "ask_log", "ask_hits"))
 
 
 def content_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the questions that the wiki has failed to answer, to tell authors what is missing."""
+    """List the questions that the wiki has failed to answer, to tell authors what is missing.
+
+    An ask failed if nothing was shown, or if all its ratings are negative. Questions that differ
+    only in case or spacing share a row.
+    """
     return usage.content_gaps(*read_tables(spark, data_dir, "ask_log", "ask_hits"))
 
 
 def outdated_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the hits that showed a user text which an edit had already superseded."""
+    """List the hits that showed a user text which an edit had already superseded.
+
+    Each comes with the page's last edit before the ask, and the seconds for which that edit had by
+    then gone unindexed.
+    """
     inputs = read_tables(spark, data_dir, "ask_log", "ask_hits", "wiki_chunks", "landed_pages")
     return usage.outdated_hits(*inputs)
 
 
 def most_served_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten pages of each space that are shown for most questions, with their ratings."""
+    """Rank the ten pages of each space that are shown for most questions, with their ratings.
+
+    These are the pages that are most worth keeping accurate. Pages that were never shown are left
+    out.
+    """
     inputs = read_tables(spark, data_dir, "ask_hits", "wiki_chunks", "stored_pages")
     return usage.most_served_pages(*inputs)
 
 
 def approx_page_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the different users and pages that search reaches, by space and week and in all."""
+    """Estimate the different users and pages that search reaches, by space and week and in all.
+
+    The space is where the question was asked, and weeks begin on Monday in UTC. Estimates have a
+    standard error below 1%.
+    """
     return usage.search_reach(*read_tables(spark, data_dir, "ask_log", "ask_hits", "wiki_chunks"))
 
 
 def approx_frequent_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the questions that are asked so often that a prepared answer pays."""
+    """Find the questions that are asked so often that a prepared answer pays.
+
+    These are the questions, regardless of case and spacing, that make up at least 0.4% of all asks.
+    """
     return usage.frequent_questions(read_table(spark, data_dir, "ask_log"))

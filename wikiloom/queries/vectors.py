@@ -14,7 +14,11 @@ from wikiloom.sources.store import Store
 def embed_chunks(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Encode every chunk together with its title, and replace the vector table."""
+    """Encode every chunk together with its title, and replace the vector table.
+
+    The result is the new table, with one row per chunk. No earlier vector survives, so this is the
+    job to run after changing the encoder.
+    """
     store = filled_store(spark, data_dir, output, tables.CHUNKS, tables.VECTORS)
     return embed.embed_all(store, settings).select("chunk_id", "input_chars", "embedding")
 
@@ -22,7 +26,10 @@ def embed_chunks(
 def embed_changed_chunks(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Update the vector table, encoding only chunks whose vector is missing, faulty or outdated."""
+    """Update the vector table, encoding only chunks whose vector is missing, faulty or outdated.
+
+    The result is the new table, with exactly one row per chunk and what was done for it.
+    """
     store = filled_store(spark, data_dir, output, tables.CHUNKS, tables.VECTORS)
     return embed.embed_changed(store, settings).select("chunk_id", "action", "embedding")
 
@@ -30,7 +37,10 @@ def embed_changed_chunks(
 def embed_questions(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Encode every logged question with the encoder that chunks are encoded with."""
+    """Encode every logged question with the encoder that chunks are encoded with.
+
+    Each ask has one row. The vector that was logged with it plays no part.
+    """
     asks = read_table(spark, data_dir, "ask_log").select("ask_id", "question").distinct()
     return embeddings.embed_questions(asks, settings.models.encoder).drop("question")
 
@@ -38,7 +48,11 @@ def embed_questions(
 def compact_embeddings(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Cut the vector table to the last row of each chunk, and say which cannot be searched."""
+    """Cut the vector table to the last row of each chunk, and say which cannot be searched.
+
+    A faulty last vector is kept and named as such: an earlier one may be of text that has since
+    changed.
+    """
     store = filled_store(spark, data_dir, output, tables.VECTORS)
     return embed.compact_vectors(store, settings).drop("embedding", "embedded_at")
 
@@ -46,7 +60,10 @@ def compact_embeddings(
 def orphan_embeddings(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Store the given vectors if all their chunks exist; else store none and list the orphans."""
+    """Store the given vectors if all their chunks exist; else store none and list the orphans.
+
+    This is the foreign key that Parquet lacks. An empty result means that it holds.
+    """
     store = filled_store(spark, data_dir, output, tables.CHUNKS)
     vectors = read_table(spark, data_dir, "chunk_embeddings")
     try:
@@ -59,7 +76,11 @@ def orphan_embeddings(
 def index_coverage(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Show for each space how much of it search can find, and what is missing or outdated."""
+    """Show for each space how much of it search can find, and what is missing or outdated.
+
+    Every chunk is counted once, by the status of its vector. A page is searchable if one of its
+    chunks has a usable vector, even an outdated one.
+    """
     inputs = read_tables(spark, data_dir, "stored_pages", "wiki_chunks", "chunk_embeddings")
     return inventory.index_coverage(*inputs, settings.models.dimension)
 
@@ -72,7 +93,11 @@ def cluster_chunk_vectors(
     settings: Settings = DEFAULTS,
     topics: int = 16,
 ) -> DataFrame:
-    """Group the chunks into topics by the direction of their vectors, and save the centres."""
+    """Group the chunks into topics by the direction of their vectors, and save the centres.
+
+    Each searchable chunk has a row with its topic and its cosine to that topic's centre. At most 2%
+    of them are nearer to another centre.
+    """
     corpus = stored_corpus(spark, data_dir, settings)
     return vector_space.find_topics(Store(spark, output), corpus, topics, settings.models.dimension)
 
@@ -80,7 +105,11 @@ def cluster_chunk_vectors(
 def quantize_embeddings(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the vectors with one byte per value, which leaves their cosines almost as they are."""
+    """Write the vectors with one byte per value, which leaves their cosines almost as they are.
+
+    Each searchable chunk has a row. Its ``fidelity`` is the cosine between the compact vector and
+    the original.
+    """
     quantized = compression.quantize(stored_corpus(spark, data_dir, settings))
     return Store(spark, output).replace(tables.QUANTIZED_VECTORS, quantized)
 
@@ -88,7 +117,11 @@ def quantize_embeddings(
 def reduce_embeddings(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Learn and save the projection to half the dimensions that loses least, and apply it."""
+    """Learn and save the projection to half the dimensions that loses least, and apply it.
+
+    Each searchable chunk has a row with its shorter vector and the share of its squared length that
+    this keeps. ``apply_projection`` does the same for questions.
+    """
     store, dimension = Store(spark, output), settings.models.dimension
     corpus = stage(stored_corpus(spark, data_dir, settings))
     vector_space.learn_projection(store, corpus, dimension, dimension // 2)
