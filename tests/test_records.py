@@ -32,7 +32,8 @@ def test_the_first_rule_that_matches_finds_the_page(spark):
         (json.dumps({"data": '{"id":"9"}'}), None, None),
     ]
     found = found_in(spark, [payload for payload, *_ in cases])
-    assert [row[1:] for row in tuples(found, "raw_id", "payload", "id", "found_by")] == cases
+    expected = [(number, id_, rule) for number, (_, id_, rule) in enumerate(cases)]
+    assert tuples(found, "raw_id", "id", "found_by") == expected
 
 
 def test_a_bad_item_is_quarantined_without_its_batch(spark, tmp_path):

@@ -16,7 +16,7 @@ from wikiloom.functions.vectors import from_matrix, row_dots, to_matrix, unit_ro
 from wikiloom.operators.relational import draw
 from wikiloom.operators.tiles import row_blocks, run_starts
 
-_SEED_ROWS_PER_CLUSTER = 128
+_SEED_ROWS_PER_CLUSTER = 32
 _MAX_SEED_VALUES = 8_000_000
 _SEED_ITERATIONS = 10
 _MAX_PASSES = 200
@@ -65,19 +65,10 @@ def nearest_rows(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(units[b] @ centres.T).round(_DECIMALS).argmax(axis=1) for b in blocks])
 
 
-def seed_centres(vectors: DataFrame, count: int, clusters: int, dimension: int) -> np.ndarray:
-    """Up to ``clusters`` starting centres for ``count`` vectors, from a draw of bounded size."""
-    size = min(_SEED_ROWS_PER_CLUSTER * clusters, _MAX_SEED_VALUES // dimension)
-    drawn = draw(vectors, "chunk_id", size, count).toArrow()
-    if not drawn.num_rows:
-        return np.empty((0, dimension))
-    units = unit_rows(to_matrix(drawn["embedding"]))
-    centres = _far_apart(units, clusters)
-    for _ in range(_SEED_ITERATIONS):
-        nearest = nearest_rows(units, centres)
-        order = np.argsort(nearest, kind="stable")
-        centres = unit_rows(np.add.reduceat(units[order], run_starts(nearest[order])))
-    return centres
+def rough_centres(vectors: DataFrame, count: int, clusters: int, dimension: int) -> np.ndarray:
+    """Up to ``clusters`` centres of length 1, after a single pass over all ``count`` vectors."""
+    seeds = _seeds(vectors, count, clusters, dimension)
+    return unit_rows(to_matrix(_sum_by_cluster(vectors, seeds)["total"])) if count else seeds
 
 
 def cluster(
@@ -88,12 +79,12 @@ def cluster(
     Passes over the whole table go on until at most the share ``tolerance`` of the vectors is nearer
     to another cluster's centre than to that of its own. No cluster is empty.
     """
-    anchors = seed_centres(vectors, count, clusters, dimension)
+    anchors = _seeds(vectors, count, clusters, dimension)
     if not count:
         return Clustering(anchors, anchors)
     candidate = None
     for _ in range(_MAX_PASSES):
-        sums = _sum_by_cluster(vectors, anchors, candidate.anchors if candidate else anchors)
+        sums = _sum_by_cluster(vectors, anchors, candidate.anchors if candidate else None)
         if candidate and sums["moved"].to_numpy().sum() <= tolerance * count:
             return candidate
         centres = to_matrix(sums["total"]) / sums["members"].to_numpy()[:, None]
@@ -104,6 +95,21 @@ def cluster(
     raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
+def _seeds(vectors: DataFrame, count: int, clusters: int, dimension: int) -> np.ndarray:
+    """Up to ``clusters`` starting centres for ``count`` vectors, from a draw of bounded size."""
+    size = min(_SEED_ROWS_PER_CLUSTER * clusters, _MAX_SEED_VALUES // dimension)
+    drawn = draw(vectors, "chunk_id", size, count).toArrow()
+    if not drawn.num_rows:
+        return np.empty((0, dimension))
+    units = unit_rows(to_matrix(drawn["embedding"]))
+    centres = _far_apart(units, clusters)
+    for _ in range(_SEED_ITERATIONS):
+        nearest = nearest_rows(units, centres)
+        order = np.argsort(nearest, kind="stable")
+        centres = unit_rows(np.add.reduceat(units[order], run_starts(nearest[order])))
+    return centres
+
+
 def _far_apart(units: np.ndarray, wanted: int) -> np.ndarray:
     """k-means++ seeding (Arthur and Vassilvitskii, 2007)."""
     random = np.random.default_rng(0)
@@ -122,14 +128,16 @@ def _outliers(members: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return members[order[fits[order] < _SAME_DIRECTION]]
 
 
-def _sum_by_cluster(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray) -> pa.Table:
+def _sum_by_cluster(
+    vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None = None
+) -> pa.Table:
     """One row per anchor with members: their sum, and how many an ``earlier`` anchor gave up."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = unit_rows(to_matrix(batch["embedding"]))
             nearest = nearest_rows(units, anchors)
-            moved = nearest != nearest_rows(units, earlier)
+            moved = nearest != (nearest if earlier is None else nearest_rows(units, earlier))
             fits = row_dots(units, anchors[nearest])
             order = np.lexsort((fits, nearest))
             ids, starts, members = np.unique(nearest[order], return_index=True, return_counts=True)

@@ -21,11 +21,13 @@ from wikiloom.functions.json_values import (
     whole_number,
 )
 from wikiloom.operators.pages import with_derived_columns
-from wikiloom.operators.relational import with_computed
+from wikiloom.operators.relational import lookup, with_computed
 
 # The keys under which connectors wrap a page, by priority.
 ENVELOPE_KEYS = ("data", "item", "record", "value", "payload", "page", "result")
 
+_BATCH_START = r"\A\s*\["
+
 # Cast to this, a container of the wrong type is null like a missing one, and leaves keep theirs.
 _PAGE_SHAPE = """struct<
     id: variant,
@@ -39,7 +41,7 @@ _PAGE_SHAPE = """struct<
 
 
 def split_batches(records: DataFrame) -> DataFrame:
-    """One row for every ``item`` of a ``payload``, with its ``position`` from 0.
+    """Replace every ``payload`` by one row for each ``item``, with its ``position`` from 0.
 
     The items of a JSON array are its elements; anything else is one item. An empty array gives an
     empty object, so that it is reported as holding no page instead of vanishing.
@@ -47,11 +49,21 @@ def split_batches(records: DataFrame) -> DataFrame:
     payload = F.col("payload")
     items = F.coalesce(
         F.when(payload.rlike(r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"), F.array(F.lit("{}"))),
-        F.when(payload.rlike(r"\A\s*\["), json_elements(payload)["json"]),
+        F.when(payload.rlike(_BATCH_START), json_elements(payload)["json"]),
         F.array(payload),
     )
     split = records.select("*", F.posexplode(items).alias("position", "item"))
-    return split.withColumn("position", F.col("position").cast("long"))
+    return split.withColumn("position", F.col("position").cast("long")).drop("payload")
+
+
+def with_payloads(items: DataFrame, records: DataFrame) -> DataFrame:
+    """Give some of the items of ``split_batches`` the whole ``payload`` of their ``raw_id`` back.
+
+    Carrying it along would copy a batch once for each of its items.
+    """
+    batches = records.where(F.col("payload").rlike(_BATCH_START)).select("raw_id", "payload")
+    joined = lookup(items, batches, "raw_id", "left")
+    return joined.withColumn("payload", F.coalesce("payload", "item"))
 
 
 def find_pages(items: DataFrame, json_column: str = "item") -> DataFrame:
@@ -68,7 +80,9 @@ def find_pages(items: DataFrame, json_column: str = "item") -> DataFrame:
     json, value, members = F.col(json_column), F.col("_value"), F.col("_members")
     is_page = member(value, "id").isNotNull()
     named = F.transform(F.lit(list(ENVELOPE_KEYS)), lambda key: members[key])
-    scanned = F.flatten(F.transform(F.json_object_keys(json), lambda key: _as_list(members[key])))
+    holders = F.map_filter(members, lambda _, held: _first_page(_as_list(held)).isNotNull())
+    first_holder = F.get(F.array_intersect(F.json_object_keys(json), F.map_keys(holders)), 0)
+    scanned = _as_list(members[first_holder])
     searched = (
         items.withColumn("_value", json_get(json))
         .withColumn("_members", F.when(~is_page, value.try_cast("map<string, variant>")))

@@ -19,7 +19,7 @@ from wikiloom.sources.store import Store
 def build_index(store: Store, name: str, corpus: DataFrame, dimension: int) -> CellIndex:
     """Write an index for approximate search, as the tables ``name`` and ``name_cells``."""
     corpus, count = stage_and_count(corpus)
-    centres = clustering.seed_centres(corpus, count, cell_count(count), dimension)
+    centres = clustering.rough_centres(corpus, count, cell_count(count), dimension)
     filed = corpus.withColumn("cell", clustering.nearest_cluster(centres))
     with store.update() as update:
         # Rebalancing keeps a cell in few files, but still splits one that is very large.

@@ -44,7 +44,8 @@ def record_rejects(spark: SparkSession, data_dir: str, *, output: str | None = N
     unseen.
     """
     rejects = records.rejected(_raw_items(spark, data_dir))
-    evidence = rejects.select(*_ITEM, "space_key", "reason", "payload")
+    raw = read_table(spark, data_dir, "raw_pages")
+    evidence = records.with_payloads(rejects, raw).select(*_ITEM, "space_key", "reason", "payload")
     return Store(spark, output).replace(tables.REJECTED_RECORDS, evidence).drop("payload")
 
 
