@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,6 +38,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^### `(\w+)`", guide, re.MULTILINE) == list(all_queries())
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command on one store, with a wiki of the given pages if it crawls."""
