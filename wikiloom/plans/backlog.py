@@ -36,11 +36,13 @@ def work_off(
     last_finished = store.progress(_LAST_FINISHED)
     waiting = landed if last_finished is None else landed.where(F.col("load_id") > last_finished)
     records = landed_records(waiting)
+    begun = F.col("load_id").eqNullSafe(store.progress(_PENDING, {}).get("load_id"))
+    unmerged_pages = page_rows(one_per_load(records.where(~begun)), "load_id")
     with scratch_scope(store.spark):
         # Sorting the backlog into its loads once saves scanning all of it for each of them.
         all_pages, all_edges, loads = concurrently(
             store.spark,
-            lambda: stage(page_rows(one_per_load(records), "load_id"), partition_by="load_id"),
+            lambda: stage(unmerged_pages, partition_by="load_id"),
             lambda: stage(lowest_edges(edges(records, "load_id")), partition_by="load_id"),
             lambda: _count_by_load(waiting),
         )
@@ -73,8 +75,9 @@ def _count_by_load(landed: DataFrame) -> list[Row]:
 
 def _begin_with_pages(store: Store, pages: DataFrame, load: Row) -> None:
     with store.update() as update:
+        before = update.count(tables.PAGES)
         merge_pages(update, pages)
-        inserted = update.count(tables.PAGES) - store.count(tables.PAGES)
+        inserted = update.count(tables.PAGES) - before
         outcome = {
             "pages_inserted": inserted,
             "pages_replaced": load.pages - inserted,
@@ -85,9 +88,10 @@ def _begin_with_pages(store: Store, pages: DataFrame, load: Row) -> None:
 
 def _finish_with_edges(store: Store, load_edges: DataFrame) -> None:
     with store.update() as update:
+        before = update.count(tables.HIERARCHY)
         merge_edges(update, load_edges)
         report = store.progress(_PENDING) | {
-            "edges_inserted": update.count(tables.HIERARCHY) - store.count(tables.HIERARCHY),
+            "edges_inserted": update.count(tables.HIERARCHY) - before,
             "edges_after": update.count(tables.HIERARCHY),
         }
         update.append(tables.FINISHED_LOADS, local_table(store.spark, [report], _LOAD_REPORT))

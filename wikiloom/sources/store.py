@@ -16,7 +16,8 @@ from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wikiloom.operators.merge_rules import MERGE_RULES
@@ -56,7 +57,10 @@ class _Tables:
         return self._merged(rows, *pending) if pending else rows
 
     def count(self, name: str) -> int:
-        """The number of rows in a table; 0 if there is no such table."""
+        """The number of rows in a table; 0 if there is no such table.
+
+        Once asked for, it is kept up whenever the table is replaced, and costs no further job.
+        """
         if name not in self:
             return 0
         table = self._table(name)
@@ -133,7 +137,12 @@ class Update(_Tables):
 
     def replace(self, name: str, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
         """Replace or create a table, declared as ``schema`` if given, and return it as written."""
+        counted = Observation() if name in self and "rows" in self._table(name) else None
+        if counted:
+            rows = rows.observe(counted, F.count("*").alias("rows"))
         self._set(name, schema or rows.schema.toNullable(), [self._write(name, rows)])
+        if counted:
+            self._table(name).update(counted.get)
         return self.read(name)
 
     def replace_all(self, tables: dict[str, DataFrame]) -> None:
