@@ -1,4 +1,5 @@
 import math
+import time
 from datetime import UTC, date, datetime
 
 import pytest
@@ -49,9 +50,21 @@ def test_markup_becomes_one_line_of_text(spark):
     assert_cases(spark, markup.html_to_text, cases)
 
 
-def test_a_long_run_of_unclosed_brackets_is_kept_whole(spark):
-    tail = "x<" * 500_000
-    assert evaluate(spark, markup.html_to_text, [f"<b>{tail}"]) == [tail]
+@pytest.mark.parametrize("opening", ["x<", "<li x"])
+def test_a_long_run_of_unclosed_brackets_is_kept_whole_in_linear_time(spark, opening):
+    tail = opening * 500_000
+    started = time.monotonic()
+    assert evaluate(spark, markup.html_to_text, [f"<b><li>{tail}"]) == [f"- {tail}"]
+    assert time.monotonic() - started < 30
+
+
+def test_numeric_entities_of_any_length_are_decoded(spark):
+    cases = [
+        (f"a&#{'7' * 5000};b", "a\N{REPLACEMENT CHARACTER}b"),
+        (f"&#{'0' * 5000}65;", "A"),
+        (f"&#{'0' * 5000} &#x{'0' * 5000}41;", "\N{REPLACEMENT CHARACTER} A"),
+    ]
+    assert_cases(spark, markup.html_to_text, cases)
 
 
 @settings(max_examples=3, deadline=None, database=None)

@@ -19,6 +19,7 @@ def json_get(text: Column, path: str = "", as_type: str = "variant") -> Column:
 
     def read(parsed: Column) -> Column:
         whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
+        whole &= F.try_variant_get(parsed, "$[2]", "variant").isNull()
         return F.when(whole, F.try_variant_get(parsed, f"$[0]{path}", as_type))
 
     return F.get(F.transform(F.array(enclosed), read), 0)

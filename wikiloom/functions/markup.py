@@ -1,6 +1,7 @@
 """Plain text, sections and links from HTML and wiki storage markup."""
 
 import html
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -15,6 +16,9 @@ _BULLET = "- "
 
 # Anchored at the end of the last match, so that a text full of unclosed "<" is scanned only once.
 _UP_TO_NEXT_TAG = r"\G((?:[^<]++|<>)*+)<[^>]++>"
+_UP_TO_NEXT_ITEM = r"(?i)\G((?:[^<]++|<(?!li))*+)<li[^>]*+>"
+# No code point has eight decimal digits, leading zeros aside.
+_LONG_DECIMAL = re.compile("&#([0-9]{8,})")
 # Two or more white space characters, or a lone tab, line feed or no-break space.
 _COLLAPSED_SPACE = rf"{SPACE}(?:{SPACE}++|(?<=[\t\n\xA0]))"
 _SECTION_START = f"(?i)(?=<h[1-6](?:>|{SPACE}))"
@@ -29,7 +33,7 @@ def html_to_text(markup: Column) -> Column:
     fails. Null gives an empty text.
     """
     text = F.regexp_replace(or_empty(markup), f"(?i)<(?:br{SPACE}*+/?|/(?:{_BLOCK_TAGS}))>", " ")
-    text = F.regexp_replace(text, "(?i)<li[^>]*+>", _BULLET)
+    text = F.regexp_replace(text, _UP_TO_NEXT_ITEM, f"$1{_BULLET}")
     text = F.regexp_replace(text, _UP_TO_NEXT_TAG, "$1 ")
     text = F.arrow_udf(_decode_entities, StringType())(text)
     return strip(F.regexp_replace(text, _COLLAPSED_SPACE, " "))
@@ -51,5 +55,11 @@ def linked_page_ids(markup: Column) -> Column:
     return F.regexp_extract_all(or_empty(markup), F.lit(_PAGE_LINK), 1)
 
 
+def shorten_numeric_entities(text: str) -> str:
+    """``text`` with the same meaning, but no entity with more digits than Python will convert."""
+    return _LONG_DECIMAL.sub(lambda match: "&#0" + match[1].lstrip("0")[:8], text)
+
+
 def _decode_entities(texts: pa.Array) -> pa.Array:
-    return pa.array([html.unescape(text) for text in texts.to_pylist()], texts.type)
+    decoded = [html.unescape(shorten_numeric_entities(text)) for text in texts.to_pylist()]
+    return pa.array(decoded, texts.type)
