@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-SWEEPS = 3
+SWEEPS = 2
 
 
 class Chains:
@@ -34,7 +34,7 @@ class Messages(NamedTuple):
 
     @classmethod
     def along(cls, chains: Chains, scores: np.ndarray, pair_scores: np.ndarray) -> "Messages":
-        own, pair = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(pair_scores)
+        own, pair = _softmax(scores), np.exp(pair_scores)
         forward, backward = np.ones_like(own), np.ones_like(own)
         for at in chains.steps:
             forward[at] = _normalised((forward[at - 1] * own[at - 1]) @ pair)
@@ -52,21 +52,37 @@ class Messages(NamedTuple):
         """How often each label is expected to follow each other one."""
         at = self.chains.following
         left, right = self.forward[at - 1] * self.own[at - 1], self.backward[at] * self.own[at]
-        totals = ((left @ self.pair) * right).sum(axis=1, keepdims=True)
-        return self.pair * ((left / totals).T @ right)
+        return _expected_pairs(left, self.pair, right)
 
 
 class SkipEdges(NamedTuple):
-    """Nodes that mention the same thing, each linked to the previous mention."""
+    """Edges from every mention of a thing to its lead, the mention with most evidence of its own.
 
-    nodes: np.ndarray
-    chains: Chains
+    That takes one edge per mention, where linking all pairs would take their square.
+    """
+
+    leads: np.ndarray
+    others: np.ndarray
+    shares: np.ndarray
 
     @classmethod
-    def between(cls, nodes: np.ndarray, owners: np.ndarray, forms: np.ndarray) -> "SkipEdges":
-        order = np.lexsort((nodes, forms, owners))
-        changes = (np.diff(keys[order], prepend=-1) != 0 for keys in (owners, forms))
-        return cls(nodes[order], Chains(np.logical_or(*changes)))
+    def between(cls, mentions: np.ndarray, evidence: np.ndarray) -> "SkipEdges":
+        """``mentions`` is equal for nodes that mention the same thing, and 0 for all others."""
+        nodes = np.flatnonzero(mentions)
+        nodes = nodes[np.argsort(-evidence[nodes], kind="stable")]
+        things = np.unique_all(mentions[nodes])
+        leads = nodes[things.indices][things.inverse_indices]
+        is_other = leads != nodes
+        edges = things.counts[things.inverse_indices[is_other], None] - 1
+        return cls(leads[is_other], nodes[is_other], 1 / edges)
+
+
+class Propagated(NamedTuple):
+    """Scores that include what the skip edges say, and the label pairs expected on those edges."""
+
+    scores: np.ndarray
+    edges: SkipEdges
+    expected_pairs: np.ndarray
 
 
 def enclosed(scores: np.ndarray, chains: Chains, transitions: np.ndarray) -> np.ndarray:
@@ -78,20 +94,30 @@ def enclosed(scores: np.ndarray, chains: Chains, transitions: np.ndarray) -> np.
 
 
 def propagate(
-    scores: np.ndarray, chains: Chains, transitions: np.ndarray, skips: SkipEdges, agreement: np.ndarray
-) -> tuple[np.ndarray, Messages]:
-    """Loopy belief propagation: the scores plus what the skip edges say, and those messages.
-
-    Sweeps alternate between the text's chains and the chains of mentions, so evidence crosses any
-    number of mentions in one sweep.
+    scores: np.ndarray,
+    chains: Chains,
+    transitions: np.ndarray,
+    mentions: np.ndarray,
+    agreement: np.ndarray,
+) -> Propagated:
+    """Loopy belief propagation, in sweeps that alternate between the chains and the skip edges.
+
+    A lead hears the mean of its mentions' messages rather than their sum, so that mere repetition
+    neither makes a word an entity nor outvotes the one place that shows it to be one.
     """
-    informed = scores
+    informed, edges, pair = scores, None, np.exp(agreement)
     for _ in range(SWEEPS):
-        from_text = scores + Messages.along(chains, informed, transitions).heard()
-        across = Messages.along(skips.chains, from_text[skips.nodes], agreement)
-        informed = scores.copy()
-        informed[skips.nodes] += across.heard()
-    return informed, across
+        along = Messages.along(chains, informed, transitions)
+        edges = edges or SkipEdges.between(mentions, -along.marginals()[:, 0])
+        from_text = scores + along.heard()
+        others = _softmax(from_text[edges.others])
+        inward = np.log(others @ pair.T) * edges.shares
+        heard = np.zeros_like(scores)
+        np.add.at(heard, edges.leads, inward)
+        leads = _softmax((from_text + heard)[edges.leads] - inward)
+        heard[edges.others] = np.log(leads @ pair)
+        informed = scores + heard
+    return Propagated(informed, edges, _expected_pairs(leads, pair, others))
 
 
 def viterbi(scores: np.ndarray, chains: Chains, transitions: np.ndarray) -> np.ndarray:
@@ -126,5 +152,14 @@ def best_span_gain(starting: np.ndarray, continuing: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(starting - totals) + np.maximum.accumulate(totals[::-1])[::-1]
 
 
+def _expected_pairs(left: np.ndarray, pair: np.ndarray, right: np.ndarray) -> np.ndarray:
+    totals = ((left @ pair) * right).sum(axis=1, keepdims=True)
+    return pair * ((left / totals).T @ right)
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    return _normalised(np.exp(scores - scores.max(axis=1, keepdims=True)))
+
+
 def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=1, keepdims=True)

@@ -37,7 +37,7 @@ def word(random: Random) -> str:
 
 
 def prose(random: Random, words: int, sprinkled: Sequence[str] = ()) -> str:
-    """Running text that means nothing. Now and then it uses one of the ``sprinkled`` words."""
+    """Text that means nothing, now and then with a ``sprinkled`` word, or in a junk style."""
     parts, capital = [], random.random() < 0.5
     for _ in range(words):
         choice = random.random()
@@ -47,7 +47,10 @@ def prose(random: Random, words: int, sprinkled: Sequence[str] = ()) -> str:
         parts.append((part.capitalize() if capital or random.random() < 0.05 else part) + mark)
         capital = mark.endswith((".", "!", "?"))
     text = " ".join(parts)
-    return text.upper() if random.random() < 0.04 else text
+    stutter = random.choice(" \n").join([" ".join(parts[: random.randint(1, 2)]).title()] * words)
+    cluttered = f"{random.choice(_MARKS[-9:])} ".join(parts)
+    styles = text, text.upper(), text.title(), stutter, cluttered, cluttered.upper()
+    return random.choices(styles, (82, 3, 4, 5, 3, 3))[0]
 
 
 def fill(random: Random, template: str, slots: Mapping[str, Slot]) -> Example:

@@ -1,6 +1,7 @@
 """A sparse logistic regression from the word n-grams of a paragraph to its licence family."""
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -45,6 +46,8 @@ class LicenseModel:
         families = [UNKNOWN, *sorted({family for _, family in examples} - {UNKNOWN})]
         truth = np.array([families.index(family) for _, family in examples], int)
         present = [(n, gram) for n, (text, _) in enumerate(examples) for gram in _features(text)]
+        uses = Counter(gram for _, gram in present)
+        present = [(n, gram) for n, gram in present if uses[gram] > 1]
         rows = np.array([n for n, _ in present], int)
         grams, columns = np.unique([gram for _, gram in present], return_inverse=True)
 

@@ -10,17 +10,17 @@ STREETS = "street avenue road lane boulevard drive"
 MONTHS = "january february march april may june july august september october november december"
 
 _INTRODUCTIONS = (
-    "{title}. {last}",
-    "{title} {last}",
-    "{title}. {first} {last}",
-    "my name is {first} {last}",
-    "Name: {first} {last}",
-    "Dear {last},",
-    "Dear {first} {last},",
-    "Regards,\n{first} {last}",
-    "Sincerely, {first} {last}",
-    "the patient {first} {last}",
-    "Customer: {first} {last}",
+    "{title}. {last:same}",
+    "{title} {last:same}",
+    "{title}. {first} {last:same}",
+    "my name is {first} {last:same}",
+    "Name: {first} {last:same}",
+    "Dear {last:same},",
+    "Dear {first} {last:same},",
+    "Regards,\n{first} {last:same}",
+    "Sincerely, {first} {last:same}",
+    "the patient {first} {last:same}",
+    "Customer: {first} {last:same}",
 )
 # On their own, these say nothing about what the capitalised word is.
 _MENTIONS = ("{X:same}", "{X:same}", "with {X:same}", "{X:same} said", "{X:same}'s", "{X:upper}")

@@ -30,8 +30,8 @@ _SENTENCES = (
     "Authorization: Bearer {web_token}",
     "Authorization: Basic {encoded}",
     "{scheme}://{word}:{password}@{word}.example/{word}",
-    "-----BEGIN RSA PRIVATE KEY-----\n{key_block}\n-----END RSA PRIVATE KEY-----",
-    "-----BEGIN PRIVATE KEY-----\n{key_block}\n-----END PRIVATE KEY-----",
+    "-----BEGIN RSA PRIVATE KEY-----\n{key_line}\n{encoded}\n-----END RSA PRIVATE KEY-----",
+    "-----BEGIN PRIVATE KEY-----\n{key_line}\n{key_line}\n{encoded}\n-----END PRIVATE KEY-----",
     "{issued}",
     "{issued}",
     "{web_token}",
@@ -76,7 +76,7 @@ _SLOTS: dict[str, Slot] = {
     "issued": ("secret", _issued),
     "random": ("secret", lambda random: characters(random, _ALPHANUMERIC, 32, 48)),
     "encoded": ("secret", lambda random: _encoded(random, random.randint(22, 43)) + "=" * random.randint(0, 2)),
-    "key_block": ("secret", lambda random: "\n".join(_encoded(random, 64) for _ in range(random.randint(2, 6)))),
+    "key_line": ("secret", lambda random: _encoded(random, 64)),
     "web_token": ("secret", lambda random: "eyJ" + ".".join(characters(random, _ALPHANUMERIC + "-_", 20, 50) for _ in range(3))),
     "secret_name": (None, lambda random: random.choice(_SECRET_NAMES)),
     "plain_name": (None, lambda random: random.choice(_PLAIN_NAMES)),

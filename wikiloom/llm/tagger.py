@@ -24,8 +24,12 @@ Example = tuple[str, Sequence[Span]]
 
 _TOKENS_AT_ONCE = 8192
 # Mentions join the loopy sweeps if one of them is within this score of being labelled on its own.
-_DOUBT = 2.0
-_BATCH, _RATE, _DECAY = 48, 0.5, 2e-3
+_DOUBT = 4.0
+_BATCH = 48
+# Step sizes and L2 penalties, in the order of ``Weights``. Dozens of token weights add up to one
+# score, so they move slowly and are held small.
+_RATES = (0.06, 0.06, 0.15, 0.3)
+_PENALTIES = (0.03, 0.001, 0.001, 0.001)
 
 
 class Weights(NamedTuple):
@@ -55,7 +59,7 @@ class Tagger:
 
     @classmethod
     def train(cls, scheme: Scheme, examples: Sequence[Example], epochs: int = 4) -> "Tagger":
-        """Maximise the conditional likelihood by AdaGrad, with loopy marginals for skip edges."""
+        """Maximise the conditional likelihood by RMSProp, with loopy marginals for skip edges."""
         reader = Reader(scheme)
         batches = [_labelled(reader, scheme, examples[n : n + _BATCH]) for n in range(0, len(examples), _BATCH)]
         names = sorted({name for known in reader.types for name in known})
@@ -64,13 +68,16 @@ class Tagger:
         weights = Weights(*(np.zeros((*shape, labels)) for shape in shapes))
         tagger = cls(scheme, {name: number for number, name in enumerate(names)}, weights)
         described = tagger.attribute_rows(list(reader.types))
-        squares = [np.ones_like(part) for part in weights]
-        for tokens, truth in batches * epochs:
+        squares = [np.zeros_like(part) for part in weights]
+        steps = batches * epochs
+        for step, (tokens, truth) in enumerate(steps):
             gradients = tagger._gradients(described, tokens, truth)
-            for part, gradient, square in zip(weights, gradients, squares, strict=True):
-                gradient -= _DECAY * part
-                square += gradient**2
-                part += _RATE * gradient / np.sqrt(square)
+            for part, gradient, square, rate, penalty in zip(
+                weights, gradients, squares, _RATES, _PENALTIES, strict=True
+            ):
+                gradient -= penalty * part
+                square += (gradient**2 - square) / min(step + 1, 5)
+                part += 2 * rate * (1 - step / len(steps)) * gradient / np.sqrt(square + 0.01)
         return tagger
 
     @cached_property
@@ -97,6 +104,11 @@ class Tagger:
             total += by_type.take(types, axis=0)
         return total
 
+    def propagate(
+        self, scores: np.ndarray, chains: crf.Chains, mentions: np.ndarray
+    ) -> crf.Propagated:
+        return crf.propagate(scores, chains, self.transitions, mentions, self.weights.agreement)
+
     def _gradients(self, described: np.ndarray, tokens: Tokens, truth: np.ndarray) -> Weights:
         everyone, transitions = np.arange(len(truth)), self.transitions
         observed = np.eye(len(transitions))[truth]
@@ -104,13 +116,13 @@ class Tagger:
         scores = self.scores(described @ self.weights.tokens, tokens, everyone)
         scores = crf.enclosed(scores, chains, transitions)
         agreement = np.zeros_like(transitions)
-        if len(mentions := np.flatnonzero(tokens.forms)):
-            skips = crf.SkipEdges.between(mentions, tokens.owners[mentions], tokens.forms[mentions])
-            scores, across = crf.propagate(scores, chains, transitions, skips, self.weights.agreement)
-            agreement = _pair_counts(observed[skips.nodes], skips.chains) - across.expected_pairs()
+        if self.scheme.skip_edges:
+            scores, edges, expected = self.propagate(scores, chains, tokens.mentions)
+            agreement = observed[edges.leads].T @ observed[edges.others] - expected
         along = crf.Messages.along(chains, scores, transitions)
         errors = observed - along.marginals()
-        moves = _pair_counts(observed, chains) - along.expected_pairs()
+        moves = observed[chains.following - 1].T @ observed[chains.following]
+        moves -= along.expected_pairs()
         moves[0] += errors[chains.first].sum(axis=0)
         moves[:, 0] += errors[chains.last].sum(axis=0)
         by_label = np.ascontiguousarray(errors.T)
@@ -149,17 +161,16 @@ class Decoder:
         return found
 
     def _labels(self, tokens: Tokens) -> np.ndarray:
-        transitions, agreement = self._tagger.transitions, self._tagger.weights.agreement
+        tagger = self._tagger
         undecided, linked = self._undecided(tokens)
         at = np.flatnonzero(undecided)
         chains = crf.Chains(np.diff(at + tokens.owners[at], prepend=-2) != 1)
-        scores = crf.enclosed(self._tagger.scores(self._type_scores, tokens, at), chains, transitions)
+        scores = tagger.scores(self._type_scores, tokens, at)
+        scores = crf.enclosed(scores, chains, tagger.transitions)
         if linked.any():
-            mentions = np.flatnonzero(linked[at])
-            skips = crf.SkipEdges.between(mentions, tokens.owners[linked], tokens.forms[linked])
-            scores, _ = crf.propagate(scores, chains, transitions, skips, agreement)
+            scores = tagger.propagate(scores, chains, tokens.mentions[at] * linked[at]).scores
         labels = np.zeros(len(undecided), np.int64)
-        labels[at] = crf.viterbi(scores, chains, transitions)
+        labels[at] = crf.viterbi(scores, chains, tagger.transitions)
         return labels
 
     def _undecided(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
@@ -168,15 +179,13 @@ class Decoder:
         blocks = np.split(np.arange(count), range(_TOKENS_AT_ONCE, count, _TOKENS_AT_ONCE))
         scores = (self._tagger.scores(self._type_scores, tokens, block) for block in blocks)
         gains = np.concatenate([crf.label_gains(block, transitions) for block in scores], axis=1)
-        best, linked = crf.best_span_gain(*gains), np.zeros(count, bool)
-        if len(mentions := np.flatnonzero(tokens.forms)):
-            nodes, groups = crf.SkipEdges.between(mentions, tokens.owners[mentions], tokens.forms[mentions])
-            sizes = groups.last - groups.first + 1
-            doubtful = (np.maximum.reduceat(best[nodes], groups.first) > -_DOUBT) & (sizes > 1)
-            linked[nodes] = np.repeat(doubtful, sizes)
+        best, linked = crf.best_span_gain(*gains), tokens.mentions != 0
+        if linked.any():
+            doubtful = tokens.mentions[linked & (best > -_DOUBT)]
+            linked[linked] = np.isin(tokens.mentions[linked], doubtful)
             agreement = self._tagger.weights.agreement
-            support = (agreement - agreement[:, :1]).max() + (agreement - agreement[:1]).max()
-            best = crf.best_span_gain(*(gains + support * linked))
+            support = (agreement - agreement[:, :1]).max()
+            best = crf.best_span_gain(*(gains + np.float32(support) * linked))
         return (best >= 0) | linked, linked
 
 
@@ -190,7 +199,3 @@ def _labelled(reader: Reader, scheme: Scheme, examples: Sequence[Example]) -> tu
             truth[inside] = 2 * scheme.kinds.index(kind) + 2
             truth[inside[:1]] -= 1
     return tokens, truth
-
-
-def _pair_counts(observed: np.ndarray, chains: crf.Chains) -> np.ndarray:
-    return observed[chains.following - 1].T @ observed[chains.following]

@@ -5,10 +5,11 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow.compute as pc
 import xxhash
 
 from wikiloom.llm.arrays import Memo, Texts, run_sums
@@ -21,7 +22,10 @@ _BLANKS = " \t\n\v\f\r"
 _LENGTH_STEPS = (2, 3, 4, 5, 6, 9, 13, 17, 20, 32)
 _RUNS = re.compile(r"[0-9]+|[A-Z]+(?![a-z])|[A-Z]?[^0-9A-Z]+")
 _HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
+_ACCENTS = re.compile("[\u0300-\u036f]")
 _TYPE_BITS = 20
+# A large odd number, whose multiples keep the mentions of different texts apart.
+_SCATTER = 0x1E3779B97F4A7C15
 
 # By the first byte of a character. Alphabetic scripts form words; any other character stands alone.
 _IS_BLANK = np.isin(np.arange(256), list(_BLANKS.encode()))
@@ -47,12 +51,16 @@ class Scheme:
 
 
 class Tokens(NamedTuple):
-    """The tokens of several texts. A token includes the white space before it."""
+    """The tokens of several texts, each with the number of its text in ``owners``.
+
+    ``ends`` and ``lengths`` are in code points of that text. ``mentions`` is equal for similar
+    capitalised words and numbers of one text, and 0 for other tokens.
+    """
 
     owners: np.ndarray
     ends: np.ndarray
     lengths: np.ndarray
-    forms: np.ndarray
+    mentions: np.ndarray
     padded_types: np.ndarray
     files: np.ndarray
 
@@ -71,7 +79,7 @@ class Reader:
         self._describe_all = Memo(lambda pieces: map(self._describe, pieces))
 
     def read(self, texts: Texts) -> Tokens:
-        """``ends`` and ``lengths`` are in code points of the token's own text, without white space."""
+        """Each piece is a token with the white space before it, and is described only once."""
         places = np.flatnonzero(np.append(texts.data & 0xC0 != 0x80, True))
         text_starts, leads = np.searchsorted(places, texts.bounds), texts.data[places[:-1]]
         in_word, filled = _IN_WORD[leads], ~_IS_BLANK[leads]
@@ -81,15 +89,19 @@ class Reader:
         cuts = np.flatnonzero(is_cut)
         strings, pieces = texts.cut(places[cuts])
         is_token = filled[cuts[1:] - 1]
-        ends, pieces, strings = cuts[1:][is_token], pieces[is_token], strings.to_pylist()
+        ends, pieces = cuts[1:][is_token], pieces[is_token]
         bounds = np.searchsorted(ends, text_starts, "right")
         owners = np.repeat(np.arange(len(texts.strings)), np.diff(bounds))
-        forms, types = np.divmod(np.array(self._describe_all(strings), np.int64), 1 << _TYPE_BITS)
-        lengths = np.array([len(string.lstrip(_BLANKS)) for string in strings], np.int64)
-        types = types[pieces]
-        padded = np.insert(types, np.repeat(bounds, _REACH), 0)
-        files = self._file_features(types, bounds)
-        return Tokens(owners, ends - text_starts[owners], lengths[pieces], forms[pieces], padded, files)
+        described = np.array(self._describe_all(strings.to_pylist()), np.int64)[pieces]
+        forms, types = described >> _TYPE_BITS, described & (1 << _TYPE_BITS) - 1
+        return Tokens(
+            owners,
+            ends - text_starts[owners],
+            pc.utf8_length(pc.ascii_ltrim_whitespace(strings)).to_numpy()[pieces],
+            (forms + owners * _SCATTER) * (forms != 0),
+            np.insert(types, np.repeat(bounds, _REACH), 0),
+            self._file_features(types, bounds),
+        )
 
     def _file_features(self, types: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """One row per text. Its first feature is always set, and serves as the bias."""
@@ -103,15 +115,19 @@ class Reader:
         token = piece.lstrip(_BLANKS)
         gap = "none" if token == piece else "line" if "\n" in piece else "space"
         shape = _shape(token)
-        length = bisect_right(_LENGTH_STEPS, len(token))
-        attributes = [f"gap={gap}", f"shape={shape}", f"gap={gap},{shape}", f"length={length},{shape}"]
         # In a name such as dbPassword, the last part says what it is.
         word = _RUNS.findall(token)[-1] if shape == "camel" else token
-        if cue := self._scheme.cue_of.get(word.lower()):
-            attributes.append(f"cue={cue}")
-        is_mention = self._scheme.skip_edges and shape != "lower" and len(token) > 2 and not cue
+        cue = self._scheme.cue_of.get(word.lower())
+        attributes = _attributes(gap, shape, bisect_right(_LENGTH_STEPS, len(token)), cue)
+        is_mention = shape != "lower" and self._scheme.skip_edges and len(token) > 2 and not cue
         form = xxhash.xxh64_intdigest(_folded(token)) >> _TYPE_BITS + 1 if is_mention else 0
-        return form << _TYPE_BITS | self.types.setdefault(tuple(attributes), len(self.types))
+        return form << _TYPE_BITS | self.types.setdefault(attributes, len(self.types))
+
+
+@cache
+def _attributes(gap: str, shape: str, length: int, cue: str | None) -> tuple[str, ...]:
+    always = f"gap={gap}", f"shape={shape}", f"gap={gap},{shape}", f"length={length},{shape}"
+    return (*always, f"cue={cue}") if cue else always
 
 
 def _shape(token: str) -> str:
@@ -136,5 +152,4 @@ def _shape(token: str) -> str:
 
 def _folded(token: str) -> bytes:
     """What similar mentions share: the token without case and accents."""
-    letters = unicodedata.normalize("NFD", token.casefold())
-    return "".join(letter for letter in letters if not unicodedata.combining(letter)).encode()
+    return _ACCENTS.sub("", unicodedata.normalize("NFD", token.casefold())).encode()
