@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Working arrays are several times the size of their texts, so a batch is taken in slices.
 SLICE_BYTES = 2 * 1024 * 1024
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 800_000
 
 
 class Texts(NamedTuple):
@@ -41,13 +41,16 @@ class Memo:
         self._compute = compute
         self._known: dict = {}
 
-    def __call__(self, keys: list[str]) -> list:
-        known = self._known
+    def __call__(self, strings: pa.Array) -> list:
+        known, keys = self._known, strings.to_numpy(zero_copy_only=False).tolist()
         if len(known) > MEMO_ENTRIES:
             known.clear()
-        missing = [key for key in keys if key not in known]
-        known.update(zip(missing, self._compute(missing), strict=True))
-        return [known[key] for key in keys]
+        values = list(map(known.get, keys))
+        missing = [place for place, value in enumerate(values) if value is None]
+        computed = self._compute([keys[place] for place in missing])
+        for place, value in zip(missing, computed, strict=True):
+            known[keys[place]] = values[place] = value
+        return values
 
 
 def slices(column: pa.Array) -> Iterator[Texts]:
@@ -81,6 +84,11 @@ def distinct(values: pa.Array | np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy()
 
 
+def byte_set(members: Iterable[int]) -> np.ndarray:
+    """A table that says for each byte whether it is one of these."""
+    return np.isin(np.arange(256), list(members))
+
+
 def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of the values between each two successive bounds."""
     totals = np.zeros(len(values) + 1, np.int64)

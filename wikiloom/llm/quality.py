@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wikiloom.llm.arrays import Texts, distinct, per_text, run_sums
+from wikiloom.llm.arrays import Texts, byte_set, distinct, per_text, run_sums
 from wikiloom.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from wikiloom.operators.relational import with_computed
 from wikiloom.sources.scratch import stage
@@ -128,7 +128,7 @@ def _vote(bad: Column, good: Column | None = None) -> Column:
 def _count_signals(texts: Texts) -> pa.Array:
     counts = _word_signals(texts) | _line_signals(texts)
     for name, characters in (("n_symbols", SYMBOLS), ("n_exclamations", b"!")):
-        found = np.flatnonzero(np.isin(np.arange(256), list(characters))[texts.data])
+        found = np.flatnonzero(byte_set(characters)[texts.data])
         counts[name] = np.diff(np.searchsorted(found, texts.bounds))
     return pa.StructArray.from_arrays([counts[name] for name in SIGNALS], SIGNALS)
 

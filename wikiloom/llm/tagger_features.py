@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow.compute as pc
 import xxhash
 
-from wikiloom.llm.arrays import Memo, Texts, run_sums
+from wikiloom.llm.arrays import Memo, Texts, byte_set, run_sums
 
 # A token's label depends on the tokens at these distances.
 OFFSETS = (-5, -4, -3, -2, -1, 0, 1, 2, 3)
@@ -28,7 +28,7 @@ _TYPE_BITS = 20
 _SCATTER = 0x1E3779B97F4A7C15
 
 # By the first byte of a character. Alphabetic scripts form words; any other character stands alone.
-_IS_BLANK = np.isin(np.arange(256), list(_BLANKS.encode()))
+_IS_BLANK = byte_set(_BLANKS.encode())
 _IN_WORD = np.array([bytes([byte]).isalnum() or 0xC3 <= byte <= 0xE1 for byte in range(256)])
 
 
@@ -92,7 +92,7 @@ class Reader:
         ends, pieces = cuts[1:][is_token], pieces[is_token]
         bounds = np.searchsorted(ends, text_starts, "right")
         owners = np.repeat(np.arange(len(texts.strings)), np.diff(bounds))
-        described = np.array(self._describe_all(strings.to_pylist()), np.int64)[pieces]
+        described = np.array(self._describe_all(strings), np.int64)[pieces]
         forms, types = described >> _TYPE_BITS, described & (1 << _TYPE_BITS) - 1
         return Tokens(
             owners,

@@ -1,23 +1,28 @@
 """Texts as token ids, by a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import string
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from wikiloom.llm.arrays import Memo, Texts
+from wikiloom.llm.arrays import Memo, Texts, byte_set
 
 # In a DataFrame, a run of ids is a binary value of little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
 # The first bytes of the white space characters beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_PIECES_AT_ONCE = 4096
-_PROBE = "Of the 12 345 words, it's   in the\n\n first line . \t Déjà vu, ΟΔΟΣ 'd !"
+_PUNCTUATION = b"!\"#$%&)*,.:;?"
+_LETTERS = byte_set(string.ascii_letters.encode())
+_PIECES_AT_ONCE = 256
+_PROBE = "Of the 12 345 words, it's   in the\n\n first line . \t Déjà vu, ΟΔΟΣ.\nAnd so: 'd !"
 
 
 @dataclass(frozen=True)
@@ -35,7 +40,7 @@ class Vocabulary:
             object.__setattr__(self, "file", os.path.join(os.environ["TOKENIZER_DIR"], self.file))
 
     def largest_id(self) -> int:
-        return max(_encoder(self.file).largest_id(), self.end_id)
+        return max(_encoder(self.file).largest_id, self.end_id)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds between the texts."""
@@ -51,36 +56,33 @@ def id_runs(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
 class _Encoder:
     """Gives the tokenizer each distinct word once, instead of every occurrence.
 
-    That is right for a tokenizer whose tokens never reach across the space before a word, as in
-    byte-level and word-level BPE. One that fails a trial of this is given whole texts.
+    Texts are cut at the white space before a word, and between a word and the punctuation after it.
+    In byte-level and word-level BPE no token reaches across those places. A tokenizer that fails a
+    trial of this is given whole texts.
     """
 
     def __init__(self, file: str):
         # A task has one core, which the library would otherwise exceed.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = tokenizer = Tokenizer.from_file(file)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.largest_id = max(tokenizer.get_vocab().values())
+        special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        self._starts_word = ~byte_set([*range(33), *_SPACE_LEADS, *(token[0] for token in special)])
+        self._follows_word = byte_set(set(_PUNCTUATION).difference(*special))
+        # The text between added tokens is encoded on its own, so one call serves many pieces.
+        self._separator = f"\0{uuid.uuid4().hex[:12]}"
+        tokenizer.add_special_tokens([self._separator])
         self._ids_of = Memo(self._tokenize)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._starts_word = np.arange(256) > ord(" ")
-        self._starts_word[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
         by_word, _ = self.encode(Texts.of(pa.array([_PROBE])), 0)
         if [by_word[:-1].tobytes()] != list(self._tokenize([_PROBE])):
-            self._starts_word[:] = False
-
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
+            self._starts_word[:] = self._follows_word[:] = False
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        is_cut = np.zeros(len(texts.data) + 1, bool)
-        spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
-        is_cut[spaces] = self._starts_word[texts.data[spaces + 1]]
-        is_cut[texts.bounds[1:] - 1] = False
-        is_cut[texts.bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(texts)
         words, pieces = texts.cut(cuts)
-        table = [*self._ids_of(words.to_pylist()), np.array(end_id, ID).tobytes()]
+        table = [*self._ids_of(words), np.array(end_id, ID).tobytes()]
         piece_bounds = np.searchsorted(cuts, texts.bounds)
         ended = np.insert(pieces, piece_bounds[1:], len(words))
         _, offsets, data = pa.array(table, pa.large_binary()).take(ended).buffers()
@@ -88,11 +90,24 @@ class _Encoder:
         bounds = starts[piece_bounds + np.arange(len(piece_bounds))] // ID.itemsize
         return np.frombuffer(data, ID, bounds[-1]), bounds
 
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        data, is_cut = texts.data, np.zeros(len(texts.data) + 1, bool)
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        is_cut[texts.bounds[1:] - 1] = False
+        marks = np.flatnonzero((data[1:] > ord(" ")) & (data[1:] <= max(_PUNCTUATION))) + 1
+        is_cut[marks] = self._follows_word[data[marks]] & _LETTERS[data[marks - 1]]
+        is_cut[texts.bounds] = True
+        return np.flatnonzero(is_cut)
+
     def _tokenize(self, pieces: list[str]) -> Iterator[bytes]:
+        separator_id = self._tokenizer.token_to_id(self._separator)
         for first in range(0, len(pieces), _PIECES_AT_ONCE):
-            batch = pieces[first : first + _PIECES_AT_ONCE]
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                yield np.array(encoding.ids, ID).tobytes()
+            joined = self._separator.join(pieces[first : first + _PIECES_AT_ONCE])
+            (encoding,) = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+            ids = np.array([separator_id, *encoding.ids, separator_id], ID)
+            content, places = ids.tobytes(), np.flatnonzero(ids == separator_id) * ID.itemsize
+            yield from [content[start + ID.itemsize : end] for start, end in pairwise(places.tolist())]
 
 
 @lru_cache(maxsize=1)
