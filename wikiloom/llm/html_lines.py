@@ -13,12 +13,17 @@ SECTIONS = frozenset("html body main article section div td center form".split()
 # Element names by the part they play in a page.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = frozenset(
-    "script style title template noscript svg iframe object canvas audio video select textarea button".split()
+    """
+    script style title template noscript svg iframe object canvas audio video select textarea button
+    """.split()
 )
 _FURNITURE = frozenset("nav aside header footer form menu dialog".split())
-_BLOCKS = HEADINGS | SECTIONS | _FURNITURE | frozenset(
-    "p pre blockquote ul ol li dl dt dd table caption tr th figure figcaption details summary address fieldset hgroup br hr".split()
-)
+_BLOCKS = frozenset(
+    """
+    p pre blockquote ul ol li dl dt dd table caption tr th figure figcaption details summary
+    address fieldset hgroup br hr
+    """.split()
+).union(HEADINGS, SECTIONS, _FURNITURE)
 _CLOSED_BY = {
     "p": _BLOCKS - {"br"},
     "li": {"li"},
@@ -100,7 +105,9 @@ class _Reader(HTMLParser):
         unseen = tag in _UNSEEN or _is_hidden(attributes) or (furniture and tag not in _BLOCKS)
         block = None
         if tag in _BLOCKS:
-            block = Block(tag, self._block, len(self.lines), 0, attributes.get("class", ""), furniture)
+            block = Block(
+                tag, self._block, len(self.lines), 0, attributes.get("class", ""), furniture
+            )
             self.blocks.append(block)
             self._block = block
         self._in_link |= tag == "a" and "href" in attributes
@@ -118,8 +125,13 @@ class _Reader(HTMLParser):
             if self._in_link:
                 self._link_chars += len(" ".join(data.split()))
 
+    def parse_marked_section(self, i, report=1):
+        """Browsers read ``<![`` as a comment. The base class may raise on it."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self):
-        super().close()
+        """End the last text, and drop a tag or comment that never ends, as browsers do."""
+        self.feed("<br>")
         while self._open:
             self._close(self._open[-1][0])
         self._end_line()
@@ -147,7 +159,12 @@ class _Reader(HTMLParser):
 
     def _is_named_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
         # In a code listing, "comment" names a colour.
-        if not attributes or tag in ("html", "body", "main", "h1") or self._open_counts["pre"] or self._open_counts["code"]:
+        if not attributes or tag in (
+            "html",
+            "body",
+            "main",
+            "h1",
+        ) or self._open_counts["pre"] or self._open_counts["code"]:
             return False
         names = " ".join(attributes.get(name, "") for name in ("class", "role"))
         # The id of a heading is made from its text.

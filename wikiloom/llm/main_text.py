@@ -6,6 +6,7 @@ clustering finds the page's own threshold. The lines above it are the content re
 then fitted to the page's elements, which gives them exact edges.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,8 +17,12 @@ from pyspark.sql import functions as F
 from wikiloom.llm.arrays import Texts, per_text
 from wikiloom.llm.html_lines import HEADINGS, SECTIONS, Block, Line, read_page
 
-# The article is the smallest element with this share of the text of the content regions.
+# The article grows from its densest section until it has the headline or this share of the content.
 _ARTICLE_SHARE = 0.6
+# In choosing that section, content beside the headline counts this many times.
+_HEADLINE_WEIGHT = 3
+# A line of up to this length may be the name or date that a reader's comment starts with.
+_LABEL_CHARS = 60
 # Clusters are told apart only if the ratios of one are this many times those of the other.
 _LEAST_CONTRAST = 2.0
 
@@ -49,8 +54,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     smoothed = smooth(ratios, sigma)
     # Smoothing may lift a line, but a long line is not lost for standing alone.
     content = (np.maximum(smoothed, ratios) >= threshold(smoothed)) & (chars > 0)
-    kept = _fit_to_elements(lines, blocks, chars * content) & eligible
-    return "\n".join(line.text for line, keep in zip(lines, kept, strict=True) if keep)
+    kept = _fit_to_elements(lines, blocks, chars * content, eligible)
+    return "\n".join(lines[number].text for number in kept)
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -76,67 +81,89 @@ def threshold(values: np.ndarray) -> float:
 def _furniture(lines: list[Line], blocks: list[Block]) -> np.ndarray:
     """The lines in elements that the page declares as menus, adverts, comments and the like.
 
-    Such an element is only a wrapper if it has the headline and most of the page's text. And the
-    header of an article may hold its headline.
+    Such an element is only a wrapper if it has a headline and a good part of the page's text.
     """
     chars = np.cumsum([0, *(len(line.text) for line in lines)])
-    is_headline = np.array([line.block.tag == "h1" for line in lines], bool)
-    headlines = np.append(0, np.cumsum(is_headline))
-    furniture = np.zeros(len(lines), bool)
-    marked_to = article_end = 0
-    for block in blocks:
-        first, end = block.first, block.end
-        if block.tag in ("article", "main"):
-            article_end = max(article_end, end)
-        if not block.declared_furniture or end <= marked_to:
-            continue
-        has_headline = headlines[end] > headlines[first]
-        if has_headline and block.tag != "header" and 2 * (chars[end] - chars[first]) > chars[-1]:
-            continue
-        furniture[first:end] = ~is_headline[first:end] if end <= article_end else True
-        marked_to = end
-    return furniture
-
-
-def _fit_to_elements(lines: list[Line], blocks: list[Block], content_chars: np.ndarray) -> np.ndarray:
-    """Keep the content regions inside the article, each extended to the edges of its section."""
-    in_article = np.zeros(len(lines), bool)
-    for block in _article(blocks, np.append(0, np.cumsum(content_chars))):
-        in_article[block.first : block.end] = True
+    headlines = np.cumsum([0, *(line.block.tag == "h1" for line in lines)])
+    depth = np.zeros(len(lines) + 1, int)
+    for block in (block for block in blocks if block.declared_furniture):
+        has_headline = block.tag != "header" and headlines[block.end] > headlines[block.first]
+        if not (has_headline and 3 * (chars[block.end] - chars[block.first]) > chars[-1]):
+            depth[block.first] += 1
+            depth[block.end] -= 1
+    return np.cumsum(depth[:-1]) > 0
+
+
+def _fit_to_elements(
+    lines: list[Line], blocks: list[Block], content: np.ndarray, eligible: np.ndarray
+) -> list[int]:
+    """The lines of the content regions in the article, extended to the edges of their sections."""
     section_of: dict[Block, Block] = {}
     for block in blocks:
         section_of[block] = block if _is_section(block) else section_of[block.parent]
-    with_content = {section_of[lines[n].block] for n in np.flatnonzero(content_chars * in_article)}
+    amounts: Counter[Block] = Counter()
+    for number in np.flatnonzero(content):
+        amounts[section_of[lines[number].block]] += content[number]
+    headlines = [number for number, line in enumerate(lines) if line.block.tag == "h1"]
+    headed = {section_of[lines[number].block] for number in headlines}
+    core = max(amounts, key=lambda s: amounts[s] * (_HEADLINE_WEIGHT if s in headed else 1))
+    parts = _article(core, headed, blocks, np.append(0, np.cumsum(content)))
+    sections = amounts.keys() - _comments(list(amounts), core, lines)
 
     def belongs(line: Line) -> bool:
-        # A line of nothing but links is navigation, unless it is a heading or a paragraph.
+        # A line of little but links is navigation, unless it is a heading or a paragraph.
         is_text = line.link_chars < 0.7 * len(line.text) or line.block.tag in HEADINGS | {"p"}
-        return line.block.tag == "h1" or (is_text and section_of[line.block] in with_content)
-
-    kept = in_article & np.array([belongs(line) for line in lines])
-    before = np.argmax(in_article) - 1
-    if before >= 0 and not any(lines[n].block.tag == "h1" for n in np.flatnonzero(kept)):
-        kept[before] = lines[before].block.tag == "h1" and not lines[before].link_chars
+        return is_text and section_of[line.block] in sections
+
+    within = (number for part in parts for number in range(part.first, part.end))
+    kept = [number for number in within if eligible[number] and belongs(lines[number])]
+    # The headline may stand in a header of the article, or just above it.
+    start, is_whole_page = parts[0].first, parts[0].tag in ("html", "body")
+    above = [n for n in headlines if kept and start - eligible[n] <= n < kept[0]]
+    if above and set(headlines).isdisjoint(kept) and (eligible[above[-1]] or not is_whole_page):
+        return [above[-1], *kept]
     return kept
 
 
-def _article(blocks: list[Block], content_before: np.ndarray) -> list[Block]:
-    """The element with most of the content, and its like if the article comes in parts."""
-    needed = _ARTICLE_SHARE * content_before[-1]
-    holder = [b for b in blocks if content_before[b.end] - content_before[b.first] >= needed][-1]
-    enclosing = list(_outwards(holder))
-    if article := next((block for block in enclosing if block.tag == "article"), None):
-        return [article]
-    core = next(block for block in enclosing if _is_section(block) or block.tag == "main")
-    if core.tag != "section" and not core.css_class:
-        return [core]
-    kind = (core.parent, core.tag, core.css_class)
-    return [block for block in blocks if (block.parent, block.tag, block.css_class) == kind]
+def _article(
+    core: Block, headed: set[Block], blocks: list[Block], content_before: np.ndarray
+) -> list[Block]:
+    """The element around the densest section that is the article, or its like parts."""
+    for block in _outwards(core):
+        if block.tag == "article":
+            return [block]
+    for whole in _outwards(core):
+        amount = content_before[whole.end] - content_before[whole.first]
+        if whole in headed or amount >= _ARTICLE_SHARE * content_before[-1]:
+            break
+    if whole.tag != "section" and (whole in headed or not whole.css_class):
+        return [whole]
+    if whole.parent in headed and whole.parent.tag not in ("html", "body"):
+        return [whole.parent]
+    return [block for block in blocks if _kind(block) == _kind(whole)]
+
+
+def _comments(sections: list[Block], core: Block, lines: list[Line]) -> set[Block]:
+    """Sections that come in a series, unlike the densest one, and each start with a short label."""
+
+    def is_labelled(section: Block) -> bool:
+        first = lines[section.first]
+        return len(first.text) <= _LABEL_CHARS and first.block.tag not in HEADINGS
+
+    labelled = [each for each in sections if each.first > core.first and is_labelled(each)]
+    series = Counter(map(_kind, labelled))
+    return {each for each in labelled if series[_kind(each)] > 1 and _kind(each) != _kind(core)}
+
+
+def _kind(block: Block) -> tuple:
+    return block.parent, block.tag, block.css_class
 
 
 def _is_section(block: Block) -> bool:
     """Whether a block groups lines. One around a single line is just that line's markup."""
-    return block.parent is None or (block.tag in SECTIONS and block.end - block.first > 1)
+    if block.parent is None or block.tag in ("article", "main"):
+        return True
+    return block.tag in SECTIONS and block.end - block.first > 1
 
 
 def _outwards(block: Block | None) -> Iterator[Block]:
