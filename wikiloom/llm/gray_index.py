@@ -48,7 +48,7 @@ class GrayIndex:
         self._levels.append(_Level(ones | zeros, ones))
 
     def close_pairs(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Every pair within ``max_distance`` bits once, as places in the given array, in batches."""
+        """Batches of all pairs within ``max_distance`` bits, as places in the given array."""
         everyone = np.arange(len(self._codes))
         root, no_difference = np.zeros_like(everyone), np.zeros(len(everyone), np.uint8)
         pending = [(len(self._levels) - 1, everyone, root, no_difference)]

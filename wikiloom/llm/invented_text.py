@@ -79,5 +79,8 @@ def amid_prose(random: Random, templates: Sequence[str], sprinkled: Sequence[str
     """One template made of several, with prose and line breaks around them."""
     parts = [prose(random, random.randint(0, 10), sprinkled)]
     for template in templates:
-        parts += [template + random.choice(("", "", "", ".", ",")), prose(random, random.randint(0, 10), sprinkled)]
+        parts += [
+            template + random.choice(("", "", "", ".", ",")),
+            prose(random, random.randint(0, 10), sprinkled),
+        ]
     return "".join(part + random.choice("   \n") for part in parts if part).rstrip()

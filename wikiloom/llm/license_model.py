@@ -25,7 +25,7 @@ _UNKNOWN_SHIFTS = np.linspace(-3, 3, 13)
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Calibrated scores of the ``families``: a bias, and weights for the few n-grams that have any."""
+    """Calibrated scores of the ``families``: a bias, and the weights of a few n-grams."""
 
     families: list[str]
     bias: list[float]
@@ -60,7 +60,9 @@ class LicenseModel:
         squares = np.ones_like(weights)
         for _ in range(_STEPS):
             errors = (np.eye(len(families))[:, truth] - _softmax(scores(weights))) * ~is_held_out
-            gradient = np.array([np.bincount(columns, error[rows], len(grams) + 1) for error in errors], float)
+            gradient = np.array(
+                [np.bincount(columns, error[rows], len(grams) + 1) for error in errors], float
+            )
             gradient[:, -1] = errors.sum(axis=1)
             squares = 0.9 * squares + gradient**2 + 0.01
             rates = _RATE / np.sqrt(squares)
@@ -86,9 +88,16 @@ def license_examples(count: int, seed: int) -> list[tuple[str, str]]:
     def example() -> tuple[str, str]:
         family = UNKNOWN if random.random() < 0.3 else random.choice(list(notices.NAMES))
         names = notices.NAMES.get(family, (*notices.OTHER_NAMES, f"{word(random)} License"))
-        wording = notices.WORDING.get(family, ()) if family != UNKNOWN else (*notices.OTHER_WORDING, "", "", "")
+        wording = notices.WORDING.get(family, ()) if family != UNKNOWN else (
+            *notices.OTHER_WORDING,
+            "",
+            "",
+            "",
+        )
         announced = random.choice(notices.ANNOUNCEMENTS).format(random.choice(names))
-        notice = (random.choice(wording) if wording and random.random() < 0.45 else announced).split()
+        notice = (
+            random.choice(wording) if wording and random.random() < 0.45 else announced
+        ).split()
         if len(notice) > 25 and random.random() < 0.3:
             del notice[random.randrange(10)]
         before, after = (prose(random, random.choice((0, 0, 8))) for _ in range(2))

@@ -4,47 +4,108 @@ UNKNOWN = "unknown"
 
 # For each family, the names by which notices refer to its licences.
 NAMES = {
-    "mit": ("MIT License", "MIT licensed", "License MIT", "License Identifier MIT", "Expat License"),
-    "apache": ("Apache License", "Apache License, Version 2.0", "Apache-2.0", "Apache Software License"),
+    "mit": (
+        "MIT License",
+        "MIT licensed",
+        "License MIT",
+        "License Identifier MIT",
+        "Expat License",
+    ),
+    "apache": (
+        "Apache License",
+        "Apache License, Version 2.0",
+        "Apache-2.0",
+        "Apache Software License",
+    ),
     "bsd": ("BSD License", "BSD 3-Clause", "BSD 2-Clause", "BSD-style license"),
     "isc": ("ISC License", "License Identifier ISC"),
     "mpl": ("Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0"),
-    "gpl": ("GNU General Public License", "GNU General Public License, version 3", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPLv3 license", "GPLv2 license"),
-    "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"),
+    "gpl": (
+        "GNU General Public License",
+        "GNU General Public License, version 3",
+        "GNU GPL",
+        "GPL-2.0",
+        "GPL-3.0",
+        "GPLv3 license",
+        "GPLv2 license",
+    ),
+    "lgpl": (
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "GNU LGPL",
+        "LGPL-2.1",
+        "LGPL-3.0",
+    ),
     "agpl": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0"),
-    "cc-by": ("CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 International License", "Creative Commons Attribution License"),
-    "cc-by-sa": ("CC BY-SA", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License", "Creative Commons Attribution-ShareAlike"),
-    "cc-by-nd": ("CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License", "Creative Commons Attribution-NoDerivs"),
-    "cc-by-nc": ("CC BY-NC", "CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 3.0", "Creative Commons Attribution-NonCommercial 4.0 International License", "Creative Commons Attribution-NonCommercial-ShareAlike", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
-    "public-domain": ("CC0 1.0", "Creative Commons Zero", "Public Domain Dedication", "the Unlicense"),
+    "cc-by": (
+        "CC BY 4.0",
+        "CC BY 3.0",
+        "Creative Commons Attribution 4.0 International License",
+        "Creative Commons Attribution License",
+    ),
+    "cc-by-sa": (
+        "CC BY-SA",
+        "CC BY-SA 4.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International License",
+        "Creative Commons Attribution-ShareAlike",
+    ),
+    "cc-by-nd": (
+        "CC BY-ND",
+        "CC BY-ND 4.0",
+        "Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "Creative Commons Attribution-NoDerivs",
+    ),
+    "cc-by-nc": (
+        "CC BY-NC",
+        "CC BY-NC 4.0",
+        "CC BY-NC-SA 4.0",
+        "CC BY-NC-ND 3.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International License",
+        "Creative Commons Attribution-NonCommercial-ShareAlike",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives",
+    ),
+    "public-domain": (
+        "CC0 1.0",
+        "Creative Commons Zero",
+        "Public Domain Dedication",
+        "the Unlicense",
+    ),
     "proprietary": ("proprietary license",),
 }
 
 # For each family, telling sentences of its standard wording.
 WORDING = {
     "mit": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        "software and associated documentation files",
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
     ),
     "apache": (
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "you may not use this file except in compliance with the License. You may obtain a copy "
+        "of the License at",
         "http://www.apache.org/licenses/LICENSE-2.0",
     ),
     "bsd": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met",
     ),
     "isc": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted",
     ),
     "mpl": ("If a copy of the MPL was not distributed with this file, You can obtain one at",),
     "gpl": (
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation",
     ),
     "lgpl": (
-        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation",
     ),
     "agpl": (
-        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation",
     ),
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",

@@ -31,10 +31,11 @@ def scan_licenses(
 ) -> DataFrame:
     """For every row ``doc_id``, ``license``, ``probability``, ``containment`` and ``notices``.
 
-    ``notices`` has the confirmed paragraphs in order: their ``paragraph`` number from 0, ``family``,
-    ``probability`` and ``containment``, the share of a template's word pairs that they have. The
-    other columns describe the most probable notice, the first on a tie; a mere reservation of rights
-    yields to any licence. Without a notice, as for a null text, they are "unknown" and nulls.
+    ``notices`` has the confirmed paragraphs in order: their ``paragraph`` number from 0,
+    ``family``, ``probability`` and ``containment``, the share of a template's word pairs that they
+    have. The other columns describe the most probable notice, the first on a tie; a mere
+    reservation of rights yields to any licence. Without a notice, as for a null text, they are
+    "unknown" and nulls.
     """
     model = model or default_model()
     pairs = {family: [word_pairs(text) for text in texts] for family, texts in templates.items()}
@@ -48,7 +49,9 @@ def scan_licenses(
             predicted["probability"].alias("probability"),
             containment.alias("containment"),
         )
-        return F.when((predicted["family"] != UNKNOWN) & (predicted["probability"] >= min_probability), notice)
+        return F.when(
+            (predicted["family"] != UNKNOWN) & (predicted["probability"] >= min_probability), notice
+        )
 
     def examine(paragraph: Column, number: Column) -> Column:
         return _let(
@@ -58,7 +61,9 @@ def scan_licenses(
 
     paragraphs = F.split(F.coalesce("text", F.lit("")), _PARAGRAPH_BREAK)
     notices = F.filter(F.transform(paragraphs, examine), lambda n: n.containment >= min_containment)
-    ranked = F.transform("notices", lambda n: F.struct(n.family == "proprietary", -n.probability, n.alias("notice")))
+    ranked = F.transform(
+        "notices", lambda n: F.struct(n.family == "proprietary", -n.probability, n.alias("notice"))
+    )
     best = F.array_min(ranked)["notice"]
     return with_computed(docs.select("doc_id", "text"), notices=notices).select(
         "doc_id",
@@ -71,7 +76,10 @@ def scan_licenses(
 
 def _ngrams(paragraph: Column) -> Column:
     def with_pairs(words: Column) -> Column:
-        return F.concat(words, F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))))
+        return F.concat(
+            words,
+            F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))),
+        )
 
     normalised = F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens"))
     return _let(F.regexp_extract_all(normalised, F.lit(_WORD), 0), with_pairs)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.llm.rows import row_key, take_rows, with_rank
@@ -19,7 +19,7 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Mixture:
-    """The sources share ``budget`` times all words by weight, none beyond ``max_epochs`` its own."""
+    """Sources share ``budget`` times all words by weight, none over ``max_epochs`` of its own."""
 
     weighting: Weighting
     budget: float = 1.0
@@ -50,7 +50,7 @@ def repeating_weights(weights: Sequence[float]) -> Weighting:
 
 
 def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """For every row ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``, ``copies``.
+    """Every row's ``size``, its ``source_size`` and ``target``, words ``taken`` and ``copies``.
 
     Sizes are in words, 0 for a null text, and a null source is a source. Every document of a source
     expects ``target / source_size`` copies. These are added up in order of size, from one random
@@ -58,7 +58,8 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     copies are the expected number rounded up or down, and a source misses its target by less than
     its largest document. Ties in size are ordered by a hash of the id, so reruns agree.
     """
-    return _sample(docs.select("doc_id", "source", _size(), F.col("doc_id").alias("key")), mixture).select(
+    sizes = docs.select("doc_id", "source", _size(), F.col("doc_id").alias("key"))
+    return _sample(sizes, mixture).select(
         "doc_id",
         "size",
         "source_size",
@@ -70,12 +71,12 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Every row, with all its columns and its own id, as many times as ``plan_mixture`` takes it."""
+    """Every row, with all its columns and its own id, as often as ``plan_mixture`` takes it."""
     sampled = _sample(docs.select("doc_id", "source", _size(), row_key(docs).alias("key")), mixture)
     return take_rows(docs, sampled.groupBy("key").agg(F.sum("copies").alias("copies")))
 
 
-def _size():
+def _size() -> Column:
     return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
 
 

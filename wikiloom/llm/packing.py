@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.llm.arrays import slices, whole_text
@@ -16,7 +16,9 @@ from wikiloom.sources.inputs import local_table
 from wikiloom.sources.scratch import stage
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
-_SLOTS = "length long, first_rank long, ranks long, each long, first_sequence long, first_offset long"
+_SLOTS = """
+    length long, first_rank long, ranks long, each long, first_sequence long, first_offset long
+"""
 
 
 @dataclass(frozen=True)
@@ -95,21 +97,23 @@ def pack(pieces: DataFrame, settings: Packing = Packing()) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``token_ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """Each ``sequence_id`` with its ``token_ids`` and its pieces' ``doc_ids`` and ``lengths``."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     return (
         packed.groupBy("sequence_id")
         .agg(ordered.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("token_ids"),
+            F.aggregate(
+                "pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("token_ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )
     )
 
 
-def _checked_length(capacity: int):
+def _checked_length(capacity: int) -> Column:
     refusal = F.raise_error(f"every piece needs a length from 1 to {capacity}")
     return F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(refusal)
 

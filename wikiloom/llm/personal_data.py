@@ -37,7 +37,13 @@ RULES = (
         hint="@",
         guard="(?<![A-Za-z0-9._%+-])",
     ),
-    Rule("ip", r"[0-9]++(\.[0-9]++){3}", hint=r"[0-9]\.[0-9]", accepts=_is_address, guard="(?<![0-9])"),
+    Rule(
+        "ip",
+        r"[0-9]++(\.[0-9]++){3}",
+        hint=r"[0-9]\.[0-9]",
+        accepts=_is_address,
+        guard="(?<![0-9])",
+    ),
     Rule("card", r"[0-9]([\x20-]?[0-9])++", hint=r"([0-9][\x20-]?){14}", accepts=_is_card),
     Rule(
         "phone",

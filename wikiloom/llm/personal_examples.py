@@ -76,7 +76,9 @@ def _proper(random: Random) -> str:
 
 
 def _email(random: Random, at: str = "@", dot: str = ".") -> str:
-    local = word(random) + patterned(random, ("", "", "##", ".##", f".{word(random)}", f"_{word(random)}"))
+    local = word(random) + patterned(
+        random, ("", "", "##", ".##", f".{word(random)}", f"_{word(random)}")
+    )
     hosts = [word(random) + patterned(random, ("", "", "#")) for _ in range(random.randint(1, 2))]
     return local + at + dot.join([*hosts, random.choice(("com", "org", "net", "edu"))])
 
@@ -88,7 +90,9 @@ def _masked_email(random: Random) -> str:
 
 def _date(random: Random) -> str:
     month = random.choice(MONTHS.split()).title()
-    return patterned(random, ("19##-0#-1#", "1#/0#/19##", "2#.0#.19##", f"1# {month} 19##", f"{month} #, 19##"))
+    return patterned(
+        random, ("19##-0#-1#", "1#/0#/19##", "2#.0#.19##", f"1# {month} 19##", f"{month} #, 19##")
+    )
 
 
 def _address(random: Random) -> str:
@@ -100,7 +104,13 @@ def _like(kind: str | None, *patterns: str) -> Slot:
     return kind, lambda random: patterned(random, patterns)
 
 
-_PHONES = ("+# (###) ###-####", "+## ## #### ####", "+## ### #######", "(###) ###-####", "###-###-####")
+_PHONES = (
+    "+# (###) ###-####",
+    "+## ## #### ####",
+    "+## ### #######",
+    "(###) ###-####",
+    "###-###-####",
+)
 _SLOTS: dict[str, Slot] = {
     "first": ("name", _proper),
     "last": ("name", _proper),
@@ -109,16 +119,33 @@ _SLOTS: dict[str, Slot] = {
     "address": ("address", _address),
     "birth_date": ("birth_date", _date),
     "phone": _like("phone", *_PHONES),
-    "local_phone": _like("phone", *_PHONES, "###-####", "0## #### ####", "###.###.####", "0#########"),
+    "local_phone": _like(
+        "phone", *_PHONES, "###-####", "0## #### ####", "###.###.####", "0#########"
+    ),
     "card": _like("card", "#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####"),
-    "ip": _like("ip", "1##.##.1##.##", "##.1##.##.1##", "1##.1##.#.#", "2001:db8:~~~~:~~~:~~~~:~~~~:~~:~~~~"),
+    "ip": _like(
+        "ip", "1##.##.1##.##", "##.1##.##.1##", "1##.1##.#.#", "2001:db8:~~~~:~~~:~~~~:~~~~:~~:~~~~"
+    ),
     "national_id": _like("id_number", "###-##-####"),
     "account": _like("id_number", "^########", "#########", "^^#######"),
     "iban": _like("id_number", "^^## #### #### #### #### ##", "^^" + "#" * 20),
     "title": (None, lambda random: random.choice(TITLES.split()).title()),
     "thing": (None, _proper),
     "date": (None, _date),
-    "figure": _like(None, "#", "##", "###", "20##", "#.#", "#.##.#", "##,###", "$###.##", "##%", "1#:##", "19##-20##"),
+    "figure": _like(
+        None,
+        "#",
+        "##",
+        "###",
+        "20##",
+        "#.#",
+        "#.##.#",
+        "##,###",
+        "$###.##",
+        "##%",
+        "1#:##",
+        "19##-20##",
+    ),
     "code": _like(None, "#####", "#######", "^^-####", "^####", "^^^^#^^^##^^^^#^^^#^"),
     "digest": _like(None, "~" * 8, "~" * 18, "~" * 40),
     "capitals": _like(None, "^^", "^^^"),
@@ -145,6 +172,8 @@ def personal_examples(count: int, seed: int) -> list[Example]:
         if random.random() < 0.4:
             parts += mentions("thing", 3)
         random.shuffle(parts)
-        return amid_prose(random, parts, ("name", "call", "number", "account", "card", "may", "road"))
+        return amid_prose(
+            random, parts, ("name", "call", "number", "account", "card", "may", "road")
+        )
 
     return [fill(random, template(), _SLOTS) for _ in range(count)]

@@ -29,9 +29,10 @@ STOP_WORDS = """
     el y los se del las por con no su para es al lo una
 """.split()
 
+_OPENING, _LETTERS, _CLOSING = r"[\p{Ps}\p{Pi}\"'¿¡]", r"[\pL\pM]+", r"[\p{Pe}\p{Pf}\"']"
 _WORD_CLASSES = {
     "n_letter_words": r"\pL",
-    "n_plain_words": r"^[\p{Ps}\p{Pi}\"'¿¡]*[\pL\pM]+([-'’][\pL\pM]+)*[\p{Pe}\p{Pf}\"']*[.,;:!?]?[\p{Pe}\p{Pf}\"']*$",
+    "n_plain_words": rf"^{_OPENING}*{_LETTERS}([-'’]{_LETTERS})*{_CLOSING}*[.,;:!?]?{_CLOSING}*$",
     "n_shouted_words": r"^\P{Ll}*\p{Lu}\p{Lu}\P{Ll}*$",
 }
 SIGNALS = (
@@ -135,7 +136,9 @@ def _count_signals(texts: Texts) -> pa.Array:
 
 def _word_signals(texts: Texts) -> dict[str, np.ndarray]:
     vocabulary, words, owners, bounds = _non_blank(pc.ascii_split_whitespace(texts.strings))
-    by_word = {name: pc.match_substring_regex(vocabulary, rule) for name, rule in _WORD_CLASSES.items()}
+    by_word = {
+        name: pc.match_substring_regex(vocabulary, rule) for name, rule in _WORD_CLASSES.items()
+    }
     by_word["word_chars"] = pc.utf8_length(vocabulary)
     bare = pc.utf8_lower(pc.ascii_rtrim(vocabulary, ".,;:"))
     by_word["n_stop_words"] = pc.is_in(bare, pa.array(STOP_WORDS, bare.type))
@@ -147,7 +150,7 @@ def _word_signals(texts: Texts) -> dict[str, np.ndarray]:
 def _line_signals(texts: Texts) -> dict[str, np.ndarray]:
     contents, lines, owners, bounds = _non_blank(pc.split_pattern(texts.strings, "\n"))
     firsts = np.unique(owners * len(contents) + lines, return_index=True)[1]
-    sentences = pc.match_substring_regex(contents, r"[.!?…。][\p{Pe}\p{Pf}\"']?\s*$")
+    sentences = pc.match_substring_regex(contents, rf"[.!?…。]{_CLOSING}?\s*$")
     return {
         "n_lines": np.diff(bounds),
         "n_dup_lines": np.diff(bounds) - np.bincount(owners[firsts], minlength=len(texts.strings)),

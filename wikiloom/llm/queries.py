@@ -1,4 +1,4 @@
-"""Each corpus operator as one call over a folder that holds ``documents`` and ``pages`` as Parquet."""
+"""Each corpus operator as one call over a folder with the tables ``documents`` and ``pages``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +84,9 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 def token_file_contents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as token files, to ``output`` or to scratch, and list what they hold."""
     folder = output or str(scratch_folder(spark, "tokens"))
-    write_token_files(read_corpus(spark, data_dir), folder, Vocabulary("word_bpe_49k.json", end_id=2))
+    write_token_files(
+        read_corpus(spark, data_dir), folder, Vocabulary("word_bpe_49k.json", end_id=2)
+    )
     return read_token_files(spark, folder).select(
         "doc_id",
         "start",

@@ -9,7 +9,9 @@ from wikiloom.operators.relational import first_per_key, lookup
 from wikiloom.sources.scratch import stage
 
 
-def with_rank(rows: DataFrame, group: Column, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_rank(
+    rows: DataFrame, group: Column, order: Sequence[Column | str], name: str
+) -> DataFrame:
     """Add each row's place in its group, from 0 in ``order``. Null is a group like any other.
 
     The rows are sorted into ranges, so a large group spans many tasks. Each task numbers its own

@@ -10,7 +10,17 @@ _ALPHANUMERIC = string.ascii_letters + string.digits
 _HEX = "0123456789abcdef"
 
 # Prefixes that services put before the tokens that they issue.
-_ISSUED = ("ghp_", "gho_", "glpat-", "sk_live_", "sk-", "xoxb-####-####-", "xoxp-######-", "hf_", "npm_")
+_ISSUED = (
+    "ghp_",
+    "gho_",
+    "glpat-",
+    "sk_live_",
+    "sk-",
+    "xoxb-####-####-",
+    "xoxp-######-",
+    "hf_",
+    "npm_",
+)
 _SECRET_NAMES = """
     password passwd pwd pass passphrase secret token api_key apikey apiKey accessToken dbPassword
     client_secret access_key auth_token SECRET_KEY DB_PASSWORD API_TOKEN credentials db.password
@@ -19,9 +29,22 @@ _PLAIN_NAMES = """
     name host user port path region timeout title level mode version userName LOG_LEVEL db.host
     token_count key_length password_policy max_size
 """.split()
-_ID_NAMES = "id uuid request_id traceId commit revision sha256 md5 checksum digest etag hash".split()
+_ID_NAMES = """
+    id uuid request_id traceId commit revision sha256 md5 checksum digest etag hash
+""".split()
 
-_SETTINGS = ("NAME = VALUE", "NAME=VALUE", "NAME: VALUE", 'NAME = "VALUE"', "NAME='VALUE'", '"NAME": "VALUE",', "export NAME=VALUE", "--NAME VALUE", "connect(NAME='VALUE');", "https://{word}.example/{word}?NAME=VALUE")
+_SETTINGS = (
+    "NAME = VALUE",
+    "NAME=VALUE",
+    "NAME: VALUE",
+    'NAME = "VALUE"',
+    "NAME='VALUE'",
+    '"NAME": "VALUE",',
+    "export NAME=VALUE",
+    "--NAME VALUE",
+    "connect(NAME='VALUE');",
+    "https://{word}.example/{word}?NAME=VALUE",
+)
 _SENTENCES = (
     "the {secret_name} is {password}",
     "use the {secret_name} {password} to sign in",
@@ -53,12 +76,16 @@ _SENTENCES = (
 
 
 def _password(random: Random) -> str:
-    stem = random.choice((word(random), word(random).title(), word(random).title() + word(random).title()))
+    stem = random.choice(
+        (word(random), word(random).title(), word(random).title() + word(random).title())
+    )
     return stem + patterned(random, ("#", "##", "####", "##!", "_##", "#^^#", "!#^"))
 
 
 def _encoded(random: Random, length: int) -> str:
-    return random.choice(string.ascii_letters) + characters(random, _ALPHANUMERIC + "+/", length - 1)
+    return random.choice(string.ascii_letters) + characters(
+        random, _ALPHANUMERIC + "+/", length - 1
+    )
 
 
 def _issued(random: Random) -> str:
@@ -66,7 +93,9 @@ def _issued(random: Random) -> str:
 
 
 def _key(random: Random) -> str:
-    alphabet = random.choice((_ALPHANUMERIC, _ALPHANUMERIC + "-_", _HEX, string.ascii_uppercase + string.digits))
+    alphabet = random.choice(
+        (_ALPHANUMERIC, _ALPHANUMERIC + "-_", _HEX, string.ascii_uppercase + string.digits)
+    )
     return characters(random, alphabet, 10, 48)
 
 
@@ -75,15 +104,55 @@ _SLOTS: dict[str, Slot] = {
     "key": ("secret", _key),
     "issued": ("secret", _issued),
     "random": ("secret", lambda random: characters(random, _ALPHANUMERIC, 32, 48)),
-    "encoded": ("secret", lambda random: _encoded(random, random.randint(22, 43)) + "=" * random.randint(0, 2)),
+    "encoded": (
+        "secret",
+        lambda random: _encoded(random, random.randint(22, 43)) + "=" * random.randint(0, 2),
+    ),
     "key_line": ("secret", lambda random: _encoded(random, 64)),
-    "web_token": ("secret", lambda random: "eyJ" + ".".join(characters(random, _ALPHANUMERIC + "-_", 20, 50) for _ in range(3))),
+    "web_token": (
+        "secret",
+        lambda random: "eyJ" + ".".join(
+            characters(random, _ALPHANUMERIC + "-_", 20, 50) for _ in range(3)
+        ),
+    ),
     "secret_name": (None, lambda random: random.choice(_SECRET_NAMES)),
     "plain_name": (None, lambda random: random.choice(_PLAIN_NAMES)),
     "id_name": (None, lambda random: random.choice(_ID_NAMES)),
-    "identifier": (None, lambda random: patterned(random, ("~" * 7, "~" * 12, "~" * 40, "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~", "^^-#####", "^#^^##"))),
-    "number": (None, lambda random: patterned(random, ("#", "##", "####", "#.#", "#.##.#", "###.##.###.##", "+# (###) ###-####", "#" * 16, "20##-0#-1#"))),
-    "unset": (None, lambda random: random.choice(("None", "null", "true", "false", "changeme", "xxxx", "TODO"))),
+    "identifier": (
+        None,
+        lambda random: patterned(
+            random,
+            (
+                "~" * 7,
+                "~" * 12,
+                "~" * 40,
+                "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~",
+                "^^-#####",
+                "^#^^##",
+            ),
+        ),
+    ),
+    "number": (
+        None,
+        lambda random: patterned(
+            random,
+            (
+                "#",
+                "##",
+                "####",
+                "#.#",
+                "#.##.#",
+                "###.##.###.##",
+                "+# (###) ###-####",
+                "#" * 16,
+                "20##-0#-1#",
+            ),
+        ),
+    ),
+    "unset": (
+        None,
+        lambda random: random.choice(("None", "null", "true", "false", "changeme", "xxxx", "TODO")),
+    ),
     "scheme": (None, lambda random: random.choice(("https", "postgres", "mysql", "redis", "amqp"))),
     "word": (None, word),
     "Word": (None, lambda random: word(random).title()),
@@ -97,17 +166,36 @@ def secret_examples(count: int, seed: int) -> list[Example]:
     def setting() -> str:
         name, values = random.choice(
             (
-                ("{secret_name}", ("{password}", "{password}", "{key}", "{key}", "{issued}", "{encoded}", "{unset}")),
-                ("{plain_name}", ("{word}", "{Word}", "{number}", "{word}{number}", "{word}-{word}", "{unset}")),
+                (
+                    "{secret_name}",
+                    (
+                        "{password}",
+                        "{password}",
+                        "{key}",
+                        "{key}",
+                        "{issued}",
+                        "{encoded}",
+                        "{unset}",
+                    ),
+                ),
+                (
+                    "{plain_name}",
+                    ("{word}", "{Word}", "{number}", "{word}{number}", "{word}-{word}", "{unset}"),
+                ),
                 ("{id_name}", ("{identifier}",)),
             )
         )
-        return random.choice(_SETTINGS).replace("NAME", name).replace("VALUE", random.choice(values))
+        return random.choice(_SETTINGS).replace("NAME", name).replace(
+            "VALUE", random.choice(values)
+        )
 
     def template() -> str:
         if random.random() < 0.25:
             return "\n".join(setting() for _ in range(random.randint(1, 6)))
-        parts = [setting() if random.random() < 0.3 else random.choice(_SENTENCES) for _ in range(random.randint(1, 2))]
+        parts = [
+            setting() if random.random() < 0.3 else random.choice(_SENTENCES)
+            for _ in range(random.randint(1, 2))
+        ]
         return amid_prose(random, parts, ("key", "secret", "token", "password", "basic", "private"))
 
     return [fill(random, template(), _SLOTS) for _ in range(count)]

@@ -31,7 +31,7 @@ _SHARD = ["mask", "pattern"]
 
 @dataclass(frozen=True)
 class SimHash:
-    """When documents are near duplicates. The shard sizes affect the cost only, never the result."""
+    """When documents are near duplicates. The shard sizes affect the cost, never the result."""
 
     shingle_words: int = 3
     max_distance: int = 2
@@ -85,7 +85,9 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
         row_key(docs).alias("key"), fingerprint("text", settings.shingle_words).alias("fingerprint")
     )
     preference = F.struct(F.isnull("key.doc_id"), "key")
-    winners = _with_groups(hashed, preference, settings).groupBy("root").agg(F.min("first").alias("best"))
+    winners = _with_groups(
+        hashed, preference, settings
+    ).groupBy("root").agg(F.min("first").alias("best"))
     return take_rows(docs, winners.select("best.key", F.lit(1).alias("copies")))
 
 

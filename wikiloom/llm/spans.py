@@ -75,7 +75,9 @@ class Scanner:
             )
             return pa.array(changed, pa.string())
 
-        rows = docs.select(F.struct("*").alias("row"), self._column(redacted, "string").alias("new"))
+        rows = docs.select(
+            F.struct("*").alias("row"), self._column(redacted, "string").alias("new")
+        )
         row = F.col("row").withField("text", F.coalesce("new", "row.text"))
         if "n_chars" in docs.columns:
             length = F.length("new").cast(docs.schema["n_chars"].dataType)
@@ -86,8 +88,12 @@ class Scanner:
         found: list[list[Finding]] = [[] for _ in range(len(texts.strings))]
         for rule in self.rules:
             for number in np.flatnonzero(pc.match_substring_regex(texts.strings, rule.hint)):
-                found[number] += [(*span, True) for span in rule.spans(texts.strings[number].as_py())]
-        return [_merge(base, tagged) for base, tagged in zip(found, decoder.spans(texts), strict=True)]
+                found[number] += [
+                    (*span, True) for span in rule.spans(texts.strings[number].as_py())
+                ]
+        return [
+            _merge(base, tagged) for base, tagged in zip(found, decoder.spans(texts), strict=True)
+        ]
 
     def _column(self, present: Callable[[Texts, list], pa.Array], returns: str) -> Column:
         def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -102,15 +108,19 @@ class Scanner:
 def summarize(scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """A scan as flat columns: ``n_<kind>`` for each rule, ``base_sha256`` and ``spans``.
 
-    ``spans`` joins ``kind:start:end`` of all spans with commas. ``base_sha256`` is the digest of the
-    same for the rules' spans alone, which stays the same when the tagger is retrained.
+    ``spans`` joins ``kind:start:end`` of all spans with commas. ``base_sha256`` is the digest of
+    the same for the rules' spans alone, which stays the same when the tagger is retrained.
     """
 
     def written(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(
+            F.filter(base, lambda span: span.kind == kind)
+        ).cast("long").alias(f"n_{kind}")
 
     base = F.filter("spans", lambda span: span.base)
     return scanned.select(

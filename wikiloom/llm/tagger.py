@@ -1,7 +1,8 @@
 """A conditional random field that marks spans of tokens: its training and its decoding.
 
 With ``skip_edges`` in its scheme it is a skip-chain field (Sutton and McCallum, 2004), otherwise a
-linear chain. Label 0 is outside; kind ``k`` begins with label ``2k + 1`` and goes on with ``2k + 2``.
+linear chain. Label 0 is outside; kind ``k`` begins with label ``2k + 1`` and goes on with ``2k +
+2``.
 """
 
 from collections.abc import Sequence
@@ -53,15 +54,20 @@ class Tagger:
     def fit(
         cls, scheme: Scheme, labelled: DataFrame, max_examples: int = 5000, epochs: int = 4
     ) -> "Tagger":
-        """Train on at most ``max_examples`` rows of ``text`` and its ``spans`` (kind, start, end)."""
+        """Train on at most ``max_examples`` rows of ``text`` and ``spans`` (kind, start, end)."""
         usable = labelled.select("text", "spans").dropna()
-        return cls.train(scheme, usable.orderBy(F.xxhash64("text")).limit(max_examples).collect(), epochs)
+        return cls.train(
+            scheme, usable.orderBy(F.xxhash64("text")).limit(max_examples).collect(), epochs
+        )
 
     @classmethod
     def train(cls, scheme: Scheme, examples: Sequence[Example], epochs: int = 4) -> "Tagger":
         """Maximise the conditional likelihood by RMSProp, with loopy marginals for skip edges."""
         reader = Reader(scheme)
-        batches = [_labelled(reader, scheme, examples[n : n + _BATCH]) for n in range(0, len(examples), _BATCH)]
+        batches = [
+            _labelled(reader, scheme, examples[n : n + _BATCH])
+            for n in range(0, len(examples), _BATCH)
+        ]
         names = sorted({name for known in reader.types for name in known})
         labels = 2 * len(scheme.kinds) + 1
         shapes = (len(OFFSETS), len(names)), (len(scheme.file_features) + 1,), (labels,), (labels,)
@@ -157,7 +163,9 @@ class Decoder:
         found: list[list[Span]] = [[] for _ in range(len(texts.strings))]
         for first, last in zip(firsts, lasts, strict=True):
             start, end = int(tokens.ends[first] - tokens.lengths[first]), int(tokens.ends[last])
-            found[tokens.owners[first]].append((self._tagger.scheme.kinds[kinds[first] - 1], start, end))
+            found[tokens.owners[first]].append(
+                (self._tagger.scheme.kinds[kinds[first] - 1], start, end)
+            )
         return found
 
     def _labels(self, tokens: Tokens) -> np.ndarray:
@@ -189,13 +197,17 @@ class Decoder:
         return (best >= 0) | linked, linked
 
 
-def _labelled(reader: Reader, scheme: Scheme, examples: Sequence[Example]) -> tuple[Tokens, np.ndarray]:
+def _labelled(
+    reader: Reader, scheme: Scheme, examples: Sequence[Example]
+) -> tuple[Tokens, np.ndarray]:
     tokens = reader.read(Texts.of(pa.array([text for text, _ in examples], pa.string())))
     truth = np.zeros(len(tokens.owners), np.int64)
     starts = tokens.ends - tokens.lengths
     for owner, (_, spans) in enumerate(examples):
         for kind, start, end in spans:
-            inside = np.flatnonzero((tokens.owners == owner) & (tokens.ends > start) & (starts < end))
+            inside = np.flatnonzero(
+                (tokens.owners == owner) & (tokens.ends > start) & (starts < end)
+            )
             truth[inside] = 2 * scheme.kinds.index(kind) + 2
             truth[inside[:1]] -= 1
     return tokens, truth

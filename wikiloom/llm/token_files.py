@@ -30,7 +30,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wikiloom.llm.arrays import SLICE_BYTES, per_text, slices, whole_text
+from wikiloom.llm.arrays import SLICE_BYTES, Texts, per_text, slices, whole_text
 from wikiloom.llm.token_ids import ID, Vocabulary, id_runs
 from wikiloom.sources.paths import SharedPath
 from wikiloom.sources.scratch import stage
@@ -38,7 +38,10 @@ from wikiloom.sources.scratch import stage
 MAGIC = b"TOKENS01"
 
 _FRAMES = "shard int, doc_id long, n_tokens long, frame binary"
-_INDEX = "doc_id long, shard int, file string, byte_offset long, byte_length long, n_tokens long, start long"
+_INDEX = """
+    doc_id long, shard int, file string, byte_offset long, byte_length long, n_tokens long,
+    start long
+"""
 _LEAST_ID = np.iinfo(np.int64).min
 
 
@@ -103,8 +106,10 @@ def write_token_files(
     (root / "dictionary").write_bytes(layout.dictionary)
 
     written = stage(
-        texts.mapInArrow(lambda rows: _compress(rows, vocabulary, layout, settings.level, limits), _FRAMES)
-        .repartition("shard")
+        texts.mapInArrow(
+            lambda rows: _compress(rows, vocabulary, layout, settings.level, limits), _FRAMES
+        )
+        .repartitionById(shards, "shard")
         .sortWithinPartitions("shard", "doc_id", "frame")
         .mapInArrow(lambda rows: _write_shards(rows, layout), _INDEX)
     )
@@ -144,7 +149,9 @@ def read_token_files(
     return (
         index.repartitionById(tasks, "shard")
         .sortWithinPartitions("shard", "byte_offset")
-        .mapInArrow(lambda rows: _read_frames(rows, layout), "doc_id long, start long, token_ids binary")
+        .mapInArrow(
+            lambda rows: _read_frames(rows, layout), "doc_id long, start long, token_ids binary"
+        )
     )
 
 
@@ -159,14 +166,16 @@ def _shard_limits(texts: DataFrame, shards: int) -> tuple[int, np.ndarray]:
 def _train(
     texts: DataFrame, count: int, vocabulary: Vocabulary, id_type: str, settings: Compression
 ) -> bytes:
-    def serialized(part) -> pa.Array:
+    def serialized(part: Texts) -> pa.Array:
         ids, bounds = vocabulary.encode(part)
         return id_runs(ids.astype(id_type), bounds)
 
     one_in = max(-(-count // settings.sample_documents), 1)
     drawn = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
     ids = per_text(serialized, "binary", F.substring("text", 1, settings.sample_chars))
-    sample = drawn.select(ids.alias("ids")).orderBy(F.xxhash64("ids")).limit(settings.sample_documents)
+    sample = drawn.select(ids.alias("ids")).orderBy(F.xxhash64("ids")).limit(
+        settings.sample_documents
+    )
     arrays = [bytes(row.ids) for row in sample.collect()]
     try:
         trained = zstandard.train_dictionary(settings.dictionary_bytes, arrays, k=256, d=6)
@@ -240,7 +249,10 @@ def _read_frames(batches: Iterator[pa.RecordBatch], layout: _Format) -> Iterator
                     sizes = entries["byte_length"].to_numpy()
                     data = stream.read_at(sizes.sum(), entries["byte_offset"][0].as_py())
                     frames = np.split(np.frombuffer(data, np.uint8), np.cumsum(sizes)[:-1])
-                    ids = [np.frombuffer(decompressor.decompress(frame), layout.id_type) for frame in frames]
+                    ids = [
+                        np.frombuffer(decompressor.decompress(frame), layout.id_type)
+                        for frame in frames
+                    ]
                     runs = id_runs(np.concatenate(ids, dtype=ID), np.cumsum([0, *map(len, ids)]))
                     yield entries.select(["doc_id", "start"]).append_column("token_ids", runs)
 
@@ -253,7 +265,9 @@ def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
 def _adjacent(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of index rows whose frames can be fetched with one read of moderate size."""
     offsets, sizes = entries["byte_offset"].to_numpy(), entries["byte_length"].to_numpy()
-    return _split(entries, (np.diff(offsets) != sizes[:-1]) | (np.diff(offsets // SLICE_BYTES) != 0))
+    return _split(
+        entries, (np.diff(offsets) != sizes[:-1]) | (np.diff(offsets // SLICE_BYTES) != 0)
+    )
 
 
 def _split(batch: pa.RecordBatch, breaks: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -68,7 +68,9 @@ class _Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.largest_id = max(tokenizer.get_vocab().values())
-        special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        special = [
+            token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()
+        ]
         self._starts_word = ~byte_set([*range(33), *_SPACE_LEADS, *(token[0] for token in special)])
         self._follows_word = byte_set(set(_PUNCTUATION).difference(*special))
         # The text between added tokens is encoded on its own, so one call serves many pieces.
@@ -107,7 +109,9 @@ class _Encoder:
             (encoding,) = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
             ids = np.array([separator_id, *encoding.ids, separator_id], ID)
             content, places = ids.tobytes(), np.flatnonzero(ids == separator_id) * ID.itemsize
-            yield from [content[start + ID.itemsize : end] for start, end in pairwise(places.tolist())]
+            yield from [
+                content[start + ID.itemsize : end] for start, end in pairwise(places.tolist())
+            ]
 
 
 @lru_cache(maxsize=1)
