@@ -10,17 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wikiloom.functions.text import words
+
 SAMPLES = 64
 # Hex digits per sample. Different samples look alike once in 65,536 times.
 DIGITS = 4
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# The lowest draw of a text of n words is above this over n in one of 70 billion samples.
+_CEILING = 25.0
 
 
 def weighted_fingerprints(
     docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = SAMPLES
 ) -> DataFrame:
-    """The columns ``keys`` and a ``fingerprint`` of ``DIGITS`` hex digits per sample, for every row.
+    """For every row its ``keys`` and a ``fingerprint`` of ``DIGITS`` hex digits per sample.
 
     Equal texts have equal fingerprints; null and blank texts share one that resembles no other.
     Words are counted within their row and reduced in the same task, so at most one row per document
@@ -28,13 +31,14 @@ def weighted_fingerprints(
     """
     names = [f"key_{number}" for number in range(len(keys))]
     text = F.coalesce("text", F.lit(""))
-    words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
     bags = docs.select(
         *(F.col(key).alias(name) for key, name in zip(keys, names, strict=True)),
         F.xxhash64(text).alias("digest"),
-        F.sort_array(F.transform(words, lambda word: F.xxhash64(word))).alias("terms"),
+        F.sort_array(
+            F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))
+        ).alias("terms"),
     )
-    lowest = [F.min(_draw(F.col("term"), F.col("weight"), sample)) for sample in range(samples)]
+    lowest = [F.expr(f"min({_draw(sample)})") for sample in range(samples)]
     sampled = (
         _weighted_terms(bags)
         .groupBy(*names, "digest")
@@ -55,9 +59,11 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 
 def _weighted_terms(bags: DataFrame) -> DataFrame:
-    """One row per run of equal ``terms``, with its ``term`` and ``weight``; nulls if there is none."""
+    """One row per run of equal ``terms``, with its ``term`` and ``weight``; nulls for none."""
     terms = F.col("terms")
-    ends = F.transform(terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at + 1)), at + 1))
+    ends = F.transform(
+        terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at + 1)), at + 1)
+    )
     runs = bags.withColumn("ends", F.array_compact(ends)).select(
         "*", F.posexplode_outer("ends").alias("run", "end")
     )
@@ -67,31 +73,34 @@ def _weighted_terms(bags: DataFrame) -> DataFrame:
             "term": F.get(terms, F.col("end") - 1),
             "weight": (F.col("end") - start).cast("double"),
             "is_first": start == 0,
+            "ceiling": F.try_divide(F.lit(_CEILING), F.size(terms)),
         }
     )
 
 
-def _draw(term: Column, weight: Column, sample: int) -> Column:
-    """A term's value in one sample. It is exponential with rate ``weight``, and the lowest wins.
+def _draw(sample: int) -> str:
+    """SQL for a term's value in one sample: exponential with rate ``weight``. The lowest wins.
 
     The method draws r and c from Gamma(2, 1) and b from (0, 1), takes the step
-    t = floor(ln(weight) / r + b), and gives c / exp(r (t - b + 1)). Here r = -ln(u v) and
-    b = -ln(u) / r for uniform u and v, which have exactly those distributions and need fewer
-    logarithms. A weight of 1 always has step 0. The value depends only on the term and its step,
-    so it stands for that pair in the fingerprint.
+    t = floor(ln(weight) / r + b), and gives c / exp(r (t - b + 1)). Here c = -ln(x y), r = -ln(u v)
+    and b = -ln(u) / r for uniform x, y, u and v, which have exactly those distributions. The value
+    depends only on the term and its step, so it stands for that pair in the fingerprint.
+
+    Logarithms are most of the cost. A weight of 1 always has step 0, and a value is left null where
+    a bound without any shows it to be above the ``ceiling``.
     """
-    u, v = _uniform_pair(term, 2 * sample)
-    x, y = _uniform_pair(term, 2 * sample + 1)
-    c = -F.log(x * y)
-    step = F.floor(F.log(u / weight) / F.log(u * v))
-    return c * v * F.when(weight == 1, 1.0).otherwise(F.pow(u * v, step))
-
-
-def _uniform_pair(term: Column, stream: int) -> tuple[Column, Column]:
-    """Two numbers in (0, 1) that depend only on the term and the stream."""
-    bits = F.xxhash64(term, F.lit(stream))
-    halves = F.shiftrightunsigned(bits, 32), bits.bitwiseAND(2**32 - 1)
-    return tuple((half + 0.5) * 2.0**-32 for half in halves)
+    u, v, x, y = *_uniform_pair(2 * sample), *_uniform_pair(2 * sample + 1)
+    step = f"floor(ln({u} / weight) / ln({u} * {v}))"
+    value = f"-ln({x} * {y}) * {v} * if(weight = 1D, 1D, pow({u} * {v}, {step}))"
+    may_win = f"(1D - {x} * {y}) * {v} * if(weight = 1D, 1D, {u}) < ceiling * weight"
+    return f"if({may_win}, {value}, NULL)"
+
+
+def _uniform_pair(stream: int) -> list[str]:
+    """SQL for two numbers in (0, 1) that depend only on the term and the stream."""
+    bits = f"xxhash64(term, {stream})"
+    halves = f"shiftrightunsigned({bits}, 32)", f"({bits} & {2**32 - 1}L)"
+    return [f"(({half} + 0.5D) * {2.0**-32}D)" for half in halves]
 
 
 def _digits(draw: Column) -> Column:
