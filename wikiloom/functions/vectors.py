@@ -36,6 +36,13 @@ def norm(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
+def cosine(left: Column, right: Column) -> Column:
+    """The cosine of two vectors of one length, in double precision; null if either is all zeros."""
+    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+    dot = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return F.try_divide(dot, norm(left) * norm(right))
+
+
 def vector_sum(column: str, dimension: int, weight: str = "1D") -> Column:
     """Aggregate: the element-wise sum of a vector column, each row scaled by ``weight``."""
     sums = ", ".join(f"sum({column}[{slot}] * {weight})" for slot in range(dimension))

@@ -4,7 +4,7 @@ import functools
 import hashlib
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,21 @@ from wikiloom.functions.text import or_empty
 from wikiloom.functions.vectors import DEFAULT_DIMENSION, from_matrix
 
 
+class Signature(NamedTuple):
+    """What vectors must have in common to be compared."""
+
+    encoder: str
+    dimension: int
+
+
 class Encoder(ABC):
     """A small, picklable description of a model. Its weights are loaded on the executors."""
 
+    @property
+    def name(self) -> str:
+        """Equal for two encoders only if they give the same vectors at the same dimension."""
+        return type(self).__qualname__
+
     @abstractmethod
     def encode_batch(self, texts: list[str]) -> np.ndarray:
         """One row of the result for each text."""
@@ -42,6 +54,10 @@ class HashingEncoder(Encoder):
 
     dimension: int = DEFAULT_DIMENSION
 
+    @property
+    def name(self) -> str:
+        return "hashing"
+
     def encode_batch(self, texts: list[str]) -> np.ndarray:
         # Arrow's splitter is unreliable on an array that ends in white space, hence the strip.
         lower_case = pa.array([text.lower().strip() for text in texts], pa.large_string())
@@ -71,6 +87,10 @@ class SentenceModelEncoder(Encoder):
     dimension: int
     batch_size: int = 64
 
+    @property
+    def name(self) -> str:
+        return f"sentence-transformers:{self.model}"
+
     def encode_batch(self, texts: list[str]) -> np.ndarray:
         model = _load_sentence_model(self.model)
         vectors = model.encode(texts, batch_size=self.batch_size, show_progress_bar=False)

@@ -1,10 +1,10 @@
 """Approximate cosine search, for when there are too many questions to compare with every chunk.
 
 The corpus is clustered into cells, and a question is scored only against the cells nearest to it.
-How many that must be depends on the data, so it is measured on every search, not assumed.
+How many that must be depends on the data, so by default it is measured on every search.
 """
 
-import math
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +17,11 @@ from wikiloom.functions.vectors import is_usable, to_matrix
 from wikiloom.operators.relational import draw, first_per_key, lookup, top_n
 from wikiloom.operators.tiles import SCORE_SCALE, best_first, row_blocks
 from wikiloom.operators.vector_search import nearest
+from wikiloom.settings import Approximation
 from wikiloom.sources.scratch import stage, stage_and_count
 
-# All centres go to every task, so their number is capped.
-_MAX_CELLS = 16_384
-_MIN_CELLS = 32
-_TRIAL_QUESTIONS = 256
+logger = logging.getLogger(__name__)
+
 # 128 bits tell vectors apart, and are far cheaper to group and join by than the vectors are.
 _DIGEST = "struct(xxhash64(1, embedding), xxhash64(2, embedding)) AS digest"
 
@@ -40,25 +39,18 @@ class CellIndex:
         return self.centres.shape[1]
 
 
-def cell_count(vectors: int) -> int:
-    """Growing by the square root balances the cost of choosing cells and of searching them.
-
-    Sending a question to a cell costs as much as thousands of scores, so cells are kept large.
-    """
-    root = max(math.isqrt(vectors), 1)
-    return min(root, max(root // 4, _MIN_CELLS), _MAX_CELLS)
-
-
 def approximate_nearest(
-    questions: DataFrame, index: CellIndex, k: int, recall: float = 0.97
+    questions: DataFrame, index: CellIndex, k: int, settings: Approximation = Approximation()
 ) -> DataFrame:
-    """``k`` hits for each question with true scores, about the share ``recall`` of them the best.
+    """``k`` hits for each question with true scores, most of them the best, as ``settings`` say.
 
     Equal questions are searched once.
     """
     usable = questions.where(is_usable(F.col("embedding"), index.dimension))
     asked, count = stage_and_count(usable.selectExpr("question_id", "embedding", _DIGEST))
-    probes = _probes_needed(draw(asked, "question_id", _TRIAL_QUESTIONS, count), index, k, recall)
+    trial = draw(asked, "question_id", settings.trial_questions, count)
+    probes = settings.probes or _probes_needed(trial, index, k, settings.recall)
+    logger.info("Searching %d of %d cells for each question", probes, len(index.centres))
     distinct = stage(
         first_per_key(asked, ["digest"], [F.asc("question_id")]).withColumn(
             "cells", _cells_to_search(index.centres, index.sizes, probes, k)
@@ -73,10 +65,12 @@ def approximate_nearest(
     return found.select("question_id", "rank", "chunk_id", score.alias("score"))
 
 
-def nearest_others(index: CellIndex, k: int) -> DataFrame:
+def nearest_others(
+    index: CellIndex, k: int, settings: Approximation = Approximation()
+) -> DataFrame:
     """For every vector of the index, named in ``question_id``, ``k`` other vectors near to it."""
     members = index.vectors.select(F.col("chunk_id").alias("question_id"), "embedding")
-    hits = approximate_nearest(members, index, k + 1)
+    hits = approximate_nearest(members, index, k + 1, settings)
     others = hits.where(F.col("question_id") != F.col("chunk_id"))
     return top_n(others, ["question_id"], best_first(), k)
 

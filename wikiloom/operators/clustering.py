@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.functions.vectors import from_matrix, row_dots, to_matrix, unit_rows, vector_sum
-from wikiloom.operators.relational import draw
-from wikiloom.operators.tiles import row_blocks, run_starts
+from wikiloom.operators.tiles import row_blocks
+
+# The centres go to every task. More than this is refused.
+MAX_CENTRE_BYTES = 256 * 1024 * 1024
 
-_SEED_ROWS_PER_CLUSTER = 32
-_MAX_SEED_VALUES = 8_000_000
-_SEED_ITERATIONS = 10
 _MAX_PASSES = 200
 # Cosines that agree to this many decimals are a tie.
 _DECIMALS = 12
@@ -65,10 +64,15 @@ def nearest_rows(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(units[b] @ centres.T).round(_DECIMALS).argmax(axis=1) for b in blocks])
 
 
-def rough_centres(vectors: DataFrame, count: int, clusters: int, dimension: int) -> np.ndarray:
-    """Up to ``clusters`` centres of length 1, after a single pass over all ``count`` vectors."""
-    seeds = _seeds(vectors, count, clusters, dimension)
-    return unit_rows(to_matrix(_sum_by_cluster(vectors, seeds)["total"])) if count else seeds
+def rough_centres(vectors: DataFrame, clusters: int, dimension: int, passes: int) -> np.ndarray:
+    """Up to ``clusters`` centres of length 1, after that many ``passes`` over all vectors."""
+    centres = _seeds(vectors, clusters, dimension)
+    for _ in range(passes if len(centres) else 0):
+        sums = _sum_by_cluster(vectors, centres)
+        means = unit_rows(to_matrix(sums["total"]))
+        founded = _outliers(to_matrix(sums["outlier"]), means)[: clusters - len(means)]
+        centres = np.vstack([means, founded])
+    return centres
 
 
 def cluster(
@@ -79,7 +83,7 @@ def cluster(
     Passes over the whole table go on until at most the share ``tolerance`` of the vectors is nearer
     to another cluster's centre than to that of its own. No cluster is empty.
     """
-    anchors = _seeds(vectors, count, clusters, dimension)
+    anchors = _seeds(vectors, clusters, dimension)
     if not count:
         return Clustering(anchors, anchors)
     candidate = None
@@ -95,30 +99,17 @@ def cluster(
     raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
-def _seeds(vectors: DataFrame, count: int, clusters: int, dimension: int) -> np.ndarray:
-    """Up to ``clusters`` starting centres for ``count`` vectors, from a draw of bounded size."""
-    size = min(_SEED_ROWS_PER_CLUSTER * clusters, _MAX_SEED_VALUES // dimension)
-    drawn = draw(vectors, "chunk_id", size, count).toArrow()
-    if not drawn.num_rows:
-        return np.empty((0, dimension))
-    units = unit_rows(to_matrix(drawn["embedding"]))
-    centres = _far_apart(units, clusters)
-    for _ in range(_SEED_ITERATIONS):
-        nearest = nearest_rows(units, centres)
-        order = np.argsort(nearest, kind="stable")
-        centres = unit_rows(np.add.reduceat(units[order], run_starts(nearest[order])))
-    return centres
+def _seeds(vectors: DataFrame, clusters: int, dimension: int) -> np.ndarray:
+    """Up to ``clusters`` starting centres: all vectors are hashed into lots, and each gives one.
 
-
-def _far_apart(units: np.ndarray, wanted: int) -> np.ndarray:
-    """k-means++ seeding (Arthur and Vassilvitskii, 2007)."""
-    random = np.random.default_rng(0)
-    chosen, distances = [], np.full(len(units), 2.0)
-    while len(chosen) < wanted and distances.any():
-        chosen.append(random.choice(len(units), p=distances / distances.sum()))
-        cosines = units @ units[chosen[-1]]
-        distances = np.minimum(distances, np.where(cosines < _SAME_DIRECTION, 1 - cosines, 0))
-    return units[chosen]
+    Copies of a vector count once, so a mass of them does not take all the seeds.
+    """
+    if 8 * clusters * dimension > MAX_CENTRE_BYTES:
+        raise ValueError(f"{clusters} centres are too large for every task to hold; ask for fewer")
+    lot = F.pmod(F.xxhash64("embedding"), F.lit(clusters)).alias("lot")
+    seed = F.min_by("embedding", F.xxhash64("embedding")).alias("seed")
+    seeds = vectors.groupBy(lot).agg(seed).toArrow().sort_by("lot")["seed"]
+    return unit_rows(to_matrix(seeds)) if len(seeds) else np.empty((0, dimension))
 
 
 def _outliers(members: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -44,8 +44,9 @@ def bm25(questions: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
     kernel = partial(_best_matches, k=k, mean_length=corpus_size.get["length"])
     ids = StructType([questions.schema["question_id"], corpus.schema["chunk_id"]])
     schema = ids.add("score", "double").toNullable()
+    merge = partial(tiles.keep_best, k=k)
     hits = tiles.score_in_tiles(
-        weighted_terms, corpus, kernel, schema, _QUESTION_TERM_BYTES, _CHUNK_TERMS_BYTES
+        weighted_terms, corpus, kernel, merge, schema, _QUESTION_TERM_BYTES, _CHUNK_TERMS_BYTES
     )
     ranked = top_n(hits.where(F.col("score") > 0), ["question_id"], tiles.best_first(), k)
     return ranked.select("question_id", "rank", "chunk_id", "score")
@@ -74,13 +75,16 @@ def fuse_rankings(rankings: Mapping[str, DataFrame], k: int) -> DataFrame:
 def _weighted_terms(questions: DataFrame, corpus: DataFrame, chunk_count: int) -> DataFrame:
     """Every question's distinct terms that occur in the corpus, weighted by their rarity."""
     terms = F.explode(distinct_terms(term_text(F.col("question"))))
+    # With their size known, the few terms asked for filter the scan before anything is counted.
+    asked = stage(questions.select("question_id", terms.alias("term")))
+    occurrences = corpus.select(F.explode(distinct_terms("terms")).alias("term"))
     found_in = F.count("*")
     weights = (
-        corpus.select(F.explode(distinct_terms("terms")).alias("term"))
+        lookup(occurrences, asked.select("term").distinct(), "term", "left_semi")
         .groupBy("term")
         .agg(F.log(1 + (chunk_count - found_in + 0.5) / (found_in + 0.5)).alias("weight"))
     )
-    return lookup(questions.select("question_id", terms.alias("term")), weights, "term")
+    return lookup(asked, weights, "term")
 
 
 def _best_matches(asked: pa.Table, corpus: pa.Table, k: int, mean_length: float) -> dict[str, Any]:

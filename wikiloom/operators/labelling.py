@@ -2,18 +2,25 @@
 
 The model is a table of counts. Taking one page's own counts back out gives exactly the model that
 was learnt without its labels, so one pass serves every labelled page with a fair suggestion.
+
+Terms are hashed into a fixed number of slots. That bounds the model whatever the vocabulary, so it
+is broadcast and pages are scored where they lie.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikiloom.functions.text import distinct_terms, split_terms, term_text, titled_text
-from wikiloom.operators.relational import lookup
+from wikiloom.functions.text import distinct_terms, term_text, titled_text
+from wikiloom.functions.vectors import to_matrix
 
 # A page's classes are the bits of one long.
 MAX_CLASSES = 63
+# With that many classes, the counts take 64 MiB.
+SLOTS = 2**17
 # The weight of a class's own term frequencies against those of the whole wiki.
 _CLASS_WEIGHT = 0.3
 # Terms are far from independent. Dividing all scores by this power of their number keeps the
@@ -27,8 +34,8 @@ class LabelModel:
     """What was learnt, as two tables.
 
     ``classes`` has each ``label`` with its ``class_id``, its number of ``pages``, their number of
-    ``terms``, and ``all_terms``, that of the whole wiki. ``terms`` has each ``term`` with the
-    number of ``pages`` that use it, overall and in ``class_pages`` by class.
+    ``terms``, and ``all_terms``, that of the whole wiki. ``terms`` has each ``term`` slot with
+    the number of ``pages`` that use it, overall and in ``class_pages`` by class.
     """
 
     classes: DataFrame
@@ -45,11 +52,12 @@ def commonest_labels(pages: DataFrame, count: int) -> dict[str, int]:
 
 
 def examples(pages: DataFrame, labels: list[str]) -> DataFrame:
-    """Every page's distinct ``terms``, and in ``classes`` one bit for each label that it carries.
+    """The slots of every page's ``terms``, and in ``classes`` one bit for each of its labels.
 
     Give no labels for pages that the model has not learnt from.
     """
-    terms = F.array_join(distinct_terms(term_text(titled_text("title", "content"))), " ")
+    found = distinct_terms(term_text(titled_text("title", "content")))
+    terms = F.array_distinct(F.transform(found, lambda term: F.pmod(F.hash(term), F.lit(SLOTS))))
     classes = F.lit(0).cast("long")
     if labels:
         bits = F.expr(f"transform(sequence(0, {len(labels) - 1}), place -> shiftleft(1L, place))")
@@ -64,7 +72,7 @@ def count_terms(training: DataFrame, class_count: int) -> DataFrame:
     """The ``terms`` table of a model, from ``examples``."""
     by_class = ", ".join(f"sum(bit_get(classes, {bit}))" for bit in range(class_count))
     return (
-        training.select(F.explode(split_terms("terms")).alias("term"), "classes")
+        training.select(F.explode("terms").alias("term"), "classes")
         .groupBy("term")
         .agg(
             F.count("*").alias("pages"),
@@ -94,33 +102,34 @@ def suggest(pages: DataFrame, model: LabelModel) -> DataFrame:
         nothing = ("string(NULL) AS suggestion", "double(NULL) AS confidence")
         return pages.select("id", labelled, *map(F.expr, nothing))
 
-    uses = (
-        pages.withColumn("terms", split_terms("terms"))
-        .withColumn("length", F.size("terms"))
-        .select("id", "classes", "length", F.explode_outer("terms").alias("term"))
-    )
-    scores = F.expr(f"array({', '.join(_log_score(**row.asDict()) for row in classes)})")
-    scored = (
-        lookup(uses, model.terms, "term", "left")
-        .groupBy("id", "classes", "length")
-        .agg(scores.alias("scores"))
-    )
-    best = F.col("best")
-    place = F.array_position("scores", best).cast("int")
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
-    return scored.withColumn("best", F.array_max("scores")).select(
-        "id",
-        labelled,
-        F.element_at(F.lit([row.label for row in classes]), place).alias("suggestion"),
-        (1 / odds).alias("confidence"),
-    )
+    terms = model.terms.toArrow()
+    counts = np.zeros((SLOTS, 1 + len(classes)))
+    if terms.num_rows:
+        counts[terms["term"]] = np.column_stack([terms["pages"], to_matrix(terms["class_pages"])])
+    shared = pages.sparkSession.sparkContext.broadcast(counts)
+    sizes = np.array([(row.pages, row.terms, row.all_terms) for row in classes], float).T
 
+    def likeliest(slot_lists: pa.Array, own_classes: pa.Array) -> pa.Array:
+        own = own_classes.to_numpy()[:, None] >> np.arange(len(classes)) & 1
+        uses = (shared.value[slots.values.to_numpy()] for slots in slot_lists)
+        scores = np.array([_log_scores(*page, *sizes) for page in zip(uses, own, strict=True)])
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        labels = pa.array([row.label for row in classes]).take(scores.argmax(axis=1))
+        return pa.StructArray.from_arrays([labels, 1 / odds], ["suggestion", "confidence"])
 
-def _log_score(class_id: int, label: str, pages: int, terms: int, all_terms: int) -> str:
-    """SQL aggregate over a page's terms: the class's log prior plus their evidence, damped."""
-    own = f"bit_get(classes, {class_id})"
-    in_class = f"(class_pages[{class_id}] - {own}) / greatest({terms}L - {own} * length, 1)"
-    lift = f"{in_class} / (pages / {max(all_terms, 1)}D)"
-    evidence = f"zeroifnull(sum(ln({_CLASS_WEIGHT}D * {lift} + {1 - _CLASS_WEIGHT}D)))"
-    prior = f"ln({pages}L - {own} + {_PRIOR_PAGES}D)"
-    return f"({prior} + {evidence}) / pow(greatest(length, 1), {_DAMPING_POWER}D)"
+    best = F.arrow_udf(likeliest, "suggestion string, confidence double")("terms", "classes")
+    return pages.select("id", labelled, best.alias("best")).select("id", "labelled", "best.*")
+
+
+def _log_scores(
+    uses: np.ndarray, own: np.ndarray, pages: np.ndarray, terms: np.ndarray, all_terms: np.ndarray
+) -> np.ndarray:
+    """Every class's log prior plus the evidence of one page's terms, damped.
+
+    ``uses`` has a row for each of those terms: its pages overall, then by class.
+    """
+    known = uses[uses[:, 0] > 0]
+    in_class = (known[:, 1:] - own) / np.maximum(terms - own * len(uses), 1)
+    lift = in_class / (known[:, :1] / np.maximum(all_terms, 1))
+    evidence = np.log(_CLASS_WEIGHT * lift + 1 - _CLASS_WEIGHT).sum(axis=0)
+    return (np.log(pages - own + _PRIOR_PAGES) + evidence) / max(len(uses), 1) ** _DAMPING_POWER

@@ -2,13 +2,14 @@
 
 Exact search has to look at each question with each chunk that it may match. Spark cuts that work
 into tiles of bounded size. In a tile, a kernel scores all pairs as a matrix and gives back only a
-summary, such as the best few for each question, which Spark then merges.
+summary, such as the best few for each question. A task merges its summaries as it goes, and Spark
+merges those of the tasks.
 
 Questions that fit one tile are broadcast, and the corpus is scanned where it lies. Beyond that
 size, both sides are dealt into blocks and shuffled so that every two blocks meet in one task.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -33,7 +34,9 @@ SCORE_SCALE = 1e9
 
 # Takes questions and corpus rows, at least one of each, and gives the columns of its summary.
 Kernel = Callable[[pa.Table, pa.Table], dict[str, Any]]
-_TileScorer = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
+# Reduces the rows of several summaries to one summary.
+Merge = Callable[[pa.Table], pa.Table]
+_TileScorer = Callable[[Iterable[tuple[pa.Table, pa.Table]]], pa.Table]
 
 
 class ScoreBlock(NamedTuple):
@@ -47,6 +50,7 @@ def score_in_tiles(
     questions: DataFrame,
     corpus: DataFrame,
     kernel: Kernel,
+    merge: Merge,
     schema: StructType,
     question_row_bytes: int,
     corpus_row_bytes: int,
@@ -65,10 +69,19 @@ def score_in_tiles(
         questions, corpus = (side.withColumn("scope", F.lit(0)) for side in (questions, corpus))
     arrow_schema = to_arrow_schema(schema)
 
-    def score_tile(asked: pa.Table, candidates: pa.Table) -> Iterator[pa.RecordBatch]:
-        for start in range(0, candidates.num_rows if asked.num_rows else 0, _KERNEL_ROWS):
-            summary = kernel(asked, candidates.slice(start, _KERNEL_ROWS))
-            yield from pa.table(summary, arrow_schema).to_batches()
+    def score_tile(sides: Iterable[tuple[pa.Table, pa.Table]]) -> pa.Table:
+        summaries, rows, merged_rows = [], 0, 0
+        for asked, candidates in sides:
+            for start in range(0, candidates.num_rows if asked.num_rows else 0, _KERNEL_ROWS):
+                summary = kernel(asked, candidates.slice(start, _KERNEL_ROWS))
+                summaries.append(pa.table(summary, arrow_schema))
+                rows += summaries[-1].num_rows
+                # Merging whenever the rows have doubled bounds memory at a constant cost per row.
+                if len(summaries) > 1 and rows > 2 * merged_rows:
+                    summaries = [merge(pa.concat_tables(summaries))]
+                    rows = merged_rows = summaries[0].num_rows
+        whole = pa.concat_tables(summaries or [arrow_schema.empty_table()])
+        return merge(whole) if len(summaries) > 1 else whole
 
     # Fetching one row more than a tile holds shows whether these are all the questions.
     fetched = questions.limit(question_rows + 1).toArrow()
@@ -79,7 +92,12 @@ def score_in_tiles(
 
 def best_first(tie_breaker: str = "chunk_id") -> list[Column]:
     """The order of hits: by falling ``score`` at nine decimals, then by id."""
-    return [F.floor(F.col("score") * SCORE_SCALE + 0.5).desc(), F.asc(tie_breaker)]
+    return [rounded(F.col("score")).desc(), F.asc(tie_breaker)]
+
+
+def rounded(score: Column) -> Column:
+    """A score as the whole number by which it is compared."""
+    return F.floor(score * SCORE_SCALE + 0.5)
 
 
 def comparable(scores: np.ndarray) -> np.ndarray:
@@ -131,6 +149,32 @@ def best_hits(
     }
 
 
+def keep_best(hits: pa.Table, k: int, one_per: str | None = None) -> pa.Table:
+    """For merges: each question's ``k`` best hits, at most one for each value of ``one_per``."""
+    keys = hits.select(["question_id", "chunk_id"])
+    keys = keys.add_column(1, "worse", [-comparable(hits["score"].to_numpy())])
+    hits = hits.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+    if one_per:
+        numbered = hits.select(["question_id", one_per]).append_column(
+            "row", [np.arange(len(hits))]
+        )
+        firsts = numbered.group_by(["question_id", one_per]).aggregate([("row", "min")])
+        hits = hits.take(np.sort(firsts["row_min"]))
+    hits, starts = sort_into_runs(hits, "question_id")
+    places = np.arange(len(hits)) - np.repeat(starts, np.diff(starts, append=len(hits)))
+    return hits.filter(places < k)
+
+
+def merge_by(*keys: str, **functions: str) -> Merge:
+    """For merges: one row for each of the ``keys``, with every other column's named aggregate."""
+
+    def merge(summaries: pa.Table) -> pa.Table:
+        merged = summaries.group_by(keys).aggregate(list(functions.items()))
+        return merged.rename_columns([*keys, *functions])
+
+    return merge
+
+
 def sort_into_runs(table: pa.Table, column: str) -> tuple[pa.Table, np.ndarray]:
     """``table`` with equal values of ``column`` side by side, and the row where each run starts."""
     codes = table[column].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -150,10 +194,9 @@ def _scan_with_broadcast(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = _by_scope(shared.value)
-        for batch in batches:
-            for scope, candidates in _by_scope(pa.Table.from_batches([batch])).items():
-                if scope in asked:
-                    yield from score_tile(asked[scope], candidates)
+        parts = (part for batch in batches for part in _by_scope(pa.table(batch)).items())
+        sides = ((asked[scope], candidates) for scope, candidates in parts if scope in asked)
+        yield from score_tile(sides).to_batches()
 
     return corpus.mapInArrow(scan, schema)
 
@@ -188,10 +231,8 @@ def _shuffle_into_tiles(
             .groupBy(*tile)
         )
 
-    arrow_schema = to_arrow_schema(schema)
-
     def score(asked: pa.Table, candidates: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(score_tile(asked, candidates), arrow_schema)
+        return score_tile([(asked, candidates)])
 
     question_side = deal(questions, "question_id", "question_block", "corpus_block")
     corpus_side = deal(corpus, "chunk_id", "corpus_block", "question_block")

@@ -6,18 +6,19 @@ only, and text is joined on after the cut.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wikiloom.functions.vectors import cosines, is_usable, to_matrix, unit_rows
+from wikiloom.functions.vectors import cosine, cosines, is_usable, to_matrix, unit_rows
 from wikiloom.operators import tiles
 from wikiloom.operators.relational import first_per_key, lookup, top_n
+from wikiloom.sources.scratch import stage
 
 _BANDS_PER_UNIT = 10
 _STRETCHES_PER_HIT = 3
@@ -50,7 +51,8 @@ def nearest(
 
     fields = [questions.schema["question_id"], *corpus.select("chunk_id", *carry).schema]
     schema = StructType(fields).add("score", "double").toNullable()
-    hits = _score(questions, corpus, dimension, kernel, schema, carry)
+    merge = partial(tiles.keep_best, k=k, one_per=one_per)
+    hits = _score(questions, corpus, dimension, kernel, merge, schema, carry)
     if one_per:
         hits = first_per_key(hits, ["question_id", one_per], tiles.best_first())
     ranked = top_n(hits, ["question_id"], tiles.best_first(), k)
@@ -115,26 +117,55 @@ def diverse_nearest(
     """``k`` of each question's nearest ``candidates``, picked by maximal marginal relevance.
 
     A pick's ``gain`` weighs its score by ``relevance`` against its greatest likeness to an earlier
-    pick (Carbonell and Goldstein, 1998).
+    pick (Carbonell and Goldstein, 1998). The search carries ids only, and vectors are joined to the
+    final candidates.
     """
-    shortlists = nearest(questions, corpus, max(candidates, k), dimension, carry=["embedding"])
-    schema = shortlists.drop("embedding").schema.toNullable().add("gain", "double")
-    arrow_schema = to_arrow_schema(schema)
-
-    def pick(shortlist: pa.Table) -> pa.Table:
-        shortlist = shortlist.sort_by("chunk_id")
-        vectors = unit_rows(to_matrix(shortlist["embedding"]))
-        likeness, scores = vectors @ vectors.T, shortlist["score"].to_numpy()
-        left, picks, gains = list(range(len(scores))), [], []
-        while left and len(picks) < k:
-            overlap = likeness[picks].max(axis=0) if picks else 0.0
-            gain = relevance * scores - (1 - relevance) * overlap
-            picks.append(left.pop(tiles.comparable(gain[left]).argmax()))
-            gains.append(gain[picks[-1]])
-        picked = shortlist.select(["question_id", "chunk_id", "score"]).take(picks).to_pydict()
-        return pa.table(picked | {"rank": range(1, len(picks) + 1), "gain": gains}, arrow_schema)
-
-    return shortlists.groupBy("question_id").applyInArrow(pick, schema)
+    hits = stage(nearest(questions, corpus, max(candidates, k), dimension))
+    needed = corpus.join(hits.select("chunk_id").distinct(), "chunk_id", "left_semi")
+    shortlist = F.sort_array(F.collect_list(F.struct("chunk_id", "score", "embedding")))
+
+    def pick(shortlists: pa.Array) -> pa.Array:
+        blocks = tiles.row_blocks(len(shortlists), max(candidates, k) * dimension)
+        return pa.concat_arrays(
+            [_marginal_picks(shortlists[rows], k, relevance) for rows in blocks]
+        )
+
+    picks = F.arrow_udf(pick, "array<struct<chunk_id: string, score: double, gain: double>>")
+    return (
+        lookup(hits, needed, "chunk_id")
+        .groupBy("question_id")
+        .agg(shortlist.alias("shortlist"))
+        .select("question_id", F.posexplode_outer(picks("shortlist")).alias("turn", "pick"))
+        .select("question_id", (F.col("turn") + 1).cast("long").alias("rank"), "pick.*")
+    )
+
+
+def rank_of(questions: DataFrame, corpus: DataFrame, dimension: int) -> DataFrame:
+    """The ``rank`` that the ``chunk_id`` named by each question has among all chunks, if any.
+
+    No ranking is made. The tiles only count the chunks that come before it.
+    """
+    own = corpus.select("chunk_id", F.col("embedding").alias("own"))
+    bar = tiles.rounded(cosine(F.col("embedding"), F.col("own")))
+    usable = questions.where(is_usable(F.col("embedding"), dimension))
+    targets = stage(lookup(usable, own, "chunk_id").withColumn("bar", bar).drop("own"))
+
+    def kernel(asked: pa.Table, candidates: pa.Table) -> dict[str, Any]:
+        ids = np.concatenate([side["chunk_id"].to_numpy() for side in (asked, candidates)])
+        named, others = np.split(np.unique(ids, return_inverse=True)[1], [asked.num_rows])
+        directions, vectors = to_matrix(asked["embedding"]), to_matrix(candidates["embedding"])
+        ahead = []
+        for block in tiles.row_blocks(len(directions), len(vectors)):
+            lead = tiles.comparable(cosines(directions[block], vectors))
+            lead -= asked["bar"].to_numpy()[block, None]
+            lead += others < named[block, None]
+            ahead.append(((lead > 0) & (others != named[block, None])).sum(axis=1))
+        return {"question_id": asked["question_id"], "ahead": np.concatenate(ahead)}
+
+    schema = StructType([questions.schema["question_id"]]).add("ahead", "long").toNullable()
+    merge = tiles.merge_by("question_id", ahead="sum")
+    counts = _score(targets, corpus, dimension, kernel, merge, schema, asked=["chunk_id", "bar"])
+    return counts.groupBy("question_id").agg((F.sum("ahead") + 1).alias("rank"))
 
 
 def score_bands(questions: DataFrame, corpus: DataFrame, dimension: int) -> DataFrame:
@@ -166,8 +197,9 @@ def score_bands(questions: DataFrame, corpus: DataFrame, dimension: int) -> Data
 
     figures = StructType.fromDDL("band long, chunks long, min_score double, max_score double")
     schema = StructType([questions.schema["question_id"], *figures]).toNullable()
+    merge = tiles.merge_by("question_id", "band", chunks="sum", min_score="min", max_score="max")
     return (
-        _score(questions, corpus, dimension, kernel, schema)
+        _score(questions, corpus, dimension, kernel, merge, schema)
         .groupBy("question_id", "band")
         .agg(
             F.sum("chunks").alias("chunks"),
@@ -182,22 +214,50 @@ def _score(
     corpus: DataFrame,
     dimension: int,
     kernel: tiles.Kernel,
+    merge: tiles.Merge,
     schema: StructType,
     carry: Sequence[str] = (),
+    asked: Sequence[str] = (),
 ) -> DataFrame:
     shared = ["embedding", *({"scope"} & set(questions.columns) & set(corpus.columns))]
     usable = questions.where(is_usable(F.col("embedding"), dimension))
     row_bytes = 8 * dimension + 64
     return tiles.score_in_tiles(
-        usable.select("question_id", *shared),
+        usable.select("question_id", *asked, *shared),
         corpus.select(*dict.fromkeys(["chunk_id", *carry, *shared])),
         kernel,
+        merge,
         schema,
         row_bytes,
         row_bytes,
     )
 
 
+def _marginal_picks(shortlists: pa.Array, k: int, relevance: float) -> pa.Array:
+    """The picks from many shortlists at once. Short ones are padded with their last candidate."""
+    listed, sizes = shortlists.flatten(), shortlists.value_lengths().to_numpy()[:, None]
+    places, everyone = np.arange(sizes.max()), np.arange(len(sizes))
+    rows = np.cumsum(sizes)[:, None] - sizes + np.minimum(places, sizes - 1)
+    vectors = unit_rows(to_matrix(listed.field("embedding")))[rows]
+    scores, left = listed.field("score").to_numpy()[rows], places < sizes
+    overlap, picks, gains = np.zeros(rows.shape), [], []
+    for turn in range(min(k, len(places))):
+        gain = relevance * scores - (1 - relevance) * overlap
+        best = np.where(left, tiles.comparable(gain), np.iinfo(np.int64).min).argmax(axis=1)
+        left[everyone, best] = False
+        picks.append(rows[everyone, best])
+        gains.append(gain[everyone, best])
+        likeness = np.einsum("qcd,qd->qc", vectors, vectors[everyone, best])
+        overlap = np.maximum(overlap, likeness) if turn else likeness
+    made = places[: len(picks)] < sizes
+    chosen = listed.take(np.transpose(picks)[made])
+    fields = [chosen.field("chunk_id"), chosen.field("score"), np.transpose(gains)[made]]
+    picked = pa.StructArray.from_arrays(fields, ["chunk_id", "score", "gain"])
+    return pa.ListArray.from_arrays(
+        np.append(0, made.sum(axis=1).cumsum()).astype(np.int32), picked
+    )
+
+
 def _contenders(
     questions: pa.Table, corpus: pa.Table, k: int, group_starts: np.ndarray | None
 ) -> Iterator[tiles.ScoreBlock]:

@@ -3,6 +3,8 @@
 All take a corpus of usable vectors, one for each ``chunk_id``.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,16 +12,25 @@ from pyspark.sql import functions as F
 
 from wikiloom.functions.vectors import from_matrix, to_matrix
 from wikiloom.operators import clustering, compression
-from wikiloom.operators.approximate_search import CellIndex, cell_count
+from wikiloom.operators.approximate_search import CellIndex
 from wikiloom.plans import tables
+from wikiloom.settings import Approximation
 from wikiloom.sources.scratch import stage_and_count
 from wikiloom.sources.store import Store
 
 
-def build_index(store: Store, name: str, corpus: DataFrame, dimension: int) -> CellIndex:
+def build_index(
+    store: Store,
+    name: str,
+    corpus: DataFrame,
+    dimension: int,
+    settings: Approximation = Approximation(),
+) -> CellIndex:
     """Write an index for approximate search, as the tables ``name`` and ``name_cells``."""
     corpus, count = stage_and_count(corpus)
-    centres = clustering.rough_centres(corpus, count, cell_count(count), dimension)
+    # The square root balances the cost of choosing cells and that of searching them.
+    wanted = settings.cells or max(math.isqrt(count), 1)
+    centres = clustering.rough_centres(corpus, wanted, dimension, settings.passes)
     filed = corpus.withColumn("cell", clustering.nearest_cluster(centres))
     with store.update() as update:
         # Rebalancing keeps a cell in few files, but still splits one that is very large.

@@ -143,9 +143,11 @@ def approx_top_k(
     """
     hits, dimension = _hits_and_dimension(settings)
     corpus = stored_corpus(spark, data_dir, settings)
-    index = build_index(Store(spark, output), tables.CHUNK_INDEX, corpus, dimension)
+    store, effort = Store(spark, output), settings.approximation
+    index = build_index(store, tables.CHUNK_INDEX, corpus, dimension, effort)
     asks = read_table(spark, data_dir, "ask_log").dropDuplicates(["ask_id"])
-    found = approximate_nearest(asks.withColumnRenamed("ask_id", "question_id"), index, hits)
+    questions = asks.withColumnRenamed("ask_id", "question_id")
+    found = approximate_nearest(questions, index, hits, effort)
     return found.withColumnRenamed("question_id", "ask_id")
 
 
@@ -161,8 +163,9 @@ def approx_related_pages(
     chunks = read_table(spark, data_dir, "wiki_chunks")
     corpus = with_documents(stored_corpus(spark, data_dir, settings), chunks)
     whole_pages = document_vectors(corpus, dimension).withColumnRenamed("document_id", "chunk_id")
-    index = build_index(Store(spark, output), tables.DOCUMENT_INDEX, whole_pages, dimension)
-    return nearest_others(index, hits).toDF("document_id", "rank", "related_id", "score")
+    store, effort = Store(spark, output), settings.approximation
+    index = build_index(store, tables.DOCUMENT_INDEX, whole_pages, dimension, effort)
+    return nearest_others(index, hits, effort).toDF("document_id", "rank", "related_id", "score")
 
 
 def _hits_and_dimension(settings: Settings) -> tuple[int, int]:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 import tomllib
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import urlsplit
 
 from wikiloom.functions.vectors import DEFAULT_DIMENSION
-from wikiloom.models.encoders import Encoder, HashingEncoder, encoder_named
+from wikiloom.models.encoders import Encoder, HashingEncoder, Signature, encoder_named
 from wikiloom.models.generators import (
     DEFAULT_ANSWER_TOKENS,
     ExtractiveGenerator,
@@ -17,10 +18,36 @@ from wikiloom.models.generators import (
 )
 from wikiloom.models.tokenizers import Tokenizer, WhitespaceTokenizer, tokenizer_named
 
+_SELECTOR = re.compile(r"\w+\[\*\](?:\.\w+|\[\*\])*")
+
+
+@dataclass(frozen=True)
+class Resource:
+    """A paged endpoint whose records land in the table ``raw_NAME``.
+
+    The ``selector`` starts with the paged list. In it a name picks that key of an object, and
+    ``[*]`` every element of an array. ``key`` names the field that identifies a record.
+    """
+
+    name: str
+    path: str = "/wiki/rest/api/content"
+    parameters: tuple[tuple[str, str], ...] = ()
+    selector: str = "results[*]"
+    key: str = "id"
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "parameters", tuple(dict(self.parameters).items()))
+        if not (self.name.isidentifier() and _SELECTOR.fullmatch(f"{self.selector}.{self.key}")):
+            raise ValueError(f"a resource needs a plain name, selector and key, not as in {self}")
+
 
 @dataclass(frozen=True)
 class WikiSource:
-    """The wiki's paged content endpoint. With ``space_keys``, only those spaces are crawled."""
+    """The wiki's paged content endpoint. With ``space_keys``, only those spaces are crawled.
+
+    ``parameters`` go with every request, and a response has its elements under ``list_key``.
+    ``resources`` are what ``land_resources`` crawls on the same server.
+    """
 
     base_url: str = "https://wiki.example.com"
     endpoint: str = "/wiki/rest/api/content"
@@ -29,8 +56,23 @@ class WikiSource:
     page_size: int = 100
     username: str | None = field(default=None, repr=False)
     password: str | None = field(default=None, repr=False)
+    parameters: tuple[tuple[str, str], ...] = ()
+    list_key: str = "results"
+    resources: tuple[Resource, ...] = (
+        Resource("pages", parameters={"expand": ",".join(expand)}),
+        Resource(
+            "ancestors", parameters={"expand": "ancestors"}, selector="results[*].ancestors[*]"
+        ),
+        Resource(
+            "labels",
+            parameters={"expand": "metadata.labels"},
+            selector="results[*].metadata.labels.results[*]",
+            key="name",
+        ),
+    )
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "parameters", tuple(dict(self.parameters).items()))
         address = urlsplit(self.base_url)
         if "@" in address.netloc:
             raise ValueError("the base address is written to tables and must hold no credentials")
@@ -38,6 +80,18 @@ class WikiSource:
             raise ValueError("the base address must start with http:// or https://")
         if self.page_size < 1:
             raise ValueError("the page size must be at least 1")
+        if len({resource.name for resource in self.resources}) < len(self.resources):
+            raise ValueError("resources must have different names")
+
+    def at(self, resource: Resource) -> WikiSource:
+        """The same server and spaces, asked for a resource."""
+        return replace(
+            self,
+            endpoint=resource.path,
+            expand=(),
+            parameters=self.parameters + resource.parameters,
+            list_key=resource.selector.partition("[")[0],
+        )
 
 
 @dataclass(frozen=True)
@@ -74,6 +128,10 @@ class Models:
     tokenizer: Tokenizer = WhitespaceTokenizer()
     generator: Generator = ExtractiveGenerator()
 
+    @property
+    def signature(self) -> Signature:
+        return Signature(self.encoder.name, self.dimension)
+
     @classmethod
     def named(
         cls,
@@ -107,6 +165,28 @@ class Answering:
             raise ValueError(f"hits and tokens must be at least 1, not as in {self}")
 
 
+@dataclass(frozen=True)
+class Approximation:
+    """How approximate search trades work against recall.
+
+    An index has ``cells``, by default the square root of its number of vectors, whose centres come
+    from ``passes`` over all of them. A question searches its nearest ``probes`` cells. By default
+    that is as many as it takes to find the share ``recall`` of the exact hits of about
+    ``trial_questions`` of the questions.
+    """
+
+    cells: int | None = None
+    passes: int = 4
+    probes: int | None = None
+    recall: float = 0.97
+    trial_questions: int = 256
+
+    def __post_init__(self) -> None:
+        counts = self.cells, self.passes, self.probes, self.trial_questions
+        if any(count is not None and count < 1 for count in counts) or not 0 < self.recall <= 1:
+            raise ValueError(f"counts must be at least 1 and recall a share, not as in {self}")
+
+
 @dataclass(frozen=True)
 class Settings:
     source: WikiSource = WikiSource()
@@ -114,6 +194,7 @@ class Settings:
     layers: Layers = Layers()
     models: Models = Models()
     answering: Answering = Answering()
+    approximation: Approximation = Approximation()
 
     @classmethod
     def load(cls, path: str | None = None) -> Settings:
@@ -128,12 +209,15 @@ class Settings:
         source = {"username": os.getenv("WIKI_USERNAME"), "password": os.getenv("WIKI_PASSWORD")}
         for key, value in sections.pop("source", {}).items():
             source[key] = tuple(value) if isinstance(value, list) else value
+        if "resources" in source:
+            source["resources"] = tuple(Resource(**each) for each in source["resources"])
         settings = cls(
             WikiSource(**source),
             Chunking(**sections.pop("chunking", {})),
             Layers(**sections.pop("layers", {})),
             Models.named(**sections.pop("models", {})),
             Answering(**sections.pop("answering", {})),
+            Approximation(**sections.pop("approximation", {})),
         )
         if sections:
             raise ValueError(f"unknown sections in {path}: {', '.join(sections)}")
