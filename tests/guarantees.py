@@ -3,8 +3,10 @@
 Each function takes the input folder and the query's rows.
 """
 
+import html
 import math
 import os
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -16,6 +18,31 @@ from tests.support import run_sql
 from wikiloom.queries.plain_sql import expand, statement
 
 
+def recover_code_and_tables(data_dir, rows):
+    def elements(name, markup):
+        return re.findall(rf"(?is)<({name})(?=[\s/>])[^>]*>(.*?)</\1\s*>", markup)
+
+    def as_text(markup):
+        text = re.sub(r"(?i)<(br\s*/?|/(p|div|h[1-6]|li|t[rdh]|table|blockquote))>", " ", markup)
+        text = re.sub("<[^>]+>", " ", re.sub("(?i)<li[^>]*>", "- ", text))
+        return re.sub(r"\s{2,}|[\t\n\xa0]", " ", html.unescape(text)).strip()
+
+    expected, code = [], re.compile(r"(?s)<!\[CDATA\[(.*?)\]\]>")
+    for page in run_sql(data_dir, expand("SELECT id, markup FROM ({{latest_landed}})")):
+        body = page["markup"] or ""
+        passages = {"code": code.findall(body), "table_row": []}
+        for _, table in elements("table", code.sub("", body)):
+            lines = [cells for _, row in elements("tr", table) if (cells := elements("t[dh]", row))]
+            is_header = lines and all(tag.lower() == "th" for tag, _ in lines[0])
+            header = dict(enumerate(as_text(cell) for _, cell in lines.pop(0))) if is_header else {}
+            for cells in lines:
+                labels = (f"{header[n]}: " if header.get(n) else "" for n in range(len(cells)))
+                texts = (label + as_text(cell) for label, (_, cell) in zip(labels, cells))
+                passages["table_row"].append("; ".join(texts))
+        expected += [(page["id"], k, *each) for k in passages for each in enumerate(passages[k])]
+    assert sorted(tuple(row.values()) for row in rows) == sorted(expected)
+
+
 def cluster_chunk_vectors(data_dir, rows):
     units = _chunk_units(data_dir)
     assert sorted(row["chunk_id"] for row in rows) == sorted(units)

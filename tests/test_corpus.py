@@ -5,7 +5,6 @@ from wikiloom.operators.checks import accepted_values, not_null, relationships,
 from wikiloom.operators.documents import word_windows
 from wikiloom.plans import curate, tables
 from wikiloom.settings import Chunking, Layers, Settings
-from wikiloom.sources import catalog
 from wikiloom.sources.store import Store
 
 
@@ -88,10 +87,10 @@ def test_publishing_again_replaces_the_relations(spark):
 
 
 def test_a_managed_table_is_never_replaced(spark):
-    spark.range(3).write.saveAsTable("someone_elses")
+    spark.range(3).write.saveAsTable(tables.PAGES)
     with pytest.raises(ValueError, match="not an external table"):
-        catalog.publish_table(store_with_pages(spark), tables.PAGES, "someone_elses")
-    assert spark.table("someone_elses").count() == 3
+        store_with_pages(spark).publish(tables.PAGES, "default")
+    assert spark.table(tables.PAGES).count() == 3
 
 
 def test_no_stage_runs_after_a_failed_one(spark, monkeypatch):

@@ -13,8 +13,8 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from tests.support import dicts, frame, input_table, plan_of, tuples
-from wikiloom.plans.ingest import Crawl, land
-from wikiloom.settings import WikiSource
+from wikiloom.plans.ingest import Crawl, land, land_resources
+from wikiloom.settings import Resource, WikiSource
 from wikiloom.sources.store import Store
 from wikiloom.sources.wiki import LiveWiki, Reply, SavedResponses, http_get
 
@@ -122,3 +122,32 @@ def test_each_crawl_replaces_the_raw_pages(spark):
     for chosen, payload in (("A", '{"id":"1"}'), ("B", '{"id":"2"}')):
         crawl = Crawl(replace(SOURCE, space_keys=(chosen,)), server, spaces(spark, "A", "B"))
         assert tuples(land(store, crawl), "space_key", "payload") == [(chosen, payload)]
+
+
+def test_a_page_whose_rest_is_refused_breaks_the_crawl(spark):
+    def transport(url, headers):
+        return Reply(200, '{"results": [1]}') if "start=0" in url else Reply(403, "")
+
+    crawl = Crawl(SOURCE, LiveWiki(1, transport=transport), spaces(spark, "A"))
+    assert tuples(crawl.audit(), "outcome", "elements") == [("broken", 0)]
+
+
+def test_each_resource_has_its_own_path_parameters_and_selector(spark):
+    tags = [{"tags": [{"name": "x"}, None]}, {"tags": "[1]"}, {"Tags": [2]}, 3, {"tags": [[4]]}]
+    listings = {("/posts", "all"): {"results": [{"id": 7}]}, ("/tags", None): {"items": tags}}
+
+    def transport(url, headers):
+        asked = dict(parse_qsl(urlsplit(url).query))
+        ((key, listed),) = listings[urlsplit(url).path, asked.get("status")].items()
+        return Reply(200, json.dumps({key: listed[int(asked["start"]) :]}))
+
+    resources = (
+        Resource("posts", "/posts", {"status": "all"}),
+        Resource("tags", "/tags", selector="items[*].tags[*]", key="name"),
+    )
+    store, server = Store(spark), LiveWiki(1, transport=transport)
+    land_resources(store, WikiSource(resources=resources), server, spaces(spark, "A"))
+    shown = ("position", "record_key", "payload")
+    assert tuples(store.read("raw_posts"), *shown) == [(0, "7", '{"id":7}')]
+    expected = [(0, "x", '{"name":"x"}'), (1, None, "null"), (2, None, "[4]")]
+    assert tuples(store.read("raw_tags"), *shown) == expected

@@ -107,6 +107,7 @@ def test_days_and_weeks_are_those_of_utc(spark):
 def test_json_must_be_valid_to_its_end(spark):
     valid = ["null", ' {"a": 1}\n', '{"a": 1, "a": 2}', '"]"']
     invalid = [None, "", "{", '{"a": 1} x', '{"a": 1}]', "1, 2", "NaN", "{'a': 1}"]
+    invalid += ['{"a": 1},"end of document"']
     cases = [(each, True) for each in valid] + [(each, False) for each in invalid]
     assert_cases(spark, lambda json: json_values.json_get(json).isNotNull(), cases)
 

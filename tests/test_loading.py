@@ -73,19 +73,20 @@ def test_a_backlog_goes_on_where_it_died(spark, monkeypatch):
 
     def recorded(step):
         def run(update, load_rows):
-            merged = step(update, load_rows)
-            steps.append(step.__name__.removeprefix("merge_"))
+            step(update, load_rows)
+            steps.append(step.__name__.removeprefix("add_"))
             if len(steps) == 4:
                 raise OSError("lost the machine")
-            return merged
 
         return run
 
-    for name in ("merge_pages", "merge_edges"):
+    for name in ("add_pages", "add_edges"):
         monkeypatch.setattr(backlog, name, recorded(getattr(backlog, name)))
     with pytest.raises(OSError):
         backlog.work_off(store, landed)
     restarted = Store(spark, store.root)
+    assert tuples(backlog.current_pages(restarted), "id", "load_id") == [("a", 2), ("b", 2)]
+    assert tuples(backlog.current_hierarchy(restarted)) == [("a", "1", 1, 1)]
     assert backlog.work_off(restarted, landed) and backlog.work_off(restarted, landed)
 
     assert steps == ["pages", "edges", "pages", "edges", "edges"]
@@ -93,6 +94,8 @@ def test_a_backlog_goes_on_where_it_died(spark, monkeypatch):
     assert tuples(backlog.finished_loads(restarted)) == reports
     edges = [("a", "1", 1, 1), ("a", "2", 1, 2), ("b", "1", 1, 2)]
     assert tuples(restarted.read(tables.HIERARCHY)) == edges
+    assert tuples(restarted.read(tables.PAGES), "id", "load_id") == [("a", 2), ("b", 2)]
+    assert [len((store.root / name).names()) for name in (tables.PAGES, tables.HIERARCHY)] == [1, 1]
 
 
 def test_loading_a_crawl_again_changes_no_table(spark, tiny, tmp_path):

@@ -32,6 +32,14 @@ def test_search_scans_the_vectors_once_and_reads_no_text(spark, tiny):
     assert len(re.findall(r"FileScan[^\n]*embedding#", plan)) == 1 and "chunk_text" not in plan
 
 
+def test_exact_search_shuffles_no_embedding(spark, small):
+    hits = search.top_k_chunks(spark, small)
+    hits.collect()
+    above, _, below = plan_of(hits).partition("MapInArrow")
+    assert "embedding#" not in above and "embedding#" in below
+    assert not re.search(r"\bExchange ", below)
+
+
 def test_reports_on_landed_pages_read_no_bodies(spark, tiny):
     for report in (loading.page_moves, loading.page_change_feed):
         assert "body" not in plan_of(report(spark, tiny))

@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 
 from tests.awkward import awkward_wiki
-from tests.support import assert_same_rows, dicts, frame, plan_of, run_sql, tuples, write_inputs
-from wikiloom.operators.tiles import TILE_BYTES_SETTING
+from tests.support import assert_same_rows, dicts, frame, run_sql, tuples, write_inputs
+from wikiloom.operators import tiles
 from wikiloom.operators.vector_search import nearest
 from wikiloom.plans.answer import answer
 from wikiloom.queries import all_queries, plain_sql
@@ -12,6 +12,10 @@ from wikiloom.settings import Answering, Models, Settings
 QUESTIONS = "question_id long, question string, embedding array<float>"
 CORPUS = "chunk_id string, embedding array<float>"
 CHUNKS = "chunk_id string, document_id string, title string, chunk_text string"
+TILED = (
+    *("cosine_scores", "filtered_search", "top_k_documents"),
+    *("diverse_top_k", "hybrid_search", "switch_encoder"),
+)
 
 
 def test_hits_are_ranked_by_cosine_then_by_id(spark):
@@ -56,16 +60,34 @@ def test_differences_too_fine_for_single_precision_decide(spark, one_per):
     assert tuples(hits, "question_id", "rank", "chunk_id") == expected
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["cosine_scores", "filtered_search", "top_k_documents", "diverse_top_k", "hybrid_search"],
-)
-def test_too_many_questions_to_broadcast_give_the_same_result(spark, tmp_path, set_conf, name):
-    set_conf(TILE_BYTES_SETTING, 4000)
+@pytest.mark.parametrize("name", TILED)
+def test_too_many_questions_to_broadcast_give_the_same_result(
+    spark, tmp_path, set_conf, monkeypatch, name
+):
+    set_conf(tiles.TILE_BYTES_SETTING, 4000)
+    monkeypatch.delattr(tiles, "_scan_with_broadcast")
     folder = write_inputs(tmp_path, **awkward_wiki(seed=1))
     result = all_queries()[name](spark, folder)
     assert_same_rows(dicts(result), run_sql(folder, plain_sql.statement(name)))
-    assert "FlatMapCoGroupsInArrow" in plan_of(result) and "MapInArrow" not in plan_of(result)
+
+
+@pytest.mark.parametrize("one_per", [None, "document_id"])
+def test_a_task_gives_back_only_its_best_hits(spark, monkeypatch, one_per):
+    summaries, score_in_tiles = [], tiles.score_in_tiles
+
+    def recorded(*arguments):
+        summaries.append(score_in_tiles(*arguments))
+        return summaries[-1]
+
+    monkeypatch.setattr(tiles, "score_in_tiles", recorded)
+    corpus = spark.range(0, 45_000, 1, 1).selectExpr(
+        "string(id) AS chunk_id",
+        "array(1F, float((45000 - id) / 100)) AS embedding",
+        "string(id div 15000) AS document_id",
+    )
+    question = frame(spark, QUESTIONS, [(1, None, [1, 0])])
+    nearest(question, corpus, 2, 2, ["document_id"], one_per)
+    assert tuples(summaries[0], "chunk_id") == [("29999" if one_per else "44998",), ("44999",)]
 
 
 @pytest.mark.parametrize(

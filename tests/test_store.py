@@ -5,8 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
-from wikiloom.operators.merge_rules import MERGE_RULES
-from wikiloom.sources import catalog, scratch
+from wikiloom.sources import scratch
 from wikiloom.sources import store as store_module
 from wikiloom.sources.store import Store
 
@@ -15,10 +14,6 @@ def counts(spark, *rows):
     return frame(spark, "key string, n long", list(rows))
 
 
-def added_up(rows):
-    return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-
 def local(location) -> Path:
     return Path(str(location).removeprefix("file:"))
 
@@ -62,28 +57,25 @@ def test_a_writer_that_missed_a_version_is_refused(spark, tmp_path):
     assert tuples(Store(spark, tmp_path).read("a")) == [("x", 1)]
 
 
-def test_small_batches_do_not_rewrite_a_large_table(spark, monkeypatch):
-    monkeypatch.setattr(store_module, "SMALL_FOLDER_BYTES", 5_000)
-    monkeypatch.setitem(MERGE_RULES, "added_up", added_up)
-    store = Store(spark)
-    store.replace("a", spark.range(20_000).selectExpr("string(id) AS key", "1L AS n"))
-    (large,) = store.locations("a")
-    for _ in range(3):
-        with store.update() as update:
-            update.merge("a", counts(spark, ("7", 1), ("new", 1)), "added_up")
-    assert store.locations("a")[0] == large and len(store.locations("a")) == 2
-    assert tuples(Store(spark, store.root).read("a").where("n > 1")) == [("7", 4), ("new", 3)]
-    catalog.publish_table(store, "a", "added_up")
-    assert tuples(spark.table("added_up").where("n > 1")) == [("7", 4), ("new", 3)]
-
-
-def test_many_small_appends_are_gathered(spark, monkeypatch):
-    monkeypatch.setattr(store_module, "MANY_FOLDERS", 2)
+def test_appending_rewrites_nothing_and_refuses_other_columns(spark):
     store = Store(spark)
+    store.replace("a", counts(spark, ("x", 1)))
+    (first,) = store.locations("a")
     with store.update() as update:
-        for _ in range(3):
-            update.append("a", counts(spark, ("x", 1)))
-    assert tuples(store.read("a")) == [("x", 1)] * 3 and len(store.locations("a")) == 1
+        update.append("a", counts(spark, ("x", 1)))
+        with pytest.raises(ValueError, match="other columns"):
+            update.append("a", counts(spark, ("x", 1)).drop("n"))
+    assert store.locations("a")[0] == first and tuples(store.read("a")) == [("x", 1)] * 2
+
+
+def test_a_published_table_follows_later_runs_whose_leftovers_are_listed(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.replace("a", counts(spark, ("x", 1)))
+    store.publish("a", "followed")
+    later = Store(spark, tmp_path)
+    later.replace("a", counts(spark, ("y", 2)).withColumn("new", F.lit(3)))
+    assert tuples(spark.table("followed.a")) == [("y", 2, 3)]
+    assert later.unused_folders() == store.locations("a")
 
 
 def test_only_folders_written_in_this_run_are_ever_removed(spark, tmp_path, monkeypatch):

@@ -7,12 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import at, input_table, tuples, write_rows
-from wikiloom.plans import answer, tables
+from wikiloom.plans import answer
 from wikiloom.settings import Chunking, Settings
 from wikiloom.sources import schemas
-from wikiloom.sources import store as store_module
 from wikiloom.sources.store import Store
-from wikiloom.streaming import asks, pages
+from wikiloom.streaming import asks, logs, pages
 from wikiloom.streaming.jobs import StreamJob
 from wikiloom.streaming.replay import replay
 
@@ -37,16 +36,17 @@ def run(spark, tmp_path):
     return until_idle
 
 
-@pytest.fixture(autouse=True)
-def every_table_counts_as_large(monkeypatch):
-    monkeypatch.setattr(store_module, "SMALL_FOLDER_BYTES", 0)
-
-
 def landed(record_id, load_id, id_, text=""):
     body = {"storage": {"value": text}}
     return {"record_id": record_id, "load_id": load_id, "id": id_, "body": body}
 
 
+def response(response_id, title, parent):
+    page = {"id": "a", "title": title, "ancestors": [{"id": parent}]}
+    body = json.dumps({"results": [page, "no page"]})
+    return {"response_id": response_id, "http_status": 200, "body": body}
+
+
 def ask(ask_id, minutes):
     asked_at = at(minutes=minutes)
     return {"ask_id": ask_id, "user_id": 7, "asked_at": asked_at, "question": f"{ask_id}?"}
@@ -61,7 +61,7 @@ def test_a_late_page_never_undoes_a_newer_one(spark, tmp_path, run):
     inbox.receive(*late)
     store = run(job)
     job.commit(store, input_table(spark, "landed_pages", late), batch_id=1)
-    merged = tuples(store.read(tables.PAGES), "id", "content", "deliveries")
+    merged = tuples(pages.upserted_pages(store), "id", "content", "deliveries")
     assert merged == [("a", "new", 2), ("b", "new", 2)]
 
 
@@ -69,39 +69,47 @@ def test_shrunk_and_blanked_pages_lose_their_chunks_and_vectors_for_good(spark,
     inbox = Inbox(spark, tmp_path, "landed_pages")
     job = pages.refresh_index(inbox.stream, Settings(chunking=Chunking(1, 0)))
     inbox.receive(landed(1, 1, "a", "x y z"), landed(2, 1, "b", "x"))
-    assert run(job).read(tables.CHUNKS).count() == 4
+    assert pages.indexed_chunks(run(job)).count() == 4
     inbox.receive(landed(3, 3, "a", "w"), landed(4, 3, "b", "<p></p>"))
     run(job)
     inbox.receive(landed(3, 3, "a", "w"), landed(5, 2, "b", "back again"))
     store = run(job)
-    assert tuples(store.read(tables.CHUNKS), "chunk_id", "chunk_text") == [("a-0", "w")]
-    assert tuples(store.read(tables.VECTORS), "chunk_id", "record_id") == [("a-0", 3)]
+    assert tuples(pages.indexed_chunks(store), "chunk_id", "chunk_text") == [("a-0", "w")]
+    assert tuples(pages.indexed_vectors(store), "chunk_id", "record_id") == [("a-0", 3)]
+    job.compact(store)
+    assert tuples(logs.INDEXED_VECTORS.read(store), "chunk_id") == [("a-0",)]
+    pages.export_index(store, store)
     question = input_table(spark, "questions", [{"question_id": 1, "question": "w x"}])
     assert tuples(answer.ask(store, question), "chunk_ids", "answer") == [("a-0", "w")]
 
 
-def test_an_index_stream_refuses_chunks_that_it_did_not_make(spark):
-    store, nothing = Store(spark), input_table(spark, "landed_pages", [])
-    store.replace(tables.CHUNKS, input_table(spark, "wiki_chunks", [{"chunk_id": "c"}]))
-    with pytest.raises(ValueError, match="not written by this stream"):
-        pages.refresh_index(nothing).commit(store, nothing, batch_id=0)
+def test_two_streams_in_one_store_leave_each_others_rows_and_columns_alone(spark, tmp_path, run):
+    responses, loads = Inbox(
+        spark, tmp_path, "api_responses"
+    ), Inbox(spark, tmp_path, "landed_pages")
+    listing, upserting = pages.ingest_responses(responses.stream), pages.upsert_pages(loads.stream)
+    for number, title in enumerate(["old", "new"]):
+        responses.receive(response(number, title, "1"))
+        run(listing)
+    loads.receive(landed(1, 1, "other"))
+    store = run(upserting)
+    for job in (listing, upserting):
+        shown = tuples(pages.listed_pages(store), "id", "title", "response_id", "position")
+        assert shown == [("a", "new", 1, 0)]
+        job.compact(store)
+        assert tuples(pages.upserted_pages(store), "id", "deliveries") == [("other", 1)]
 
 
 def test_bad_responses_and_items_are_quarantined_once(spark, tmp_path, run):
-    def response(response_id, title, parent):
-        page = {"id": "a", "title": title, "ancestors": [{"id": parent}]}
-        body = json.dumps({"results": [page, "no page"]})
-        return {"response_id": response_id, "http_status": 200, "body": body}
-
     inbox = Inbox(spark, tmp_path, "api_responses")
     job = pages.ingest_responses(inbox.stream)
     inbox.receive(response(2, "new", "1"), {"response_id": 3, "http_status": 503})
     run(job)
     inbox.receive(response(1, "old", "2"))
     store = run(job)
-    assert tuples(store.read(tables.PAGES), "id", "title") == [("a", "new")]
-    assert tuples(store.read(tables.HIERARCHY)) == [("a", "1", 1), ("a", "2", 1)]
-    items, responses = store.read(tables.REJECTED_ITEMS), store.read(tables.REJECTED_RESPONSES)
+    assert tuples(pages.listed_pages(store), "id", "title") == [("a", "new")]
+    assert tuples(pages.listed_hierarchy(store)) == [("a", "1", 1), ("a", "2", 1)]
+    items, responses = logs.QUARANTINED_ITEMS.read(store), logs.QUARANTINED_RESPONSES.read(store)
     assert tuples(items, "response_id", "reason") == [(1, "not_object"), (2, "not_object")]
     assert tuples(responses, "response_id", "reason") == [(3, "http_error")]
 
@@ -122,9 +130,9 @@ def test_a_late_ask_joins_two_sessions_across_crashes(spark, tmp_path, run):
     for dying in (replace(job, apply=die_before_saving), DiesAfterSaving(**vars(job))):
         with pytest.raises(StreamingQueryException, match="lost the machine"):
             run(dying)
-    assert run(job).read(tables.ASK_SESSIONS).count() == 3
+    assert asks.sessions(run(job)).count() == 3
     inbox.receive(ask(4, 30), ask(1, 0))
-    sessions = run(job).read(tables.ASK_SESSIONS)
+    sessions = asks.sessions(run(job))
     assert tuples(sessions, "started_at", "ended_at", "asks", "last_question") == [
         (at(), at(minutes=60), 3, "2?"),
         (at(minutes=90.001), at(minutes=90.001), 1, "3?"),
@@ -141,7 +149,7 @@ def test_a_rating_waits_for_its_ask_and_matches_once(spark, tmp_path, run):
     run(job)
     questions.receive(ask(1, 0), ask(1, 0))
     ratings.receive(rating(1), rating(4, microseconds=-1))
-    matches = run(job).read(tables.TIMELY_RATINGS)
+    matches = logs.TIMELY_RATINGS.read(run(job))
     assert tuples(matches, "hit_rank", "delay_ms") == [(1, 0), (2, 3_600_000)]
 
 
@@ -151,7 +159,7 @@ def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark):
     table, store = input_table(spark, "landed_pages", rows).coalesce(1), Store(spark)
     settings_before = spark.conf.getAll
     replay(store, pages.count_edits, table, batches=2)
-    assert tuples(store.read(tables.DAILY_EDITS).drop("day")) == [("S", 3, 3, 3)]
+    assert tuples(pages.daily_edits(store).drop("day")) == [("S", 3, 3, 3)]
     assert store.progress("stream.count_edits") == 1 and spark.conf.getAll == settings_before
     with pytest.raises(ValueError, match="has run on this store before"):
         replay(store, pages.count_edits, table)

@@ -14,7 +14,7 @@ from wikiloom.settings import Settings
 from wikiloom.sources import schemas
 from wikiloom.sources.inputs import local_table
 from wikiloom.sources.store import Store
-from wikiloom.sources.wiki import LiveWiki, SavedResponses
+from wikiloom.sources.wiki import LiveWiki, SavedResponses, WikiServer
 
 logger = logging.getLogger(__name__)
 
@@ -78,6 +78,18 @@ def _purge(spark: SparkSession, options: argparse.Namespace, settings: Settings)
     _emit(purge.purge(Store(spark, options.store), _crawl(spark, options, settings)), options)
 
 
+def _land(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+    """Crawl every configured resource into a raw table of its own."""
+    store = Store(spark, options.store)
+    ingest.land_resources(store, settings.source, *_server_and_spaces(spark, options, settings))
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+    """List the folders of earlier versions, which can be removed once nobody reads them."""
+    for folder in Store(spark, options.store).unused_folders():
+        print(folder)
+
+
 def _ask(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
     """Answer questions from the store's chunks and vectors."""
     if options.questions:
@@ -98,6 +110,15 @@ def _query(spark: SparkSession, options: argparse.Namespace, settings: Settings)
 
 
 def _crawl(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> ingest.Crawl:
+    crawl = ingest.Crawl(settings.source, *_server_and_spaces(spark, options, settings))
+    if doubtful := crawl.audit().where("outcome != 'complete' OR short_responses > 0").count():
+        logger.warning("The crawl may have missed pages in %d spaces", doubtful)
+    return crawl
+
+
+def _server_and_spaces(
+    spark: SparkSession, options: argparse.Namespace, settings: Settings
+) -> tuple[WikiServer, DataFrame]:
     source, server = settings.source, LiveWiki(options.connections)
     if options.responses:
         server = SavedResponses(spark.read.schema(schemas.RESPONSES).parquet(options.responses))
@@ -107,10 +128,7 @@ def _crawl(spark: SparkSession, options: argparse.Namespace, settings: Settings)
         spaces = local_table(spark, [{"space_key": key} for key in source.space_keys], _SPACES)
     else:
         raise SystemExit("name the spaces with --spaces or with space_keys in the configuration")
-    crawl = ingest.Crawl(source, server, spaces)
-    if doubtful := crawl.audit().where("outcome != 'complete' OR short_responses > 0").count():
-        logger.warning("The crawl may have missed pages in %d spaces", doubtful)
-    return crawl
+    return server, spaces
 
 
 def _emit(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -141,8 +159,10 @@ def _parser() -> argparse.ArgumentParser:
     ingesting, curating, embedding = command(_ingest), command(_curate), command(_embed)
     building, refreshing, purging = command(_build), command(_refresh), command(_purge)
     asking, querying = command(_ask), command(_query, store_required=False)
+    landing = command(_land)
+    command(_unused)
 
-    for each in (ingesting, building, refreshing, purging):
+    for each in (ingesting, building, refreshing, purging, landing):
         each.add_argument("--spaces", help="Parquet table with a space_key column")
         each.add_argument("--responses", help="saved responses to use instead of the network")
         each.add_argument("--connections", type=int, default=8, help="requests made at a time")

@@ -44,6 +44,23 @@ def json_elements(text: Column, key: str | None = None) -> Column:
     return F.zip_with(values, written, element)
 
 
+def json_select(text: Column, selector: str) -> Column:
+    """The values that a selector such as ``results[*].labels[*]`` picks, in written order.
+
+    A value that is missing or of another type gives nothing, and does not affect its neighbours.
+    """
+    first, *steps, last = selector.split("[*]")
+
+    def descend(values: Column, path: str, as_type: str) -> Column:
+        found = F.transform(values, lambda value: F.try_variant_get(value, f"${path}", as_type))
+        return F.filter(found, F.isnotnull)
+
+    values = json_get(text, f".{first}", "array<variant>")
+    for step in steps:
+        values = F.flatten(descend(values, step, "array<variant>"))
+    return descend(values, last, "variant") if last else values
+
+
 def member(value: Column, key: str) -> Column:
     """An object's value under ``key``: SQL null if it is missing, JSON null if it is null."""
     return F.try_variant_get(value, f"$.{key}", "variant")

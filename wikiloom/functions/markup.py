@@ -2,11 +2,11 @@
 
 import html
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from wikiloom.functions.text import SPACE, or_empty, strip
 
@@ -23,6 +23,8 @@ _LONG_DECIMAL = re.compile("&#([0-9]{8,})")
 _COLLAPSED_SPACE = rf"{SPACE}(?:{SPACE}++|(?<=[\t\n\xA0]))"
 _SECTION_START = f"(?i)(?=<h[1-6](?:>|{SPACE}))"
 _THROUGH_HEADING_END = r"(?is)\A.*?</h[1-6]>"
+_THROUGH_NEXT_CDATA = r"(?s)\G((?:[^<]++|<(?!!\[CDATA\[))*+)<!\[CDATA\[(.*?)\]\]>"
+_DEFUSED = "never-closed:"
 _PAGE_LINK = 'href="/wiki/pages/([0-9]+)'
 
 
@@ -32,11 +34,36 @@ def html_to_text(markup: Column) -> Column:
     Tags are recognised by their brackets alone, so script text stays and broken markup never
     fails. Null gives an empty text.
     """
-    text = F.regexp_replace(or_empty(markup), f"(?i)<(?:br{SPACE}*+/?|/(?:{_BLOCK_TAGS}))>", " ")
-    text = F.regexp_replace(text, _UP_TO_NEXT_ITEM, f"$1{_BULLET}")
-    text = F.regexp_replace(text, _UP_TO_NEXT_TAG, "$1 ")
-    text = F.arrow_udf(_decode_entities, StringType())(text)
-    return strip(F.regexp_replace(text, _COLLAPSED_SPACE, " "))
+    return nested_html_to_text(markup, depth=0)
+
+
+def nested_html_to_text(markup: Column, depth: int) -> Column:
+    """``html_to_text`` of every text within ``depth`` levels of arrays."""
+    decode = F.arrow_udf(_decode_entities, "array<" * depth + "string" + ">" * depth)
+    return _at_depth(decode(_at_depth(markup, depth, _without_tags)), depth, _as_one_line)
+
+
+def cdata_sections(markup: Column) -> Column:
+    """The content of every closed CDATA section."""
+    return F.regexp_extract_all(markup, F.lit(_THROUGH_NEXT_CDATA), 2)
+
+
+def without_cdata(markup: Column) -> Column:
+    return F.regexp_replace(markup, _THROUGH_NEXT_CDATA, "$1")
+
+
+def elements(markup: Column, *names: str) -> Column:
+    """The named elements from left to right, each from its opening to its next closing tag.
+
+    Case is ignored, and an opening that is never closed is skipped.
+    """
+    for name in names:
+        # Defuse all openings after the last closing tag, or each would search to the end in vain.
+        unclosed = rf"(?is)\G((?:\A.*</{name}{SPACE}*+>)?+(?:[^<]++|<(?!{name}))*+)<"
+        markup = F.regexp_replace(markup, unclosed, f"$1<{_DEFUSED}")
+    element = rf"(?is)<({'|'.join(names)})(?=[/>]|{SPACE})[^>]*+>.*?</\1{SPACE}*+>"
+    found = F.regexp_extract_all(markup, F.lit(element), 0)
+    return F.transform(found, lambda each: F.replace(each, F.lit(f"<{_DEFUSED}"), F.lit("<")))
 
 
 def sections(markup: Column) -> Column:
@@ -60,6 +87,27 @@ def shorten_numeric_entities(text: str) -> str:
     return _LONG_DECIMAL.sub(lambda match: "&#0" + match[1].lstrip("0")[:8], text)
 
 
+def _without_tags(markup: Column) -> Column:
+    text = F.regexp_replace(or_empty(markup), f"(?i)<(?:br{SPACE}*+/?|/(?:{_BLOCK_TAGS}))>", " ")
+    text = F.regexp_replace(text, _UP_TO_NEXT_ITEM, f"$1{_BULLET}")
+    return F.regexp_replace(text, _UP_TO_NEXT_TAG, "$1 ")
+
+
+def _as_one_line(text: Column) -> Column:
+    return strip(F.regexp_replace(text, _COLLAPSED_SPACE, " "))
+
+
+def _at_depth(values: Column, depth: int, change: Callable[[Column], Column]) -> Column:
+    if not depth:
+        return change(values)
+    return F.transform(values, lambda inner: _at_depth(inner, depth - 1, change))
+
+
 def _decode_entities(texts: pa.Array) -> pa.Array:
-    decoded = [html.unescape(shorten_numeric_entities(text)) for text in texts.to_pylist()]
-    return pa.array(decoded, texts.type)
+    return pa.array(_decoded(texts.to_pylist()), texts.type)
+
+
+def _decoded(value: str | list) -> str | list:
+    if isinstance(value, list):
+        return [_decoded(inner) for inner in value]
+    return html.unescape(shorten_numeric_entities(value))

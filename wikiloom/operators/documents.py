@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wikiloom.functions.markup import heading_markup, html_to_text, sections
 from wikiloom.functions.text import word_count, word_count_sql, words
-from wikiloom.operators.relational import lookup, with_computed
+from wikiloom.operators.relational import digest, lookup, with_computed
 from wikiloom.settings import Chunking
 from wikiloom.sources.scratch import stage
 
@@ -82,7 +82,8 @@ def chunk_sections(records: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 class Rechunked(NamedTuple):
-    chunks: DataFrame
+    rebuilt: DataFrame
+    kept: DataFrame
     removed_ids: DataFrame
 
 
@@ -114,9 +115,8 @@ def rechunk(
         {"built_at": F.current_timestamp(), "action": F.lit("rebuilt")}
     )
     removed = lookup(chunks, current, "document_id", "left_anti").select("chunk_id").distinct()
-    return Rechunked(rebuilt.unionByName(kept), removed)
+    return Rechunked(rebuilt, kept, removed)
 
 
 def _digests(documents: DataFrame) -> DataFrame:
-    digest = F.sha2(F.to_json(F.array("title", "content")), 256)
-    return documents.select("document_id", digest.alias("digest"))
+    return documents.select("document_id", digest(["title", "content"]))

@@ -11,6 +11,7 @@ from wikiloom.functions.text import titled_text
 from wikiloom.functions.vectors import USABLE, is_usable, norm, vector_state, vector_sum
 from wikiloom.models.encoders import Encoder
 from wikiloom.operators.relational import first_per_key, lookup, with_computed
+from wikiloom.sources.scratch import stage
 
 # A mean of unit vectors shorter than this is what is left of an exact zero after rounding errors.
 _ZERO_LENGTH = 1e-12
@@ -40,9 +41,20 @@ def last_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def searchable_vectors(vectors: DataFrame, dimension: int) -> DataFrame:
-    """``chunk_id`` and ``embedding`` of every chunk whose last vector is usable."""
-    usable = last_vectors(vectors).where(is_usable(F.col("embedding"), dimension))
-    return usable.select("chunk_id", "embedding")
+    """``chunk_id`` and ``embedding`` of every chunk whose last vector is usable.
+
+    The superseded rows are found on the two id columns. With their size known, Spark broadcasts
+    them while they are few, and no embedding is shuffled.
+    """
+    current = vectors.where(F.isnotnull("chunk_id"))
+    if "vector_id" in vectors.columns:
+        ids = current.select("chunk_id", "vector_id")
+        last = ids.groupBy("chunk_id").agg(
+            F.max("vector_id").alias("last"), F.count("*").alias("n")
+        )
+        superseded = lookup(ids, last.where("n > 1"), "chunk_id").where("vector_id < last")
+        current = current.join(stage(superseded.select("vector_id")), "vector_id", "left_anti")
+    return current.where(is_usable(F.col("embedding"), dimension)).select("chunk_id", "embedding")
 
 
 def with_documents(vectors: DataFrame, chunks: DataFrame, *extra: str) -> DataFrame:
@@ -91,8 +103,8 @@ def with_vector_status(chunks: DataFrame, vectors: DataFrame, dimension: int) ->
 
 def refresh_vectors(
     chunks: DataFrame, vectors: DataFrame, encoder: Encoder, dimension: int
-) -> DataFrame:
-    """One vector for every chunk. Those that are ready never reach the encoder.
+) -> tuple[DataFrame, DataFrame]:
+    """One vector for every chunk: those that are ready and skip the encoder, and the others.
 
     ``action`` says whether the vector was ``kept``, ``added``, ``repaired`` or ``refreshed``.
     """
@@ -106,7 +118,7 @@ def refresh_vectors(
         encoder.encode(F.col("text")).alias("embedding"),
         F.current_timestamp().alias("embedded_at"),
     )
-    return judged.where(ready).select(*encoded.columns).unionByName(encoded)
+    return judged.where(ready).select(*encoded.columns), encoded
 
 
 def document_vectors(chunk_vectors: DataFrame, dimension: int) -> DataFrame:

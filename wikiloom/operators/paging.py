@@ -13,7 +13,9 @@ from wikiloom.operators.responses import with_result_count
 from wikiloom.sources.scratch import stage
 
 
-def request_log(spaces: DataFrame, responses: DataFrame, page_size: int) -> DataFrame:
+def request_log(
+    spaces: DataFrame, responses: DataFrame, page_size: int, list_key: str
+) -> DataFrame:
     """One row for every offset of ``spaces`` that was requested.
 
     It counts the ``attempts`` and those that ``failed``, names the answer's ``response_id`` and
@@ -21,7 +23,7 @@ def request_log(spaces: DataFrame, responses: DataFrame, page_size: int) -> Data
     """
     good_id = F.when(F.isnotnull("result_count"), F.col("response_id"))
     requests = stage(
-        with_result_count(responses)
+        with_result_count(responses, list_key)
         .groupBy("space_key", "start_offset")
         .agg(
             F.count("*").alias("attempts"),

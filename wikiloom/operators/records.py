@@ -66,7 +66,7 @@ def with_payloads(items: DataFrame, records: DataFrame) -> DataFrame:
     return joined.withColumn("payload", F.coalesce("payload", "item"))
 
 
-def find_pages(items: DataFrame, json_column: str = "item") -> DataFrame:
+def find_pages(items: DataFrame, json_column: str = "item", parsed: str | None = None) -> DataFrame:
     """Add the ``page`` that each item holds, with its ``id`` and ``title`` as text.
 
     ``found_by`` names the first rule that matched, and is null if none did:
@@ -75,7 +75,8 @@ def find_pages(items: DataFrame, json_column: str = "item") -> DataFrame:
     * ``named``: one of the ``ENVELOPE_KEYS`` holds an object with a truthy id.
     * ``scan``: another value or list element does, the first in written order.
 
-    ``reason`` says why the item cannot be loaded, and is null if it can.
+    ``reason`` says why the item cannot be loaded, and is null if it can. If the JSON has been
+    parsed already, ``parsed`` names that column.
     """
     json, value, members = F.col(json_column), F.col("_value"), F.col("_members")
     is_page = member(value, "id").isNotNull()
@@ -84,7 +85,7 @@ def find_pages(items: DataFrame, json_column: str = "item") -> DataFrame:
     first_holder = F.get(F.array_intersect(F.json_object_keys(json), F.map_keys(holders)), 0)
     scanned = _as_list(members[first_holder])
     searched = (
-        items.withColumn("_value", json_get(json))
+        items.withColumn("_value", F.col(parsed) if parsed else json_get(json))
         .withColumn("_members", F.when(~is_page, value.try_cast("map<string, variant>")))
         .withColumns(
             {

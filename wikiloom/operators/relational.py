@@ -33,6 +33,20 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     return incoming.unionByName(untouched, allowMissingColumns=True)
 
 
+def without(rows: DataFrame, ids: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which none of the ``columns`` holds a value of the one-column table ``ids``."""
+    kept = rows
+    for column in columns:
+        kept = lookup(kept, ids.toDF(column), column, "left_anti")
+    return kept.select(*rows.columns)
+
+
+def digest(columns: Sequence[str]) -> Column:
+    """A ``digest`` of the columns, by which wide rows can be compared without being shuffled."""
+    written = F.to_json(F.struct(*columns), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})
+    return F.unhex(F.sha2(written, 256)).alias("digest")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

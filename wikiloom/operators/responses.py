@@ -6,15 +6,15 @@ A response is good if its status is 200 and its body is a JSON object with a ``r
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikiloom.functions.json_values import json_elements, json_get, member, scalar_text
+from wikiloom.functions.json_values import json_elements, json_get, json_select, member, scalar_text
 from wikiloom.operators.relational import with_computed
 
 RESULTS_KEY = "results"
 
 
-def with_result_count(responses: DataFrame) -> DataFrame:
+def with_result_count(responses: DataFrame, list_key: str = RESULTS_KEY) -> DataFrame:
     """Add ``result_count``, the number of listed elements; null if the response is not good."""
-    results = json_get(F.col("body"), f".{RESULTS_KEY}", "array<struct<>>")
+    results = json_get(F.col("body"), f".{list_key}", "array<struct<>>")
     count = F.when(F.col("http_status") == 200, F.array_size(results))
     return with_computed(responses, result_count=count)
 
@@ -31,16 +31,17 @@ def bad_responses(responses: DataFrame) -> DataFrame:
     return bad.select(*responses.columns, reason.alias("reason"))
 
 
-def explode_results(responses: DataFrame) -> DataFrame:
+def explode_results(responses: DataFrame, list_key: str = RESULTS_KEY) -> DataFrame:
     """One row for every element that a good response lists, whatever the element is.
 
-    ``payload`` is the element's JSON; ``page_id`` and ``title`` are its own, if it has them.
+    ``payload`` is the element's JSON and ``value`` the same as parsed. ``page_id`` and ``title``
+    are its own, if it has them.
     """
     request = ("space_key", "start_offset")
     elements = responses.where(F.col("http_status") == 200).select(
         "response_id",
         *request,
-        F.posexplode(json_elements(F.col("body"), RESULTS_KEY)).alias("position", "element"),
+        F.posexplode(json_elements(F.col("body"), list_key)).alias("position", "element"),
     )
     value = F.col("element.value")
     return elements.select(
@@ -50,4 +51,17 @@ def explode_results(responses: DataFrame) -> DataFrame:
         scalar_text(member(value, "id")).alias("page_id"),
         scalar_text(member(value, "title")).alias("title"),
         F.col("element.json").alias("payload"),
+        value.alias("value"),
+    )
+
+
+def select_records(responses: DataFrame, selector: str, key: str) -> DataFrame:
+    """One row for every value that ``selector`` picks, with its JSON and its field ``key``."""
+    origin = ("response_id", "space_key", "start_offset")
+    picked = F.posexplode(json_select(F.col("body"), selector)).alias("position", "record")
+    return responses.select(*origin, picked).select(
+        *origin,
+        F.col("position").cast("long"),
+        scalar_text(member(F.col("record"), key)).alias("record_key"),
+        F.to_json("record").alias("payload"),
     )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.operators import contexts
-from wikiloom.operators.embeddings import embed_questions, searchable_vectors
+from wikiloom.operators.embeddings import embed_questions
 from wikiloom.operators.relational import lookup
 from wikiloom.operators.vector_search import nearest
 from wikiloom.plans import tables
+from wikiloom.plans.embed import open_corpus
 from wikiloom.settings import DEFAULTS, Settings
 from wikiloom.sources.scratch import stage
 from wikiloom.sources.store import Store
@@ -25,7 +26,12 @@ def retrieve(
     # all other chunks is never shuffled.
     hits = stage(nearest(questions, corpus, settings.answering.hits, settings.models.dimension))
     needed = lookup(chunks, hits.select("chunk_id").distinct(), "chunk_id", "left_semi")
-    found = contexts.with_context(questions.select("question_id", "question"), hits, needed)
+    return with_hits(questions, hits, needed)
+
+
+def with_hits(questions: DataFrame, hits: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The result of ``retrieve`` for hits that have been found already."""
+    found = contexts.with_context(questions.select("question_id", "question"), hits, chunks)
     return found.select(
         "question_id",
         "question",
@@ -51,9 +57,14 @@ def generate(retrieved: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return contexts.with_answer(prompts, models.generator)
 
 
-def ask(store: Store, questions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """``answer`` from a store's tables, encoding the questions as its chunks were encoded."""
-    corpus = searchable_vectors(store.read(tables.VECTORS), settings.models.dimension)
+def ask(
+    store: Store, questions: DataFrame, settings: Settings = DEFAULTS, vectors: str = tables.VECTORS
+) -> DataFrame:
+    """``answer`` from a store's tables, encoding the questions as its chunks were encoded.
+
+    Settings with another encoder than that of the vectors raise ``EncoderMismatch``.
+    """
+    corpus = open_corpus(store, settings.models.signature, vectors)
     bare = questions.select("question_id", "question")
     encoded = stage(embed_questions(bare, settings.models.encoder))
     return answer(encoded, corpus, store.read(tables.CHUNKS), settings)

@@ -1,18 +1,32 @@
-"""Working off landed loads one after the other, so that a stopped run can be taken up again."""
+"""Working off landed loads one after the other, so that a stopped run can be taken up again.
+
+A load adds just its own rows to the store, so its cost does not follow the size of the wiki. The
+page and hierarchy tables are rewritten once, after the last load. Until then ``current_pages`` and
+``current_hierarchy`` show them with the loads so far.
+"""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wikiloom.operators.pages import edges, landed_records, lowest_edges, one_per_load, page_rows
+from wikiloom.operators.pages import (
+    EDGE_KEY,
+    edges,
+    landed_records,
+    lowest_edges,
+    one_per_load,
+    page_rows,
+)
+from wikiloom.operators.relational import first_per_key, upsert
 from wikiloom.plans import tables
 from wikiloom.plans.loading import merge_edges, merge_pages
 from wikiloom.session import concurrently
+from wikiloom.sources import schemas
 from wikiloom.sources.inputs import local_table
 from wikiloom.sources.scratch import scratch_scope, stage
-from wikiloom.sources.store import Store
+from wikiloom.sources.store import Store, Update
 
 logger = logging.getLogger(__name__)
 
@@ -22,6 +36,8 @@ _LOAD_REPORT = """
 """
 _LAST_FINISHED = "backlog.last_finished"
 _PENDING = "backlog.pending"
+# Text is made only for the record of a page that wins in the end.
+_RECORD = [name for name in schemas.PAGES.names if name != "content"]
 
 
 def work_off(
@@ -36,27 +52,46 @@ def work_off(
     last_finished = store.progress(_LAST_FINISHED)
     waiting = landed if last_finished is None else landed.where(F.col("load_id") > last_finished)
     records = landed_records(waiting)
-    begun = F.col("load_id").eqNullSafe(store.progress(_PENDING, {}).get("load_id"))
-    unmerged_pages = page_rows(one_per_load(records.where(~begun)), "load_id")
     with scratch_scope(store.spark):
         # Sorting the backlog into its loads once saves scanning all of it for each of them.
         all_pages, all_edges, loads = concurrently(
             store.spark,
-            lambda: stage(unmerged_pages, partition_by="load_id"),
-            lambda: stage(lowest_edges(edges(records, "load_id")), partition_by="load_id"),
+            lambda: stage(one_per_load(records).select(*_RECORD, "load_id"), "load_id"),
+            lambda: stage(lowest_edges(edges(records, "load_id")), "load_id"),
             lambda: _count_by_load(waiting),
         )
-        for load in loads:
-            of_this_load = F.col("load_id") == load.load_id
-            if store.progress(_PENDING, {}).get("load_id") != load.load_id:
-                _begin_with_pages(store, all_pages.where(of_this_load), load)
-                if should_stop(load.load_id):
+        for report in _reports(store, all_pages, all_edges, loads):
+            load_id = report["load_id"]
+            if store.progress(_PENDING) != load_id:
+                with store.update() as update:
+                    add_pages(update, all_pages.where(F.col("load_id") == load_id))
+                    update.save_progress(_PENDING, load_id)
+                if should_stop(load_id):
                     return False
-            _finish_with_edges(store, all_edges.where(of_this_load))
-            logger.info("Finished load %d", load.load_id)
+            _finish(store, all_edges.where(F.col("load_id") == load_id), report)
+            logger.info("Finished load %d", load_id)
+    _consolidate(store)
     return True
 
 
+def add_pages(update: Update, records: DataFrame) -> None:
+    update.append(tables.LOADED_PAGES, records)
+
+
+def add_edges(update: Update, load_edges: DataFrame) -> None:
+    update.append(tables.LOADED_EDGES, load_edges)
+
+
+def current_pages(store: Store) -> DataFrame:
+    """The page table with every load so far, also while a backlog is unfinished."""
+    return _current(store, tables.PAGES, tables.LOADED_PAGES, _loaded_pages, ["id"])
+
+
+def current_hierarchy(store: Store) -> DataFrame:
+    """The hierarchy table with every load so far, also while a backlog is unfinished."""
+    return _current(store, tables.HIERARCHY, tables.LOADED_EDGES, _loaded_edges, EDGE_KEY)
+
+
 def finished_loads(store: Store) -> DataFrame:
     """What each finished load brought and did."""
     if tables.FINISHED_LOADS in store:
@@ -73,27 +108,77 @@ def _count_by_load(landed: DataFrame) -> list[Row]:
     return sorted(counts.collect())
 
 
-def _begin_with_pages(store: Store, pages: DataFrame, load: Row) -> None:
-    with store.update() as update:
-        before = update.count(tables.PAGES)
-        merge_pages(update, pages)
-        inserted = update.count(tables.PAGES) - before
+def _reports(store: Store, pages: DataFrame, all_edges: DataFrame, loads: list[Row]) -> list[dict]:
+    new_pages, new_edges = concurrently(
+        store.spark,
+        lambda: _new_keys(store, (tables.PAGES, tables.LOADED_PAGES), pages, ["id"]),
+        lambda: _new_keys(store, (tables.HIERARCHY, tables.LOADED_EDGES), all_edges, EDGE_KEY),
+    )
+    pages_after, edges_after, reports = new_pages.get(None, 0), new_edges.get(None, 0), []
+    for load in loads:
+        inserted, edges_inserted = new_pages.get(load.load_id, 0), new_edges.get(load.load_id, 0)
+        pages_after, edges_after = pages_after + inserted, edges_after + edges_inserted
         outcome = {
             "pages_inserted": inserted,
             "pages_replaced": load.pages - inserted,
-            "pages_after": update.count(tables.PAGES),
+            "edges_inserted": edges_inserted,
+            "pages_after": pages_after,
+            "edges_after": edges_after,
         }
-        update.save_progress(_PENDING, load.asDict() | outcome)
-
-
-def _finish_with_edges(store: Store, load_edges: DataFrame) -> None:
+        reports.append(load.asDict() | outcome)
+    return reports
+
+
+def _new_keys(
+    store: Store, names: tuple[str, str], waiting: DataFrame, keys: Sequence[str]
+) -> dict[int | None, int]:
+    """How many keys each waiting load is the first to bring; under None, those there already."""
+    table, loaded = names
+    known = [store.read(table)] if table in store else []
+    if loaded in store:
+        known.append(store.read(loaded).where(F.col("load_id") <= store.progress(_LAST_FINISHED)))
+    arrivals = waiting.select(*keys, "load_id")
+    for rows in known:
+        arrivals = arrivals.unionByName(rows.select(*keys), allowMissingColumns=True)
+    first = F.when(F.bool_and(F.isnotnull("load_id")), F.min("load_id")).alias("first")
+    return dict(arrivals.groupBy(*keys).agg(first).groupBy("first").count().collect())
+
+
+def _finish(store: Store, load_edges: DataFrame, report: dict) -> None:
+    row = local_table(store.spark, [report], _LOAD_REPORT)
     with store.update() as update:
-        before = update.count(tables.HIERARCHY)
-        merge_edges(update, load_edges)
-        report = store.progress(_PENDING) | {
-            "edges_inserted": update.count(tables.HIERARCHY) - before,
-            "edges_after": update.count(tables.HIERARCHY),
-        }
-        update.append(tables.FINISHED_LOADS, local_table(store.spark, [report], _LOAD_REPORT))
+        concurrently(
+            store.spark,
+            lambda: add_edges(update, load_edges),
+            lambda: update.append(tables.FINISHED_LOADS, row),
+        )
         update.save_progress(_LAST_FINISHED, report["load_id"])
-        update.save_progress(_PENDING, {})
+
+
+def _consolidate(store: Store) -> None:
+    if tables.LOADED_EDGES in store:
+        with store.update() as update:
+            concurrently(
+                store.spark,
+                lambda: merge_pages(update, _loaded_pages(store)),
+                lambda: merge_edges(update, _loaded_edges(store)),
+            )
+            update.drop(tables.LOADED_PAGES)
+            update.drop(tables.LOADED_EDGES)
+
+
+def _loaded_pages(store: Store) -> DataFrame:
+    latest = first_per_key(store.read(tables.LOADED_PAGES), ["id"], [F.desc("load_id")])
+    return page_rows(latest, "load_id")
+
+
+def _loaded_edges(store: Store) -> DataFrame:
+    return first_per_key(store.read(tables.LOADED_EDGES), EDGE_KEY, [F.desc("load_id")])
+
+
+def _current(
+    store: Store, table: str, loaded: str, latest: Callable[[Store], DataFrame], keys: Sequence[str]
+) -> DataFrame:
+    if loaded not in store:
+        return store.read(table)
+    return upsert(store.read(table), latest(store), keys) if table in store else latest(store)

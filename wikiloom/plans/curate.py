@@ -39,18 +39,19 @@ class Relation(NamedTuple):
 def publish_layers(store: Store, settings: Settings = DEFAULTS) -> list[Relation]:
     """Publish the staging and intermediate views, then write and publish documents and chunks.
 
-    The raw tables appear in the default schema, as the sources of the views.
+    The raw tables appear in the default schema, as the sources of the views. From then on, every
+    job that changes one of these tables leaves the catalog current.
     """
     spark, layers = store.spark, settings.layers
     staging, intermediate, marts = map(layers.schema_of, ("staging", "intermediate", "marts"))
-    for schema in {layers.default, staging, intermediate, marts}:
-        catalog.create_schema(store, schema)
+    for schema in {staging, intermediate}:
+        catalog.create_schema(spark, schema, str(store.root / "_schemas" / schema))
 
     stg_pages = Relation(staging, "stg_pages", "view", "id")
     stg_hierarchy = Relation(staging, "stg_hierarchy", "view", "page_id")
     for table, view in ((tables.PAGES, stg_pages), (tables.HIERARCHY, stg_hierarchy)):
         source = catalog.relation_name(layers.default, table)
-        catalog.publish_table(store, table, source)
+        store.publish(table, layers.default)
         catalog.publish_view(spark, str(view), f"SELECT * FROM {source}")
 
     int_documents = Relation(intermediate, "int_documents", "view", "document_id")
@@ -65,7 +66,7 @@ def publish_layers(store: Store, settings: Settings = DEFAULTS) -> list[Relation
         Relation(marts, name, "table", "document_id") for name in (tables.DOCUMENTS, tables.CHUNKS)
     ]
     for mart in written:
-        catalog.publish_table(store, mart.name, str(mart))
+        store.publish(mart.name, marts)
     return [stg_pages, stg_hierarchy, int_documents, *written]
 
 
@@ -79,7 +80,7 @@ def build_corpus(
     crawl: Crawl, store: Store, settings: Settings = DEFAULTS, drop_existing: bool = False
 ) -> DataFrame:
     """Ingest, publish and test, stopping at the first error; return the ids that were loaded."""
-    loaded = ingest(crawl, store, drop_existing)
+    loaded = ingest(crawl, store, drop_existing).page_ids
     publish_layers(store, settings)
     check_layers(store)
     return loaded
@@ -93,7 +94,8 @@ def refresh_chunks(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     documents = as_documents(store.read(tables.PAGES))
     cut_from = store.read(tables.DOCUMENTS) if tables.DOCUMENTS in store else None
     result = rechunk(documents, store.read(tables.CHUNKS), settings.chunking, cut_from)
-    written = {tables.CHUNKS: result.chunks, tables.REMOVED_CHUNKS: result.removed_ids}
+    chunks = result.rebuilt.unionByName(result.kept)
+    written = {tables.CHUNKS: chunks, tables.REMOVED_CHUNKS: result.removed_ids}
     if cut_from is not None:
         written[tables.DOCUMENTS] = documents
     with store.update() as update:

@@ -1,12 +1,18 @@
-"""Keeping the vector table: making it, bringing it up to date and compacting it."""
+"""Keeping vector tables: making them, bringing them up to date and compacting them.
+
+Vectors of different encoders cannot be compared. So the store records which encoder made a table,
+and adding to it or searching it with another is refused. A table that came from outside has no
+such record, and is taken on trust.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wikiloom.models.encoders import Signature
 from wikiloom.operators import embeddings
 from wikiloom.plans import tables
 from wikiloom.settings import DEFAULTS, Settings
-from wikiloom.sources.store import Store
+from wikiloom.sources.store import Store, Tables, Update
 
 
 class OrphanVectors(Exception):
@@ -17,27 +23,65 @@ class OrphanVectors(Exception):
         self.rows = rows
 
 
-def replace_vectors(store: Store, vectors: DataFrame) -> DataFrame:
-    """Replace or create the vector table, unless any vector's chunk is missing."""
+class EncoderMismatch(Exception):
+    """A vector table was made by another encoder than the one in use."""
+
+
+def record_encoder(update: Update, table: str, encoder: Signature | None) -> None:
+    update.save_progress(f"encoder.{table}", encoder)
+
+
+def recorded_encoder(store: Tables, table: str) -> Signature | None:
+    recorded = store.progress(f"encoder.{table}")
+    return Signature(*recorded) if recorded else None
+
+
+def check_encoder(store: Tables, table: str, encoder: Signature) -> None:
+    if (recorded := recorded_encoder(store, table)) not in (None, encoder):
+        raise EncoderMismatch(f"{table} was made by {recorded}, not by {encoder}")
+
+
+def open_corpus(store: Tables, encoder: Signature, table: str = tables.VECTORS) -> DataFrame:
+    """The searchable vectors of a table, for questions that were encoded by ``encoder``."""
+    check_encoder(store, table, encoder)
+    return embeddings.searchable_vectors(store.read(table), encoder.dimension)
+
+
+def replace_vectors(
+    store: Store, vectors: DataFrame, encoder: Signature | None = None, table: str = tables.VECTORS
+) -> DataFrame:
+    """Replace or create a vector table, unless any vector's chunk is missing."""
     orphans = embeddings.orphans(vectors, store.read(tables.CHUNKS))
     # This needs the ids alone, so it does not run an encoder that ``vectors`` may stand for.
     if not orphans.isEmpty():
         raise OrphanVectors(orphans)
-    return store.replace(tables.VECTORS, vectors)
+    with store.update() as update:
+        record_encoder(update, table, encoder)
+        return update.replace(table, vectors)
+
 
+def embed_all(
+    store: Store, settings: Settings = DEFAULTS, table: str = tables.VECTORS
+) -> DataFrame:
+    """Encode every chunk and replace a vector table. It is published beside published chunks.
 
-def embed_all(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
-    """Encode every chunk and replace the vector table."""
+    Another ``table`` lets a new encoder's index be built while the old one is still searched.
+    """
     vectors = embeddings.embed_chunks(store.read(tables.CHUNKS), settings.models.encoder)
-    return replace_vectors(store, vectors.withColumn("embedded_at", F.current_timestamp()))
+    vectors = vectors.withColumn("embedded_at", F.current_timestamp())
+    written = replace_vectors(store, vectors, settings.models.signature, table)
+    if schema := store.published_in(tables.CHUNKS):
+        store.publish(table, schema)
+    return written
 
 
 def embed_changed(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """Leave one vector per chunk, encoding only where it is missing, faulty or outdated."""
     chunks, vectors = store.read(tables.CHUNKS), store.read(tables.VECTORS)
     models = settings.models
-    refreshed = embeddings.refresh_vectors(chunks, vectors, models.encoder, models.dimension)
-    return store.replace(tables.VECTORS, refreshed)
+    check_encoder(store, tables.VECTORS, models.signature)
+    kept, encoded = embeddings.refresh_vectors(chunks, vectors, models.encoder, models.dimension)
+    return store.replace(tables.VECTORS, kept.unionByName(encoded))
 
 
 def compact_vectors(store: Store, settings: Settings = DEFAULTS) -> DataFrame:

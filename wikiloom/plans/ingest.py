@@ -1,17 +1,23 @@
-"""From the wiki to the page and hierarchy tables."""
+"""From the wiki to the raw tables, and to the page and hierarchy tables."""
 
 import logging
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.operators import paging, records
+from wikiloom.operators.load_report import COUNTS, load_report
 from wikiloom.operators.pages import edges, lowest_edges, page_rows
 from wikiloom.operators.relational import first_per_key
-from wikiloom.operators.responses import explode_results
+from wikiloom.operators.responses import explode_results, select_records
 from wikiloom.plans import tables
 from wikiloom.plans.loading import load
-from wikiloom.settings import WikiSource
+from wikiloom.session import concurrently
+from wikiloom.settings import Resource, WikiSource
+from wikiloom.sources import schemas
+from wikiloom.sources.inputs import local_table
 from wikiloom.sources.scratch import stage
 from wikiloom.sources.store import Store
 from wikiloom.sources.wiki import WikiServer, request_url
@@ -27,57 +33,123 @@ class Crawl:
     def __init__(self, source: WikiSource, server: WikiServer, spaces: DataFrame):
         if source.space_keys:
             spaces = spaces.where(F.col("space_key").isin(*source.space_keys))
-        logger.info("Crawling %s", source)
+        logger.info("Crawling %s%s", source.base_url, source.endpoint)
         self._source = source
         self._spaces = spaces
         self._responses = server.responses(source, spaces)
-        self._requests = paging.request_log(spaces, self._responses, source.page_size)
+        self._requests = paging.request_log(
+            spaces, self._responses, source.page_size, source.list_key
+        )
 
     def elements(self) -> DataFrame:
         """Every element that was read, with its JSON and the address that listed it."""
-        read = explode_results(paging.responses_read(self._responses, self._requests))
-        return read.drop("title").withColumn("url", request_url(self._source))
+        read = explode_results(self._answers, self._source.list_key)
+        return read.withColumn("url", request_url(self._source))
+
+    def records(self, resource: Resource) -> DataFrame:
+        """What a resource's selector picks from the responses that were read."""
+        picked = select_records(self._answers, resource.selector, resource.key)
+        return picked.withColumn("url", request_url(self._source))
 
     def audit(self) -> DataFrame:
         return paging.audit(self._spaces, self._requests, self._source.page_size)
 
+    @cached_property
+    def _answers(self) -> DataFrame:
+        return paging.responses_read(self._responses, self._requests)
+
+
+@dataclass(frozen=True)
+class LoadReport:
+    """What an ingest did. Its figures are worked out when they are first asked for."""
+
+    crawl: Crawl
+    items: DataFrame
+    pages_before: DataFrame
+    hierarchy_before: DataFrame
+
+    @property
+    def page_ids(self) -> DataFrame:
+        """The ``id`` of every page that was loaded."""
+        return records.accepted(self.items).select("id").distinct()
+
+    @cached_property
+    def by_space(self) -> DataFrame:
+        """For each crawled space its ``outcome`` and the ``load_report.COUNTS``."""
+        before = self.pages_before, self.hierarchy_before
+        return stage(load_report(self.crawl.audit(), self.items, winners(self.items), *before))
+
+    def totals(self) -> dict[str, int]:
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in COUNTS)
+        return self.by_space.agg(*sums).first().asDict()
+
 
 def land(store: Store, crawl: Crawl) -> DataFrame:
     """Replace the raw page table by a crawl's elements, and return it."""
-    return store.replace(tables.RAW_PAGES, crawl.elements())
+    return store.replace(tables.RAW_PAGES, crawl.elements().drop("title", "value"))
+
+
+def land_resources(
+    store: Store, source: WikiSource, server: WikiServer, spaces: DataFrame
+) -> dict[str, DataFrame]:
+    """Crawl each of the source's resources, and replace its table ``raw_NAME``; return those."""
+    with store.update() as update:
+
+        def land_one(resource: Resource) -> tuple[str, DataFrame]:
+            crawl = Crawl(source.at(resource), server, spaces)
+            return resource.name, update.replace(f"raw_{resource.name}", crawl.records(resource))
+
+        return dict(concurrently(store.spark, *(partial(land_one, r) for r in source.resources)))
 
 
 def parse_items(elements: DataFrame) -> DataFrame:
-    """Every element as a page record or, with its ``payload``, as a reject; parsed only once."""
-    found = records.find_pages(elements.select(*ITEM_ORIGIN, "payload"), "payload")
-    evidence = F.when(F.isnotnull("reason"), F.col("payload"))
-    return stage(records.read_fields(found).withColumn("payload", evidence))
+    """Add to every element the columns of its page record, or the ``reason`` why it has none."""
+    found = records.find_pages(elements.drop("title"), "payload", "value")
+    return records.read_fields(found).drop("value")
+
+
+def land_items(store: Store, crawl: Crawl) -> DataFrame:
+    """``land`` and ``parse_items`` in one write. Items without a loadable page are set aside."""
+    with store.update() as update:
+        items = update.replace(tables.RAW_PAGES, parse_items(crawl.elements()))
+        update.replace(tables.REJECTED_ITEMS, rejected_items(items))
+    return items
 
 
 def rejected_items(items: DataFrame) -> DataFrame:
     return records.rejected(items).select(*ITEM_ORIGIN, "reason", "payload")
 
 
+def winners(items: DataFrame) -> DataFrame:
+    """One item for every page: that with the highest version, then the last listed."""
+    newest_first = [F.desc(column) for column in ("version", "response_id", "position")]
+    return first_per_key(records.accepted(items), ["id"], newest_first)
+
+
 def ingest(
     crawl: Crawl,
     store: Store,
     drop_existing: bool = False,
     reload_on_conflict: bool = False,
     strict: bool = False,
-) -> DataFrame:
-    """Land a crawl and load its pages and edges; return the ``id`` of every page that it loaded.
+) -> LoadReport:
+    """Land a crawl and load the pages of its ``winners`` and the edges of all accepted items.
 
-    Of a page that is listed twice the highest version counts, then the last listed. Items without
-    a loadable page are set aside with their reason. With ``strict``, a page among them that lacks
-    its id or title stops the load. The other options are those of ``load``.
+    With ``strict``, a page that lacks its id or title stops the load. The other options are those
+    of ``load``.
     """
-    items = parse_items(land(store, crawl))
-    accepted = records.accepted(items)
-    newest_first = [F.desc(column) for column in ("version", "response_id", "position")]
-    pages = page_rows(first_per_key(accepted, ["id"], newest_first))
-    rejects = store.replace(tables.REJECTED_ITEMS, rejected_items(items))
-    if strict and not rejects.where("reason IN ('null_id', 'no_title')").isEmpty():
+    items = land_items(store, crawl)
+    if strict and not items.where("reason IN ('null_id', 'no_title')").isEmpty():
         raise ValueError(f"some pages lack an id or a title; see the table {tables.REJECTED_ITEMS}")
-    load(store, pages, lowest_edges(edges(accepted)), None, drop_existing, reload_on_conflict)
-    logger.info("Loaded pages and hierarchy into %s", store.root)
-    return accepted.select("id").distinct()
+    pages, loaded_edges = page_rows(winners(items)), lowest_edges(edges(records.accepted(items)))
+    declared = {tables.PAGES: schemas.PAGES, tables.HIERARCHY: schemas.HIERARCHY}
+    before = {name: store.read(name) for name in declared if name in store}
+    if not load(store, pages, loaded_edges, None, drop_existing, reload_on_conflict):
+        before = {}
+    for name in declared.keys() - before.keys():
+        before[name] = local_table(store.spark, [], declared[name])
+    report = LoadReport(crawl, items, before[tables.PAGES], before[tables.HIERARCHY])
+    if logger.isEnabledFor(logging.INFO):
+        totals = ", ".join(f"{name} {count}" for name, count in report.totals().items())
+        logger.info("Loaded into %s: %s", store.root, totals)
+    return report

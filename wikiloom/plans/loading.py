@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wikiloom.operators.pages import EDGE_KEY, ancestor_rows, label_rows
-from wikiloom.operators.relational import upsert
+from wikiloom.operators.relational import upsert, without
 from wikiloom.plans import tables
 from wikiloom.session import concurrently
 from wikiloom.sources.store import Store, Update
@@ -41,12 +41,12 @@ def load(
     page_schema: StructType | None = None,
     drop_existing: bool = False,
     reload_on_conflict: bool = False,
-) -> None:
+) -> bool:
     """Merge pages and edges, each unique by its key, and rebuild the pages' child tables.
 
     ``page_schema`` can declare columns never null. With ``drop_existing`` the stored rows are
     discarded first; with ``reload_on_conflict`` only if the schemas conflict. All tables change
-    together, so any failure leaves the store as it was.
+    together, so any failure leaves the store as it was. Returns whether the stored rows were kept.
     """
     try:
         with store.update() as update:
@@ -62,18 +62,23 @@ def load(
         if not reload_on_conflict:
             raise
         logger.warning("Reloading pages and hierarchy from scratch: %s", conflict)
-        load(store, pages, edges, page_schema, drop_existing=True)
+        return load(store, pages, edges, page_schema, drop_existing=True)
+    return not drop_existing
 
 
 def merge_pages(
-    update: Update, pages: DataFrame, declared: StructType | None = None, child_tables: bool = False
+    update: Update,
+    pages: DataFrame,
+    declared: StructType | None = None,
+    child_tables: bool = False,
+    deleted: DataFrame | None = None,
 ) -> DataFrame:
     """Merge pages by id, and return the table as written.
 
-    A page replaces the stored one whatever their versions; the rest stay. The child tables are
-    rebuilt if they exist or are asked for.
+    A page replaces the stored one whatever their versions; the rest stay, unless their ids are
+    ``deleted``. The child tables are rebuilt if they exist or are asked for.
     """
-    merged = _merge(update, tables.PAGES, pages, ["id"], declared)
+    merged = _merge(update, tables.PAGES, pages, ["id"], declared, deleted)
     if child_tables or tables.PAGE_ANCESTORS in update:
         write_child_tables(update, merged)
     return merged
@@ -96,11 +101,14 @@ def _merge(
     incoming: DataFrame,
     keys: Sequence[str],
     declared: StructType | None = None,
+    deleted: DataFrame | None = None,
 ) -> DataFrame:
     schema, merged = declared or incoming.schema.toNullable(), incoming
     if table in update:
         schema = evolve(update.schema(table), schema)
-        merged = upsert(update.read(table), incoming, keys)
+        stored = update.read(table)
+        kept = stored if deleted is None else without(stored, deleted, *keys)
+        merged = upsert(kept, incoming, keys)
     required = [field.name for field in schema if not field.nullable]
     return update.replace(table, _refuse_nulls(merged, required).select(*schema.names), schema)
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikiloom.operators.relational import lookup
+from wikiloom.operators.relational import lookup, without
 from wikiloom.plans import tables
-from wikiloom.plans.ingest import Crawl
+from wikiloom.plans.ingest import Crawl, parse_items
 from wikiloom.sources.scratch import stage
 from wikiloom.sources.store import Store
 
@@ -20,38 +20,39 @@ _PAGE_COLUMNS = {
 }
 
 
-def vanished_pages(pages: DataFrame, crawl: Crawl) -> DataFrame:
-    """The pages that no space lists any more, if their own space was surely read to its end."""
-    safe = crawl.audit().where((F.col("outcome") == "complete") & (F.col("unread_offsets") == 0))
-    listed = crawl.elements().select(F.col("page_id").alias("id")).distinct()
+def vanished_pages(pages: DataFrame, audit: DataFrame, listed: DataFrame) -> DataFrame:
+    """The pages whose ``id`` is not ``listed``, if the audit shows their space read to its end."""
+    safe = audit.where((F.col("outcome") == "complete") & (F.col("unread_offsets") == 0))
     covered = lookup(pages.select("id", "space_key"), safe, "space_key", "left_semi")
-    return covered.join(listed, "id", "left_anti")
+    return covered.join(listed.distinct(), "id", "left_anti")
 
 
-def purge(store: Store, crawl: Crawl) -> DataFrame:
-    """Delete vanished pages with their edges, chunks and vectors; report what went with each."""
-    deleted = stage(vanished_pages(store.read(tables.PAGES), crawl))
+def purge(store: Store, crawl: Crawl, cautious: bool = True) -> DataFrame:
+    """Delete vanished pages with their edges, chunks and vectors; report what went with each.
+
+    A ``cautious`` purge also spares pages that are listed inside an envelope, and spaces with a
+    short response in mid-crawl, which may have skipped pages.
+    """
+    audit, elements = crawl.audit(), crawl.elements()
+    listed = elements.select(F.col("page_id").alias("id"))
+    if cautious:
+        audit = audit.where(F.col("short_responses") == 0)
+        listed = parse_items(elements).select("id")
+    deleted = stage(vanished_pages(store.read(tables.PAGES), audit, listed))
     owners = store.read(tables.CHUNKS).select(F.col("document_id").alias("id"), "chunk_id")
     deleted_chunks = lookup(owners, deleted, "id", "left_semi").distinct()
     vectors = store.read(tables.VECTORS)
     report = _count_losses(deleted, store.read(tables.HIERARCHY), deleted_chunks, vectors)
 
-    remaining = {tables.VECTORS: _without(vectors, deleted_chunks.select("chunk_id"), "chunk_id")}
+    remaining = {tables.VECTORS: without(vectors, deleted_chunks.select("chunk_id"), "chunk_id")}
     for table, columns in _PAGE_COLUMNS.items():
         if table in store:
-            remaining[table] = _without(store.read(table), deleted.select("id"), *columns)
+            remaining[table] = without(store.read(table), deleted.select("id"), *columns)
     with store.update() as update:
         update.replace_all(remaining)
     return report
 
 
-def _without(rows: DataFrame, ids: DataFrame, *columns: str) -> DataFrame:
-    kept = rows
-    for column in columns:
-        kept = lookup(kept, ids.toDF(column), column, "left_anti")
-    return kept.select(*rows.columns)
-
-
 def _count_losses(
     deleted: DataFrame, hierarchy: DataFrame, deleted_chunks: DataFrame, vectors: DataFrame
 ) -> DataFrame:

@@ -1,19 +1,116 @@
-"""Bringing a whole store up to date without cutting and encoding the whole wiki again."""
+"""Bringing a whole store up to date without converting, cutting and encoding the whole wiki again.
 
-from wikiloom.plans.curate import refresh_chunks
-from wikiloom.plans.embed import embed_changed
-from wikiloom.plans.ingest import Crawl, ingest
-from wikiloom.plans.purge import purge
-from wikiloom.settings import DEFAULTS, Settings
-from wikiloom.sources.store import Store
+What has changed is worked out first, on ids and digests. Only then is any text processed, and a
+table is written once if it changes and not at all otherwise.
+"""
 
+from typing import NamedTuple
 
-def refresh(crawl: Crawl, store: Store, settings: Settings = DEFAULTS) -> None:
-    """Load a crawl, delete what it no longer lists, and cut and encode only what has changed.
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-    Every step works out its task from the tables alone, so a run that died is simply repeated.
+from wikiloom.operators import embeddings
+from wikiloom.operators.documents import as_documents, rechunk
+from wikiloom.operators.pages import EDGE_KEY, edges, lowest_edges, page_rows
+from wikiloom.operators.records import accepted
+from wikiloom.operators.relational import digest, upsert, without
+from wikiloom.plans import tables
+from wikiloom.plans.embed import check_encoder
+from wikiloom.plans.ingest import Crawl, land_items, winners
+from wikiloom.plans.loading import merge_pages
+from wikiloom.plans.purge import vanished_pages
+from wikiloom.session import concurrently
+from wikiloom.settings import DEFAULTS, Chunking, Models, Settings
+from wikiloom.sources import schemas
+from wikiloom.sources.scratch import stage, stage_and_count
+from wikiloom.sources.store import Store, Update
+
+# A page's text follows from these.
+_AS_CRAWLED = [name for name in schemas.PAGES.names if name != "content"]
+
+
+class Refreshed(NamedTuple):
+    """The ``chunk_id`` of every chunk that a refresh cut, and of every one that it encoded."""
+
+    rebuilt: DataFrame
+    encoded: DataFrame
+
+
+def refresh(crawl: Crawl, store: Store, settings: Settings = DEFAULTS) -> Refreshed:
+    """Load a crawl, delete what it surely no longer lists, and redo only what has changed.
+
+    All tables change together, and each step works out its task from the tables alone. So a run
+    that died is simply repeated, and pages that another job loaded are caught up with.
     """
-    ingest(crawl, store)
-    purge(store, crawl)
-    refresh_chunks(store, settings)
-    embed_changed(store, settings)
+    check_encoder(store, tables.VECTORS, settings.models.signature)
+    items = land_items(store, crawl)
+    # A short response in mid-crawl may have skipped pages, so its space loses none.
+    gapless = crawl.audit().where(F.col("short_responses") == 0)
+    gone = vanished_pages(store.read(tables.PAGES), gapless, items.select("id"))
+    deleted, count = stage_and_count(gone.select("id"))
+    with store.update() as update:
+        concurrently(
+            store.spark,
+            lambda: _refresh_pages(update, items, deleted if count else None),
+            lambda: _refresh_hierarchy(update, items, deleted if count else None),
+        )
+        rebuilt = _refresh_chunks(update, settings.chunking)
+        return Refreshed(rebuilt, _refresh_vectors(update, settings.models))
+
+
+def _refresh_pages(update: Update, items: DataFrame, deleted: DataFrame | None) -> None:
+    origin = ["response_id", "position"]
+    stored = update.read(tables.PAGES).to(schemas.PAGES).select(digest(_AS_CRAWLED))
+    crawled = winners(items.select("id", "version", "reason", *origin, digest(_AS_CRAWLED)))
+    changed, count = stage_and_count(crawled.join(stored, "digest", "left_anti").select(*origin))
+    if count or deleted is not None:
+        pages = page_rows(items.join(changed, origin, "left_semi"))
+        merge_pages(update, pages, child_tables=True, deleted=deleted)
+
+
+def _refresh_hierarchy(update: Update, items: DataFrame, deleted: DataFrame | None) -> None:
+    """An edge that the crawl lists stays even if its ancestor is deleted."""
+    stored = update.read(tables.HIERARCHY)
+    kept = stored if deleted is None else without(stored, deleted, *EDGE_KEY)
+    crawled = lowest_edges(edges(accepted(items)))
+    changed, count = stage_and_count(crawled.join(kept, crawled.columns, "left_anti"))
+    if count or deleted is not None:
+        update.replace(tables.HIERARCHY, upsert(kept, changed, EDGE_KEY))
+
+
+def _refresh_chunks(update: Update, chunking: Chunking) -> DataFrame:
+    documents = as_documents(update.read(tables.PAGES))
+    cut_from = update.read(tables.DOCUMENTS) if tables.DOCUMENTS in update else None
+    if cut_from is None or _differ(documents.drop("word_count"), cut_from):
+        documents = update.replace(tables.DOCUMENTS, documents)
+    result = rechunk(documents, update.read(tables.CHUNKS), chunking, cut_from)
+    (rebuilt, any_rebuilt), (removed, any_removed) = concurrently(
+        update.spark,
+        lambda: stage_and_count(result.rebuilt),
+        lambda: stage_and_count(result.removed_ids),
+    )
+    if any_rebuilt or any_removed:
+        chunks = rebuilt.unionByName(result.kept)
+        update.replace_all({tables.CHUNKS: chunks, tables.REMOVED_CHUNKS: removed})
+    return rebuilt.select("chunk_id")
+
+
+def _refresh_vectors(update: Update, models: Models) -> DataFrame:
+    chunks, vectors = update.read(tables.CHUNKS), update.read(tables.VECTORS)
+    kept, encoded = embeddings.refresh_vectors(chunks, vectors, models.encoder, models.dimension)
+    encoded = stage(encoded)
+    # A text that encodes to zeros stays faulty however often it is repaired.
+    value = digest(["chunk_id", "embedding"])
+    news = encoded.select("chunk_id", "action", value).join(
+        vectors.select(F.lit("repaired").alias("action"), value), ["action", "digest"], "left_anti"
+    )
+    changed, count = stage_and_count(news.select("chunk_id"))
+    if count or vectors.count() != chunks.select("chunk_id").distinct().count():
+        update.replace(tables.VECTORS, kept.unionByName(encoded))
+    return changed
+
+
+def _differ(rows: DataFrame, stored: DataFrame) -> bool:
+    """Whether two tables without repeated rows differ in the columns of the first."""
+    both = rows.select(digest(rows.columns)).union(stored.select(digest(rows.columns)))
+    return not both.groupBy("digest").count().where("count = 1").isEmpty()

@@ -1,4 +1,4 @@
-"""The names of the tables that jobs keep in a store."""
+"""The names of the tables that batch jobs keep in a store. Streams declare their own."""
 
 # The last crawl, unprocessed, and what could not be loaded.
 RAW_PAGES = "raw_pages"
@@ -11,7 +11,11 @@ PAGES = "pages"
 PAGE_ANCESTORS = "page_ancestors"
 PAGE_LABELS = "page_labels"
 HIERARCHY = "hierarchy"
+
+# The loads of a backlog, and their rows until they are merged.
 FINISHED_LOADS = "finished_loads"
+LOADED_PAGES = "loaded_pages"
+LOADED_EDGES = "loaded_edges"
 
 # The curated tables.
 DOCUMENTS = "dim_documents"
@@ -21,6 +25,7 @@ CHECK_RESULTS = "check_results"
 
 # The vectors and what is derived from them.
 VECTORS = "chunk_embeddings"
+CANDIDATE_VECTORS = "candidate_embeddings"
 QUANTIZED_VECTORS = "quantized_embeddings"
 PROJECTION = "projection"
 TOPIC_CENTRES = "topic_centres"
@@ -31,10 +36,3 @@ DOCUMENT_INDEX = "document_index"
 LABEL_CLASSES = "label_classes"
 LABEL_TERMS = "label_terms"
 RERANKER_WEIGHTS = "reranker_weights"
-
-# Kept by streams.
-INDEXED_RECORDS = "indexed_records"
-DAILY_EDITS = "daily_edits"
-ANSWER_LOG = "answer_log"
-ASK_SESSIONS = "ask_sessions"
-TIMELY_RATINGS = "timely_ratings"

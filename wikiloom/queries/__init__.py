@@ -14,6 +14,7 @@ from wikiloom.queries import (
     answering,
     corpus,
     crawling,
+    evaluation,
     learning,
     loading,
     parsing,
@@ -34,6 +35,7 @@ _AREAS = (
     search,
     answering,
     usage,
+    evaluation,
     learning,
     streams,
 )

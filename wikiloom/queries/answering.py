@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiloom.functions.prompts import extract_answer, marker_count, prompt
-from wikiloom.functions.text import titled_text
+from wikiloom.functions.text import distinct_terms, term_text, titled_text
+from wikiloom.functions.vectors import is_usable
 from wikiloom.models.tokenizers import SubwordTokenizer
 from wikiloom.operators import contexts
 from wikiloom.operators.documents import chunk_documents
-from wikiloom.operators.embeddings import embed_questions, searchable_vectors
+from wikiloom.operators.embeddings import embed_questions
+from wikiloom.operators.relational import with_computed
 from wikiloom.operators.usage import logged_contexts, logged_hits
-from wikiloom.plans.answer import answer, ask, generate, retrieve
+from wikiloom.operators.vector_search import nearest
+from wikiloom.plans.answer import answer, ask, generate, with_hits
 from wikiloom.plans.curate import build_corpus
 from wikiloom.plans.embed import embed_all
 from wikiloom.queries.inputs import saved_crawl, stored_corpus
@@ -63,10 +66,18 @@ def search_plain_documents(
     )
     models = settings.models
     vector = models.encoder.encode(titled_text())
-    chunks = stage(chunk_documents(documents, settings.chunking).withColumn("embedding", vector))
-    questions = read_table(spark, data_dir, "benchmark").toDF("question_id", "question")
-    corpus = searchable_vectors(chunks, models.dimension)
-    found = retrieve(stage(embed_questions(questions, models.encoder)), corpus, chunks, settings)
+    encoded = with_computed(chunk_documents(documents, settings.chunking), embedding=vector)
+    corpus = encoded.where(is_usable(F.col("embedding"), models.dimension))
+    benchmark = read_table(spark, data_dir, "benchmark").toDF("question_id", "question")
+    questions = stage(embed_questions(benchmark, models.encoder))
+    # Chunks are scored as they are encoded, and only the documents with a hit are cut again.
+    hits = stage(
+        nearest(questions, corpus, settings.answering.hits, models.dimension, ["document_id"])
+    )
+    winners = documents.join(hits.select("document_id").distinct(), "document_id", "left_semi")
+    found = with_hits(
+        questions, hits.drop("document_id"), chunk_documents(winners, settings.chunking)
+    )
     return found.select("question_id", "chunk_ids", "top_score", "context")
 
 
@@ -166,15 +177,19 @@ def regenerate_answers(
 ) -> DataFrame:
     """Answer the logged questions again from their hits, to see what a new model would change.
 
-    Every ask has a row with both answers. Retrieval is not repeated, so only the generator and the
-    prompt settings are on trial.
+    Every ask has a row with both answers. Two models hardly ever agree to the letter, so
+    ``overlap`` grades the change: it is the share of all their terms that both answers have, null
+    without any. Retrieval is not repeated, so only the generator and the prompt settings are on
+    trial.
     """
+    new, old = (distinct_terms(term_text(F.col(name))) for name in ("answer", "old_answer"))
+    overlap = F.try_divide(F.size(F.array_intersect(new, old)), F.size(F.array_union(new, old)))
     logged = extract_answers(spark, data_dir).select("ask_id", F.col("answer").alias("old_answer"))
     return (
         generate(_logged_contexts(spark, data_dir), settings)
         .select("ask_id", "answer")
         .join(logged, "ask_id")
-        .withColumn("changed", ~F.equal_null("answer", "old_answer"))
+        .withColumns({"changed": ~F.equal_null("answer", "old_answer"), "overlap": overlap})
     )
 
 

@@ -5,16 +5,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikiloom.functions.vectors import norm
 from wikiloom.operators import documents, inventory
 from wikiloom.operators.checks import accepted_values, not_null, relationships, run_checks, unique
 from wikiloom.operators.contexts import with_pages
 from wikiloom.operators.pages import latest_records
+from wikiloom.operators.passages import code_and_table_passages
 from wikiloom.operators.relational import lookup
 from wikiloom.plans import curate, tables
+from wikiloom.plans.embed import embed_all
+from wikiloom.plans.purge import purge
 from wikiloom.plans.refresh import refresh
 from wikiloom.queries.inputs import filled_store, saved_crawl
 from wikiloom.settings import DEFAULTS, Layers, Settings
+from wikiloom.sources.catalog import relation_name
 from wikiloom.sources.inputs import read_table
+from wikiloom.sources.scratch import stage
 from wikiloom.sources.store import Store
 
 RETRIEVAL_CHECKS = (
@@ -70,6 +76,15 @@ def section_chunks(
     return documents.chunk_sections(latest, settings.chunking)
 
 
+def recover_code_and_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the code blocks and table rows of the latest landed pages as searchable passages.
+
+    Conversion to text drops code and runs the cells of a table together. Here every block keeps its
+    text, and every row names the column of each cell.
+    """
+    return code_and_table_passages(latest_records(read_table(spark, data_dir, "landed_pages")))
+
+
 def rechunk_changed_pages(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -105,6 +120,24 @@ def publish_curated_layers(
     return reduce(DataFrame.unionByName, counts)
 
 
+def publish_vector_table(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = _LAYERED
+) -> DataFrame:
+    """Publish the vectors beside documents and chunks, purge, and show what SQL users see.
+
+    The three catalog tables are counted by space twice: when they have been ``built``, and when the
+    pages that the crawl no longer lists have been ``purged``. Nothing is published again in
+    between.
+    """
+    store = filled_store(spark, data_dir, output, tables.PAGES, tables.HIERARCHY)
+    marts = settings.layers.schema_of("marts")
+    curate.publish_layers(store, settings)
+    embed_all(store, settings)
+    built = _published_by_space(spark, marts, "built")
+    purge(store, saved_crawl(spark, data_dir, settings), cautious=False)
+    return built.union(_published_by_space(spark, marts, "purged"))
+
+
 def check_curated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the data tests on the tables that retrieval relies on, and count the failures of each.
 
@@ -138,22 +171,24 @@ def refresh_corpus(
     """Carry a crawl through to the vectors, redoing only what changed; count that work by space.
 
     This is the job to schedule once a wiki is too large to encode anew for every crawl. Each space
-    with chunks has a row that says how many of them had to be cut and encoded.
+    with chunks has a row that says how many of them had to be cut and encoded. A table is
+    written once if it changes, and not at all otherwise.
     """
     names = (tables.PAGES, tables.HIERARCHY, tables.CHUNKS, tables.VECTORS)
     store = filled_store(spark, data_dir, output, *names)
     if tables.DOCUMENTS not in store:
         store.replace(tables.DOCUMENTS, documents.as_documents(store.read(tables.PAGES)))
-    refresh(saved_crawl(spark, data_dir, settings), store, settings)
-    outcomes = store.read(tables.VECTORS).select("chunk_id", F.col("action").alias("vector"))
-    chunks = store.read(tables.CHUNKS).join(outcomes, "chunk_id")
+    done = refresh(saved_crawl(spark, data_dir, settings), store, settings)
+    chunks = store.read(tables.CHUNKS).select("chunk_id", "document_id").distinct()
+    for name, ids in done._asdict().items():
+        chunks = chunks.join(ids.withColumn(name, F.lit(True)), "chunk_id", "left")
     return (
         with_pages(chunks, store.read(tables.PAGES), "space_key")
         .groupBy("space_key")
         .agg(
             F.count("*").alias("chunks"),
-            F.count_if(F.col("action") == "rebuilt").alias("rebuilt_chunks"),
-            F.count_if(F.col("vector") != "kept").alias("encoded_chunks"),
+            F.count("rebuilt").alias("rebuilt_chunks"),
+            F.count("encoded").alias("encoded_chunks"),
         )
     )
 
@@ -178,6 +213,30 @@ def approx_chunk_length_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return inventory.chunk_length_quantiles(chunks, read_table(spark, data_dir, "stored_pages"))
 
 
+def _published_by_space(spark: SparkSession, schema: str, moment: str) -> DataFrame:
+    names = (tables.DOCUMENTS, tables.CHUNKS, tables.VECTORS)
+    shown, chunks, vectors = (spark.table(relation_name(schema, name)) for name in names)
+    lengths = vectors.select("chunk_id", norm(F.col("embedding")).alias("norm"))
+    by_chunk = lengths.groupBy("chunk_id").agg(
+        F.count("*").alias("n"), F.sum("norm").alias("norms")
+    )
+    by_document = (
+        chunks.join(by_chunk, "chunk_id", "left")
+        .groupBy("document_id")
+        .agg(F.count("*").alias("chunks"), F.sum("n").alias("n"), F.sum("norms").alias("norms"))
+    )
+    return stage(
+        shown.join(by_document, "document_id", "left")
+        .groupBy(F.lit(moment).alias("stage"), "space_key")
+        .agg(
+            F.count("*").alias("documents"),
+            F.zeroifnull(F.sum("chunks")).alias("chunks"),
+            F.zeroifnull(F.sum("n")).alias("vectors"),
+            (F.sum("norms") / F.sum("n")).alias("mean_norm"),
+        )
+    )
+
+
 def _summary_by_space(store: Store, loaded: DataFrame) -> DataFrame:
     written = store.read(tables.DOCUMENTS)
     parents = written.select(F.col("document_id").alias("parent_id"), F.lit(1).alias("parents"))

@@ -1,14 +1,17 @@
 """Crawling the wiki and loading the crawl."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiloom.operators.relational import lookup
 from wikiloom.plans import tables
-from wikiloom.plans.ingest import ingest, land
+from wikiloom.plans.ingest import ingest, land, land_resources
 from wikiloom.plans.purge import purge
-from wikiloom.queries.inputs import filled_store, saved_crawl
+from wikiloom.queries.inputs import filled_store, saved_crawl, saved_server
 from wikiloom.settings import DEFAULTS, Settings
+from wikiloom.sources.inputs import read_table
 from wikiloom.sources.store import Store
 
 
@@ -24,6 +27,21 @@ def crawl_spaces(
     return raw.select("space_key", "start_offset", "position", "response_id", "page_id")
 
 
+def crawl_resources(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Crawl each configured resource into a raw table of its own; list the records of all.
+
+    A resource has its own path, request parameters and selector. By default they are the pages,
+    their ancestors and their labels. The saved responses stand in for every endpoint.
+    """
+    server, spaces = saved_server(spark, data_dir), read_table(spark, data_dir, "wiki_spaces")
+    landed = land_resources(Store(spark, output), settings.source, server, spaces)
+    shown = ("space_key", "start_offset", "position", "response_id", "record_key")
+    listings = (raw.select(F.lit(name).alias("resource"), *shown) for name, raw in landed.items())
+    return reduce(DataFrame.union, listings)
+
+
 def crawl_audit(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Say for each space whether its crawl came to the end, and where it may have missed pages.
 
@@ -44,7 +62,7 @@ def ingest_crawl(
     """
     store = filled_store(spark, data_dir, output, tables.PAGES, tables.HIERARCHY)
     stored = store.read(tables.PAGES).select("id", F.lit(True).alias("was_stored"))
-    loaded = ingest(saved_crawl(spark, data_dir, settings), store)
+    loaded = ingest(saved_crawl(spark, data_dir, settings), store).page_ids
     edges = (
         store.read(tables.HIERARCHY)
         .groupBy(F.col("page_id").alias("id"))
@@ -62,6 +80,18 @@ def ingest_crawl(
     )
 
 
+def ingest_load_report(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Merge one crawl into the page and hierarchy tables; report what that did in each space.
+
+    Every item read is counted once: under the reason for which it was rejected, as superseded by
+    another listing of its page, or as a page that was inserted or replaced. Edges are counted too.
+    """
+    store = filled_store(spark, data_dir, output, tables.PAGES, tables.HIERARCHY)
+    return ingest(saved_crawl(spark, data_dir, settings), store).by_space
+
+
 def ingest_full_refresh(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -85,9 +115,10 @@ def purge_deleted_pages(
     """Delete the pages that a complete crawl no longer lists, so that answers stop citing them.
 
     Their edges, chunks and vectors go with them, and are counted in one row per deleted page. A
-    space whose crawl is in any doubt loses nothing, and neither does a page that moved to another
-    space.
+    space whose crawl broke off loses nothing, and a page that moved to another space stays. The
+    crawl is taken at its word: a page is deleted even if a short response may have skipped it, or
+    if it is listed only inside an envelope. The ``purge`` and ``refresh`` commands spare both.
     """
     names = (tables.PAGES, tables.HIERARCHY, tables.CHUNKS, tables.VECTORS)
     store = filled_store(spark, data_dir, output, *names)
-    return purge(store, saved_crawl(spark, data_dir, settings))
+    return purge(store, saved_crawl(spark, data_dir, settings), cautious=False)

@@ -37,10 +37,14 @@ def filled_store(
     return store
 
 
+def saved_server(spark: SparkSession, data_dir: str) -> SavedResponses:
+    return SavedResponses(read_table(spark, data_dir, "api_responses", spread=True))
+
+
 def saved_crawl(spark: SparkSession, data_dir: str, settings: Settings) -> Crawl:
     """A crawl of the configured spaces, answered from the saved responses."""
-    server = SavedResponses(read_table(spark, data_dir, "api_responses", spread=True))
-    return Crawl(settings.source, server, read_table(spark, data_dir, "wiki_spaces"))
+    spaces = read_table(spark, data_dir, "wiki_spaces")
+    return Crawl(settings.source, saved_server(spark, data_dir), spaces)
 
 
 def stored_corpus(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -24,7 +24,7 @@ def response_explode(spark: SparkSession, data_dir: str, *, output: str | None =
     """
     responses = read_table(spark, data_dir, "api_responses", spread=True)
     Store(spark, output).replace(tables.REJECTED_RESPONSES, bad_responses(responses))
-    return explode_results(responses)
+    return explode_results(responses).drop("value")
 
 
 def payload_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:

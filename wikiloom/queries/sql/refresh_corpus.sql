@@ -1,6 +1,7 @@
 WITH {{merged_tables}},
-listed AS (SELECT {{json_text: item -> '$.id'}} AS id FROM ({{crawled_items}})),
-safe AS (SELECT space_key FROM ({{audit}}) WHERE outcome = 'complete' AND unread_offsets = 0),
+listed AS (SELECT {{json_text: page -> '$.id'}} AS id FROM ({{with_page: ({{crawled_items}})}})),
+safe AS (SELECT space_key FROM ({{audit}}) WHERE outcome = 'complete'
+  AND unread_offsets = 0 AND short_responses = 0),
 vanished AS (SELECT id FROM merged_pages SEMI JOIN safe USING (space_key) ANTI JOIN listed USING (id)),
 pages AS (SELECT * FROM merged_pages ANTI JOIN vanished USING (id)),
 unchanged AS (

@@ -11,7 +11,7 @@ from wikiloom.settings import DEFAULTS, Settings
 from wikiloom.sources.inputs import read_table, read_tables
 from wikiloom.sources.scratch import stage
 from wikiloom.sources.store import Store
-from wikiloom.streaming import asks, pages
+from wikiloom.streaming import asks, logs, pages
 from wikiloom.streaming.replay import replay
 
 
@@ -25,9 +25,9 @@ def stream_ingest_responses(
     """
     store = Store(spark, output)
     replay(store, pages.ingest_responses, read_table(spark, data_dir, "api_responses", spread=True))
-    edges = store.read(tables.HIERARCHY).groupBy(F.col("page_id").alias("id"))
+    edges = pages.listed_hierarchy(store).groupBy(F.col("page_id").alias("id"))
     return (
-        store.read(tables.PAGES)
+        pages.listed_pages(store)
         .select("id", "title", "content", "parent_id", "space_key", "version", "response_id")
         .join(edges.agg(F.count("*").alias("edge_count")), "id", "left")
         .fillna({"edge_count": 0})
@@ -44,7 +44,7 @@ def stream_pages_upsert(
     """
     store = filled_store(spark, data_dir, output, tables.PAGES)
     replay(store, pages.upsert_pages, read_table(spark, data_dir, "landed_pages"))
-    return store.read(tables.PAGES).select(
+    return pages.upserted_pages(store).select(
         "id", "title", "space_key", "version", "load_id", "record_id", "deliveries"
     )
 
@@ -61,9 +61,9 @@ def stream_index_refresh(
     job = partial(pages.refresh_index, settings=settings)
     replay(store, job, read_table(spark, data_dir, "landed_pages"))
     return (
-        store.read(tables.CHUNKS)
+        pages.indexed_chunks(store)
         .select("chunk_id", "document_id", "record_id", "title", "chunk_text")
-        .join(store.read(tables.VECTORS).select("chunk_id", "embedding"), "chunk_id")
+        .join(pages.indexed_vectors(store).select("chunk_id", "embedding"), "chunk_id")
     )
 
 
@@ -76,8 +76,9 @@ def stream_daily_edits(
     late they come.
     """
     store = Store(spark, output)
-    replay(store, pages.count_edits, read_table(spark, data_dir, "landed_pages"), stop_once=False)
-    return store.read(tables.DAILY_EDITS)
+    versions = read_table(spark, data_dir, "landed_pages").select(*pages.EDIT_COLUMNS)
+    replay(store, pages.count_edits, versions, stop_once=False)
+    return pages.daily_edits(store)
 
 
 def stream_answer_questions(
@@ -92,7 +93,7 @@ def stream_answer_questions(
     corpus = stage(stored_corpus(spark, data_dir, settings))
     job = partial(asks.answer_questions, corpus=corpus, chunks=chunks, settings=settings)
     replay(store, job, questions)
-    return store.read(tables.ANSWER_LOG)
+    return logs.ANSWERS.read(store)
 
 
 def stream_ask_sessions(
@@ -106,7 +107,7 @@ def stream_ask_sessions(
     store = Store(spark, output)
     log = read_table(spark, data_dir, "ask_log").select("ask_id", "asked_at", "user_id", "question")
     replay(store, asks.track_sessions, log)
-    return store.read(tables.ASK_SESSIONS).drop("last_ask_id")
+    return asks.sessions(store).drop("last_ask_id")
 
 
 def stream_rating_join(
@@ -120,4 +121,4 @@ def stream_rating_join(
     log, hits = read_tables(spark, data_dir, "ask_log", "ask_hits")
     questions = log.select("ask_id", "asked_at", "question")
     replay(store, asks.match_ratings, questions, hits, stop_once=False)
-    return store.read(tables.TIMELY_RATINGS)
+    return logs.TIMELY_RATINGS.read(store)

@@ -1,8 +1,7 @@
 """Publishing tables and views in Spark's catalog, where SQL users find them by name."""
 
 from pyspark.sql import SparkSession
-
-from wikiloom.sources.store import Store
+from pyspark.sql.types import StructType
 
 
 def relation_name(schema: str, name: str) -> str:
@@ -10,25 +9,21 @@ def relation_name(schema: str, name: str) -> str:
     return f"{_quoted(schema)}.{_quoted(name)}"
 
 
-def create_schema(store: Store, schema: str) -> None:
-    """Create a catalog schema, located in the store, unless it exists."""
-    location = _literal(str(store.root / "_schemas" / schema))
-    store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION {location}")
+def create_schema(spark: SparkSession, schema: str, location: str) -> None:
+    """Create a catalog schema unless it exists."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION {_literal(location)}")
 
 
 def publish_view(spark: SparkSession, relation: str, query: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW {relation} AS {query}")
+    """Create or replace a view, which follows its tables when they gain columns."""
+    spark.sql(f"CREATE OR REPLACE VIEW {relation} WITH SCHEMA EVOLUTION AS {query}")
 
 
-def publish_table(store: Store, table: str, relation: str) -> None:
-    """Point the external catalog table ``relation`` at the current files of a store table.
+def publish_table(spark: SparkSession, relation: str, location: str, schema: StructType) -> None:
+    """Point the external catalog table ``relation`` at a Parquet folder.
 
-    A table that lies in several folders is first gathered into one. A managed table of that name
-    is refused, because replacing it would delete its data.
+    A managed table of that name is refused, because replacing it would delete its data.
     """
-    if len(store.locations(table)) > 1:
-        store.replace(table, store.read(table))
-    spark, schema, (location,) = store.spark, store.schema(table), store.locations(table)
     if spark.catalog.tableExists(relation):
         if spark.catalog.getTable(relation).tableType != "EXTERNAL":
             raise ValueError(f"{relation} exists and is not an external table")

@@ -10,29 +10,28 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wikiloom.operators.merge_rules import MERGE_RULES
 from wikiloom.session import concurrently, prepare
+from wikiloom.sources import catalog
 from wikiloom.sources.paths import OwnFolder, SharedPath
 from wikiloom.sources.scratch import scratch_folder
 
 # Replaced folders stay for this many further versions, for readers that are still at work.
 KEPT_VERSIONS = 20
-# Folders up to this size are cheap enough to rewrite on every merge.
-SMALL_FOLDER_BYTES = 64 * 1024 * 1024
-MANY_FOLDERS = 64
 
+_FOLDER = re.compile(r"[^/]+/\d{12}-[0-9a-f]{32}")
 
-class _Tables:
+
+class Tables:
     """Read access to one version of a store."""
 
     def __init__(self, spark: SparkSession, root: SharedPath, state: dict[str, Any]):
@@ -51,37 +50,27 @@ class _Tables:
         return [str(self.root / folder) for folder in self._table(name)["folders"]]
 
     def read(self, name: str) -> DataFrame:
-        """A table's rows, with any merge applied that has been put off."""
-        rows = self.spark.read.schema(self.schema(name)).parquet(*self.locations(name))
-        pending = self._table(name)["pending_merge"]
-        return self._merged(rows, *pending) if pending else rows
+        return self.spark.read.schema(self.schema(name)).parquet(*self.locations(name))
 
     def count(self, name: str) -> int:
-        """The number of rows in a table; 0 if there is no such table.
+        """The number of rows in a table; 0 if there is no such table."""
+        return self.read(name).count() if name in self else 0
 
-        Once asked for, it is kept up whenever the table is replaced, and costs no further job.
-        """
-        if name not in self:
-            return 0
-        table = self._table(name)
-        if "rows" not in table:
-            table["rows"] = self.read(name).count()
-        return table["rows"]
+    def published_in(self, name: str) -> str | None:
+        """The catalog schema that a table was last published in, if any."""
+        return self.progress(f"published.{name}")
 
     def progress(self, job: str, default: Any = None) -> Any:
         """What ``job`` last saved with ``Update.save_progress``."""
         return self._state["progress"].get(job, default)
 
-    def _merged(self, rows: DataFrame, rule: str, *consulted: str) -> DataFrame:
-        return MERGE_RULES[rule](rows, *map(self.read, consulted))
-
     def _table(self, name: str) -> dict[str, Any]:
         if name not in self:
             raise LookupError(f"the store at {self.root} has no table {name!r}")
         return self._state["tables"][name]
 
 
-class Store(_Tables):
+class Store(Tables):
     """Named Parquet tables under ``root``; without one, in scratch until the application ends."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -96,7 +85,10 @@ class Store(_Tables):
 
     @contextmanager
     def update(self) -> Iterator[Update]:
-        """Changes that take effect together when the block ends, or not at all if it raises."""
+        """Changes that take effect together when the block ends, or not at all if it raises.
+
+        The catalog is then pointed at the new folders of the published tables among them.
+        """
         update = Update(self.spark, self.root, copy.deepcopy(self._state))
         try:
             yield update
@@ -106,8 +98,11 @@ class Store(_Tables):
             raise
         state = update._state | {"version": self._state["version"] + 1}
         (self._versions / f"{state['version']:012d}.json").write_bytes(json.dumps(state).encode())
-        self._state = state
+        before, self._state = self._state["tables"], state
         self._own_folders |= update.new_folders
+        for name, table in state["tables"].items():
+            if table != before.get(name) and self.published_in(name):
+                self._point_catalog_at(name, self.published_in(name))
         self._remove_replaced_folders()
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -115,16 +110,40 @@ class Store(_Tables):
         with self.update() as update:
             return update.replace(name, rows)
 
+    def publish(self, name: str, schema: str) -> None:
+        """Show a table to SQL users as ``schema.name``, now and after every change to it."""
+        self._point_catalog_at(name, schema)
+        if self.published_in(name) != schema:
+            with self.update() as update:
+                update.save_progress(f"published.{name}", schema)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions. They still hold purged rows, until they are removed."""
+        names = (name for name in self.root.names() if not name.startswith(("_", ".")))
+        written = {f"{name}/{folder}" for name in names for folder in (self.root / name).names()}
+        unused = (folder for folder in written - self._in_use() if _FOLDER.fullmatch(folder))
+        return sorted(str(self.root / folder) for folder in unused)
+
+    def _point_catalog_at(self, name: str, schema: str) -> None:
+        location, *appended = self.locations(name)
+        if appended:
+            raise ValueError(f"{name} lies in several folders; replace it by its own rows first")
+        catalog.create_schema(self.spark, schema, str(self.root / "_schemas" / schema))
+        relation = catalog.relation_name(schema, name)
+        catalog.publish_table(self.spark, relation, location, self.schema(name))
+
+    def _in_use(self) -> set[str]:
+        return {folder for table in self._state["tables"].values() for folder in table["folders"]}
+
     def _remove_replaced_folders(self) -> None:
-        in_use = {folder for table in self._state["tables"].values() for folder in table["folders"]}
-        unused = self._own_folders.keys() - in_use
+        unused = self._own_folders.keys() - self._in_use()
         self._replaced.append([self._own_folders.pop(folder) for folder in unused])
         while len(self._replaced) > KEPT_VERSIONS:
             for folder in self._replaced.popleft():
                 folder.remove()
 
 
-class Update(_Tables):
+class Update(Tables):
     """Pending changes to a store. Reading through it shows the tables as changed so far."""
 
     def __init__(self, spark: SparkSession, root: SharedPath, state: dict[str, Any]):
@@ -137,12 +156,7 @@ class Update(_Tables):
 
     def replace(self, name: str, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
         """Replace or create a table, declared as ``schema`` if given, and return it as written."""
-        counted = Observation() if name in self and "rows" in self._table(name) else None
-        if counted:
-            rows = rows.observe(counted, F.count("*").alias("rows"))
         self._set(name, schema or rows.schema.toNullable(), [self._write(name, rows)])
-        if counted:
-            self._table(name).update(counted.get)
         return self.read(name)
 
     def replace_all(self, tables: dict[str, DataFrame]) -> None:
@@ -150,23 +164,15 @@ class Update(_Tables):
         concurrently(self.spark, *(partial(self.replace, *table) for table in tables.items()))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table. Once it has many folders, the small ones are gathered into one."""
-        folders = self._folders(name)
-        if len(folders) >= MANY_FOLDERS:
-            folders, rows = self._absorb_newest(name, rows)
-            rows = rows.hint("rebalance")
-        self._set(name, rows.schema.toNullable(), [*folders, self._write(name, rows)])
-
-    def merge(self, name: str, rows: DataFrame, rule: str, *consulted: str) -> None:
-        """Merge a batch into a table by one of ``MERGE_RULES``, which may consult other tables.
-
-        The cost follows the batch, not the table: folders that are too large to rewrite now wait
-        for a later batch, and the rule is applied to them on reading until then.
-        """
-        folders, rows = self._absorb_newest(name, rows)
-        merged = self._merged(rows, rule, *consulted)
-        pending = (rule, *consulted) if folders else ()
-        self._set(name, merged.schema.toNullable(), [*folders, self._write(name, merged)], pending)
+        """Add a folder of rows with the table's own columns, or create the table."""
+        schema, earlier = rows.schema.toNullable(), []
+        if self.published_in(name):
+            raise ValueError(f"{name} is published, and a catalog table has only one folder")
+        if name in self:
+            if schema.simpleString() != self.schema(name).simpleString():
+                raise ValueError(f"{name} has other columns than {schema.simpleString()}")
+            earlier = self._table(name)["folders"]
+        self._set(name, schema, [*earlier, self._write(name, rows)])
 
     def drop(self, name: str) -> None:
         """Forget a table, if it exists."""
@@ -176,27 +182,6 @@ class Update(_Tables):
         """Record how far ``job`` has come, as JSON, together with the tables that show it."""
         self._state["progress"][job] = value
 
-    def _folders(self, name: str) -> list[str]:
-        return list(self._table(name)["folders"]) if name in self else []
-
-    def _absorb_newest(self, name: str, rows: DataFrame) -> tuple[list[str], DataFrame]:
-        """The folders to leave alone, and ``rows`` with those of the folders to rewrite.
-
-        Going back from the newest, a folder is rewritten if it is small or no larger than those
-        after it. So a row is rewritten a logarithmic number of times, and as many folders remain.
-        """
-        folders, absorbed_bytes = self._folders(name), 0
-        while folders:
-            newest = self.root / folders[-1]
-            size = newest.size()
-            if size > max(absorbed_bytes, SMALL_FOLDER_BYTES):
-                break
-            earlier = self.spark.read.schema(self.schema(name)).parquet(str(newest))
-            rows = rows.unionByName(earlier, allowMissingColumns=True)
-            absorbed_bytes += size
-            folders.pop()
-        return folders, rows
-
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = (self.root / name).new_folder(f"{self._state['version'] + 1:012d}")
         relative = str(folder).removeprefix(f"{self.root}/")
@@ -204,8 +189,5 @@ class Update(_Tables):
         rows.write.parquet(str(folder))
         return relative
 
-    def _set(
-        self, name: str, schema: StructType, folders: list[str], pending_merge: Sequence[str] = ()
-    ) -> None:
-        table = {"schema": schema.jsonValue(), "folders": folders, "pending_merge": pending_merge}
-        self._state["tables"][name] = table
+    def _set(self, name: str, schema: StructType, folders: list[str]) -> None:
+        self._state["tables"][name] = {"schema": schema.jsonValue(), "folders": folders}

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wikiloom.operators.responses import RESULTS_KEY
 from wikiloom.settings import WikiSource
 from wikiloom.sources.schemas import RESPONSES
 from wikiloom.sources.scratch import stage
@@ -29,15 +28,13 @@ from wikiloom.sources.scratch import stage
 _ATTEMPTS = StructType([f for f in RESPONSES if f.name != "response_id"]).add("filled", "boolean")
 # A response id is its wave's number above this many bits, and a number within the wave below.
 _WAVE_SHIFT = 53
+_WINDOW = "&start=%d&limit=%d"
 
 
 def request_url(source: WikiSource) -> Column:
     """The address of the request for a row's ``space_key`` and ``start_offset``."""
-    fixed = urllib.parse.urlencode({"expand": ",".join(source.expand), "limit": source.page_size})
-    address = f"{source.base_url.rstrip('/')}/{source.endpoint.lstrip('/')}?{fixed}"
-    return F.format_string(
-        "%s&spaceKey=%s&start=%d", F.lit(address), F.url_encode("space_key"), "start_offset"
-    )
+    window = F.format_string(_WINDOW, "start_offset", F.lit(source.page_size))
+    return F.concat(_space_url(source), window)
 
 
 class WikiServer(ABC):
@@ -90,6 +87,9 @@ class LiveWiki(WikiServer):
     A space's length is unknown, so the crawl goes in waves. Each asks for twice as many offsets
     of every unfinished space as the one before, which soon spreads a large space over all
     connections. Every wave is written to scratch: a lost executor repeats only its own requests.
+
+    A server may give fewer results than were asked for. The rest of the page is then requested from
+    where they ended, and the parts are logged as one response.
     """
 
     connections: int = 8
@@ -117,36 +117,50 @@ class LiveWiki(WikiServer):
             .select("space_key", (F.col("page") * source.page_size).alias("start_offset"))
             .repartition(self.connections, "space_key", "start_offset")
             .sortWithinPartitions("space_key", "start_offset")
-            .withColumn("url", request_url(source))
+            .withColumn("url", _space_url(source))
         )
-        attempts = requests.mapInArrow(partial(self._fetch, _headers(source)), _ATTEMPTS)
+        attempts = requests.mapInArrow(partial(self._fetch, source), _ATTEMPTS)
         response_id = F.monotonically_increasing_id() + (wave << _WAVE_SHIFT)
         return stage(attempts.withColumn("response_id", response_id))
 
     def _fetch(
-        self, headers: dict[str, str], batches: Iterator[pa.RecordBatch]
+        self, source: WikiSource, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(_ATTEMPTS)
         ended_space = None
         for request in (request for batch in batches for request in batch.to_pylist()):
             if request["space_key"] == ended_space:
                 continue
-            attempts = [request | attempt for attempt in self._attempts(request["url"], headers)]
+            attempts = [request | attempt for attempt in self._page(source, request)]
             if not attempts[-1]["filled"]:
                 ended_space = request["space_key"]
             yield pa.RecordBatch.from_pylist(attempts, schema)
 
-    def _attempts(self, url: str, headers: dict[str, str]) -> Iterator[dict]:
+    def _page(self, source: WikiSource, request: dict) -> Iterator[dict]:
+        """The failed attempts at one page and, unless a part of it was refused, its response."""
+        parts: list[tuple[Reply, list]] = []
+        gathered = 0
+        while gathered < source.page_size and (not parts or parts[-1][1]):
+            window = _WINDOW % (request["start_offset"] + gathered, source.page_size - gathered)
+            *failures, (reply, results) = self._attempts(source, request["url"] + window)
+            yield from (_logged(failure) for failure, _ in failures)
+            if results is None:
+                yield _logged(reply)
+                return
+            parts.append((reply, results))
+            gathered += len(results)
+        reply, results = parts[0]
+        if gathered > len(results):
+            whole = [element for _, part in parts for element in part]
+            reply = reply._replace(body=json.dumps({source.list_key: whole}))
+        yield _logged(reply, filled=gathered > 0)
+
+    def _attempts(self, source: WikiSource, url: str) -> Iterator[tuple[Reply, list | None]]:
         """Try until the reply is good or a refusal that waiting cannot cure."""
         for attempt in range(1, self.max_attempts + 1):
-            reply = self.transport(url, headers)
-            results = _results_of(reply)
-            yield {
-                "http_status": reply.status,
-                "fetched_at": datetime.now(UTC),
-                "body": reply.body,
-                "filled": bool(results),
-            }
+            reply = self.transport(url, _headers(source))
+            results = _results_of(reply, source.list_key)
+            yield reply, results
             passing = reply.status in (None, 200, 408, 429) or reply.status >= 500
             if results is not None or not passing or attempt == self.max_attempts:
                 return
@@ -158,6 +172,18 @@ class LiveWiki(WikiServer):
         return min(max(backoff, _seconds_asked(reply.retry_after)), self.max_delay_seconds)
 
 
+def _space_url(source: WikiSource) -> Column:
+    expand = {"expand": ",".join(source.expand)} if source.expand else {}
+    query = urllib.parse.urlencode(expand | dict(source.parameters) | {"spaceKey": ""})
+    address = f"{source.base_url.rstrip('/')}/{source.endpoint.lstrip('/')}?{query}"
+    return F.concat(F.lit(address), F.url_encode("space_key"))
+
+
+def _logged(reply: Reply, filled: bool = False) -> dict:
+    now = datetime.now(UTC)
+    return {"http_status": reply.status, "fetched_at": now, "body": reply.body, "filled": filled}
+
+
 def _headers(source: WikiSource) -> dict[str, str]:
     headers = {"Accept": "application/json"}
     if source.username is not None:
@@ -166,9 +192,9 @@ def _headers(source: WikiSource) -> dict[str, str]:
     return headers
 
 
-def _results_of(reply: Reply) -> list | None:
+def _results_of(reply: Reply, list_key: str) -> list | None:
     try:
-        results = json.loads(reply.body)[RESULTS_KEY] if reply.status == 200 else None
+        results = json.loads(reply.body)[list_key] if reply.status == 200 else None
     except (ValueError, TypeError, KeyError):
         return None
     return results if isinstance(results, list) else None

@@ -4,38 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.functions.instants import MICROS_PER_SECOND, micros_between
-from wikiloom.operators.sessions import single_ask_sessions
-from wikiloom.plans import tables
+from wikiloom.operators.sessions import join_sessions, single_ask_sessions
 from wikiloom.plans.answer import answer
 from wikiloom.settings import DEFAULTS, Settings
-from wikiloom.sources.store import Update
+from wikiloom.sources.store import Tables, Update
+from wikiloom.streaming import logs
 from wikiloom.streaming.jobs import StreamJob, without_copies
 
 
 def answer_questions(
     questions: DataFrame, corpus: DataFrame, chunks: DataFrame, settings: Settings = DEFAULTS
 ) -> StreamJob:
-    """Answer embedded questions from a fixed corpus, and append the answers to ``ANSWER_LOG``."""
+    """Answer embedded questions from a fixed corpus, and append the answers to ``ANSWERS``."""
 
     def apply(update: Update, batch: DataFrame) -> None:
-        answers = answer(batch, corpus, chunks, settings)
-        logged = answers.select("question_id", "sources", "top_score", "answer")
-        update.append(tables.ANSWER_LOG, logged)
+        logs.ANSWERS.append(update, answer(batch, corpus, chunks, settings))
 
     return StreamJob("answer_questions", questions, apply)
 
 
 def track_sessions(asks: DataFrame) -> StreamJob:
-    """Keep every user's sessions. A late ask can extend one, or join two that were written apart.
+    """Keep ``sessions``. A late ask can extend one, or join two that were written apart.
 
     Spark's session windows would need a watermark to emit anything, and lose what comes after it.
     """
     distinct = without_copies(single_ask_sessions(asks), "last_ask_id")
 
     def apply(update: Update, batch: DataFrame) -> None:
-        update.merge(tables.ASK_SESSIONS, batch, "joined_sessions")
+        logs.SESSION_PARTS.append(update, join_sessions(batch))
 
-    return StreamJob("track_sessions", distinct, apply, stateful=True)
+    current = {logs.SESSION_PARTS: sessions}
+    return StreamJob("track_sessions", distinct, apply, current, stateful=True)
+
+
+def sessions(store: Tables) -> DataFrame:
+    """Every user's sessions, joined from the parts that the batches brought."""
+    return join_sessions(logs.SESSION_PARTS.read(store))
 
 
 def match_ratings(asks: DataFrame, hits: DataFrame, within_seconds: int = 3600) -> StreamJob:
@@ -50,8 +54,4 @@ def match_ratings(asks: DataFrame, hits: DataFrame, within_seconds: int = 3600)
         .where(delay.between(0, within_seconds * MICROS_PER_SECOND))
         .select("ask_id", "hit_rank", "question", "chunk_id", "helpful", delay_ms)
     )
-
-    def apply(update: Update, batch: DataFrame) -> None:
-        update.append(tables.TIMELY_RATINGS, batch)
-
-    return StreamJob("match_ratings", matches, apply, stateful=True)
+    return StreamJob("match_ratings", matches, logs.TIMELY_RATINGS.append, stateful=True)

@@ -1,9 +1,9 @@
 """Running a stream into a store so that every batch takes effect exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wikiloom.sources.paths import SharedPath
 from wikiloom.sources.scratch import scratch_scope
-from wikiloom.sources.store import Store, Update
+from wikiloom.sources.store import Store, Tables, Update
+from wikiloom.streaming.logs import Log
 
 # No job here drops late rows, so state is never evicted and has to live on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -31,11 +32,13 @@ class StreamJob:
 
     A batch's number is saved together with its changes. When Spark repeats a batch after a restart,
     the number shows that it has been applied already. The stream's checkpoint lies in the store.
+    ``current`` says, for the logs in which later rows supersede earlier ones, which rows count.
     """
 
     name: str
     rows: DataFrame
     apply: Callable[[Update, DataFrame], None]
+    current: Mapping[Log, Callable[[Tables], DataFrame]] = field(default_factory=dict)
     stateful: bool = False
     output_mode: str = "append"
 
@@ -60,6 +63,13 @@ class StreamJob:
         with _starting, _session_settings(self.rows.sparkSession, settings):
             return writer.start()
 
+    def compact(self, store: Store) -> None:
+        """Rewrite the logs as their current rows, while the job is stopped. No result changes."""
+        with store.update() as update:
+            update.replace_all(
+                {log.name: rows(store).to(log.schema) for log, rows in self.current.items()}
+            )
+
     def checkpoint(self, store: Store) -> SharedPath:
         return store.root / "_checkpoints" / self.name
 

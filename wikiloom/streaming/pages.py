@@ -1,94 +1,158 @@
-"""Streams of responses and of landed pages. No row is dropped for being late."""
+"""Streams of responses and of landed pages. No row is dropped for being late.
+
+Each job reduces a batch and appends it to tables that no other job writes, so a batch costs the
+same however large they have grown. Beside each job stand the functions that give the current rows
+from those tables. They depend on the rows alone, never on their order of arrival.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikiloom.functions.instants import utc_day
+from wikiloom.functions.instants import parse_instant, utc_day
 from wikiloom.functions.text import titled_text
 from wikiloom.operators.documents import chunk_documents
-from wikiloom.operators.merge_rules import last_listed
-from wikiloom.operators.pages import RECENCY, edges, landed_records, latest_records, page_rows
+from wikiloom.operators.pages import (
+    RECENCY,
+    edges,
+    keep_latest,
+    latest_records,
+    lowest_edges,
+    page_rows,
+)
 from wikiloom.operators.records import accepted
-from wikiloom.operators.relational import with_computed
+from wikiloom.operators.relational import first_per_key, lookup, with_computed
 from wikiloom.operators.responses import bad_responses, explode_results
 from wikiloom.plans import tables
+from wikiloom.plans.embed import check_encoder, record_encoder
 from wikiloom.plans.ingest import parse_items, rejected_items
 from wikiloom.session import concurrently
 from wikiloom.settings import DEFAULTS, Settings
 from wikiloom.sources.scratch import stage
-from wikiloom.sources.store import Update
+from wikiloom.sources.store import Store, Tables, Update
+from wikiloom.streaming import logs
 from wikiloom.streaming.jobs import StreamJob, without_copies
 
+# All that counting edits reads of a landed page.
+EDIT_COLUMNS = ("record_id", "space_key", "id", "version")
+
 
 def ingest_responses(responses: DataFrame) -> StreamJob:
-    """Merge the pages and edges of every good response; of a page, the last listing counts."""
+    """Keep ``listed_pages`` and ``listed_hierarchy`` from good responses; set the rest aside."""
 
     def apply(update: Update, batch: DataFrame) -> None:
-        items = parse_items(explode_results(batch))
-        pages = page_rows(last_listed(accepted(items)), "response_id", "position")
+        items = stage(parse_items(explode_results(batch)))
+        pages = page_rows(_last_listed(accepted(items)), "response_id", "position")
         concurrently(
             update.spark,
-            lambda: update.merge(tables.PAGES, pages, "last_listed"),
-            lambda: update.merge(tables.HIERARCHY, edges(accepted(items)), "lowest_edges"),
-            lambda: update.append(tables.REJECTED_ITEMS, rejected_items(items)),
-            lambda: update.append(tables.REJECTED_RESPONSES, bad_responses(batch)),
+            lambda: logs.LISTED_PAGES.append(update, pages),
+            lambda: logs.LISTED_EDGES.append(update, lowest_edges(edges(accepted(items)))),
+            lambda: logs.QUARANTINED_ITEMS.append(update, rejected_items(items)),
+            lambda: logs.QUARANTINED_RESPONSES.append(update, bad_responses(batch)),
         )
 
-    return StreamJob("ingest_responses", responses, apply)
+    current = {logs.LISTED_PAGES: listed_pages, logs.LISTED_EDGES: listed_hierarchy}
+    return StreamJob("ingest_responses", responses, apply, current)
+
+
+def listed_pages(store: Tables) -> DataFrame:
+    """Every page as the last response lists it."""
+    return _last_listed(logs.LISTED_PAGES.read(store))
+
+
+def listed_hierarchy(store: Tables) -> DataFrame:
+    """Every edge that any response lists, at its lowest level."""
+    return lowest_edges(logs.LISTED_EDGES.read(store))
 
 
 def upsert_pages(landed: DataFrame) -> StreamJob:
-    """Merge landed pages into the page table, counting in ``deliveries`` how often each came."""
+    """Keep ``upserted_pages`` from landed pages."""
 
     def apply(update: Update, batch: DataFrame) -> None:
         deliveries = batch.groupBy("id").agg(F.count("*").alias("deliveries"))
         latest = latest_records(batch).join(deliveries, "id")
-        pages = page_rows(latest, "load_id", "record_id", "deliveries")
-        update.merge(tables.PAGES, pages, "latest_delivery")
+        logs.DELIVERED_PAGES.append(update, page_rows(latest, "load_id", "record_id", "deliveries"))
 
-    return StreamJob("upsert_pages", landed, apply)
+    return StreamJob("upsert_pages", landed, apply, {logs.DELIVERED_PAGES: delivered_pages})
+
+
+def delivered_pages(store: Tables) -> DataFrame:
+    """The latest row of every page that has landed, with the number of its ``deliveries``."""
+    pages = logs.DELIVERED_PAGES.read(store)
+    others = [column for column in pages.columns if column not in ("id", "deliveries")]
+    latest = F.max_by(F.struct(*others), F.struct(*RECENCY)).alias("latest")
+    deliveries = F.sum("deliveries").alias("deliveries")
+    return pages.groupBy("id").agg(latest, deliveries).select("id", "latest.*", "deliveries")
+
+
+def upserted_pages(store: Tables) -> DataFrame:
+    """``delivered_pages``, and with no deliveries the rows of the page table that never landed."""
+    delivered = delivered_pages(store)
+    if tables.PAGES not in store:
+        return delivered
+    untouched = store.read(tables.PAGES).join(delivered, "id", "left_anti")
+    return delivered.unionByName(untouched, allowMissingColumns=True).fillna({"deliveries": 0})
 
 
 def refresh_index(landed: DataFrame, settings: Settings = DEFAULTS) -> StreamJob:
-    """Replace the chunks and vectors of every page of which a later record arrives.
+    """Cut and encode every page of which a later record arrives.
 
-    Both are tied to the record that they were made from, and count only while it is the latest of
-    its page. That removes surplus chunks, and remembers a page that has none left.
+    Chunks and vectors are tied to the record that they were made from, and count only while it is
+    the latest of its page. That removes surplus chunks, and remembers a page that has none left.
     """
 
     def apply(update: Update, batch: DataFrame) -> None:
-        for name in (tables.CHUNKS, tables.VECTORS):
-            if name in update and "record_id" not in update.schema(name).names:
-                raise ValueError(f"{name} was not written by this stream, which would discard it")
+        check_encoder(update, logs.INDEXED_VECTORS.name, settings.models.signature)
+        record_encoder(update, logs.INDEXED_VECTORS.name, settings.models.signature)
         later = _later_than_indexed(update, latest_records(batch))
-        recency = later.select("id", *RECENCY)
         documents = page_rows(later, "record_id").withColumnRenamed("id", "document_id")
         chunks = chunk_documents(documents, settings.chunking, "record_id")
         vector = settings.models.encoder.encode(titled_text())
         embedded, _ = concurrently(
             update.spark,
             lambda: stage(chunks.withColumns({"built_at": F.now(), "embedding": vector})),
-            lambda: update.merge(tables.INDEXED_RECORDS, recency, "latest_record"),
+            lambda: logs.INDEXED_RECORDS.append(update, later),
         )
-        made_at = F.col("built_at").alias("embedded_at")
-        vectors = embedded.select("chunk_id", "record_id", "embedding", made_at)
-        rule = ("of_current_records", tables.INDEXED_RECORDS)
+        vectors = embedded.withColumnRenamed("built_at", "embedded_at")
         concurrently(
             update.spark,
-            lambda: update.merge(tables.CHUNKS, embedded.drop("embedding"), *rule),
-            lambda: update.merge(tables.VECTORS, vectors, *rule),
+            lambda: logs.INDEXED_CHUNKS.append(update, embedded),
+            lambda: logs.INDEXED_VECTORS.append(update, vectors),
         )
 
-    return StreamJob("refresh_index", landed, apply)
+    current = {
+        logs.INDEXED_RECORDS: _indexed_records,
+        logs.INDEXED_CHUNKS: indexed_chunks,
+        logs.INDEXED_VECTORS: indexed_vectors,
+    }
+    return StreamJob("refresh_index", landed, apply, current)
+
+
+def indexed_chunks(store: Tables) -> DataFrame:
+    """The chunks of every page's latest record."""
+    return _of_latest_records(store, logs.INDEXED_CHUNKS)
+
+
+def indexed_vectors(store: Tables) -> DataFrame:
+    """The vectors of ``indexed_chunks``."""
+    return _of_latest_records(store, logs.INDEXED_VECTORS)
+
+
+def export_index(store: Tables, target: Store, settings: Settings = DEFAULTS) -> None:
+    """Write the streamed index as the chunk and vector tables that batch jobs read."""
+    check_encoder(store, logs.INDEXED_VECTORS.name, settings.models.signature)
+    index = {tables.CHUNKS: indexed_chunks(store), tables.VECTORS: indexed_vectors(store)}
+    with target.update() as update:
+        update.replace_all(index)
+        record_encoder(update, tables.VECTORS, settings.models.signature)
 
 
 def count_edits(landed: DataFrame) -> StreamJob:
-    """Count the distinct versions and pages of every space by the day on which they were made."""
-    dated = with_computed(landed_records(landed), day=utc_day("updated")).dropna(subset="day")
+    """Keep ``daily_edits`` from the ``EDIT_COLUMNS`` of landed pages."""
+    day = utc_day(parse_instant(F.col("version.when")))
+    dated = with_computed(landed, day=day).dropna(subset=["id", "day"])
     # Each record also stands for its page, with no version, so one state serves both counts.
-    seen = dated.select(
-        "space_key", "day", "id", F.explode(F.array("version", F.lit(None))).alias("version")
-    )
+    versions = F.array(F.zeroifnull("version.number"), F.lit(None))
+    seen = dated.select("space_key", "day", "id", F.explode(versions).alias("version"))
     counts = (
         without_copies(seen, *seen.columns)
         .groupBy("space_key", "day")
@@ -98,17 +162,34 @@ def count_edits(landed: DataFrame) -> StreamJob:
             F.count_if(F.col("version") == 1).alias("new_pages"),
         )
     )
+    log = logs.EDIT_COUNTS
+    return StreamJob(
+        "count_edits", counts, log.append, {log: daily_edits}, stateful=True, output_mode="update"
+    )
+
+
+def daily_edits(store: Tables) -> DataFrame:
+    """The distinct versions and pages of every space, by the day on which they were made."""
+    # Running counts only grow, so the highest are the newest.
+    figures = (F.max(column).alias(column) for column in ("edits", "pages", "new_pages"))
+    return logs.EDIT_COUNTS.read(store).groupBy("space_key", "day").agg(*figures)
+
+
+def _last_listed(pages: DataFrame) -> DataFrame:
+    return first_per_key(pages, ["id"], [F.desc("response_id"), F.desc("position")])
+
+
+def _indexed_records(store: Tables) -> DataFrame:
+    return keep_latest(logs.INDEXED_RECORDS.read(store))
 
-    def apply(update: Update, changed: DataFrame) -> None:
-        update.merge(tables.DAILY_EDITS, changed, "highest_daily_counts")
 
-    return StreamJob("count_edits", counts, apply, stateful=True, output_mode="update")
+def _of_latest_records(store: Tables, log: logs.Log) -> DataFrame:
+    latest = _indexed_records(store).select("record_id")
+    return lookup(log.read(store), latest, "record_id", "left_semi").select(*log.schema.names)
 
 
-def _later_than_indexed(update: Update, records: DataFrame) -> DataFrame:
-    if tables.INDEXED_RECORDS not in update:
-        return records
-    indexed = update.read(tables.INDEXED_RECORDS).select(
+def _later_than_indexed(store: Tables, records: DataFrame) -> DataFrame:
+    indexed = _indexed_records(store).select(
         F.col("id").alias("indexed_id"), F.struct(*RECENCY).alias("indexed")
     )
     no_news = (F.col("id") == F.col("indexed_id")) & (F.struct(*RECENCY) <= F.col("indexed"))
