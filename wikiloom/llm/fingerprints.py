@@ -28,6 +28,9 @@ def weighted_fingerprints(
     Equal texts have equal fingerprints; null and blank texts share one that resembles no other.
     Words are counted within their row and reduced in the same task, so at most one row per document
     is shuffled. Up to about 90 samples, all of that is one generated loop.
+
+    Repeated rows and null keys each get their row, other columns are ignored, and no rows give
+    none.
     """
     names = [f"key_{number}" for number in range(len(keys))]
     text = F.coalesce("text", F.lit(""))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wikiloom.llm import license_notices as notices
 from wikiloom.llm.invented_text import prose, word
 from wikiloom.llm.license_notices import UNKNOWN
-from wikiloom.llm.quality import STOP_WORDS
+from wikiloom.llm.stop_words import STOP_WORDS
 
 _STEPS, _RATE, _SPARSITY = 150, 1.0, 0.15
 _HELD_OUT_EVERY = 4

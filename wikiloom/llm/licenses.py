@@ -36,6 +36,8 @@ def scan_licenses(
     have. The other columns describe the most probable notice, the first on a tie; a mere
     reservation of rights yields to any licence. Without a notice, as for a null text, they are
     "unknown" and nulls.
+
+    Repeated rows and null ids each get their row, other columns are ignored, and no rows give none.
     """
     model = model or default_model()
     pairs = {family: [word_pairs(text) for text in texts] for family, texts in templates.items()}
@@ -49,9 +51,8 @@ def scan_licenses(
             predicted["probability"].alias("probability"),
             containment.alias("containment"),
         )
-        return F.when(
-            (predicted["family"] != UNKNOWN) & (predicted["probability"] >= min_probability), notice
-        )
+        is_likely = predicted["probability"] >= min_probability
+        return F.when(is_likely & (predicted["family"] != UNKNOWN), notice)
 
     def examine(paragraph: Column, number: Column) -> Column:
         return _let(

@@ -33,6 +33,8 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     Blocks are joined by one line break, and white space within them becomes one space. A null or
     empty page, or one with no article, gives the empty text. Broken markup is read as far as it
     goes. Earlier columns named ``text`` or ``n_chars`` are replaced. ``sigma`` is in lines.
+
+    A page of any size is read whole. Repeated rows stay repeated, and no rows give none.
     """
 
     def extract(pages: Texts) -> pa.Array:

@@ -57,6 +57,8 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     offset per source, and a document is taken once for every whole number that it crosses. So its
     copies are the expected number rounded up or down, and a source misses its target by less than
     its largest document. Ties in size are ordered by a hash of the id, so reruns agree.
+
+    Repeated rows and null ids each get their row, other columns are ignored, and no rows give none.
     """
     sizes = docs.select("doc_id", "source", _size(), F.col("doc_id").alias("key"))
     return _sample(sizes, mixture).select(
@@ -73,7 +75,7 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Every row, with all its columns and its own id, as often as ``plan_mixture`` takes it."""
     sampled = _sample(docs.select("doc_id", "source", _size(), row_key(docs).alias("key")), mixture)
-    return take_rows(docs, sampled.groupBy("key").agg(F.sum("copies").alias("copies")))
+    return take_rows(docs, sampled.select("key", "copies").where(F.col("copies") > 0))
 
 
 def _size() -> Column:

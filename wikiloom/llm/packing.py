@@ -26,7 +26,7 @@ class Packing:
     """Sequences of at most ``capacity`` tokens. More ``groups`` pack tighter and plan longer."""
 
     capacity: int = 2048
-    groups: int = 256
+    groups: int = 512
     large_share: float = 1 / 3
 
     def __post_init__(self):
@@ -39,6 +39,9 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, settings: Packing = Pack
 
     A document is its ids and the end id, so a null or empty text is one token. Only one that is
     longer than a sequence is cut: into full pieces, after a first one that may be shorter.
+
+    Repeated rows and null ids each get their pieces, other columns are ignored, and no rows give
+    none.
     """
     capacity = settings.capacity
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wikiloom.llm.arrays import Texts, byte_set, distinct, per_text, run_sums
 from wikiloom.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
+from wikiloom.llm.stop_words import STOP_WORDS
 from wikiloom.operators.relational import with_computed
 from wikiloom.sources.scratch import stage
 
@@ -21,14 +22,6 @@ MAX_REPEATED_PERCENT = 50
 REPEAT_WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
 
-# The commonest function words of English, German, French and Spanish.
-STOP_WORDS = """
-    the of and to a in is that it for was on with as be by at this are from have not or
-    der die und das den von zu mit ist des sich nicht ein eine auf dem im für als auch
-    de la le et les en un une du que est pour qui dans par pas au sur avec
-    el y los se del las por con no su para es al lo una
-""".split()
-
 _OPENING, _LETTERS, _CLOSING = r"[\p{Ps}\p{Pi}\"'¿¡]", r"[\pL\pM]+", r"[\p{Pe}\p{Pf}\"']"
 _WORD_CLASSES = {
     "n_letter_words": r"\pL",
@@ -86,6 +79,8 @@ def assess_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     ``base_failed`` means fewer than 50 words, as in a null text, or over half of them in repeated
     windows. Any other row is kept if its probability of being good reaches ``threshold``.
+
+    Repeated rows and null ids each get their row, other columns are ignored, and no rows give none.
     """
     measured = stage(docs.select("doc_id", signals("text").alias("counts")))
     counts = F.col("counts")

@@ -46,7 +46,7 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def take_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``row_key`` is a ``key`` of ``chosen``, each ``copies`` times.
+    """For every row of ``chosen``, that many ``copies`` of the document whose ``row_key`` it has.
 
     Decisions are made on narrow rows; this is the one place where the texts are shuffled.
     """

@@ -66,6 +66,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     Fingerprints link at ``max_distance`` or fewer differing bits, and ``component_id`` is the
     smallest ``doc_id`` reachable over links; null only if every id in reach is null. Null and blank
     texts form a group like any other equal texts. Repeated rows each get their row.
+
+    Texts of any length are hashed whole, other columns are ignored, and no rows give none.
     """
     hashed = stage(
         docs.select("doc_id", fingerprint("text", settings.shingle_words).alias("fingerprint"))

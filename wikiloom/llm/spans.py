@@ -55,6 +55,9 @@ class Scanner:
 
         A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and ``base`` if
         a rule found it. Spans are ordered by start, then as the rules are listed, the tagger last.
+
+        Repeated rows and null ids each get their row, other columns are ignored, and no rows give
+        none.
         """
 
         def listed(_: Texts, found: list[list[Finding]]) -> pa.Array:

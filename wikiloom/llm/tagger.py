@@ -1,8 +1,7 @@
 """A conditional random field that marks spans of tokens: its training and its decoding.
 
 With ``skip_edges`` in its scheme it is a skip-chain field (Sutton and McCallum, 2004), otherwise a
-linear chain. Label 0 is outside; kind ``k`` begins with label ``2k + 1`` and goes on with ``2k +
-2``.
+linear chain. Label 0 is outside; kind k begins with label 2k + 1 and goes on with 2k + 2.
 """
 
 from collections.abc import Sequence
@@ -55,10 +54,8 @@ class Tagger:
         cls, scheme: Scheme, labelled: DataFrame, max_examples: int = 5000, epochs: int = 4
     ) -> "Tagger":
         """Train on at most ``max_examples`` rows of ``text`` and ``spans`` (kind, start, end)."""
-        usable = labelled.select("text", "spans").dropna()
-        return cls.train(
-            scheme, usable.orderBy(F.xxhash64("text")).limit(max_examples).collect(), epochs
-        )
+        shuffled = labelled.select("text", "spans").dropna().orderBy(F.xxhash64("text"))
+        return cls.train(scheme, shuffled.limit(max_examples).collect(), epochs)
 
     @classmethod
     def train(cls, scheme: Scheme, examples: Sequence[Example], epochs: int = 4) -> "Tagger":
@@ -98,6 +95,7 @@ class Tagger:
         return self.weights.transitions + self._forbidden
 
     def attribute_rows(self, types: list[tuple[str, ...]]) -> np.ndarray:
+        """For each type of token, which of the attributes met in training it has."""
         rows = np.zeros((len(types), len(self.attributes)))
         for row, names in zip(rows, types, strict=True):
             row[[self.attributes[name] for name in names if name in self.attributes]] = 1
@@ -116,6 +114,7 @@ class Tagger:
         return crf.propagate(scores, chains, self.transitions, mentions, self.weights.agreement)
 
     def _gradients(self, described: np.ndarray, tokens: Tokens, truth: np.ndarray) -> Weights:
+        """For every weight, its uses under the true labels less those that the model expects."""
         everyone, transitions = np.arange(len(truth)), self.transitions
         observed = np.eye(len(transitions))[truth]
         chains = crf.Chains(np.diff(tokens.owners, prepend=-1) != 0)
@@ -163,15 +162,15 @@ class Decoder:
         found: list[list[Span]] = [[] for _ in range(len(texts.strings))]
         for first, last in zip(firsts, lasts, strict=True):
             start, end = int(tokens.ends[first] - tokens.lengths[first]), int(tokens.ends[last])
-            found[tokens.owners[first]].append(
-                (self._tagger.scheme.kinds[kinds[first] - 1], start, end)
-            )
+            kind = self._tagger.scheme.kinds[kinds[first] - 1]
+            found[tokens.owners[first]].append((kind, start, end))
         return found
 
     def _labels(self, tokens: Tokens) -> np.ndarray:
         tagger = self._tagger
         undecided, linked = self._undecided(tokens)
         at = np.flatnonzero(undecided)
+        # A chain ends at a decided token and at the end of its text.
         chains = crf.Chains(np.diff(at + tokens.owners[at], prepend=-2) != 1)
         scores = tagger.scores(self._type_scores, tokens, at)
         scores = crf.enclosed(scores, chains, tagger.transitions)
@@ -204,10 +203,9 @@ def _labelled(
     truth = np.zeros(len(tokens.owners), np.int64)
     starts = tokens.ends - tokens.lengths
     for owner, (_, spans) in enumerate(examples):
+        own = tokens.owners == owner
         for kind, start, end in spans:
-            inside = np.flatnonzero(
-                (tokens.owners == owner) & (tokens.ends > start) & (starts < end)
-            )
+            inside = np.flatnonzero(own & (tokens.ends > start) & (starts < end))
             truth[inside] = 2 * scheme.kinds.index(kind) + 2
             truth[inside[:1]] -= 1
     return tokens, truth

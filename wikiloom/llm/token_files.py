@@ -92,6 +92,8 @@ def write_token_files(
 
     A null or empty text is the end id alone. Null ids come first; rows with the same id are all
     written, in an order that follows their content. Only the compressed frames are shuffled.
+
+    Other columns are ignored. No rows give a folder with an empty index, which reads as no rows.
     """
     spark = docs.sparkSession
     root = SharedPath(spark, folder)
