@@ -2,6 +2,10 @@
 
 Every stage takes the session, the documents that the stage before kept, and the folder of input
 tables. All but the last return the columns of the documents.
+
+In every stage a null text counts as empty, a long one is read whole, and each row is a document
+even if its id is null or repeated. Further columns of any name pass through unchanged until
+packing, and no rows give none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
