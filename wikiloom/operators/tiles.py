@@ -84,9 +84,10 @@ def score_in_tiles(
         return merge(whole) if len(summaries) > 1 else whole
 
     # Fetching one row more than a tile holds shows whether these are all the questions.
-    fetched = questions.limit(question_rows + 1).toArrow()
-    if fetched.num_rows <= question_rows and fetched.nbytes <= tile_bytes:
-        return _scan_with_broadcast(fetched, corpus, score_tile, schema)
+    if _text_bytes(questions) <= tile_bytes:
+        fetched = questions.limit(question_rows + 1).toArrow()
+        if fetched.num_rows <= question_rows and fetched.nbytes <= tile_bytes:
+            return _scan_with_broadcast(fetched, corpus, score_tile, schema)
     return _shuffle_into_tiles(questions, corpus, score_tile, schema, question_rows, corpus_rows)
 
 
@@ -239,6 +240,12 @@ def _shuffle_into_tiles(
     return question_side.cogroup(corpus_side).applyInArrow(score, schema)
 
 
+def _text_bytes(rows: DataFrame) -> int:
+    """The size of the text columns, which the number of rows does not bound."""
+    lengths = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    return sum(length or 0 for length in rows.agg(*lengths).first()) if lengths else 0
+
+
 def _block_counts(side: DataFrame, block_rows: int, name: str) -> DataFrame:
     return side.groupBy("scope").agg(F.ceil(F.count("*") / block_rows).alias(name))
 

@@ -28,8 +28,8 @@ def build_index(
 ) -> CellIndex:
     """Write an index for approximate search, as the tables ``name`` and ``name_cells``."""
     corpus, count = stage_and_count(corpus)
-    # The square root balances the cost of choosing cells and that of searching them.
-    wanted = settings.cells or max(math.isqrt(count), 1)
+    # This balances the cost of choosing cells with that of searching about four of them.
+    wanted = settings.cells or max(math.isqrt(4 * count), 1)
     centres = clustering.rough_centres(corpus, wanted, dimension, settings.passes)
     filed = corpus.withColumn("cell", clustering.nearest_cluster(centres))
     with store.update() as update:

@@ -169,9 +169,9 @@ class Answering:
 class Approximation:
     """How approximate search trades work against recall.
 
-    An index has ``cells``, by default the square root of its number of vectors, whose centres come
-    from ``passes`` over all of them. A question searches its nearest ``probes`` cells. By default
-    that is as many as it takes to find the share ``recall`` of the exact hits of about
+    An index has ``cells``, by default twice the square root of its number of vectors, whose centres
+    come from ``passes`` over all of them. A question searches its nearest ``probes`` cells. By
+    default that is as many as it takes to find the share ``recall`` of the exact hits of about
     ``trial_questions`` of the questions.
     """
 

@@ -1,8 +1,8 @@
 """Streams of responses and of landed pages. No row is dropped for being late.
 
-Each job reduces a batch and appends it to tables that no other job writes, so a batch costs the
-same however large they have grown. Beside each job stand the functions that give the current rows
-from those tables. They depend on the rows alone, never on their order of arrival.
+Each job reduces a batch and appends it to tables that no other job writes, and never rewrites
+them. Beside each job stand the functions that give the current rows from those tables. They depend
+on the rows alone, never on their order of arrival.
 """
 
 from pyspark.sql import DataFrame
