@@ -31,6 +31,16 @@ def test_settings_come_from_a_file_and_credentials_from_the_environment(tmp_path
         Settings.load(file)
 
 
+def test_the_settings_in_the_readme_can_be_loaded(tmp_path):
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    (tmp_path / "wiki.toml").write_text(re.search("```toml(.*?)```", readme, re.DOTALL)[1])
+    settings = Settings.load(tmp_path / "wiki.toml")
+    (labels,) = settings.source.resources
+    assert settings.source.at(labels).parameters == (("expand", "metadata.labels"),)
+    assert settings.candidates.models.signature == ("hashing", 128)
+    assert settings.candidates.chunkings == (Chunking(100, 20), Chunking(400, 80))
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

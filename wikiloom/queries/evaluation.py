@@ -1,6 +1,5 @@
 """Trying another encoder or chunk size, and checking answers against their sources."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -18,20 +17,15 @@ from wikiloom.operators.vector_search import nearest, rank_of
 from wikiloom.plans import embed, tables
 from wikiloom.queries.inputs import filled_store
 from wikiloom.session import concurrently
-from wikiloom.settings import DEFAULTS, Chunking, Models, Settings
+from wikiloom.settings import DEFAULTS, Settings
 from wikiloom.sources.inputs import local_table, read_table, read_tables
 from wikiloom.sources.scratch import stage
 
 
 def switch_encoder(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    settings: Settings = DEFAULTS,
-    candidate: Models = Models.named("hashing", 128),
+    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build a ``candidate`` encoder's index beside the old one; compare every question's hits.
+    """Build the candidate encoder's index beside the old one; compare every question's hits.
 
     The old index is that of the given vectors, and stays as it is. Each index is searched only with
     question vectors of its own encoder. A row has both lists of hits, what they share, and the
@@ -39,6 +33,7 @@ def switch_encoder(
     """
     store = filled_store(spark, data_dir, output, tables.CHUNKS, tables.VECTORS)
     given, hits = Signature("outside model", settings.models.dimension), settings.answering.hits
+    candidate, new_table = settings.candidates.models, tables.CANDIDATE_VECTORS
     with store.update() as update:
         embed.check_encoder(update, tables.VECTORS, given)
         embed.record_encoder(update, tables.VECTORS, given)
@@ -52,38 +47,29 @@ def switch_encoder(
         spark,
         lambda: stage(search(questions, given, tables.VECTORS)),
         lambda: stage(embed_questions(questions, candidate.encoder)),
-        lambda: embed.embed_all(
-            store, replace(settings, models=candidate), tables.CANDIDATE_VECTORS
-        ),
+        lambda: embed.embed_all(store, replace(settings, models=candidate), new_table),
     )
-    new = search(encoded, candidate.signature, tables.CANDIDATE_VECTORS)
-    favourites = encoded.join(
-        old.where("rank = 1").select("question_id", "chunk_id"), "question_id"
+    new = search(encoded, candidate.signature, new_table)
+    favourites = old.where("rank = 1").join(encoded, "question_id")
+    new_corpus = embed.open_corpus(store, candidate.signature, new_table)
+    return (
+        evaluation.compare_hits(questions, old, new)
+        .join(rank_of(favourites, new_corpus, candidate.dimension), "question_id", "left")
+        .withColumnRenamed("rank", "old_best_rank")
     )
-    new_corpus = embed.open_corpus(store, candidate.signature, tables.CANDIDATE_VECTORS)
-    places = rank_of(
-        favourites, new_corpus, candidate.dimension
-    ).toDF("question_id", "old_best_rank")
-    return evaluation.compare_hits(questions, old, new).join(places, "question_id", "left")
 
 
 def evaluate_chunk_sizes(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    settings: Settings = DEFAULTS,
-    candidates: Sequence[Chunking] = (Chunking(100, 20), Chunking(200, 40), Chunking(400, 80)),
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Cut and encode the wiki at several chunk sizes, and test each against users' ratings.
 
-    Each of the ``candidates`` has a row with its cost in chunks and words, and with ``agreement``:
+    Each candidate chunking has a row with its cost in chunks and words, and with ``agreement``:
     how often, for one ask, a page that was rated helpful scores above one that was rated otherwise.
     """
-    if not candidates or len({chunking.size for chunking in candidates}) < len(candidates):
-        raise ValueError("give at least one candidate, and each with a size of its own")
     asks, hits, chunks = read_tables(spark, data_dir, "ask_log", "ask_hits", "wiki_chunks")
     documents = as_documents(read_table(spark, data_dir, "stored_pages", spread=True))
-    encoder = settings.models.encoder
+    encoder, candidates = settings.models.encoder, settings.candidates.chunkings
 
     def cut(pages: DataFrame) -> DataFrame:
         versions = (
@@ -96,12 +82,9 @@ def evaluate_chunk_sizes(
     judged = stage(lookup(evaluation.judged_pages(hits, chunks), vectors, "ask_id"))
     # A page that nobody rated cannot affect the agreement, so it is counted but not encoded.
     rated = documents.join(judged.select("document_id").distinct(), "document_id", "left_semi")
-    encoded = cut(rated).select(
-        "chunk_size", "document_id", encoder.encode(titled_text()).alias("embedding")
-    )
-    costs = cut(documents).groupBy("chunk_size").agg(
-        F.count("*").alias("chunks"), F.sum("word_count").alias("chunk_words")
-    )
+    encoded = cut(rated).withColumn("embedding", encoder.encode(titled_text()))
+    by_size = cut(documents).groupBy("chunk_size")
+    costs = by_size.agg(F.count("*").alias("chunks"), F.sum("word_count").alias("chunk_words"))
     return (
         local_table(spark, [{"chunk_size": c.size} for c in candidates], "chunk_size long")
         .join(costs, "chunk_size", "left")

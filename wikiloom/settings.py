@@ -6,6 +6,7 @@ import os
 import re
 import tomllib
 from dataclasses import dataclass, field, replace
+from typing import Any
 from urllib.parse import urlsplit
 
 from wikiloom.functions.vectors import DEFAULT_DIMENSION
@@ -187,6 +188,25 @@ class Approximation:
             raise ValueError(f"counts must be at least 1 and recall a share, not as in {self}")
 
 
+@dataclass(frozen=True)
+class Candidates:
+    """The encoder and the chunk sizes that are on trial, as successors to those in use."""
+
+    models: Models = Models.named("hashing", 128)
+    chunkings: tuple[Chunking, ...] = (Chunking(100, 20), Chunking(200, 40), Chunking(400, 80))
+
+    def __post_init__(self) -> None:
+        if not 0 < len(self.chunkings) == len({chunking.size for chunking in self.chunkings}):
+            raise ValueError("give at least one candidate chunking, each with a size of its own")
+
+    @classmethod
+    def named(cls, chunkings: list[dict] | None = None, **models: Any) -> Candidates:
+        return cls(
+            Models.named(**models) if models else cls.models,
+            cls.chunkings if chunkings is None else tuple(Chunking(**each) for each in chunkings),
+        )
+
+
 @dataclass(frozen=True)
 class Settings:
     source: WikiSource = WikiSource()
@@ -195,6 +215,7 @@ class Settings:
     models: Models = Models()
     answering: Answering = Answering()
     approximation: Approximation = Approximation()
+    candidates: Candidates = Candidates()
 
     @classmethod
     def load(cls, path: str | None = None) -> Settings:
@@ -218,6 +239,7 @@ class Settings:
             Models.named(**sections.pop("models", {})),
             Answering(**sections.pop("answering", {})),
             Approximation(**sections.pop("approximation", {})),
+            Candidates.named(**sections.pop("candidates", {})),
         )
         if sections:
             raise ValueError(f"unknown sections in {path}: {', '.join(sections)}")
