@@ -28,6 +28,9 @@ LAYOUTS = {
         <div id="comments"><h3>Replies</h3>{f"<div><p>{LONG[4]}</p></div>" * 9}</div></div>""",
     "undeclared comments that outweigh it": f"<div>{ARTICLE}</div><div>{COMMENT * 9}</div>",
     "undeclared comments within it": f"<article>{ARTICLE}<div>{COMMENT * 2}</div></article>",
+    "an undeclared label": "<div>{}<div>Advertisement</div><h2>{}".format(*ARTICLE.split("<h2>")),
+    "boxes for paragraphs": f"{LINKS}<div>{ARTICLE.replace('p>', 'div>')}</div>",
+    "breaks for paragraphs": f"{LINKS}<div>{re.sub('</?p>', '<br>', ARTICLE)}</div>",
     "sections": "<div>{}</h1><section>{}</section><section><h2>{}</section></div>{}".format(
         *re.split("</h1>|<h2>", ARTICLE), LINKS
     ),
@@ -81,9 +84,8 @@ def test_every_page_gets_a_row_without_a_shuffle(spark):
 
 def test_a_huge_and_deeply_nested_page_is_read_whole():
     started = time.monotonic()
-    assert main_text(
-        "<div>" * 20_000 + f"<p>{LONG[0]}</i>" * 20_000
-    ) == "\n".join([LONG[0]] * 20_000)
+    text = main_text("<div>" * 20_000 + f"<p>{LONG[0]}</i>" * 20_000)
+    assert text.split("\n") == [LONG[0]] * 20_000
     assert time.monotonic() - started < 30
 
 

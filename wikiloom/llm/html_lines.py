@@ -159,12 +159,8 @@ class _Reader(HTMLParser):
 
     def _is_named_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
         # In a code listing, "comment" names a colour.
-        if not attributes or tag in (
-            "html",
-            "body",
-            "main",
-            "h1",
-        ) or self._open_counts["pre"] or self._open_counts["code"]:
+        in_listing = self._open_counts["pre"] or self._open_counts["code"]
+        if not attributes or in_listing or tag in ("html", "body", "main", "h1"):
             return False
         names = " ".join(attributes.get(name, "") for name in ("class", "role"))
         # The id of a heading is made from its text.

@@ -21,7 +21,7 @@ from wikiloom.llm.html_lines import HEADINGS, SECTIONS, Block, Line, read_page
 _ARTICLE_SHARE = 0.6
 # In choosing that section, content beside the headline counts this many times.
 _HEADLINE_WEIGHT = 3
-# A line of up to this length may be the name or date that a reader's comment starts with.
+# A line of up to this length may be a label, such as the name above a reader's comment.
 _LABEL_CHARS = 60
 # Clusters are told apart only if the ratios of one are this many times those of the other.
 _LEAST_CONTRAST = 2.0
@@ -111,14 +111,13 @@ def _fit_to_elements(
     core = max(amounts, key=lambda s: amounts[s] * (_HEADLINE_WEIGHT if s in headed else 1))
     parts = _article(core, headed, blocks, np.append(0, np.cumsum(content)))
     sections = amounts.keys() - _comments(list(amounts), core, lines)
-
-    def belongs(line: Line) -> bool:
-        # A line of little but links is navigation, unless it is a heading or a paragraph.
-        is_text = line.link_chars < 0.7 * len(line.text) or line.block.tag in HEADINGS | {"p"}
-        return is_text and section_of[line.block] in sections
-
-    within = (number for part in parts for number in range(part.first, part.end))
-    kept = [number for number in within if eligible[number] and belongs(lines[number])]
+    prose = {_kind(line.block) for line in lines if len(line.text) > _LABEL_CHARS}
+    within = (n for part in parts for n in range(part.first, part.end) if eligible[n])
+    kept = [
+        number
+        for number in within
+        if section_of[lines[number].block] in sections and not _is_stray(lines[number], prose)
+    ]
     # The headline may stand in a header of the article, or just above it.
     start, is_whole_page = parts[0].first, parts[0].tag in ("html", "body")
     above = [n for n in headlines if kept and start - eligible[n] <= n < kept[0]]
@@ -157,6 +156,15 @@ def _comments(sections: list[Block], core: Block, lines: list[Line]) -> set[Bloc
     return {each for each in labelled if series[_kind(each)] > 1 and _kind(each) != _kind(core)}
 
 
+def _is_stray(line: Line, prose: set[tuple]) -> bool:
+    """Whether a line is little but links, or a short label in a box unlike those of the prose."""
+    block = line.block
+    if block.tag in HEADINGS or block.tag == "p":
+        return False
+    is_label = block.tag == "div" and not _is_section(block) and _kind(block) not in prose
+    return (is_label and bool(prose)) or line.link_chars >= 0.7 * len(line.text)
+
+
 def _kind(block: Block) -> tuple:
     return block.parent, block.tag, block.css_class
 
