@@ -34,12 +34,11 @@ def weighted_fingerprints(
     """
     names = [f"key_{number}" for number in range(len(keys))]
     text = F.coalesce("text", F.lit(""))
+    hashes = F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))
     bags = docs.select(
         *(F.col(key).alias(name) for key, name in zip(keys, names, strict=True)),
         F.xxhash64(text).alias("digest"),
-        F.sort_array(
-            F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))
-        ).alias("terms"),
+        F.sort_array(hashes).alias("terms"),
     )
     lowest = [F.expr(f"min({_draw(sample)})") for sample in range(samples)]
     sampled = (

@@ -95,9 +95,8 @@ def license_examples(count: int, seed: int) -> list[tuple[str, str]]:
             "",
         )
         announced = random.choice(notices.ANNOUNCEMENTS).format(random.choice(names))
-        notice = (
-            random.choice(wording) if wording and random.random() < 0.45 else announced
-        ).split()
+        is_quoted = wording and random.random() < 0.45
+        notice = (random.choice(wording) if is_quoted else announced).split()
         if len(notice) > 25 and random.random() < 0.3:
             del notice[random.randrange(10)]
         before, after = (prose(random, random.choice((0, 0, 8))) for _ in range(2))

@@ -102,14 +102,13 @@ def pack(pieces: DataFrame, settings: Packing = Packing()) -> DataFrame:
 def assemble(packed: DataFrame) -> DataFrame:
     """Each ``sequence_id`` with its ``token_ids`` and its pieces' ``doc_ids`` and ``lengths``."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
+    joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(ordered.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate(
-                "pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
-            ).alias("token_ids"),
+            joined.alias("token_ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

@@ -121,9 +121,8 @@ def summarize(scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         )
 
     def count(kind: str) -> Column:
-        return F.size(
-            F.filter(base, lambda span: span.kind == kind)
-        ).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(base, lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     base = F.filter("spans", lambda span: span.base)
     return scanned.select(

@@ -49,8 +49,8 @@ _LEAST_ID = np.iinfo(np.int64).min
 class Compression:
     """How the files are made. None of this changes the ids that are read back.
 
-    The dictionary is trained on the first ``sample_chars`` characters of at most
-    ``sample_documents`` documents. ``shards`` defaults to the session's shuffle partitions.
+    The dictionary is trained on at most ``sample_documents`` of the documents that need it most:
+    those of up to ``sample_chars``. ``shards`` defaults to the session's shuffle partitions.
     """
 
     level: int = 3
@@ -174,11 +174,10 @@ def _train(
 
     one_in = max(-(-count // settings.sample_documents), 1)
     drawn = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-    ids = per_text(serialized, "binary", F.substring("text", 1, settings.sample_chars))
-    sample = drawn.select(ids.alias("ids")).orderBy(F.xxhash64("ids")).limit(
-        settings.sample_documents
-    )
-    arrays = [bytes(row.ids) for row in sample.collect()]
+    short = drawn.where(F.length("text") <= settings.sample_chars)
+    ids = short.select(per_text(serialized, "binary", "text").alias("ids"))
+    sample = ids.orderBy(F.xxhash64("ids")).take(settings.sample_documents)
+    arrays = [bytes(row.ids) for row in sample]
     try:
         trained = zstandard.train_dictionary(settings.dictionary_bytes, arrays, k=256, d=6)
     except zstandard.ZstdError:
@@ -267,9 +266,8 @@ def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
 def _adjacent(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of index rows whose frames can be fetched with one read of moderate size."""
     offsets, sizes = entries["byte_offset"].to_numpy(), entries["byte_length"].to_numpy()
-    return _split(
-        entries, (np.diff(offsets) != sizes[:-1]) | (np.diff(offsets // SLICE_BYTES) != 0)
-    )
+    has_gap = np.diff(offsets) != sizes[:-1]
+    return _split(entries, has_gap | (np.diff(offsets // SLICE_BYTES) != 0))
 
 
 def _split(batch: pa.RecordBatch, breaks: np.ndarray) -> Iterator[pa.RecordBatch]:
