@@ -124,6 +124,7 @@ def test_clean_and_junk_texts_are_left_alone(make):
     prose = clean_text(3, 400)
     texts = [prose, prose.upper().replace(" ", "!! "), "Buy Now.\n" * 300, "Sale " * 300]
     texts += ["The password is wrong. Version 2.0 was published on 3 May 2021 in New York."]
+    texts += ["at " * 40, "at. " * 40, "def __init__(self, name):\n    self.__class__.__name__"]
     assert [span for text in texts for span in marked(make(), text)] == []
 
 

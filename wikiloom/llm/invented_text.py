@@ -18,6 +18,11 @@ _COMMON = """
     der die und das mit von ist de la le les et en que el los por con
 """.split()
 _MARKS = (*"........,,,,,,;:!?", "!!", "...", " -", " |", "###", "***", "%", " &", "$$$")
+_CODE_FORMS = (
+    *("X ", "X.", "X_", "_X", "__X__", ".__X__(", "X(", "X)\n", "X = ", "X, ", "X:\n", "[X]", "X/"),
+    *("'X' ", "`X` ", "```X\n", "X2 ", "X_16k.", "\\x2eX", "getXValue ", "<X>", "X\n--------\n"),
+    *("|______| X ", "X == 0 ", "(c) 2012-2021 X "),
+)
 
 
 def characters(random: Random, alphabet: str, least: int, most: int | None = None) -> str:
@@ -47,10 +52,18 @@ def prose(random: Random, words: int, sprinkled: Sequence[str] = ()) -> str:
         parts.append((part.capitalize() if capital or random.random() < 0.05 else part) + mark)
         capital = mark.endswith((".", "!", "?"))
     text = " ".join(parts)
-    stutter = random.choice(" \n").join([" ".join(parts[: random.randint(1, 2)]).title()] * words)
-    cluttered = f"{random.choice(_MARKS[-9:])} ".join(parts)
+    phrase = " ".join(parts[: random.randint(1, 2)]).title()
+    stutter = random.choice(" \n").join([phrase[: random.randint(0, 1)] + phrase] * words)
+    joints = [f"{random.choice(_MARKS[-9:])} "] * 5 + [".\n"]
+    cluttered = "".join(part + random.choice(joints) for part in parts).rstrip()
     styles = text, text.upper(), text.title(), stutter, cluttered, cluttered.upper()
-    return random.choices(styles, (82, 3, 4, 5, 3, 3))[0]
+    return random.choices([*styles, _code(random, parts)], (62, 3, 6, 5, 4, 6, 14))[0]
+
+
+def _code(random: Random, parts: list[str]) -> str:
+    """The words as source code or Markdown might have them."""
+    names = (part.strip("".join(_MARKS)) for part in parts)
+    return "".join(random.choice(_CODE_FORMS).replace("X", name) for name in names).rstrip()
 
 
 def fill(random: Random, template: str, slots: Mapping[str, Slot]) -> Example:

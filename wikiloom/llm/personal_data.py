@@ -72,7 +72,7 @@ SCHEME = Scheme(
         "dot": "dot",
         "is": "is",
     },
-    file_features={},
+    file_features={"people": (0, ("cue=title", "cue=person", "cue=greeting"))},
     skip_edges=True,
 )
 

@@ -68,6 +68,9 @@ _LOOK_ALIKES = (
     "https://www.{word}.com/{word}",
     "{word}.{word}.org",
     "@{word}",
+    "{word}_name = {Word}",
+    "{word}(name, {Word})",
+    "the name of the {Word} {Word}",
 )
 
 

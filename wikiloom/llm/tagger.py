@@ -26,6 +26,9 @@ _TOKENS_AT_ONCE = 8192
 # Mentions join the loopy sweeps if one of them is within this score of being labelled on its own.
 _DOUBT = 4.0
 _BATCH = 48
+# In training, a false alarm must lose by this score (Gimpel and Smith, 2010). Real text has far
+# fewer spans than the examples have.
+_MARGIN = 2.0
 # Step sizes and L2 penalties, in the order of ``Weights``. Dozens of token weights add up to one
 # score, so they move slowly and are held small.
 _RATES = (0.06, 0.06, 0.15, 0.3)
@@ -120,6 +123,7 @@ class Tagger:
         chains = crf.Chains(np.diff(tokens.owners, prepend=-1) != 0)
         scores = self.scores(described @ self.weights.tokens, tokens, everyone)
         scores = crf.enclosed(scores, chains, transitions)
+        scores[truth == 0, 1:] += _MARGIN
         agreement = np.zeros_like(transitions)
         if self.scheme.skip_edges:
             scores, edges, expected = self.propagate(scores, chains, tokens.mentions)

@@ -24,6 +24,9 @@ _RUNS = re.compile(r"[0-9]+|[A-Z]+(?![a-z])|[A-Z]?[^0-9A-Z]+")
 _HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 _ACCENTS = re.compile("[\u0300-\u036f]")
 _TYPE_BITS = 20
+# The types of the places beyond a text, and of a token that follows this many copies of itself.
+_EDGE, _STUTTER = 0, 1
+_STUTTER_COPIES = 4
 # A large odd number, whose multiples keep the mentions of different texts apart.
 _SCATTER = 0x1E3779B97F4A7C15
 
@@ -65,7 +68,7 @@ class Tokens(NamedTuple):
     files: np.ndarray
 
     def types_near(self, at: np.ndarray) -> list[np.ndarray]:
-        """The types at each of the ``OFFSETS`` from some tokens; 0 beyond their text."""
+        """The types at each of the ``OFFSETS`` from some tokens."""
         places = at + _REACH * (self.owners[at] + 1)
         return [self.padded_types[places + offset] for offset in OFFSETS]
 
@@ -75,7 +78,7 @@ class Reader:
 
     def __init__(self, scheme: Scheme):
         self._scheme = scheme
-        self.types: dict[tuple[str, ...], int] = {("edge",): 0}
+        self.types: dict[tuple[str, ...], int] = {("edge",): _EDGE, ("stutter",): _STUTTER}
         self._describe_all = Memo(lambda pieces: map(self._describe, pieces))
 
     def read(self, texts: Texts) -> Tokens:
@@ -94,12 +97,14 @@ class Reader:
         owners = np.repeat(np.arange(len(texts.strings)), np.diff(bounds))
         described = np.array(self._describe_all(strings), np.int64)[pieces]
         forms, types = described >> _TYPE_BITS, described & (1 << _TYPE_BITS) - 1
+        for period in (1, 2):
+            types[_stutters(pieces, owners, period)] = _STUTTER
         return Tokens(
             owners,
             ends - text_starts[owners],
             pc.utf8_length(pc.ascii_ltrim_whitespace(strings)).to_numpy()[pieces],
             (forms + owners * _SCATTER) * (forms != 0),
-            np.insert(types, np.repeat(bounds, _REACH), 0),
+            np.insert(types, np.repeat(bounds, _REACH), _EDGE),
             self._file_features(types, bounds),
         )
 
@@ -124,6 +129,15 @@ class Reader:
         return form << _TYPE_BITS | self.types.setdefault(attributes, len(self.types))
 
 
+def _stutters(pieces: np.ndarray, owners: np.ndarray, period: int) -> np.ndarray:
+    """The tokens that end a long repetition of the same ``period`` tokens."""
+    reach = period * _STUTTER_COPIES
+    at = reach + np.flatnonzero(pieces[reach:] == pieces[:-reach])
+    for back in range(reach - period + 1):
+        at = at[pieces[at - back] == pieces[at - back - period]]
+    return at[owners[at] == owners[at - reach]]
+
+
 @cache
 def _attributes(gap: str, shape: str, length: int, cue: str | None) -> tuple[str, ...]:
     always = f"gap={gap}", f"shape={shape}", f"gap={gap},{shape}", f"length={length},{shape}"
