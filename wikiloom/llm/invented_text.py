@@ -53,11 +53,14 @@ def prose(random: Random, words: int, sprinkled: Sequence[str] = ()) -> str:
         capital = mark.endswith((".", "!", "?"))
     text = " ".join(parts)
     phrase = " ".join(parts[: random.randint(1, 2)]).title()
-    stutter = random.choice(" \n").join([phrase[: random.randint(0, 1)] + phrase] * words)
+    cue = random.choice(sprinkled or _COMMON) + random.choice(("", ".", ","))
+    stutter = random.choice("  \n").join(
+        [random.choice((phrase, phrase[:1] + phrase, cue))] * words
+    )
     joints = [f"{random.choice(_MARKS[-9:])} "] * 5 + [".\n"]
     cluttered = "".join(part + random.choice(joints) for part in parts).rstrip()
     styles = text, text.upper(), text.title(), stutter, cluttered, cluttered.upper()
-    return random.choices([*styles, _code(random, parts)], (62, 3, 6, 5, 4, 6, 14))[0]
+    return random.choices([*styles, _code(random, parts)], (58, 3, 6, 9, 4, 6, 14))[0]
 
 
 def _code(random: Random, parts: list[str]) -> str:

@@ -9,6 +9,8 @@ TITLES = "mr mrs ms miss dr prof herr frau madame monsieur señor señora"
 STREETS = "street avenue road lane boulevard drive"
 MONTHS = "january february march april may june july august september october november december"
 
+# Words that often come before personal data, and far more often do not.
+_IDLE_CUES = "at at at dot name call number account card may road".split()
 _INTRODUCTIONS = (
     "{title}. {last:same}",
     "{title} {last:same}",
@@ -175,8 +177,6 @@ def personal_examples(count: int, seed: int) -> list[Example]:
         if random.random() < 0.4:
             parts += mentions("thing", 3)
         random.shuffle(parts)
-        return amid_prose(
-            random, parts, ("name", "call", "number", "account", "card", "may", "road")
-        )
+        return amid_prose(random, parts, _IDLE_CUES)
 
     return [fill(random, template(), _SLOTS) for _ in range(count)]
