@@ -1,12 +1,17 @@
-import string
-from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
-import xxhash
 
-from tests.llm.support import AWKWARD_TEXTS, DOCUMENTS, clean_text, documents, split_words
+from tests.llm.support import (
+    AWKWARD_TEXTS,
+    DOCUMENTS,
+    clean_text,
+    close_pairs,
+    documents,
+    first_reachable,
+    plain_fingerprint,
+)
 from tests.support import frame, tuples
 from wikiloom.llm import gray_index
 from wikiloom.llm.components import connected_components
@@ -17,28 +22,6 @@ from wikiloom.llm.simhash import (
     spanning_links,
 )
 
-LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
-
-def plain_fingerprint(text):
-    words = split_words((text or "").translate(LOWER))
-    shingles = [words[n : n + 3] for n in range(max(len(words) - 2, 1))] if words else []
-    hashes = [xxhash.xxh64_intdigest(" ".join(each).encode(), 42) for each in shingles]
-    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
-
-def close_pairs(values, distance):
-    pairs = combinations(enumerate(values), 2)
-    return [(a, b) for (a, x), (b, y) in pairs if ((x ^ y) % 2**64).bit_count() <= distance]
-
-
-def first_reachable(count, pairs):
-    group = list(range(count))
-    for a, b in pairs:
-        low, high = sorted((group[a], group[b]))
-        group = [low if each == high else each for each in group] if low != high else group
-    return group
-
 
 def clustered_fingerprints(count):
     """Random walks of one to three flipped bits, half of them crowded into twelve bits."""
