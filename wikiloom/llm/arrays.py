@@ -35,7 +35,7 @@ class Texts(NamedTuple):
 
 
 class Memo:
-    """Remembers what ``compute`` gave for recent strings. Forgetting costs time, never results."""
+    """Remembers what ``compute`` gave for many strings. Forgetting costs time, never results."""
 
     def __init__(self, compute: Callable[[list[str]], Iterable]):
         self._compute = compute
@@ -44,7 +44,9 @@ class Memo:
     def __call__(self, strings: pa.Array) -> list:
         known, keys = self._known, strings.to_numpy(zero_copy_only=False).tolist()
         if len(known) > MEMO_ENTRIES:
-            known.clear()
+            # The strings that were met first are mostly the common ones, so the newest go.
+            for _ in range(len(known) - MEMO_ENTRIES * 3 // 4):
+                known.popitem()
         values = list(map(known.get, keys))
         missing = [place for place, value in enumerate(values) if value is None]
         computed = self._compute([keys[place] for place in missing])

@@ -21,7 +21,7 @@ ID = np.dtype("<u4")
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _PUNCTUATION = b"!\"#$%&)*,.:;?"
 _LETTERS = byte_set(string.ascii_letters.encode())
-_PIECES_AT_ONCE = 256
+_PIECES_AT_ONCE = 64
 _PROBE = "Of the 12 345 words, it's   in the\n\n first line . \t Déjà vu, ΟΔΟΣ.\nAnd so: 'd !"
 
 
