@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import AWKWARD_TEXTS, DOCUMENTS, documents, split_words
-from tests.support import dicts, frame, tuples
+from tests.support import dicts, frame, plan_of, tuples
 from wikiloom.llm.mixing import Mixture, mix_sources, named_weights, plan_mixture, repeating_weights
-from wikiloom.llm.rows import with_rank
+from wikiloom.llm.rows import row_key, take_rows, with_rank
+from wikiloom.sources.scratch import stage
 
 IN_TURN = Mixture(repeating_weights((5, 2, 1)))
 
@@ -53,6 +54,14 @@ def test_repeated_rows_count_each_and_unnamed_sources_get_the_default(spark):
     rows = [(1, "w", None, "kept", None)] * 2 + [(None, "w", None, "kept", None)]
     rest = [(2, "w " * 50, None, "other", None), (3, None, None, "blank", None)]
     mixture = Mixture(named_weights({"kept": 1, "blank": 1}), max_epochs=2)
-    assert Counter(
-        tuples(mix_sources(frame(spark, DOCUMENTS, rows + rest), mixture))
-    ) == Counter(rows * 2)
+    mixed = mix_sources(frame(spark, DOCUMENTS, rows + rest), mixture)
+    assert Counter(tuples(mixed)) == Counter(rows * 2)
+
+
+def test_chosen_texts_are_shuffled_only_once(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = stage(documents(spark, ["a", "b"]))
+    taken = take_rows(
+        docs, stage(docs.select(row_key(docs).alias("key"), F.lit(2).alias("copies")))
+    )
+    assert len(taken.collect()) == 4 and plan_of(taken).count("Exchange") == 2

@@ -42,7 +42,8 @@ def row_key(docs: DataFrame) -> Column:
     """A few bytes that tell a row from every different row, also where ids repeat or are null."""
     values = [docs[f"`{name.replace('`', '``')}`"].cast("string") for name in docs.columns]
     digest = F.xxhash64(*values, *(value.isNull() for value in values))
-    return F.struct("doc_id", digest.alias("digest"))
+    # A struct would be cast to match its staged copy, and that would cost a second shuffle.
+    return F.concat_ws(":", "doc_id", F.hex(digest))
 
 
 def take_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:

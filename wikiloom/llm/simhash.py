@@ -83,13 +83,11 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
     A null id comes last, and rows with the same id are ordered by a hash of their content.
     """
-    hashed = docs.select(
-        row_key(docs).alias("key"), fingerprint("text", settings.shingle_words).alias("fingerprint")
-    )
-    preference = F.struct(F.isnull("key.doc_id"), "key")
-    winners = _with_groups(
-        hashed, preference, settings
-    ).groupBy("root").agg(F.min("first").alias("best"))
+    bits = fingerprint("text", settings.shingle_words)
+    hashed = docs.select("doc_id", row_key(docs).alias("key"), bits.alias("fingerprint"))
+    preference = F.struct(F.isnull("doc_id"), "doc_id", "key")
+    grouped = _with_groups(hashed, preference, settings)
+    winners = grouped.groupBy("root").agg(F.min("first").alias("best"))
     return take_rows(docs, winners.select("best.key", F.lit(1).alias("copies")))
 
 
