@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,24 +36,30 @@ class Texts(NamedTuple):
 
 
 class Memo:
-    """Remembers what ``compute`` gave for many strings. Forgetting costs time, never results."""
+    """Remembers what ``compute`` gave for many strings. Forgetting costs time, never results.
 
-    def __init__(self, compute: Callable[[list[str]], Iterable]):
+    The entries lie in two Arrow arrays, which take a fraction of the memory of a ``dict``.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], returns: pa.DataType):
         self._compute = compute
-        self._known: dict = {}
+        self._keys, self._values = pa.array([], pa.large_string()), pa.array([], returns)
 
-    def __call__(self, strings: pa.Array) -> list:
-        known, keys = self._known, strings.to_numpy(zero_copy_only=False).tolist()
-        if len(known) > MEMO_ENTRIES:
+    def __call__(self, strings: pa.Array) -> pa.Array:
+        """The value of each of some distinct strings."""
+        if len(self._keys) > MEMO_ENTRIES:
             # The strings that were met first are mostly the common ones, so the newest go.
-            for _ in range(len(known) - MEMO_ENTRIES * 3 // 4):
-                known.popitem()
-        values = list(map(known.get, keys))
-        missing = [place for place, value in enumerate(values) if value is None]
-        computed = self._compute([keys[place] for place in missing])
-        for place, value in zip(missing, computed, strict=True):
-            known[keys[place]] = values[place] = value
-        return values
+            kept = slice(MEMO_ENTRIES * 3 // 4)
+            self._keys, self._values = self._keys[kept], self._values[kept]
+        asked = pc.index_in(self._keys, strings)
+        places = np.full(len(strings), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        new = strings.filter(places < 0)
+        places[places < 0] = len(self._keys) + np.arange(len(new))
+        computed = pa.array(self._compute(new.to_pylist()), self._values.type)
+        self._keys = pa.concat_arrays([self._keys, new])
+        self._values = pa.concat_arrays([self._values, computed])
+        return self._values.take(places)
 
 
 def slices(column: pa.Array) -> Iterator[Texts]:

@@ -9,6 +9,7 @@ from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
@@ -79,7 +80,7 @@ class Reader:
     def __init__(self, scheme: Scheme):
         self._scheme = scheme
         self.types: dict[tuple[str, ...], int] = {("edge",): _EDGE, ("stutter",): _STUTTER}
-        self._describe_all = Memo(lambda pieces: map(self._describe, pieces))
+        self._describe_all = Memo(lambda pieces: map(self._describe, pieces), pa.int64())
 
     def read(self, texts: Texts) -> Tokens:
         """Each piece is a token with the white space before it, and is described only once."""
@@ -95,7 +96,7 @@ class Reader:
         ends, pieces = cuts[1:][is_token], pieces[is_token]
         bounds = np.searchsorted(ends, text_starts, "right")
         owners = np.repeat(np.arange(len(texts.strings)), np.diff(bounds))
-        described = np.array(self._describe_all(strings), np.int64)[pieces]
+        described = self._describe_all(strings).to_numpy()[pieces]
         forms, types = described >> _TYPE_BITS, described & (1 << _TYPE_BITS) - 1
         for period in (1, 2):
             types[_stutters(pieces, owners, period)] = _STUTTER

@@ -76,7 +76,7 @@ class _Encoder:
         # The text between added tokens is encoded on its own, so one call serves many pieces.
         self._separator = f"\0{uuid.uuid4().hex[:12]}"
         tokenizer.add_special_tokens([self._separator])
-        self._ids_of = Memo(self._tokenize)
+        self._ids_of = Memo(self._tokenize, pa.large_binary())
         by_word, _ = self.encode(Texts.of(pa.array([_PROBE])), 0)
         if [by_word[:-1].tobytes()] != list(self._tokenize([_PROBE])):
             self._starts_word[:] = self._follows_word[:] = False
@@ -84,10 +84,10 @@ class _Encoder:
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         cuts = self._cuts(texts)
         words, pieces = texts.cut(cuts)
-        table = [*self._ids_of(words), np.array(end_id, ID).tobytes()]
+        end = pa.array([np.array(end_id, ID).tobytes()], pa.large_binary())
         piece_bounds = np.searchsorted(cuts, texts.bounds)
         ended = np.insert(pieces, piece_bounds[1:], len(words))
-        _, offsets, data = pa.array(table, pa.large_binary()).take(ended).buffers()
+        _, offsets, data = pa.concat_arrays([self._ids_of(words), end]).take(ended).buffers()
         starts = np.frombuffer(offsets, np.int64, len(ended) + 1)
         bounds = starts[piece_bounds + np.arange(len(piece_bounds))] // ID.itemsize
         return np.frombuffer(data, ID, bounds[-1]), bounds
