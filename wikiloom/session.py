@@ -18,6 +18,8 @@ from wikiloom.sources.scratch import application_folder
 _EXPECTED_SETTINGS = {
     # Split a hot join key over many tasks even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Long texts otherwise make batches that take hundreds of megabytes outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A JSON object may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
