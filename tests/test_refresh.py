@@ -79,7 +79,8 @@ def test_enveloped_pages_and_spaces_with_short_responses_are_spared(spark):
 
 
 def test_a_change_writes_each_table_once_a_repeat_none_and_the_catalog_follows(spark):
-    unchanged = [page("same"), page("blank", ""), page("child", parent="gone")]
+    postdated = page("same") | {"version": {"when": "2999-01-01T00:00:00Z"}}
+    unchanged = [postdated, page("blank", ""), page("child", parent="gone")]
     store = built(saved(spark, [*unchanged, page("edited"), page("gone")]), spark)
     crawl = saved(spark, [*unchanged, page("edited", "news"), page("new")])
     assert folders_written(store, lambda: refresh(crawl, store)) == [1] * 5

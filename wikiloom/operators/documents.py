@@ -100,6 +100,9 @@ def rechunk(
     """
     built = chunks.groupBy("document_id").agg(F.min("built_at").alias("first_built"))
     not_edited = F.isnull("updated") | (F.col("updated") <= F.col("first_built"))
+    if cut_from is not None:
+        # A date in the future would otherwise have its page cut again on every run.
+        not_edited |= F.col("updated") > F.current_timestamp()
     current = documents.join(built, "document_id").where(not_edited).select("document_id")
     if cut_from is not None:
         unchanged = _digests(documents).join(_digests(cut_from), ["document_id", "digest"])

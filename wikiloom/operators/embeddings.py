@@ -43,17 +43,18 @@ def last_vectors(vectors: DataFrame) -> DataFrame:
 def searchable_vectors(vectors: DataFrame, dimension: int) -> DataFrame:
     """``chunk_id`` and ``embedding`` of every chunk whose last vector is usable.
 
-    The superseded rows are found on the two id columns. With their size known, Spark broadcasts
-    them while they are few, and no embedding is shuffled.
+    The chunks with several rows are found on the two id columns. With their size known, Spark
+    broadcasts them while they are few, and no embedding is shuffled.
     """
     current = vectors.where(F.isnotnull("chunk_id"))
     if "vector_id" in vectors.columns:
-        ids = current.select("chunk_id", "vector_id")
-        last = ids.groupBy("chunk_id").agg(
-            F.max("vector_id").alias("last"), F.count("*").alias("n")
+        revised = stage(
+            current.groupBy(F.col("chunk_id").alias("revised_id"))
+            .agg(F.min("vector_id").alias("first"), F.max("vector_id").alias("last"))
+            .where("first < last")
         )
-        superseded = lookup(ids, last.where("n > 1"), "chunk_id").where("vector_id < last")
-        current = current.join(stage(superseded.select("vector_id")), "vector_id", "left_anti")
+        superseded = F.expr("chunk_id = revised_id AND vector_id < last")
+        current = current.join(revised, superseded, "left_anti")
     return current.where(is_usable(F.col("embedding"), dimension)).select("chunk_id", "embedding")
 
 
