@@ -32,12 +32,12 @@ def test_search_scans_the_vectors_once_and_reads_no_text(spark, tiny):
     assert len(re.findall(r"FileScan[^\n]*embedding#", plan)) == 1 and "chunk_text" not in plan
 
 
-def test_exact_search_shuffles_no_embedding(spark, small):
-    hits = search.top_k_chunks(spark, small)
-    hits.collect()
-    above, _, below = plan_of(hits).partition("MapInArrow")
-    assert "embedding#" not in above and "embedding#" in below
-    assert not re.search(r"\bExchange ", below)
+@pytest.mark.parametrize("broadcast_limit", ["10m", "12k"])
+def test_exact_search_shuffles_no_embedding(spark, small, set_conf, capsys, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    search.top_k_chunks(spark, small).explain("formatted")
+    exchanged = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+    assert exchanged and not any("embedding#" in columns for columns in exchanged)
 
 
 def test_reports_on_landed_pages_read_no_bodies(spark, tiny):

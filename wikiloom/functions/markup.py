@@ -14,9 +14,6 @@ from wikiloom.functions.text import SPACE, or_empty, strip
 _BLOCK_TAGS = "p|div|h[1-6]|li|tr|td|th|table|blockquote"
 _BULLET = "- "
 
-# Anchored at the end of the last match, so that a text full of unclosed "<" is scanned only once.
-_UP_TO_NEXT_TAG = r"\G((?:[^<]++|<>)*+)<[^>]++>"
-_UP_TO_NEXT_ITEM = r"(?i)\G((?:[^<]++|<(?!li))*+)<li[^>]*+>"
 # No code point has eight decimal digits, leading zeros aside.
 _LONG_DECIMAL = re.compile("&#([0-9]{8,})")
 # Two or more white space characters, or a lone tab, line feed or no-break space.
@@ -89,8 +86,24 @@ def shorten_numeric_entities(text: str) -> str:
 
 def _without_tags(markup: Column) -> Column:
     text = F.regexp_replace(or_empty(markup), f"(?i)<(?:br{SPACE}*+/?|/(?:{_BLOCK_TAGS}))>", " ")
-    text = F.regexp_replace(text, _UP_TO_NEXT_ITEM, f"$1{_BULLET}")
-    return F.regexp_replace(text, _UP_TO_NEXT_TAG, "$1 ")
+    return _replace_tags(_replace_tags(text, "[Ll][Ii]", _BULLET), "[^>]", " ")
+
+
+def _replace_tags(markup: Column, start: str, replacement: str) -> Column:
+    """Replace every tag whose content begins with ``start``, in linear time.
+
+    A plain search would run to the end from every "<" that no ">" follows. A text with such a one
+    is therefore searched only from the end of the last match, which gives up at the first.
+    """
+    tag = f"<{start}[^>]*+>"
+    anchored = rf"\G((?:[^<]++|<(?!{start}))*+){tag}"
+
+    def replace(text: Column) -> Column:
+        has_unclosed = F.substring_index(text, ">", -1).contains("<")
+        carefully = F.regexp_replace(text, anchored, f"$1{replacement}")
+        return F.when(has_unclosed, carefully).otherwise(F.regexp_replace(text, tag, replacement))
+
+    return F.get(F.transform(F.array(markup), replace), 0)
 
 
 def _as_one_line(text: Column) -> Column:

@@ -11,7 +11,7 @@ from wikiloom.functions.text import titled_text
 from wikiloom.functions.vectors import USABLE, is_usable, norm, vector_state, vector_sum
 from wikiloom.models.encoders import Encoder
 from wikiloom.operators.relational import first_per_key, lookup, with_computed
-from wikiloom.sources.scratch import stage
+from wikiloom.sources.scratch import with_known_size
 
 # A mean of unit vectors shorter than this is what is left of an exact zero after rounding errors.
 _ZERO_LENGTH = 1e-12
@@ -48,7 +48,7 @@ def searchable_vectors(vectors: DataFrame, dimension: int) -> DataFrame:
     """
     current = vectors.where(F.isnotnull("chunk_id"))
     if "vector_id" in vectors.columns:
-        revised = stage(
+        revised = with_known_size(
             current.groupBy(F.col("chunk_id").alias("revised_id"))
             .agg(F.min("vector_id").alias("first"), F.max("vector_id").alias("last"))
             .where("first < last")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wikiloom.operators.relational import lookup
 from wikiloom.operators.responses import with_result_count
-from wikiloom.sources.scratch import stage
+from wikiloom.sources.scratch import stage, with_known_size
 
 
 def request_log(
@@ -40,7 +40,7 @@ def request_log(
 def responses_read(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """The answers that lie before their space's stop, given the ``request_log``."""
     # With the size of the ids known, bodies are shuffled only if the ids are too many to broadcast.
-    answers = stage(requests.where("is_read").select("response_id"))
+    answers = with_known_size(requests.where("is_read").select("response_id"))
     return responses.join(answers, "response_id", "left_semi")
 
 

@@ -64,6 +64,13 @@ def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return staged, written.get["rows"]
 
 
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """``stage``, unless the optimizer already knows that the rows can be broadcast."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows if int(str(estimate)) <= limit else stage(rows)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
