@@ -3,8 +3,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import frame, input_table, tuples
+from wikiloom.operators.evolution import SchemaConflict, evolve
 from wikiloom.plans import backlog, tables
-from wikiloom.plans.loading import SchemaConflict, evolve, load
+from wikiloom.plans.loading import load
 from wikiloom.queries import crawling, loading
 from wikiloom.sources import schemas
 from wikiloom.sources.inputs import read_table

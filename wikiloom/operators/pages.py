@@ -17,6 +17,8 @@ EDGE_KEY = ("page_id", "ancestor_id")
 # Of two landed records of a page, the greater in these columns is the later.
 RECENCY = ("load_id", "version", "record_id")
 
+_IS_NAMED = "a -> a.id != '' AND a.title != ''"
+
 
 def with_derived_columns(records: DataFrame) -> DataFrame:
     """Add ``parent_id`` and ``created``. The wiki dates only the current version of a page."""
@@ -45,6 +47,15 @@ def one_per_load(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["id", "load_id"], [F.desc("version"), F.desc("record_id")])
 
 
+def with_ancestor_levels(records: DataFrame) -> DataFrame:
+    """Give each ancestor of landed records its ``level``: its place, from 1, among all listed."""
+    numbered = """transform(
+        nvl(listed_ancestors, array()),
+        (a, place) -> named_struct('level', bigint(place + 1), 'title', a.title, 'id', a.id)
+    )"""
+    return records.withColumn("ancestors", F.expr(f"filter({numbered}, {_IS_NAMED})"))
+
+
 def page_rows(records: DataFrame, *extra: str) -> DataFrame:
     """The page table's row for every record, followed by the ``extra`` columns."""
     with_content = records.withColumn("content", html_to_text(F.col("content_html")))
@@ -130,7 +141,7 @@ def _as_records(flat: DataFrame) -> DataFrame:
     with_lists = flat.selectExpr(
         "*",
         "coalesce(markup, '') AS content_html",
-        "filter(nvl(listed_ancestors, array()), a -> a.id != '' AND a.title != '') AS ancestors",
+        f"filter(nvl(listed_ancestors, array()), {_IS_NAMED}) AS ancestors",
         "transform(nvl(listed_ancestors.id, array()), step -> if(step = '', NULL, step)) AS path",
         "filter(nvl(listed_labels, array()), name -> name != '') AS labels",
     )

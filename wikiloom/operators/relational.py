@@ -103,14 +103,14 @@ def as_of_join(
     return lookup(rows, in_force, [key, time], "left")
 
 
-def spread_by(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle by ``key`` onto all cores, ahead of work that is heavy for the size of its rows.
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` onto all cores, ahead of work that is heavy for the size of its rows.
 
     Adaptive execution would otherwise merge the partitions by their bytes.
     """
     spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), key)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
 
 
 def draw(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:

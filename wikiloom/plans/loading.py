@@ -1,39 +1,20 @@
 """Merging a load of pages and edges into the store."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wikiloom.operators.evolution import SchemaConflict
 from wikiloom.operators.pages import EDGE_KEY, ancestor_rows, label_rows
-from wikiloom.operators.relational import upsert, without
 from wikiloom.plans import tables
+from wikiloom.plans.merging import merge
 from wikiloom.session import concurrently
 from wikiloom.sources.store import Store, Update
 
 logger = logging.getLogger(__name__)
 
 
-class SchemaConflict(Exception):
-    """A load's schema cannot be reached from the stored one by adding nullable columns."""
-
-
-def evolve(stored: StructType, incoming: StructType) -> StructType:
-    """The stored schema with the incoming one's new columns, or a ``SchemaConflict``."""
-    for field in incoming:
-        if field.name not in stored.names:
-            if not field.nullable:
-                raise SchemaConflict(f"stored rows have no value for required column {field.name}")
-        elif field.dataType.simpleString() != stored[field.name].dataType.simpleString():
-            raise SchemaConflict(f"column {field.name} has changed its type")
-    for field in stored:
-        if not field.nullable and field.name not in incoming.names:
-            raise SchemaConflict(f"the load lacks required column {field.name}")
-    return StructType([*stored, *(field for field in incoming if field.name not in stored.names)])
-
-
 def load(
     store: Store,
     pages: DataFrame,
@@ -78,7 +59,7 @@ def merge_pages(
     A page replaces the stored one whatever their versions; the rest stay, unless their ids are
     ``deleted``. The child tables are rebuilt if they exist or are asked for.
     """
-    merged = _merge(update, tables.PAGES, pages, ["id"], declared, deleted)
+    merged = merge(update, tables.PAGES, pages, ["id"], declared, deleted)
     if child_tables or tables.PAGE_ANCESTORS in update:
         write_child_tables(update, merged)
     return merged
@@ -86,35 +67,10 @@ def merge_pages(
 
 def merge_edges(update: Update, edges: DataFrame) -> DataFrame:
     """Merge edges by page and ancestor, deleting none, and return the table as written."""
-    return _merge(update, tables.HIERARCHY, edges, EDGE_KEY)
+    return merge(update, tables.HIERARCHY, edges, EDGE_KEY)
 
 
 def write_child_tables(update: Update, pages: DataFrame) -> None:
     update.replace_all(
         {tables.PAGE_ANCESTORS: ancestor_rows(pages), tables.PAGE_LABELS: label_rows(pages)}
     )
-
-
-def _merge(
-    update: Update,
-    table: str,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    declared: StructType | None = None,
-    deleted: DataFrame | None = None,
-) -> DataFrame:
-    schema, merged = declared or incoming.schema.toNullable(), incoming
-    if table in update:
-        schema = evolve(update.schema(table), schema)
-        stored = update.read(table)
-        kept = stored if deleted is None else without(stored, deleted, *keys)
-        merged = upsert(kept, incoming, keys)
-    required = [field.name for field in schema if not field.nullable]
-    return update.replace(table, _refuse_nulls(merged, required).select(*schema.names), schema)
-
-
-def _refuse_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    for name in columns:
-        refusal = F.raise_error(f"required column {name} is null")
-        rows = rows.withColumn(name, F.coalesce(name, refusal))
-    return rows

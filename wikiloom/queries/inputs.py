@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wikiloom.operators.embeddings import searchable_vectors
+from wikiloom.operators.pages import EDGE_KEY
 from wikiloom.plans import tables
 from wikiloom.plans.ingest import Crawl
+from wikiloom.plans.merging import arrange
 from wikiloom.settings import Settings
 from wikiloom.sources import schemas
 from wikiloom.sources.inputs import read_table, table_path
@@ -18,6 +20,7 @@ _LEFT_IN = {
     tables.CHUNKS: "wiki_chunks",
     tables.VECTORS: "chunk_embeddings",
 }
+_MERGE_KEYS = {tables.PAGES: ("id",), tables.HIERARCHY: EDGE_KEY}
 
 
 def filled_store(
@@ -25,15 +28,15 @@ def filled_store(
 ) -> Store:
     """The store at ``output``, with each named table that it lacks started from the input folder.
 
-    The store shares the input's files, which it never changes. With ``copy`` it writes its own.
+    The store shares the input's files, which it never changes. With ``copy`` it writes its own,
+    in the buckets that merges use.
     """
     store = Store(spark, output)
     with store.update() as update:
         for name, source in ((name, _LEFT_IN[name]) for name in names if name not in store):
+            update.attach(name, table_path(data_dir, source), schemas.INPUTS[source])
             if copy:
-                update.replace(name, read_table(spark, data_dir, source))
-            else:
-                update.attach(name, table_path(data_dir, source), schemas.INPUTS[source])
+                arrange(update, name, _MERGE_KEYS[name])
     return store
 
 

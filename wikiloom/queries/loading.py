@@ -92,6 +92,21 @@ def ingest_schema_recovery(
     return optional.unionByName(required)
 
 
+def ingest_nested_fields(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Merge loads whose ancestors have gained a field, widening the page table with no reload.
+
+    The result is the merged table. The ancestors of a loaded page have their ``level``. Those of
+    every other page stay as they were, with a null there.
+    """
+    store = filled_store(spark, data_dir, output, tables.PAGES, copy=True)
+    latest = pages.latest_records(read_table(spark, data_dir, "landed_pages"))
+    with store.update() as update:
+        merged = merge_pages(update, pages.page_rows(pages.with_ancestor_levels(latest), "load_id"))
+    return merged.select("id", "title", "ancestors", "parent_id", "version", "load_id")
+
+
 def ingest_backlog_restart(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

@@ -20,6 +20,8 @@ _EXPECTED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long texts otherwise make batches that take hundreds of megabytes outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Trust the order within a bucket's one file, so that a merge does not sort it again to join.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # A JSON object may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -33,6 +35,8 @@ _NEW_SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_MOST_ACTIONS_AT_ONCE = 16
+
 _prepared_sessions: weakref.WeakSet = weakref.WeakSet()
 _supplied_applications: set[str] = set()
 
@@ -61,7 +65,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     A failure is raised only after all of them have ended, so none is left writing.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_MOST_ACTIONS_AT_ONCE) as pool:
         futures = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

@@ -6,12 +6,12 @@ from pyspark.sql.types import StructType
 
 def relation_name(schema: str, name: str) -> str:
     """``schema.name``, quoted for SQL."""
-    return f"{_quoted(schema)}.{_quoted(name)}"
+    return f"{quoted(schema)}.{quoted(name)}"
 
 
 def create_schema(spark: SparkSession, schema: str, location: str) -> None:
     """Create a catalog schema unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {literal(location)}")
 
 
 def publish_view(spark: SparkSession, relation: str, query: str) -> None:
@@ -28,15 +28,17 @@ def publish_table(spark: SparkSession, relation: str, location: str, schema: Str
         if spark.catalog.getTable(relation).tableType != "EXTERNAL":
             raise ValueError(f"{relation} exists and is not an external table")
         if spark.table(relation).schema.simpleString() == schema.simpleString():
-            spark.sql(f"ALTER TABLE {relation} SET LOCATION {_literal(location)}")
+            spark.sql(f"ALTER TABLE {relation} SET LOCATION {literal(location)}")
             return
         spark.sql(f"DROP TABLE {relation}")
     spark.catalog.createTable(relation, path=location, source="parquet", schema=schema)
 
 
-def _quoted(identifier: str) -> str:
+def quoted(identifier: str) -> str:
+    """Any name, as SQL and ``col`` read it."""
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """Any text, as a SQL string."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

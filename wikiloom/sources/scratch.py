@@ -66,6 +66,9 @@ def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def with_known_size(rows: DataFrame) -> DataFrame:
     """``stage``, unless the optimizer already knows that the rows can be broadcast."""
+    # Only a session with a JVM of its own can be asked for the optimizer's estimate.
+    if not hasattr(rows, "_jdf"):
+        return stage(rows)
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows if int(str(estimate)) <= limit else stage(rows)

@@ -14,6 +14,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict
 from functools import partial
 from typing import Any
 
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from wikiloom.session import concurrently, prepare
 from wikiloom.sources import catalog
+from wikiloom.sources.buckets import Buckets
 from wikiloom.sources.paths import OwnFolder, SharedPath
 from wikiloom.sources.scratch import scratch_folder
 
@@ -42,9 +44,17 @@ class Tables:
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(list(self._state["tables"]))
+
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._table(name)["schema"])
 
+    def buckets(self, name: str) -> Buckets | None:
+        """How a table's rows were dealt into files, if by a key."""
+        saved = self._table(name).get("buckets")
+        return saved and Buckets(**saved)
+
     def locations(self, name: str) -> list[str]:
         """The Parquet folders that hold a table, oldest first."""
         return [str(self.root / folder) for folder in self._table(name)["folders"]]
@@ -154,9 +164,16 @@ class Update(Tables):
         """Start a table from existing Parquet. As good as a copy, since files never change."""
         self._set(name, schema, [str(SharedPath(self.spark, path))])
 
-    def replace(self, name: str, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        schema: StructType | None = None,
+        buckets: Buckets | None = None,
+    ) -> DataFrame:
         """Replace or create a table, declared as ``schema`` if given, and return it as written."""
-        self._set(name, schema or rows.schema.toNullable(), [self._write(name, rows)])
+        self._set(name, schema or rows.schema.toNullable(), [self._write(name, rows, buckets)])
+        self._table(name)["buckets"] = buckets and asdict(buckets)
         return self.read(name)
 
     def replace_all(self, tables: dict[str, DataFrame]) -> None:
@@ -182,11 +199,14 @@ class Update(Tables):
         """Record how far ``job`` has come, as JSON, together with the tables that show it."""
         self._state["progress"][job] = value
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> str:
         folder = (self.root / name).new_folder(f"{self._state['version'] + 1:012d}")
         relative = str(folder).removeprefix(f"{self.root}/")
         self.new_folders[relative] = folder
-        rows.write.parquet(str(folder))
+        if buckets:
+            buckets.write(rows, str(folder))
+        else:
+            rows.write.parquet(str(folder))
         return relative
 
     def _set(self, name: str, schema: StructType, folders: list[str]) -> None:
