@@ -65,6 +65,10 @@ def approx_top_k(data_dir, rows):
     _check_neighbours(rows, asked, _chunk_units(data_dir), itself_counts=True)
 
 
+def compressed_top_k(data_dir, rows):
+    approx_top_k(data_dir, rows)
+
+
 def approx_related_pages(data_dir, rows):
     units, by_page = _chunk_units(data_dir), defaultdict(list)
     for chunk in run_sql(data_dir, "SELECT DISTINCT chunk_id, document_id FROM wiki_chunks"):

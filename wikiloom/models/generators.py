@@ -13,6 +13,11 @@ DEFAULT_ANSWER_TOKENS = 512
 
 
 class Generator(ABC):
+    @property
+    def name(self) -> str:
+        """The model with every setting that affects its output. Answers are cached under it."""
+        return f"{type(self).__qualname__}{vars(self)}"
+
     @abstractmethod
     def generate(self, prompt: Column) -> Column:
         """Every prompt followed by its continuation."""
@@ -24,6 +29,10 @@ class ExtractiveGenerator(Generator):
 
     characters: int = 200
 
+    @property
+    def name(self) -> str:
+        return f"extractive:{self.characters}"
+
     def generate(self, prompt: Column) -> Column:
         quote = F.regexp_extract(prompt, rf"\nContent: ([^\n]{{0,{self.characters}}})", 1)
         return F.concat_ws(" ", prompt, quote)
@@ -40,6 +49,10 @@ class LanguageModelGenerator(Generator):
     max_new_tokens: int = DEFAULT_ANSWER_TOKENS
     batch_size: int = 8
 
+    @property
+    def name(self) -> str:
+        return f"transformers:{self.model}, {self.max_new_tokens} tokens"
+
     def generate(self, prompt: Column) -> Column:
         def continue_prompts(prompts: pa.Array) -> pa.Array:
             outputs = _load_language_model(self.model)(
@@ -54,10 +67,12 @@ class LanguageModelGenerator(Generator):
 
 
 def generator_named(name: str, max_new_tokens: int = DEFAULT_ANSWER_TOKENS) -> Generator:
-    """The generator for ``extractive`` or ``transformers:MODEL``."""
+    """The generator for ``extractive``, ``extractive:CHARACTERS`` or ``transformers:MODEL``."""
     kind, _, model = name.partition(":")
     if name == "extractive":
         return ExtractiveGenerator()
+    if kind == "extractive" and model.isdecimal():
+        return ExtractiveGenerator(int(model))
     if kind == "transformers" and model:
         return LanguageModelGenerator(model, max_new_tokens)
     raise ValueError(f"unknown generator {name!r}")

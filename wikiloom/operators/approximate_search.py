@@ -53,7 +53,7 @@ def approximate_nearest(
     logger.info("Searching %d of %d cells for each question", probes, len(index.centres))
     distinct = stage(
         first_per_key(asked, ["digest"], [F.asc("question_id")]).withColumn(
-            "cells", _cells_to_search(index.centres, index.sizes, probes, k)
+            "cells", cells_to_search(index.centres, index.sizes, probes, k)
         )
     )
     searches = distinct.withColumn("scope", F.explode("cells"))
@@ -87,7 +87,7 @@ def _probes_needed(trial: DataFrame, index: CellIndex, k: int, recall: float) ->
     return int(np.quantile(places[rows, exact["cell"].to_numpy()], recall, method="higher"))
 
 
-def _cells_to_search(centres: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> Column:
+def cells_to_search(centres: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> Column:
     """The ``probes`` cells nearest to each ``embedding``, and more until they hold ``k``."""
 
     def choose(embeddings: pa.Array) -> pa.Array:

@@ -2,13 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.functions.markup import heading_markup, html_to_text, sections
 from wikiloom.functions.text import word_count, word_count_sql, words
 from wikiloom.operators.relational import digest, lookup, with_computed
-from wikiloom.settings import Chunking
+from wikiloom.settings import Chunking, ContentChunking
 from wikiloom.sources.scratch import stage
 
 # A document in terms of its page. SQL text, because the catalog's view is defined by it too.
@@ -64,6 +64,31 @@ def chunk_documents(documents: DataFrame, chunking: Chunking, *extra: str) -> Da
     return chunks.select(*CHUNK_COLUMNS, "word_count", *extra)
 
 
+def chunk_by_content(documents: DataFrame, chunking: ContentChunking, *extra: str) -> DataFrame:
+    """``chunk_documents`` with no overlap, and with boundaries that move along with the text.
+
+    A word's mark is the MD5 of the few words that end with it. While more words remain than a chunk
+    may hold, the next one ends at the lowest mark within the allowed lengths, the first if tied.
+    """
+    texts = documents.select("document_id", "title", "content", *extra)
+    listed = with_computed(texts, _words=words(F.col("content"))).drop("content")
+    marked = with_computed(listed, _marks=_marks(F.col("_words"), chunking))
+    bounds = _bounds(F.col("_marks"), F.size("_words"), chunking)
+    cut = with_computed(marked, _bounds=bounds).drop("_marks")
+    start = F.get("_bounds", F.col("chunk_index"))
+    window = F.slice("_words", start + 1, F.col("_end") - start)
+    ends = F.posexplode(F.array_remove("_bounds", 0)).alias("chunk_index", "_end")
+    return cut.select("*", ends).select(
+        F.concat_ws("-", "document_id", "chunk_index").alias("chunk_id"),
+        "document_id",
+        F.col("chunk_index").cast("long"),
+        "title",
+        F.array_join(window, " ").alias("chunk_text"),
+        (F.col("_end") - start).cast("long").alias("word_count"),
+        *extra,
+    )
+
+
 def chunk_sections(records: DataFrame, chunking: Chunking) -> DataFrame:
     """Cut page records at their headings first, so that no chunk spans two sections."""
     pieces = records.select(
@@ -88,12 +113,17 @@ class Rechunked(NamedTuple):
 
 
 def rechunk(
-    documents: DataFrame, chunks: DataFrame, chunking: Chunking, cut_from: DataFrame | None = None
+    documents: DataFrame,
+    chunks: DataFrame,
+    chunking: Chunking,
+    cut_from: DataFrame | None = None,
+    everything: bool = False,
 ) -> Rechunked:
     """Cut again only the documents that have no chunks or were edited after one was built.
 
     An edit can be loaded long after it was made. Given the documents that the chunks were
     ``cut_from``, any whose title or text has changed is therefore cut again whatever its date.
+    After a change of ``chunking``, ask for ``everything`` to be cut again.
 
     The resulting chunks are marked ``kept`` or ``rebuilt`` in ``action``. The removed ids are those
     of all other earlier chunks; their vectors are void even where a rebuilt chunk has the same id.
@@ -107,7 +137,7 @@ def rechunk(
     if cut_from is not None:
         unchanged = _digests(documents).join(_digests(cut_from), ["document_id", "digest"])
         current = current.join(unchanged, "document_id", "left_semi")
-    current = stage(current)
+    current = stage(current.where(F.lit(not everything)))
     kept = (
         lookup(chunks.select(*CHUNK_COLUMNS, "built_at"), current, "document_id", "left_semi")
         .distinct()
@@ -121,5 +151,28 @@ def rechunk(
     return Rechunked(rebuilt, kept, removed)
 
 
+def _marks(listed: Column, chunking: ContentChunking) -> Column:
+    """The marks of all words from the first that can end a chunk; none if one chunk holds all."""
+    width, count = chunking.mark_words, F.size(listed)
+    ends = F.when(count > chunking.longest, F.sequence(F.lit(chunking.shortest), count))
+    return F.transform(
+        ends, lambda end: F.md5(F.array_join(F.slice(listed, end - width + 1, width), " "))
+    )
+
+
+def _bounds(marks: Column, count: Column, chunking: ContentChunking) -> Column:
+    """0, and then the number of words up to the end of each chunk."""
+
+    def cut_next(bounds: Column, _: Column) -> Column:
+        done = F.element_at(bounds, -1)
+        allowed = F.slice(marks, done + 1, chunking.longest - chunking.shortest + 1)
+        lowest = F.array_position(allowed, F.array_min(allowed)).cast("int")
+        further = F.array_append(bounds, done + chunking.shortest - 1 + lowest)
+        return F.when(count - done > chunking.longest, further).otherwise(bounds)
+
+    most_cuts = F.array_repeat(F.lit(0), (count / chunking.shortest).cast("int"))
+    return F.array_append(F.aggregate(most_cuts, F.array(F.lit(0)), cut_next), count)
+
+
 def _digests(documents: DataFrame) -> DataFrame:
     return documents.select("document_id", digest(["title", "content"]))

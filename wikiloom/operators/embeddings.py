@@ -44,10 +44,10 @@ def searchable_vectors(vectors: DataFrame, dimension: int) -> DataFrame:
     """``chunk_id`` and ``embedding`` of every chunk whose last vector is usable.
 
     The chunks with several rows are found on the two id columns. With their size known, Spark
-    broadcasts them while they are few, and no embedding is shuffled.
+    broadcasts them while they are few, and no embedding is shuffled. A compacted table has none.
     """
     current = vectors.where(F.isnotnull("chunk_id"))
-    if "vector_id" in vectors.columns:
+    if "vector_id" in vectors.columns and "versions" not in vectors.columns:
         revised = with_known_size(
             current.groupBy(F.col("chunk_id").alias("revised_id"))
             .agg(F.min("vector_id").alias("first"), F.max("vector_id").alias("last"))

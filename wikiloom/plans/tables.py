@@ -1,4 +1,4 @@
-"""The names of the tables that batch jobs keep in a store. Streams declare their own."""
+"""The names of the tables that jobs keep in a store. Streams also declare logs of their own."""
 
 # The last crawl, unprocessed, and what could not be loaded.
 RAW_PAGES = "raw_pages"
@@ -22,6 +22,8 @@ DOCUMENTS = "dim_documents"
 CHUNKS = "fct_chunks"
 REMOVED_CHUNKS = "removed_chunks"
 CHECK_RESULTS = "check_results"
+# The record that a stream last made each page's chunks from.
+INDEXED_RECORDS = "indexed_records"
 
 # The vectors and what is derived from them.
 VECTORS = "chunk_embeddings"
@@ -31,6 +33,12 @@ PROJECTION = "projection"
 TOPIC_CENTRES = "topic_centres"
 CHUNK_INDEX = "chunk_index"
 DOCUMENT_INDEX = "document_index"
+CODED_VECTORS = "coded_embeddings"
+CODEBOOK = "codebook"
+SEARCH_EFFORT = "search_effort"
+
+# What models have generated, by prompt.
+ANSWER_CACHE = "answer_cache"
 
 # Learnt models.
 LABEL_CLASSES = "label_classes"

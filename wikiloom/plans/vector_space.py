@@ -8,13 +8,14 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wikiloom.functions.vectors import from_matrix, to_matrix
 from wikiloom.operators import clustering, compression
 from wikiloom.operators.approximate_search import CellIndex
+from wikiloom.operators.product_codes import BYTE_VALUES, Codebook, CodedIndex
+from wikiloom.operators.pruned_search import ring_in_cell
 from wikiloom.plans import tables
-from wikiloom.settings import Approximation
+from wikiloom.settings import Approximation, Compression
 from wikiloom.sources.scratch import stage_and_count
 from wikiloom.sources.store import Store
 
@@ -26,25 +27,46 @@ def build_index(
     dimension: int,
     settings: Approximation = Approximation(),
 ) -> CellIndex:
-    """Write an index for approximate search, as the tables ``name`` and ``name_cells``."""
+    """Write an index for approximate and pruned search: the tables ``name`` and ``name_cells``."""
     corpus, count = stage_and_count(corpus)
     # This balances the cost of choosing cells with that of searching about four of them.
     wanted = settings.cells or max(math.isqrt(4 * count), 1)
     centres = clustering.rough_centres(corpus, wanted, dimension, settings.passes)
     filed = corpus.withColumn("cell", clustering.nearest_cluster(centres))
+    filed = filed.withColumn("ring", ring_in_cell(centres))
     with store.update() as update:
         # Rebalancing keeps a cell in few files, but still splits one that is very large.
-        vectors = update.replace(name, filed.hint("rebalance", "cell").sortWithinPartitions("cell"))
-        sizes = vectors.groupBy("cell").agg(F.count("*").alias("members"))
-        cells = _matrix_table(store, centres, "cell", "centre").join(sizes, "cell", "left")
-        update.replace(f"{name}_cells", cells.fillna(0))
+        update.replace(name, filed.hint("rebalance", "cell").sortWithinPartitions("cell", "ring"))
+        update.replace(f"{name}_cells", _matrix_table(store, centres, "cell", "centre"))
     return open_index(store, name, dimension)
 
 
 def open_index(store: Store, name: str, dimension: int) -> CellIndex:
+    """An index as it is now. Its cells are counted anew, since a purge may have thinned them."""
     cells = store.read(f"{name}_cells").toArrow().sort_by("cell")
     centres = to_matrix(cells["centre"]) if cells.num_rows else np.empty((0, dimension))
-    return CellIndex(store.read(name), centres, cells["members"].to_numpy())
+    counts, sizes = store.read(name).groupBy("cell").count().toArrow(), np.zeros(len(cells), int)
+    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    return CellIndex(store.read(name), centres, sizes)
+
+
+def build_coded_index(
+    store: Store, corpus: DataFrame, dimension: int, settings: Compression = Compression()
+) -> CodedIndex:
+    """Write every vector with its product code, and the codebook that explains the codes."""
+    corpus, count = stage_and_count(corpus)
+    codebook = Codebook.fit(corpus, count, dimension, settings)
+    coded = codebook.encode(corpus).hint("rebalance", "cell").sortWithinPartitions("cell")
+    entries = _matrix_table(store, codebook.entries.reshape(-1, dimension), "entry", "vector")
+    with store.update() as update:
+        update.replace_all({tables.CODED_VECTORS: coded, tables.CODEBOOK: entries})
+    return open_coded_index(store)
+
+
+def open_coded_index(store: Store) -> CodedIndex:
+    entries = to_matrix(store.read(tables.CODEBOOK).toArrow().sort_by("entry")["vector"])
+    codebook = Codebook(entries.reshape(-1, BYTE_VALUES, entries.shape[1]))
+    return CodedIndex(store.read(tables.CODED_VECTORS), codebook)
 
 
 def find_topics(store: Store, corpus: DataFrame, topics: int, dimension: int) -> DataFrame:

@@ -6,11 +6,14 @@ from wikiloom.operators import vector_search
 from wikiloom.operators.approximate_search import approximate_nearest, nearest_others
 from wikiloom.operators.embeddings import document_vectors, with_documents
 from wikiloom.operators.keyword_search import bm25, fuse_rankings
+from wikiloom.operators.product_codes import coded_nearest
+from wikiloom.operators.pruned_search import pruned_nearest
 from wikiloom.plans import tables
-from wikiloom.plans.vector_space import build_index
+from wikiloom.plans.vector_space import build_coded_index, build_index
 from wikiloom.queries.inputs import stored_corpus
 from wikiloom.settings import DEFAULTS, Settings
 from wikiloom.sources.inputs import read_table, read_tables
+from wikiloom.sources.scratch import stage
 from wikiloom.sources.store import Store
 
 
@@ -38,6 +41,22 @@ def top_k_chunks(spark: SparkSession, data_dir: str, *, settings: Settings = DEF
     return vector_search.nearest(questions, corpus, *_hits_and_dimension(settings))
 
 
+def pruned_top_k(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find exactly the hits of ``top_k_chunks`` through an index, without scoring every pair.
+
+    Chunks whose angle to their cell's centre rules them out are skipped. The table
+    ``search_effort`` records how many pairs were scored for each question, and of how many.
+    """
+    hits, dimension = _hits_and_dimension(settings)
+    store, corpus = Store(spark, output), stored_corpus(spark, data_dir, settings)
+    index = build_index(store, tables.CHUNK_INDEX, corpus, dimension, settings.approximation)
+    search = pruned_nearest(read_table(spark, data_dir, "questions"), index, hits)
+    store.replace(tables.SEARCH_EFFORT, search.effort)
+    return search.hits
+
+
 def filtered_search(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -145,9 +164,23 @@ def approx_top_k(
     corpus = stored_corpus(spark, data_dir, settings)
     store, effort = Store(spark, output), settings.approximation
     index = build_index(store, tables.CHUNK_INDEX, corpus, dimension, effort)
-    asks = read_table(spark, data_dir, "ask_log").dropDuplicates(["ask_id"])
-    questions = asks.withColumnRenamed("ask_id", "question_id")
-    found = approximate_nearest(questions, index, hits, effort)
+    found = approximate_nearest(_logged_questions(spark, data_dir), index, hits, effort)
+    return found.withColumnRenamed("question_id", "ask_id")
+
+
+def compressed_top_k(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Search for every logged question in codes of 17 bytes a chunk, and rescore the best.
+
+    The columns are those of ``approx_top_k``, and scores are true cosines. ``open_coded_index``
+    opens the written codes for later questions.
+    """
+    hits, dimension = _hits_and_dimension(settings)
+    corpus = stored_corpus(spark, data_dir, settings)
+    index = build_coded_index(Store(spark, output), corpus, dimension, settings.compression)
+    questions = stage(_logged_questions(spark, data_dir))
+    found = coded_nearest(questions, index, hits, settings.compression.shortlist)
     return found.withColumnRenamed("question_id", "ask_id")
 
 
@@ -168,5 +201,10 @@ def approx_related_pages(
     return nearest_others(index, hits, effort).toDF("document_id", "rank", "related_id", "score")
 
 
+def _logged_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    asks = read_table(spark, data_dir, "ask_log").selectExpr("ask_id AS question_id", "embedding")
+    return asks.dropDuplicates(["question_id"])
+
+
 def _hits_and_dimension(settings: Settings) -> tuple[int, int]:
     return settings.answering.hits, settings.models.dimension

@@ -107,6 +107,22 @@ class Chunking:
             raise ValueError(f"the overlap must be at least 0 and below the size, not as in {self}")
 
 
+@dataclass(frozen=True)
+class ContentChunking:
+    """Chunks of ``shortest`` to ``longest`` words that end where the text says. The last is free.
+
+    Whether a word is a good end depends on the ``mark_words`` up to it, and on nothing else.
+    """
+
+    shortest: int = 50
+    longest: int = 200
+    mark_words: int = 4
+
+    def __post_init__(self) -> None:
+        if not 0 < self.mark_words <= self.shortest <= self.longest:
+            raise ValueError(f"a mark must fit the shortest chunk and that the longest: {self}")
+
+
 @dataclass(frozen=True)
 class Layers:
     """The catalog schema of each curated layer. Layers without one use ``default``."""
@@ -188,11 +204,29 @@ class Approximation:
             raise ValueError(f"counts must be at least 1 and recall a share, not as in {self}")
 
 
+@dataclass(frozen=True)
+class Compression:
+    """How search over product codes trades bytes against recall.
+
+    A code has a byte for each of ``parts`` of a vector, and one more. The ``shortlist`` best codes
+    of a question are scored again exactly. What the bytes stand for is learnt from a sample of
+    about ``training_vectors``, and never twice as many; every vector is coded.
+    """
+
+    parts: int = 16
+    shortlist: int = 40
+    training_vectors: int = 20_000
+
+    def __post_init__(self) -> None:
+        if min(self.parts, self.shortlist) < 1 or self.training_vectors < 256:
+            raise ValueError(f"counts must be at least 1 and the sample 256, not as in {self}")
+
+
 @dataclass(frozen=True)
 class Candidates:
-    """The encoder and the chunk sizes that are on trial, as successors to those in use."""
+    """The models and the chunk sizes that are on trial, as successors to those in use."""
 
-    models: Models = Models.named("hashing", 128)
+    models: Models = Models.named("hashing", 128, generator="extractive:100")
     chunkings: tuple[Chunking, ...] = (Chunking(100, 20), Chunking(200, 40), Chunking(400, 80))
 
     def __post_init__(self) -> None:
@@ -216,6 +250,8 @@ class Settings:
     answering: Answering = Answering()
     approximation: Approximation = Approximation()
     candidates: Candidates = Candidates()
+    content_chunking: ContentChunking = ContentChunking()
+    compression: Compression = Compression()
 
     @classmethod
     def load(cls, path: str | None = None) -> Settings:
@@ -240,6 +276,8 @@ class Settings:
             Answering(**sections.pop("answering", {})),
             Approximation(**sections.pop("approximation", {})),
             Candidates.named(**sections.pop("candidates", {})),
+            ContentChunking(**sections.pop("content_chunking", {})),
+            Compression(**sections.pop("compression", {})),
         )
         if sections:
             raise ValueError(f"unknown sections in {path}: {', '.join(sections)}")
