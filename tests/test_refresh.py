@@ -7,11 +7,13 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from tests.support import frame, input_table, tuples
-from wikiloom.plans import answer, curate, embed, tables
+from wikiloom.operators.compression import quantize
+from wikiloom.plans import answer, curate, embed, tables, vector_space
 from wikiloom.plans.ingest import Crawl, ingest
+from wikiloom.plans.page_index import vector_tables
 from wikiloom.plans.purge import purge
 from wikiloom.plans.refresh import refresh
-from wikiloom.settings import Layers, Models, Settings, WikiSource
+from wikiloom.settings import Chunking, Layers, Models, Settings, WikiSource
 from wikiloom.sources.store import Store
 from wikiloom.sources.wiki import LiveWiki, Reply, SavedResponses
 
@@ -96,9 +98,8 @@ def test_a_change_writes_each_table_once_a_repeat_none_and_the_catalog_follows(s
 
 
 def test_another_encoder_is_refused_until_its_own_index_is_built(spark):
-    store, wider = built(
-        saved(spark, [page("1")]), spark
-    ), Settings(models=Models.named(dimension=8))
+    store = built(saved(spark, [page("1")]), spark)
+    wider = Settings(models=Models.named(dimension=8))
     question = frame(spark, "question_id long, question string", [(1, "some text")])
     for job in (
         lambda: answer.ask(Store(spark, store.root), question, wider),
@@ -112,6 +113,35 @@ def test_another_encoder_is_refused_until_its_own_index_is_built(spark):
         assert tuples(answer.ask(store, question, settings, table), "chunk_ids") == [("1-0",)]
 
 
+@pytest.mark.parametrize(
+    "job, left", [(lambda crawl, store: purge(store, crawl), ["edited-0"]), (refresh, [])]
+)
+def test_no_vector_table_keeps_a_chunk_that_is_gone_or_has_changed(spark, job, left):
+    store = built(saved(spark, [page("same"), page("edited"), page("gone")]), spark)
+    embed.embed_all(store, Settings(models=Models.named(dimension=8)), tables.CANDIDATE_VECTORS)
+    corpus = store.read(tables.VECTORS).select("chunk_id", "embedding")
+    store.replace(tables.QUANTIZED_VECTORS, quantize(corpus))
+    vector_space.build_index(store, tables.CHUNK_INDEX, corpus, 64)
+    vector_space.build_coded_index(store, corpus, 64)
+    job(saved(spark, [page("same"), {"data": page("edited", "news")}]), store)
+
+    others = [name for name in vector_tables(store) if name != tables.VECTORS]
+    shown = [*map(store.read, others), spark.table("fresh_marts.candidate_embeddings")]
+    assert [tuples(rows, "chunk_id") for rows in shown] == [[*zip([*left, "same-0"])]] * 5
+    assert spark.table("fresh_marts.chunk_embeddings").count() == 2
+    assert vector_space.open_index(store, tables.CHUNK_INDEX, 64).sizes.sum() == len(left) + 1
+    assert store.buckets(tables.PAGES) and store.buckets(tables.HIERARCHY)
+
+
+def test_a_new_chunk_size_has_every_page_cut_again_once(spark):
+    crawl = saved(spark, [page("1", "a b c d e"), page("2", "f g h")])
+    store, smaller = built(crawl, spark), Settings(chunking=Chunking(2, 0))
+    assert refresh(crawl, store, smaller).encoded.count() == store.count(tables.VECTORS) == 5
+    assert max(tuples(store.read(tables.CHUNKS), "word_count")) == (2,)
+    assert folders_written(store, lambda: refresh(crawl, store, smaller)) == [0] * 5
+    assert tuples(curate.refresh_chunks(store), "chunk_text") == [("a b c d e",), ("f g h",)]
+
+
 def test_an_ingest_reports_and_logs_what_it_did(spark, caplog):
     store, junk = Store(spark), [[page("in a list")], None, {"a": 1}, {"id": None}, {"id": "4"}]
     ingest(saved(spark, [page("1")]), store)

@@ -8,6 +8,7 @@ from wikiloom.operators.embeddings import embed_questions
 from wikiloom.operators.relational import lookup
 from wikiloom.operators.vector_search import nearest
 from wikiloom.plans import tables
+from wikiloom.plans.answer_cache import with_cached_answer
 from wikiloom.plans.embed import open_corpus
 from wikiloom.settings import DEFAULTS, Settings
 from wikiloom.sources.scratch import stage
@@ -49,22 +50,34 @@ def answer(
     return generate(retrieve(questions, corpus, chunks, settings), settings)
 
 
-def generate(retrieved: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add to each question and context its ``prompt``, if that is ``truncated``, and ``answer``."""
+def generate(
+    retrieved: DataFrame, settings: Settings = DEFAULTS, cache: Store | None = None
+) -> DataFrame:
+    """Add to each question and context its ``prompt``, if that is ``truncated``, and ``answer``.
+
+    With a store as ``cache``, the model sees only prompts that are new to it there.
+    """
     models, answering = settings.models, settings.answering
     shorten = contexts.with_fitted_prompt if answering.keep_question else contexts.with_cut_prompt
     prompts = shorten(retrieved, models.tokenizer, answering.max_prompt_tokens)
+    if cache is not None:
+        return with_cached_answer(cache, prompts, models.generator)
     return contexts.with_answer(prompts, models.generator)
 
 
 def ask(
-    store: Store, questions: DataFrame, settings: Settings = DEFAULTS, vectors: str = tables.VECTORS
+    store: Store,
+    questions: DataFrame,
+    settings: Settings = DEFAULTS,
+    vectors: str = tables.VECTORS,
+    cache: Store | None = None,
 ) -> DataFrame:
     """``answer`` from a store's tables, encoding the questions as its chunks were encoded.
 
-    Settings with another encoder than that of the vectors raise ``EncoderMismatch``.
+    Settings with another encoder than that of the vectors raise ``EncoderMismatch``. Asking only
+    reads ``store``, so it can run beside a load if the ``cache`` is a store of its own.
     """
     corpus = open_corpus(store, settings.models.signature, vectors)
     bare = questions.select("question_id", "question")
     encoded = stage(embed_questions(bare, settings.models.encoder))
-    return answer(encoded, corpus, store.read(tables.CHUNKS), settings)
+    return generate(retrieve(encoded, corpus, store.read(tables.CHUNKS), settings), settings, cache)

@@ -9,6 +9,7 @@ from wikiloom.operators.checks import not_null, relationships, run_checks, uniqu
 from wikiloom.operators.documents import DOCUMENT_COLUMNS, as_documents, chunk_documents, rechunk
 from wikiloom.plans import tables
 from wikiloom.plans.ingest import Crawl, ingest
+from wikiloom.plans.page_index import record_chunking, was_cut_otherwise
 from wikiloom.settings import DEFAULTS, Settings
 from wikiloom.sources import catalog
 from wikiloom.sources.store import Store
@@ -62,6 +63,7 @@ def publish_layers(store: Store, settings: Settings = DEFAULTS) -> list[Relation
         documents = update.replace(tables.DOCUMENTS, as_documents(store.read(tables.PAGES)))
         chunks = chunk_documents(documents, settings.chunking)
         update.replace(tables.CHUNKS, chunks.withColumn("built_at", F.current_timestamp()))
+        record_chunking(update, settings.chunking)
     written = [
         Relation(marts, name, "table", "document_id") for name in (tables.DOCUMENTS, tables.CHUNKS)
     ]
@@ -89,15 +91,18 @@ def build_corpus(
 def refresh_chunks(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """Cut only new and edited pages again, list the removed chunk ids, return the chunk table.
 
-    If the store has a document table, it is brought up to date in the same step.
+    If the store has a document table, it is brought up to date in the same step. If its chunks were
+    cut with other settings, every page is cut again.
     """
     documents = as_documents(store.read(tables.PAGES))
     cut_from = store.read(tables.DOCUMENTS) if tables.DOCUMENTS in store else None
-    result = rechunk(documents, store.read(tables.CHUNKS), settings.chunking, cut_from)
+    resized = was_cut_otherwise(store, settings.chunking)
+    result = rechunk(documents, store.read(tables.CHUNKS), settings.chunking, cut_from, resized)
     chunks = result.rebuilt.unionByName(result.kept)
     written = {tables.CHUNKS: chunks, tables.REMOVED_CHUNKS: result.removed_ids}
     if cut_from is not None:
         written[tables.DOCUMENTS] = documents
     with store.update() as update:
         update.replace_all(written)
+        record_chunking(update, settings.chunking)
     return store.read(tables.CHUNKS)

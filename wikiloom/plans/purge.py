@@ -1,11 +1,16 @@
 """Removing the pages that the wiki no longer has. Loads never delete, so nothing else does."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikiloom.operators.relational import lookup, without
+from wikiloom.operators.relational import lookup
 from wikiloom.plans import tables
 from wikiloom.plans.ingest import Crawl, parse_items
+from wikiloom.plans.merging import delete
+from wikiloom.plans.page_index import drop_vectors
+from wikiloom.session import concurrently
 from wikiloom.sources.scratch import stage
 from wikiloom.sources.store import Store
 
@@ -17,6 +22,7 @@ _PAGE_COLUMNS = {
     tables.HIERARCHY: ("page_id", "ancestor_id"),
     tables.DOCUMENTS: ("document_id",),
     tables.CHUNKS: ("document_id",),
+    tables.DOCUMENT_INDEX: ("chunk_id",),
 }
 
 
@@ -27,29 +33,37 @@ def vanished_pages(pages: DataFrame, audit: DataFrame, listed: DataFrame) -> Dat
     return covered.join(listed.distinct(), "id", "left_anti")
 
 
+def deleted_pages(pages: DataFrame, crawl: Crawl, cautious: bool = True) -> DataFrame:
+    """The ``vanished_pages`` of a crawl. One listed in an envelope or untitled still exists.
+
+    Being ``cautious`` spares spaces with a short response in mid-crawl, which may have skipped
+    some.
+    """
+    audit = crawl.audit().where("short_responses = 0") if cautious else crawl.audit()
+    return vanished_pages(pages, audit, parse_items(crawl.elements()).select("id"))
+
+
 def purge(store: Store, crawl: Crawl, cautious: bool = True) -> DataFrame:
-    """Delete vanished pages with their edges, chunks and vectors; report what went with each.
+    """Remove the ``deleted_pages`` with their edges and chunks; report what went with each.
 
-    A ``cautious`` purge also spares pages that are listed inside an envelope, and spaces with a
-    short response in mid-crawl, which may have skipped pages.
+    Their vectors leave every table that has any, whichever encoder or index it belongs to.
     """
-    audit, elements = crawl.audit(), crawl.elements()
-    listed = elements.select(F.col("page_id").alias("id"))
-    if cautious:
-        audit = audit.where(F.col("short_responses") == 0)
-        listed = parse_items(elements).select("id")
-    deleted = stage(vanished_pages(store.read(tables.PAGES), audit, listed))
+    deleted = stage(deleted_pages(store.read(tables.PAGES), crawl, cautious))
     owners = store.read(tables.CHUNKS).select(F.col("document_id").alias("id"), "chunk_id")
-    deleted_chunks = lookup(owners, deleted, "id", "left_semi").distinct()
+    deleted_chunks = stage(lookup(owners, deleted, "id", "left_semi").distinct())
     vectors = store.read(tables.VECTORS)
     report = _count_losses(deleted, store.read(tables.HIERARCHY), deleted_chunks, vectors)
 
-    remaining = {tables.VECTORS: without(vectors, deleted_chunks.select("chunk_id"), "chunk_id")}
-    for table, columns in _PAGE_COLUMNS.items():
-        if table in store:
-            remaining[table] = without(store.read(table), deleted.select("id"), *columns)
     with store.update() as update:
-        update.replace_all(remaining)
+
+        def delete_from(table: str) -> None:
+            delete(update, table, deleted.select("id"), *_PAGE_COLUMNS[table])
+
+        concurrently(
+            store.spark,
+            lambda: drop_vectors(update, deleted_chunks.select("chunk_id")),
+            *(partial(delete_from, table) for table in _PAGE_COLUMNS if table in store),
+        )
     return report
 
 

@@ -13,11 +13,13 @@ from wikiloom.operators import embeddings
 from wikiloom.operators.documents import as_documents, rechunk
 from wikiloom.operators.pages import EDGE_KEY, edges, lowest_edges, page_rows
 from wikiloom.operators.records import accepted
-from wikiloom.operators.relational import digest, upsert, without
+from wikiloom.operators.relational import digest, lookup, without
 from wikiloom.plans import tables
 from wikiloom.plans.embed import check_encoder
 from wikiloom.plans.ingest import Crawl, land_items, winners
 from wikiloom.plans.loading import merge_pages
+from wikiloom.plans.merging import merge
+from wikiloom.plans.page_index import drop_vectors, record_chunking, was_cut_otherwise
 from wikiloom.plans.purge import vanished_pages
 from wikiloom.session import concurrently
 from wikiloom.settings import DEFAULTS, Chunking, Models, Settings
@@ -40,7 +42,9 @@ def refresh(crawl: Crawl, store: Store, settings: Settings = DEFAULTS) -> Refres
     """Load a crawl, delete what it surely no longer lists, and redo only what has changed.
 
     All tables change together, and each step works out its task from the tables alone. So a run
-    that died is simply repeated, and pages that another job loaded are caught up with.
+    that died is simply repeated, and pages that another job loaded are caught up with. After a
+    change of the chunk size every page is cut again. Vector tables other than the one in use lose
+    the vectors of all chunks that were deleted or cut again.
     """
     check_encoder(store, tables.VECTORS, settings.models.signature)
     items = land_items(store, crawl)
@@ -75,7 +79,15 @@ def _refresh_hierarchy(update: Update, items: DataFrame, deleted: DataFrame | No
     crawled = lowest_edges(edges(accepted(items)))
     changed, count = stage_and_count(crawled.join(kept, crawled.columns, "left_anti"))
     if count or deleted is not None:
-        update.replace(tables.HIERARCHY, upsert(kept, changed, EDGE_KEY))
+        gone = None if deleted is None else _edges_touching(stored, deleted)
+        merge(update, tables.HIERARCHY, changed, EDGE_KEY, deleted=gone)
+
+
+def _edges_touching(hierarchy: DataFrame, ids: DataFrame) -> DataFrame:
+    own, descending = (
+        lookup(hierarchy, ids.toDF(end), end, "left_semi").select(*EDGE_KEY) for end in EDGE_KEY
+    )
+    return own.union(descending)
 
 
 def _refresh_chunks(update: Update, chunking: Chunking) -> DataFrame:
@@ -83,7 +95,9 @@ def _refresh_chunks(update: Update, chunking: Chunking) -> DataFrame:
     cut_from = update.read(tables.DOCUMENTS) if tables.DOCUMENTS in update else None
     if cut_from is None or _differ(documents.drop("word_count"), cut_from):
         documents = update.replace(tables.DOCUMENTS, documents)
-    result = rechunk(documents, update.read(tables.CHUNKS), chunking, cut_from)
+    resized = was_cut_otherwise(update, chunking)
+    record_chunking(update, chunking)
+    result = rechunk(documents, update.read(tables.CHUNKS), chunking, cut_from, resized)
     (rebuilt, any_rebuilt), (removed, any_removed) = concurrently(
         update.spark,
         lambda: stage_and_count(result.rebuilt),
@@ -92,6 +106,8 @@ def _refresh_chunks(update: Update, chunking: Chunking) -> DataFrame:
     if any_rebuilt or any_removed:
         chunks = rebuilt.unionByName(result.kept)
         update.replace_all({tables.CHUNKS: chunks, tables.REMOVED_CHUNKS: removed})
+    if any_removed:
+        drop_vectors(update, removed, spare=tables.VECTORS)
     return rebuilt.select("chunk_id")
 
 

@@ -1,5 +1,7 @@
 """Contexts, prompts and answers, for new questions and for logged ones."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,14 @@ from wikiloom.models.tokenizers import SubwordTokenizer
 from wikiloom.operators import contexts
 from wikiloom.operators.documents import chunk_documents
 from wikiloom.operators.embeddings import embed_questions
-from wikiloom.operators.relational import with_computed
+from wikiloom.operators.relational import with_computed, without
 from wikiloom.operators.usage import logged_contexts, logged_hits
 from wikiloom.operators.vector_search import nearest
 from wikiloom.plans.answer import answer, ask, generate, with_hits
+from wikiloom.plans.answer_cache import with_cached_answer
 from wikiloom.plans.curate import build_corpus
 from wikiloom.plans.embed import embed_all
+from wikiloom.plans.purge import deleted_pages
 from wikiloom.queries.inputs import saved_crawl, stored_corpus
 from wikiloom.settings import DEFAULTS, Models, Settings
 from wikiloom.sources.inputs import read_table, read_tables
@@ -193,5 +197,33 @@ def regenerate_answers(
     )
 
 
+def cache_generated_answers(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Answer the logged questions three times through one cache; show where each answer came from.
+
+    Run 1 has all chunks. Run 2 lacks those of deleted pages, so only the prompts that quoted one
+    reach the model. Run 3 repeats run 2 with the candidate generator, which shares no answers with
+    the first. ``origin`` is ``generated``, ``shared`` within the run, or ``cached`` from before.
+    """
+    asks, hits, chunks, pages = read_tables(
+        spark, data_dir, "ask_log", "ask_hits", "wiki_chunks", "stored_pages"
+    )
+    deleted = stage(deleted_pages(pages, saved_crawl(spark, data_dir, settings), cautious=False))
+    models, limit = settings.models, settings.answering.max_prompt_tokens
+    before, after = (
+        contexts.with_cut_prompt(logged_contexts(asks, hits, texts), models.tokenizer, limit)
+        for texts in (chunks, without(chunks, deleted.select("id"), "document_id"))
+    )
+    before, after = before.select("ask_id", "prompt"), stage(after.select("ask_id", "prompt"))
+    candidate = settings.candidates.models.generator
+    runs = (before, models.generator), (after, models.generator), (after, candidate)
+    folder, results = str(Store(spark, output).root), []
+    for run, (prompts, generator) in enumerate(runs, 1):
+        answers = with_cached_answer(Store(spark, folder), prompts, generator, "ask_id")
+        results.append(answers.selectExpr(f"{run}L AS run", "ask_id", "answer", "origin"))
+    return reduce(DataFrame.union, results)
+
+
 def _logged_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged_contexts(*read_tables(spark, data_dir, "ask_log", "ask_hits", "wiki_chunks"))

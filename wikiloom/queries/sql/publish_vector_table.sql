@@ -1,6 +1,4 @@
-WITH listed AS (SELECT {{json_text: item -> '$.id'}} AS id FROM ({{crawled_items}})),
-safe AS (SELECT space_key FROM ({{audit}}) WHERE outcome = 'complete' AND unread_offsets = 0),
-vanished AS (SELECT id FROM stored_pages SEMI JOIN safe USING (space_key) ANTI JOIN listed USING (id)),
+WITH vanished AS ({{deleted_pages}}),
 shown AS (
   SELECT 'built' AS stage, id, space_key FROM stored_pages
   UNION ALL SELECT 'purged', id, space_key FROM stored_pages ANTI JOIN vanished USING (id)

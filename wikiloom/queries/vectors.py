@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wikiloom.operators import compression, embeddings, inventory
-from wikiloom.plans import embed, tables, vector_space
+from wikiloom.plans import embed, stable_index, tables, vector_space
 from wikiloom.queries.inputs import filled_store, stored_corpus
 from wikiloom.settings import DEFAULTS, Settings
 from wikiloom.sources.inputs import read_table, read_tables
@@ -34,6 +34,19 @@ def embed_changed_chunks(
     return embed.embed_changed(store, settings).select("chunk_id", "action", "embedding")
 
 
+def edit_stable_index(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Index the landed loads in order, with chunks cut so that most keep their vector in an edit.
+
+    The result has every chunk of the final index. ``embedded_load`` is the load that encoded it:
+    the first since which its page has had that title and that chunk without a break.
+    """
+    store = Store(spark, output)
+    stable_index.index_loads(store, read_table(spark, data_dir, "landed_pages"), settings)
+    return stable_index.indexed_chunks(store).drop("chunk_id")
+
+
 def embed_questions(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
