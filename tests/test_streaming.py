@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import at, input_table, tuples, write_rows
 from wikiloom.plans import answer
+from wikiloom.plans.page_index import ChunkingMismatch
+from wikiloom.plans.tables import CHUNKS, HIERARCHY, PAGES, VECTORS
 from wikiloom.settings import Chunking, Settings
 from wikiloom.sources import schemas
 from wikiloom.sources.store import Store
@@ -56,12 +58,12 @@ def test_a_late_page_never_undoes_a_newer_one(spark, tmp_path, run):
     inbox = Inbox(spark, tmp_path, "landed_pages")
     job = pages.upsert_pages(inbox.stream)
     inbox.receive(landed(1, 2, "a", "new"), landed(2, 1, "b", "old"))
-    run(job)
+    assert tuples(run(job).read(PAGES), "id", "content") == [("a", "new"), ("b", "old")]
     late = [landed(3, 1, "a", "old"), landed(4, 2, "b", "new"), landed(5, 2, None)]
     inbox.receive(*late)
     store = run(job)
     job.commit(store, input_table(spark, "landed_pages", late), batch_id=1)
-    merged = tuples(pages.upserted_pages(store), "id", "content", "deliveries")
+    merged = tuples(store.read(PAGES), "id", "content", "deliveries")
     assert merged == [("a", "new", 2), ("b", "new", 2)]
 
 
@@ -69,24 +71,19 @@ def test_shrunk_and_blanked_pages_lose_their_chunks_and_vectors_for_good(spark,
     inbox = Inbox(spark, tmp_path, "landed_pages")
     job = pages.refresh_index(inbox.stream, Settings(chunking=Chunking(1, 0)))
     inbox.receive(landed(1, 1, "a", "x y z"), landed(2, 1, "b", "x"))
-    assert pages.indexed_chunks(run(job)).count() == 4
+    assert run(job).count(CHUNKS) == run(job).count(VECTORS) == 4
     inbox.receive(landed(3, 3, "a", "w"), landed(4, 3, "b", "<p></p>"))
     run(job)
     inbox.receive(landed(3, 3, "a", "w"), landed(5, 2, "b", "back again"))
     store = run(job)
-    assert tuples(pages.indexed_chunks(store), "chunk_id", "chunk_text") == [("a-0", "w")]
-    assert tuples(pages.indexed_vectors(store), "chunk_id", "record_id") == [("a-0", 3)]
-    job.compact(store)
-    assert tuples(logs.INDEXED_VECTORS.read(store), "chunk_id") == [("a-0",)]
-    pages.export_index(store, store)
+    assert tuples(store.read(CHUNKS), "chunk_id", "chunk_text") == [("a-0", "w")]
+    assert tuples(store.read(VECTORS), "chunk_id", "record_id") == [("a-0", 3)]
     question = input_table(spark, "questions", [{"question_id": 1, "question": "w x"}])
     assert tuples(answer.ask(store, question), "chunk_ids", "answer") == [("a-0", "w")]
 
 
 def test_two_streams_in_one_store_leave_each_others_rows_and_columns_alone(spark, tmp_path, run):
-    responses, loads = Inbox(
-        spark, tmp_path, "api_responses"
-    ), Inbox(spark, tmp_path, "landed_pages")
+    responses, loads = (Inbox(spark, tmp_path, name) for name in ("api_responses", "landed_pages"))
     listing, upserting = pages.ingest_responses(responses.stream), pages.upsert_pages(loads.stream)
     for number, title in enumerate(["old", "new"]):
         responses.receive(response(number, title, "1"))
@@ -94,10 +91,27 @@ def test_two_streams_in_one_store_leave_each_others_rows_and_columns_alone(spark
     loads.receive(landed(1, 1, "other"))
     store = run(upserting)
     for job in (listing, upserting):
-        shown = tuples(pages.listed_pages(store), "id", "title", "response_id", "position")
-        assert shown == [("a", "new", 1, 0)]
         job.compact(store)
-        assert tuples(pages.upserted_pages(store), "id", "deliveries") == [("other", 1)]
+        shown = tuples(store.read(PAGES), "id", "title", "response_id", "position", "deliveries")
+        assert shown == [("a", "new", 1, 0, None), ("other", None, None, None, 1)]
+
+
+def test_with_a_longer_interval_batches_wait_and_then_give_the_same_tables(spark, tmp_path, run):
+    inbox = Inbox(spark, tmp_path, "landed_pages")
+    job = pages.refresh_index(inbox.stream, Settings(chunking=Chunking(1, 0)), merge_every=2)
+    inbox.receive(landed(1, 1, "a", "x y z"), landed(2, 3, "b", "new"))
+    assert CHUNKS not in run(job)
+    inbox.receive(landed(3, 2, "a", "w"), landed(4, 2, "b", "too late"))
+    assert tuples(run(job).read(CHUNKS), "chunk_text") == [("new",), ("w",)]
+    inbox.receive(landed(5, 3, "a", ""))
+    store = run(job)
+    assert store.count(CHUNKS) == 2
+    job.compact(store)
+    assert tuples(store.read(CHUNKS), "chunk_id") == [("b-0",)]
+    assert tuples(store.read(VECTORS), "chunk_id") == [("b-0",)]
+    with pytest.raises(ChunkingMismatch):
+        batch = input_table(spark, "landed_pages", [landed(6, 4, "a", "x y")])
+        pages.refresh_index(inbox.stream).commit(store, batch, batch_id=3)
 
 
 def test_bad_responses_and_items_are_quarantined_once(spark, tmp_path, run):
@@ -107,8 +121,8 @@ def test_bad_responses_and_items_are_quarantined_once(spark, tmp_path, run):
     run(job)
     inbox.receive(response(1, "old", "2"))
     store = run(job)
-    assert tuples(pages.listed_pages(store), "id", "title") == [("a", "new")]
-    assert tuples(pages.listed_hierarchy(store)) == [("a", "1", 1), ("a", "2", 1)]
+    assert tuples(store.read(PAGES), "id", "title") == [("a", "new")]
+    assert tuples(store.read(HIERARCHY)) == [("a", "1", 1), ("a", "2", 1)]
     items, responses = logs.QUARANTINED_ITEMS.read(store), logs.QUARANTINED_RESPONSES.read(store)
     assert tuples(items, "response_id", "reason") == [(1, "not_object"), (2, "not_object")]
     assert tuples(responses, "response_id", "reason") == [(3, "http_error")]

@@ -25,9 +25,9 @@ def stream_ingest_responses(
     """
     store = Store(spark, output)
     replay(store, pages.ingest_responses, read_table(spark, data_dir, "api_responses", spread=True))
-    edges = pages.listed_hierarchy(store).groupBy(F.col("page_id").alias("id"))
+    edges = store.read(tables.HIERARCHY).groupBy(F.col("page_id").alias("id"))
     return (
-        pages.listed_pages(store)
+        store.read(tables.PAGES)
         .select("id", "title", "content", "parent_id", "space_key", "version", "response_id")
         .join(edges.agg(F.count("*").alias("edge_count")), "id", "left")
         .fillna({"edge_count": 0})
@@ -44,9 +44,8 @@ def stream_pages_upsert(
     """
     store = filled_store(spark, data_dir, output, tables.PAGES)
     replay(store, pages.upsert_pages, read_table(spark, data_dir, "landed_pages"))
-    return pages.upserted_pages(store).select(
-        "id", "title", "space_key", "version", "load_id", "record_id", "deliveries"
-    )
+    shown = ("id", "title", "space_key", "version", "load_id", "record_id", "deliveries")
+    return store.read(tables.PAGES).select(*shown).fillna({"deliveries": 0})
 
 
 def stream_index_refresh(
@@ -61,9 +60,9 @@ def stream_index_refresh(
     job = partial(pages.refresh_index, settings=settings)
     replay(store, job, read_table(spark, data_dir, "landed_pages"))
     return (
-        pages.indexed_chunks(store)
+        store.read(tables.CHUNKS)
         .select("chunk_id", "document_id", "record_id", "title", "chunk_text")
-        .join(pages.indexed_vectors(store).select("chunk_id", "embedding"), "chunk_id")
+        .join(store.read(tables.VECTORS).select("chunk_id", "embedding"), "chunk_id")
     )
 
 

@@ -33,8 +33,8 @@ def track_sessions(asks: DataFrame) -> StreamJob:
     def apply(update: Update, batch: DataFrame) -> None:
         logs.SESSION_PARTS.append(update, join_sessions(batch))
 
-    current = {logs.SESSION_PARTS: sessions}
-    return StreamJob("track_sessions", distinct, apply, current, stateful=True)
+    settle = logs.SESSION_PARTS.reducing_to(sessions)
+    return StreamJob("track_sessions", distinct, apply, settle, stateful=True)
 
 
 def sessions(store: Tables) -> DataFrame:

@@ -1,9 +1,9 @@
 """Running a stream into a store so that every batch takes effect exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -13,8 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wikiloom.sources.paths import SharedPath
 from wikiloom.sources.scratch import scratch_scope
-from wikiloom.sources.store import Store, Tables, Update
-from wikiloom.streaming.logs import Log
+from wikiloom.sources.store import Store, Update
 
 # No job here drops late rows, so state is never evicted and has to live on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -32,16 +31,24 @@ class StreamJob:
 
     A batch's number is saved together with its changes. When Spark repeats a batch after a restart,
     the number shows that it has been applied already. The stream's checkpoint lies in the store.
-    ``current`` says, for the logs in which later rows supersede earlier ones, which rows count.
+
+    ``apply`` only appends to logs, at a cost that follows the batch. ``settle`` merges those into
+    the tables that they feed, or drops their superseded rows, and that rewrites whole tables. It is
+    part of every batch whose number from 1 is a multiple of ``settle_every``, if that is given.
     """
 
     name: str
     rows: DataFrame
     apply: Callable[[Update, DataFrame], None]
-    current: Mapping[Log, Callable[[Tables], DataFrame]] = field(default_factory=dict)
+    settle: Callable[[Update], None] | None = None
+    settle_every: int | None = None
     stateful: bool = False
     output_mode: str = "append"
 
+    def __post_init__(self) -> None:
+        if self.settle_every is not None and self.settle_every < 1:
+            raise ValueError(f"cannot settle every {self.settle_every} batches")
+
     def start(
         self, store: Store, every: str | None = None, state_partitions: int | None = None
     ) -> StreamingQuery:
@@ -64,11 +71,10 @@ class StreamJob:
             return writer.start()
 
     def compact(self, store: Store) -> None:
-        """Rewrite the logs as their current rows, while the job is stopped. No result changes."""
-        with store.update() as update:
-            update.replace_all(
-                {log.name: rows(store).to(log.schema) for log, rows in self.current.items()}
-            )
+        """``settle`` all batches so far, while the job is stopped."""
+        if self.settle:
+            with scratch_scope(store.spark), store.update() as update:
+                self.settle(update)
 
     def checkpoint(self, store: Store) -> SharedPath:
         return store.root / "_checkpoints" / self.name
@@ -81,6 +87,8 @@ class StreamJob:
             return
         with scratch_scope(store.spark), store.update() as update:
             self.apply(update, batch)
+            if self.settle_every and (batch_id + 1) % self.settle_every == 0:
+                self.settle(update)
             update.save_progress(progress, batch_id)
 
 

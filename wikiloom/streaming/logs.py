@@ -1,5 +1,6 @@
 """The plain Parquet tables that streams append their batches to. Each belongs to one stream."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,16 @@ class Log:
             return store.read(self.name)
         return local_table(store.spark, [], self.schema)
 
+    def take(self, update: Update) -> DataFrame:
+        """``read``, leaving the log empty."""
+        rows = self.read(update)
+        update.drop(self.name)
+        return rows
+
+    def reducing_to(self, current: Callable[[Tables], DataFrame]) -> Callable[[Update], None]:
+        """A way to settle a log in which later rows supersede earlier ones."""
+        return lambda update: update.replace_all({self.name: current(update).to(self.schema)})
+
 
 def _columns(schema: StructType) -> str:
     return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
@@ -51,15 +62,11 @@ QUARANTINED_RESPONSES = Log(
 
 DELIVERED_PAGES = Log("delivered_pages", f"{_PAGE}, load_id long, record_id long, deliveries long")
 
-INDEXED_RECORDS = Log("indexed_records", "id string, load_id long, version long, record_id long")
-INDEXED_CHUNKS = Log(
-    "indexed_chunks",
+ARRIVED_RECORDS = Log("arrived_records", "id string, load_id long, version long, record_id long")
+ARRIVED_CHUNKS = Log(
+    "arrived_chunks",
     "chunk_id string, document_id string, chunk_index long, title string, chunk_text string, "
-    "word_count long, record_id long, built_at timestamp",
-)
-INDEXED_VECTORS = Log(
-    "indexed_vectors",
-    "chunk_id string, record_id long, embedding array<float>, embedded_at timestamp",
+    "word_count long, record_id long, built_at timestamp, embedding array<float>",
 )
 
 EDIT_COUNTS = Log(

@@ -1,8 +1,9 @@
 """Streams of responses and of landed pages. No row is dropped for being late.
 
-Each job reduces a batch and appends it to tables that no other job writes, and never rewrites
-them. Beside each job stand the functions that give the current rows from those tables. They depend
-on the rows alone, never on their order of arrival.
+Each job reduces a batch and appends it to logs of its own. Every ``merge_every`` batches, the logs
+are merged into the store's page, hierarchy, chunk and vector tables, whose rows never depend on the
+order of arrival. A merge shuffles only the new rows but writes the whole table, so a large wiki
+with small batches wants a longer interval; ``StreamJob.compact`` then merges whatever is waiting.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from wikiloom.functions.instants import parse_instant, utc_day
 from wikiloom.functions.text import titled_text
 from wikiloom.operators.documents import chunk_documents
 from wikiloom.operators.pages import (
+    EDGE_KEY,
     RECENCY,
     edges,
     keep_latest,
@@ -23,12 +25,14 @@ from wikiloom.operators.records import accepted
 from wikiloom.operators.relational import first_per_key, lookup, with_computed
 from wikiloom.operators.responses import bad_responses, explode_results
 from wikiloom.plans import tables
-from wikiloom.plans.embed import check_encoder, record_encoder
 from wikiloom.plans.ingest import parse_items, rejected_items
+from wikiloom.plans.loading import merge_edges, merge_pages
+from wikiloom.plans.merging import columns_of, merge, with_rivals
+from wikiloom.plans.page_index import as_vectors, claim_index, replace_pages
 from wikiloom.session import concurrently
 from wikiloom.settings import DEFAULTS, Settings
 from wikiloom.sources.scratch import stage
-from wikiloom.sources.store import Store, Tables, Update
+from wikiloom.sources.store import Tables, Update
 from wikiloom.streaming import logs
 from wikiloom.streaming.jobs import StreamJob, without_copies
 
@@ -36,8 +40,11 @@ from wikiloom.streaming.jobs import StreamJob, without_copies
 EDIT_COLUMNS = ("record_id", "space_key", "id", "version")
 
 
-def ingest_responses(responses: DataFrame) -> StreamJob:
-    """Keep ``listed_pages`` and ``listed_hierarchy`` from good responses; set the rest aside."""
+def ingest_responses(responses: DataFrame, merge_every: int = 1) -> StreamJob:
+    """Keep the page and hierarchy tables from good responses, and set the rest aside.
+
+    A page is as the response with the highest id lists it, and an edge has its lowest level.
+    """
 
     def apply(update: Update, batch: DataFrame) -> None:
         items = stage(parse_items(explode_results(batch)))
@@ -50,100 +57,72 @@ def ingest_responses(responses: DataFrame) -> StreamJob:
             lambda: logs.QUARANTINED_RESPONSES.append(update, bad_responses(batch)),
         )
 
-    current = {logs.LISTED_PAGES: listed_pages, logs.LISTED_EDGES: listed_hierarchy}
-    return StreamJob("ingest_responses", responses, apply, current)
-
-
-def listed_pages(store: Tables) -> DataFrame:
-    """Every page as the last response lists it."""
-    return _last_listed(logs.LISTED_PAGES.read(store))
-
+    def settle(update: Update) -> None:
+        if logs.LISTED_PAGES.name in update:
+            pages = with_rivals(update, tables.PAGES, logs.LISTED_PAGES.take(update), ["id"])
+            links = with_rivals(update, tables.HIERARCHY, logs.LISTED_EDGES.take(update), EDGE_KEY)
+            concurrently(
+                update.spark,
+                lambda: merge_pages(update, _last_listed(pages)),
+                lambda: merge_edges(update, first_per_key(links, EDGE_KEY, [F.asc("level")])),
+            )
 
-def listed_hierarchy(store: Tables) -> DataFrame:
-    """Every edge that any response lists, at its lowest level."""
-    return lowest_edges(logs.LISTED_EDGES.read(store))
+    return StreamJob("ingest_responses", responses, apply, settle, merge_every)
 
 
-def upsert_pages(landed: DataFrame) -> StreamJob:
-    """Keep ``upserted_pages`` from landed pages."""
+def upsert_pages(landed: DataFrame, merge_every: int = 1) -> StreamJob:
+    """Keep each landed page's latest record in the page table, and count its ``deliveries``."""
 
     def apply(update: Update, batch: DataFrame) -> None:
         deliveries = batch.groupBy("id").agg(F.count("*").alias("deliveries"))
         latest = latest_records(batch).join(deliveries, "id")
         logs.DELIVERED_PAGES.append(update, page_rows(latest, "load_id", "record_id", "deliveries"))
 
-    return StreamJob("upsert_pages", landed, apply, {logs.DELIVERED_PAGES: delivered_pages})
+    def settle(update: Update) -> None:
+        if logs.DELIVERED_PAGES.name in update:
+            pages = with_rivals(update, tables.PAGES, logs.DELIVERED_PAGES.take(update), ["id"])
+            deliveries = pages.groupBy("id").agg(F.sum("deliveries").alias("deliveries"))
+            merge_pages(update, keep_latest(pages).drop("deliveries").join(deliveries, "id"))
 
+    return StreamJob("upsert_pages", landed, apply, settle, merge_every)
 
-def delivered_pages(store: Tables) -> DataFrame:
-    """The latest row of every page that has landed, with the number of its ``deliveries``."""
-    pages = logs.DELIVERED_PAGES.read(store)
-    others = [column for column in pages.columns if column not in ("id", "deliveries")]
-    latest = F.max_by(F.struct(*others), F.struct(*RECENCY)).alias("latest")
-    deliveries = F.sum("deliveries").alias("deliveries")
-    return pages.groupBy("id").agg(latest, deliveries).select("id", "latest.*", "deliveries")
 
+def refresh_index(
+    landed: DataFrame, settings: Settings = DEFAULTS, merge_every: int = 1
+) -> StreamJob:
+    """Replace the chunks and vectors of every page of which a later record arrives.
 
-def upserted_pages(store: Tables) -> DataFrame:
-    """``delivered_pages``, and with no deliveries the rows of the page table that never landed."""
-    delivered = delivered_pages(store)
-    if tables.PAGES not in store:
-        return delivered
-    untouched = store.read(tables.PAGES).join(delivered, "id", "left_anti")
-    return delivered.unionByName(untouched, allowMissingColumns=True).fillna({"deliveries": 0})
-
-
-def refresh_index(landed: DataFrame, settings: Settings = DEFAULTS) -> StreamJob:
-    """Cut and encode every page of which a later record arrives.
-
-    Chunks and vectors are tied to the record that they were made from, and count only while it is
-    the latest of its page. That removes surplus chunks, and remembers a page that has none left.
+    A table of each page's latest record remembers even a page that has no chunks left, so that a
+    late row cannot bring its old ones back.
     """
 
     def apply(update: Update, batch: DataFrame) -> None:
-        check_encoder(update, logs.INDEXED_VECTORS.name, settings.models.signature)
-        record_encoder(update, logs.INDEXED_VECTORS.name, settings.models.signature)
+        claim_index(update, settings.chunking, settings.models)
         later = _later_than_indexed(update, latest_records(batch))
         documents = page_rows(later, "record_id").withColumnRenamed("id", "document_id")
-        chunks = chunk_documents(documents, settings.chunking, "record_id")
-        vector = settings.models.encoder.encode(titled_text())
-        embedded, _ = concurrently(
-            update.spark,
-            lambda: stage(chunks.withColumns({"built_at": F.now(), "embedding": vector})),
-            lambda: logs.INDEXED_RECORDS.append(update, later),
+        chunks = chunk_documents(documents, settings.chunking, "record_id").withColumns(
+            {"built_at": F.now(), "embedding": settings.models.encoder.encode(titled_text())}
         )
-        vectors = embedded.withColumnRenamed("built_at", "embedded_at")
         concurrently(
             update.spark,
-            lambda: logs.INDEXED_CHUNKS.append(update, embedded),
-            lambda: logs.INDEXED_VECTORS.append(update, vectors),
+            lambda: logs.ARRIVED_CHUNKS.append(update, chunks),
+            lambda: logs.ARRIVED_RECORDS.append(update, later),
         )
 
-    current = {
-        logs.INDEXED_RECORDS: _indexed_records,
-        logs.INDEXED_CHUNKS: indexed_chunks,
-        logs.INDEXED_VECTORS: indexed_vectors,
-    }
-    return StreamJob("refresh_index", landed, apply, current)
-
+    def settle(update: Update) -> None:
+        if logs.ARRIVED_RECORDS.name in update:
+            latest = keep_latest(logs.ARRIVED_RECORDS.take(update))
+            arrived = logs.ARRIVED_CHUNKS.take(update)
+            chunks = lookup(arrived, latest.select("record_id"), "record_id", "left_semi")
+            page_ids = latest.select(F.col("id").alias("document_id"))
+            texts = chunks.select(*arrived.drop("embedding").columns)
+            concurrently(
+                update.spark,
+                lambda: replace_pages(update, page_ids, texts, as_vectors(chunks, "record_id")),
+                lambda: merge(update, tables.INDEXED_RECORDS, latest, ["id"]),
+            )
 
-def indexed_chunks(store: Tables) -> DataFrame:
-    """The chunks of every page's latest record."""
-    return _of_latest_records(store, logs.INDEXED_CHUNKS)
-
-
-def indexed_vectors(store: Tables) -> DataFrame:
-    """The vectors of ``indexed_chunks``."""
-    return _of_latest_records(store, logs.INDEXED_VECTORS)
-
-
-def export_index(store: Tables, target: Store, settings: Settings = DEFAULTS) -> None:
-    """Write the streamed index as the chunk and vector tables that batch jobs read."""
-    check_encoder(store, logs.INDEXED_VECTORS.name, settings.models.signature)
-    index = {tables.CHUNKS: indexed_chunks(store), tables.VECTORS: indexed_vectors(store)}
-    with target.update() as update:
-        update.replace_all(index)
-        record_encoder(update, tables.VECTORS, settings.models.signature)
+    return StreamJob("refresh_index", landed, apply, settle, merge_every)
 
 
 def count_edits(landed: DataFrame) -> StreamJob:
@@ -162,10 +141,8 @@ def count_edits(landed: DataFrame) -> StreamJob:
             F.count_if(F.col("version") == 1).alias("new_pages"),
         )
     )
-    log = logs.EDIT_COUNTS
-    return StreamJob(
-        "count_edits", counts, log.append, {log: daily_edits}, stateful=True, output_mode="update"
-    )
+    append, settle = logs.EDIT_COUNTS.append, logs.EDIT_COUNTS.reducing_to(daily_edits)
+    return StreamJob("count_edits", counts, append, settle, stateful=True, output_mode="update")
 
 
 def daily_edits(store: Tables) -> DataFrame:
@@ -179,17 +156,9 @@ def _last_listed(pages: DataFrame) -> DataFrame:
     return first_per_key(pages, ["id"], [F.desc("response_id"), F.desc("position")])
 
 
-def _indexed_records(store: Tables) -> DataFrame:
-    return keep_latest(logs.INDEXED_RECORDS.read(store))
-
-
-def _of_latest_records(store: Tables, log: logs.Log) -> DataFrame:
-    latest = _indexed_records(store).select("record_id")
-    return lookup(log.read(store), latest, "record_id", "left_semi").select(*log.schema.names)
-
-
 def _later_than_indexed(store: Tables, records: DataFrame) -> DataFrame:
-    indexed = _indexed_records(store).select(
+    merged = columns_of(store, tables.INDEXED_RECORDS, logs.ARRIVED_RECORDS.columns)
+    indexed = merged.union(logs.ARRIVED_RECORDS.read(store)).select(
         F.col("id").alias("indexed_id"), F.struct(*RECENCY).alias("indexed")
     )
     no_news = (F.col("id") == F.col("indexed_id")) & (F.struct(*RECENCY) <= F.col("indexed"))
