@@ -151,3 +151,39 @@ def test_each_resource_has_its_own_path_parameters_and_selector(spark):
     assert tuples(store.read("raw_posts"), *shown) == [(0, "7", '{"id":7}')]
     expected = [(0, "x", '{"name":"x"}'), (1, None, "null"), (2, None, "[4]")]
     assert tuples(store.read("raw_tags"), *shown) == expected
+
+
+def test_a_restarted_crawl_repeats_no_finished_wave(spark, tmp_path):
+    def crawl(run, page_counts, keys, fatal_start=None, source=SOURCE):
+        """The crawl, and the first offset of every request that reached the server."""
+        record = tmp_path / run
+        record.touch()
+
+        def transport(url, headers):
+            asked = dict(parse_qsl(urlsplit(url).query))
+            space, start = asked["spaceKey"], int(asked["start"])
+            if start == fatal_start:
+                raise MemoryError("lost the application")
+            with record.open("a") as file:
+                file.write(f"{space}{start} ")
+            if space not in page_counts:
+                return Reply(403, "")
+            ids = range(page_counts[space])[start:][: int(asked["limit"])]
+            return Reply(200, json.dumps({"results": [{"id": str(number)} for number in ids]}))
+
+        server = LiveWiki(1, transport=transport, journal=str(tmp_path / "journal"))
+        return Crawl(source, server, spaces(spark, *keys)), set(record.read_text().split())
+
+    with pytest.raises(Exception, match="lost the application"):
+        crawl("first", {"A": 10, "B": 2}, "ABC", fatal_start=8)
+    assert {"A0", "A2", "A4", "B0", "B2", "C0"} < set((tmp_path / "first").read_text().split())
+
+    page_counts = {"A": 10, "B": 2, "C": 2, "D": 0}
+    resumed, asked = crawl("second", page_counts, "ABCD")
+    assert asked == {"A6", "A8", "A10", "C0", "C2", "D0"}
+    expected = [(space, "complete", count) for space, count in page_counts.items()]
+    assert tuples(resumed.audit(), "space_key", "outcome", "elements") == expected
+    finished, asked = crawl("third", {}, "ABCD")
+    assert not asked and finished.elements().select("space_key", "page_id").distinct().count() == 14
+    elsewhere = replace(SOURCE, endpoint="/api/other")
+    assert crawl("fourth", page_counts, "D", source=elsewhere)[1] == {"D0"}

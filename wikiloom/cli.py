@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wikiloom.plans import answer, curate, embed, ingest, purge, refresh
+from wikiloom.plans import answer, curate, embed, ingest, purge, refresh, resources
 from wikiloom.queries import all_queries
 from wikiloom.session import build_session, prepare
 from wikiloom.settings import Settings
@@ -79,9 +79,9 @@ def _purge(spark: SparkSession, options: argparse.Namespace, settings: Settings)
 
 
 def _land(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
-    """Crawl every configured resource into a raw table of its own."""
-    store = Store(spark, options.store)
-    ingest.land_resources(store, settings.source, *_server_and_spaces(spark, options, settings))
+    """Crawl every configured resource into a raw table of its own, or into typed tables."""
+    job = resources.load_resources if options.typed else ingest.land_resources
+    job(Store(spark, options.store), settings.source, *_server_and_spaces(spark, options, settings))
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
@@ -97,7 +97,8 @@ def _ask(spark: SparkSession, options: argparse.Namespace, settings: Settings) -
     else:
         rows = [{"question_id": n, "question": text} for n, text in enumerate(options.question, 1)]
         questions = local_table(spark, rows, _QUESTIONS)
-    answers = answer.ask(Store(spark, options.store), questions, settings)
+    cache = Store(spark, options.cache) if options.cache else None
+    answers = answer.ask(Store(spark, options.store), questions, settings, cache=cache)
     _emit(answers.select("question_id", "question", "answer", "sources", "top_score"), options)
 
 
@@ -119,7 +120,7 @@ def _crawl(spark: SparkSession, options: argparse.Namespace, settings: Settings)
 def _server_and_spaces(
     spark: SparkSession, options: argparse.Namespace, settings: Settings
 ) -> tuple[WikiServer, DataFrame]:
-    source, server = settings.source, LiveWiki(options.connections)
+    source, server = settings.source, LiveWiki(options.connections, journal=options.journal)
     if options.responses:
         server = SavedResponses(spark.read.schema(schemas.RESPONSES).parquet(options.responses))
     if options.spaces:
@@ -166,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--spaces", help="Parquet table with a space_key column")
         each.add_argument("--responses", help="saved responses to use instead of the network")
         each.add_argument("--connections", type=int, default=8, help="requests made at a time")
+        each.add_argument("--journal", help="folder that keeps this crawl; give it again to resume")
     for each in (ingesting, building):
         each.add_argument("--drop-existing", action="store_true", help="start from empty tables")
         each.add_argument(
@@ -177,6 +179,8 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--result", help="new Parquet folder for the rows, instead of printing")
 
     embedding.add_argument("--changed-only", action="store_true", help="keep vectors still valid")
+    landing.add_argument("--typed", action="store_true", help="infer parent and child tables")
+    asking.add_argument("--cache", help="folder that keeps generated answers for later runs")
     given = asking.add_mutually_exclusive_group(required=True)
     given.add_argument("--question", action="append", help="a question; may be repeated")
     given.add_argument("--questions", help="Parquet table of question_id and question")

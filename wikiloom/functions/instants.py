@@ -13,6 +13,8 @@ _ISO_8601 = (
 )
 # The usual form, which Spark reads as it is.
 _COMPLETE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_RFC_3339 = rf"\A\d{{4}}-\d\d-\d\d[Tt]{_CLOCK}:(?:[0-5]\d|60)(?:\.\d+)?(?:[Zz]|[+-]{_CLOCK})\z"
 
 
 def parse_instant(text: Column) -> Column:
@@ -27,6 +29,27 @@ def parse_instant(text: Column) -> Column:
     return readable.try_cast("timestamp")
 
 
+def parse_rfc_3339(text: Column) -> Column:
+    """A date-time in just the form of RFC 3339 as a timestamp; null for any other text.
+
+    Digits beyond microseconds are dropped, and a leap second is read as the second after it.
+    """
+
+    def number(pattern: str) -> Column:
+        return F.zeroifnull(F.regexp_extract(text, pattern, 1).try_cast("long"))
+
+    day = F.unix_date(F.left(text, F.lit(10)).try_cast("date")).cast("long")
+    # A cast would refuse offsets of over 18 hours.
+    hours = 24 * day + number(r"[Tt](\d\d)") - number(r"([+-]\d\d):\d\d\z")
+    minutes = number(r":(\d\d)") - number(r"\+\d\d:(\d\d)\z") + number(r"-\d\d:(\d\d)\z")
+    second = number(r":\d\d:(\d\d)")
+    seconds = 60 * (60 * hours + minutes) + second
+    fraction = F.rpad(F.regexp_extract(text, r"\.(\d+)", 1), 6, "0").try_cast("long")
+    exists = (second < 60) | (seconds % _SECONDS_PER_DAY == 0)
+    instant = F.timestamp_micros(seconds * MICROS_PER_SECOND + fraction)
+    return F.when(text.rlike(_RFC_3339), F.when(exists, instant))
+
+
 def time_slot(instant: Column | str, seconds: int) -> Column:
     """The number of the slot of that length, counted from the epoch, in which ``instant`` lies."""
     micros, length = F.unix_micros(instant), F.lit(seconds * MICROS_PER_SECOND)

@@ -4,8 +4,16 @@ Values are read as variants, which keep apart what a typed ``from_json`` confuse
 and a null, ``0`` and ``"0"``, an object and a string that holds one.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VariantType
+
+from wikiloom.functions.instants import parse_rfc_3339
+
+SCALAR_TYPES = ("boolean", "bigint", "double", "timestamp", "string")
 
 # How Spark writes the values that count as false.
 _FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
@@ -70,6 +78,44 @@ def is_object(value: Column) -> Column:
     return value.try_cast("struct<>").isNotNull()
 
 
+def value_at(value: Column, keys: Sequence[str]) -> Column:
+    """``member`` through nested objects, for keys with any characters."""
+    wanted = reduce(lambda inner, key: StructType().add(key, inner), keys[::-1], VariantType())
+    return reduce(Column.getField, keys, value.try_cast(wanted))
+
+
+def as_object(value: Column) -> Column:
+    """An object as it is, and anything else as ``{"value": it}``."""
+    wrapped = F.to_variant_object(F.named_struct(F.lit("value"), value))
+    return F.when(is_object(value), value).otherwise(wrapped)
+
+
+def json_type(value: Column) -> Column:
+    """``object``, ``array``, ``null`` or one of the ``SCALAR_TYPES``; SQL null if it is missing.
+
+    Only an integer that is written as one and fits 64 bits is a ``bigint``. Other numbers are
+    ``double``, and strings are a ``timestamp`` if they are a date-time of RFC 3339.
+    """
+    written = F.schema_of_variant(value)
+    text_type = F.nvl2(scalar_as(value, "timestamp"), F.lit("timestamp"), F.lit("string"))
+    return (
+        F.when(is_object(value), "object")
+        .when(value.try_cast("array<struct<>>").isNotNull(), "array")
+        .when(F.is_variant_null(value), "null")
+        .when(written == "STRING", text_type)
+        .when(written.isin("BOOLEAN", "BIGINT"), F.lower(written))
+        .when(value.isNotNull(), "double")
+    )
+
+
+def scalar_as(value: Column, kind: str) -> Column:
+    """A value as the SQL type ``kind``; null if it is of another. Timestamps are strings too."""
+    if kind == "timestamp":
+        return parse_rfc_3339(value.cast("string"))
+    written = "DECIMAL|DOUBLE" if kind == "double" else kind.upper()
+    return F.when(_has_type(value, written), value.try_cast(kind))
+
+
 def is_truthy(value: Column) -> Column:
     """Whether a value is present and none of null, false, zero and empty."""
     return ~F.coalesce(F.to_json(value), F.lit("null")).isin(*_FALSY)

@@ -33,7 +33,7 @@ def request_log(
         )
     )
     is_read = _starts_a_page(page_size) & (F.col("start_offset") < F.col("stop_offset"))
-    stops = _stop_offsets(spaces, requests, page_size)
+    stops = stop_offsets(spaces, requests, page_size)
     return lookup(requests, stops, "space_key").withColumn("is_read", is_read)
 
 
@@ -63,7 +63,7 @@ def audit(spaces: DataFrame, requests: DataFrame, page_size: int) -> DataFrame:
     return listed.fillna({"outcome": "not_crawled"}).fillna(0)
 
 
-def _stop_offsets(spaces: DataFrame, requests: DataFrame, page_size: int) -> DataFrame:
+def stop_offsets(spaces: DataFrame, requests: DataFrame, page_size: int) -> DataFrame:
     """The stop is the lowest offset that is 0 or follows a filled one, and is not filled."""
     filled = requests.where(_starts_a_page(page_size) & (F.col("result_count") > 0))
     first = spaces.select("space_key", F.lit(0).cast("long").alias("start_offset"))

@@ -56,7 +56,7 @@ def explode_results(responses: DataFrame, list_key: str = RESULTS_KEY) -> DataFr
 
 
 def select_records(responses: DataFrame, selector: str, key: str) -> DataFrame:
-    """One row for every value that ``selector`` picks, with its JSON and its field ``key``."""
+    """One row for every ``record`` that ``selector`` picks, with its JSON and its field ``key``."""
     origin = ("response_id", "space_key", "start_offset")
     picked = F.posexplode(json_select(F.col("body"), selector)).alias("position", "record")
     return responses.select(*origin, picked).select(
@@ -64,4 +64,5 @@ def select_records(responses: DataFrame, selector: str, key: str) -> DataFrame:
         F.col("position").cast("long"),
         scalar_text(member(F.col("record"), key)).alias("record_key"),
         F.to_json("record").alias("payload"),
+        "record",
     )

@@ -96,8 +96,8 @@ def land_resources(
     with store.update() as update:
 
         def land_one(resource: Resource) -> tuple[str, DataFrame]:
-            crawl = Crawl(source.at(resource), server, spaces)
-            return resource.name, update.replace(f"raw_{resource.name}", crawl.records(resource))
+            picked = Crawl(source.at(resource), server, spaces).records(resource)
+            return resource.name, update.replace(f"raw_{resource.name}", picked.drop("record"))
 
         return dict(concurrently(store.spark, *(partial(land_one, r) for r in source.resources)))
 

@@ -1,16 +1,19 @@
 """Crawling the wiki and loading the crawl."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiloom.operators.relational import lookup
+from wikiloom.operators.typed_tables import ROW_PATH, cells
 from wikiloom.plans import tables
 from wikiloom.plans.ingest import ingest, land, land_resources
 from wikiloom.plans.purge import purge
+from wikiloom.plans.resources import SPACE_KEY, load_resources, resource_tables
 from wikiloom.queries.inputs import filled_store, saved_crawl, saved_server
 from wikiloom.settings import DEFAULTS, Settings
+from wikiloom.sources.frontier import Frontier
 from wikiloom.sources.inputs import read_table
 from wikiloom.sources.store import Store
 
@@ -42,6 +45,49 @@ def crawl_resources(
     return reduce(DataFrame.union, listings)
 
 
+def infer_resource_tables(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load each resource into typed parent and child tables inferred from its records.
+
+    The result lists every value of the written tables, in the column ``as_TYPE`` of its type, and
+    once each row that has none. A row's path is its record's offset and position, and then its
+    index in each list on the way down.
+    """
+    store, spaces = Store(spark, output), read_table(spark, data_dir, "wiki_spaces")
+    load_resources(store, settings.source, saved_server(spark, data_dir), spaces)
+    listings = (
+        cells(table, SPACE_KEY, ROW_PATH).select(F.lit(name).alias("table_name"), "*")
+        for name, table in resource_tables(store).items()
+    )
+    shown = {SPACE_KEY: "space_key", ROW_PATH: "row_path"}
+    return reduce(DataFrame.union, listings).withColumnsRenamed(shown)
+
+
+def crawl_restart(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Crawl in waves, stop after the first and resume from the store; show each space's waves.
+
+    A row has the ``run`` that made a wave, its ``requests`` to the space, how many were
+    ``answered`` well, and the ``elements`` in those answers. The second run repeats no answered
+    request, and retries the spaces that failed in the first.
+    """
+    source, spaces = settings.source, read_table(spark, data_dir, "wiki_spaces")
+    if source.space_keys:
+        spaces = spaces.where(F.col("space_key").isin(*source.space_keys))
+    store, fetch = Store(spark, output), partial(saved_server(spark, data_dir).fetch, source)
+    Frontier(store, source.page_size).advance(spaces, fetch, max_waves=1)
+    resumed = Frontier(Store(spark, str(store.root)), source.page_size)
+    resumed.advance(spaces, fetch)
+    by_wave = resumed.outcomes().groupBy("space_key", "wave", "run")
+    return by_wave.agg(
+        F.count("*").alias("requests"),
+        F.count("result_count").alias("answered"),
+        F.zeroifnull(F.sum("result_count")).alias("elements"),
+    )
+
+
 def crawl_audit(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Say for each space whether its crawl came to the end, and where it may have missed pages.
 
@@ -115,9 +161,9 @@ def purge_deleted_pages(
     """Delete the pages that a complete crawl no longer lists, so that answers stop citing them.
 
     Their edges, chunks and vectors go with them, and are counted in one row per deleted page. A
-    space whose crawl broke off loses nothing, and a page that moved to another space stays. The
-    crawl is taken at its word: a page is deleted even if a short response may have skipped it, or
-    if it is listed only inside an envelope. The ``purge`` and ``refresh`` commands spare both.
+    space whose crawl broke off loses nothing, and a page stays if it moved to another space or is
+    listed inside an envelope. The crawl is taken at its word: a page is deleted even if a short
+    response may have skipped it. The ``purge`` and ``refresh`` commands spare such spaces.
     """
     names = (tables.PAGES, tables.HIERARCHY, tables.CHUNKS, tables.VECTORS)
     store = filled_store(spark, data_dir, output, *names)

@@ -1,6 +1,7 @@
 """The wiki's paged content endpoint, answered by a live server or from saved responses."""
 
 import base64
+import hashlib
 import http.client
 import json
 import time
@@ -12,7 +13,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from email.utils import parsedate_to_datetime
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wikiloom.operators.responses import with_result_count
 from wikiloom.settings import WikiSource
+from wikiloom.sources.frontier import ATTEMPTS, REQUEST, Frontier
 from wikiloom.sources.schemas import RESPONSES
-from wikiloom.sources.scratch import stage
+from wikiloom.sources.store import Store
 
-_ATTEMPTS = StructType([f for f in RESPONSES if f.name != "response_id"]).add("filled", "boolean")
+_UNNUMBERED = StructType([field for field in ATTEMPTS if field.name != "response_id"])
 # A response id is its wave's number above this many bits, and a number within the wave below.
 _WAVE_SHIFT = 53
 _WINDOW = "&start=%d&limit=%d"
@@ -42,6 +45,10 @@ class WikiServer(ABC):
     def responses(self, source: WikiSource, spaces: DataFrame) -> DataFrame:
         """A log of attempts that covers every request which a crawl of ``spaces`` makes."""
 
+    @abstractmethod
+    def fetch(self, source: WikiSource, requests: DataFrame, wave: int) -> DataFrame:
+        """The ``frontier.ATTEMPTS`` at one wave. Offsets past a space's end may be left out."""
+
 
 @dataclass(frozen=True)
 class SavedResponses(WikiServer):
@@ -54,6 +61,12 @@ class SavedResponses(WikiServer):
             return self.log.where(F.col("space_key").isin(*source.space_keys))
         return self.log
 
+    def fetch(self, source: WikiSource, requests: DataFrame, wave: int) -> DataFrame:
+        """A request that the log lacks counts as one attempt whose connection failed."""
+        saved = with_result_count(self.log.join(requests, REQUEST, "left_semi"), source.list_key)
+        lacking = requests.join(self.log, REQUEST, "left_anti")
+        return saved.unionByName(lacking, allowMissingColumns=True)
+
 
 class Reply(NamedTuple):
     """What one attempt brought back. Status and body are None if the connection failed."""
@@ -84,9 +97,9 @@ def http_get(url: str, headers: dict[str, str], timeout_seconds: float = 60) ->
 class LiveWiki(WikiServer):
     """Requests pages over HTTP from the executors, with at most ``connections`` at a time.
 
-    A space's length is unknown, so the crawl goes in waves. Each asks for twice as many offsets
-    of every unfinished space as the one before, which soon spreads a large space over all
-    connections. Every wave is written to scratch: a lost executor repeats only its own requests.
+    The crawl goes in the waves of a ``Frontier``, so a lost executor repeats only its own requests.
+    With a ``journal``, a folder for this one crawl, the waves outlast the application: given the
+    same folder again, a crawl repeats no finished wave and retries the spaces that failed.
 
     A server may give fewer results than were asked for. The rest of the page is then requested from
     where they ended, and the parts are logged as one response.
@@ -97,42 +110,32 @@ class LiveWiki(WikiServer):
     first_delay_seconds: float = 1.0
     max_delay_seconds: float = 300.0
     transport: Callable[[str, dict[str, str]], Reply] = http_get
+    journal: str | None = None
 
     def responses(self, source: WikiSource, spaces: DataFrame) -> DataFrame:
-        waves: list[DataFrame] = []
-        unfinished = spaces.select("space_key").distinct()
-        while not waves or not unfinished.isEmpty():
-            width = 2 ** len(waves)
-            waves.append(self._fetch_wave(source, unfinished, len(waves), width))
-            filled = waves[-1].where("filled").groupBy("space_key").count()
-            unfinished = filled.where(F.col("count") == width).select("space_key")
-        return reduce(DataFrame.unionByName, waves).select(*RESPONSES.names)
-
-    def _fetch_wave(
-        self, source: WikiSource, spaces: DataFrame, wave: int, width: int
-    ) -> DataFrame:
-        pages = F.sequence(F.lit(width - 1).cast("long"), F.lit(2 * width - 2).cast("long"))
-        requests = (
-            spaces.select("space_key", F.explode(pages).alias("page"))
-            .select("space_key", (F.col("page") * source.page_size).alias("start_offset"))
-            .repartition(self.connections, "space_key", "start_offset")
-            .sortWithinPartitions("space_key", "start_offset")
-            .withColumn("url", _space_url(source))
-        )
-        attempts = requests.mapInArrow(partial(self._fetch, source), _ATTEMPTS)
+        endpoint = hashlib.sha256(f"{_address(source)} {source.page_size}".encode()).hexdigest()
+        folder = self.journal and f"{self.journal}/{endpoint[:16]}"
+        frontier = Frontier(Store(spaces.sparkSession, folder), source.page_size)
+        frontier.advance(spaces, partial(self.fetch, source))
+        return frontier.attempts().select(*RESPONSES.names)
+
+    def fetch(self, source: WikiSource, requests: DataFrame, wave: int) -> DataFrame:
+        queues = requests.repartition(self.connections, *REQUEST).sortWithinPartitions(*REQUEST)
+        addressed = queues.withColumn("url", _space_url(source))
+        attempts = addressed.mapInArrow(partial(self._fetch, source), _UNNUMBERED)
         response_id = F.monotonically_increasing_id() + (wave << _WAVE_SHIFT)
-        return stage(attempts.withColumn("response_id", response_id))
+        return attempts.withColumn("response_id", response_id)
 
     def _fetch(
         self, source: WikiSource, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        schema = to_arrow_schema(_ATTEMPTS)
+        schema = to_arrow_schema(_UNNUMBERED)
         ended_space = None
         for request in (request for batch in batches for request in batch.to_pylist()):
             if request["space_key"] == ended_space:
                 continue
             attempts = [request | attempt for attempt in self._page(source, request)]
-            if not attempts[-1]["filled"]:
+            if not attempts[-1]["result_count"]:
                 ended_space = request["space_key"]
             yield pa.RecordBatch.from_pylist(attempts, schema)
 
@@ -153,7 +156,7 @@ class LiveWiki(WikiServer):
         if gathered > len(results):
             whole = [element for _, part in parts for element in part]
             reply = reply._replace(body=json.dumps({source.list_key: whole}))
-        yield _logged(reply, filled=gathered > 0)
+        yield _logged(reply, gathered)
 
     def _attempts(self, source: WikiSource, url: str) -> Iterator[tuple[Reply, list | None]]:
         """Try until the reply is good or a refusal that waiting cannot cure."""
@@ -172,16 +175,20 @@ class LiveWiki(WikiServer):
         return min(max(backoff, _seconds_asked(reply.retry_after)), self.max_delay_seconds)
 
 
-def _space_url(source: WikiSource) -> Column:
+def _address(source: WikiSource) -> str:
+    """What all requests of a crawl start with. The key of a space follows."""
     expand = {"expand": ",".join(source.expand)} if source.expand else {}
     query = urllib.parse.urlencode(expand | dict(source.parameters) | {"spaceKey": ""})
-    address = f"{source.base_url.rstrip('/')}/{source.endpoint.lstrip('/')}?{query}"
-    return F.concat(F.lit(address), F.url_encode("space_key"))
+    return f"{source.base_url.rstrip('/')}/{source.endpoint.lstrip('/')}?{query}"
+
+
+def _space_url(source: WikiSource) -> Column:
+    return F.concat(F.lit(_address(source)), F.url_encode("space_key"))
 
 
-def _logged(reply: Reply, filled: bool = False) -> dict:
-    now = datetime.now(UTC)
-    return {"http_status": reply.status, "fetched_at": now, "body": reply.body, "filled": filled}
+def _logged(reply: Reply, result_count: int | None = None) -> dict:
+    received = {"http_status": reply.status, "fetched_at": datetime.now(UTC), "body": reply.body}
+    return received | {"result_count": result_count}
 
 
 def _headers(source: WikiSource) -> dict[str, str]:
