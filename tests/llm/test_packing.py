@@ -2,7 +2,7 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import AWKWARD_TEXTS, clean_text, documents, id_list, plain_ids
@@ -32,9 +32,17 @@ def sequences_of(layouts, counts, capacity):
     st.integers(1, 30),
     st.sampled_from([0.05, 0.25, 0.5, 1]),
 )
+@example({1: 1, 2: 1, 4: 245, 21: 1}, 4, 0.05)
 def test_any_plan_holds_every_piece_once(counts, groups, large_share):
     sequences = sequences_of(plan_layouts(counts, 60, groups, large_share), counts, 60)
-    assert sequences <= 2 * sum(n * count for n, count in counts.items()) / 60 + 1 or groups < 4
+    assert sequences <= 2 * sum(n * count for n, count in counts.items()) / 60 + 1
+    assert sequences <= sequences_of(best_fit([], counts, 60), counts, 60)
+
+
+def test_one_long_piece_does_not_waste_the_room_of_its_group():
+    counts, defaults = {2047: 1, 1024: 1_000_000}, Packing()
+    layouts = plan_layouts(counts, 2048, defaults.groups, defaults.large_share)
+    assert sequences_of(layouts, counts, 2048) == 500_001
 
 
 def test_configurations_beat_best_fit_on_its_worst_case():

@@ -5,12 +5,15 @@ therefore depend on the capacity, and not on the number of pieces.
 """
 
 import bisect
+import logging
 from collections import Counter, deque
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
 _TOLERANCE = 1e-7
 _PIVOTS_PER_SIZE = 50
 
@@ -58,6 +61,9 @@ def plan_layouts(
     cardinality and rounded up within them. A linear programme chooses how to combine those few
     sizes, and the real pieces take the places of the rounded ones. The small pieces, and what
     rounding the programme's solution left over, then go where they fit best.
+
+    One long piece can round up a whole group of short ones, and their sequences then turn out half
+    empty. So the emptiest are taken apart and join the small pieces, as far as that saves any.
     """
     large = {n: count for n, count in counts.items() if large_share * capacity < n < capacity}
     rest = Counter({length: count for length, count in counts.items() if length not in large})
@@ -70,7 +76,15 @@ def plan_layouts(
     for group in grouped:
         for length, pieces in group.take(group.remaining):
             rest[length] += pieces
-    return best_fit(layouts, rest, capacity)
+    fewest = -(-sum(length * count for length, count in counts.items()) // capacity)
+    best = None
+    for most_free in (*(capacity >> halvings for halvings in range(capacity.bit_length() + 1)), -1):
+        plan = _refit(layouts, rest, capacity, most_free)
+        if best is None or _sequences(plan) < _sequences(best):
+            best = plan
+        if _sequences(best) == fewest:
+            break
+    return best
 
 
 def best_fit(layouts: list[Layout], counts: Mapping[int, int], capacity: int) -> list[Layout]:
@@ -90,6 +104,19 @@ def best_fit(layouts: list[Layout], counts: Mapping[int, int], capacity: int) ->
     return layouts
 
 
+def _refit(layouts: list[Layout], rest: Counter, capacity: int, most_free: int) -> list[Layout]:
+    """Fit ``rest`` and the pieces of the layouts with over ``most_free`` room into the others."""
+    loose = rest.copy()
+    for layout in (layout for layout in layouts if layout.free > most_free):
+        for length, pieces in layout.runs:
+            loose[length] += pieces * layout.sequences
+    return best_fit([layout for layout in layouts if layout.free <= most_free], loose, capacity)
+
+
+def _sequences(layouts: list[Layout]) -> int:
+    return sum(layout.sequences for layout in layouts)
+
+
 def _linear_groups(counts: Mapping[int, int], groups: int) -> list[_Group]:
     """Groups of equal cardinality, longest first. Those that round to one size are merged."""
     cardinality = -(-sum(counts.values()) // groups)
@@ -129,6 +156,8 @@ def _optimal_configurations(groups: list[_Group], capacity: int) -> list[tuple[n
         times = np.maximum(times - step * direction, 0)
         inverse -= np.outer(direction, row)
         basis[leaving], times[leaving], inverse[leaving] = entering, step, row
+    else:
+        logger.warning("The packing of %d sizes was cut short and may be less dense", len(sizes))
     return [(uses, int(count + _TOLERANCE)) for uses, count in zip(basis, times, strict=True)]
 
 
