@@ -49,8 +49,9 @@ _LEAST_ID = np.iinfo(np.int64).min
 class Compression:
     """How the files are made. None of this changes the ids that are read back.
 
-    The dictionary is trained on at most ``sample_documents`` of the documents that need it most:
-    those of up to ``sample_chars``. ``shards`` defaults to the session's shuffle partitions.
+    The dictionary is trained on at most ``sample_documents`` documents. One of over
+    ``sample_chars`` contributes a stretch of that length, from a place that its id picks.
+    ``shards`` defaults to the session's shuffle partitions.
     """
 
     level: int = 3
@@ -174,8 +175,9 @@ def _train(
 
     one_in = max(-(-count // settings.sample_documents), 1)
     drawn = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-    short = drawn.where(F.length("text") <= settings.sample_chars)
-    ids = short.select(per_text(serialized, "binary", "text").alias("ids"))
+    places = F.greatest(F.length("text") - settings.sample_chars + 1, F.lit(1))
+    stretch = F.substring("text", F.pmod(F.hash("doc_id"), places) + 1, settings.sample_chars)
+    ids = drawn.select(per_text(serialized, "binary", stretch).alias("ids"))
     sample = ids.orderBy(F.xxhash64("ids")).take(settings.sample_documents)
     arrays = [bytes(row.ids) for row in sample]
     try:
