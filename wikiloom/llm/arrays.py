@@ -103,3 +103,10 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     totals = np.zeros(len(values) + 1, np.int64)
     np.cumsum(values, out=totals[1:])
     return np.diff(totals[bounds])
+
+
+def spread_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number from each start up to its end, and which of the ranges it is from."""
+    lengths = ends - starts
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    return np.arange(len(owners)) + (ends - lengths.cumsum())[owners], owners

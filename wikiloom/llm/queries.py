@@ -1,9 +1,12 @@
-"""Each corpus operator as one call over a folder with the tables ``documents`` and ``pages``."""
+"""Each corpus operator as one call over a folder of ``documents``, ``pages`` and ``benchmark``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiloom.llm import personal_data, secrets
+from wikiloom.llm.alignment import align_tokens
+from wikiloom.llm.conversations import repair_conversations, transcript_digests
+from wikiloom.llm.decontamination import find_contamination
 from wikiloom.llm.licenses import scan_licenses
 from wikiloom.llm.main_text import extract_main_text
 from wikiloom.llm.mixing import Mixture, plan_mixture, repeating_weights
@@ -13,6 +16,7 @@ from wikiloom.llm.simhash import near_duplicate_groups
 from wikiloom.llm.spans import summarize
 from wikiloom.llm.token_files import read_token_files, write_token_files
 from wikiloom.llm.token_ids import ID, Vocabulary
+from wikiloom.llm.tokenizer_pair import TokenizerPair
 from wikiloom.session import prepare
 from wikiloom.sources.inputs import table_path
 from wikiloom.sources.paths import SharedPath
@@ -98,3 +102,45 @@ def token_file_contents(spark: SparkSession, data_dir: str, output: str | None =
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix whose sources weigh 5, 2 and 1 in turn."""
     return plan_mixture(read_corpus(spark, data_dir), MIXTURE)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    tokenizers = TokenizerPair("byte_bpe_50k.json", "piece_bpe_32k.model")
+    aligned = align_tokens(read_corpus(spark, data_dir), tokenizers, keep_groups=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def repair_audit(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """For every ``expected`` ``conv_id``, its faults, its edits, and the digest of what they leave.
+
+    A conversation without turns has zeros, no edits and the digest of the empty text.
+    """
+    repair = repair_conversations(turns)
+    parts = expected.select("conv_id").unionByName(repair.report, allowMissingColumns=True)
+    parts = parts.unionByName(transcript_digests(repair.script), allowMissingColumns=True)
+    defaults = dict.fromkeys(repair.report.columns[1:], F.lit(0))
+    defaults |= {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit(""), 256)}
+    return parts.groupBy("conv_id").agg(
+        *(F.coalesce(F.max(name), default).alias(name) for name, default in defaults.items())
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document quote the benchmark, which items, and the longest quote.
+
+    A null item id counts as one item, and is written as nothing in the digest.
+    """
+    benchmark = prepare(spark).read.parquet(table_path(data_dir, "benchmark"))
+    items = F.array_distinct("matches.item_id")
+    return find_contamination(read_corpus(spark, data_dir), benchmark).select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ",", ""), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.zeroifnull(F.array_max("matches.words")).alias("longest_match"),
+    )

@@ -9,16 +9,12 @@ from wikiloom.operators.relational import first_per_key, lookup
 from wikiloom.sources.scratch import stage
 
 
-def with_rank(
-    rows: DataFrame, group: Column, order: Sequence[Column | str], name: str
-) -> DataFrame:
-    """Add each row's place in its group, from 0 in ``order``. Null is a group like any other.
+def sort_into_ranges(rows: DataFrame, group: Column, order: Sequence[Column | str]) -> DataFrame:
+    """Each ``row`` with its ``group``, its ``range``, and a ``number`` that rises in the order.
 
-    The rows are sorted into ranges, so a large group spans many tasks. Each task numbers its own
-    rows, and only one count per group and range goes into the running total. Finding the ranges
-    reads ``rows`` once more, so they should be cheap to read.
+    Numbers have no gaps within a range. The result is staged, so they never change.
     """
-    numbered = stage(
+    return stage(
         rows.repartitionByRange(group, *order)
         .sortWithinPartitions(group, *order)
         .select(
@@ -28,6 +24,18 @@ def with_rank(
             F.monotonically_increasing_id().alias("number"),
         )
     )
+
+
+def with_rank(
+    rows: DataFrame, group: Column, order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Add each row's place in its group, from 0 in ``order``. Null is a group like any other.
+
+    The rows are sorted into ranges, so a large group spans many tasks. Each task numbers its own
+    rows, and only one count per group and range goes into the running total. Finding the ranges
+    reads ``rows`` once more, so they should be cheap to read.
+    """
+    numbered = sort_into_ranges(rows, group, order)
     so_far = F.sum("rows").over(Window.partitionBy("group").orderBy("range"))
     shifts = stage(
         numbered.groupBy("group", "range")

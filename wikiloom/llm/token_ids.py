@@ -21,8 +21,10 @@ ID = np.dtype("<u4")
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _PUNCTUATION = b"!\"#$%&)*,.:;?"
 _LETTERS = byte_set(string.ascii_letters.encode())
+_STARTS_WORD = ~byte_set([*range(33), *_SPACE_LEADS])
+_FOLLOWS_WORD = byte_set(_PUNCTUATION)
 _PIECES_AT_ONCE = 64
-_PROBE = "Of the 12 345 words, it's   in the\n\n first line . \t Déjà vu, ΟΔΟΣ.\nAnd so: 'd !"
+PROBE = "Of the 12 345 words, it's   in the\n\n first line . \t Déjà vu, ΟΔΟΣ.\nAnd so: 'd !"
 
 
 @dataclass(frozen=True)
@@ -36,8 +38,7 @@ class Vocabulary:
     end_id: int
 
     def __post_init__(self):
-        if not os.path.isabs(self.file):
-            object.__setattr__(self, "file", os.path.join(os.environ["TOKENIZER_DIR"], self.file))
+        object.__setattr__(self, "file", tokenizer_path(self.file))
 
     def largest_id(self) -> int:
         return max(_encoder(self.file).largest_id, self.end_id)
@@ -47,6 +48,24 @@ class Vocabulary:
         return _encoder(self.file).encode(texts, self.end_id)
 
 
+def tokenizer_path(file: str) -> str:
+    return file if os.path.isabs(file) else os.path.join(os.environ["TOKENIZER_DIR"], file)
+
+
+def word_cuts(
+    texts: Texts, starts_word: np.ndarray = _STARTS_WORD, follows_word: np.ndarray = _FOLLOWS_WORD
+) -> np.ndarray:
+    """The offsets of the texts, of the white space before a word, and of punctuation after one."""
+    data, is_cut = texts.data, np.zeros(len(texts.data) + 1, bool)
+    spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    is_cut[spaces] = starts_word[data[spaces + 1]]
+    is_cut[texts.bounds[1:] - 1] = False
+    marks = np.flatnonzero((data[1:] > ord(" ")) & (data[1:] <= max(_PUNCTUATION))) + 1
+    is_cut[marks] = follows_word[data[marks]] & _LETTERS[data[marks - 1]]
+    is_cut[texts.bounds] = True
+    return np.flatnonzero(is_cut)
+
+
 def id_runs(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The ids between each two successive bounds, as binary values."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64) * ids.itemsize), pa.py_buffer(ids)]
@@ -71,18 +90,18 @@ class _Encoder:
         special = [
             token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()
         ]
-        self._starts_word = ~byte_set([*range(33), *_SPACE_LEADS, *(token[0] for token in special)])
-        self._follows_word = byte_set(set(_PUNCTUATION).difference(*special))
+        self._starts_word = _STARTS_WORD & ~byte_set(token[0] for token in special)
+        self._follows_word = _FOLLOWS_WORD & ~byte_set(b"".join(special))
         # The text between added tokens is encoded on its own, so one call serves many pieces.
         self._separator = f"\0{uuid.uuid4().hex[:12]}"
         tokenizer.add_special_tokens([self._separator])
         self._ids_of = Memo(self._tokenize, pa.large_binary())
-        by_word, _ = self.encode(Texts.of(pa.array([_PROBE])), 0)
-        if [by_word[:-1].tobytes()] != list(self._tokenize([_PROBE])):
+        by_word, _ = self.encode(Texts.of(pa.array([PROBE])), 0)
+        if [by_word[:-1].tobytes()] != list(self._tokenize([PROBE])):
             self._starts_word[:] = self._follows_word[:] = False
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        cuts = self._cuts(texts)
+        cuts = word_cuts(texts, self._starts_word, self._follows_word)
         words, pieces = texts.cut(cuts)
         end = pa.array([np.array(end_id, ID).tobytes()], pa.large_binary())
         piece_bounds = np.searchsorted(cuts, texts.bounds)
@@ -92,16 +111,6 @@ class _Encoder:
         bounds = starts[piece_bounds + np.arange(len(piece_bounds))] // ID.itemsize
         return np.frombuffer(data, ID, bounds[-1]), bounds
 
-    def _cuts(self, texts: Texts) -> np.ndarray:
-        data, is_cut = texts.data, np.zeros(len(texts.data) + 1, bool)
-        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut[spaces] = self._starts_word[data[spaces + 1]]
-        is_cut[texts.bounds[1:] - 1] = False
-        marks = np.flatnonzero((data[1:] > ord(" ")) & (data[1:] <= max(_PUNCTUATION))) + 1
-        is_cut[marks] = self._follows_word[data[marks]] & _LETTERS[data[marks - 1]]
-        is_cut[texts.bounds] = True
-        return np.flatnonzero(is_cut)
-
     def _tokenize(self, pieces: list[str]) -> Iterator[bytes]:
         separator_id = self._tokenizer.token_to_id(self._separator)
         for first in range(0, len(pieces), _PIECES_AT_ONCE):
