@@ -15,6 +15,7 @@ BLOCKS = ["A headline", LONG[0], "Short.", LONG[1], "A subheading", LONG[2], "En
 ARTICLE = "<h1>{}</h1><p>{}</p><p>{}</p><p>{}</p><h2>{}</h2><p>{}</p><p>{}</p>".format(*BLOCKS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6)) + "</ul>"
 COMMENT = f"<div><div><b>Reader</b>, today</div><p>{LONG[4]}</p></div>"
+WIDGET = "<div>" + "<div><img><span>12</span><span>°C</span></div>" * 5 + "</div>"
 HEAD = '<head><title>Tab</title><style>p{}</style><script>var t="</p>";</script></head>'
 
 LAYOUTS = {
@@ -45,7 +46,27 @@ LAYOUTS = {
     "unclosed tags": f"<nav>{LINKS}</nav><article>{ARTICLE.replace('</p>', '<b><br>')}",
     "hidden parts": f'<main>{ARTICLE}<p hidden>No</p><p style="display: none">No</p><!-- <p>No -->',
     "links in the article": f"<article>{ARTICLE}{LINKS}</article>",
+    "one undeclared comment within it": f"<article>{ARTICLE}{COMMENT}</article>",
+    "an undeclared widget within it": "<article>{0}{2}<h2>{1}".format(
+        *ARTICLE.split("<h2>"), WIDGET
+    ),
+    "no element around it": f"{WIDGET}{ARTICLE}{WIDGET}{WIDGET}",
+    "a lesser headline in a wrapper": '{}<div class="content-sidebar-wrap">{}</div>'.format(
+        LINKS, ARTICLE.replace("h1", "h2")
+    ),
+    "a lesser headline in a form": f"<form>{LINKS}<div>{ARTICLE.replace('h1', 'h2')}</div></form>",
 }
+PARTS_OF_THE_ARTICLE = [
+    *(
+        f'<section id="{name}"><h2>{title}</h2><p>{LONG[3]}</p></section>'
+        for name, title in (("binary-search", "How"), ("related-work", "Who"), ("search", "Search"))
+    ),
+    '<p>The <span class="share-price">42 dollar</span> <span class="ad">offer</span></p>',
+    f"<div><table>{'<tr><td>1</td><td>ab</td></tr>' * 200}</table></div>",
+    f"<div><div>Step 1</div><p>{LONG[3]}</p></div><div><div>Step 2</div><p>{LONG[4]}</p></div>",
+    "".join(f"<div><p><b>Step {n}</b></p><p>Boil water.</p></div>" for n in range(6)),
+    f"<div><div>3 May 2021</div><p>{LONG[3]}</p></div>",
+]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -53,6 +74,20 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+def test_without_the_threshold_other_text_gets_in(monkeypatch):
+    monkeypatch.setattr("wikiloom.llm.main_text.threshold", lambda values: -np.inf)
+    spoilt = {name for name, html in LAYOUTS.items() if main_text(html).split("\n") != BLOCKS}
+    assert {"an undeclared widget within it", "no element around it", "named parts"} < spoilt
+
+
+@pytest.mark.parametrize("part", PARTS_OF_THE_ARTICLE, ids=range(len(PARTS_OF_THE_ARTICLE)))
+@pytest.mark.parametrize("around", ["", f"<nav>{LINKS}</nav>"], ids=["bare", "with menus"])
+def test_names_and_short_lines_cost_the_article_nothing(around, part):
+    lines = re.sub(r"</?(span|b)\b[^>]*>", "", part)
+    expected = [*BLOCKS, *filter(None, re.split("<[^>]*>", lines))]
+    assert main_text(f"{around}<article>{ARTICLE}{part}</article>{around}").split("\n") == expected
+
+
 def test_lists_tables_quotes_and_code_belong_to_the_article():
     parts = """<ul><li>one<li>two</ul><table><tr><th>k<td>v</table><blockquote><p>q</blockquote>
         <pre><code>x <span class="comment"># why</span></code></pre>"""

@@ -17,13 +17,13 @@ _UNSEEN = frozenset(
     script style title template noscript svg iframe object canvas audio video select textarea button
     """.split()
 )
-_FURNITURE = frozenset("nav aside header footer form menu dialog".split())
+FURNITURE = frozenset("nav aside header footer form menu dialog".split())
 _BLOCKS = frozenset(
     """
     p pre blockquote ul ol li dl dt dd table caption tr th figure figcaption details summary
     address fieldset hgroup br hr
     """.split()
-).union(HEADINGS, SECTIONS, _FURNITURE)
+).union(HEADINGS, SECTIONS, FURNITURE)
 _CLOSED_BY = {
     "p": _BLOCKS - {"br"},
     "li": {"li"},
@@ -34,31 +34,30 @@ _CLOSED_BY = {
     "tr": {"tr"},
 } | dict.fromkeys(HEADINGS, HEADINGS | {"p"})
 
-# Words in a class, id or role by which a page declares an element to be no part of its article.
-_FURNITURE_WORDS = frozenset(
+# These shape an author's text and say little against it, so each counts as a fraction of a tag.
+_PROSE_TAGS = HEADINGS.union(
     """
-    nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar search
-    header masthead banner footer contentinfo sidebar aside complementary widget related
-    cookie cookies consent notice alert dialog popup modal newsletter subscribe signup
-    ad ads advert advertisement sponsor sponsored promo share sharing social
-    comment comments reply replies
+    p br section blockquote ul ol li dl dt dd table caption thead tbody tr th td figure figcaption
+    pre code b i u em strong sub sup
     """.split()
 )
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_NAMES = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
+PROSE_TAG = 0.1
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True, eq=False)
 class Block:
-    """A block element, which holds the lines from ``first`` up to ``end``."""
+    """A block element, which holds the lines from ``first`` up to ``end``.
+
+    ``names`` has its classes, its id and its role.
+    """
 
     tag: str
     parent: "Block | None"
     first: int
     end: int = 0
     css_class: str = ""
-    declared_furniture: bool = False
+    names: str = ""
 
 
 @dataclass(slots=True)
@@ -66,7 +65,7 @@ class Line:
     """The text between two block boundaries, with the tags since the line before."""
 
     text: str
-    tags: int
+    tags: float
     link_chars: int
     block: Block
 
@@ -97,17 +96,15 @@ class _Reader(HTMLParser):
             self._close(self._block.tag)
         if tag in _BLOCKS:
             self._end_line()
-        self._tags += 1
+        self._tags += PROSE_TAG if tag in _PROSE_TAGS or self._open_counts["pre"] else 1
         if tag in _VOID:
             return
         attributes = {name: value or "" for name, value in attrs}
-        furniture = tag in _FURNITURE or self._is_named_furniture(tag, attributes)
-        unseen = tag in _UNSEEN or _is_hidden(attributes) or (furniture and tag not in _BLOCKS)
+        unseen = tag in _UNSEEN or _is_hidden(attributes)
         block = None
         if tag in _BLOCKS:
-            block = Block(
-                tag, self._block, len(self.lines), 0, attributes.get("class", ""), furniture
-            )
+            names = [attributes.get(name, "") for name in ("class", "id", "role")]
+            block = Block(tag, self._block, len(self.lines), 0, names[0], " ".join(names))
             self.blocks.append(block)
             self._block = block
         self._in_link |= tag == "a" and "href" in attributes
@@ -157,17 +154,6 @@ class _Reader(HTMLParser):
             self._tags = 0
         self._parts, self._link_chars = [], 0
 
-    def _is_named_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        # In a code listing, "comment" names a colour.
-        in_listing = self._open_counts["pre"] or self._open_counts["code"]
-        if not attributes or in_listing or tag in ("html", "body", "main", "h1"):
-            return False
-        names = " ".join(attributes.get(name, "") for name in ("class", "role"))
-        # The id of a heading is made from its text.
-        names += "" if tag in HEADINGS else " " + attributes.get("id", "")
-        words = _NAME_PARTS.findall(_STATE_NAMES.sub("", names))
-        return not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
-
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":

@@ -1,13 +1,16 @@
 """The main text of web pages, by text-to-tag ratios (Weninger et al., 2010).
 
 An article has much text to each tag, and what surrounds it has little. Every line gets that ratio,
-a Gaussian kernel smooths it so that a short line between long ones is not lost, and two-means
-clustering finds the page's own threshold. The lines above it are the content regions. These are
-then fitted to the page's elements, which gives them exact edges.
+with the text of links and of page furniture counted as markup. A Gaussian kernel smooths the
+ratios, along an axis on which the lines of one element lie together, so that a short line shares
+the fate of its paragraphs and regions end where elements do. Two-means clustering then finds the
+page's own threshold, and the lines above it are the content regions. The article is the largest of
+those, with the others in the same element.
 """
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,24 +18,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.llm.arrays import Texts, per_text
-from wikiloom.llm.html_lines import HEADINGS, SECTIONS, Block, Line, read_page
+from wikiloom.llm.furniture import furniture_lines
+from wikiloom.llm.html_lines import HEADINGS, PROSE_TAG, SECTIONS, Block, Line, read_page
 
 # The article grows from its densest section until it has the headline or this share of the content.
 _ARTICLE_SHARE = 0.6
 # In choosing that section, content beside the headline counts this many times.
 _HEADLINE_WEIGHT = 3
-# A line of up to this length may be a label, such as the name above a reader's comment.
-_LABEL_CHARS = 60
-# Clusters are told apart only if the ratios of one are this many times those of the other.
-_LEAST_CONTRAST = 2.0
+# More characters to a tag are no further evidence of prose.
+_DENSEST = 64
+# In smoothing, a place weighs as much as its source is long, up to a limit.
+_TAG_CHARS, _HEAVIEST = 16, 200
+# The kernel reaches this many times its width.
+_KERNEL_REACH = 3
 
 
-def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
+def extract_main_text(pages: DataFrame, sigma: float = 0.5) -> DataFrame:
     """Every row with ``html`` replaced by the article's ``text`` and its ``n_chars``. No shuffle.
 
     Blocks are joined by one line break, and white space within them becomes one space. A null or
     empty page, or one with no article, gives the empty text. Broken markup is read as far as it
-    goes. Earlier columns named ``text`` or ``n_chars`` are replaced. ``sigma`` is in lines.
+    goes. Earlier columns named ``text`` or ``n_chars`` are replaced. ``sigma`` is in sections.
 
     A page of any size is read whole. Repeated rows stay repeated, and no rows give none.
     """
@@ -44,84 +50,80 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def main_text(html: str, sigma: float = 1.0) -> str:
+def main_text(html: str, sigma: float = 0.5) -> str:
     """The article of one page."""
     lines, blocks = read_page(html)
-    eligible = ~_furniture(lines, blocks)
-    # Link text, and text that the page itself declares as furniture, count as markup.
-    chars = np.array([len(line.text) - line.link_chars for line in lines]) * eligible
-    if not chars.any():
+    if not lines:
         return ""
-    ratios = np.log1p(chars / np.array([max(line.tags, 1) for line in lines]))
-    smoothed = smooth(ratios, sigma)
-    # Smoothing may lift a line, but a long line is not lost for standing alone.
-    content = (np.maximum(smoothed, ratios) >= threshold(smoothed)) & (chars > 0)
-    kept = _fit_to_elements(lines, blocks, chars * content, eligible)
+    section_of: dict[Block, Block] = {}
+    for block in blocks:
+        section_of[block] = block if _is_section(block) else section_of[block.parent]
+    sections = [section_of[line.block] for line in lines]
+    chars = np.array([_plain_chars(line) for line in lines]) * ~furniture_lines(lines, blocks)
+    tags = np.maximum([line.tags for line in lines], PROSE_TAG)
+    density = _smoothed(chars / tags, tags, sections, sigma)
+    kept = _main_region(lines, blocks, sections, density >= threshold(density))
     return "\n".join(lines[number].text for number in kept)
 
 
-def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
-    """Gaussian averages, with the kernel renormalised where it overhangs the ends."""
-    radius = max(round(3 * sigma), 1)
+def smooth(values: np.ndarray, sigma: float, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    """Weighted Gaussian averages, with the kernel renormalised where it overhangs the ends."""
+    radius = _radius(sigma)
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
-    weights = np.convolve(np.ones(len(values)), kernel)
-    return (np.convolve(values, kernel) / weights)[radius:-radius]
+    totals = np.convolve(np.ones(len(values)) * weights, kernel)
+    return (np.convolve(values * weights, kernel) / np.maximum(totals, 1e-12))[radius:-radius]
 
 
 def threshold(values: np.ndarray) -> float:
-    """The least value of the upper of the best two clusters; of all, if they hardly differ."""
-    ordered = np.sort(values)
-    below = np.arange(1, len(ordered))
-    sums = np.cumsum(ordered)[:-1]
-    gaps = (ordered.sum() - sums) / below[::-1] - sums / below
-    if not len(gaps):
-        return ordered[0]
-    cut = np.argmax(below * below[::-1] * gaps**2)
-    return ordered[cut + 1] if gaps[cut] > np.log(_LEAST_CONTRAST) else ordered[0]
+    """The least value of the upper of the best two clusters, the lower being centred on zero."""
+    falling = np.sort(values)[::-1]
+    explained = np.cumsum(falling) ** 2 / np.arange(1, len(falling) + 1)
+    return falling[np.argmax(explained)] if falling[0] > 0 else np.inf
 
 
-def _furniture(lines: list[Line], blocks: list[Block]) -> np.ndarray:
-    """The lines in elements that the page declares as menus, adverts, comments and the like.
+def _plain_chars(line: Line) -> int:
+    """A link in a paragraph or heading is prose. A line of little but links elsewhere is none."""
+    if line.block.tag in HEADINGS or line.block.tag == "p":
+        return len(line.text) - line.link_chars // 2
+    return len(line.text) - line.link_chars if line.link_chars < 0.7 * len(line.text) else 0
 
-    Such an element is only a wrapper if it has a headline and a good part of the page's text.
-    """
-    chars = np.cumsum([0, *(len(line.text) for line in lines)])
-    headlines = np.cumsum([0, *(line.block.tag == "h1" for line in lines)])
-    depth = np.zeros(len(lines) + 1, int)
-    for block in (block for block in blocks if block.declared_furniture):
-        has_headline = block.tag != "header" and headlines[block.end] > headlines[block.first]
-        if not (has_headline and 3 * (chars[block.end] - chars[block.first]) > chars[-1]):
-            depth[block.first] += 1
-            depth[block.end] -= 1
-    return np.cumsum(depth[:-1]) > 0
-
-
-def _fit_to_elements(
-    lines: list[Line], blocks: list[Block], content: np.ndarray, eligible: np.ndarray
+
+def _smoothed(
+    ratios: np.ndarray, tags: np.ndarray, sections: list[Block], sigma: float
+) -> np.ndarray:
+    """The next section is one step away, and a line of nothing but markup is out of reach."""
+    steps = np.array([before is not after for before, after in pairwise(sections)], int)
+    steps[np.diff(ratios > 0)] = _radius(sigma) + 1
+    places = np.append(0, steps.cumsum())
+    markup, text = np.bincount(places, tags), np.bincount(places, ratios * tags)
+    evidence = np.log1p(np.minimum(text / np.maximum(markup, PROSE_TAG), _DENSEST))
+    return smooth(evidence, sigma, np.minimum(text + _TAG_CHARS * markup, _HEAVIEST))[places]
+
+
+def _radius(sigma: float) -> int:
+    return max(round(_KERNEL_REACH * sigma), 1)
+
+
+def _main_region(
+    lines: list[Line], blocks: list[Block], sections: list[Block], is_content: np.ndarray
 ) -> list[int]:
-    """The lines of the content regions in the article, extended to the edges of their sections."""
-    section_of: dict[Block, Block] = {}
-    for block in blocks:
-        section_of[block] = block if _is_section(block) else section_of[block.parent]
+    """The content lines in the element that has the largest region, below its headline."""
+    sizes = np.array([len(line.text) for line in lines]) * is_content
     amounts: Counter[Block] = Counter()
-    for number in np.flatnonzero(content):
-        amounts[section_of[lines[number].block]] += content[number]
+    for number in np.flatnonzero(is_content):
+        amounts[sections[number]] += sizes[number]
+    if not amounts:
+        return []
     headlines = [number for number, line in enumerate(lines) if line.block.tag == "h1"]
-    headed = {section_of[lines[number].block] for number in headlines}
+    headed = {sections[number] for number in headlines}
     core = max(amounts, key=lambda s: amounts[s] * (_HEADLINE_WEIGHT if s in headed else 1))
-    parts = _article(core, headed, blocks, np.append(0, np.cumsum(content)))
-    sections = amounts.keys() - _comments(list(amounts), core, lines)
-    prose = {_kind(line.block) for line in lines if len(line.text) > _LABEL_CHARS}
-    within = (n for part in parts for n in range(part.first, part.end) if eligible[n])
-    kept = [
-        number
-        for number in within
-        if section_of[lines[number].block] in sections and not _is_stray(lines[number], prose)
-    ]
+    parts = _article(core, headed, blocks, np.append(0, np.cumsum(sizes)))
+    kept = [n for part in parts for n in range(part.first, part.end) if is_content[n]]
     # The headline may stand in a header of the article, or just above it.
     start, is_whole_page = parts[0].first, parts[0].tag in ("html", "body")
-    above = [n for n in headlines if kept and start - eligible[n] <= n < kept[0]]
-    if above and set(headlines).isdisjoint(kept) and (eligible[above[-1]] or not is_whole_page):
+    bare = {n: lines[n].block.parent.tag != "header" for n in headlines}
+    above = [n for n in headlines if kept and start - bare[n] <= n < kept[0]]
+    if above and set(headlines).isdisjoint(kept) and (bare[above[-1]] or not is_whole_page):
         return [above[-1], *kept]
     return kept
 
@@ -144,27 +146,6 @@ def _article(
     return [block for block in blocks if _kind(block) == _kind(whole)]
 
 
-def _comments(sections: list[Block], core: Block, lines: list[Line]) -> set[Block]:
-    """Sections that come in a series, unlike the densest one, and each start with a short label."""
-
-    def is_labelled(section: Block) -> bool:
-        first = lines[section.first]
-        return len(first.text) <= _LABEL_CHARS and first.block.tag not in HEADINGS
-
-    labelled = [each for each in sections if each.first > core.first and is_labelled(each)]
-    series = Counter(map(_kind, labelled))
-    return {each for each in labelled if series[_kind(each)] > 1 and _kind(each) != _kind(core)}
-
-
-def _is_stray(line: Line, prose: set[tuple]) -> bool:
-    """Whether a line is little but links, or a short label in a box unlike those of the prose."""
-    block = line.block
-    if block.tag in HEADINGS or block.tag == "p":
-        return False
-    is_label = block.tag == "div" and not _is_section(block) and _kind(block) not in prose
-    return (is_label and bool(prose)) or line.link_chars >= 0.7 * len(line.text)
-
-
 def _kind(block: Block) -> tuple:
     return block.parent, block.tag, block.css_class
 
