@@ -1,8 +1,15 @@
+import re
+from collections import Counter
+from pathlib import Path
+
+import numpy as np
 import pytest
 
 from tests.llm.support import AWKWARD_TEXTS, clean_text, documents
 from tests.support import dicts, frame, plan_of, tuples
-from wikiloom.llm.license_model import LicenseModel, license_examples
+from wikiloom.llm import license_model, licenses
+from wikiloom.llm.license_model import LicenseModel, license_examples, word_pairs
+from wikiloom.llm.license_notices import NAMES, WORDING
 from wikiloom.llm.licenses import scan_licenses
 
 NOTICES = {
@@ -21,9 +28,66 @@ NOTICES = {
     "Licensed under the Sleepy Walrus Public License, version 9.": "unknown",
     "Er kommt mit einer Lizenz. He left MIT without a fishing license.": "unknown",
     "An Apache helicopter flew over the general public.": "unknown",
+    "We compared Apache 2.0 and nginx": "unknown",
+    "This code is NOT licensed under the MIT License.": "unknown",
+    "It isn't available under the terms of the GNU General Public License.": "unknown",
+    "Many people find the Mozilla Public License hard to read.": "unknown",
+}
+# The whole texts that Debian and its descendants install.
+INSTALLED = Path("/usr/share/common-licenses")
+INSTALLED_FAMILIES = {
+    **{"Apache-2.0": "apache", "BSD": "bsd", "CC0-1.0": "public-domain"},
+    **dict.fromkeys(["GPL-1", "GPL-2", "GPL-3"], "gpl"),
+    **dict.fromkeys(["LGPL-2", "LGPL-2.1", "LGPL-3"], "lgpl"),
+    **dict.fromkeys(["MPL-1.1", "MPL-2.0"], "mpl"),
+    **dict.fromkeys(["Artistic", "GFDL-1.2", "GFDL-1.3"], "unknown"),
 }
 
 
+def plain_notices(text):
+    """The paragraph, family and evidence of every notice."""
+    model = license_model.default_model()
+    for number, paragraph in enumerate(re.split(licenses.PARAGRAPH_BREAK, text, flags=re.ASCII)):
+        grams = {*license_model.words(paragraph), *word_pairs(paragraph)} & model.weights.keys()
+        odds = np.exp(np.sum([model.bias, *map(model.weights.get, grams)], axis=0))
+        family, probability = model.families[odds.argmax()], odds.max() / odds.sum()
+        granted = re.sub(licenses.DENIED_GRANT, "not", paragraph.lower(), flags=re.ASCII)
+        if re.search(licenses.SENTENCE_WORD, granted):
+            granted = " and ".join(re.findall(licenses.GRANTING_PART, granted, flags=re.ASCII))
+        shared = [
+            count
+            for part, templates in ((paragraph, WORDING), (granted, NAMES))
+            for pairs in map(word_pairs, templates.get(family, ()))
+            if (count := len({*pairs} & {*word_pairs(part)})) >= 0.7 * len(pairs)
+        ]
+        if shared and probability >= 0.5:
+            yield number, family, max(shared) * probability * (1 if number else 4)
+
+
+def assert_scanned_as_by_hand(spark, texts):
+    rows = sorted(dicts(scan_licenses(documents(spark, texts))), key=lambda row: row["doc_id"])
+    for row, text in zip(rows, texts, strict=True):
+        expected, totals = list(plain_notices(text)), Counter(unknown=1e-6)
+        found = [(n["paragraph"], n["family"], n["evidence"]) for n in row["notices"]]
+        assert found == [(*notice[:2], pytest.approx(notice[2])) for notice in expected]
+        for _, family, evidence in expected:
+            totals[family] += 1e-3 if family == "proprietary" else evidence
+        assert row["license"] == max(totals, key=totals.get)
+    return [row["license"] for row in rows]
+
+
+def test_the_scan_equals_a_plain_scorer(spark):
+    texts = ["\n\n".join(list(NOTICES)[first : first + 4]) for first in range(len(NOTICES))]
+    assert len(set(assert_scanned_as_by_hand(spark, texts))) > 5
+
+
+@pytest.mark.skipif(not INSTALLED.is_dir(), reason="no licence texts are installed")
+def test_whole_licence_texts_are_named_by_what_they_are_and_not_by_what_they_mention(spark):
+    texts = [(INSTALLED / name).read_text() for name in INSTALLED_FAMILIES]
+    found = assert_scanned_as_by_hand(spark, texts)
+    assert dict(zip(INSTALLED_FAMILIES, found, strict=True)) == INSTALLED_FAMILIES
+
+
 def test_notices_are_found_amid_prose_without_python_or_a_shuffle(spark):
     texts = [f"{clean_text(n)}\n{notice}\n{clean_text(-n)}" for n, notice in enumerate(NOTICES)]
     scanned = scan_licenses(documents(spark, [*texts, *AWKWARD_TEXTS]))

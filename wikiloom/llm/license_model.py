@@ -88,12 +88,11 @@ def license_examples(count: int, seed: int) -> list[tuple[str, str]]:
     def example() -> tuple[str, str]:
         family = UNKNOWN if random.random() < 0.3 else random.choice(list(notices.NAMES))
         names = notices.NAMES.get(family, (*notices.OTHER_NAMES, f"{word(random)} License"))
-        wording = notices.WORDING.get(family, ()) if family != UNKNOWN else (
-            *notices.OTHER_WORDING,
-            "",
-            "",
-            "",
-        )
+        wording = notices.WORDING.get(family, ())
+        if family == UNKNOWN:
+            name = random.choice(random.choice(list(notices.NAMES.values())))
+            mentions = (mention.format(name) for mention in notices.MENTIONS)
+            wording = (*notices.OTHER_WORDING, *mentions, "", "", "")
         announced = random.choice(notices.ANNOUNCEMENTS).format(random.choice(names))
         is_quoted = wording and random.random() < 0.45
         notice = (random.choice(wording) if is_quoted else announced).split()

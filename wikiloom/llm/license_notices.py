@@ -102,6 +102,8 @@ WORDING = {
     "lgpl": (
         "you can redistribute it and/or modify it under the terms of the GNU Lesser General "
         "Public License as published by the Free Software Foundation",
+        "you can redistribute it and/or modify it under the terms of the GNU Library General "
+        "Public License as published by the Free Software Foundation",
     ),
     "agpl": (
         "you can redistribute it and/or modify it under the terms of the GNU Affero General "
@@ -134,6 +136,16 @@ ANNOUNCEMENTS = (
     "Copyright 2021 the authors. All rights reserved. Licensed under the {}.",
 )
 
+# Sentences that name a licence without granting it.
+MENTIONS = (
+    "We compared {} and other options.",
+    "Lawyers have long debated the {}.",
+    "This article explains what the {} means.",
+    "There are alternatives, such as the {}.",
+    "This work is not licensed under the {}.",
+    "It was never released under the {}.",
+)
+
 # Licences of no known family, and talk that only resembles a notice.
 OTHER_NAMES = (
     "Eclipse Public License 2.0",

@@ -1,8 +1,10 @@
 """Finding licence notices with a trained paragraph classifier, in SQL functions alone.
 
 Every paragraph is scored by a ``LicenseModel``, whose classes include "unknown". A predicted family
-stands only if the paragraph also contains most of one of that family's templates. The model is a
-few hundred weights inside the query, so the scan is one pass with no shuffle and no join.
+stands only if the paragraph has most of a sentence of that licence's text, or most of one of its
+names where a licence is granted. A document's licence is the family with most such evidence. The
+model is a few hundred weights inside the query, so the scan is one pass with no shuffle and no
+join.
 """
 
 import json
@@ -15,57 +17,87 @@ from wikiloom.llm.license_model import LicenseModel, default_model, word_pairs
 from wikiloom.llm.license_notices import NAMES, UNKNOWN, WORDING
 from wikiloom.operators.relational import with_computed
 
-TEMPLATES = {family: (*names, *WORDING.get(family, ())) for family, names in NAMES.items()}
-
 # A blank line, or a line break at the end of a sentence. Other breaks only wrap a paragraph.
-_PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)|[ \t\r]*+\n)\s*+"
+PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*+\n)\s*+"
 _WORD = r"[\p{L}\p{N}]+"
 
+# The words that grant a licence, those that deny a grant, and those that make a text a sentence.
+_GRANT = (
+    r"(?:licen[sc]ed|released|distributed|published|available|provided|offered|comes|is)\W++under"
+    r"(?:\W++the\W++terms)?|under\W++the\W++terms|licen[sc]ed|licen[sc]e(?:\W++identifier)?"
+    r"[\"' ]*+[:=]|(?:governed|covered)\W++by|subject\W++to\W++the"
+)
+_DENIAL = r"\b(?:not|never|no longer|nor|cannot)|n['’]t"
+DENIED_GRANT = rf"(?:{_DENIAL})(?:\s++\w++){{0,2}}?\s++(?:{_GRANT})"
+GRANTING_PART = rf"\b(?:\w++\W++){{0,3}}?(?:{_GRANT})(?:(?:[^\w.;!?]|\.(?= ?\d))*+\w++){{0,16}}"
+SENTENCE_WORD = r"(?<!\A)\b(?:the|an?|and|or|of|is|are|was|to|in|on|for|with)\b|\b(?:we|i|not)\b"
+# A document's first paragraph is its title or its header, and counts this many times.
+OPENING_WEIGHT = 4
+
+Templates = Mapping[str, Sequence[str]]
+
 
 def scan_licenses(
     docs: DataFrame,
     model: LicenseModel | None = None,
-    templates: Mapping[str, Sequence[str]] = TEMPLATES,
+    wording: Templates = WORDING,
+    names: Templates = NAMES,
     min_probability: float = 0.5,
     min_containment: float = 0.7,
 ) -> DataFrame:
     """For every row ``doc_id``, ``license``, ``probability``, ``containment`` and ``notices``.
 
     ``notices`` has the confirmed paragraphs in order: their ``paragraph`` number from 0,
-    ``family``, ``probability`` and ``containment``, the share of a template's word pairs that they
-    have. The other columns describe the most probable notice, the first on a tie; a mere
-    reservation of rights yields to any licence. Without a notice, as for a null text, they are
-    "unknown" and nulls.
+    ``family``, ``probability``, ``containment``, the share of a template's word pairs that they
+    have, and ``evidence``, the number of those pairs times the probability. The licence is the
+    family with most evidence in all, but a mere reservation of rights yields to any other. The
+    other columns describe its strongest notice, the first on a tie. Without a notice, as for a null
+    text, they are "unknown" and nulls.
 
     Repeated rows and null ids each get their row, other columns are ignored, and no rows give none.
     """
     model = model or default_model()
-    pairs = {family: [word_pairs(text) for text in texts] for family, texts in templates.items()}
-    template_pairs = _literal(pairs, "map<string, array<array<string>>>")
-
-    def confirmed(grams: Column, number: Column, predicted: Column) -> Column:
-        containment = _containment(grams, F.try_element_at(template_pairs, predicted["family"]))
-        notice = F.struct(
-            number.alias("paragraph"),
-            predicted["family"].alias("family"),
-            predicted["probability"].alias("probability"),
-            containment.alias("containment"),
+
+    def confirmed(paragraph: Column, grams: Column, number: Column, predicted: Column) -> Column:
+        family, probability = predicted["family"], predicted["probability"]
+        quoted = _best_match(grams, wording, family, min_containment)
+        named = _let(
+            _ngrams(_granting_parts(paragraph)),
+            lambda granted: _best_match(granted, names, family, min_containment),
         )
-        is_likely = predicted["probability"] >= min_probability
-        return F.when(is_likely & (predicted["family"] != UNKNOWN), notice)
+
+        def notice(match: Column) -> Column:
+            weight = F.when(number == 0, OPENING_WEIGHT).otherwise(1)
+            return F.struct(
+                number.alias("paragraph"),
+                family.alias("family"),
+                probability.alias("probability"),
+                match["containment"].alias("containment"),
+                (match["pairs"] * probability * weight).alias("evidence"),
+            )
+
+        is_claimed = (probability >= min_probability) & (family != UNKNOWN)
+        return F.when(is_claimed, _let(F.greatest(quoted, named), notice))
 
     def examine(paragraph: Column, number: Column) -> Column:
         return _let(
             _ngrams(paragraph),
-            lambda grams: _let(_predict(model, grams), lambda best: confirmed(grams, number, best)),
+            lambda grams: _let(
+                _predict(model, grams), lambda best: confirmed(paragraph, grams, number, best)
+            ),
         )
 
-    paragraphs = F.split(F.coalesce("text", F.lit("")), _PARAGRAPH_BREAK)
-    notices = F.filter(F.transform(paragraphs, examine), lambda n: n.containment >= min_containment)
-    ranked = F.transform(
-        "notices", lambda n: F.struct(n.family == "proprietary", -n.probability, n.alias("notice"))
-    )
-    best = F.array_min(ranked)["notice"]
+    def standing(family: Column) -> Column:
+        akin = F.filter("notices", lambda notice: notice.family == family)
+        in_all = F.aggregate(akin["evidence"], F.lit(0.0), lambda total, more: total + more)
+        strongest = F.array_min(
+            F.transform(akin, lambda n: F.struct(-n.evidence, n.alias("notice")))
+        )
+        return F.struct(family == "proprietary", -in_all, strongest.notice.alias("notice"))
+
+    paragraphs = F.split(F.coalesce("text", F.lit("")), PARAGRAPH_BREAK)
+    notices = F.filter(F.transform(paragraphs, examine), lambda n: n.containment.isNotNull())
+    best = F.array_min(F.transform(F.array_distinct("notices.family"), standing))["notice"]
     return with_computed(docs.select("doc_id", "text"), notices=notices).select(
         "doc_id",
         F.coalesce(best.family, F.lit(UNKNOWN)).alias("license"),
@@ -75,6 +107,13 @@ def scan_licenses(
     )
 
 
+def _granting_parts(paragraph: Column) -> Column:
+    """The words around each grant that is not denied, or the whole of a title or label."""
+    text = F.regexp_replace(F.lower(paragraph), DENIED_GRANT, "not")
+    grants = F.array_join(F.regexp_extract_all(text, F.lit(GRANTING_PART), 0), " and ")
+    return F.when(text.rlike(SENTENCE_WORD), grants).otherwise(text)
+
+
 def _ngrams(paragraph: Column) -> Column:
     def with_pairs(words: Column) -> Column:
         return F.concat(
@@ -103,11 +142,17 @@ def _predict(model: LicenseModel, grams: Column) -> Column:
     return F.aggregate(weighted, _literal(model.bias, "array<double>"), add, most_probable)
 
 
-def _containment(grams: Column, templates: Column) -> Column:
-    def share(template: Column) -> Column:
-        return F.try_divide(F.size(F.array_intersect(template, grams)), F.size(template))
+def _best_match(grams: Column, templates: Templates, family: Column, least: float) -> Column:
+    """The shared ``pairs`` and the ``containment`` of the family's best template that is met."""
+    pairs = {name: [word_pairs(text) for text in texts] for name, texts in templates.items()}
+
+    def match(template: Column) -> Column:
+        shared = F.size(F.array_intersect(template, grams))
+        containment = F.try_divide(shared, F.size(template))
+        return F.struct(shared.alias("pairs"), containment.alias("containment"))
 
-    return F.array_max(F.transform(templates, share))
+    own = F.try_element_at(_literal(pairs, "map<string, array<array<string>>>"), family)
+    return F.array_max(F.filter(F.transform(own, match), lambda m: m.containment >= least))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
