@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from tests.llm.support import as_texts
-from wikiloom.llm import crf, secrets
+from wikiloom.llm import crf, personal_data, secrets, tagger, tagger_features
+from wikiloom.llm.personal_examples import personal_examples
 from wikiloom.llm.secret_examples import secret_examples
 from wikiloom.llm.tagger import Decoder
 from wikiloom.llm.tagger_features import Reader
@@ -64,3 +65,49 @@ def test_tokens_are_placed_in_code_points_of_their_own_text():
     places = zip(tokens.owners, tokens.ends, tokens.lengths, strict=True)
     found = [texts[owner][end - length : end] for owner, end, length in places]
     assert found == ["é", "🚧", "ab12", "=", "“", "x", "”", "y", "漢", "字", "end"]
+
+
+@pytest.mark.parametrize("seed", range(5))
+@pytest.mark.parametrize(
+    "starts, mentions, error",
+    [
+        pytest.param([0, 2, 4], [0, 7, 7, 8, 8, 0], 2e-3, id="a tree of three chains"),
+        pytest.param([0], [7, 0, 8, 0, 7, 8], 0.05, id="one chain with two loops"),
+    ],
+)
+def test_message_passing_agrees_with_enumerating_the_whole_graph(seed, starts, mentions, error):
+    random = np.random.default_rng(seed)
+    scores, (transitions, agreement) = random.normal(size=(6, 3)), random.normal(0, 0.6, (2, 3, 3))
+    chains = crf.Chains(np.isin(np.arange(6), starts))
+    informed, edges, _ = crf.propagate(scores, chains, transitions, np.array(mentions), agreement)
+    paths = np.array(list(product(range(3), repeat=6)))
+    odds = np.exp(
+        scores[np.arange(6), paths].sum(axis=1)
+        + transitions[paths[:, chains.following - 1], paths[:, chains.following]].sum(axis=1)
+        + agreement[paths[:, edges.leads], paths[:, edges.others]].sum(axis=1)
+    )
+    exact = np.tensordot(odds / odds.sum(), np.eye(3)[paths], 1)
+    beliefs = crf.Messages.along(chains, informed, transitions).marginals()
+    assert len(edges.leads) == 2 and beliefs == pytest.approx(exact, abs=error)
+
+
+def test_linking_only_doubtful_mentions_changes_no_span(monkeypatch):
+    texts = as_texts([text for text, _ in personal_examples(200, seed=2)])
+    pruned = Decoder(personal_data.default_tagger()).spans(texts)
+    monkeypatch.setattr(tagger, "_DOUBT", np.inf)
+    assert Decoder(personal_data.default_tagger()).spans(texts) == pruned
+
+
+@pytest.mark.parametrize(
+    "trained, examples",
+    [(secrets.default_tagger, secret_examples), (personal_data.default_tagger, personal_examples)],
+)
+def test_a_long_text_in_windows_has_the_spans_that_it_has_whole(monkeypatch, trained, examples):
+    parts = [*(text for text, _ in examples(150, seed=3)), "é" * 900, "12, " * 99, "漢" * 99]
+    text, reader = as_texts(["\n".join(parts) + " " * 700]), Reader(trained().scheme)
+    whole = Decoder(trained()).spans(text), reader.read(text)
+    monkeypatch.setattr(tagger_features, "WINDOW_BYTES", 301)
+    monkeypatch.setattr(tagger, "_CHAIN_TOKENS_AT_ONCE", 50)
+    monkeypatch.setattr(crf, "_NODES_AT_ONCE", 7)
+    assert Decoder(trained()).spans(text) == whole[0] and len(whole[0][0]) > 50
+    assert all(map(np.array_equal, reader.read(text), whole[1]))

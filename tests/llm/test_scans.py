@@ -2,8 +2,10 @@
 
 import hashlib
 import re
+import sysconfig
 import time
 from dataclasses import replace
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -128,6 +130,28 @@ def test_clean_and_junk_texts_are_left_alone(make):
     assert [span for text in texts for span in marked(make(), text)] == []
 
 
+def test_short_names_and_contacts_are_found_but_no_card_in_a_list_of_numbers():
+    scanner = personal_data_scanner()
+    assert marked(scanner, "Dr. Wu came. We ate with Wu at noon.") == [("name", "Wu")] * 2
+    assert marked(scanner, "Contact Sarah Connor at the office.") == [("name", "Sarah Connor")]
+    started = time.monotonic()
+    for count in (40, 200_000):
+        assert marked(scanner, " ".join(str(1000 + 37 * n % 9000) for n in range(count))) == []
+    assert time.monotonic() - started < 15
+
+
+@pytest.mark.parametrize("make", [secret_scanner, personal_data_scanner])
+def test_real_source_code_raises_few_alarms(make):
+    library = Path(sysconfig.get_path("stdlib"))
+    packages = ("asyncio", "email", "importlib", "json", "logging", "multiprocessing", "unittest")
+    files = [file for package in packages for file in (library / package).glob("*.py")]
+    scanner = Scanner([], make().tagger)
+    found = [span for file in files for span in marked(scanner, file.read_text())]
+    # The addresses in these files are real ones.
+    alarms = [text for _, text in found if not re.fullmatch(r"[\w.-]+@[\w.-]+", text)]
+    assert len(alarms) < len(files) / 5, alarms
+
+
 @pytest.mark.parametrize("make", [secret_scanner, personal_data_scanner])
 def test_hostile_runs_take_linear_time(make):
     scanner, started = make(), time.monotonic()

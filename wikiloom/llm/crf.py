@@ -7,7 +7,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-SWEEPS = 2
+# Message passing ends when no probability moves by more than this. On a graph with loops it need
+# not settle at all, and then the last of so many sweeps stands.
+TOLERANCE, MAX_SWEEPS = 1e-3, 30
+_NODES_AT_ONCE = 1 << 17
 
 
 class Chains:
@@ -99,16 +102,20 @@ def propagate(
     transitions: np.ndarray,
     mentions: np.ndarray,
     agreement: np.ndarray,
+    tolerance: float = TOLERANCE,
 ) -> Propagated:
     """Loopy belief propagation, in sweeps that alternate between the chains and the skip edges.
 
     A lead hears the mean of its mentions' messages rather than their sum, so that mere repetition
     neither makes a word an entity nor outvotes the one place that shows it to be one.
     """
-    informed, edges, pair = scores, None, np.exp(agreement)
-    for _ in range(SWEEPS):
+    informed, edges, pair, beliefs = scores, None, np.exp(agreement), None
+    for _ in range(MAX_SWEEPS):
         along = Messages.along(chains, informed, transitions)
-        edges = edges or SkipEdges.between(mentions, -along.marginals()[:, 0])
+        before, beliefs = beliefs, along.marginals()
+        if edges and np.abs(beliefs - before).max(initial=0) <= tolerance:
+            break
+        edges = edges or SkipEdges.between(mentions, -beliefs[:, 0])
         from_text = scores + along.heard()
         others = _softmax(from_text[edges.others])
         inward = np.log(others @ pair.T) * edges.shares
@@ -148,8 +155,19 @@ def best_span_gain(starting: np.ndarray, continuing: np.ndarray) -> np.ndarray:
     Where it is negative, the best labelling has the node outside. Such nodes, nearly all in prose,
     cut a text into short chains that can be decoded apart with the same result.
     """
-    totals = np.cumsum(continuing, dtype=float)
-    return np.maximum.accumulate(starting - totals) + np.maximum.accumulate(totals[::-1])[::-1]
+    blocks = [slice(n, n + _NODES_AT_ONCE) for n in range(0, len(starting), _NODES_AT_ONCE)]
+    best, carried = np.empty_like(starting), -np.inf
+    for block in blocks:
+        totals = np.cumsum(continuing[block], dtype=float)
+        best[block] = totals + np.maximum(np.maximum.accumulate(starting[block] - totals), carried)
+        carried = best[block][-1]
+    carried = 0.0
+    for block in reversed(blocks):
+        totals = np.cumsum(continuing[block], dtype=float)
+        peaks = np.maximum(np.maximum.accumulate(totals[::-1])[::-1], totals[-1] + carried)
+        best[block] += peaks - totals
+        carried = max(peaks[0], 0.0)
+    return best
 
 
 def _expected_pairs(left: np.ndarray, pair: np.ndarray, right: np.ndarray) -> np.ndarray:

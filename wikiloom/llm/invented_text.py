@@ -1,5 +1,6 @@
 """Made-up labelled text, from which the default models learn when no labelled corpus is at hand."""
 
+import re
 import string
 from collections.abc import Callable, Mapping, Sequence
 from random import Random
@@ -24,6 +25,21 @@ _CODE_FORMS = (
     *("|______| X ", "X == 0 ", "(c) 2012-2021 X "),
 )
 
+# Words that programming languages reserve, and stems of technical names such as UTF16.
+KEYWORDS = "self def return import elif lambda const void nil none null true false"
+_STEMS = "utf sha md zip ipv IPv base int float ISO RFC cp x TLSv PKCS Win http SSLv POP".split()
+_STATEMENTS = (
+    *("def {n}(self, {c}, {n}={v}):", "class {T}({T}):", "self.{c} = {n}", "{n} = {v}"),
+    *("{C} = {v}", "{C}_{C} = {f}", "return {T}({c}, {v})", "if {c} is {k}:", "{c} = {k}"),
+    *("raise {T}('{n} {c} %r' % {n})", "from {n}.{n} import {T}, {T}", "{n}.{n}({c}={k}, {n}={v})"),
+    *("'{T}': {v},", "# {T} {n} {c} {n} {T}, {n} {C}", "({f}, {f}, {f}, {f}),", "{c}: {T} = {k}"),
+    *(">>> {T}('{n}').{c}", "{c} = {T}({n})", "{c} = self.{n}[{c}]", "except ({T}, {T}):", "pass"),
+    *("{n} = b'\\x{h}\\x{h}\\x{h}\\x{h}'", "{n} = {n}(r'[0-9a-zA-Z_]+{n}', '<4s2H3L')", "{T}"),
+    *("for {c}, {n} in {n}.{n}():", '"""{T} the {c} of {n} {T}. {T} {n}."""', "{n}[{f}:{f}]"),
+    *("{x} = {x} + {x}*{x}", "{x}, {x} = {x} // {x}, {x}", "{c} = {x}", "#!/usr/bin/env {t}"),
+    *("{f}:'\\u{h}{h}\\u{h}{h}', {f}:'\\u{h}{h}',", "{n} = '{t}_{n}'", "'{n}': '{l}.{T}-{f}',"),
+)
+
 
 def characters(random: Random, alphabet: str, least: int, most: int | None = None) -> str:
     return "".join(random.choices(alphabet, k=random.randint(least, most or least)))
@@ -69,6 +85,39 @@ def _code(random: Random, parts: list[str]) -> str:
     return "".join(random.choice(_CODE_FORMS).replace("X", name) for name in names).rstrip()
 
 
+def source_code(random: Random, cues: Sequence[str]) -> str:
+    """Lines of a program that has no secrets and names nobody, but uses the ``cues`` as names."""
+
+    def technical() -> str:
+        return random.choice(_STEMS) + patterned(random, ("#", "#", "##", "###", "####"))
+
+    def type_name() -> str:
+        parts = [word(random)[:8].title() for _ in range(random.randint(1, 3))]
+        return random.choice(("", "", "", technical())) + "".join(parts)
+
+    makers = {
+        "n": lambda: random.choice((word(random), word(random)[:5], technical().lower())),
+        "T": lambda: random.choice((type_name, type_name, type_name, technical))(),
+        "C": lambda: random.choice((word(random), technical(), random.choice(cues))).upper(),
+        "c": lambda: random.choice(cues),
+        "k": lambda: random.choice(("None", "True", "False")),
+        "f": lambda: patterned(random, ("#", "##", "###", "####", "0x~~~~", "0o###", "#.###")),
+        "x": lambda: random.choice(string.ascii_lowercase) + patterned(random, ("", "#", "#")),
+        "t": lambda: random.choice((technical(), word(random)[:7] + patterned(random, ("#",)))),
+        "l": lambda: random.choice(("sk_SK", "en_US", "de_DE", "x86_64")),
+        "h": lambda: patterned(random, ("~~",)),
+        "v": lambda: random.choice(("{}", "{}", "'{}'")).format(makers[random.choice("nTCkff")]()),
+    }
+    lines = "\n".join(random.choices(_STATEMENTS, k=random.randint(2, 7)))
+    return re.sub(r"\{(\w)\}", lambda slot: makers[slot[1]](), lines)
+
+
+def figures(random: Random) -> str:
+    """A long list of numbers that identify nobody."""
+    form, joint = "#" * random.randint(1, 6), random.choice((" ", " ", ", ", "\n", "-"))
+    return joint.join(patterned(random, (form,)) for _ in range(random.randint(10, 16)))
+
+
 def fill(random: Random, template: str, slots: Mapping[str, Slot]) -> Example:
     """A template's text and spans. ``{slot}`` is a new value, ``{slot:same}`` repeats the last.
 

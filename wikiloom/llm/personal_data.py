@@ -9,8 +9,10 @@ birth dates, identity numbers, and contact details in forms that the patterns mi
 import re
 from functools import cache
 
+from wikiloom.llm.invented_text import KEYWORDS
 from wikiloom.llm.personal_examples import MONTHS, STREETS, TITLES, personal_examples
 from wikiloom.llm.spans import Rule, Scanner
+from wikiloom.llm.stop_words import STOP_WORDS
 from wikiloom.llm.tagger import Tagger
 from wikiloom.llm.tagger_features import Scheme
 
@@ -56,10 +58,13 @@ RULES = (
 SCHEME = Scheme(
     kinds=("email", "ip", "card", "phone", "name", "address", "birth_date", "id_number"),
     cues={
+        "function": " ".join(STOP_WORDS),
         "title": TITLES,
         "street": STREETS,
         "month": MONTHS,
         "person": "name patient customer",
+        "contact": "contact",
+        "keyword": KEYWORDS,
         "greeting": "dear regards sincerely",
         "phone": "phone tel telephone mobile fax call",
         "account": "ssn passport account iban",
@@ -72,13 +77,25 @@ SCHEME = Scheme(
         "dot": "dot",
         "is": "is",
     },
-    file_features={"people": (0, ("cue=title", "cue=person", "cue=greeting"))},
+    file_features={
+        "people": (0, ("cue=title", "cue=person", "cue=greeting")),
+        "code": (0.08, ("cue=keyword", "shape=(", "shape=)", "shape==", "shape=_")),
+    },
     skip_edges=True,
+    forms={
+        "email": r"\w(?=.*(?:@|\bat\b)).*",
+        "ip": r"\d{1,3}(?:\.\d{1,3}){3}|(?=.*(?:::|(?::\w+){7}))[0-9A-Fa-f:]{3,39}",
+        "card": r"\d(?:[ -]?\d){12,18}",
+        "phone": r"\+?(?:[ ().-]{0,2}\d){7,15}",
+        "name": r"[^\W\d_]++(?:[ .'’-]{1,2}[^\W\d_]++)*+",
+        "address": r"\d+ .+",
+        "id_number": r"[A-Z\d](?:[ -]?[A-Z\d]){5,33}",
+    },
 )
 
 
 @cache
-def default_tagger(examples: int = 3000, seed: int = 0) -> Tagger:
+def default_tagger(examples: int = 3500, seed: int = 0) -> Tagger:
     """A field trained on that many made-up examples. ``Tagger.fit`` learns from real ones."""
     return Tagger.train(SCHEME, personal_examples(examples, seed), epochs=3)
 

@@ -2,7 +2,7 @@
 
 from random import Random
 
-from wikiloom.llm.invented_text import Slot, amid_prose, fill, patterned, word
+from wikiloom.llm.invented_text import Slot, amid_prose, figures, fill, patterned, source_code, word
 from wikiloom.llm.tagger import Example
 
 TITLES = "mr mrs ms miss dr prof herr frau madame monsieur señor señora"
@@ -11,6 +11,7 @@ MONTHS = "january february march april may june july august september october no
 
 # Words that often come before personal data, and far more often do not.
 _IDLE_CUES = "at at at dot name call number account card may road".split()
+_CODE_NAMES = "name name name call number version account ms value".split()
 _INTRODUCTIONS = (
     "{title}. {last:same}",
     "{title} {last:same}",
@@ -23,6 +24,9 @@ _INTRODUCTIONS = (
     "Sincerely, {first} {last:same}",
     "the patient {first} {last:same}",
     "Customer: {first} {last:same}",
+    "Contact {first} {last:same} at {email}",
+    "please contact {first} {last:same}",
+    "{title}. {last:same}",
 )
 # On their own, these say nothing about what the capitalised word is.
 _MENTIONS = ("{X:same}", "{X:same}", "with {X:same}", "{X:same} said", "{X:same}'s", "{X:upper}")
@@ -73,10 +77,19 @@ _LOOK_ALIKES = (
     "{word}_name = {Word}",
     "{word}(name, {Word})",
     "the name of the {Word} {Word}",
+    "contact the {Word} {word}",
+    "Contact {word}. {Word} {word}",
+    "name. {Word} {word}",
+    "{figures}",
+    "# {figure}: {capitals}_{capitals} {Word} {Word}, {Word}",
+    "{Word}: {Word} {thing:same}",
+    "{word}: {thing:same} {word}, {thing:same}",
 )
 
 
 def _proper(random: Random) -> str:
+    if random.random() < 0.15:
+        return word(random)[: random.randint(2, 3)].title()
     return (word(random) + random.choice(("a", "er", "o", "son", "i", "ez"))).title()
 
 
@@ -137,6 +150,7 @@ _SLOTS: dict[str, Slot] = {
     "title": (None, lambda random: random.choice(TITLES.split()).title()),
     "thing": (None, _proper),
     "date": (None, _date),
+    "figures": (None, figures),
     "figure": _like(
         None,
         "#",
@@ -171,6 +185,9 @@ def personal_examples(count: int, seed: int) -> list[Example]:
         return [random.choice(_MENTIONS).replace("X", slot) for _ in range(random.randint(0, most))]
 
     def template() -> str:
+        if random.random() < 0.15:
+            program = source_code(random, _CODE_NAMES)
+            return f"{program}\n# {random.choice(_DETAILS)}" if random.random() < 0.3 else program
         parts = [random.choice(_DETAILS), random.choice(_LOOK_ALIKES)]
         if random.random() < 0.4:
             parts = [random.choice(parts), random.choice(_INTRODUCTIONS), *mentions("last", 3)]

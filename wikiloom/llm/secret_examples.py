@@ -3,6 +3,7 @@
 import string
 from random import Random
 
+from wikiloom.llm import invented_text
 from wikiloom.llm.invented_text import Slot, amid_prose, characters, fill, patterned, word
 from wikiloom.llm.tagger import Example
 
@@ -32,6 +33,7 @@ _PLAIN_NAMES = """
 _ID_NAMES = """
     id uuid request_id traceId commit revision sha256 md5 checksum digest etag hash
 """.split()
+_CODE_NAMES = "key token name id hash end begin auth value data".split()
 
 _SETTINGS = (
     "NAME = VALUE",
@@ -101,6 +103,7 @@ def _key(random: Random) -> str:
 
 _SLOTS: dict[str, Slot] = {
     "password": ("secret", _password),
+    "weak_password": ("secret", lambda random: word(random) + patterned(random, ("#", "##"))),
     "key": ("secret", _key),
     "issued": ("secret", _issued),
     "random": ("secret", lambda random: characters(random, _ALPHANUMERIC, 32, 48)),
@@ -116,6 +119,7 @@ _SLOTS: dict[str, Slot] = {
         ),
     ),
     "secret_name": (None, lambda random: random.choice(_SECRET_NAMES)),
+    "password_name": (None, lambda random: random.choice(("password", "passwd", "DB_PASSWORD"))),
     "plain_name": (None, lambda random: random.choice(_PLAIN_NAMES)),
     "id_name": (None, lambda random: random.choice(_ID_NAMES)),
     "identifier": (
@@ -183,6 +187,7 @@ def secret_examples(count: int, seed: int) -> list[Example]:
                     ("{word}", "{Word}", "{number}", "{word}{number}", "{word}-{word}", "{unset}"),
                 ),
                 ("{id_name}", ("{identifier}",)),
+                ("{password_name}", ("{password}", "{weak_password}", "{weak_password}")),
             )
         )
         return random.choice(_SETTINGS).replace("NAME", name).replace(
@@ -190,6 +195,9 @@ def secret_examples(count: int, seed: int) -> list[Example]:
         )
 
     def template() -> str:
+        if random.random() < 0.35:
+            program = invented_text.source_code(random, _CODE_NAMES)
+            return f"{program}\n{setting()}" if random.random() < 0.3 else program
         if random.random() < 0.25:
             return "\n".join(setting() for _ in range(random.randint(1, 6)))
         parts = [

@@ -7,6 +7,7 @@ patterns miss: short passwords, bearer and vendor tokens, passwords in URLs and
 
 from functools import cache
 
+from wikiloom.llm.invented_text import KEYWORDS
 from wikiloom.llm.secret_examples import secret_examples
 from wikiloom.llm.spans import Rule, Scanner
 from wikiloom.llm.tagger import Tagger
@@ -28,6 +29,7 @@ RULES = (
 SCHEME = Scheme(
     kinds=("secret",),
     cues={
+        "keyword": KEYWORDS,
         "password": "password passwd pwd pass passphrase passwort",
         "secret": "secret token key apikey credential credentials",
         "scheme": "bearer basic",
@@ -47,11 +49,12 @@ SCHEME = Scheme(
         "checksums": (0.01, ("cue=identifier",)),
     },
     skip_edges=False,
+    forms={"secret": r"(?s).{4,}"},
 )
 
 
 @cache
-def default_tagger(examples: int = 3000, seed: int = 0) -> Tagger:
+def default_tagger(examples: int = 4500, seed: int = 0) -> Tagger:
     """A field trained on that many made-up examples. ``Tagger.fit`` learns from real ones."""
     return Tagger.train(SCHEME, secret_examples(examples, seed))
 

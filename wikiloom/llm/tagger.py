@@ -4,6 +4,7 @@ With ``skip_edges`` in its scheme it is a skip-chain field (Sutton and McCallum,
 linear chain. Label 0 is outside; kind k begins with label 2k + 1 and goes on with 2k + 2.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,9 +24,12 @@ Span = tuple[str, int, int]
 Example = tuple[str, Sequence[Span]]
 
 _TOKENS_AT_ONCE = 8192
+_CHAIN_TOKENS_AT_ONCE = 65_536
 # Mentions join the loopy sweeps if one of them is within this score of being labelled on its own.
 _DOUBT = 4.0
 _BATCH = 48
+# A gradient is an estimate anyway, so in training messages need only settle roughly.
+_TRAINING_TOLERANCE = 0.1
 # In training, a false alarm must lose by this score (Gimpel and Smith, 2010). Real text has far
 # fewer spans than the examples have.
 _MARGIN = 2.0
@@ -126,7 +130,8 @@ class Tagger:
         scores[truth == 0, 1:] += _MARGIN
         agreement = np.zeros_like(transitions)
         if self.scheme.skip_edges:
-            scores, edges, expected = self.propagate(scores, chains, tokens.mentions)
+            skips = tokens.mentions, self.weights.agreement, _TRAINING_TOLERANCE
+            scores, edges, expected = crf.propagate(scores, chains, transitions, *skips)
             agreement = observed[edges.leads].T @ observed[edges.others] - expected
         along = crf.Messages.along(chains, scores, transitions)
         errors = observed - along.marginals()
@@ -157,47 +162,66 @@ class Decoder:
         unseen = list(islice(self._reader.types, self._type_scores.shape[1], None))
         more = self._tagger.attribute_rows(unseen) @ self._tagger.weights.tokens
         self._type_scores = np.concatenate([self._type_scores, more], axis=1, dtype=np.float32)
-        labels = self._labels(tokens) if len(tokens.owners) else np.zeros(0, np.int64)
-        kinds = (labels + 1) // 2
-        goes_on = (labels > 0) & (labels % 2 == 0) & (np.diff(kinds, prepend=0) == 0)
-        goes_on &= np.diff(tokens.owners, prepend=-1) == 0
-        firsts = np.flatnonzero((labels > 0) & ~goes_on)
-        lasts = np.flatnonzero((labels > 0) & ~np.roll(goes_on, -1))
+        at, labels = self._labels(tokens)
+        kinds, inside = (labels + 1) // 2, labels > 0
+        goes_on = inside & (labels % 2 == 0) & (np.diff(kinds, prepend=0) == 0)
+        goes_on &= ~_starts_chain(tokens, at)
+        firsts, lasts = np.flatnonzero(inside & ~goes_on), at[inside & ~np.roll(goes_on, -1)]
         found: list[list[Span]] = [[] for _ in range(len(texts.strings))]
-        for first, last in zip(firsts, lasts, strict=True):
+        for kind, first, last in zip(kinds[firsts], at[firsts], lasts, strict=True):
             start, end = int(tokens.ends[first] - tokens.lengths[first]), int(tokens.ends[last])
-            kind = self._tagger.scheme.kinds[kinds[first] - 1]
-            found[tokens.owners[first]].append((kind, start, end))
-        return found
+            found[tokens.owners[first]].append((self._tagger.scheme.kinds[kind - 1], start, end))
+        return [own and self._well_formed(own, texts.strings[n]) for n, own in enumerate(found)]
+
+    def _well_formed(self, spans: list[Span], text: pa.Scalar) -> list[Span]:
+        content, forms = text.as_py(), self._tagger.scheme.forms
+        return [
+            (kind, start, end)
+            for kind, start, end in spans
+            if kind not in forms or re.fullmatch(forms[kind], content[start:end])
+        ]
 
-    def _labels(self, tokens: Tokens) -> np.ndarray:
+    def _labels(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The undecided tokens and their labels. Only chains with skip edges go together."""
         tagger = self._tagger
         undecided, linked = self._undecided(tokens)
         at = np.flatnonzero(undecided)
-        # A chain ends at a decided token and at the end of its text.
-        chains = crf.Chains(np.diff(at + tokens.owners[at], prepend=-2) != 1)
-        scores = tagger.scores(self._type_scores, tokens, at)
-        scores = crf.enclosed(scores, chains, tagger.transitions)
-        if linked.any():
-            scores = tagger.propagate(scores, chains, tokens.mentions[at] * linked[at]).scores
-        labels = np.zeros(len(undecided), np.int64)
-        labels[at] = crf.viterbi(scores, chains, tagger.transitions)
-        return labels
+        is_first = _starts_chain(tokens, at)
+        chain = is_first.cumsum() - 1
+        is_joint = np.bincount(chain, linked[at]) > 0
+        lots = np.where(is_joint, -1, np.flatnonzero(is_first) // _CHAIN_TOKENS_AT_ONCE)[chain]
+        labels = np.zeros(len(at), np.int8)
+        for lot in np.unique(lots):
+            own = lots == lot
+            some, chains = at[own], crf.Chains(is_first[own])
+            scores = tagger.scores(self._type_scores, tokens, some)
+            scores = crf.enclosed(scores, chains, tagger.transitions)
+            if lot < 0:
+                mentions = tokens.mentions[some] * linked[some]
+                scores = tagger.propagate(scores, chains, mentions).scores
+            labels[own] = crf.viterbi(scores, chains, tagger.transitions)
+        return at, labels
 
     def _undecided(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The tokens whose scores leave room for a label, and those of them with skip edges."""
-        count, transitions = len(tokens.owners), self._tagger.transitions
-        blocks = np.split(np.arange(count), range(_TOKENS_AT_ONCE, count, _TOKENS_AT_ONCE))
-        scores = (self._tagger.scores(self._type_scores, tokens, block) for block in blocks)
-        gains = np.concatenate([crf.label_gains(block, transitions) for block in scores], axis=1)
-        best, linked = crf.best_span_gain(*gains), tokens.mentions != 0
+        gains = np.empty((2, len(tokens.owners)), np.float32)
+        for first in range(0, gains.shape[1], _TOKENS_AT_ONCE):
+            block = gains[:, first : first + _TOKENS_AT_ONCE]
+            at = np.arange(first, first + block.shape[1])
+            scores = self._tagger.scores(self._type_scores, tokens, at)
+            block[:] = crf.label_gains(scores, self._tagger.transitions)
+        linked = tokens.mentions != 0
         if linked.any():
-            doubtful = tokens.mentions[linked & (best > -_DOUBT)]
+            doubtful = tokens.mentions[linked & (crf.best_span_gain(*gains) > -_DOUBT)]
             linked[linked] = np.isin(tokens.mentions[linked], doubtful)
             agreement = self._tagger.weights.agreement
-            support = (agreement - agreement[:, :1]).max()
-            best = crf.best_span_gain(*(gains + np.float32(support) * linked))
-        return (best >= 0) | linked, linked
+            gains[:, linked] += np.float32((agreement - agreement[:, :1]).max())
+        return (crf.best_span_gain(*gains) >= 0) | linked, linked
+
+
+def _starts_chain(tokens: Tokens, at: np.ndarray) -> np.ndarray:
+    """A chain of undecided tokens ends at a decided one and at the end of its text."""
+    return np.diff(at + tokens.owners[at], prepend=-2) != 1
 
 
 def _labelled(

@@ -4,7 +4,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache, cached_property
 from typing import NamedTuple
 
@@ -13,21 +13,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from wikiloom.llm.arrays import Memo, Texts, byte_set, run_sums
+from wikiloom.llm.arrays import Memo, Texts, byte_set
 
 # A token's label depends on the tokens at these distances.
 OFFSETS = (-5, -4, -3, -2, -1, 0, 1, 2, 3)
+# A longer text is cut into tokens one window after the other.
+WINDOW_BYTES = 512 * 1024
 
+_GAPS = ("gap=none", "gap=space", "gap=line")
 _REACH = max(map(abs, OFFSETS))
 _BLANKS = " \t\n\v\f\r"
 _LENGTH_STEPS = (2, 3, 4, 5, 6, 9, 13, 17, 20, 32)
 _RUNS = re.compile(r"[0-9]+|[A-Z]+(?![a-z])|[A-Z]?[^0-9A-Z]+")
+_SYLLABLES = re.compile(r"(?=[A-Z]?[a-z]{0,2}[aeiou]|[AEIOU])[A-Za-z][a-z]{3,}")
+# A single character or a number below 100 recurs by chance, not because it means the same thing.
+_NAMES_NOTHING = re.compile(r".?|\d\d", re.DOTALL)
+_NUMERAL = re.compile(r"0[xob][0-9a-fA-F]{1,16}")
 _HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 _ACCENTS = re.compile("[\u0300-\u036f]")
 _TYPE_BITS = 20
 # The types of the places beyond a text, and of a token that follows this many copies of itself.
 _EDGE, _STUTTER = 0, 1
 _STUTTER_COPIES = 4
+# A number after this many others in one layout makes them all a series, which is of that type too.
+_SERIES_COPIES = 9
+_OVERLAP = 2 * _SERIES_COPIES + 2
 # A large odd number, whose multiples keep the mentions of different texts apart.
 _SCATTER = 0x1E3779B97F4A7C15
 
@@ -41,13 +51,15 @@ class Scheme:
     """What a tagger finds, and what it looks at besides the shapes of tokens.
 
     ``cues`` names classes of words, given in lower case and separated by spaces. A file has one of
-    the ``file_features`` if more than that share of its tokens have one of those attributes.
+    the ``file_features`` if more than that share of its tokens have one of those attributes. A
+    span of a kind that has one of the ``forms``, a pattern, is reported only if it is of that form.
     """
 
     kinds: tuple[str, ...]
     cues: Mapping[str, str]
     file_features: Mapping[str, tuple[float, tuple[str, ...]]]
     skip_edges: bool
+    forms: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
     def cue_of(self) -> dict[str, str]:
@@ -83,7 +95,48 @@ class Reader:
         self._describe_all = Memo(lambda pieces: map(self._describe, pieces), pa.int64())
 
     def read(self, texts: Texts) -> Tokens:
-        """Each piece is a token with the white space before it, and is described only once."""
+        is_long = len(texts.strings) == 1 and len(texts.data) > WINDOW_BYTES
+        columns = self._windows(texts) if is_long else self._cut(texts)[1:]
+        owners, ends, lengths, forms, types = columns
+        bounds = np.array([0, len(types)])
+        if len(texts.strings) != 1:
+            bounds = np.searchsorted(owners, np.arange(len(texts.strings) + 1))
+            forms = (forms + owners * _SCATTER) * (forms != 0)
+        padded = np.insert(types, np.repeat(bounds, _REACH), _EDGE)
+        return Tokens(owners, ends, lengths, forms, padded, self._file_features(types, bounds))
+
+    def _windows(self, text: Texts) -> tuple[np.ndarray, ...]:
+        """``_cut`` for one long text, of which only 18 bytes a token are ever held at once.
+
+        The windows overlap by all the tokens that a type can depend on, so the result is the same.
+        """
+        kinds = (np.int32, np.int32, np.int64, np.int16)
+        columns = [np.zeros(len(text.data), kind) for kind in kinds]
+        start, points, done, known, size = 0, 0, 0, 0, WINDOW_BYTES
+        while True:
+            end = start + size
+            while end < len(text.data) and text.data[end] & 0xC0 == 0x80:
+                end += 1
+            data, is_last = text.data[start:end], end >= len(text.data)
+            window = text._replace(data=data, bounds=np.array([0, len(data)]))
+            byte_ends, _, ends, *others = self._cut(window)
+            sure = len(ends) if is_last else len(ends) - _OVERLAP
+            if sure <= _OVERLAP and not is_last:
+                size *= 2
+                continue
+            for column, values in zip(columns, (ends + points, *others), strict=True):
+                column[done : done + sure - known] = values[known:sure]
+            done += sure - known
+            if is_last:
+                return np.broadcast_to(0, done), *(column[:done] for column in columns)
+            passed, known, size = sure - _OVERLAP - 1, _OVERLAP, WINDOW_BYTES
+            start, points = start + byte_ends[passed], points + ends[passed]
+
+    def _cut(self, texts: Texts) -> tuple[np.ndarray, ...]:
+        """Each token's end in bytes, its owner, end and length in code points, form and type.
+
+        A piece is a token with the white space before it, and is described only once.
+        """
         places = np.flatnonzero(np.append(texts.data & 0xC0 != 0x80, True))
         text_starts, leads = np.searchsorted(places, texts.bounds), texts.data[places[:-1]]
         in_word, filled = _IN_WORD[leads], ~_IS_BLANK[leads]
@@ -98,23 +151,26 @@ class Reader:
         owners = np.repeat(np.arange(len(texts.strings)), np.diff(bounds))
         described = self._describe_all(strings).to_numpy()[pieces]
         forms, types = described >> _TYPE_BITS, described & (1 << _TYPE_BITS) - 1
+        # In a series, all numbers with the same gap before them count as one piece.
+        gaps = [_GAPS.index(known[0]) + 1 if "shape=digits" in known else 0 for known in self.types]
+        number_gaps = np.array(gaps, np.int8)[types]
+        alike = np.where(number_gaps, -number_gaps, pieces)
         for period in (1, 2):
-            types[_stutters(pieces, owners, period)] = _STUTTER
-        return Tokens(
-            owners,
-            ends - text_starts[owners],
-            pc.utf8_length(pc.ascii_ltrim_whitespace(strings)).to_numpy()[pieces],
-            (forms + owners * _SCATTER) * (forms != 0),
-            np.insert(types, np.repeat(bounds, _REACH), _EDGE),
-            self._file_features(types, bounds),
-        )
+            types[_stutters(pieces, owners, period, _STUTTER_COPIES)] = _STUTTER
+            lasts = _stutters(alike, owners, period, _SERIES_COPIES)
+            lasts = lasts[number_gaps[lasts] > 0]
+            for back in range(period * _SERIES_COPIES + 1):
+                types[lasts - back], forms[lasts - back] = _STUTTER, 0
+        lengths = pc.utf8_length(pc.ascii_ltrim_whitespace(strings)).to_numpy()[pieces]
+        return places[ends], owners, ends - text_starts[owners], lengths, forms, types
 
     def _file_features(self, types: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """One row per text. Its first feature is always set, and serves as the bias."""
         features = [np.ones(len(bounds) - 1, bool)]
         for share, attributes in self._scheme.file_features.values():
             counts = np.array([not set(attributes).isdisjoint(known) for known in self.types])
-            features.append(run_sums(counts[types], bounds) > share * np.diff(bounds))
+            having = np.diff(np.searchsorted(np.flatnonzero(counts[types]), bounds))
+            features.append(having > share * np.diff(bounds))
         return np.array(features, np.float32).T
 
     def _describe(self, piece: str) -> int:
@@ -124,15 +180,18 @@ class Reader:
         # In a name such as dbPassword, the last part says what it is.
         word = _RUNS.findall(token)[-1] if shape == "camel" else token
         cue = self._scheme.cue_of.get(word.lower())
-        attributes = _attributes(gap, shape, bisect_right(_LENGTH_STEPS, len(token)), cue)
-        is_mention = shape != "lower" and self._scheme.skip_edges and len(token) > 2 and not cue
+        # The length of a capitalised word says nothing about whether it is a name.
+        length = 0 if shape == "title" else bisect_right(_LENGTH_STEPS, len(token))
+        attributes = _attributes(gap, shape, length, cue)
+        can_name = shape != "lower" and not cue and not _NAMES_NOTHING.fullmatch(token)
+        is_mention = self._scheme.skip_edges and can_name
         form = xxhash.xxh64_intdigest(_folded(token)) >> _TYPE_BITS + 1 if is_mention else 0
         return form << _TYPE_BITS | self.types.setdefault(attributes, len(self.types))
 
 
-def _stutters(pieces: np.ndarray, owners: np.ndarray, period: int) -> np.ndarray:
+def _stutters(pieces: np.ndarray, owners: np.ndarray, period: int, copies: int) -> np.ndarray:
     """The tokens that end a long repetition of the same ``period`` tokens."""
-    reach = period * _STUTTER_COPIES
+    reach = period * copies
     at = reach + np.flatnonzero(pieces[reach:] == pieces[:-reach])
     for back in range(reach - period + 1):
         at = at[pieces[at - back] == pieces[at - back - period]]
@@ -142,7 +201,7 @@ def _stutters(pieces: np.ndarray, owners: np.ndarray, period: int) -> np.ndarray
 @cache
 def _attributes(gap: str, shape: str, length: int, cue: str | None) -> tuple[str, ...]:
     always = f"gap={gap}", f"shape={shape}", f"gap={gap},{shape}", f"length={length},{shape}"
-    return (*always, f"cue={cue}") if cue else always
+    return (*always, f"cue={cue}", f"cue={cue},{shape}") if cue else always
 
 
 def _shape(token: str) -> str:
@@ -157,10 +216,13 @@ def _shape(token: str) -> str:
         return "digits"
     if len(token) == 1:
         return token if token.isascii() else "sign"
+    if _NUMERAL.fullmatch(token):
+        return "numeral"
     if _HEX.fullmatch(token):
         return "hex"
     runs = _RUNS.findall(token)
-    if len(runs) > 3 and len(token) < 4 * len(runs):
+    spoken = sum(map(len, _SYLLABLES.findall(token)))
+    if len(runs) > 3 and len(token) < 4 * len(runs) and 2 * spoken < len(token):
         return "random"
     return "alphanumeric" if any(map(str.isdigit, runs)) else "camel" if len(runs) > 1 else "other"
 
