@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import AWKWARD_TEXTS, DOCUMENTS, documents, split_words
 from tests.support import dicts, frame, plan_of, tuples
-from wikiloom.llm.mixing import Mixture, mix_sources, named_weights, plan_mixture, repeating_weights
+from wikiloom.llm.mixing import (
+    _OFFSET_STEPS,
+    Mixture,
+    mix_sources,
+    named_weights,
+    plan_mixture,
+    repeating_weights,
+)
 from wikiloom.llm.rows import row_key, take_rows, with_rank
 from wikiloom.sources.scratch import stage
 
@@ -65,3 +72,17 @@ def test_chosen_texts_are_shuffled_only_once(spark, set_conf):
         docs, stage(docs.select(row_key(docs).alias("key"), F.lit(2).alias("copies")))
     )
     assert len(taken.collect()) == 4 and plan_of(taken).count("Exchange") == 2
+
+
+def test_copies_are_the_boundaries_that_a_plain_walk_crosses(spark):
+    random = Random(3)
+    docs = documents(spark, ["w " * random.randint(0, 30) for _ in range(300)], tuple("abbc"))
+    seed = F.lit(IN_TURN.seed)
+    drawn = {"tie": F.xxhash64("doc_id", seed), "offset": F.xxhash64("source", seed)}
+    rows = dicts(plan_mixture(docs, IN_TURN).withColumns(drawn))
+    reached = {row["source"]: row["offset"] % _OFFSET_STEPS / _OFFSET_STEPS for row in rows}
+    for row in sorted(rows, key=lambda row: (-row["size"], row["tie"])):
+        before = reached[row["source"]]
+        reached[row["source"]] += row["target"] / row["source_size"]
+        assert row["copies"] == math.floor(reached[row["source"]]) - math.floor(before)
+    assert {row["copies"] for row in rows} == {0, 1, 2, 3}

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.support import DOCUMENTS, clean_text
 from tests.support import dicts, frame
+from wikiloom.llm.alignment import align_tokens
+from wikiloom.llm.decontamination import decontaminate, find_contamination
 from wikiloom.llm.fingerprints import weighted_fingerprints
 from wikiloom.llm.licenses import scan_licenses
 from wikiloom.llm.main_text import extract_main_text
@@ -20,6 +22,7 @@ from wikiloom.llm.secrets import secret_scanner
 from wikiloom.llm.simhash import near_duplicate_groups
 from wikiloom.llm.token_files import read_token_files, write_token_files
 from wikiloom.llm.token_ids import Vocabulary
+from wikiloom.llm.tokenizer_pair import TokenizerPair
 from wikiloom.sources.scratch import scratch_folder, stage
 
 ROWS = [
@@ -35,7 +38,7 @@ ROWS = [
 ]
 CLASHING = """
     row key new counts copies size weight target length offset start piece rank range group first
-    fingerprint digest terms root notices spans shard frame count pos col
+    fingerprint digest terms root notices spans shard frame count pos col found matches block slot
 """.split()
 
 
@@ -45,6 +48,16 @@ def token_round_trip(docs):
     return read_token_files(docs.sparkSession, folder)
 
 
+def aligned(docs):
+    return align_tokens(docs, TokenizerPair("byte_bpe_50k.json", "piece_bpe_32k.model")).documents
+
+
+def against_benchmark(search, docs):
+    items = [(1, clean_text(2)), (1, clean_text(2)), (None, None), (2, "")]
+    benchmark = frame(docs.sparkSession, "item_id long, text string", items)
+    return search(docs, benchmark.withColumns(dict.fromkeys(CLASHING, F.lit("x"))))
+
+
 def run_stage(apply, docs):
     return apply(docs.sparkSession, docs, "unused")
 
@@ -59,9 +72,13 @@ ROW_FOR_ROW = {
     "token_files": token_round_trip,
     "mixing": partial(plan_mixture, mixture=MIXTURE),
     "fingerprints": partial(weighted_fingerprints, samples=4),
+    "alignment": aligned,
+    "contamination": partial(against_benchmark, find_contamination),
 }
 JOBS = ROW_FOR_ROW | {name: partial(run_stage, apply) for name, apply in corpus_pipeline.STAGES}
+JOBS["decontamination"] = partial(against_benchmark, decontaminate)
 KEPT_IDS = {
+    "decontamination": [None, None, 1, 2, 3, 3, -(2**63), 2**63 - 1],
     "quality_rules": [None, 3, 3, 3, -(2**63), 2**63 - 1],
     "simhash_near_dedup": [None, 1, 3, -(2**63), 2**63 - 1],
     "secret_scans": [row[0] for row in ROWS],
@@ -96,6 +113,6 @@ def test_odd_input(outcomes, odd, name):
         assert ids and set(ids) <= {row[0] for row in ROWS}
     else:
         assert ids == sorted(KEPT_IDS.get(name, KEPT_IDS["simhash"]), key=str)
-    if name in dict(corpus_pipeline.STAGES[:-1]):
+    if name in dict(corpus_pipeline.STAGES[:-1]) or name == "decontamination":
         assert columns == odd.dtypes
         assert {row[column] for row in rows for column in CLASHING} == {"x"}

@@ -101,3 +101,11 @@ def test_wide_ids_are_kept_and_damage_is_noticed(spark, tmp_path):
     shard.write_bytes(MAGIC + bytes(64))
     with pytest.raises(Exception, match="not written with this folder's dictionary"):
         read_token_files(spark, str(tmp_path)).collect()
+
+
+def test_a_corpus_of_only_long_documents_gets_a_trained_dictionary(spark, tmp_path):
+    rows = [(number, clean_text(number, 120)) for number in range(300)]
+    assert min(len(text) for _, text in rows) > Compression().sample_chars
+    docs = frame(spark, "doc_id long, text string", rows)
+    write_token_files(docs, str(tmp_path), Vocabulary(FILE, 2))
+    assert zstandard.ZstdCompressionDict((tmp_path / "dictionary").read_bytes()).dict_id()

@@ -75,7 +75,7 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Every row, with all its columns and its own id, as often as ``plan_mixture`` takes it."""
     sampled = _sample(docs.select("doc_id", "source", _size(), row_key(docs).alias("key")), mixture)
-    return take_rows(docs, sampled.select("key", "copies").where(F.col("copies") > 0))
+    return take_rows(docs, sampled.select("key", "copies"))
 
 
 def _size() -> Column:

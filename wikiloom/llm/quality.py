@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from wikiloom.llm.arrays import Texts, byte_set, distinct, per_text, run_sums
 from wikiloom.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from wikiloom.llm.stop_words import STOP_WORDS
-from wikiloom.operators.relational import with_computed
 from wikiloom.sources.scratch import stage
 
 MIN_WORDS = 50
@@ -97,10 +96,9 @@ def assess_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 def keep_good_documents(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns.
 
-    The texts are scanned twice, to learn and to decide, and are neither shuffled nor copied.
+    Each text is measured once and staged with its counts. None is shuffled.
     """
-    rows = docs.select(F.struct("*").alias("row"))
-    measured = with_computed(rows, counts=signals("row.text"))
+    measured = stage(docs.select(F.struct("*").alias("row"), signals("text").alias("counts")))
     counts = F.col("counts")
     probability = _fit(measured).probability(votes(counts))
     return measured.where(~_base_failed(counts) & (probability >= threshold)).select("row.*")

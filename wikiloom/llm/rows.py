@@ -55,14 +55,15 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def take_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """For every row of ``chosen``, that many ``copies`` of the document whose ``row_key`` it has.
+    """Each document as often as ``chosen`` says, which has every row's ``row_key`` and ``copies``.
 
-    Decisions are made on narrow rows; this is the one place where the texts are shuffled.
+    Decisions are made on narrow rows, and the texts meet them in one join. Only rows that are
+    repeated whole, if there are any, have to be reduced to one first.
     """
+    totals = F.sum("copies").cast("int").alias("copies"), (F.count("*") > 1).alias("repeated")
+    wanted = stage(chosen.groupBy("key").agg(*totals).where("copies > 0"))
     keyed = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
-    return (
-        first_per_key(keyed, ["key"], [F.col("key")])
-        .join(chosen, "key")
-        .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
-        .select("row.*")
-    )
+    taken, repeated = keyed.join(wanted.where("NOT repeated"), "key"), wanted.where("repeated")
+    if not repeated.isEmpty():
+        taken = taken.union(first_per_key(keyed.join(repeated, "key"), ["key"], [F.col("key")]))
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wikiloom.llm.arrays import Texts, per_text
 from wikiloom.llm.components import connected_components
 from wikiloom.llm.gray_index import GrayIndex
-from wikiloom.llm.rows import row_key, take_rows
+from wikiloom.llm.rows import row_key
 from wikiloom.operators.relational import lookup
 from wikiloom.sources.scratch import stage, stage_and_count
 
@@ -81,14 +81,22 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of every group, with all its columns: that of the smallest ``doc_id``.
 
-    A null id comes last, and rows with the same id are ordered by a hash of their content.
+    A null id comes last, and rows with the same id are ordered by a hash of their content. The rows
+    are staged with a number each, and are not shuffled while the numbers that go can be broadcast.
     """
-    bits = fingerprint("text", settings.shingle_words)
-    hashed = docs.select("doc_id", row_key(docs).alias("key"), bits.alias("fingerprint"))
-    preference = F.struct(F.isnull("doc_id"), "doc_id", "key")
+    hashed = stage(
+        docs.select(
+            F.struct("*").alias("row"),
+            row_key(docs).alias("key"),
+            fingerprint("text", settings.shingle_words).alias("fingerprint"),
+            F.monotonically_increasing_id().alias("number"),
+        )
+    )
+    preference = F.struct(F.isnull("row.doc_id"), "row.doc_id", "key", "number")
     grouped = _with_groups(hashed, preference, settings)
-    winners = grouped.groupBy("root").agg(F.min("first").alias("best"))
-    return take_rows(docs, winners.select("best.key", F.lit(1).alias("copies")))
+    winners = grouped.groupBy("root").agg(F.min("first")["number"].alias("number"))
+    dropped = stage(hashed.select("number").join(winners, "number", "left_anti"))
+    return hashed.join(dropped, "number", "left_anti").select("row.*")
 
 
 def spanning_links(fingerprints: DataFrame, count: int, settings: SimHash) -> DataFrame:
