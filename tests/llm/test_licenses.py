@@ -52,8 +52,8 @@ def plain_notices(text):
         odds = np.exp(np.sum([model.bias, *map(model.weights.get, grams)], axis=0))
         family, probability = model.families[odds.argmax()], odds.max() / odds.sum()
         granted = re.sub(licenses.DENIED_GRANT, "not", paragraph.lower(), flags=re.ASCII)
-        if re.search(licenses.SENTENCE_WORD, granted):
-            granted = " and ".join(re.findall(licenses.GRANTING_PART, granted, flags=re.ASCII))
+        title = re.match(licenses.TITLE_LINES, granted)[0]
+        granted = " and ".join([title, *re.findall(licenses.GRANTING_PART, granted, re.ASCII)])
         shared = [
             count
             for part, templates in ((paragraph, WORDING), (granted, NAMES))

@@ -30,7 +30,8 @@ _GRANT = (
 _DENIAL = r"\b(?:not|never|no longer|nor|cannot)|n['’]t"
 DENIED_GRANT = rf"(?:{_DENIAL})(?:\s++\w++){{0,2}}?\s++(?:{_GRANT})"
 GRANTING_PART = rf"\b(?:\w++\W++){{0,3}}?(?:{_GRANT})(?:(?:[^\w.;!?]|\.(?= ?\d))*+\w++){{0,16}}"
-SENTENCE_WORD = r"(?<!\A)\b(?:the|an?|and|or|of|is|are|was|to|in|on|for|with)\b|\b(?:we|i|not)\b"
+_IN_SENTENCES = r"(?<!\A)\b(?:the|an?|and|or|of|is|are|was|to|in|on|for|with)\b|\b(?:we|i|not)\b"
+TITLE_LINES = rf"\A(?:(?![^\n]*?(?:{_IN_SENTENCES}))[^\n]++\n?){{0,4}}"
 # A document's first paragraph is its title or its header, and counts this many times.
 OPENING_WEIGHT = 4
 
@@ -108,10 +109,10 @@ def scan_licenses(
 
 
 def _granting_parts(paragraph: Column) -> Column:
-    """The words around each grant that is not denied, or the whole of a title or label."""
+    """Opening lines that are no sentences, and the words around each grant that is not denied."""
     text = F.regexp_replace(F.lower(paragraph), DENIED_GRANT, "not")
-    grants = F.array_join(F.regexp_extract_all(text, F.lit(GRANTING_PART), 0), " and ")
-    return F.when(text.rlike(SENTENCE_WORD), grants).otherwise(text)
+    grants = F.regexp_extract_all(text, F.lit(GRANTING_PART), 0)
+    return F.concat_ws(" and ", F.regexp_extract(text, TITLE_LINES, 0), grants)
 
 
 def _ngrams(paragraph: Column) -> Column:
