@@ -20,6 +20,8 @@ _EXPECTED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long texts otherwise make batches that take hundreds of megabytes outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Read a table by its buckets even if a merge has nothing to join, so that they stay whole.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     # Trust the order within a bucket's one file, so that a merge does not sort it again to join.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # A JSON object may repeat a key; the last value counts.
