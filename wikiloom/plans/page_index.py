@@ -58,8 +58,12 @@ def replace_pages(
 
 def vector_tables(store: Tables) -> list[str]:
     """Every table that has vectors of chunks, in whatever form and of whichever encoder."""
-    columns = {name: store.schema(name).names for name in store if name != tables.DOCUMENT_INDEX}
-    return [n for n, names in columns.items() if "chunk_id" in names and _VECTOR_COLUMNS & {*names}]
+
+    def holds_vectors(table: str) -> bool:
+        names = set(store.schema(table).names)
+        return "chunk_id" in names and "chunk_text" not in names and bool(names & _VECTOR_COLUMNS)
+
+    return [table for table in store if table != tables.DOCUMENT_INDEX and holds_vectors(table)]
 
 
 def drop_vectors(update: Update, chunk_ids: DataFrame, spare: str | None = None) -> None:
