@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, tuples
 from wikiloom.llm import repair_search as search
 from wikiloom.llm.conversations import FAULTS, repair_conversations
 from wikiloom.llm.queries import repair_audit
@@ -102,6 +102,16 @@ def test_odd_and_long_conversations_agree_with_trying_all_edits(spark, set_conf)
     assert found == {id_: plain_audit([row for row in rows if row[0] == id_]) for id_ in found}
 
 
+def test_the_segment_length_changes_no_row_and_short_conversations_need_no_join(spark):
+    random = Random(1)
+    choices = [None, *range(8)], ["system", "user", "assistant", None], ["A.", "B?", "C", " ", None]
+    rows = [(n or None, *map(random.choice, choices)) for n in range(60) for _ in range(9 - n % 9)]
+    whole, cut = (repair_conversations(frame(spark, TURNS, rows), width) for width in (9, 3))
+    for mine, other in zip(whole, cut, strict=True):
+        assert mine.dtypes == other.dtypes and tuples(mine) == tuples(other)
+        assert "Join" not in plan_of(mine)
+
+
 def test_no_turns_give_no_rows(spark):
     turns = frame(spark, TURNS, [])
     assert tuples(repair_audit(turns, turns)) == []

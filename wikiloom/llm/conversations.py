@@ -5,7 +5,8 @@ turn is kept (K, cost 0), given the role that is due (R, 2) or deleted (D, 3), a
 be inserted (I, 2). Blank and duplicate turns must be deleted, and a truncated one that stays costs
 1.
 
-A conversation may hold much of the table, so none is gathered in one task. It is searched in
+A conversation of at most one segment is ordered, judged and searched where one shuffle puts it. A
+longer one may hold much of the table, so it is never gathered in one task. It is searched in
 segments, their summaries are searched in the same way, and the states that this chooses for their
 ends are handed back down. The result is exactly that of one search over all its turns.
 """
@@ -32,6 +33,7 @@ FAULTS = ("blank", "duplicate", "truncated")
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _LEGAL_NEIGHBOURS = ("su", "ua", "au")
+_ORDER = ["turn", "role", "text"]
 _STEP = ["conversation", "place"]
 _MOVES = "array<struct<entry: int, exit: int, cost: long, audit: string, roles: string>>"
 # A turn has at most this many edits: an insert on either side of it, or two after it.
@@ -73,18 +75,15 @@ def repair_conversations(turns: DataFrame, segment_turns: int = 32) -> Repair:
         raise ValueError(f"a segment needs at least two turns, not {segment_turns}")
     texts = [whole_text(name).alias(name) for name in ("role", "text")]
     rows = turns.select("conv_id", F.col("turn").cast("long"), *texts)
-    ending = F.right(F.btrim("text", F.lit(_WHITE_SPACE)), F.lit(1)).alias("ending")
-    rows = rows.select("*", ending, digest(["conv_id", "role", "text"]))
-    numbered = sort_into_ranges(rows, F.col("conv_id"), ["turn", "role", "text"])
-
-    judged = stage(_with_places(_with_faults(numbered), numbered))
-    longest = judged.agg(F.max("steps")).first()[0] or 0
-    steps = judged.select(*_STEP, "steps", _as_step().alias("step"))
-    before = judged.selectExpr("conversation", "place + 1 AS place", "initial AS before")
-    planned = stage(
-        judged.join(_choose_moves(steps, longest, segment_turns), _STEP).join(before, _STEP, "left")
-    )
-    return Repair(_report(planned), _script(planned, numbered))
+    lengths = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ones = stage(lengths.where(F.col("count") > segment_turns))
+    longest = long_ones.agg(F.max("count")).first()[0]
+    if longest is None:
+        return _repair_whole(rows)
+    is_listed = F.equal_null("conv_id", "long_id")
+    whole = _repair_whole(rows.join(long_ones, is_listed, "left_anti"))
+    cut = _repair_in_segments(rows.join(long_ones, is_listed, "left_semi"), longest, segment_turns)
+    return Repair(*map(DataFrame.unionByName, whole, cut))
 
 
 def transcript_digests(script: DataFrame) -> DataFrame:
@@ -120,19 +119,68 @@ def transcript_digests(script: DataFrame) -> DataFrame:
     return in_order.drop("position").mapInArrow(digests, schema)
 
 
+def _repair_whole(rows: DataFrame) -> Repair:
+    """Conversations of at most one segment. A text stays beside its turn, so it needs no join."""
+    in_order = Window.partitionBy("conv_id").orderBy(*_ORDER)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = spread_by(rows, "conv_id").select(
+        (F.row_number().over(in_order).cast("long") - 1).alias("place"),
+        F.count("*").over(whole).alias("steps"),
+        F.lag(_initial()).over(in_order).alias("before"),
+        _initial().alias("initial"),
+        "*",
+    )
+    first = F.min("place").over(Window.partitionBy("conv_id", "role", "text"))
+    judged = placed.withColumn("fault", _fault(F.col("place") > first))
+    turn = F.struct("place", *_ORDER, "before", "initial", "fault", _as_step().alias("step"))
+    listed = judged.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    moves = _cheapest_moves(F.col("turns.step"), F.lit(search.START), F.lit(search.COMPLETE))
+    paired = F.inline_outer(F.arrays_zip("turns", "moves"))
+    planned = listed.withColumn("moves", moves).select("conv_id", paired)
+    planned = planned.select("conv_id", "turns.*", "moves.*")
+    return Repair(_report(planned), _script(planned))
+
+
+def _repair_in_segments(rows: DataFrame, longest: int, width: int) -> Repair:
+    """Conversations of any length. The search sees narrow rows, which the texts join in the end."""
+    numbered = sort_into_ranges(rows, F.col("conv_id"), _ORDER)
+    judged = stage(_with_places(_with_faults(numbered), numbered))
+    steps = judged.select(*_STEP, "steps", _as_step().alias("step"))
+    before = judged.selectExpr("conversation", "place + 1 AS place", "initial AS before")
+    planned = stage(
+        judged.join(_choose_moves(steps, longest, width), _STEP).join(before, _STEP, "left")
+    )
+    texts = numbered.select("number", "row.role", "row.text")
+    return Repair(_report(planned), _script(texts.join(planned, "number")))
+
+
+def _initial() -> Column:
+    return F.left("role", F.lit(1))
+
+
+def _fault(was_said_before: Column) -> Column:
+    ending = F.right(F.btrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
+    return (
+        F.when(ending == "", "blank")
+        .when(was_said_before, "duplicate")
+        .when(~ending.isin(*".!?"), "truncated")
+    )
+
+
 def _with_faults(numbered: DataFrame) -> DataFrame:
     """Each turn without its text, but with its ``fault``."""
-    turns = numbered.select("group", "range", "number", "row.*").drop("text")
-    repeated = turns.groupBy("digest").agg(F.min("number").alias("first"), F.count("*").alias("n"))
-    fault = (
-        F.when(F.col("ending") == "", "blank")
-        .when(F.col("number") > F.col("first"), "duplicate")
-        .when(~F.col("ending").isin(*".!?"), "truncated")
-    )
-    return lookup(turns, repeated.where("n > 1"), "digest", "left").select(
+    turns = numbered.select("group", "range", "number", "row.*")
+    turns = turns.select(
         *("group", "range", "number", "conv_id", "turn"),
-        F.left("role", F.lit(1)).alias("initial"),
-        fault.alias("fault"),
+        digest(["conv_id", "role", "text"]),
+        _initial().alias("initial"),
+        _fault(F.lit(False)).alias("if_first"),
+        _fault(F.lit(True)).alias("if_later"),
+    )
+    repeated = turns.groupBy("digest").agg(F.min("number").alias("first"), F.count("*").alias("n"))
+    return lookup(turns, repeated.where("n > 1"), "digest", "left").selectExpr(
+        *("group", "range", "number", "conv_id", "turn", "initial"),
+        "if(number > first, if_later, if_first) AS fault",
     )
 
 
@@ -165,17 +213,22 @@ def _as_step() -> Column:
     )
 
 
-def _choose_moves(steps: DataFrame, longest: int, width: int) -> DataFrame:
-    """The move that each step has in the cheapest repair of its conversation."""
+def _cheapest_moves(segment: Column, entry: Column, exit: Column) -> Column:
     kind = to_arrow_type(DataType.fromDDL(_MOVES))
 
-    def summarize(segments: pa.Array) -> pa.Array:
-        return pa.array([search.as_one_step(tuple(each)) for each in segments.to_pylist()])
-
     def solve(segments: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
         asked = map(tuple, segments.to_pylist()), entries.to_pylist(), exits.to_pylist()
         return pa.array([plan.moves for plan in map(search.cheapest_plan, *asked)], kind)
 
+    return F.arrow_udf(solve, _MOVES)(segment, entry, exit)
+
+
+def _choose_moves(steps: DataFrame, longest: int, width: int) -> DataFrame:
+    """The move that each step has in the cheapest repair of its conversation."""
+
+    def summarize(segments: pa.Array) -> pa.Array:
+        return pa.array([search.as_one_step(tuple(each)) for each in segments.to_pylist()])
+
     in_order = F.sort_array(F.collect_list(F.struct("place", "step")))["step"].alias("segment")
     segments = steps.groupBy("conversation", "steps", F.expr(f"place div {width} AS number")).agg(
         in_order
@@ -193,7 +246,7 @@ def _choose_moves(steps: DataFrame, longest: int, width: int) -> DataFrame:
         segments = segments.join(ends, _STEP, "left").fillna(outermost)
     else:
         segments = segments.withColumns({end: F.lit(state) for end, state in outermost.items()})
-    moves = F.posexplode_outer(F.arrow_udf(solve, _MOVES)("segment", "entry", "exit"))
+    moves = F.posexplode_outer(_cheapest_moves(*map(F.col, ("segment", "entry", "exit"))))
     solved = segments.select(*_STEP, moves.alias("within", "move"))
     return solved.selectExpr("conversation", f"place * {width} + within AS place", "move.*")
 
@@ -209,9 +262,8 @@ def _report(planned: DataFrame) -> DataFrame:
     )
 
 
-def _script(planned: DataFrame, numbered: DataFrame) -> DataFrame:
-    edits = numbered.select("number", "row.role", "row.text").join(planned, "number")
-    edits = edits.select("*", F.posexplode(F.split("audit", "")).alias("within", "edit"))
+def _script(planned: DataFrame) -> DataFrame:
+    edits = planned.select("*", F.posexplode(F.split("audit", "")).alias("within", "edit"))
     is_own = F.col("edit") != "I"
     initial = F.substring("roles", F.col("within") + 1, 1)
     given_role = F.when(initial == "u", "user").otherwise("assistant")
