@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wikiloom.plans import answer, curate, embed, ingest, purge, refresh, resources
+from wikiloom.plans import answer, curate, embed, ingest, purge, refresh, resource_merges, resources
 from wikiloom.queries import all_queries
 from wikiloom.session import build_session, prepare
 from wikiloom.settings import Settings
@@ -81,6 +81,8 @@ def _purge(spark: SparkSession, options: argparse.Namespace, settings: Settings)
 def _land(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
     """Crawl every configured resource into a raw table of its own, or into typed tables."""
     job = resources.load_resources if options.typed else ingest.land_resources
+    if options.merge:
+        job = resource_merges.merge_resources
     job(Store(spark, options.store), settings.source, *_server_and_spaces(spark, options, settings))
 
 
@@ -180,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
 
     embedding.add_argument("--changed-only", action="store_true", help="keep vectors still valid")
     landing.add_argument("--typed", action="store_true", help="infer parent and child tables")
+    landing.add_argument("--merge", action="store_true", help="merge into such tables by key")
     asking.add_argument("--cache", help="folder that keeps generated answers for later runs")
     given = asking.add_mutually_exclusive_group(required=True)
     given.add_argument("--question", action="append", help="a question; may be repeated")

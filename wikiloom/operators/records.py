@@ -66,7 +66,9 @@ def with_payloads(items: DataFrame, records: DataFrame) -> DataFrame:
     return joined.withColumn("payload", F.coalesce("payload", "item"))
 
 
-def find_pages(items: DataFrame, json_column: str = "item", parsed: str | None = None) -> DataFrame:
+def find_pages(
+    items: DataFrame, json_column: str = "item", parsed: str | None = None, whole: bool = False
+) -> DataFrame:
     """Add the ``page`` that each item holds, with its ``id`` and ``title`` as text.
 
     ``found_by`` names the first rule that matched, and is null if none did:
@@ -76,7 +78,8 @@ def find_pages(items: DataFrame, json_column: str = "item", parsed: str | None =
     * ``scan``: another value or list element does, the first in written order.
 
     ``reason`` says why the item cannot be loaded, and is null if it can. If the JSON has been
-    parsed already, ``parsed`` names that column.
+    parsed already, ``parsed`` names that column. A page has the fields that ``read_fields`` needs,
+    or with ``whole`` is a variant of all that it came with.
     """
     json, value, members = F.col(json_column), F.col("_value"), F.col("_members")
     is_page = member(value, "id").isNotNull()
@@ -98,7 +101,7 @@ def find_pages(items: DataFrame, json_column: str = "item", parsed: str | None =
     )
     page_id = scalar_text(F.col("_page.id"))
     found = {
-        "page": F.col("_page"),
+        "page": F.coalesce("_self", "_named", "_scan") if whole else F.col("_page"),
         "id": page_id,
         "title": scalar_text(F.col("_page.title")),
         "found_by": F.when(F.isnotnull("_self"), "self")

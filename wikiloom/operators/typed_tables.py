@@ -40,11 +40,15 @@ class TooManyPlaces(ValueError):
 
 @dataclass(frozen=True)
 class Field:
-    """The values of one ``type`` that rows have under ``keys``."""
+    """The values of one ``type`` that rows have under ``keys``.
+
+    Their ``column`` differs from their ``name`` only if that is empty or, case aside, taken.
+    """
 
     name: str
     keys: Keys
     type: str
+    column: str
 
 
 @dataclass(frozen=True)
@@ -55,36 +59,49 @@ class Shape:
     lists: tuple[Keys, ...]
     fields: tuple[Field, ...]
 
+    @classmethod
+    def from_json(cls, saved: dict) -> "Shape":
+        """The inverse of ``dataclasses.asdict``, also after JSON has made lists of the tuples."""
+        fields = (Field(**field | {"keys": tuple(field["keys"])}) for field in saved["fields"])
+        return cls(saved["name"], tuple(map(tuple, saved["lists"])), tuple(fields))
+
 
 def infer_shapes(
-    records: DataFrame, name: str, max_places: int = DEFAULT_MAX_PLACES
+    records: DataFrame, name: str, max_places: int = DEFAULT_MAX_PLACES, known: Iterable[Shape] = ()
 ) -> list[Shape]:
     """The tables that hold every ``record``, a variant. The first, ``name``, has the records.
 
     Equally common types are decided alphabetically. Where different keys give one name, as those
     of ``{"a__b": 1, "a": {"b": 2}}`` do, the later in key order gets a number after it. More than
     ``max_places`` combinations of place and type are refused.
+
+    Shapes that are ``known`` from earlier records only grow. Their tables and columns keep their
+    names, types and order whatever is commonest now, so that no query over them breaks.
     """
-    tables: dict[tuple[Keys, ...], dict[Keys, Counter]] = {(): defaultdict(Counter)}
+    earlier = {shape.lists: shape for shape in known}
+    tables = {lists: defaultdict(Counter) for lists in ((), *earlier)}
     for (path, kind), count in _count_values(records, max_places).items():
         *lists, keys = _split_at_lists(path + (None,) * (kind == "array"))
         for depth in range(len(lists)):
             tables.setdefault(tuple(lists[: depth + 1]), defaultdict(Counter))
         if kind in SCALAR_TYPES:
             tables[tuple(lists)][keys][kind] += count
-    ordered = sorted(tables)
-    names = distinct_names(SEPARATOR.join((name, *sum(lists, ()))) for lists in ordered)
-    return [
-        Shape(name, lists, _fields(tables[lists]))
-        for name, lists in zip(names, ordered, strict=True)
-    ]
+    added = sorted(tables.keys() - earlier.keys())
+    wanted = (SEPARATOR.join((name, *sum(lists, ()))) for lists in added)
+    names = distinct_names(wanted, (shape.name for shape in earlier.values()))
+    bare = (Shape(name, lists, ()) for name, lists in zip(names, added, strict=True))
+    reserved = ["", *LINKS, *records.drop("record").columns]
+    shapes = [_grown(shape, tables[shape.lists], reserved) for shape in (*earlier.values(), *bare)]
+    if sum(len(shape.fields) or 1 for shape in shapes[1:]) + len(shapes[0].fields) > max_places:
+        raise TooManyPlaces(f"the tables of {name} have grown beyond {max_places} places and types")
+    return shapes
 
 
 def typed_rows(records: DataFrame, shape: Shape) -> DataFrame:
     """The rows of one table, from records that have a ``record`` and a ``_row_path``.
 
     The records' other columns are repeated in every table. A child row also has its parent's path
-    and its index in the list. A column is renamed only if its name is empty or, case aside, taken.
+    and its index in the list.
     """
     carried = [name for name in records.columns if name not in ("record", ROW_PATH)]
     rows = records.select(*carried, ROW_PATH, as_object(F.col("record")).alias("record"))
@@ -106,15 +123,14 @@ def typed_rows(records: DataFrame, shape: Shape) -> DataFrame:
     rows = rows.withColumns({at: value_at(F.col("record"), keys) for keys, at in places.items()})
     dated = {field.keys for field in shape.fields if field.type == "timestamp"}
 
-    def typed(field: Field, name: str) -> Column:
+    def typed(field: Field) -> Column:
         found = F.col(places[field.keys])
         value = scalar_as(found, field.type)
         if field.type == "string" and field.keys in dated:
             value = F.when(scalar_as(found, "timestamp").isNull(), value)
-        return value.alias(name, metadata={_RULE_NAME: field.name})
+        return value.alias(field.column, metadata={_RULE_NAME: field.name})
 
-    names = distinct_names((field.name for field in shape.fields), ["", *links], str.lower)
-    return rows.select(*links, *map(typed, shape.fields, names))
+    return rows.select(*links, *map(typed, shape.fields))
 
 
 def cells(table: DataFrame, *carried: str) -> DataFrame:
@@ -204,12 +220,22 @@ def _split_at_lists(path: Sequence[str | None]) -> list[Keys]:
     return parts
 
 
-def _fields(columns: dict[Keys, Counter]) -> tuple[Field, ...]:
-    usual, others = [], []
-    for keys, counts in sorted(columns.items()):
+def _grown(shape: Shape, found: dict[Keys, Counter], reserved: Sequence[str]) -> Shape:
+    """``shape`` with a further field for each place and type that was ``found`` and has none."""
+    usual, others, held = [], [], defaultdict(set)
+    for field in shape.fields:
+        held[field.keys].add(field.type)
+    for keys, counts in sorted(found.items()):
         name = SEPARATOR.join(keys)
-        commonest, *rest = sorted(sorted(counts), key=counts.get, reverse=True)
-        usual.append((name, keys, commonest))
-        others += [(f"{name}{SEPARATOR}v_{kind}", keys, kind) for kind in rest]
-    names = distinct_names(name for name, _, _ in usual + others)
-    return tuple(Field(name, *field[1:]) for name, field in zip(names, usual + others, strict=True))
+        kinds = sorted(sorted(counts.keys() - held[keys]), key=counts.get, reverse=True)
+        if not held[keys]:
+            usual.append((name, keys, kinds.pop(0)))
+        others += [(f"{name}{SEPARATOR}v_{kind}", keys, kind) for kind in kinds]
+    new = usual + others
+    names = distinct_names((name for name, _, _ in new), (field.name for field in shape.fields))
+    columns = distinct_names(names, [*reserved, *(f.column for f in shape.fields)], str.lower)
+    added = (
+        Field(name, keys, kind, column)
+        for name, (_, keys, kind), column in zip(names, new, columns, strict=True)
+    )
+    return Shape(shape.name, shape.lists, (*shape.fields, *added))

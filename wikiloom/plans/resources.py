@@ -56,7 +56,7 @@ def load_resources(
                 update.drop(table)
                 del listed[table]
         names = distinct_names((s.name for _, s, _ in found), (n for _, n in listed.values()))
-        stored = distinct_names(map(_folder_name, names), update, str.lower)
+        stored = distinct_names((folder_name(f"typed_{name}") for name in names), update, str.lower)
         for (resource, shape, rows), name, table in zip(found, names, stored, strict=True):
             logger.info("Writing %s with %d inferred columns", table, len(shape.fields))
             listed[table], written[table] = (resource, name), rows
@@ -69,5 +69,6 @@ def resource_tables(store: Tables) -> dict[str, DataFrame]:
     return {name: store.read(table) for table, (_, name) in store.progress(_TYPED, {}).items()}
 
 
-def _folder_name(name: str) -> str:
-    return re.sub(r"\W", "_", f"typed_{name}", flags=re.ASCII)[:_LONGEST_FOLDER_NAME]
+def folder_name(name: str) -> str:
+    """An inferred table's name, as far as a folder on any file system can have it."""
+    return re.sub(r"\W", "_", name, flags=re.ASCII)[:_LONGEST_FOLDER_NAME]

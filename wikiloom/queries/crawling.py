@@ -5,9 +5,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikiloom.operators.records import find_pages, split_batches
 from wikiloom.operators.relational import lookup
 from wikiloom.operators.typed_tables import ROW_PATH, cells
-from wikiloom.plans import tables
+from wikiloom.plans import resource_merges, tables
 from wikiloom.plans.ingest import ingest, land, land_resources
 from wikiloom.plans.purge import purge
 from wikiloom.plans.resources import SPACE_KEY, load_resources, resource_tables
@@ -64,6 +65,30 @@ def infer_resource_tables(
     return reduce(DataFrame.union, listings).withColumnsRenamed(shown)
 
 
+def merge_resource_tables(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Merge the connector's pages, then the crawl, by key into inferred parent and child tables.
+
+    A record replaces the stored one with all its child rows, and pages that the crawl missed stay.
+    A column keeps the type that was commonest in the load that first brought it. The result lists
+    every value of the merged tables, with its record's key and its index in each list above it.
+    """
+    store, spaces = Store(spark, output), read_table(spark, data_dir, "wiki_spaces")
+    items = split_batches(read_table(spark, data_dir, "raw_pages", spread=True))
+    found = find_pages(items, whole=True).where(F.isnotnull("found_by"))
+    pages = found.withColumnsRenamed({"id": "record_key", "page": "record"})
+    resource_merges.merge_records(store, {"pages": pages}, ["raw_id", "position"])
+    resource_merges.merge_resources(store, settings.source, saved_server(spark, data_dir), spaces)
+    shown = {resource_merges.RECORD_KEY: "record_key", SPACE_KEY: "space_key", ROW_PATH: "row_path"}
+    listings = (
+        cells(table, *shown).select(F.lit(name).alias("table_name"), "*")
+        for resource in sorted({"pages", *(each.name for each in settings.source.resources)})
+        for name, table in resource_merges.merged_tables(store, resource).items()
+    )
+    return reduce(DataFrame.union, listings).withColumnsRenamed(shown)
+
+
 def crawl_restart(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
