@@ -112,6 +112,12 @@ def test_the_segment_length_changes_no_row_and_short_conversations_need_no_join(
         assert "Join" not in plan_of(mine)
 
 
+def test_more_gaps_than_a_long_holds_give_the_largest_long(spark):
+    turns = frame(spark, TURNS, [(1, turn, "user", "Hi.") for turn in (-(2**63), 5, 2**63 - 1)])
+    for figures in (repair_conversations(turns).report, repair_audit(turns, turns)):
+        assert tuples(figures, "gaps") == [(2**63 - 1,)]
+
+
 def test_no_turns_give_no_rows(spark):
     turns = frame(spark, TURNS, [])
     assert tuples(repair_audit(turns, turns)) == []

@@ -14,7 +14,7 @@ ends are handed back down. The result is exactly that of one search over all its
 import hashlib
 from collections.abc import Iterator
 from itertools import groupby
-from operator import itemgetter
+from operator import add, itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,6 +30,7 @@ from wikiloom.operators.relational import digest, lookup, spread_by
 from wikiloom.sources.scratch import stage
 
 FAULTS = ("blank", "duplicate", "truncated")
+FIGURES = ("gaps", *FAULTS, "illegal", "cost")
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _LEGAL_NEIGHBOURS = ("su", "ua", "au")
@@ -39,6 +40,8 @@ _MOVES = "array<struct<entry: int, exit: int, cost: long, audit: string, roles:
 # A turn has at most this many edits: an insert on either side of it, or two after it.
 _EDITS_PER_TURN = 3
 _DIGESTS_PER_BATCH = 2000
+# Turn numbers can lie further apart than a long can say.
+_LARGEST_FIGURE = 2**63 - 1
 
 
 class Repair(NamedTuple):
@@ -47,7 +50,7 @@ class Repair(NamedTuple):
     ``report`` has a row for each ``conv_id``: its ``gaps`` in the turn numbers, its turns with each
     of the ``FAULTS``, its ``illegal`` neighbours, and the ``cost`` of its repair. ``script`` has
     one for each ``edit``, in the order of ``position``, with the ``turn``, ``role`` and ``text``
-    that it leaves, and the ``fault`` that the turn had.
+    that it leaves, the ``fault`` that the turn had, and its share in each of those ``FIGURES``.
     """
 
     report: DataFrame
@@ -79,34 +82,43 @@ def repair_conversations(turns: DataFrame, segment_turns: int = 32) -> Repair:
     long_ones = stage(lengths.where(F.col("count") > segment_turns))
     longest = long_ones.agg(F.max("count")).first()[0]
     if longest is None:
-        return _repair_whole(rows)
-    is_listed = F.equal_null("conv_id", "long_id")
-    whole = _repair_whole(rows.join(long_ones, is_listed, "left_anti"))
-    cut = _repair_in_segments(rows.join(long_ones, is_listed, "left_semi"), longest, segment_turns)
-    return Repair(*map(DataFrame.unionByName, whole, cut))
+        script = _repair_whole(rows)
+    else:
+        is_listed = F.equal_null("conv_id", "long_id")
+        short, long = (rows.join(long_ones, is_listed, how) for how in ("left_anti", "left_semi"))
+        script = _repair_whole(short).unionByName(_repair_in_segments(long, longest, segment_turns))
+    totals = (F.coalesce(F.try_sum(name), F.lit(_LARGEST_FIGURE)).alias(name) for name in FIGURES)
+    return Repair(script.groupBy("conv_id").agg(*totals), script)
 
 
 def transcript_digests(script: DataFrame) -> DataFrame:
-    """Each conversation's edits as its ``audit``, and the ``repaired_sha256`` of its turns.
+    """Each conversation's ``FIGURES``, its edits as its ``audit``, and its ``repaired_sha256``.
 
     That is the digest of the lines ``role:text``. A digest cannot be put together from parts, so
     one task reads a conversation's turns, but only one batch of them at a time.
     """
-    figures = StructType.fromDDL("audit string, repaired_sha256 string")
+    figures = StructType.fromDDL(" long, ".join([*FIGURES, "audit string, repaired_sha256 string"]))
     schema = StructType([script.schema["conv_id"], *figures]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
+    def values(column: pa.Array) -> list:
+        is_plain = pa.types.is_integer(column.type) and not column.null_count
+        return column.to_numpy().tolist() if is_plain else column.to_pylist()
+
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        rows = (row for batch in batches for row in zip(*map(values, batch.columns), strict=True))
         finished = []
         for conv_id, edits in groupby(rows, itemgetter(0)):
             audit, sha256, separator = bytearray(), hashlib.sha256(), b""
-            for _, edit, line in edits:
+            totals = [0] * len(FIGURES)
+            for _, edit, line, *shares in edits:
                 audit += edit
+                totals = list(map(add, totals, shares))
                 if line is not None:
                     sha256.update(separator + line)
                     separator = b"\n"
-            finished.append((conv_id, audit.decode(), sha256.hexdigest()))
+            totals = [min(total, _LARGEST_FIGURE) for total in totals]
+            finished.append((conv_id, *totals, audit.decode(), sha256.hexdigest()))
             if len(finished) == _DIGESTS_PER_BATCH:
                 yield pa.record_batch([*zip(*finished, strict=True)], arrow_schema)
                 finished = []
@@ -114,19 +126,20 @@ def transcript_digests(script: DataFrame) -> DataFrame:
             yield pa.record_batch([*zip(*finished, strict=True)], arrow_schema)
 
     line = F.when(F.col("edit") != "D", F.concat_ws(":", "role", "text")).cast("binary")
-    lines = script.select("conv_id", "position", F.col("edit").cast("binary"), line.alias("line"))
+    edit = F.col("edit").cast("binary")
+    lines = script.select("conv_id", "position", edit, line.alias("line"), *FIGURES)
     in_order = spread_by(lines, "conv_id").sortWithinPartitions("conv_id", "position")
     return in_order.drop("position").mapInArrow(digests, schema)
 
 
-def _repair_whole(rows: DataFrame) -> Repair:
+def _repair_whole(rows: DataFrame) -> DataFrame:
     """Conversations of at most one segment. A text stays beside its turn, so it needs no join."""
     in_order = Window.partitionBy("conv_id").orderBy(*_ORDER)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = spread_by(rows, "conv_id").select(
         (F.row_number().over(in_order).cast("long") - 1).alias("place"),
         F.count("*").over(whole).alias("steps"),
-        F.lag(_initial()).over(in_order).alias("before"),
+        F.lag(F.struct("turn", _initial().alias("initial"))).over(in_order).alias("before"),
         _initial().alias("initial"),
         "*",
     )
@@ -137,21 +150,17 @@ def _repair_whole(rows: DataFrame) -> Repair:
     moves = _cheapest_moves(F.col("turns.step"), F.lit(search.START), F.lit(search.COMPLETE))
     paired = F.inline_outer(F.arrays_zip("turns", "moves"))
     planned = listed.withColumn("moves", moves).select("conv_id", paired)
-    planned = planned.select("conv_id", "turns.*", "moves.*")
-    return Repair(_report(planned), _script(planned))
+    return _script(planned.select("conv_id", "turns.*", "moves.*"))
 
 
-def _repair_in_segments(rows: DataFrame, longest: int, width: int) -> Repair:
+def _repair_in_segments(rows: DataFrame, longest: int, width: int) -> DataFrame:
     """Conversations of any length. The search sees narrow rows, which the texts join in the end."""
     numbered = sort_into_ranges(rows, F.col("conv_id"), _ORDER)
     judged = stage(_with_places(_with_faults(numbered), numbered))
     steps = judged.select(*_STEP, "steps", _as_step().alias("step"))
-    before = judged.selectExpr("conversation", "place + 1 AS place", "initial AS before")
-    planned = stage(
-        judged.join(_choose_moves(steps, longest, width), _STEP).join(before, _STEP, "left")
-    )
-    texts = numbered.select("number", "row.role", "row.text")
-    return Repair(_report(planned), _script(texts.join(planned, "number")))
+    before = judged.selectExpr("conversation", "place + 1 AS place", "(turn, initial) AS before")
+    planned = judged.join(_choose_moves(steps, longest, width), _STEP).join(before, _STEP, "left")
+    return _script(numbered.select("number", "row.role", "row.text").join(planned, "number"))
 
 
 def _initial() -> Column:
@@ -251,22 +260,18 @@ def _choose_moves(steps: DataFrame, longest: int, width: int) -> DataFrame:
     return solved.selectExpr("conversation", f"place * {width} + within AS place", "move.*")
 
 
-def _report(planned: DataFrame) -> DataFrame:
-    numbers = F.max("turn").cast("decimal(20)") - F.min("turn") + 1
-    is_legal = F.concat("before", "initial").isin(*_LEGAL_NEIGHBOURS)
-    return planned.groupBy("conv_id").agg(
-        F.zeroifnull(numbers - F.count_distinct("turn")).try_cast("long").alias("gaps"),
-        *(F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS),
-        F.count_if(~is_legal).alias("illegal"),
-        F.sum("cost").alias("cost"),
-    )
-
-
 def _script(planned: DataFrame) -> DataFrame:
     edits = planned.select("*", F.posexplode(F.split("audit", "")).alias("within", "edit"))
     is_own = F.col("edit") != "I"
     initial = F.substring("roles", F.col("within") + 1, 1)
     given_role = F.when(initial == "u", "user").otherwise("assistant")
+    skipped = F.col("turn").cast("decimal(20)") - F.col("before.turn") - 1
+    found = {
+        "gaps": F.least(F.greatest(skipped, F.lit(0)), F.lit(_LARGEST_FIGURE)),
+        **{fault: F.col("fault") == fault for fault in FAULTS},
+        "illegal": ~F.concat("before.initial", "initial").isin(*_LEGAL_NEIGHBOURS),
+    }
+    inserts_cost = (F.length("audit") - 1) * search.COSTS["I"]
     return edits.select(
         "conv_id",
         (F.col("place") * _EDITS_PER_TURN + F.col("within")).alias("position"),
@@ -275,4 +280,6 @@ def _script(planned: DataFrame) -> DataFrame:
         F.when(F.col("edit").isin("I", "R"), given_role).otherwise(F.col("role")).alias("role"),
         F.when(is_own, F.col("text")).otherwise("").alias("text"),
         F.when(is_own, F.col("fault")).alias("fault"),
+        *(F.zeroifnull(F.when(is_own, n.cast("long"))).alias(name) for name, n in found.items()),
+        F.when(is_own, F.col("cost") - inserts_cost).otherwise(search.COSTS["I"]).alias("cost"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wikiloom.llm import personal_data, secrets
 from wikiloom.llm.alignment import align_tokens
-from wikiloom.llm.conversations import repair_conversations, transcript_digests
+from wikiloom.llm.conversations import FIGURES, repair_conversations, transcript_digests
 from wikiloom.llm.decontamination import find_contamination
 from wikiloom.llm.licenses import scan_licenses
 from wikiloom.llm.main_text import extract_main_text
@@ -120,10 +120,9 @@ def repair_audit(turns: DataFrame, expected: DataFrame) -> DataFrame:
 
     A conversation without turns has zeros, no edits and the digest of the empty text.
     """
-    repair = repair_conversations(turns)
-    parts = expected.select("conv_id").unionByName(repair.report, allowMissingColumns=True)
-    parts = parts.unionByName(transcript_digests(repair.script), allowMissingColumns=True)
-    defaults = dict.fromkeys(repair.report.columns[1:], F.lit(0))
+    audited = transcript_digests(repair_conversations(turns).script)
+    parts = expected.select("conv_id").unionByName(audited, allowMissingColumns=True)
+    defaults = dict.fromkeys(FIGURES, F.lit(0))
     defaults |= {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit(""), 256)}
     return parts.groupBy("conv_id").agg(
         *(F.coalesce(F.max(name), default).alias(name) for name, default in defaults.items())
