@@ -110,6 +110,7 @@ def test_the_segment_length_changes_no_row_and_short_conversations_need_no_join(
     for mine, other in zip(whole, cut, strict=True):
         assert mine.dtypes == other.dtypes and tuples(mine) == tuples(other)
         assert "Join" not in plan_of(mine)
+    assert plan_of(whole.digests).count("Exchange") == 1
 
 
 def test_more_gaps_than_a_long_holds_give_the_largest_long(spark):

@@ -51,10 +51,13 @@ class Repair(NamedTuple):
     of the ``FAULTS``, its ``illegal`` neighbours, and the ``cost`` of its repair. ``script`` has
     one for each ``edit``, in the order of ``position``, with the ``turn``, ``role`` and ``text``
     that it leaves, the ``fault`` that the turn had, and its share in each of those ``FIGURES``.
+    ``digests`` is the report with the edits as an ``audit``, and the ``repaired_sha256`` of the
+    lines ``role:text``.
     """
 
     report: DataFrame
     script: DataFrame
+    digests: DataFrame
 
     @property
     def turns(self) -> DataFrame:
@@ -82,20 +85,22 @@ def repair_conversations(turns: DataFrame, segment_turns: int = 32) -> Repair:
     long_ones = stage(lengths.where(F.col("count") > segment_turns))
     longest = long_ones.agg(F.max("count")).first()[0]
     if longest is None:
-        script = _repair_whole(rows)
+        script = in_order = _repair_whole(rows)
     else:
         is_listed = F.equal_null("conv_id", "long_id")
         short, long = (rows.join(long_ones, is_listed, how) for how in ("left_anti", "left_semi"))
-        script = _repair_whole(short).unionByName(_repair_in_segments(long, longest, segment_turns))
+        whole, segmented = _repair_whole(short), _repair_in_segments(long, longest, segment_turns)
+        gathered = spread_by(segmented, "conv_id").sortWithinPartitions("conv_id", "position")
+        script, in_order = whole.unionByName(segmented), whole.unionByName(gathered)
     totals = (F.coalesce(F.try_sum(name), F.lit(_LARGEST_FIGURE)).alias(name) for name in FIGURES)
-    return Repair(script.groupBy("conv_id").agg(*totals), script)
+    return Repair(script.groupBy("conv_id").agg(*totals), script, _digests(in_order))
 
 
-def transcript_digests(script: DataFrame) -> DataFrame:
-    """Each conversation's ``FIGURES``, its edits as its ``audit``, and its ``repaired_sha256``.
+def _digests(script: DataFrame) -> DataFrame:
+    """``Repair.digests`` from a script in which each conversation's edits follow each other.
 
-    That is the digest of the lines ``role:text``. A digest cannot be put together from parts, so
-    one task reads a conversation's turns, but only one batch of them at a time.
+    A digest cannot be put together from parts, so one task reads a conversation's turns, but only
+    one batch of them at a time.
     """
     figures = StructType.fromDDL(" long, ".join([*FIGURES, "audit string, repaired_sha256 string"]))
     schema = StructType([script.schema["conv_id"], *figures]).toNullable()
@@ -127,13 +132,14 @@ def transcript_digests(script: DataFrame) -> DataFrame:
 
     line = F.when(F.col("edit") != "D", F.concat_ws(":", "role", "text")).cast("binary")
     edit = F.col("edit").cast("binary")
-    lines = script.select("conv_id", "position", edit, line.alias("line"), *FIGURES)
-    in_order = spread_by(lines, "conv_id").sortWithinPartitions("conv_id", "position")
-    return in_order.drop("position").mapInArrow(digests, schema)
+    return script.select("conv_id", edit, line.alias("line"), *FIGURES).mapInArrow(digests, schema)
 
 
 def _repair_whole(rows: DataFrame) -> DataFrame:
-    """Conversations of at most one segment. A text stays beside its turn, so it needs no join."""
+    """Conversations of at most one segment. A text stays beside its turn, so it needs no join.
+
+    All edits of a conversation are generated from one row, so they come together and in order.
+    """
     in_order = Window.partitionBy("conv_id").orderBy(*_ORDER)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = spread_by(rows, "conv_id").select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wikiloom.llm import personal_data, secrets
 from wikiloom.llm.alignment import align_tokens
-from wikiloom.llm.conversations import FIGURES, repair_conversations, transcript_digests
+from wikiloom.llm.conversations import FIGURES, repair_conversations
 from wikiloom.llm.decontamination import find_contamination
 from wikiloom.llm.licenses import scan_licenses
 from wikiloom.llm.main_text import extract_main_text
@@ -120,7 +120,7 @@ def repair_audit(turns: DataFrame, expected: DataFrame) -> DataFrame:
 
     A conversation without turns has zeros, no edits and the digest of the empty text.
     """
-    audited = transcript_digests(repair_conversations(turns).script)
+    audited = repair_conversations(turns).digests
     parts = expected.select("conv_id").unionByName(audited, allowMissingColumns=True)
     defaults = dict.fromkeys(FIGURES, F.lit(0))
     defaults |= {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit(""), 256)}
