@@ -7,10 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, tuples
+from wikiloom.operators.evolution import SchemaConflict
 from wikiloom.operators.typed_tables import ROW_PATH, TooManyPlaces, cells
-from wikiloom.plans.resource_merges import RECORD_KEY, merge_records, merged_tables
+from wikiloom.plans.resource_merges import RECORD_KEY, merge_records, merged_tables, release_held
+from wikiloom.settings import DriftPolicy
 from wikiloom.sources.store import Store
 
+HOLD_ALL = DriftPolicy("hold", "hold", "hold")
+
 
 @pytest.fixture
 def load(spark, tmp_path):
@@ -98,3 +102,55 @@ def test_a_refused_load_changes_nothing_and_unkeyed_records_are_kept(spark, load
     store = Store(spark, tmp_path)
     assert values(merged_tables(store, "things")) == before
     assert tuples(store.read("unkeyed_things")) == [("A", 1, '{"lost":1}')]
+
+
+def test_records_that_drift_are_held_with_their_reasons_and_change_no_table(spark, load, tmp_path):
+    usual = {"n": 1, "parts": [{"tag": "x"}]}
+    before = load(("typed", usual), policy=HOLD_ALL)
+    after = load(
+        ("fits", {"n": 2, "null": None, "empty": {}}),
+        ("typed", {"n": "one", "parts": [{"tag": 1}, {"tag": 2}, {"tag": "y", "size": 0.5}]}),
+        ("deep", {"a": {"b": {"c": {"d": {"e": {"f": [[True]]}}}}}}),
+        ("ids", {"by_id": {str(n): n for n in range(50)}}),
+        policy=HOLD_ALL,
+        max_places=10,
+    )
+    assert [rows.dtypes for rows in after.values()] == [rows.dtypes for rows in before.values()]
+    assert values(after) == values(before) | {("things", "fits", "", "n", 2)}
+    store = Store(spark, tmp_path)
+    assert tuples(store.read("held_things"), RECORD_KEY) == [("deep",), ("ids",), ("typed",)]
+    assert set(tuples(store.read("drift_things").drop("action"))) == {
+        ("typed", "things", "n", "string", "new_type", 1),
+        ("typed", "things__parts", "tag", "bigint", "new_type", 2),
+        ("typed", "things__parts", "size", "double", "new_column", 1),
+        ("deep", "things__a__b__c__d__e__f__value", "value", "boolean", "new_table", 1),
+        *(("ids", "things", f"by_id__{n}", "bigint", "new_column", 1) for n in range(50)),
+    }
+
+
+def test_releasing_held_records_undoes_no_later_load_or_deletion(spark, load, tmp_path):
+    def released(**options):
+        store = Store(spark, tmp_path)
+        release_held(store, ["things", "never_loaded"], **options)
+        held, drift = store.read("held_things"), store.read("drift_things").where("action = 'hold'")
+        assert tuples(held, RECORD_KEY) == tuples(drift, RECORD_KEY)
+        return {(key, *cell) for _, key, _, *cell in values(merged_tables(store, "things"))}
+
+    load(*((key, {"n": 1}) for key in ("mended", "deleted", "retyped")))
+    drifting = [(key, {"n": 2.0}) for key in ("mended", "deleted", "retyped")]
+    load(*drifting, ("wider", {"m": 4}), policy=HOLD_ALL)
+    load(("mended", {"n": 3}), ("deleted", None), policy=HOLD_ALL)
+    settled = {("mended", "n", 3), ("wider", "m", 4)}
+    assert released(policy=DriftPolicy(new_type="hold")) == settled | {("retyped", "n", 1)}
+    assert released() == settled | {("retyped", "n__v_double", 2.0)}
+    assert Store(spark, tmp_path).count("held_things") == 0
+
+
+def test_refused_drift_fails_the_whole_load_and_says_where(spark, load, tmp_path):
+    before, policy = values(load(("1", {"n": 1}))), DriftPolicy("refuse", "hold")
+    with pytest.raises(SchemaConflict, match="new_table things__list.value bigint of record 3"):
+        load(("1", {"n": 5}), ("2", {"m": 1}), ("3", {"list": [1]}), policy=policy)
+    store = Store(spark, tmp_path)
+    assert values(merged_tables(store, "things")) == before and "held_things" not in store
+    with pytest.raises(ValueError, match="accept, hold and refuse"):
+        DriftPolicy(new_type="drop")

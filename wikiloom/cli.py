@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,10 +83,16 @@ def _land(spark: SparkSession, options: argparse.Namespace, settings: Settings)
     """Crawl every configured resource into a raw table of its own, or into typed tables."""
     job = resources.load_resources if options.typed else ingest.land_resources
     if options.merge:
-        job = resource_merges.merge_resources
+        job = partial(resource_merges.merge_resources, policy=settings.drift)
     job(Store(spark, options.store), settings.source, *_server_and_spaces(spark, options, settings))
 
 
+def _release(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+    """Merge the records that were held back, as far as the policy on drift now allows."""
+    names = (resource.name for resource in settings.source.resources)
+    resource_merges.release_held(Store(spark, options.store), names, policy=settings.drift)
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
     """List the folders of earlier versions, which can be removed once nobody reads them."""
     for folder in Store(spark, options.store).unused_folders():
@@ -163,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     building, refreshing, purging = command(_build), command(_refresh), command(_purge)
     asking, querying = command(_ask), command(_query, store_required=False)
     landing = command(_land)
+    command(_release)
     command(_unused)
 
     for each in (ingesting, building, refreshing, purging, landing):

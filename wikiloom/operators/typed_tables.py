@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wikiloom.functions.json_values import SCALAR_TYPES, as_object, json_type, scalar_as, value_at
+from wikiloom.functions.json_values import SCALAR_TYPES, as_object, scalar_as, value_at
+from wikiloom.operators.json_nodes import open_containers, root_nodes
 from wikiloom.sources.catalog import literal, quoted
 from wikiloom.sources.scratch import stage
 
@@ -26,8 +27,6 @@ SEPARATOR = "__"
 ROW_PATH, PARENT_PATH, LIST_INDEX = LINKS = ("_row_path", "_parent_path", "_list_index")
 DEFAULT_MAX_PLACES = 5000
 
-# The records are opened this many levels deep in one job. Whatever lies deeper takes another.
-_LEVELS_PER_JOB = 5
 # The key of a column's metadata that has its name by the rule, which Parquet may not allow.
 _RULE_NAME = "inferred_name"
 
@@ -171,18 +170,10 @@ def distinct_names(
 
 
 def _count_values(records: DataFrame, max_places: int) -> Counter:
-    """How many scalars and empty containers of each type lie at each path.
-
-    A path lists keys, with None for the step into a list.
-    """
-    counts = Counter()
-    nodes = records.select(
-        F.array().cast("array<string>").alias("path"),
-        F.lit("object").alias("type"),
-        as_object(F.col("record")).alias("unopened"),
-    )
+    """How many scalars and empty containers of each type lie at each path."""
+    counts, nodes = Counter(), root_nodes(records)
     while True:
-        nodes = _open_containers(nodes, _LEVELS_PER_JOB)
+        nodes = open_containers(nodes)
         found = nodes.groupBy("path", "type", F.isnull("unopened")).count().take(max_places + 1)
         counts.update({(tuple(path), kind): n for path, kind, is_leaf, n in found if is_leaf})
         if max(len(found), len(counts)) > max_places:
@@ -192,27 +183,6 @@ def _count_values(records: DataFrame, max_places: int) -> Counter:
         nodes = stage(nodes.where(F.isnotnull("unopened")))
 
 
-def _open_containers(nodes: DataFrame, levels: int) -> DataFrame:
-    """Put its members in place of every object and list that has any, ``levels`` times over."""
-
-    def unnamed(element: Column) -> Column:
-        return F.struct(F.lit(None).cast("string").alias("key"), as_object(element).alias("value"))
-
-    members = F.coalesce(
-        F.map_entries(F.col("unopened").try_cast("map<string, variant>")),
-        F.transform(F.col("unopened").try_cast("array<variant>"), unnamed),
-    )
-    path = F.expr("if(member IS NULL, path, array_append(path, member.key)) AS path")
-    kind = F.coalesce(json_type(F.col("member.value")), "type").alias("type")
-    for _ in range(levels):
-        nodes = (
-            nodes.select("path", "type", F.explode_outer(members).alias("member"))
-            .select(path, kind, "member.value")
-            .selectExpr("path", "type", "if(type IN ('object', 'array'), value, NULL) AS unopened")
-        )
-    return nodes
-
-
 def _split_at_lists(path: Sequence[str | None]) -> list[Keys]:
     parts: list[Keys] = [()]
     for key in path:

@@ -2,13 +2,14 @@
 
 A load may bring any part of a resource. Each of its records replaces the stored one together with
 all its child rows, at every depth, and the other records stay. The tables follow the records: a new
-key adds a column and a new list a table, while a column never changes its name or its type.
+key adds a column and a new list a table, while a column never changes its name or its type. A
+``DriftPolicy`` can hold back or refuse the records that would make the tables grow.
 
 Every table of a resource is bucketed by the key of the record that its rows came from. So child
 rows are replaced without looking for their parents, and only the load is shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -28,8 +29,9 @@ from wikiloom.operators.typed_tables import (
 from wikiloom.plans.ingest import Crawl
 from wikiloom.plans.merging import in_buckets, merge
 from wikiloom.plans.resources import SPACE_KEY, folder_name
+from wikiloom.plans.screening import ACCEPT_ALL, held_table, screen
 from wikiloom.session import concurrently
-from wikiloom.settings import WikiSource
+from wikiloom.settings import DriftPolicy, WikiSource
 from wikiloom.sources.scratch import scratch_scope, stage
 from wikiloom.sources.store import Store, Tables, Update
 from wikiloom.sources.wiki import WikiServer
@@ -44,10 +46,11 @@ def merge_resources(
     server: WikiServer,
     spaces: DataFrame,
     max_places: int = DEFAULT_MAX_PLACES,
+    policy: DriftPolicy = ACCEPT_ALL,
 ) -> None:
     """Crawl each resource and merge its records. Of several with one key, the last listed wins."""
     loads = {r.name: Crawl(source.at(r), server, spaces).records(r) for r in source.resources}
-    merge_records(store, loads, ["response_id", "position"], max_places)
+    merge_records(store, loads, ["response_id", "position"], max_places, policy)
 
 
 def merge_records(
@@ -55,6 +58,7 @@ def merge_records(
     loads: Mapping[str, DataFrame],
     arrival: Sequence[str],
     max_places: int = DEFAULT_MAX_PLACES,
+    policy: DriftPolicy = ACCEPT_ALL,
 ) -> None:
     """Merge a load into the tables ``merged_NAME`` and ``merged_NAME__LIST`` of each resource.
 
@@ -64,21 +68,26 @@ def merge_records(
 
     All tables change together or not at all, and merging a load again changes nothing.
     """
-    with scratch_scope(store.spark), store.update() as update:
 
-        def examine(resource: str) -> tuple[DataFrame, list[Shape]]:
-            latest = _latest(update, resource, loads[resource], arrival)
-            known = _shapes(update, resource).values()
-            return latest, infer_shapes(_present(latest), resource, max_places, known)
+    def latest(update: Update, resource: str) -> DataFrame:
+        return _latest(update, resource, loads[resource], arrival)
 
-        examined = concurrently(store.spark, *(partial(examine, resource) for resource in loads))
-        merges = {}
-        for resource, (latest, shapes) in zip(loads, examined, strict=True):
-            leaving = latest.select(RECORD_KEY)
-            for table, shape in _save_shapes(update, resource, shapes, [*update, *merges]).items():
-                rows = typed_rows(_present(latest), shape)
-                merges[table] = partial(merge, update, table, rows, [RECORD_KEY], deleted=leaving)
-        concurrently(store.spark, *merges.values())
+    _merge_all(store, list(loads), latest, max_places, policy)
+
+
+def release_held(
+    store: Store,
+    resources: Iterable[str],
+    max_places: int = DEFAULT_MAX_PLACES,
+    policy: DriftPolicy = ACCEPT_ALL,
+) -> None:
+    """Merge the records that were held back, as far as ``policy`` now lets them in."""
+
+    def held(update: Update, resource: str) -> DataFrame:
+        return update.read(held_table(resource))
+
+    waiting = [resource for resource in resources if store.count(held_table(resource))]
+    _merge_all(store, waiting, held, max_places, policy)
 
 
 def merged_tables(store: Tables, resource: str) -> dict[str, DataFrame]:
@@ -90,6 +99,30 @@ def merged_tables(store: Tables, resource: str) -> dict[str, DataFrame]:
     }
 
 
+def _merge_all(
+    store: Store,
+    resources: Sequence[str],
+    load_of: Callable[[Update, str], DataFrame],
+    max_places: int,
+    policy: DriftPolicy,
+) -> None:
+    with scratch_scope(store.spark), store.update() as update:
+
+        def examine(resource: str) -> tuple[DataFrame, list[Shape]]:
+            known = list(_shapes(update, resource).values())
+            latest = screen(update, resource, load_of(update, resource), RECORD_KEY, known, policy)
+            return latest, infer_shapes(_present(latest), resource, max_places, known)
+
+        examined = concurrently(store.spark, *(partial(examine, each) for each in resources))
+        merges = {}
+        for resource, (latest, shapes) in zip(resources, examined, strict=True):
+            leaving = latest.select(RECORD_KEY)
+            for table, shape in _save_shapes(update, resource, shapes, [*update, *merges]).items():
+                rows = typed_rows(_present(latest), shape)
+                merges[table] = partial(merge, update, table, rows, [RECORD_KEY], deleted=leaving)
+        concurrently(store.spark, *merges.values())
+
+
 def _latest(update: Update, resource: str, load: DataFrame, arrival: Sequence[str]) -> DataFrame:
     load = stage(load.select(F.col("record_key").cast("string"), "space_key", *arrival, "record"))
     unkeyed = load.where(F.isnull("record_key")).withColumn("payload", F.to_json("record"))

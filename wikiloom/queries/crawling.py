@@ -1,5 +1,6 @@
 """Crawling the wiki and loading the crawl."""
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,12 @@ from wikiloom.operators.relational import lookup
 from wikiloom.operators.typed_tables import ROW_PATH, cells
 from wikiloom.plans import resource_merges, tables
 from wikiloom.plans.ingest import ingest, land, land_resources
+from wikiloom.plans.merging import columns_of
 from wikiloom.plans.purge import purge
 from wikiloom.plans.resources import SPACE_KEY, load_resources, resource_tables
+from wikiloom.plans.screening import drift_table
 from wikiloom.queries.inputs import filled_store, saved_crawl, saved_server
-from wikiloom.settings import DEFAULTS, Settings
+from wikiloom.settings import DEFAULTS, DriftPolicy, Settings
 from wikiloom.sources.frontier import Frontier
 from wikiloom.sources.inputs import read_table
 from wikiloom.sources.store import Store
@@ -75,11 +78,9 @@ def merge_resource_tables(
     every value of the merged tables, with its record's key and its index in each list above it.
     """
     store, spaces = Store(spark, output), read_table(spark, data_dir, "wiki_spaces")
-    items = split_batches(read_table(spark, data_dir, "raw_pages", spread=True))
-    found = find_pages(items, whole=True).where(F.isnotnull("found_by"))
-    pages = found.withColumnsRenamed({"id": "record_key", "page": "record"})
-    resource_merges.merge_records(store, {"pages": pages}, ["raw_id", "position"])
-    resource_merges.merge_resources(store, settings.source, saved_server(spark, data_dir), spaces)
+    server = saved_server(spark, data_dir)
+    _merge_connector_pages(store, data_dir, settings.drift)
+    resource_merges.merge_resources(store, settings.source, server, spaces, policy=settings.drift)
     shown = {resource_merges.RECORD_KEY: "record_key", SPACE_KEY: "space_key", ROW_PATH: "row_path"}
     listings = (
         cells(table, *shown).select(F.lit(name).alias("table_name"), "*")
@@ -89,6 +90,28 @@ def merge_resource_tables(
     return reduce(DataFrame.union, listings).withColumnsRenamed(shown)
 
 
+def hold_drifting_records(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Merge the connector's pages into the crawl's typed tables, holding back those that drift.
+
+    The crawl defines the tables. A page that needs another table, column or type is set aside, and
+    its crawled version stays. Every page has its number of ``stored_values``, null if no version
+    of it is stored. A page that is held has a row for each place and type that did not fit.
+    """
+    store, spaces = Store(spark, output), read_table(spark, data_dir, "wiki_spaces")
+    pages = tuple(each for each in settings.source.resources if each.name == "pages")
+    source, key = replace(settings.source, resources=pages), resource_merges.RECORD_KEY
+    resource_merges.merge_resources(store, source, saved_server(spark, data_dir), spaces)
+    _merge_connector_pages(store, data_dir, DriftPolicy("hold", "hold", "hold"))
+    values = (cells(table, key) for table in resource_merges.merged_tables(store, "pages").values())
+    stored = reduce(DataFrame.union, values).groupBy(key)
+    texts = (key, "table_name", "column_name", "value_type", "change")
+    drift = columns_of(store, drift_table("pages"), " string, ".join([*texts, "n_values long"]))
+    counted = stored.agg(F.count("column_name").alias("stored_values"))
+    return counted.join(drift, key, "full").withColumnRenamed(key, "record_key")
+
+
 def crawl_restart(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -193,3 +216,10 @@ def purge_deleted_pages(
     names = (tables.PAGES, tables.HIERARCHY, tables.CHUNKS, tables.VECTORS)
     store = filled_store(spark, data_dir, output, *names)
     return purge(store, saved_crawl(spark, data_dir, settings), cautious=False)
+
+
+def _merge_connector_pages(store: Store, data_dir: str, policy: DriftPolicy) -> None:
+    items = split_batches(read_table(store.spark, data_dir, "raw_pages", spread=True))
+    found = find_pages(items, whole=True).where(F.isnotnull("found_by"))
+    pages = found.withColumnsRenamed({"id": "record_key", "page": "record"})
+    resource_merges.merge_records(store, {"pages": pages}, ["raw_id", "position"], policy=policy)

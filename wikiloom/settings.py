@@ -95,6 +95,23 @@ class WikiSource:
         )
 
 
+@dataclass(frozen=True)
+class DriftPolicy:
+    """What a merge does with a record that needs a new table, column or type of a column.
+
+    It can ``accept`` it and grow the tables, ``hold`` it back and merge the other records, or
+    ``refuse`` the whole load. Where a record needs several changes, the strictest action counts.
+    """
+
+    new_table: str = "accept"
+    new_column: str = "accept"
+    new_type: str = "accept"
+
+    def __post_init__(self) -> None:
+        if not {*vars(self).values()} <= {"accept", "hold", "refuse"}:
+            raise ValueError(f"the actions on drift are accept, hold and refuse, not as in {self}")
+
+
 @dataclass(frozen=True)
 class Chunking:
     """How many words a chunk holds, and how many of them it shares with the one before."""
@@ -252,6 +269,7 @@ class Settings:
     candidates: Candidates = Candidates()
     content_chunking: ContentChunking = ContentChunking()
     compression: Compression = Compression()
+    drift: DriftPolicy = DriftPolicy()
 
     @classmethod
     def load(cls, path: str | None = None) -> Settings:
@@ -278,6 +296,7 @@ class Settings:
             Candidates.named(**sections.pop("candidates", {})),
             ContentChunking(**sections.pop("content_chunking", {})),
             Compression(**sections.pop("compression", {})),
+            DriftPolicy(**sections.pop("drift", {})),
         )
         if sections:
             raise ValueError(f"unknown sections in {path}: {', '.join(sections)}")
