@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 from tests.llm.support import AWKWARD_TEXTS, LOWER, clean_text, documents
 from tests.support import dicts, frame, plan_of, tuples
 from wikiloom.llm import queries, suffix_array
-from wikiloom.llm.decontamination import decontaminate, find_contamination, leaked_items
+from wikiloom.llm.decontamination import (
+    decontaminate,
+    find_contamination,
+    leaked_items,
+    search_suffix_index,
+    write_suffix_index,
+)
 from wikiloom.llm.suffix_array import SuffixArray
 
 ITEMS = "item_id long, text string"
@@ -88,6 +94,22 @@ def test_quoting_documents_go_and_long_or_periodic_quotes_are_measured_whole(spa
     assert decontaminate(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_an_index_that_was_written_in_parts_finds_what_the_texts_do(spark, tmp_path):
+    items = [(n, clean_text(n, 3)) for n in range(4)] + [(None, "la la"), (5, None)]
+    quotes = [f"{a} and {b}" for (_, a), (_, b) in zip(items, items[1:], strict=False)]
+    rows = [*enumerate([*quotes, "la " * 800_000, *AWKWARD_TEXTS]), *[(None, quotes[0])] * 2]
+    parts = [frame(spark, "doc_id long, text string", part) for part in (rows[:2], [], rows[2:])]
+    folders = [str(tmp_path / str(number)) for number in range(len(parts))]
+    for part, folder in zip(parts, folders, strict=True):
+        write_suffix_index(part.coalesce(1).selectExpr("*", "0 AS shard", "0 AS numbers"), folder)
+    index, benchmark = spark.read.parquet(*folders), frame(spark, ITEMS, items)
+    expected = tuples(find_contamination(parts[0].union(parts[2]), benchmark))
+    assert index.count() > 2 and sum(len(row[-1]) == 2 for row in expected) >= 4
+    for block_bytes in (300, 10**6):
+        assert tuples(search_suffix_index(index, benchmark, block_bytes=block_bytes)) == expected
+    assert tuples(search_suffix_index(spark.read.parquet(folders[1]), benchmark)) == []
+
+
 def test_the_query_agrees_with_a_table_of_windows_on_the_given_documents(spark, small):
     owners, expected = defaultdict(set), []
     for item in dicts(queries.read_corpus(spark, small, "benchmark")):

@@ -2,12 +2,15 @@
 
 Each task cuts its documents into shards, sorts the suffixes of a shard's words, and looks up every
 suffix of every benchmark item by binary search. The corpus stays where it is and nothing is
-shuffled. The benchmark travels, in blocks of a checked size, and each block takes one pass.
+shuffled. The benchmark travels, in blocks of a checked size, and each block takes one pass. The
+arrays can also be kept as a table, so that later benchmarks need neither the texts nor a sort.
 
 A word is a run of digits, letters and characters beyond ASCII, with A to Z in lower case.
 """
 
 import string
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from wikiloom.llm.arrays import Texts, byte_set, slices, whole_text
 from wikiloom.llm.suffix_array import Matches, SuffixArray
@@ -27,6 +32,16 @@ _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 _SPANS = "array<struct<start: long, end: long>>"
 _MATCHES = "array<struct<item_id: string, words: long, start: long, item_start: long>>"
+_FOUND = f"struct<n_words: long, spans: {_SPANS}, matches: {_MATCHES}>"
+_N_HIT = "aggregate(spans, 0L, (words, span) -> words + span.end - span.start) AS n_hit"
+_SHARD = "vocabulary array<string>, numbers binary, suffixes binary"
+_STORED_NUMBER = np.dtype("<i4")
+# A stored shard takes megabytes, and Parquet would gather a hundred before it measured them.
+_FEW_SHARDS_PER_GROUP = {
+    "parquet.block.size": 16 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 # What an item takes in a block besides its id and text.
 _ITEM_BYTES = 32
 
@@ -51,6 +66,13 @@ class _Words(NamedTuple):
     def owners(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, places, "right") - 1
 
+    def suffixes(self, order: np.ndarray | None = None) -> SuffixArray:
+        """The lowest symbols end the texts, one each, so that no match runs into the next."""
+        count = len(self.bounds) - 1
+        symbols = self.numbers + np.int32(count)
+        symbols[self.bounds[1:] - 1] = np.arange(count)
+        return SuffixArray(symbols, order)
+
 
 class _Block(NamedTuple):
     """Some items, and for each of their words the ``widths`` of its item's windows."""
@@ -83,8 +105,7 @@ def find_contamination(
     while copies of an item count once. Other columns are left out, and no rows give none.
     """
     found = _scan(docs.select("doc_id", "text"), benchmark, window, block_bytes)
-    n_hit = F.expr("aggregate(spans, 0L, (words, span) -> words + span.end - span.start) AS n_hit")
-    return found.select("row.doc_id", "n_words", n_hit, "spans", "matches")
+    return found.selectExpr("row.doc_id", "n_words", _N_HIT, "spans", "matches")
 
 
 def decontaminate(
@@ -106,27 +127,77 @@ def leaked_items(found: DataFrame) -> DataFrame:
     )
 
 
+def write_suffix_index(docs: DataFrame, path: str) -> DataFrame:
+    """Keep the suffix arrays of all documents as a new Parquet table, and return it.
+
+    A row is a shard, with eight bytes for each word before compression. Shards do not refer to each
+    other, so the union of two indexes is the index of both corpora. Odd rows are treated as in
+    ``find_contamination``.
+    """
+    schema = StructType.fromDDL(_SHARD).add("doc_ids", ArrayType(docs.schema["doc_id"].dataType))
+    texts = docs.select("doc_id", whole_text("text").alias("text"))
+    shards = texts.mapInArrow(partial(_stored_shards, to_arrow_schema(schema)), schema)
+    shards.write.options(**_FEW_SHARDS_PER_GROUP).parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)
+
+
+def search_suffix_index(
+    index: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 16 * 1024 * 1024
+) -> DataFrame:
+    """The result of ``find_contamination`` for the documents of ``write_suffix_index``."""
+
+    def together(before: Column, now: Column) -> Column:
+        return now.withField("matches", F.sort_array(F.concat(before.matches, now.matches)))
+
+    def one_pass(rows: DataFrame, shared: Broadcast) -> DataFrame:
+        searched = rows.withColumn("now", _search_stored(shared))
+        return searched.select("shard", F.zip_with("found", "now", together).alias("found"))
+
+    nothing = F.expr(f"array_repeat(cast((0, array(), array()) AS {_FOUND}), size(doc_ids))")
+    rows = index.select(F.struct("*").alias("shard"), nothing.alias("found"))
+    return (
+        _in_passes(rows, one_pass, benchmark, window, block_bytes)
+        .select("shard.doc_ids", "found")
+        .select(F.inline(F.arrays_zip("doc_ids", "found")))
+        .select("doc_ids", "found.*")
+        .selectExpr("doc_ids AS doc_id", "n_words", _N_HIT, "spans", "matches")
+    )
+
+
 def _scan(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    if min(window, block_bytes) < 1:
-        raise ValueError("a window needs at least one word, and a block at least one byte")
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text("text").alias("text"))
-    items = stage(items.distinct())
-    blocks, shared = _count_blocks(items, block_bytes), None
+    def one_pass(rows: DataFrame, shared: Broadcast) -> DataFrame:
+        matches = F.sort_array(F.concat("matches", "found.matches")).alias("matches")
+        searched = rows.withColumn("found", _search(shared))
+        return searched.select("row", "found.n_words", "found.spans", matches)
+
     rows = docs.select(
         F.struct("*").alias("row"),
         F.array().cast(_SPANS).alias("spans"),
         F.array().cast(_MATCHES).alias("matches"),
     )
+    return _in_passes(rows, one_pass, benchmark, window, block_bytes)
+
+
+def _in_passes(
+    rows: DataFrame,
+    one_pass: Callable[[DataFrame, Broadcast], DataFrame],
+    benchmark: DataFrame,
+    window: int,
+    block_bytes: int,
+) -> DataFrame:
+    if min(window, block_bytes) < 1:
+        raise ValueError("a window needs at least one word, and a block at least one byte")
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text("text").alias("text"))
+    items = stage(items.distinct())
+    blocks, shared = _count_blocks(items, block_bytes), None
     for number in range(blocks):
         if shared:
             # Finishing the pass lets go of its block, so that no process ever holds two.
             rows = stage(rows)
             shared.destroy()
         block = _Block.of(items.where(_block_of(blocks) == number).toArrow(), window)
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-        matches = F.sort_array(F.concat("matches", "found.matches")).alias("matches")
-        rows = rows.withColumn("found", _search(shared))
-        rows = rows.select("row", "found.n_words", "found.spans", matches)
+        shared = rows.sparkSession.sparkContext.broadcast(block)
+        rows = one_pass(rows, shared)
     return rows
 
 
@@ -148,28 +219,60 @@ def _search(shared: Broadcast) -> Column:
     def search(texts: pa.Array, spans: pa.Array) -> pa.Array:
         found, done = [], 0
         for shard in slices(texts):
-            found.append(_search_shard(shard, spans.slice(done, len(shard.strings)), shared.value))
+            words, earlier = _Words.of(shard), spans.slice(done, len(shard.strings))
+            found.append(_search_shard(words, words.suffixes(), earlier, shared.value))
             done += len(shard.strings)
         return pa.concat_arrays(found)
 
-    returns = f"n_words long, spans {_SPANS}, matches {_MATCHES}"
-    return F.arrow_udf(search, returns)(whole_text("row.text"), "spans")
+    return F.arrow_udf(search, _FOUND)(whole_text("row.text"), "spans")
+
+
+def _stored_shards(
+    schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        done = 0
+        for shard in slices(batch["text"]):
+            words, ids = _Words.of(shard), batch["doc_id"].slice(done, len(shard.strings))
+            arrays = words.numbers, words.suffixes().order
+            packed = (pa.array([each.astype(_STORED_NUMBER).tobytes()]) for each in arrays)
+            columns = [_as_one_list(words.vocabulary), *packed, _as_one_list(ids)]
+            yield pa.record_batch(columns, schema.names).cast(schema)
+            done += len(ids)
+
+
+def _search_stored(shared: Broadcast) -> Column:
+    def search(shards: pa.Array, spans: pa.Array) -> pa.Array:
+        found = []
+        for shard, earlier in zip(shards, spans, strict=True):
+            packed = (shard[name].as_py() for name in ("numbers", "suffixes"))
+            numbers, order = (np.frombuffer(each, _STORED_NUMBER) for each in packed)
+            vocabulary = shard["vocabulary"].values.cast(pa.large_string())
+            words = _Words(vocabulary, numbers, np.append(0, np.flatnonzero(numbers < 0) + 1))
+            rows = _search_shard(words, words.suffixes(order), earlier.values, shared.value)
+            found.append(_as_one_list(rows))
+        return pa.concat_arrays(found)
+
+    return F.arrow_udf(search, f"array<{_FOUND}>")("shard", "found.spans")
+
+
+def _as_one_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _search_shard(texts: Texts, earlier_spans: pa.Array, block: _Block) -> pa.Array:
-    words, count = _Words.of(texts), len(texts.strings)
-    # The lowest symbols end the documents, one each, so that no match runs into the next.
-    symbols = words.numbers + np.int32(count)
-    symbols[words.bounds[1:] - 1] = np.arange(count)
+def _search_shard(
+    words: _Words, suffixes: SuffixArray, earlier_spans: pa.Array, block: _Block
+) -> pa.Array:
+    count = len(words.bounds) - 1
     known = pc.add(pc.index_in(block.words.vocabulary, words.vocabulary), count).fill_null(-1)
     query = np.append(known.to_numpy(), -1)[block.words.numbers]
 
-    depth = np.zeros(len(symbols) + 1, np.int32)
+    depth = np.zeros(len(words.numbers) + 1, np.int32)
     offsets = words.bounds[np.repeat(np.arange(count), earlier_spans.value_lengths())]
     for edge, step in zip(earlier_spans.flatten().flatten(), (1, -1), strict=True):
         depth[offsets + edge.to_numpy()] += step
     longest = []
-    for matches in SuffixArray(symbols).longest_matches(query, block.widths):
+    for matches in suffixes.longest_matches(query, block.widths):
         np.add.at(depth, matches.start, 1)
         np.subtract.at(depth, matches.start + matches.length, 1)
         longest = [_longest_of_each_pair([*longest, matches], words, block.words)]

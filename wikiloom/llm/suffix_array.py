@@ -20,10 +20,13 @@ class Matches(NamedTuple):
 
 
 class SuffixArray:
-    """``symbols`` are numbers from 0. Each text in them ends with one that occurs nowhere else."""
+    """``symbols`` are numbers from 0. Each text in them ends with one that occurs nowhere else.
 
-    def __init__(self, symbols: np.ndarray):
-        self.symbols, self.order = symbols, _sort_suffixes(symbols)
+    Their suffixes are sorted unless their ``order`` is known already.
+    """
+
+    def __init__(self, symbols: np.ndarray, order: np.ndarray | None = None):
+        self.symbols, self.order = symbols, _sort_suffixes(symbols) if order is None else order
 
     def search(self, query: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, ...]:
         """The suffixes of ``query`` whose first ``widths`` symbols occur, with ranges of ``order``.
