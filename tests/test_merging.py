@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import dicts, frame, plan_of, tuples
+from tests.test_refresh import SETTINGS, built, page, saved
 from wikiloom.operators.evolution import SchemaConflict, changes, evolve
 from wikiloom.operators.relational import upsert
 from wikiloom.plans import tables
 from wikiloom.plans.merging import delete, in_buckets, merge
+from wikiloom.plans.refresh import refresh
 from wikiloom.queries import loading
 from wikiloom.sources.buckets import BUCKET_BYTES_SETTING, Buckets
 from wikiloom.sources.store import Store
@@ -71,6 +73,32 @@ def test_the_stored_side_is_neither_shuffled_nor_sorted_to_be_joined(
     assert "SortMergeJoin" in operators and not {"Exchange", "Sort"} & set(operators)
 
 
+def test_a_refresh_carries_chunks_and_vectors_over_without_a_shuffle(spark, written_plans):
+    store = built(saved(spark, [page(id_, f"first {id_}") for id_ in "1234"]), spark)
+    refresh(saved(spark, [page(id_, f"second {id_}") for id_ in "1234"]), store, SETTINGS)
+    written_plans.clear()
+    final = [page("1", "second 1"), page("2", "third"), page("3", "second 3"), page("5", "new")]
+    refresh(saved(spark, final), store, SETTINGS)
+    plans, rebuilt = list(written_plans), built(saved(spark, final), spark)
+    for table, column in ((tables.CHUNKS, "chunk_text"), (tables.VECTORS, "embedding")):
+        (plan,) = (plan for plan in plans if f"{column}#" in plan)
+        assert "Exchange" not in above_stored_scan(plan)
+        mine, expected = (tuples(each.read(table), "chunk_id", column) for each in (store, rebuilt))
+        assert mine == expected
+        kept = store.read(table).where("action = 'kept'")
+        assert tuples(kept, "chunk_id") == [("1-0",), ("3-0",)]
+
+
+def test_replacing_edges_keeps_the_buckets_and_leaves_nothing_to_change(
+    spark, tiny, tmp_path, written_plans
+):
+    loading.hierarchy_upsert(spark, tiny, output=tmp_path)
+    assert tuples(loading.hierarchy_replace_edges(spark, tiny, output=tmp_path))
+    assert Store(spark, tmp_path).buckets(tables.HIERARCHY)
+    assert "Exchange" not in above_stored_scan(written_plans[-1])
+    assert tuples(loading.hierarchy_replace_edges(spark, tiny, output=tmp_path)) == []
+
+
 def test_merges_give_the_rows_of_a_plain_upsert_in_one_sorted_file_per_bucket(spark):
     store, expected = Store(spark), numbers(spark, 0, 0, "")
     listed = spark.catalog.listTables()

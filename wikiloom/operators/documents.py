@@ -108,7 +108,7 @@ def chunk_sections(records: DataFrame, chunking: Chunking) -> DataFrame:
 
 class Rechunked(NamedTuple):
     rebuilt: DataFrame
-    kept: DataFrame
+    kept_document_ids: DataFrame
     removed_ids: DataFrame
 
 
@@ -125,8 +125,8 @@ def rechunk(
     ``cut_from``, any whose title or text has changed is therefore cut again whatever its date.
     After a change of ``chunking``, ask for ``everything`` to be cut again.
 
-    The resulting chunks are marked ``kept`` or ``rebuilt`` in ``action``. The removed ids are those
-    of all other earlier chunks; their vectors are void even where a rebuilt chunk has the same id.
+    The new chunks are marked ``rebuilt`` in ``action``. The removed ids are those of all earlier
+    chunks that are not kept; their vectors are void even where a rebuilt chunk has the same id.
     """
     built = chunks.groupBy("document_id").agg(F.min("built_at").alias("first_built"))
     not_edited = F.isnull("updated") | (F.col("updated") <= F.col("first_built"))
@@ -138,17 +138,18 @@ def rechunk(
         unchanged = _digests(documents).join(_digests(cut_from), ["document_id", "digest"])
         current = current.join(unchanged, "document_id", "left_semi")
     current = stage(current.where(F.lit(not everything)))
-    kept = (
-        lookup(chunks.select(*CHUNK_COLUMNS, "built_at"), current, "document_id", "left_semi")
-        .distinct()
-        .withColumns({"word_count": word_count(F.col("chunk_text")), "action": F.lit("kept")})
-    )
     due = documents.join(current, "document_id", "left_anti")
     rebuilt = chunk_documents(due, chunking).withColumns(
         {"built_at": F.current_timestamp(), "action": F.lit("rebuilt")}
     )
     removed = lookup(chunks, current, "document_id", "left_anti").select("chunk_id").distinct()
-    return Rechunked(rebuilt, kept, removed)
+    return Rechunked(rebuilt, current, removed)
+
+
+def kept_chunks(chunks: DataFrame) -> DataFrame:
+    """Every distinct chunk in the columns of a rebuilt one, marked ``kept``."""
+    marks = {"word_count": word_count(F.col("chunk_text")), "action": F.lit("kept")}
+    return chunks.select(*CHUNK_COLUMNS, "built_at").distinct().withColumns(marks)
 
 
 def _marks(listed: Column, chunking: ContentChunking) -> Column:

@@ -102,24 +102,28 @@ def with_vector_status(chunks: DataFrame, vectors: DataFrame, dimension: int) ->
     return paired.withColumn("status", status).drop("usable")
 
 
-def refresh_vectors(
+def embed_due_chunks(
     chunks: DataFrame, vectors: DataFrame, encoder: Encoder, dimension: int
-) -> tuple[DataFrame, DataFrame]:
-    """One vector for every chunk: those that are ready and skip the encoder, and the others.
+) -> DataFrame:
+    """A new vector for every chunk whose stored one is not ready. The others skip the encoder.
 
-    ``action`` says whether the vector was ``kept``, ``added``, ``repaired`` or ``refreshed``.
+    ``action`` says whether the vector is ``added``, ``repaired`` or ``refreshed``.
     """
-    ready = F.col("status") == "ready"
     judged = with_vector_status(chunks, vectors, dimension).withColumn("action", _action())
-    due = judged.where(~ready).select("chunk_id", "action")
+    due = judged.where(F.col("status") != "ready").select("chunk_id", "action")
     texts = lookup(chunks.select("chunk_id", titled_text().alias("text")), due, "chunk_id")
-    encoded = texts.distinct().select(
+    return texts.distinct().select(
         "chunk_id",
         "action",
         encoder.encode(F.col("text")).alias("embedding"),
         F.current_timestamp().alias("embedded_at"),
     )
-    return judged.where(ready).select(*encoded.columns), encoded
+
+
+def kept_vectors(vectors: DataFrame) -> DataFrame:
+    """The last vector of every chunk in the columns of ``embed_due_chunks``, marked ``kept``."""
+    action = F.lit("kept").alias("action")
+    return last_vectors(vectors).select("chunk_id", action, "embedding", "embedded_at")
 
 
 def document_vectors(chunk_vectors: DataFrame, dimension: int) -> DataFrame:
@@ -138,5 +142,4 @@ def _action() -> Column:
         F.when(status == "missing", "added")
         .when(status == "faulty", "repaired")
         .when(status == "outdated", "refreshed")
-        .otherwise("kept")
     )

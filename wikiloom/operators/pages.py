@@ -100,12 +100,6 @@ def edge_changes(hierarchy: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def apply_edge_changes(hierarchy: DataFrame, changes: DataFrame) -> DataFrame:
-    current = changes.select(*EDGE_KEY, F.col("new_level").alias("level")).dropna()
-    untouched = hierarchy.join(changes, list(EDGE_KEY), "left_anti")
-    return untouched.unionByName(current, allowMissingColumns=True)
-
-
 def ancestor_rows(pages: DataFrame) -> DataFrame:
     """The child table of ``ancestors``: one row for every element, numbered from 0."""
     return _list_rows(pages, "ancestors").select(

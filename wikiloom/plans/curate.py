@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.operators.checks import not_null, relationships, run_checks, unique
-from wikiloom.operators.documents import DOCUMENT_COLUMNS, as_documents, chunk_documents, rechunk
+from wikiloom.operators.documents import (
+    DOCUMENT_COLUMNS,
+    as_documents,
+    chunk_documents,
+    kept_chunks,
+    rechunk,
+)
 from wikiloom.plans import tables
 from wikiloom.plans.ingest import Crawl, ingest
+from wikiloom.plans.merging import renew
 from wikiloom.plans.page_index import record_chunking, was_cut_otherwise
+from wikiloom.session import concurrently
 from wikiloom.settings import DEFAULTS, Settings
 from wikiloom.sources import catalog
 from wikiloom.sources.store import Store
@@ -98,11 +106,14 @@ def refresh_chunks(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     cut_from = store.read(tables.DOCUMENTS) if tables.DOCUMENTS in store else None
     resized = was_cut_otherwise(store, settings.chunking)
     result = rechunk(documents, store.read(tables.CHUNKS), settings.chunking, cut_from, resized)
-    chunks = result.rebuilt.unionByName(result.kept)
-    written = {tables.CHUNKS: chunks, tables.REMOVED_CHUNKS: result.removed_ids}
+    staying, written = result.kept_document_ids, {tables.REMOVED_CHUNKS: result.removed_ids}
     if cut_from is not None:
         written[tables.DOCUMENTS] = documents
     with store.update() as update:
-        update.replace_all(written)
+        concurrently(
+            store.spark,
+            lambda: renew(update, tables.CHUNKS, result.rebuilt, staying, kept_chunks),
+            lambda: update.replace_all(written),
+        )
         record_chunking(update, settings.chunking)
     return store.read(tables.CHUNKS)

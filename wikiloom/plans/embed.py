@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from wikiloom.models.encoders import Signature
 from wikiloom.operators import embeddings
 from wikiloom.plans import tables
-from wikiloom.settings import DEFAULTS, Settings
+from wikiloom.plans.merging import renew
+from wikiloom.settings import DEFAULTS, Models, Settings
+from wikiloom.sources.scratch import stage
 from wikiloom.sources.store import Store, Tables, Update
 
 
@@ -77,11 +79,25 @@ def embed_all(
 
 def embed_changed(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """Leave one vector per chunk, encoding only where it is missing, faulty or outdated."""
+    check_encoder(store, tables.VECTORS, settings.models.signature)
+    with store.update() as update:
+        return renew_vectors(update, encode_due(update, settings.models))
+
+
+def encode_due(store: Tables, models: Models) -> DataFrame:
+    """The vectors that the stored chunks are in need of, each computed once."""
     chunks, vectors = store.read(tables.CHUNKS), store.read(tables.VECTORS)
-    models = settings.models
-    check_encoder(store, tables.VECTORS, models.signature)
-    kept, encoded = embeddings.refresh_vectors(chunks, vectors, models.encoder, models.dimension)
-    return store.replace(tables.VECTORS, kept.unionByName(encoded))
+    return stage(embeddings.embed_due_chunks(chunks, vectors, models.encoder, models.dimension))
+
+
+def renew_vectors(update: Update, encoded: DataFrame) -> DataFrame:
+    """Leave every chunk its ``encoded`` vector, or else its last stored one; return the table.
+
+    It is written in buckets, so from then on the stored vectors are never shuffled to renew it.
+    """
+    chunk_ids = update.read(tables.CHUNKS).select("chunk_id")
+    staying = chunk_ids.join(encoded.select("chunk_id"), "chunk_id", "left_anti")
+    return renew(update, tables.VECTORS, encoded, staying, embeddings.kept_vectors)
 
 
 def compact_vectors(store: Store, settings: Settings = DEFAULTS) -> DataFrame:

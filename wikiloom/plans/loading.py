@@ -70,6 +70,12 @@ def merge_edges(update: Update, edges: DataFrame) -> DataFrame:
     return merge(update, tables.HIERARCHY, edges, EDGE_KEY)
 
 
+def apply_edge_changes(update: Update, changes: DataFrame) -> DataFrame:
+    """Add, shift and remove the edges that ``edge_changes`` lists; return the table as written."""
+    current = changes.selectExpr(*EDGE_KEY, "new_level AS level").dropna()
+    return merge(update, tables.HIERARCHY, current, EDGE_KEY, deleted=changes.select(*EDGE_KEY))
+
+
 def write_child_tables(update: Update, pages: DataFrame) -> None:
     update.replace_all(
         {tables.PAGE_ANCESTORS: ancestor_rows(pages), tables.PAGE_LABELS: label_rows(pages)}

@@ -7,7 +7,7 @@ anew by its next merge.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -44,16 +44,33 @@ def merge(
         leaving = incoming.select(*keys)
         if deleted is not None:
             leaving = leaving.union(deleted)
-        staying = _without_keys(conform(in_buckets(update, table), schema), leaving, buckets)
+        staying = _join_keys(conform(in_buckets(update, table), schema), leaving, buckets, "anti")
         merged = buckets.deal(conform(incoming, schema)).unionByName(staying)
     return update.replace(table, refuse_nulls(conform(merged, schema), schema), schema, buckets)
 
 
+def renew(
+    update: Update,
+    table: str,
+    fresh: DataFrame,
+    staying: DataFrame,
+    carry_over: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Leave a derived table ``fresh`` rows and the stored ones of some keys; return it as written.
+
+    ``staying`` lists those keys and has no other column. ``carry_over`` gives their rows the
+    columns of the fresh ones. It may also group them by the key, which costs no shuffle.
+    """
+    buckets = _fitting_buckets(update, table, staying.columns)
+    kept = carry_over(_join_keys(in_buckets(update, table), staying, buckets, "semi"))
+    return update.replace(table, buckets.deal(fresh).unionByName(kept), buckets=buckets)
+
+
 def delete(update: Update, table: str, ids: DataFrame, *columns: str) -> None:
     """Remove the rows that have one of the ``ids`` in any of the ``columns``. Buckets stay."""
     schema, buckets = update.schema(table), update.buckets(table)
     if buckets and buckets.keys == columns and len(columns) == 1:
-        staying = _without_keys(in_buckets(update, table), ids.toDF(*columns), buckets)
+        staying = _join_keys(in_buckets(update, table), ids.toDF(*columns), buckets, "anti")
     else:
         staying = without(update.read(table), ids, *columns)
     update.replace(table, conform(staying, schema), schema, buckets)
@@ -89,10 +106,9 @@ def with_rivals(store: Tables, table: str, incoming: DataFrame, keys: Sequence[s
     return conform(incoming, schema).union(conform(rivals, schema))
 
 
-def _without_keys(stored: DataFrame, keys: DataFrame, buckets: Buckets) -> DataFrame:
+def _join_keys(stored: DataFrame, keys: DataFrame, buckets: Buckets, how: str) -> DataFrame:
     # A broadcast would make Spark ignore the buckets, and then shuffle the table to write it.
-    leaving = buckets.deal(keys).hint("merge")
-    return buckets.deal(stored).join(leaving, list(buckets.keys), "left_anti")
+    return buckets.deal(stored).join(buckets.deal(keys).hint("merge"), list(buckets.keys), how)
 
 
 def _fitting_buckets(store: Tables, table: str, keys: Sequence[str]) -> Buckets:

@@ -1,7 +1,8 @@
 """Bringing a whole store up to date without converting, cutting and encoding the whole wiki again.
 
 What has changed is worked out first, on ids and digests. Only then is any text processed, and a
-table is written once if it changes and not at all otherwise.
+table is written once if it changes and not at all otherwise. Pages, edges, chunks and vectors are
+written in buckets, so that later refreshes carry their unchanged rows over without a shuffle.
 """
 
 from typing import NamedTuple
@@ -9,22 +10,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikiloom.operators import embeddings
-from wikiloom.operators.documents import as_documents, rechunk
+from wikiloom.operators.documents import as_documents, kept_chunks, rechunk
 from wikiloom.operators.pages import EDGE_KEY, edges, lowest_edges, page_rows
 from wikiloom.operators.records import accepted
 from wikiloom.operators.relational import digest, lookup, without
 from wikiloom.plans import tables
-from wikiloom.plans.embed import check_encoder
+from wikiloom.plans.embed import check_encoder, encode_due, renew_vectors
 from wikiloom.plans.ingest import Crawl, land_items, winners
 from wikiloom.plans.loading import merge_pages
-from wikiloom.plans.merging import merge
+from wikiloom.plans.merging import merge, renew
 from wikiloom.plans.page_index import drop_vectors, record_chunking, was_cut_otherwise
 from wikiloom.plans.purge import vanished_pages
 from wikiloom.session import concurrently
 from wikiloom.settings import DEFAULTS, Chunking, Models, Settings
 from wikiloom.sources import schemas
-from wikiloom.sources.scratch import stage, stage_and_count
+from wikiloom.sources.scratch import stage_and_count
 from wikiloom.sources.store import Store, Update
 
 # A page's text follows from these.
@@ -104,8 +104,11 @@ def _refresh_chunks(update: Update, chunking: Chunking) -> DataFrame:
         lambda: stage_and_count(result.removed_ids),
     )
     if any_rebuilt or any_removed:
-        chunks = rebuilt.unionByName(result.kept)
-        update.replace_all({tables.CHUNKS: chunks, tables.REMOVED_CHUNKS: removed})
+        concurrently(
+            update.spark,
+            lambda: renew(update, tables.CHUNKS, rebuilt, result.kept_document_ids, kept_chunks),
+            lambda: update.replace(tables.REMOVED_CHUNKS, removed),
+        )
     if any_removed:
         drop_vectors(update, removed, spare=tables.VECTORS)
     return rebuilt.select("chunk_id")
@@ -113,8 +116,7 @@ def _refresh_chunks(update: Update, chunking: Chunking) -> DataFrame:
 
 def _refresh_vectors(update: Update, models: Models) -> DataFrame:
     chunks, vectors = update.read(tables.CHUNKS), update.read(tables.VECTORS)
-    kept, encoded = embeddings.refresh_vectors(chunks, vectors, models.encoder, models.dimension)
-    encoded = stage(encoded)
+    encoded = encode_due(update, models)
     # A text that encodes to zeros stays faulty however often it is repaired.
     value = digest(["chunk_id", "embedding"])
     news = encoded.select("chunk_id", "action", value).join(
@@ -122,7 +124,7 @@ def _refresh_vectors(update: Update, models: Models) -> DataFrame:
     )
     changed, count = stage_and_count(news.select("chunk_id"))
     if count or vectors.count() != chunks.select("chunk_id").distinct().count():
-        update.replace(tables.VECTORS, kept.unionByName(encoded))
+        renew_vectors(update, encoded)
     return changed
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from wikiloom.operators import history, pages
 from wikiloom.plans import backlog, tables
-from wikiloom.plans.loading import load, merge_edges, merge_pages
+from wikiloom.plans.loading import apply_edge_changes, load, merge_edges, merge_pages
 from wikiloom.queries.inputs import filled_store
 from wikiloom.session import concurrently
 from wikiloom.sources import schemas
@@ -56,7 +56,8 @@ def hierarchy_replace_edges(
     hierarchy = store.read(tables.HIERARCHY)
     latest = pages.latest_records(read_table(spark, data_dir, "landed_pages"))
     changes = stage(pages.edge_changes(hierarchy, latest))
-    store.replace(tables.HIERARCHY, pages.apply_edge_changes(hierarchy, changes))
+    with store.update() as update:
+        apply_edge_changes(update, changes)
     return changes
 
 
