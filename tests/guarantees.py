@@ -4,10 +4,14 @@ Each function takes the input folder and the query's rows.
 """
 
 import html
+import json
 import math
 import os
 import re
 from collections import Counter, defaultdict
+from contextlib import suppress
+from datetime import UTC, datetime
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -17,6 +21,8 @@ import tokenizers
 from tests.support import run_sql
 from wikiloom.queries.plain_sql import expand, statement
 
+DATE_TIME = re.compile(r"[\d-]{10}T[\d:.]{8,}(Z|[+-][\d:]{5})", re.IGNORECASE)
+
 
 def recover_code_and_tables(data_dir, rows):
     def elements(name, markup):
@@ -244,3 +250,28 @@ def _chunk_units(data_dir):
 
 def _unit(vector):
     return vector / np.linalg.norm(vector)
+
+
+def export_resource_records(data_dir, rows):
+    latest = """FROM ({{keyed_records}})
+        QUALIFY load = max(load) OVER (PARTITION BY resource, record_key)"""
+    key = itemgetter("resource", "record_key", "space_key")
+    arrived = run_sql(data_dir, expand(latest))
+    expected = {key(row): as_exported(json.loads(row["record"])) for row in arrived}
+    assert len(rows) == len(expected)
+    assert {key(row): json.loads(row["payload"]) for row in rows} == expected
+
+
+def as_exported(value):
+    """A JSON value without what typed tables do not hold; None if nothing is left."""
+    if isinstance(value, dict):
+        members = {key: as_exported(member) for key, member in value.items()}
+        return {key: member for key, member in members.items() if member is not None} or None
+    if isinstance(value, list):
+        kept = map(as_exported, value)
+        bare = [e["value"] if isinstance(e, dict) and [*e] == ["value"] else e for e in kept]
+        return bare or None
+    if isinstance(value, str) and DATE_TIME.fullmatch(value):
+        with suppress(ValueError):
+            return f"{datetime.fromisoformat(value.upper()).astimezone(UTC):%Y-%m-%dT%H:%M:%S.%fZ}"
+    return float(value) if isinstance(value, int) and not -(2**63) <= value < 2**63 else value

@@ -101,3 +101,18 @@ def test_a_strict_ingest_loads_nothing_if_a_page_lacks_its_title(spark, run, tmp
     store = Store(spark, tmp_path / "store")
     assert tables.PAGES not in store
     assert tuples(store.read(tables.REJECTED_ITEMS), "payload") == [('{"id":"2"}',)]
+
+
+def test_a_held_record_is_exported_only_once_the_policy_releases_it(run, tmp_path):
+    def exported(folder):
+        run("export", "things", f"--result={tmp_path / folder}")
+        return sorted(pq.read_table(tmp_path / folder)["payload"].to_pylist())
+
+    lenient = 'source.space_keys = ["A"]\nsource.resources = [{ name = "things" }]\n'
+    (tmp_path / "settings.toml").write_text(f'{lenient}drift.new_type = "hold"')
+    run("land", "--merge", wiki=[{"id": "1", "n": 1}])
+    run("land", "--merge", wiki=[{"id": "1", "n": "one"}, {"id": "2", "n": 2}])
+    assert exported("held") == ['{"id":"1","n":1}', '{"id":"2","n":2}']
+    (tmp_path / "settings.toml").write_text(lenient)
+    run("release")
+    assert exported("released") == ['{"id":"1","n":"one"}', '{"id":"2","n":2}']

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tests.support import frame, plan_of, tuples
 from wikiloom.operators.evolution import SchemaConflict
 from wikiloom.operators.typed_tables import ROW_PATH, TooManyPlaces, cells
-from wikiloom.plans.resource_merges import RECORD_KEY, merge_records, merged_tables, release_held
+from wikiloom.plans.resource_merges import (
+    RECORD_KEY,
+    merge_records,
+    merged_records,
+    merged_tables,
+    release_held,
+)
 from wikiloom.settings import DriftPolicy
 from wikiloom.sources.store import Store
 
@@ -154,3 +160,21 @@ def test_refused_drift_fails_the_whole_load_and_says_where(spark, load, tmp_path
     assert values(merged_tables(store, "things")) == before and "held_things" not in store
     with pytest.raises(ValueError, match="accept, hold and refuse"):
         DriftPolicy(new_type="drop")
+
+
+def test_records_of_several_loads_come_back_whole_without_a_shuffle(spark, load, tmp_path):
+    exact = {
+        "lists": {"v": [[1, 2.0], None, "[x]", {"value": 1, "v": [True]}], "n": list(range(12))},
+        "object": {"v": {"a": {"b": 'é"\n]'}}, "v__a__b": 2**63 - 1, "V": "", "row": -1e-300},
+        "keys": {"": 1, "a.b": {'"`': False}, "_row_path": "own", "value": 0, "v": "text"},
+    }
+    loose = {"n": [{"value": 1}, {}], "v": [], "row": None, "at": "2024-06-03T01:00:00.5+02:00"}
+    load(*exact.items(), ("loose", exact["lists"]))
+    load(("loose", loose), ("bare", {"v": {"a": None}}))
+    expected = exact | {"loose": {"n": [1, None], "at": "2024-06-02T23:00:00.500000Z"}, "bare": {}}
+    records = merged_records(Store(spark, tmp_path), "things")
+    found = {key: json.dumps(json.loads(payload)) for key, _, payload in tuples(records)}
+    assert found == {key: json.dumps(record, sort_keys=True) for key, record in expected.items()}
+    assert "Exchange" not in plan_of(records)
+    with pytest.raises(LookupError, match="no merged resource"):
+        merged_records(Store(spark, tmp_path), "others")

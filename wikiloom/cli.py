@@ -93,6 +93,11 @@ def _release(spark: SparkSession, options: argparse.Namespace, settings: Setting
     resource_merges.release_held(Store(spark, options.store), names, policy=settings.drift)
 
 
+def _export(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+    """Rebuild the JSON records of a resource from its merged tables."""
+    _emit(resource_merges.merged_records(Store(spark, options.store), options.resource), options)
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
     """List the folders of earlier versions, which can be removed once nobody reads them."""
     for folder in Store(spark, options.store).unused_folders():
@@ -169,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     ingesting, curating, embedding = command(_ingest), command(_curate), command(_embed)
     building, refreshing, purging = command(_build), command(_refresh), command(_purge)
     asking, querying = command(_ask), command(_query, store_required=False)
-    landing = command(_land)
+    landing, exporting = command(_land), command(_export)
     command(_release)
     command(_unused)
 
@@ -185,12 +190,13 @@ def _parser() -> argparse.ArgumentParser:
         )
     for each in (ingesting, curating, building):
         each.add_argument("--strict", action="store_true", help="fail on faulty pages or tests")
-    for each in (purging, asking, querying):
+    for each in (purging, asking, querying, exporting):
         each.add_argument("--result", help="new Parquet folder for the rows, instead of printing")
 
     embedding.add_argument("--changed-only", action="store_true", help="keep vectors still valid")
     landing.add_argument("--typed", action="store_true", help="infer parent and child tables")
     landing.add_argument("--merge", action="store_true", help="merge into such tables by key")
+    exporting.add_argument("resource", metavar="RESOURCE")
     asking.add_argument("--cache", help="folder that keeps generated answers for later runs")
     given = asking.add_mutually_exclusive_group(required=True)
     given.add_argument("--question", action="append", help="a question; may be repeated")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.operators.evolution import conform
+from wikiloom.operators.nesting import rebuild_records
 from wikiloom.operators.relational import first_per_key
 from wikiloom.operators.typed_tables import (
     DEFAULT_MAX_PLACES,
@@ -99,6 +100,14 @@ def merged_tables(store: Tables, resource: str) -> dict[str, DataFrame]:
     }
 
 
+def merged_records(store: Tables, resource: str) -> DataFrame:
+    """The ``record_key``, ``space_key`` and JSON ``payload`` of what all loads have left."""
+    if not (shapes := _shapes(store, resource)):
+        raise LookupError(f"the store at {store.root} has no merged resource {resource!r}")
+    tables = {shape: in_buckets(store, table) for table, shape in shapes.items()}
+    return rebuild_records(tables, RECORD_KEY, SPACE_KEY).toDF("record_key", "space_key", "payload")
+
+
 def _merge_all(
     store: Store,
     resources: Sequence[str],

@@ -77,19 +77,32 @@ def merge_resource_tables(
     A column keeps the type that was commonest in the load that first brought it. The result lists
     every value of the merged tables, with its record's key and its index in each list above it.
     """
-    store, spaces = Store(spark, output), read_table(spark, data_dir, "wiki_spaces")
-    server = saved_server(spark, data_dir)
-    _merge_connector_pages(store, data_dir, settings.drift)
-    resource_merges.merge_resources(store, settings.source, server, spaces, policy=settings.drift)
+    store = Store(spark, output)
     shown = {resource_merges.RECORD_KEY: "record_key", SPACE_KEY: "space_key", ROW_PATH: "row_path"}
     listings = (
         cells(table, *shown).select(F.lit(name).alias("table_name"), "*")
-        for resource in sorted({"pages", *(each.name for each in settings.source.resources)})
+        for resource in _merge_both_loads(store, data_dir, settings)
         for name, table in resource_merges.merged_tables(store, resource).items()
     )
     return reduce(DataFrame.union, listings).withColumnsRenamed(shown)
 
 
+def export_resource_records(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Rebuild every current record as JSON from the merged typed tables, for use elsewhere.
+
+    The tables are those of ``merge_resource_tables``. Raw tables hold only the last load, so this
+    is the one way to get whole records of all loads. Nulls and empty containers are left out.
+    """
+    store = Store(spark, output)
+    listings = (
+        resource_merges.merged_records(store, name).select(F.lit(name).alias("resource"), "*")
+        for name in _merge_both_loads(store, data_dir, settings)
+    )
+    return reduce(DataFrame.union, listings)
+
+
 def hold_drifting_records(
     spark: SparkSession, data_dir: str, *, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -218,6 +231,15 @@ def purge_deleted_pages(
     return purge(store, saved_crawl(spark, data_dir, settings), cautious=False)
 
 
+def _merge_both_loads(store: Store, data_dir: str, settings: Settings) -> list[str]:
+    """Merge the connector's pages and then the crawl; return the names of the resources."""
+    spark, source = store.spark, settings.source
+    server, spaces = saved_server(spark, data_dir), read_table(spark, data_dir, "wiki_spaces")
+    _merge_connector_pages(store, data_dir, settings.drift)
+    resource_merges.merge_resources(store, source, server, spaces, policy=settings.drift)
+    return sorted({"pages", *(resource.name for resource in source.resources)})
+
+
 def _merge_connector_pages(store: Store, data_dir: str, policy: DriftPolicy) -> None:
     items = split_batches(read_table(store.spark, data_dir, "raw_pages", spread=True))
     found = find_pages(items, whole=True).where(F.isnotnull("found_by"))
