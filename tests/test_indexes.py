@@ -3,10 +3,13 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, dicts, frame, tuples
+from wikiloom.functions.vectors import from_matrix
+from wikiloom.operators import tiles
 from wikiloom.operators.product_codes import coded_nearest
 from wikiloom.operators.pruned_search import pruned_nearest
 from wikiloom.operators.tiles import TILE_BYTES_SETTING
@@ -88,3 +91,39 @@ def test_short_codes_find_the_exact_hits(spark, corpus, questions, set_conf, til
     columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
     size = {each["path_in_schema"].split(".")[0]: each["total_compressed_size"] for each in columns}
     assert 5 * (size["code"] + size["cell"]) < size["embedding"]
+
+
+def test_a_question_scans_only_the_near_codes_of_a_large_corpus(spark, monkeypatch):
+    matrix = clustered(90_000, 4, noise=0.5).astype(np.float32)
+    table = pa.table({"chunk_id": np.arange(90_000).astype(str), "embedding": from_matrix(matrix)})
+    store, asked = Store(spark), vectors(spark, "question_id", clustered(400, 5, noise=0.5))
+    corpus = store.replace("corpus", spark.createDataFrame(table))
+    exact = scores_of(nearest(asked, corpus, 5, DIMENSION))
+    index = build_coded_index(store, corpus, DIMENSION, Compression(parts=6, training_vectors=1500))
+    score_in_tiles, pairs = tiles.score_in_tiles, []
+
+    def counting(visits, rows, *others, **options):
+        if "cells" in visits.columns:
+            pairs.append(visits.selectExpr("explode(cells) cell").join(rows, "cell").count())
+        elif "code" in rows.columns:
+            pairs.append(visits.count() * rows.count())
+        return score_in_tiles(visits, rows, *others, **options)
+
+    monkeypatch.setattr(tiles, "score_in_tiles", counting)
+    found = scores_of(coded_nearest(asked, index, 5, shortlist=40))
+    assert 0 < sum(pairs) < 400 * 30_000
+    assert len(found) == len(exact) and len(found.keys() & exact.keys()) >= 0.99 * len(exact)
+    assert len(index.centres) > 256 and index.sizes.sum() == 90_000
+
+
+def test_more_cells_are_scanned_where_vectors_do_not_cluster(spark, set_conf):
+    random = np.random.default_rng(6)
+    members, wanted = random.normal(size=(3000, DIMENSION)), random.normal(size=(600, DIMENSION))
+    members[:500] = wanted[0]
+    corpus, asked = vectors(spark, "chunk_id", members), vectors(spark, "question_id", wanted)
+    exact = scores_of(nearest(asked, corpus, 5, DIMENSION))
+    index = build_coded_index(Store(spark), corpus, DIMENSION, Compression(parts=6))
+    set_conf(TILE_BYTES_SETTING, "150000")
+    found = scores_of(coded_nearest(asked, index, 5, shortlist=40, least_scanned=1))
+    assert len(found) == len(exact) and len(found.keys() & exact.keys()) >= 0.97 * len(exact)
+    assert [int(chunk) for question, chunk in found if question == "00000"] == [0, 1, 2, 3, 4]

@@ -49,7 +49,7 @@ def approximate_nearest(
     usable = questions.where(is_usable(F.col("embedding"), index.dimension))
     asked, count = stage_and_count(usable.selectExpr("question_id", "embedding", _DIGEST))
     trial = draw(asked, "question_id", settings.trial_questions, count)
-    probes = settings.probes or _probes_needed(trial, index, k, settings.recall)
+    probes = settings.probes or probes_needed(trial, index, k, settings.recall)
     logger.info("Searching %d of %d cells for each question", probes, len(index.centres))
     distinct = stage(
         first_per_key(asked, ["digest"], [F.asc("question_id")]).withColumn(
@@ -75,7 +75,7 @@ def nearest_others(
     return top_n(others, ["question_id"], best_first(), k)
 
 
-def _probes_needed(trial: DataFrame, index: CellIndex, k: int, recall: float) -> int:
+def probes_needed(trial: DataFrame, index: CellIndex, k: int, recall: float) -> int:
     """How many of their nearest cells hold the share ``recall`` of the trial's exact hits."""
     questions = trial.toArrow()
     if not questions.num_rows or not index.sizes.any():

@@ -1,29 +1,44 @@
 """Search over short codes in place of vectors, by product quantisation (Jegou et al., 2011).
 
 A vector's direction is coded as the nearest of 256 coarse centres, and what is left of it as one of
-256 patterns for each of its parts: one byte each. A question's products with all centres and
-patterns make a small table, and its score with a code is a sum of lookups in that table. Only each
-question's shortlist is then scored against the vectors themselves.
+256 patterns for each of its parts: one byte each. A question's score with a code is its cosine with
+what the code stands for. Only each question's shortlist is then scored against the vectors
+themselves.
+
+Codes are filed in cells, as in the paper's inverted file, and a question scans the cells near to
+it. Cells that lie together form a zone, so that a question is sent to few tasks.
 """
 
+import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wikiloom.functions.vectors import is_usable, row_dots, to_matrix, unit_rows
 from wikiloom.operators import tiles
+from wikiloom.operators.approximate_search import CellIndex, cells_to_search, probes_needed
 from wikiloom.operators.relational import draw, lookup, top_n
-from wikiloom.settings import Compression
-from wikiloom.sources.scratch import stage
+from wikiloom.settings import Approximation, Compression
+from wikiloom.sources.scratch import stage, stage_and_count
+
+logger = logging.getLogger(__name__)
 
 BYTE_VALUES = 256
 _PASSES = 8
+_DECODED_AT_ONCE = 4096
+# A zone of codes is several times what a question scans, so that most scans stay within one or two.
+_SCANS_PER_ZONE = 3
+# A zone of whole vectors is somewhat less than a tile.
+_RESCORED_ZONE = 40_000
+_NO_HIT = np.iinfo(np.int64).min
 
 
 @dataclass(frozen=True)
@@ -64,84 +79,216 @@ class Codebook:
         coded = corpus.withColumn("code", F.arrow_udf(codes_of, "binary")("embedding"))
         return coded.withColumn("cell", F.expr("int(conv(hex(substring(code, 1, 1)), 16, 10))"))
 
-    def lengths(self, codes: np.ndarray) -> np.ndarray:
-        """The length of the vector that each code stands for, and never 0."""
-        by_byte = zip(self._added_squares, codes.T, strict=True)
-        squares = sum(table[codes[:, 0], values] for table, values in by_byte)
-        return np.sqrt(np.maximum(squares, np.finfo(np.float32).eps))
-
-    @cached_property
-    def _added_squares(self) -> np.ndarray:
-        """What each byte's value adds to the squared length, given the first byte's."""
-        own = np.einsum("bvd,bvd->bv", self.entries, self.entries)[:, None]
-        shared = 2 * self.entries[0] @ self.entries.transpose(0, 2, 1)
-        shared[0] = 0
-        return own + shared
-
-    def products(self, questions: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """The product of every question's direction with what every code stands for."""
-        lookups = (self.entries @ unit_rows(questions).T).astype(np.float32)
-        total = np.zeros((len(codes), len(questions)), np.float32)
-        for table, values in zip(lookups, codes.T, strict=True):
-            total += table[values]
-        return np.ascontiguousarray(total.T, np.float64)
+    @property
+    def coarse_centres(self) -> np.ndarray:
+        """The direction that each value of the first byte stands for."""
+        return unit_rows(self.entries[0])
+
+    def directions(self, codes: np.ndarray) -> np.ndarray:
+        """The direction of the vector that each code stands for."""
+        parts = enumerate(_parts(self.entries)[1:], 1)
+        patterns = [self.entries[byte][:, part].take(codes[:, byte], 0) for byte, part in parts]
+        return unit_rows(self.entries[0, codes[:, 0]] + np.hstack(patterns))
 
 
 @dataclass(frozen=True)
-class CodedIndex:
-    """``vectors`` with their ``code``, stored in the order of their ``cell``."""
+class CodedIndex(CellIndex):
+    """An index whose ``vectors`` have a ``code``, and are stored in the order of their ``cell``."""
 
-    vectors: DataFrame
     codebook: Codebook
 
 
-def coded_nearest(questions: DataFrame, index: CodedIndex, k: int, shortlist: int) -> DataFrame:
+def coded_nearest(
+    questions: DataFrame,
+    index: CodedIndex,
+    k: int,
+    shortlist: int,
+    least_scanned: int = Compression.least_scanned,
+    recall: float = Compression.recall,
+) -> DataFrame:
     """``k`` hits for each question with true scores: the best of ``shortlist`` best codes.
 
+    A question scans its nearest cells until they hold ``least_scanned`` codes. It scans more if an
+    exact search for a few hundred of the questions shows that it takes more cells to hold the share
+    ``recall`` of their hits. Questions that are no more than such a trial scan all codes instead.
+
     The scan reads ids and codes alone. Vectors are then read only from the cells that have made a
-    shortlist, since Parquet skips the others, and only shortlisted ones are shuffled if few are.
+    shortlist, since Parquet skips the others.
     """
-    dimension, wanted = index.codebook.entries.shape[2], max(shortlist, k)
-    usable = questions.where(is_usable(F.col("embedding"), dimension))
-    asked = usable.select("question_id", "embedding")
-    fields = [questions.schema["question_id"], *index.vectors.select("chunk_id", "cell").schema]
+    wanted = max(shortlist, k)
+    least = max(least_scanned, wanted)
+    usable = questions.where(is_usable(F.col("embedding"), index.dimension))
+    asked, count = stage_and_count(usable.select("question_id", "embedding"))
+    probes = len(index.centres)
+    if index.sizes.sum() > least and count > Approximation.trial_questions:
+        trial = draw(asked, "question_id", Approximation.trial_questions, count)
+        probes = probes_needed(trial, index, k, recall)
+    logger.info("Scanning at least %d of %d cells and %d codes", probes, len(index.centres), least)
+    near = cells_to_search(index.centres, index.sizes, probes, least).cast("array<int>")
+    zone_size = _SCANS_PER_ZONE * max(least, int(probes * index.sizes.mean()))
+    listed = _shortlists(stage(asked.withColumn("cells", near)), index, wanted, zone_size)
+    hits = top_n(_rescored(asked, listed, index, k, wanted), ["question_id"], tiles.best_first(), k)
+    return hits.select("question_id", "rank", "chunk_id", "score")
+
+
+def _shortlists(asked: DataFrame, index: CodedIndex, wanted: int, zone_size: int) -> DataFrame:
+    """The ``wanted`` best codes in each question's ``cells``."""
+    zones = _zones(index, zone_size)
+    visited = F.array_distinct(F.transform("cells", partial(_zone_of, zones)))
+    visits = asked.withColumn("scope", F.explode(visited)).withColumn(
+        "cells", F.filter("cells", lambda cell: _zone_of(zones, cell) == F.col("scope"))
+    )
+    zone = _zone_of(zones, F.col("cell")).alias("scope")
+    fields = [asked.schema["question_id"], *index.vectors.select("chunk_id", "cell").schema]
     estimates = tiles.score_in_tiles(
-        asked,
-        index.vectors.select("chunk_id", "cell", "code"),
+        visits,
+        index.vectors.select("chunk_id", "cell", "code", zone),
         partial(_best_codes, index.codebook, wanted),
         partial(tiles.keep_best, k=wanted),
         StructType(fields).add("score", "double").toNullable(),
-        question_row_bytes=8 * dimension + 64 * wanted,
+        question_row_bytes=8 * index.dimension + 64 * wanted + 4 * int(np.bincount(zones).max()),
         corpus_row_bytes=len(index.codebook.entries) + 64,
+        whole_tiles=True,
     )
-    listed = stage(top_n(estimates, ["question_id"], tiles.best_first(), wanted))
-    cells = [row.cell for row in listed.select("cell").distinct().take(BYTE_VALUES)]
-    vectors = index.vectors.where(F.col("cell").isin(cells)).selectExpr("chunk_id", "embedding own")
-    pairs = listed.select("question_id", "chunk_id").join(vectors, "chunk_id")
-    score = F.arrow_udf(_paired_cosines, "double")("embedding", "own").alias("score")
-    scored = lookup(pairs, asked, "question_id").select("question_id", "chunk_id", score)
-    hits = top_n(scored, ["question_id"], tiles.best_first(), k)
-    return hits.select("question_id", "rank", "chunk_id", "score")
+    return top_n(estimates, ["question_id"], tiles.best_first(), wanted)
 
 
-def _best_codes(codebook: Codebook, k: int, asked: pa.Table, coded: pa.Table) -> dict[str, Any]:
-    questions = to_matrix(asked["embedding"])
-    packed = coded["code"].cast(pa.binary(len(codebook.entries))).combine_chunks()
-    width = packed.type.byte_width
-    codes = np.frombuffer(packed.buffers()[1], np.uint8, len(packed) * width, packed.offset * width)
-    codes, rows = codes.reshape(-1, width), np.arange(len(packed))
-    lengths = codebook.lengths(codes)
-    blocks = (
-        tiles.ScoreBlock(rows, codebook.products(questions[block], codes) / lengths)
-        for block in tiles.row_blocks(len(questions), max(len(codes), width * BYTE_VALUES))
+def _rescored(
+    asked: DataFrame, listed: DataFrame, index: CodedIndex, k: int, wanted: int
+) -> DataFrame:
+    """True scores of the ``listed`` pairs, cut to each question's ``k`` best in every zone.
+
+    A question travels once to each zone, with the ids that it needs there, and not once per pair.
+    """
+    zone = _zone_of(_zones(index, _RESCORED_ZONE), F.col("cell")).alias("scope")
+    needed = [F.collect_list("chunk_id").alias("chunk_ids"), F.collect_set("cell").alias("cells")]
+    visits = stage(lookup(listed.groupBy("question_id", zone).agg(*needed), asked, "question_id"))
+    cells = visits.select(F.explode("cells")).distinct().toArrow()[0].to_pylist()
+    fields = [asked.schema["question_id"], index.vectors.schema["chunk_id"]]
+    return tiles.score_in_tiles(
+        visits.drop("cells"),
+        index.vectors.where(F.col("cell").isin(cells)).select("chunk_id", "embedding", zone),
+        partial(_best_listed, k),
+        partial(tiles.keep_best, k=k),
+        StructType(fields).add("score", "double").toNullable(),
+        question_row_bytes=8 * index.dimension + 32 * wanted,
+        corpus_row_bytes=8 * index.dimension + 64,
+        whole_tiles=True,
     )
-    return tiles.best_hits(asked["question_id"], coded.select(["chunk_id", "cell"]), blocks, k)
 
 
-def _paired_cosines(left: pa.Array, right: pa.Array) -> pa.Array:
-    scores = row_dots(unit_rows(to_matrix(left)), unit_rows(to_matrix(right)))
+def _zones(index: CodedIndex, size: int) -> np.ndarray:
+    """The zone of each cell. A zone's cells lie together, and hold about ``size`` vectors."""
+    count = int(np.clip(index.sizes.sum() // size, 1, len(index.centres)))
+    return _closest(index.centres, _k_means(index.centres, count))
+
+
+def _zone_of(zones: np.ndarray, cell: Column) -> Column:
+    return F.get(F.split(F.lit(",".join(map(str, zones))), ",").cast("array<int>"), cell)
+
+
+def _best_codes(codebook: Codebook, k: int, asked: pa.Table, coded: pa.Table) -> dict[str, Any]:
+    """Each question's ``k`` best among the codes of its ``cells``, by ``tiles.best_first``."""
+    coded = coded.sort_by([("chunk_id", "descending")])
+    packed = coded["code"].cast(pa.binary(len(codebook.entries))).combine_chunks()
+    count, width = len(packed), packed.type.byte_width
+    codes = np.frombuffer(packed.buffers()[1], np.uint8, count * width, packed.offset * width)
+    codes, units = codes.reshape(-1, width), unit_rows(to_matrix(asked["embedding"]))
+    rough_units = units.astype(np.float32)
+    error = 2 * (units.shape[1] + 2) * np.finfo(np.float32).eps
+    # One number holds score and row, and a later row has the smaller id, which wins a tie.
+    best, bars = np.full((len(units), k), _NO_HIT), np.full(len(units), -np.inf, np.float32)
+    for visitors, members in _meetings(asked["cells"].combine_chunks(), coded["cell"].to_numpy()):
+        rows = members[_last_copies(packed.take(members), k)]
+        decoded = codebook.directions(codes[rows])
+        rough_decoded = decoded.astype(np.float32)
+        for block in tiles.row_blocks(len(visitors), len(rows) + k):
+            near = visitors[block]
+            question, row = _contenders(rough_units[near] @ rough_decoded.T, bars[near], k, error)
+            scores = _paired_dots(units, near[question], decoded, row)
+            changed = _enter(best, near[question], tiles.comparable(scores) * count + rows[row])
+            bars[changed] = best[changed, 0] // count / tiles.SCORE_SCALE
+    question, place = np.nonzero(best != _NO_HIT)
+    score, row = np.divmod(best[question, place], count)
+    return {
+        "question_id": asked["question_id"].take(question),
+        "chunk_id": coded["chunk_id"].take(row),
+        "cell": coded["cell"].take(row),
+        "score": score / tiles.SCORE_SCALE,
+    }
+
+
+def _meetings(searched: pa.Array, cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The questions that search a cell and the rows that lie in it, a large cell in pieces."""
+    visited, visitors = searched.flatten().to_numpy(), pc.list_parent_indices(searched).to_numpy()
+    order, rows = np.argsort(visited, kind="stable"), np.argsort(cells, kind="stable")
+    visited, visitors = visited[order], visitors[order]
+    for members in np.split(rows, tiles.run_starts(cells[rows])[1:]):
+        first, end = (visited.searchsorted(cells[members[0]], side) for side in ("left", "right"))
+        for start in range(0, len(members) if first < end else 0, _DECODED_AT_ONCE):
+            yield visitors[first:end], members[start : start + _DECODED_AT_ONCE]
+
+
+def _last_copies(codes: pa.Array, k: int) -> np.ndarray:
+    """Where the last ``k`` of each code stand. Equal codes tie, so no other can be a hit."""
+    kinds = codes.dictionary_encode().indices.to_numpy()
+    order = np.argsort(kinds, kind="stable")
+    return order[kinds[order] != np.append(kinds[order], np.full(k, -1))[k:]]
+
+
+def _contenders(
+    rough: np.ndarray, bars: np.ndarray, k: int, error: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places whose score, give or take ``error``, is over its bar and in its row's best."""
+    passing = rough >= bars[:, None] - error
+    crowded = np.flatnonzero(passing.sum(axis=1, dtype=np.uint16) > k)
+    if len(crowded):
+        scores = rough[crowded]
+        passing[crowded] = scores >= np.partition(scores, -k, axis=1)[:, -k, None] - error
+    # Few pass, and it is much faster to look for them eight places at a time.
+    packed = np.packbits(passing)
+    filled = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[filled]).view(bool))
+    return np.divmod(8 * filled[bits >> 3] + (bits & 7), rough.shape[1])
+
+
+def _enter(best: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Let ``keys`` compete for their sorted ``rows`` of ``best``, and give each such row once.
+
+    Each of those rows then begins with the least key that it keeps.
+    """
+    k, starts = best.shape[1], tiles.run_starts(rows)
+    entered, counts = rows[starts], np.diff(starts, append=len(rows))
+    most = counts.max(initial=0)
+    pool = np.hstack([best[entered], np.full((len(entered), most), _NO_HIT)])
+    pool[:, k:][np.arange(most) < counts[:, None]] = keys
+    pool.partition(-k, axis=1)
+    best[entered] = pool[:, -k:]
+    return entered
+
+
+def _best_listed(k: int, asked: pa.Table, vectors: pa.Table) -> dict[str, Any]:
+    """Each question's ``k`` best by true score, among the ``vectors`` of its ``chunk_ids``."""
+    listed = asked["chunk_ids"].combine_chunks()
+    places = pc.index_in(listed.flatten(), vectors["chunk_id"].combine_chunks())
+    question = pc.list_parent_indices(listed).filter(places.is_valid()).to_numpy()
+    row = places.drop_null().to_numpy()
+    left, right = (unit_rows(to_matrix(side["embedding"])) for side in (asked, vectors))
     # Scores are reported at the precision at which they are ranked.
-    return pa.array(tiles.comparable(scores) / tiles.SCORE_SCALE)
+    scores = tiles.comparable(_paired_dots(left, question, right, row)) / tiles.SCORE_SCALE
+    ids = asked["question_id"].take(question), vectors["chunk_id"].take(row)
+    hits = tiles.keep_best(pa.table([*ids, scores], ["question_id", "chunk_id", "score"]), k)
+    return dict(zip(hits.column_names, hits.columns, strict=True))
+
+
+def _paired_dots(
+    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
+) -> np.ndarray:
+    dots = np.empty(len(left_rows))
+    # Small blocks keep the gathered rows of both sides in the processor's cache.
+    for block in tiles.row_blocks(len(dots), 16 * left.shape[1]):
+        dots[block] = row_dots(left.take(left_rows[block], 0), right.take(right_rows[block], 0))
+    return dots
 
 
 def _parts(entries: np.ndarray) -> list[np.ndarray]:
@@ -150,14 +297,14 @@ def _parts(entries: np.ndarray) -> list[np.ndarray]:
     return [dimensions, *np.array_split(dimensions, len(entries) - 1)]
 
 
-def _k_means(points: np.ndarray) -> np.ndarray:
-    """One centre for each value of a byte. With fewer distinct points, some are repeated."""
+def _k_means(points: np.ndarray, count: int = BYTE_VALUES) -> np.ndarray:
+    """``count`` centres. With fewer distinct points, some are repeated."""
     distinct = np.random.default_rng(0).permutation(np.unique(points, axis=0))
-    centres = distinct[np.arange(BYTE_VALUES) % len(distinct)]
+    centres = distinct[np.arange(count) % len(distinct)]
     for _ in range(_PASSES):
         owners, sums = _closest(points, centres), np.zeros_like(centres)
         np.add.at(sums, owners, points)
-        members = np.bincount(owners, minlength=BYTE_VALUES)[:, None]
+        members = np.bincount(owners, minlength=count)[:, None]
         np.divide(sums, members, out=centres, where=members > 0)
     return centres
 

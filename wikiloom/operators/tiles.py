@@ -54,17 +54,20 @@ def score_in_tiles(
     schema: StructType,
     question_row_bytes: int,
     corpus_row_bytes: int,
+    whole_tiles: bool = False,
 ) -> DataFrame:
     """The summaries of ``kernel`` over tiles that hold each question with each chunk exactly once.
 
     All rows with one ``question_id`` stay together, and corpus rows are told apart by ``chunk_id``.
     If both sides have a ``scope`` column, which is never null, only rows of equal scope meet.
     Many questions are read more than once, so stage them first if they come from a model.
+    A kernel that cuts up its own work can ask for ``whole_tiles`` instead of slices of them.
     """
     spark = corpus.sparkSession
     tile_bytes = int(spark.conf.get(TILE_BYTES_SETTING, str(_DEFAULT_TILE_BYTES)))
     question_rows = max(tile_bytes // question_row_bytes, 1)
     corpus_rows = max(tile_bytes // corpus_row_bytes, 1)
+    kernel_rows = corpus_rows if whole_tiles else _KERNEL_ROWS
     if "scope" not in questions.columns:
         questions, corpus = (side.withColumn("scope", F.lit(0)) for side in (questions, corpus))
     arrow_schema = to_arrow_schema(schema)
@@ -72,8 +75,8 @@ def score_in_tiles(
     def score_tile(sides: Iterable[tuple[pa.Table, pa.Table]]) -> pa.Table:
         summaries, rows, merged_rows = [], 0, 0
         for asked, candidates in sides:
-            for start in range(0, candidates.num_rows if asked.num_rows else 0, _KERNEL_ROWS):
-                summary = kernel(asked, candidates.slice(start, _KERNEL_ROWS))
+            for start in range(0, candidates.num_rows if asked.num_rows else 0, kernel_rows):
+                summary = kernel(asked, candidates.slice(start, kernel_rows))
                 summaries.append(pa.table(summary, arrow_schema))
                 rows += summaries[-1].num_rows
                 # Merging whenever the rows have doubled bounds memory at a constant cost per row.

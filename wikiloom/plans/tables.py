@@ -34,6 +34,7 @@ TOPIC_CENTRES = "topic_centres"
 CHUNK_INDEX = "chunk_index"
 DOCUMENT_INDEX = "document_index"
 CODED_VECTORS = "coded_embeddings"
+CODED_CELLS = f"{CODED_VECTORS}_cells"
 CODEBOOK = "codebook"
 SEARCH_EFFORT = "search_effort"
 

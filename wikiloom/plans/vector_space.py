@@ -14,11 +14,14 @@ from wikiloom.operators import clustering, compression
 from wikiloom.operators.approximate_search import CellIndex
 from wikiloom.operators.product_codes import BYTE_VALUES, Codebook, CodedIndex
 from wikiloom.operators.pruned_search import ring_in_cell
+from wikiloom.operators.relational import draw
 from wikiloom.plans import tables
 from wikiloom.settings import Approximation, Compression
-from wikiloom.sources.scratch import stage_and_count
+from wikiloom.sources.scratch import stage, stage_and_count
 from wikiloom.sources.store import Store
 
+_SAMPLE_PER_CELL = 64
+
 
 def build_index(
     store: Store,
@@ -45,28 +48,44 @@ def open_index(store: Store, name: str, dimension: int) -> CellIndex:
     """An index as it is now. Its cells are counted anew, since a purge may have thinned them."""
     cells = store.read(f"{name}_cells").toArrow().sort_by("cell")
     centres = to_matrix(cells["centre"]) if cells.num_rows else np.empty((0, dimension))
-    counts, sizes = store.read(name).groupBy("cell").count().toArrow(), np.zeros(len(cells), int)
-    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    return CellIndex(store.read(name), centres, sizes)
+    return CellIndex(store.read(name), centres, _cell_sizes(store.read(name), len(centres)))
 
 
 def build_coded_index(
     store: Store, corpus: DataFrame, dimension: int, settings: Compression = Compression()
 ) -> CodedIndex:
-    """Write every vector with its product code, and the codebook that explains the codes."""
+    """Write every vector with its product code and cell, the codebook, and the cells' centres.
+
+    The cells are the codebook's 256 coarse ones, or as many as the square root of the number of
+    vectors if that is more. Their centres are then learnt from about 64 vectors for each.
+    """
     corpus, count = stage_and_count(corpus)
     codebook = Codebook.fit(corpus, count, dimension, settings)
-    coded = codebook.encode(corpus).hint("rebalance", "cell").sortWithinPartitions("cell")
-    entries = _matrix_table(store, codebook.entries.reshape(-1, dimension), "entry", "vector")
+    coded, centres = codebook.encode(corpus), codebook.coarse_centres
+    if (wanted := math.isqrt(count)) > BYTE_VALUES:
+        drawn = draw(corpus, "chunk_id", _SAMPLE_PER_CELL * wanted, count)
+        sample = stage(drawn.repartition(store.spark.sparkContext.defaultParallelism, "chunk_id"))
+        centres = clustering.rough_centres(sample, wanted, dimension, Approximation.passes)
+        coded = coded.withColumn("cell", clustering.nearest_cluster(centres).cast("int"))
+    entries = codebook.entries.reshape(-1, dimension)
+    written = {
+        tables.CODED_VECTORS: coded.hint("rebalance", "cell").sortWithinPartitions("cell"),
+        tables.CODED_CELLS: _matrix_table(store, centres, "cell", "centre"),
+        tables.CODEBOOK: _matrix_table(store, entries, "entry", "vector"),
+    }
     with store.update() as update:
-        update.replace_all({tables.CODED_VECTORS: coded, tables.CODEBOOK: entries})
+        update.replace_all(written)
     return open_coded_index(store)
 
 
 def open_coded_index(store: Store) -> CodedIndex:
+    """The codes as they are now. Without a table of centres, their cells are the coarse ones."""
     entries = to_matrix(store.read(tables.CODEBOOK).toArrow().sort_by("entry")["vector"])
     codebook = Codebook(entries.reshape(-1, BYTE_VALUES, entries.shape[1]))
-    return CodedIndex(store.read(tables.CODED_VECTORS), codebook)
+    vectors, centres = store.read(tables.CODED_VECTORS), codebook.coarse_centres
+    if tables.CODED_CELLS in store:
+        centres = to_matrix(store.read(tables.CODED_CELLS).toArrow().sort_by("cell")["centre"])
+    return CodedIndex(vectors, centres, _cell_sizes(vectors, len(centres)), codebook)
 
 
 def find_topics(store: Store, corpus: DataFrame, topics: int, dimension: int) -> DataFrame:
@@ -89,6 +108,12 @@ def apply_projection(store: Store, vectors: DataFrame) -> DataFrame:
     return compression.project(vectors, to_matrix(directions))
 
 
+def _cell_sizes(vectors: DataFrame, cells: int) -> np.ndarray:
+    counts, sizes = vectors.groupBy("cell").count().toArrow(), np.zeros(cells, int)
+    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    return sizes
+
+
 def _matrix_table(store: Store, matrix: np.ndarray, number: str, vector: str) -> DataFrame:
     rows = pa.table({number: np.arange(len(matrix)), vector: from_matrix(matrix)})
     return store.spark.createDataFrame(rows).coalesce(1)

@@ -173,14 +173,17 @@ def compressed_top_k(
 ) -> DataFrame:
     """Search for every logged question in codes of 17 bytes a chunk, and rescore the best.
 
-    The columns are those of ``approx_top_k``, and scores are true cosines. ``open_coded_index``
-    opens the written codes for later questions.
+    The columns are those of ``approx_top_k``, and scores are true cosines. In a large corpus, a
+    question scans the cells near to it, enough of them to hold about 99% of the exact hits or more.
+    ``open_coded_index`` opens the written codes for later questions.
     """
     hits, dimension = _hits_and_dimension(settings)
-    corpus = stored_corpus(spark, data_dir, settings)
-    index = build_coded_index(Store(spark, output), corpus, dimension, settings.compression)
-    questions = stage(_logged_questions(spark, data_dir))
-    found = coded_nearest(questions, index, hits, settings.compression.shortlist)
+    corpus, effort = stored_corpus(spark, data_dir, settings), settings.compression
+    index = build_coded_index(Store(spark, output), corpus, dimension, effort)
+    questions = _logged_questions(spark, data_dir)
+    found = coded_nearest(
+        questions, index, hits, effort.shortlist, effort.least_scanned, effort.recall
+    )
     return found.withColumnRenamed("question_id", "ask_id")
 
 

@@ -228,14 +228,21 @@ class Compression:
     A code has a byte for each of ``parts`` of a vector, and one more. The ``shortlist`` best codes
     of a question are scored again exactly. What the bytes stand for is learnt from a sample of
     about ``training_vectors``, and never twice as many; every vector is coded.
+
+    A question scans its nearest cells until they hold ``least_scanned`` codes, and more of them if
+    the share ``recall`` of the exact hits needs that. A corpus of up to that size is scanned whole.
     """
 
     parts: int = 16
     shortlist: int = 40
     training_vectors: int = 20_000
+    least_scanned: int = 25_000
+    recall: float = 0.99
 
     def __post_init__(self) -> None:
-        if min(self.parts, self.shortlist) < 1 or self.training_vectors < 256:
+        if not 0 < self.recall <= 1:
+            raise ValueError(f"recall must be a share, not {self.recall}")
+        if min(self.parts, self.shortlist, self.least_scanned) < 1 or self.training_vectors < 256:
             raise ValueError(f"counts must be at least 1 and the sample 256, not as in {self}")
 
 
